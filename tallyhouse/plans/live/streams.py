@@ -1,0 +1,260 @@
+"""Serving tables that streams keep current.
+
+Each ``*_summary`` function takes any streaming DataFrame with its table's columns, and returns a
+summary to ``start``. The jobs feed them the stored table and return once they have caught up.
+"""
+
+from collections.abc import Callable
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.clock import (
+    HOUR,
+    MINUTE,
+    TEN_MINUTES,
+    bucket_start,
+    epoch_day,
+    from_epoch,
+    local_time,
+    to_epoch,
+)
+from tallyhouse.functions.columns import UNKNOWN, named, or_default, ratio, total
+from tallyhouse.operators.alerts import Band, band_breaches
+from tallyhouse.operators.changelog import LOG_ORDER
+from tallyhouse.operators.cubes import ALL, distinct_cube
+from tallyhouse.operators.ordering import last_per_key
+from tallyhouse.plans import layers
+from tallyhouse.plans.schemas import SOURCE_TABLES
+from tallyhouse.plans.warehouse import Warehouse
+from tallyhouse.sources.filesystem import materialise
+from tallyhouse.sources.serving import replace_changed_days
+from tallyhouse.streaming.buckets import BucketedSummary
+from tallyhouse.streaming.replay import replay
+from tallyhouse.streaming.versions import Expiry, latest_versions
+
+# The dashboards' labels for all cities and all services.
+ALL_CITIES = 0
+ALL_SERVICES = -1
+
+ORDER_MILESTONES = ("create_time", "take_time", "pickup_time", "arrive_time", "cancel_time")
+ORDER_REVISION_SECS = 2 * HOUR
+
+ALERT_TABLE = "serving/payment_alerts"
+USUAL_BAND = Band()
+REPLAY_BATCHES = 3
+
+
+def stored_stream(
+    warehouse: Warehouse, table: str, arrival: str, batches: int = REPLAY_BATCHES
+) -> DataFrame:
+    """A raw table as a stream under its declared schema."""
+    path, inbox = warehouse.source_path(table), f"{warehouse.root}/inbox/{table}"
+    return replay(warehouse.spark, path, SOURCE_TABLES[table], arrival, inbox, batches)
+
+
+def _summary(
+    warehouse: Warehouse, name: str, entries: DataFrame, summarise: Callable[[DataFrame], DataFrame]
+) -> BucketedSummary:
+    return BucketedSummary(
+        entries,
+        summarise,
+        ledger=warehouse.table(f"ledger/{name}"),
+        serving=warehouse.table(f"serving/{name}"),
+        checkpoint=f"{warehouse.root}/checkpoint/{name}",
+    )
+
+
+def order_metrics(entries: DataFrame) -> DataFrame:
+    """Per bucket, city and service: the milestones that orders' latest versions place in it."""
+
+    def here(milestone: str) -> str:
+        return f"{milestone} > 0 AND {milestone} - bucket_start BETWEEN 0 AND {TEN_MINUTES - 1}"
+
+    counts_if = {
+        "orders": here("create_time"),
+        "created_finished": f"{here('create_time')} AND status IN (4, 5)",
+        "accepted": f"{here('take_time')} AND driver_id > 0",
+        "picked_up": here("pickup_time"),
+        "finished": f"{here('arrive_time')} AND status IN (4, 5)",
+        "cancelled": f"{here('cancel_time')} AND status = 6",
+    }
+    sums = {
+        **{name: f"count_if({holds})" for name, holds in counts_if.items()},
+        "take_secs": total("greatest(take_time - create_time, 0)", counts_if["accepted"]),
+        "pickup_secs": total("greatest(pickup_time - take_time, 0)", counts_if["picked_up"]),
+    }
+    latest = last_per_key(entries, ["bucket_start", "id"], ["version"])
+    counted = latest.where(" OR ".join(counts_if.values())).fillna({"city_id": layers.UNKNOWN_CITY})
+    totals = {"city_id": ALL_CITIES, "serv_type": ALL_SERVICES}
+    users = {"users": counts_if["orders"]}
+    return distinct_cube(counted, ["bucket_start"], totals, "user_id", users, sums).select(
+        *["bucket_start", *totals, "orders", "users", "created_finished", "accepted"],
+        ratio("take_secs", "accepted").alias("mean_take_secs"),
+        "picked_up",
+        ratio("pickup_secs", "picked_up").alias("mean_pickup_secs"),
+        *["finished", "cancelled"],
+    )
+
+
+def order_summary(
+    warehouse: Warehouse, changes: DataFrame, forget_after: str | None = None
+) -> BucketedSummary:
+    """Ten-minute order metrics. Changes made over two hours after an order's creation are ignored.
+
+    ``forget_after`` bounds the state, at the price of dropping changes that arrive even later.
+    """
+    timely = changes.where(f"__ts_ms <= (create_time + {ORDER_REVISION_SECS}) * 1000").select(
+        *["id", "user_id", "driver_id", "city_id", "serv_type", "status", *ORDER_MILESTONES],
+        *["__ts_ms", "__file", "__pos"],
+    )
+    buckets = [F.when(F.col(at) > 0, bucket_start(at, TEN_MINUTES)) for at in ORDER_MILESTONES]
+    expiry = Expiry("create_time", forget_after) if forget_after else None
+    entries = latest_versions(timely, "id", LOG_ORDER, buckets, expiry)
+    return _summary(warehouse, "order_metrics_10min", entries, order_metrics)
+
+
+def stream_order_metrics_10min(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Keep the operations dashboard's ten-minute figures current as orders change."""
+    warehouse = Warehouse(spark, source_dir, warehouse_dir)
+    changes = stored_stream(warehouse, "ride_order_log", "landed_hour")
+    return order_summary(warehouse, changes).catch_up()
+
+
+def payment_totals(entries: DataFrame) -> DataFrame:
+    """Count and amount per hour, type and status of each payment's latest version."""
+    latest = last_per_key(entries, ["bucket_start", "order_no"], ["version"])
+    return (
+        latest.where("created_hour = bucket_start")
+        .groupBy("bucket_start", "record_type", "order_status")
+        .agg(*named(transactions="count(*)", amount="sum(amount)"))
+    )
+
+
+def payment_summary(
+    warehouse: Warehouse, records: DataFrame, forget_after: str | None = None
+) -> BucketedSummary:
+    """Hourly payment totals. An hour closes for status changes when the next one ends.
+
+    ``forget_after`` bounds the state, at the price of dropping records that arrive even later.
+    """
+    hourly = records.withColumn("created_hour", bucket_start(to_epoch("create_time"), HOUR))
+    timely = hourly.where(to_epoch("update_time") < F.col("created_hour") + 2 * HOUR).select(
+        "order_no", "created_hour", "record_type", "order_status", "amount", "update_time"
+    )
+    expiry = Expiry("created_hour", forget_after) if forget_after else None
+    entries = latest_versions(timely, "order_no", ["update_time"], [F.col("created_hour")], expiry)
+    return _summary(warehouse, "payments_hourly", entries, payment_totals)
+
+
+def stream_payment_hourly_refresh(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Keep hourly payment totals current while payments settle."""
+    warehouse = Warehouse(spark, source_dir, warehouse_dir)
+    records = stored_stream(warehouse, "wallet_records", "update_time")
+    totals = payment_summary(warehouse, records).catch_up()
+    hour_start = local_time(from_epoch("bucket_start")).alias("hour_start")
+    return totals.select(hour_start, "*").drop("bucket_start")
+
+
+def active_user_summary(warehouse: Warehouse, uploads: DataFrame) -> BucketedSummary:
+    """Distinct users with an upload per five minutes, per app and over all apps."""
+    entries = uploads.where("common.user_id <> ''").select(
+        *named(
+            bucket_start=bucket_start(to_epoch("received_at"), 5 * MINUTE),
+            app_name=or_default("common.app_name", UNKNOWN),
+            user_id="common.user_id",
+        )
+    )
+
+    def count_users(seen: DataFrame) -> DataFrame:
+        counts = {"active_users": "true"}
+        return distinct_cube(seen, ["bucket_start"], {"app_name": ALL}, "user_id", counts)
+
+    return _summary(warehouse, "active_users_5min", entries, count_users)
+
+
+def stream_active_users_5min(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Keep exact five-minute counts of active app users current."""
+    warehouse = Warehouse(spark, source_dir, warehouse_dir)
+    uploads = stored_stream(warehouse, "app_uploads", "received_at")
+    return active_user_summary(warehouse, uploads).catch_up()
+
+
+def presence_summary(warehouse: Warehouse, pings: DataFrame) -> BucketedSummary:
+    """Drivers online and free per ten minutes, by their city and service when the stream starts."""
+    market = ["city_id", "serv_type"]
+    drivers = materialise(layers.current_drivers(warehouse).select("driver_id", *market))
+    entries = pings.where("NOT serv_mode <=> 0").select(
+        "driver_id",
+        *named(
+            bucket_start=bucket_start("ping_time", TEN_MINUTES), is_free="coalesce(order_id, 0) = 0"
+        ),
+    )
+
+    def count_drivers(seen: DataFrame) -> DataFrame:
+        return (
+            seen.groupBy("bucket_start", "driver_id")
+            .agg(*named(is_free="bool_or(is_free)"))
+            .join(drivers, "driver_id", "left")
+            .fillna(0, market)
+            .groupBy("bucket_start", *market)
+            .agg(*named(online_drivers="count(*)", free_drivers="count_if(is_free)"))
+        )
+
+    return _summary(warehouse, "driver_presence", entries, count_drivers)
+
+
+def stream_driver_presence(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Keep the ten-minute counts of online and free drivers current."""
+    warehouse = Warehouse(spark, source_dir, warehouse_dir)
+    pings = stored_stream(warehouse, "driver_pings", "ping_time")
+    return presence_summary(warehouse, pings).catch_up()
+
+
+def payment_alerts(counts: DataFrame, band: Band) -> DataFrame:
+    """The breaches in the series of successful payments, dated for storage."""
+    breaches = band_breaches(counts, "metric", TEN_MINUTES, band)
+    return breaches.withColumn("dt", epoch_day("bucket_start"))
+
+
+def alerting_summary(warehouse: Warehouse, records: DataFrame, band: Band) -> BucketedSummary:
+    """Successful payments per ten minutes and type, judged into ``ALERT_TABLE`` after each batch.
+
+    A late row can change a bucket, next week's baseline and the run after either. So the stored
+    counts, one row per metric and bucket, are judged again, and the days that differ are replaced.
+    """
+    entries = records.where("order_status = 'SUCCESS'").select(
+        "order_no",
+        *named(metric="record_type", bucket_start=bucket_start(to_epoch("update_time"), TEN_MINUTES)),
+    )
+
+    def count_payments(paid: DataFrame) -> DataFrame:
+        return distinct_cube(paid, ["bucket_start"], {"metric": ALL}, "order_no", {"observed": "true"})
+
+    def judge(counts: DataFrame) -> None:
+        replace_changed_days(warehouse.table(ALERT_TABLE), payment_alerts(counts, band))
+
+    counting = _summary(warehouse, "payments_10min", entries, count_payments)
+    return replace(counting, after_refresh=judge)
+
+
+def stream_alert_escalation(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    band: Band = USUAL_BAND,
+) -> DataFrame:
+    """Alert when payments leave last week's band, and escalate when they stay outside it."""
+    warehouse = Warehouse(spark, source_dir, warehouse_dir)
+    records = stored_stream(warehouse, "wallet_records", "update_time")
+    counts = alerting_summary(warehouse, records, band).catch_up()
+    return warehouse.table(ALERT_TABLE).read(payment_alerts(counts, band).schema).drop("dt")

@@ -1,0 +1,53 @@
+"""Following rows that are revised after they were counted."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.columns import Expression, as_column
+
+
+@dataclass(frozen=True)
+class Expiry:
+    """Forget a key once the stream has moved ``after`` (such as ``"7 days"``) past its creation.
+
+    ``created`` is an epoch second that all versions of a key share. Versions that arrive after
+    their key was forgotten are dropped.
+    """
+
+    created: Expression
+    after: str
+
+
+def latest_versions(
+    stream: DataFrame,
+    key: str,
+    version: Sequence[Expression],
+    buckets: Sequence[Column],
+    expiry: Expiry | None = None,
+) -> DataFrame:
+    """Whenever a key changes, emit its latest row once for each bucket it has ever been in.
+
+    ``buckets`` are the time buckets in which a row can count. Announcing the new version in the
+    old ones too is what withdraws the old version from them. The rows carry ``bucket_start`` and
+    a comparable ``version``, and are meant for update mode.
+
+    The state is one row per key, which without ``expiry`` is kept for good so that no arrival is
+    too late. Versions are reduced before the shuffle, so a hot key costs one row per input task.
+    """
+    payload = F.struct(*(name for name in stream.columns if name != key))
+    ranked = F.struct(F.struct(*map(as_column, version)).alias("version"), payload.alias("row"))
+    grouping = [key]
+    if expiry:
+        created = F.timestamp_seconds(as_column(expiry.created))
+        stream = stream.withColumn("_created", created).withWatermark("_created", expiry.after)
+        grouping.append("_created")
+    state = stream.groupBy(*grouping).agg(
+        F.max(ranked).alias("latest"),
+        F.array_distinct(F.concat(*map(F.collect_set, buckets))).alias("buckets"),
+    )
+    return state.select(
+        key, "latest.version", "latest.row.*", F.explode("buckets").alias("bucket_start")
+    )
