@@ -46,12 +46,10 @@ USUAL_BAND = Band()
 REPLAY_BATCHES = 3
 
 
-def stored_stream(
-    warehouse: Warehouse, table: str, arrival: str, batches: int = REPLAY_BATCHES
-) -> DataFrame:
+def stored_stream(warehouse: Warehouse, table: str, batches: int = REPLAY_BATCHES) -> DataFrame:
     """A raw table as a stream under its declared schema."""
     path, inbox = warehouse.source_path(table), f"{warehouse.root}/inbox/{table}"
-    return replay(warehouse.spark, path, SOURCE_TABLES[table], arrival, inbox, batches)
+    return replay(warehouse.spark, path, SOURCE_TABLES[table], inbox, batches)
 
 
 def _summary(
@@ -120,7 +118,7 @@ def stream_order_metrics_10min(
 ) -> DataFrame:
     """Keep the operations dashboard's ten-minute figures current as orders change."""
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    changes = stored_stream(warehouse, "ride_order_log", "landed_hour")
+    changes = stored_stream(warehouse, "ride_order_log")
     return order_summary(warehouse, changes).catch_up()
 
 
@@ -155,7 +153,7 @@ def stream_payment_hourly_refresh(
 ) -> DataFrame:
     """Keep hourly payment totals current while payments settle."""
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    records = stored_stream(warehouse, "wallet_records", "update_time")
+    records = stored_stream(warehouse, "wallet_records")
     totals = payment_summary(warehouse, records).catch_up()
     hour_start = local_time(from_epoch("bucket_start")).alias("hour_start")
     return totals.select(hour_start, "*").drop("bucket_start")
@@ -183,7 +181,7 @@ def stream_active_users_5min(
 ) -> DataFrame:
     """Keep exact five-minute counts of active app users current."""
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    uploads = stored_stream(warehouse, "app_uploads", "received_at")
+    uploads = stored_stream(warehouse, "app_uploads")
     return active_user_summary(warehouse, uploads).catch_up()
 
 
@@ -216,7 +214,7 @@ def stream_driver_presence(
 ) -> DataFrame:
     """Keep the ten-minute counts of online and free drivers current."""
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    pings = stored_stream(warehouse, "driver_pings", "ping_time")
+    pings = stored_stream(warehouse, "driver_pings")
     return presence_summary(warehouse, pings).catch_up()
 
 
@@ -255,6 +253,6 @@ def stream_alert_escalation(
 ) -> DataFrame:
     """Alert when payments leave last week's band, and escalate when they stay outside it."""
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    records = stored_stream(warehouse, "wallet_records", "update_time")
+    records = stored_stream(warehouse, "wallet_records")
     counts = alerting_summary(warehouse, records, band).catch_up()
     return warehouse.table(ALERT_TABLE).read(payment_alerts(counts, band).schema).drop("dt")

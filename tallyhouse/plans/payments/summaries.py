@@ -152,14 +152,15 @@ def terminal_activity_cube(
     source_dir: str,
     warehouse_dir: str | None = None,
     days: DayRange = ALL_DAYS,
+    run_day: date = RUN_DAY,
 ) -> DataFrame:
     """Compare the card terminals handed to agents with those that are really in use.
 
-    Bound terminals are known only as they stand now, and are dated with the last of ``days``.
+    Bound terminals are known only as they stand now, and are dated ``run_day``.
     """
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
     transactions, users = layers.transactions(warehouse, days), layers.users(warehouse)
-    activity = terminal_activity(transactions, users, days.last or RUN_DAY)
+    activity = terminal_activity(transactions, users, run_day)
     return warehouse.publish("report/terminal_activity", activity, days)
 
 

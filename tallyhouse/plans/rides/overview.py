@@ -1,6 +1,6 @@
 """Management's daily overview: demand, passengers, supply, money and weather on one row."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.clock import HOUR, milestone_secs
@@ -99,14 +99,19 @@ def overview(
         for name, data_type in market_sums.dtypes
         if name not in MARKET_DAY
     }
-    markets, riders = (layers.with_country(part, cities) for part in (market_sums, passengers))
+    markets, riders, skies = (
+        layers.with_country(part, cities).drop("utc_offset")
+        for part in (market_sums, passengers, weather)
+    )
     stitched = stitch(
         ["dt", *TOTALS],
         cube(markets, ["dt"], TOTALS, sums, LEVELS),
         distinct_cube(riders, ["dt"], TOTALS, "user_id", PASSENGER_COUNTS, NEW_USER_SUMS, LEVELS),
         users,
+        skies.withColumn("serv_type", F.lit(ALL_IDS)),
     )
     derived = {
+        "weather": F.max("weather").over(Window.partitionBy("dt", "city_id")),
         "finish_rate": ratio("finished_orders", "orders"),
         "valid_finish_rate": ratio("finished_orders", "valid_orders"),
         "wet_share": ratio("wet_orders", "orders"),
@@ -120,10 +125,9 @@ def overview(
         "usual_finished_orders": weekday_baseline("finished_orders", list(TOTALS), BASELINE_WEEKS),
         "finished_change_7d": change_since("finished_orders", list(TOTALS), days=7),
     }
-    rated = stitched.withColumns(derived).drop(
+    return stitched.withColumns(derived).drop(
         "take_secs", "pickup_secs", "trip_metres", "driver_trips", "online_secs", "billed_secs"
     )
-    return rated.join(weather, ["dt", "city_id"], "left").select(*rated.columns, "weather")
 
 
 def global_operations_overview(

@@ -29,6 +29,10 @@ class FileSystem:
         """Whether there is a file or folder at ``path``."""
         return self._hadoop.exists(self._path(path))
 
+    def is_file(self, path: str) -> bool:
+        """Whether the existing ``path`` is a file rather than a folder."""
+        return self._hadoop.getFileStatus(self._path(path)).isFile()
+
     def glob(self, pattern: str) -> list[str]:
         """Sorted paths that match ``pattern``."""
         matches = self._hadoop.globStatus(self._path(pattern)) or []

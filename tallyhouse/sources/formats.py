@@ -17,6 +17,7 @@ _EXACT_VALUES = {
 _EXACT_FIELDS = {
     **_EXACT_VALUES,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }

@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructField
 
 from tallyhouse.functions.days import ALL_DAYS, DayRange
 from tallyhouse.session import runs_in_one_process
@@ -17,6 +17,10 @@ _ALL_ROWS = "1 = 1"
 _ROWS_PER_REQUEST = "10000"
 _DERBY_LOG_PROPERTY = "derby.stream.error.file"
 
+# The databases in which Spark stores text as a type that cannot be compared.
+_TEXT_AS_CLOB = ("jdbc:derby:", "jdbc:db2:")
+_LONGEST_VARCHAR = 32_672
+
 
 @dataclass(frozen=True)
 class Database:
@@ -85,18 +89,12 @@ class Database:
                 for spell in (str, str.upper, str.lower)
             )
 
-    def create(self, table: str, rows: DataFrame, text_length: int | None = None) -> None:
-        """Create ``table`` and fill it. Text is unbounded unless ``text_length`` is given."""
+    def create(self, table: str, rows: DataFrame) -> None:
+        """Create ``table`` and fill it."""
         writer = rows.write.options(batchsize=_ROWS_PER_REQUEST, numPartitions=self.connections)
-        texts = [f.name for f in rows.schema if isinstance(f.dataType, StringType)]
-        if texts and text_length:
-            bounded = ", ".join(f"`{name}` VARCHAR({text_length})" for name in texts)
-            writer = writer.option("createTableColumnTypes", bounded)
         writer.jdbc(self.url, table, "errorifexists", dict(self.properties))
 
-    def export(
-        self, table: str, report: DataFrame, days: DayRange = ALL_DAYS, text_length: int = 255
-    ) -> None:
+    def export(self, table: str, report: DataFrame, days: DayRange = ALL_DAYS) -> None:
         """Replace ``days`` of a serving table, by default all, with those of a keyed report.
 
         A missing table is created and receives the whole report. Executors fill a staging table,
@@ -104,17 +102,18 @@ class Database:
         stopped anywhere can be run again.
         """
         if not self.has_table(table):
-            self.create(table, report.limit(0), text_length)
+            self.create(table, report.limit(0))
         if self.read(table).isEmpty():
             days = ALL_DAYS
         staging = f"{table}_{uuid.uuid4().hex[:12]}"
         columns = ", ".join(map(self._quote, report.columns))
+        values = ", ".join(map(self._comparable, report.schema))
         try:
-            self.create(staging, report.where(days.has_date()), text_length)
+            self.create(staging, report.where(days.has_date()))
             self.execute(
                 f"DELETE FROM {table} WHERE {self.any_on_days(['dt'], days)}",
                 # A task that is lost after its commit runs again and stages its rows twice.
-                f"INSERT INTO {table} ({columns}) SELECT DISTINCT {columns} FROM {staging}",
+                f"INSERT INTO {table} ({columns}) SELECT DISTINCT {values} FROM {staging}",
             )
         finally:
             if self.has_table(staging):
@@ -140,6 +139,11 @@ class Database:
     def _first_row(self, query: str) -> tuple:
         return tuple(self._reader().option("query", query).load().first())
 
+    def _comparable(self, column: StructField) -> str:
+        name = self._quote(column.name)
+        is_clob = isinstance(column.dataType, StringType) and self.url.startswith(_TEXT_AS_CLOB)
+        return f"CAST({name} AS VARCHAR({_LONGEST_VARCHAR}))" if is_clob else name
+
     def _quote(self, column: str) -> str:
         dialects = getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects")
         return dialects.get(self.url).quoteIdentifier(column)

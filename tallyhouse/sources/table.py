@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.session import session_settings
-from tallyhouse.sources.filesystem import FileSystem
+from tallyhouse.sources.filesystem import FileSystem, staged
 
 Partition = Mapping[str, str]
 """Partition columns and their values, as spelled in folder names."""
@@ -94,8 +94,12 @@ class Table:
 
         Spark swaps partitions in only after all tasks have succeeded, so a failed run leaves the
         old rows readable and ``rows`` may be derived from the partitions it replaces. A table
-        without partitions is replaced whole and has neither guarantee.
+        without partitions has no such swap, so its new rows are computed elsewhere first.
         """
+        if not self.partition_by and self.exists():
+            with staged(rows) as computed:
+                self._write(computed, "overwrite")
+            return
         in_scope = self.partitions(scope) if scope else []
         old_files = [(part, self.files.any_entry(self.folder(part))) for part in in_scope]
         self._write(rows, "overwrite")

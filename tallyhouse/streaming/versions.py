@@ -44,9 +44,9 @@ def latest_versions(
         created = F.timestamp_seconds(as_column(expiry.created))
         stream = stream.withColumn("_created", created).withWatermark("_created", expiry.after)
         grouping.append("_created")
-    state = stream.groupBy(*grouping).agg(
-        F.max(ranked).alias("latest"),
-        F.array_distinct(F.concat(*map(F.collect_set, buckets))).alias("buckets"),
+    each_bucket = stream.withColumn("_bucket", F.explode(F.array_distinct(F.array(*buckets))))
+    state = each_bucket.groupBy(*grouping).agg(
+        F.max(ranked).alias("latest"), F.collect_set("_bucket").alias("buckets")
     )
     return state.select(
         key, "latest.version", "latest.row.*", F.explode("buckets").alias("bucket_start")

@@ -35,6 +35,11 @@ def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     return _in_order((frame.select(*columns) if columns else frame).collect())
 
 
+def data_files(folder: str) -> set[Path]:
+    """The data files below ``folder``. A rewritten file has a new name."""
+    return set(Path(folder).rglob("part-*"))
+
+
 def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
     """Both hold the same rows as often; only floats may differ, by rounding."""
     actual, expected = _in_order(actual), _in_order(expected)
@@ -44,14 +49,16 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def assert_matches_sql(frame: DataFrame, sql: str, source_dir: str) -> None:
-    """``frame`` has the columns, types and rows that ``sql`` gives over ``source_dir``."""
+def assert_matches_sql(frame: DataFrame, sql: str, source_dir: str) -> int:
+    """``frame`` has the columns, types and rows that ``sql`` gives; returns the number of rows."""
     with duckdb_over(source_dir) as connection:
         expected = connection.sql(sql)
         types = [str(data_type).lower() for data_type in expected.types]
         columns = list(zip(expected.columns, (_SPARK_TYPE_NAMES.get(t, t) for t in types)))
         assert frame.dtypes == columns, f"{frame.dtypes} != {columns}"
-        assert_same_rows(frame.collect(), expected.fetchall())
+        wanted = expected.fetchall()
+    assert_same_rows(frame.collect(), wanted)
+    return len(wanted)
 
 
 def _in_order(unordered: Iterable[tuple]) -> list[tuple]:
