@@ -1,7 +1,6 @@
 """Who was active when: rolling distinct counts, streaks and trailing totals."""
 
 from collections.abc import Mapping, Sequence
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F

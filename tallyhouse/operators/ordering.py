@@ -74,7 +74,10 @@ def with_position(
     are numbered independently and shifted by the sizes of the blocks before them, so only block
     sizes meet in one task. ``group_size`` is added too: the key's rows before any limit.
     """
-    blocked = rows.withColumn("_block", as_column(block))
+    # Stating up front what the join implies keeps both branches alike, so they share their input.
+    blocked = rows.withColumn("_block", as_column(block)).where(
+        " AND ".join(f"{name} IS NOT NULL" for name in (*keys, "_block"))
+    )
     earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     sizes = blocked.groupBy(*keys, "_block").count()
     placed = named(

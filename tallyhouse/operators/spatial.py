@@ -16,9 +16,9 @@ _CELLS_ACROSS = 16
 def points_in_polygons(points: DataFrame, polygons: DataFrame, ring: str) -> DataFrame:
     """One row for each point (``lat``, ``lng``) and each polygon whose ``ring`` holds it.
 
-    A polygon is copied to a bounded number of cells, each with only the edges that cross the
-    cell's row. A point is looked up once per grid in use, and tested only against those edges.
-    Rings of fewer than three points hold nothing.
+    A polygon is copied to a bounded number of cells, each with only the edges that a ray going
+    east from it can cross. A point is looked up once per grid in use, and tested only against
+    those edges. Rings of fewer than three points hold nothing.
     """
     boxed = _with_box_and_grid(polygons.where(F.size(ring) >= 3), ring)
     grids = [row._cell for row in boxed.select("_cell").distinct().collect()]
@@ -55,9 +55,13 @@ def _cover(boxed: DataFrame, ring: str) -> DataFrame:
         ends = [_cell_index(edge["lat1"]), _cell_index(edge["lat2"])]
         return F.col("_row").between(F.least(*ends), F.greatest(*ends))
 
+    def reaches_column(edge: Column) -> Column:
+        return _cell_index(F.greatest(edge["lng1"], edge["lng2"])) >= F.col("_column")
+
     return (
         boxed.withColumn("_edges", polygon_edges(ring))
         .withColumn("_row", F.explode(F.sequence(_cell_index("_south"), _cell_index("_north"))))
         .withColumn("_edges", F.filter("_edges", crosses_row))
         .withColumn("_column", F.explode(F.sequence(_cell_index("_west"), _cell_index("_east"))))
+        .withColumn("_edges", F.filter("_edges", reaches_column))
     )

@@ -1,13 +1,14 @@
-"""What sales areas, coupons and wholesale suppliers bring in."""
+"""What sales areas, coupons and new buyers bring in."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.clock import period_start
+from tallyhouse.functions.clock import each_period
 from tallyhouse.functions.columns import money_total, named, ratio, total
 from tallyhouse.functions.days import ALL_DAYS, DayRange
 from tallyhouse.functions.text import hundredths, rounded_quotient
-from tallyhouse.operators.joins import enrich, stitch
+from tallyhouse.operators.cubes import ALL_IDS, distinct_cube
+from tallyhouse.operators.joins import stitch
 from tallyhouse.operators.ordering import first_per_key
 from tallyhouse.operators.spatial import points_in_polygons
 from tallyhouse.plans import layers
@@ -22,11 +23,11 @@ def first_purchases(orders: DataFrame) -> DataFrame:
 
 def area_sales(orders: DataFrame, firsts: DataFrame, areas: DataFrame) -> DataFrame:
     """Sales per day and area. Where areas overlap, each counts the order and the lowest owns it."""
-    flagged = orders.join(firsts, "order_id", "left")
     owner = F.min("area_id").over(Window.partitionBy("order_id"))
     return (
-        points_in_polygons(flagged, areas.select("area_id", "bd_id", "points"), "points")
+        points_in_polygons(orders, areas.select("area_id", "bd_id", "points"), "points")
         .withColumn("owner_id", owner)
+        .join(firsts, "order_id", "left")
         .groupBy("dt", "area_id", "bd_id")
         .agg(
             *named(
@@ -109,51 +110,36 @@ def promotion_metrics(
     return warehouse.publish("report/promotions", promotion_summary(coupons, purchases), days)
 
 
-def supplier_trade(lines: DataFrame, orders: DataFrame, suppliers: DataFrame) -> DataFrame:
-    """Per supplier and month: orders, buyers, sales, refunds, shipments and buyers' first orders.
-
-    Lines are first reduced to one row per order and supplier. That turns three distinct counts
-    into plain ones, and an order with very many lines into a few rows before the join.
-    """
-    sold = (
-        lines.where("l_suppkey IS NOT NULL")
-        .groupBy(*named(o_orderkey="l_orderkey", supplier_id="l_suppkey"))
-        .agg(
-            *named(
-                amount="sum(l_extendedprice)",
-                refunded="sum(l_extendedprice) FILTER (WHERE l_returnflag = 'R')",
-                is_shipped="bool_or(l_linestatus = 'F')",
-            )
-        )
+def buyer_mix(purchases: DataFrame) -> DataFrame:
+    """Per period and city: buyers who first bought, anywhere, in that period, and all the others."""
+    daily = purchases.groupBy("user_id", "city_id", "dt").agg(
+        *named(orders="count(*)", revenue="sum(amount)")
     )
-    dated = orders.where("o_orderdate IS NOT NULL")
-    firsts = first_per_key(
-        dated.where("o_custkey IS NOT NULL"), ["o_custkey"], ["o_orderdate", "o_orderkey"]
-    ).select("o_orderkey", F.lit(True).alias("is_first"))
-    measures = {
-        "order_count": "count(*)",
-        "buyers": "count(DISTINCT o_custkey)",
-        "amount": total("amount"),
-        "refund_amount": total("refunded"),
-        "shipped_orders": "count_if(is_shipped)",
-        "first_orders": "count_if(is_first)",
-        "first_amount": total("amount", "is_first"),
-    }
-    monthly = (
-        sold.join(dated.join(firsts, "o_orderkey", "left"), "o_orderkey")
-        .groupBy("supplier_id", period_start("date(o_orderdate)", "month").alias("month_start"))
-        .agg(*named(**measures))
-    )
-    names = suppliers.select(*named(supplier_id="s_suppkey", supplier_name="s_name"))
-    return enrich(monthly, names, ["supplier_id"]).select(
-        "supplier_id", "month_start", "supplier_name", *measures
+    first_dt = F.min("dt").over(Window.partitionBy("user_id"))
+    is_new = "first_dt >= period_start"
+    return distinct_cube(
+        daily.withColumn("first_dt", first_dt).select("*", each_period("dt")),
+        ["grain", "period_start"],
+        {"city_id": ALL_IDS},
+        "user_id",
+        counts={"buyers": "true", "new_buyers": is_new, "returning_buyers": f"NOT {is_new}"},
+        additive={
+            "orders": total("orders"),
+            "new_buyer_orders": total("orders", is_new),
+            "revenue": money_total("revenue"),
+            "new_buyer_revenue": money_total("revenue", is_new),
+        },
     )
 
 
-def supplier_trade_summary(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+def new_and_returning_buyers(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    days: DayRange = ALL_DAYS,
 ) -> DataFrame:
-    """Summarise each wholesale supplier's trade by month."""
+    """Show how much of each day's, week's and month's trade comes from first-time buyers."""
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    trade = supplier_trade(*map(warehouse.source, ("lineitem", "orders", "supplier")))
-    return warehouse.publish_whole("report/supplier_trade", trade)
+    history = layers.shop_orders(warehouse, days.whole_periods().and_before())
+    mix = buyer_mix(history.where("is_completed"))
+    return warehouse.publish_periods("report/buyer_mix", mix, days)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.clock import HOUR, epoch_day, milestone_secs
-from tallyhouse.functions.columns import money_total, named, or_unknown, ratio, total
+from tallyhouse.functions.columns import money_total, named, or_unknown, ratio
 from tallyhouse.functions.days import ALL_DAYS, DayRange
 from tallyhouse.operators.cubes import ALL, ALL_IDS, additive_cube, distinct_cube
 from tallyhouse.operators.joins import enrich

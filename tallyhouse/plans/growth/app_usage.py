@@ -204,3 +204,32 @@ def user_last_visit_snapshot(
     )
     values = named(device_id="device.value", app_version="version.value")
     return snapshot.select("user_id", "last_visit", *values)
+
+
+def device_sightings(uploads: DataFrame) -> DataFrame:
+    """When each device was first and last heard from, and who was last signed in on it."""
+    devices = uploads.select("received_at", "common.*").where("device_id <> ''")
+    return devices.groupBy("device_id").agg(
+        *named(
+            first_seen="min(received_at)",
+            last_seen="max(received_at)",
+            user=latest_value("user_id", at="received_at", where="user_id <> ''"),
+        )
+    )
+
+
+def device_last_seen_snapshot(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    run_day: date = RUN_DAY,
+) -> DataFrame:
+    """Roll the register of devices forward, which tells a new device from a returning one."""
+    warehouse = Warehouse(spark, source_dir, warehouse_dir)
+    combine = {"first_seen": "min", "last_seen": "max", "user": "max"}
+    snapshot = warehouse.snapshots("summary/devices").roll_to(
+        run_day,
+        summarise=lambda days: device_sightings(layers.uploads(warehouse, days)),
+        merge=lambda previous, delta: accumulate(previous, delta, ["device_id"], combine),
+    )
+    return snapshot.withColumn("last_user_id", snapshot["user.value"]).drop("user")

@@ -1,4 +1,4 @@
-"""Whether passengers come back, and which ones have stopped."""
+"""Whether passengers and drivers come back, and which users have stopped."""
 
 from datetime import date
 
@@ -21,9 +21,9 @@ MARKET = ["city_id", "driver_serv_type"]
 MARKET_TOTALS = dict.fromkeys(MARKET, ALL_IDS)
 
 
-def first_ride_cohorts(trips: DataFrame) -> DataFrame:
-    """Trips by the periods since their passenger's first, in the market of that first trip."""
-    daily = trips.groupBy("user_id", *MARKET, "dt").agg(
+def first_ride_cohorts(trips: DataFrame, person: str) -> DataFrame:
+    """Trips by the periods since their ``person``'s first, in the market of that first trip."""
+    daily = trips.groupBy(person, *MARKET, "dt").agg(
         *named(
             first_trip="min(struct(create_time, order_id))",
             orders="count(*)",
@@ -31,10 +31,10 @@ def first_ride_cohorts(trips: DataFrame) -> DataFrame:
             distance="sum(distance)",
         )
     )
-    aged = since_first_activity(daily, "user_id", MARKET, "first_trip", HORIZONS)
-    # A passenger belongs to one market only, so even the distinct count adds up over markets.
+    aged = since_first_activity(daily, person, MARKET, "first_trip", HORIZONS)
+    # A person belongs to one market only, so even the distinct count adds up over markets.
     measures = {
-        "users": "count(DISTINCT user_id)",
+        "users": F.count_distinct(person),
         "orders": total("orders"),
         "gmv": money_total("gmv"),
         "distance": total("distance"),
@@ -47,10 +47,20 @@ def new_passenger_cohorts(
 ) -> DataFrame:
     """Follow first-time passengers through the days, weeks and months after their first ride."""
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    cohorts = first_ride_cohorts(layers.ride_orders(warehouse).where("is_finished"))
+    cohorts = first_ride_cohorts(layers.ride_orders(warehouse).where("is_finished"), "user_id")
     return warehouse.publish_whole("report/new_passenger_cohorts", cohorts, ["grain"])
 
 
+def new_driver_cohorts(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Follow drivers through the days, weeks and months after their first trip."""
+    warehouse = Warehouse(spark, source_dir, warehouse_dir)
+    trips = layers.ride_orders(warehouse).where("is_finished AND is_accepted")
+    cohorts = first_ride_cohorts(trips, "driver_id").withColumnRenamed("users", "drivers")
+    return warehouse.publish_whole("report/new_driver_cohorts", cohorts, ["grain"])
+
+
 def weekly_cohorts(trips: DataFrame) -> DataFrame:
     """For each week's passengers, their trips in the same market in that and the later weeks."""
     weekly = trips.groupBy("user_id", *MARKET, period_start("dt", "week").alias("dt")).agg(

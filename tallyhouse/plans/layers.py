@@ -68,6 +68,14 @@ def ride_orders(warehouse: Warehouse, days: DayRange = ALL_DAYS) -> DataFrame:
     return orders_from_log(warehouse, days)
 
 
+def orders_around(warehouse: Warehouse, days: DayRange, milestone: str) -> DataFrame:
+    """At least the current orders that were created on ``days`` or reached ``milestone`` then."""
+    log = warehouse.source("ride_order_log")
+    if days.first:
+        log = narrow_to_keys(log, "id", days.has_epoch("create_time") | days.has_epoch(milestone))
+    return current_orders(log)
+
+
 def users(warehouse: Warehouse) -> DataFrame:
     """Each user's last known values, with ``register_dt``. Closed accounts keep theirs."""
     latest = compact(warehouse.source("user_log"), ["user_id"], deletes="skip")
@@ -93,16 +101,16 @@ def shop_orders(warehouse: Warehouse, days: DayRange = ALL_DAYS) -> DataFrame:
 def with_online_time(snapshots: DataFrame) -> DataFrame:
     """Unpack the hourly ``online|on order`` minute counters into seconds, and count the slots."""
 
-    def seconds(part: int) -> Column:
-        minutes = f"bigint(split_part(slot, '|', {part}))"
+    def seconds(side: int) -> Column:
+        minutes = f"bigint(substring_index(slot, '|', {side}))"
         return F.expr(f"aggregate(_good, 0L, (so_far, slot) -> so_far + {minutes})") * MINUTE
 
     good = F.filter(F.coalesce("online_slots", F.array()), lambda slot: slot.rlike(_GOOD_SLOT))
     unpacked = named(
         good_slots="bigint(size(_good))",
         bad_slots="bigint(coalesce(array_size(online_slots), 0) - size(_good))",
-        online_secs=seconds(1),
-        on_order_secs=seconds(2),
+        online_secs=seconds(side=1),
+        on_order_secs=seconds(side=-1),
     )
     return snapshots.withColumn("_good", good).select("*", *unpacked).drop("_good", "online_slots")
 

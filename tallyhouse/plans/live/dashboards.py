@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.clock import DAY, TEN_MINUTES, bucket_start, day_start, epoch_day
+from tallyhouse.functions.clock import DAY, TEN_MINUTES, bucket_start, day_start
 from tallyhouse.functions.columns import named
 from tallyhouse.functions.days import ALL_DAYS, DayRange
 from tallyhouse.functions.geo import hexagon_cell
@@ -76,7 +76,8 @@ def order_metric_grid(
 ) -> DataFrame:
     """Rebuild the dashboard's gap-free ten-minute series, with the finishes since midnight."""
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    grid = metric_grid(layers.ride_orders(warehouse), warehouse.source("cities"), days)
+    orders = layers.orders_around(warehouse, days, "arrive_time")
+    grid = metric_grid(orders, warehouse.source("cities"), days)
     key = ["dt", "bucket_start", "city_id", "serv_type"]
     return upsert(warehouse.table("serving/order_grid"), grid, key).where(days.has_date()).drop("dt")
 
@@ -131,5 +132,5 @@ def demand_weights(orders: DataFrame) -> DataFrame:
 
 def demand_heatmap(spark: SparkSession, source_dir: str, days: DayRange = ALL_DAYS) -> DataFrame:
     """Weigh where drivers are needed; a cancellation is unmet demand and counts five times."""
-    orders = layers.ride_orders(Warehouse(spark, source_dir))
+    orders = layers.orders_around(Warehouse(spark, source_dir), days, "cancel_time")
     return demand_weights(orders).where(days.has_epoch("frame_start"))

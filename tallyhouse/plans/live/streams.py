@@ -4,8 +4,9 @@ Each ``*_summary`` function takes any streaming DataFrame with its table's colum
 summary to ``start``. The jobs feed them the stored table and return once they have caught up.
 """
 
-from collections.abc import Callable
-from dataclasses import replace
+import zlib
+from collections.abc import Callable, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,6 @@ from tallyhouse.operators.changelog import LOG_ORDER
 from tallyhouse.operators.cubes import ALL, distinct_cube
 from tallyhouse.operators.ordering import last_per_key
 from tallyhouse.plans import layers
-from tallyhouse.plans.schemas import SOURCE_TABLES
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.sources.filesystem import materialise
 from tallyhouse.sources.serving import replace_changed_days
@@ -41,19 +41,29 @@ ALL_SERVICES = -1
 ORDER_MILESTONES = ("create_time", "take_time", "pickup_time", "arrive_time", "cancel_time")
 ORDER_REVISION_SECS = 2 * HOUR
 
+# The columns that the summaries need from each stream.
+ORDER_COLUMNS = [
+    *["id", "user_id", "driver_id", "city_id", "serv_type", "status", *ORDER_MILESTONES],
+    *["__ts_ms", "__file", "__pos"],
+]
+PAYMENT_COLUMNS = ["order_no", "record_type", "order_status", "amount", "create_time", "update_time"]
+UPLOAD_COLUMNS = ["received_at", "common"]
+PING_COLUMNS = ["driver_id", "ping_time", "order_id", "serv_mode"]
+
 ALERT_TABLE = "serving/payment_alerts"
 USUAL_BAND = Band()
 REPLAY_BATCHES = 3
 
 
-def stored_stream(warehouse: Warehouse, table: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A raw table as a stream under its declared schema."""
-    path, inbox = warehouse.source_path(table), f"{warehouse.root}/inbox/{table}"
-    return replay(warehouse.spark, path, SOURCE_TABLES[table], inbox, batches)
+def stored_stream(warehouse: Warehouse, table: str, columns: Sequence[str]) -> DataFrame:
+    """Some ``columns`` of a raw table as a stream, under their declared types."""
+    schema = warehouse.source(table).select(*columns).schema
+    inbox = f"{warehouse.root}/inbox/{table}-{zlib.crc32(schema.toDDL().encode()):08x}"
+    return replay(warehouse.spark, warehouse.source_path(table), schema, inbox, REPLAY_BATCHES)
 
 
 def _summary(
-    warehouse: Warehouse, name: str, entries: DataFrame, summarise: Callable[[DataFrame], DataFrame]
+    warehouse: Warehouse, name: str, entries: DataFrame, summarise: Callable, **options: Any
 ) -> BucketedSummary:
     return BucketedSummary(
         entries,
@@ -61,6 +71,7 @@ def _summary(
         ledger=warehouse.table(f"ledger/{name}"),
         serving=warehouse.table(f"serving/{name}"),
         checkpoint=f"{warehouse.root}/checkpoint/{name}",
+        **options,
     )
 
 
@@ -103,14 +114,12 @@ def order_summary(
 
     ``forget_after`` bounds the state, at the price of dropping changes that arrive even later.
     """
-    timely = changes.where(f"__ts_ms <= (create_time + {ORDER_REVISION_SECS}) * 1000").select(
-        *["id", "user_id", "driver_id", "city_id", "serv_type", "status", *ORDER_MILESTONES],
-        *["__ts_ms", "__file", "__pos"],
-    )
+    in_time = f"__ts_ms <= (create_time + {ORDER_REVISION_SECS}) * 1000"
+    timely = changes.select(*ORDER_COLUMNS).where(in_time)
     buckets = [F.when(F.col(at) > 0, bucket_start(at, TEN_MINUTES)) for at in ORDER_MILESTONES]
     expiry = Expiry("create_time", forget_after) if forget_after else None
     entries = latest_versions(timely, "id", LOG_ORDER, buckets, expiry)
-    return _summary(warehouse, "order_metrics_10min", entries, order_metrics)
+    return _summary(warehouse, "order_metrics_10min", entries, order_metrics, entries_repeat=False)
 
 
 def stream_order_metrics_10min(
@@ -118,7 +127,7 @@ def stream_order_metrics_10min(
 ) -> DataFrame:
     """Keep the operations dashboard's ten-minute figures current as orders change."""
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    changes = stored_stream(warehouse, "ride_order_log")
+    changes = stored_stream(warehouse, "ride_order_log", ORDER_COLUMNS)
     return order_summary(warehouse, changes).catch_up()
 
 
@@ -145,7 +154,7 @@ def payment_summary(
     )
     expiry = Expiry("created_hour", forget_after) if forget_after else None
     entries = latest_versions(timely, "order_no", ["update_time"], [F.col("created_hour")], expiry)
-    return _summary(warehouse, "payments_hourly", entries, payment_totals)
+    return _summary(warehouse, "payments_hourly", entries, payment_totals, entries_repeat=False)
 
 
 def stream_payment_hourly_refresh(
@@ -153,7 +162,7 @@ def stream_payment_hourly_refresh(
 ) -> DataFrame:
     """Keep hourly payment totals current while payments settle."""
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    records = stored_stream(warehouse, "wallet_records")
+    records = stored_stream(warehouse, "wallet_records", PAYMENT_COLUMNS)
     totals = payment_summary(warehouse, records).catch_up()
     hour_start = local_time(from_epoch("bucket_start")).alias("hour_start")
     return totals.select(hour_start, "*").drop("bucket_start")
@@ -181,7 +190,7 @@ def stream_active_users_5min(
 ) -> DataFrame:
     """Keep exact five-minute counts of active app users current."""
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    uploads = stored_stream(warehouse, "app_uploads")
+    uploads = stored_stream(warehouse, "app_uploads", UPLOAD_COLUMNS)
     return active_user_summary(warehouse, uploads).catch_up()
 
 
@@ -214,7 +223,7 @@ def stream_driver_presence(
 ) -> DataFrame:
     """Keep the ten-minute counts of online and free drivers current."""
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    pings = stored_stream(warehouse, "driver_pings")
+    pings = stored_stream(warehouse, "driver_pings", PING_COLUMNS)
     return presence_summary(warehouse, pings).catch_up()
 
 
@@ -241,8 +250,7 @@ def alerting_summary(warehouse: Warehouse, records: DataFrame, band: Band) -> Bu
     def judge(counts: DataFrame) -> None:
         replace_changed_days(warehouse.table(ALERT_TABLE), payment_alerts(counts, band))
 
-    counting = _summary(warehouse, "payments_10min", entries, count_payments)
-    return replace(counting, after_refresh=judge)
+    return _summary(warehouse, "payments_10min", entries, count_payments, after_refresh=judge)
 
 
 def stream_alert_escalation(
@@ -253,6 +261,6 @@ def stream_alert_escalation(
 ) -> DataFrame:
     """Alert when payments leave last week's band, and escalate when they stay outside it."""
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    records = stored_stream(warehouse, "wallet_records")
+    records = stored_stream(warehouse, "wallet_records", PAYMENT_COLUMNS)
     counts = alerting_summary(warehouse, records, band).catch_up()
     return warehouse.table(ALERT_TABLE).read(payment_alerts(counts, band).schema).drop("dt")

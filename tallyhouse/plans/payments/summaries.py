@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.clock import (
@@ -18,7 +18,7 @@ from tallyhouse.functions.clock import (
 from tallyhouse.functions.columns import UNKNOWN, decode, named, or_default, or_unknown, total
 from tallyhouse.functions.days import ALL_DAYS, DayRange
 from tallyhouse.functions.text import decrypted_prefix
-from tallyhouse.operators.cubes import ALL, additive_cube, cube
+from tallyhouse.operators.cubes import ALL, additive_cube, cube, distinct_cube
 from tallyhouse.operators.joins import enrich, stack
 from tallyhouse.operators.series import so_far
 from tallyhouse.plans import layers
@@ -51,25 +51,50 @@ SAVINGS_ENTRIES = {"1001": "subscribe", "1002": "redeem", "1003": "revenue"}
 FUND_CUTOFF_HOUR = 19
 
 
+def _period_starts(hour: Column) -> dict[str, Column]:
+    day = hour.cast("date")
+    return {"hour": hour, **{g: period_start(day, g).cast("timestamp_ntz") for g in GRAINS}}
+
+
 def period_summary(transactions: DataFrame) -> DataFrame:
-    """The same summary by type, scenario and status for every local hour, day, week and month."""
-    hour = from_epoch(bucket_start(to_epoch(local_time("create_time")), HOUR))
-    starts = {"hour": hour, **{g: period_start("dt", g).cast("timestamp_ntz") for g in GRAINS}}
+    """The same summary by type, scenario and status for every local hour, day, week and month.
+
+    An originator is counted for a period in the first hour in which they appear in it. Even the
+    distinct counts then add up from hours, and no payment is shuffled once per grain.
+    """
     dimensions = ["record_type", "scenario", "order_status"]
-    per_grain = transactions.withColumns({**starts, "scenario": or_unknown("scenario")}).unpivot(
-        [*dimensions, "amount", "fee_amount", "originator_id"], list(starts), "grain", "period_start"
+    hour = from_epoch(bucket_start(to_epoch(local_time("create_time")), HOUR))
+    single = named(transactions="1L", fees="fee_amount", min_amount="amount", max_amount="amount")
+    combined = named(
+        transactions="sum(transactions)",
+        amount="sum(amount)",
+        fees=total("fees"),
+        min_amount="min(min_amount)",
+        max_amount="max(max_amount)",
     )
-    return per_grain.groupBy("grain", "period_start", *dimensions).agg(
-        *named(
-            transactions="count(*)",
-            amount="sum(amount)",
-            fees=total("fee_amount"),
-            min_amount="min(amount)",
-            max_amount="max(amount)",
-            mean_amount="sum(amount) / count(*)",
-            originators="count(DISTINCT originator_id)",
+    starts, previous_starts = _period_starts(F.col("hour")), _period_starts(F.col("previous_hour"))
+    is_known = F.col("originator_id").isNotNull()
+    periods = [
+        F.struct(
+            F.lit(grain).alias("grain"),
+            start.alias("period_start"),
+            F.count_if(is_known & ~start.eqNullSafe(previous_starts[grain])).alias("newcomers"),
         )
+        for grain, start in starts.items()
+    ]
+    own_hours = Window.partitionBy("originator_id", *dimensions).orderBy("hour")
+    hourly = (
+        transactions.select("*", *single, hour.alias("hour"))
+        .withColumn("scenario", or_unknown("scenario"))
+        .groupBy("originator_id", *dimensions, "hour")
+        .agg(*combined)
+        .withColumn("previous_hour", F.lag("hour").over(own_hours))
+        .groupBy(*dimensions, "hour")
+        .agg(*combined, F.array(*periods).alias("periods"))
     )
+    derived = named(mean_amount="sum(amount) / sum(transactions)", originators="sum(newcomers)")
+    per_grain = hourly.select("*", F.inline("periods"))
+    return per_grain.groupBy("grain", "period_start", *dimensions).agg(*combined, *derived)
 
 
 def transaction_period_summary(
@@ -122,6 +147,37 @@ def card_channel_outcomes(
     return warehouse.publish("report/card_channels", outcomes, days)
 
 
+def bill_payments(transactions: DataFrame, users: DataFrame) -> DataFrame:
+    """Bills and their distinct payers per day, for all combinations of four dimensions."""
+    labels = {name: or_unknown(name) for name in ("scenario", "provider")}
+    per_payer = (
+        transactions.where("record_type = 'bill'")
+        .groupBy("dt", "order_status", *named(**labels, user_id="originator_id"))
+        .agg(*named(bills="count(*)", amount="sum(amount)", fees="sum(fee_amount)"))
+    )
+    with_role = enrich(per_payer, users.select("user_id", "user_role"), ["user_id"])
+    return distinct_cube(
+        with_role.fillna({"user_role": UNKNOWN}),
+        ["dt"],
+        dict.fromkeys([*labels, "user_role", "order_status"], ALL),
+        "user_id",
+        counts={"payers": "true"},
+        additive={name: total(name) for name in ("bills", "amount", "fees")},
+    )
+
+
+def bill_payment_cube(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    days: DayRange = ALL_DAYS,
+) -> DataFrame:
+    """Break bill payments down by kind of bill, biller, payer's role and outcome."""
+    warehouse = Warehouse(spark, source_dir, warehouse_dir)
+    bills = bill_payments(layers.transactions(warehouse, days), layers.users(warehouse))
+    return warehouse.publish("report/bill_payments", bills, days)
+
+
 def terminal_activity(transactions: DataFrame, users: DataFrame, run_day: date) -> DataFrame:
     """Terminals and agents that took payments each day, and those bound as of ``run_day``."""
     counts = {"terminals": "count(DISTINCT terminal_id)", "agents": "count(DISTINCT user_id)"}

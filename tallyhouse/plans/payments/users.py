@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.clock import local_day
-from tallyhouse.functions.columns import named, or_unknown
+from tallyhouse.functions.columns import named, or_unknown, ratio
 from tallyhouse.functions.days import ALL_DAYS, DayRange
 from tallyhouse.operators.activity import daily_sketches, rolling_estimates, window_totals
-from tallyhouse.operators.cubes import ALL, additive_cube, cube
+from tallyhouse.operators.cubes import ALL, ALL_IDS, additive_cube, cube
+from tallyhouse.operators.joins import stack
 from tallyhouse.operators.merging import first_sightings
+from tallyhouse.operators.ordering import last_per_key
 from tallyhouse.plans import layers
 from tallyhouse.plans.settings import ACTIVITY_WINDOWS, RUN_DAY, UP_TO_RUN_DAY
 from tallyhouse.plans.warehouse import Warehouse
@@ -19,7 +21,10 @@ from tallyhouse.sources.table import on_days
 # The record types in which the other side is a party to the payment, not merely its payee.
 TWO_SIDED = "record_type IN ('transfer', 'cash_in', 'cash_out')"
 
+LEG_DETAILS = ["side", "order_no", "create_time", "update_time", "record_type", "amount"]
+
 LARGE_FIRST_AMOUNT = 10_000
+UNVERIFIED = -1
 
 # Days after a user's first payment, first and last included, that each repurchase count covers.
 REPURCHASE_WINDOWS = {
@@ -71,10 +76,8 @@ def first_transaction_snapshot(
     """Store the per-user legs exported on ``days``, and record each new user's first one."""
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
     exported = warehouse.source("wallet_records").where(days.has_timestamp("update_time"))
-    legs = user_legs(exported).select(
-        *["user_id", "side", "order_no", "create_time", "update_time", "record_type", "amount"],
-        local_day("update_time").alias("load_dt"),
-    )
+    load_dt = local_day("update_time").alias("load_dt")
+    legs = user_legs(exported).select("user_id", *LEG_DETAILS, load_dt)
     stored = warehouse.publish("clean/user_legs", legs, days, ["load_dt"])
     return record_first_legs(warehouse, stored, days)
 
@@ -192,3 +195,62 @@ def active_users_approximate(
     needed = days.widen(before=max(ACTIVITY_WINDOWS) - 1)
     records = Warehouse(spark, source_dir).source("wallet_records")
     return estimated_actives(records.where(needed.has_timestamp("create_time"))).where(days.has_date())
+
+
+def last_payments(legs: DataFrame) -> DataFrame:
+    """Each user's last leg in each scenario."""
+    order = ["create_time", "order_no", "update_time", "side"]
+    return last_per_key(legs, ["user_id", "scenario"], order)
+
+
+def last_transaction_snapshot(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    run_day: date = RUN_DAY,
+) -> DataFrame:
+    """Roll forward each user's last payment per scenario, in its newest exported version."""
+    warehouse = Warehouse(spark, source_dir, warehouse_dir)
+
+    def exported_on(days: DayRange) -> DataFrame:
+        records = warehouse.source("wallet_records").where(days.has_timestamp("update_time"))
+        legs = user_legs(records.withColumn("scenario", or_unknown("scenario")))
+        return last_payments(legs.select("user_id", "scenario", *LEG_DETAILS, "order_status"))
+
+    return warehouse.snapshots("summary/last_transactions").roll_to(
+        run_day, exported_on, merge=lambda previous, delta: last_payments(stack(previous, delta))
+    )
+
+
+def registrations(users: DataFrame, legs: DataFrame, run_day: date) -> DataFrame:
+    """Registered users, and how many of them have ever paid, for all combinations of attributes."""
+    first_payments = legs.where("is_success").groupBy("user_id").agg(*named(first_dt="min(dt)"))
+    registered = (
+        users.where(F.col("register_dt") <= run_day)
+        .join(first_payments, "user_id", "left")
+        .fillna({"kyc_level": UNVERIFIED})
+        .withColumn("state_name", or_unknown("state_name", blank=True))
+        .withColumn("dt", F.lit(run_day))
+    )
+    counts = {
+        "registered": "count(*)",
+        "new_users": "count_if(register_dt = dt)",
+        "paying_users": "count(first_dt)",
+        "first_time_payers": "count_if(first_dt = dt)",
+    }
+    totals = {"user_role": ALL, "kyc_level": ALL_IDS, "state_name": ALL}
+    report = additive_cube(registered, ["dt"], totals, counts)
+    return report.withColumn("activation_rate", ratio("paying_users", "registered"))
+
+
+def user_registration_report(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    run_day: date = RUN_DAY,
+) -> DataFrame:
+    """Count the user base by role, identity level and state, and how much of it has ever paid."""
+    warehouse = Warehouse(spark, source_dir, warehouse_dir)
+    legs = user_legs(layers.transactions(warehouse, DayRange(last=run_day)))
+    report = registrations(layers.users(warehouse), legs, run_day)
+    return warehouse.publish("report/registrations", report, DayRange.ending(run_day))

@@ -6,6 +6,7 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse.functions.clock import from_epoch, local_time
 from tallyhouse.functions.columns import money_total, named
@@ -21,7 +22,7 @@ from tallyhouse.operators.quality import (
 )
 from tallyhouse.plans import layers
 from tallyhouse.plans.settings import REPORTING_DAYS
-from tallyhouse.plans.warehouse import Warehouse
+from tallyhouse.plans.warehouse import CheckFailed, Warehouse
 from tallyhouse.sources.filesystem import materialise
 
 DECLARED_KEYS = {
@@ -44,6 +45,8 @@ DELIVERY_TIMES = {
 HOURLY_FEEDS = ("ride_order_log", "server_log", "app_uploads", "driver_pings")
 DAILY_IMPORTS = ("driver_snapshots", "wallet_records", "ride_order_log")
 
+VOLUME_VERDICTS = "audit/volume_verdicts"
+_VERDICT = "table_name string, verdict string, dt date"
 DAYS_WITH_BASELINE = REPORTING_DAYS.widen(before=-BASELINE_DAYS)
 
 # Rule sets for the daily shop report, by the date on which each was issued.
@@ -116,7 +119,15 @@ def volume_drop_check(
         for table in DAILY_IMPORTS
     }
     verdicts = volume_verdicts(dated_rows, days, warn_above, stop_above)
-    return warehouse.publish("audit/volume_verdicts", verdicts, days)
+    return warehouse.publish(VOLUME_VERDICTS, verdicts, days)
+
+
+def require_volume(warehouse: Warehouse, table: str, day: date) -> None:
+    """Raise unless :func:`volume_drop_check` has judged ``table`` for ``day`` and let it pass."""
+    recorded = warehouse.table(VOLUME_VERDICTS).read_days(StructType.fromDDL(_VERDICT), {day})
+    found = recorded.where(F.col("table_name") == table).first()
+    if found is None or found.verdict == "stop":
+        raise CheckFailed(f"{table} has not passed its volume check for {day}")
 
 
 def metric_rule_check(

@@ -11,8 +11,7 @@ from tallyhouse.operators.quality import day_verdicts
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.sources.filesystem import materialise, staged
 from tallyhouse.sources.housekeeping import folder_sizes
-from tallyhouse.sources.serving import dated, days_in
-from tallyhouse.sources.table import Table
+from tallyhouse.sources.table import Table, dated, days_in
 
 STORAGE_FOLDERS = StructType().add("business_line", "string").add("layer", "string").add("dt", "date")
 

@@ -14,8 +14,7 @@ from tallyhouse.functions.days import ALL_DAYS, DayRange
 from tallyhouse.plans import layers
 from tallyhouse.plans.layers import ORDER_LAYER
 from tallyhouse.plans.warehouse import Warehouse
-from tallyhouse.sources.serving import dated, days_in
-from tallyhouse.sources.table import Table, on_days
+from tallyhouse.sources.table import Table, dated, days_in, on_days
 
 
 def driver_city_totals(orders: DataFrame) -> DataFrame:

@@ -9,9 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.clock import local_day
+from tallyhouse.functions.clock import epoch_day, local_day
 from tallyhouse.functions.columns import named, ratio, total
 from tallyhouse.functions.days import ALL_DAYS, DayRange
+from tallyhouse.functions.text import id_from_text
 from tallyhouse.operators.joins import stack
 from tallyhouse.operators.nested import parse_json, zip_shortest
 from tallyhouse.plans import layers
@@ -152,3 +153,45 @@ def dispatch_efficiency(
         dispatch_messages(log.distinct(), ["filter"], days.and_after()),
     )
     return dispatch_outcomes(layers.ride_orders(warehouse, days), messages)
+
+
+def offer_responses(pushes: DataFrame, app_offers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per day and driver: the distinct orders that were pushed, delivered, shown, clicked and won.
+
+    Each step is dated by its own time, so an offer around midnight can span two days.
+    """
+    offer = ["dt", "driver_id", "order_id"]
+    in_app = app_offers.where("app_name = 'driver'").withColumn("driver_id", id_from_text("user_id"))
+    taken = orders.where("take_time > 0").withColumn("dt", epoch_day("take_time"))
+    signals = stack(
+        pushes.select(*offer, "distance", *named(pushed="true", delivered="success = 1")),
+        in_app.select(
+            *offer, *named(shown=f"event_name = '{SHOWN}'", clicked=f"event_name = '{CLICKED}'")
+        ),
+        taken.select(*offer, *named(won="true", finished="is_finished")),
+    )
+    steps = ["pushed", "delivered", "shown", "clicked", "won", "finished"]
+    return (
+        signals.where(f"driver_id NOT IN (0, {layers.TEST_DRIVER})")
+        .groupBy(*offer)
+        .agg(*(F.bool_or(step).alias(step) for step in steps), F.min("distance").alias("metres"))
+        .groupBy("dt", "driver_id")
+        .agg(*(F.count_if(step).alias(step) for step in steps), F.avg("metres").alias("mean_metres"))
+        .withColumns({"click_rate": ratio("clicked", "shown"), "win_rate": ratio("won", "pushed")})
+    )
+
+
+def driver_offer_response(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    days: DayRange = ALL_DAYS,
+) -> DataFrame:
+    """Tell drivers who ignore offers from those whom offers do not reach."""
+    warehouse = Warehouse(spark, source_dir, warehouse_dir)
+    responses = offer_responses(
+        per_order(dispatch_messages(warehouse.source("server_log"), ["push"], days)),
+        offers(warehouse, [SHOWN, CLICKED], days),
+        layers.orders_around(warehouse, days, "take_time"),
+    )
+    return warehouse.publish("summary/driver_offers", responses, days)

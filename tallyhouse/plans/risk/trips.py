@@ -3,7 +3,6 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.functions.clock import TEN_MINUTES, bucket_start, client_second
 from tallyhouse.functions.columns import named

@@ -100,7 +100,10 @@ class Warehouse:
         if not (found.total_rows or allow_empty):
             raise CheckFailed(f"{name} is empty")
         table = self.table(name, partition_by)
-        table.mark_ready(table.partitions(on_days(days, partition_by[-1])))
+        if days.is_closed and list(partition_by) == ["dt"]:
+            table.mark_days_ready(days)
+        else:
+            table.mark_ready(table.partitions(on_days(days, partition_by[-1])))
         return stored
 
     def publish_periods(

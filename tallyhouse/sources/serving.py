@@ -1,26 +1,15 @@
 """Keyed tables that dashboards and services read: upserts and expiry by day."""
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import Expression, as_column, named
 from tallyhouse.functions.days import DayRange
 from tallyhouse.sources.filesystem import staged
-from tallyhouse.sources.table import Table, on_days
-
-
-def days_in(rows: DataFrame) -> set[date]:
-    """The distinct values of ``dt``, whose number the calendar bounds."""
-    return {row.dt for row in rows.select("dt").distinct().collect()}
-
-
-def dated(days: Collection[date]) -> Column:
-    """Filter for the partitions of ``days``."""
-    listed = ", ".join(f"DATE '{day}'" for day in sorted(days))
-    return F.expr(f"dt IN ({listed})" if days else "false")
+from tallyhouse.sources.table import Table, dated, days_in, on_days
 
 
 def upsert(

@@ -1,11 +1,11 @@
 """A partitioned folder of files, written so that every job can be run again safely."""
 
-from collections.abc import Callable, Container, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Container, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -41,6 +41,17 @@ def whole_table(_: Partition) -> bool:
     return True
 
 
+def days_in(rows: DataFrame) -> set[date]:
+    """The distinct values of ``dt``, whose number the calendar bounds."""
+    return {row.dt for row in rows.select("dt").distinct().collect()}
+
+
+def dated(days: Collection[date]) -> Column:
+    """Filter for the partitions of ``days``."""
+    listed = ", ".join(f"DATE '{day}'" for day in sorted(days))
+    return F.expr(f"dt IN ({listed})" if days else "false")
+
+
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A DataFrame of no rows, built without starting Python workers."""
     return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
@@ -131,6 +142,10 @@ class Table:
         marks = self.files.glob(f"{self._any_folder}/{READY_MARK}")
         return [self._partition_at(mark.removesuffix(f"/{READY_MARK}")) for mark in marks]
 
+    def stored_days(self) -> set[date]:
+        """The days for which a daily table has a partition."""
+        return {date.fromisoformat(partition["dt"]) for partition in self.partitions()}
+
     def mark_days_ready(self, days: Iterable[date]) -> None:
         """Mark days of a daily table ready, with or without rows."""
         self.mark_ready({"dt": day.isoformat()} for day in days)

@@ -2,7 +2,6 @@
 
 import random
 from datetime import date
-from decimal import Decimal
 
 import pytest
 from pyspark.sql import Window

@@ -14,9 +14,11 @@ from tallyhouse.plans.drivers.work import rank_in_city
 from tallyhouse.plans.payments.merchants import merchant_target_report
 from tallyhouse.plans.payments.summaries import card_channel_outcomes
 from tallyhouse.plans.payments.users import active_users_approximate
+from tallyhouse.plans.quality.checks import require_volume, volume_drop_check
 from tallyhouse.plans.rides.overview import global_operations_overview
 from tallyhouse.plans.risk.fraud import unpaid_order_debts
 from tallyhouse.plans.risk.trips import TRACK_POINTS, trip_trajectory_export
+from tallyhouse.plans.warehouse import CheckFailed
 from tests.builders import city, epoch, jan, order, payment, user, utc
 from tests.comparison import assert_matches_sql, assert_same_rows, duckdb_over, rows
 
@@ -85,6 +87,15 @@ def test_ranks_hold_across_bands_of_earnings_and_ids(frame):
     assert ranked == [(rank, driver) for rank, (driver, _) in enumerate(best_first, 1)]
 
 
+def test_later_jobs_can_consult_the_volume_verdicts(spark, sources, warehouse):
+    sources.add("wallet_records", payment("a", day=1), payment("b", day=8), payment("c", day=2))
+    volume_drop_check(spark, sources.dir, warehouse.root, DayRange(jan(8), jan(9)))
+    require_volume(warehouse, "wallet_records", jan(8))
+    for empty_or_unchecked in (jan(9), jan(10)):
+        with pytest.raises(CheckFailed):
+            require_volume(warehouse, "wallet_records", empty_or_unchecked)
+
+
 def test_merchant_scorecards(spark, sources):
     def sale(order_no, day, buyer, merchant=8, **columns):
         sides = {"originator_id": buyer, "affiliate_id": merchant, "affiliate_type": "MERCHANT"}

@@ -14,7 +14,7 @@ from tests.failures import stopping
 
 def test_a_single_file_is_read_in_several_batches(spark, sample_dir, warehouse_dir):
     warehouse = Warehouse(spark, sample_dir, warehouse_dir)
-    uploads = streams.stored_stream(warehouse, "app_uploads")
+    uploads = streams.stored_stream(warehouse, "app_uploads", streams.UPLOAD_COLUMNS)
     query = streams.active_user_summary(warehouse, uploads).start()
     query.awaitTermination()
     sizes = [batch.numInputRows for batch in query.recentProgress]
@@ -51,7 +51,7 @@ def test_an_hour_closes_when_the_next_one_ends(spark, sources, warehouse_dir):
 def test_old_keys_can_be_forgotten(sources, warehouse):
     for delivery in ([payment("a", day=1), payment("b", day=1)], [payment("c", day=10)]):
         sources.add("wallet_records", *delivery)
-        records = streams.stored_stream(warehouse, "wallet_records")
+        records = streams.stored_stream(warehouse, "wallet_records", streams.PAYMENT_COLUMNS)
         summary = streams.payment_summary(warehouse, records, forget_after="3 days")
         query = summary.start()
         query.awaitTermination()
