@@ -25,7 +25,8 @@ def _if_valid(text: Expression, data_type: str) -> Column:
             "allowNonNumericNumbers": "false",
         },
     )
-    return F.filter(F.array(parsed), lambda json: json["complete"] & json["error"].isNull())["value"]
+    valid = F.filter(F.array(parsed), lambda json: json["complete"] & json["error"].isNull())
+    return valid["value"]
 
 
 def strict_json(text: Expression, data_type: str) -> Column:

@@ -86,7 +86,9 @@ def volume_verdicts(
         .select(F.explode(F.lit(list(dated_rows))).alias("table_name"))
         .select("table_name", days.each_day())
     )
-    counts = stack(*tagged, expected).groupBy("table_name", "dt").agg(*named(row_count="count(_row)"))
+    counts = stack(*tagged, expected).groupBy("table_name", "dt").agg(
+        *named(row_count="count(_row)")
+    )
     baseline = F.coalesce(days_earlier("row_count", ["table_name"], BASELINE_DAYS), F.lit(0))
     drop = F.expr("try_divide(greatest(baseline_count - row_count, 0), row_count)")
     verdict = (

@@ -67,7 +67,7 @@ def coupon_states(changes: DataFrame) -> DataFrame:
 
 
 def promotion_summary(coupons: DataFrame, purchases: DataFrame) -> DataFrame:
-    """Per day and city: what became of the coupons, and how much more a coupon purchase is worth."""
+    """Per day and city: what became of the coupons, and how much more is spent with one."""
     key = ["dt", "city_id"]
     issued = coupons.groupBy(*key).agg(
         *named(
@@ -111,7 +111,7 @@ def promotion_metrics(
 
 
 def buyer_mix(purchases: DataFrame) -> DataFrame:
-    """Per period and city: buyers who first bought, anywhere, in that period, and all the others."""
+    """Per period and city: buyers who first bought, anywhere, in that period, and the rest."""
     daily = purchases.groupBy("user_id", "city_id", "dt").agg(
         *named(orders="count(*)", revenue="sum(amount)")
     )

@@ -30,7 +30,9 @@ def supplied_orders(lines: DataFrame, orders: DataFrame) -> DataFrame:
     dated = orders.where("o_orderdate IS NOT NULL").select(
         *named(order_id="o_orderkey", buyer_id="o_custkey", ordered_at="o_orderdate")
     )
-    firsts = first_per_key(dated.where("buyer_id IS NOT NULL"), ["buyer_id"], ["ordered_at", "order_id"])
+    firsts = first_per_key(
+        dated.where("buyer_id IS NOT NULL"), ["buyer_id"], ["ordered_at", "order_id"]
+    )
     return (
         parts.join(dated, "order_id")
         .join(firsts.select("order_id", F.lit(True).alias("is_first")), "order_id", "left")

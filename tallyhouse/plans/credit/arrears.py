@@ -49,16 +49,16 @@ def instalment_ageing(
 ) -> DataFrame:
     """Class every instalment that has fallen due as cleared, cleared late or overdue."""
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    aged = aged_instalments(warehouse.source("loan_instalments"), run_day).select(
-        "id", "order_id", "current_period", "due_dt", "days_due", "ageing", "days_late", "outstanding"
-    )
-    return warehouse.publish_as_of("clean/instalment_ageing", aged, run_day)
+    aged = aged_instalments(warehouse.source("loan_instalments"), run_day)
+    verdict = ["due_dt", "days_due", "ageing", "days_late", "outstanding"]
+    ageing = aged.select("id", "order_id", "current_period", *verdict)
+    return warehouse.publish_as_of("clean/instalment_ageing", ageing, run_day)
 
 
 def overdue_vintages(
     applications: DataFrame, aged: DataFrame, thresholds: Sequence[int] = OVERDUE_THRESHOLDS
 ) -> DataFrame:
-    """Per period of lending and threshold: the loans that are, and that could be, so many days late.
+    """Per lending period and threshold: the loans that are, and could be, so many days late.
 
     The current rate forgives a cleared instalment. The first-payment rate, an early sign of fraud,
     also counts a first instalment that was cleared late.
@@ -70,10 +70,11 @@ def overdue_vintages(
         "first_overdue_loans": "max(days_late) FILTER (WHERE current_period = 1)",
     }
     per_loan = aged.groupBy("order_id").agg(*named(**worst_days))
-    loans = applications.where(f"{IS_DISBURSED} AND loan_time IS NOT NULL").join(per_loan, "order_id")
+    loans = applications.where(f"{IS_DISBURSED} AND loan_time IS NOT NULL")
     beyond = {name: f"count_if({name} > threshold)" for name in worst_days}
     return (
-        loans.select(*worst_days, each_period(local_day("loan_time")))
+        loans.join(per_loan, "order_id")
+        .select(*worst_days, each_period(local_day("loan_time")))
         .withColumn("threshold", F.explode(F.lit(list(thresholds))))
         .groupBy("grain", "period_start", "threshold")
         .agg(*named(loans="count(*)", **beyond))

@@ -13,7 +13,8 @@ WITH i AS (
 SELECT grain, period_start, threshold,
        count(DISTINCT order_id) AS loans,
        count(DISTINCT order_id) FILTER (aged > threshold) AS due_loans,
-       count(DISTINCT order_id) FILTER (aged > threshold AND repayment_status <> 3) AS overdue_loans,
+       count(DISTINCT order_id) FILTER (aged > threshold AND repayment_status <> 3)
+           AS overdue_loans,
        count(DISTINCT order_id) FILTER (aged > threshold AND current_period = 1) AS first_due_loans,
        count(DISTINCT order_id) FILTER (late > threshold AND current_period = 1)
            AS first_overdue_loans,

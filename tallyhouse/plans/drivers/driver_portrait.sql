@@ -1,7 +1,9 @@
 WITH o AS (SELECT * FROM {{current_orders}} WHERE dt <= DATE '2025-01-15'),
 profile AS (
-    SELECT driver_id, last(city_id ORDER BY dt) AS city_id, last(serv_type ORDER BY dt) AS serv_type,
-           last(signup_channel ORDER BY dt) AS signup_channel, sum(online_secs) / 3600 AS online_hours
+    SELECT driver_id, last(city_id ORDER BY dt) AS city_id,
+           last(serv_type ORDER BY dt) AS serv_type,
+           last(signup_channel ORDER BY dt) AS signup_channel,
+           sum(online_secs) / 3600 AS online_hours
     FROM {{driver_days}} WHERE dt <= DATE '2025-01-15' GROUP BY driver_id
 ), runs AS (
     SELECT driver_id, count(DISTINCT dt) AS run_days

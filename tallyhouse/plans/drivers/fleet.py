@@ -30,7 +30,9 @@ DRIVER_TIERS = """array<struct<
 
 def idle_vehicles(driver_days: DataFrame, orders: DataFrame) -> DataFrame:
     """Where each vehicle is, and the hours since its driver's last trip or else its hand-over."""
-    city = decode("vehicle_status", {WITH_DRIVER: F.col("city_id"), AT_DEPOT: F.col("depot_city_id")})
+    city = decode(
+        "vehicle_status", {WITH_DRIVER: F.col("city_id"), AT_DEPOT: F.col("depot_city_id")}
+    )
     vehicles = driver_days.where("vehicle_sn IS NOT NULL").select(
         "driver_id", "dt", "vehicle_sn", city.alias("city_id"), "claimed_time"
     )

@@ -65,12 +65,12 @@ def repayment_progress(driver_days: DataFrame) -> DataFrame:
 
     Instalments are taken from the driver's account, so a negative balance is not yet repaid.
     """
-    plans = driver_days.fillna(0, ["balance", "plan_amount", "plan_count", "plan_paid"]).withColumns(
-        {
-            "total_due": F.expr("plan_amount * plan_count").cast(MONEY),
-            "repaid": F.expr("greatest(plan_amount * plan_paid + least(balance, 0), 0)").cast(MONEY),
-        }
-    )
+    amounts = {
+        "total_due": F.expr("plan_amount * plan_count").cast(MONEY),
+        "repaid": F.expr("greatest(plan_amount * plan_paid + least(balance, 0), 0)").cast(MONEY),
+    }
+    filled = driver_days.fillna(0, ["balance", "plan_amount", "plan_count", "plan_paid"])
+    plans = filled.withColumns(amounts)
     behind = with_current_run(
         plans, ["driver_id"], "balance < 0", ARREARS_LOOKBACK_DAYS, "arrears_days"
     )

@@ -63,7 +63,7 @@ def supply_utilisation_cube(
 
 
 def parent_team(team_name: str) -> Column:
-    """A team's name without the number of a sub-team: ``'Crew 12'`` and ``'Crew-3'`` are ``'Crew'``."""
+    """A team's name without a sub-team's number: ``Crew 12`` and ``Crew-3`` are ``Crew``."""
     stem = F.regexp_extract(team_name, r"(?s)\A(.*?).[0-9]", 1)
     return F.when(stem != "", stem).otherwise(F.col(team_name))
 

@@ -101,7 +101,9 @@ def work_hours(pings: DataFrame) -> DataFrame:
 
 def shift_earnings(shifts: DataFrame, driver_days: DataFrame, orders: DataFrame) -> DataFrame:
     """Each shift with the driver's city and earnings that day."""
-    earned = orders.groupBy(*DRIVER_DAY).agg(*named(earnings=money_total("driver_price", "is_paid")))
+    earned = orders.groupBy(*DRIVER_DAY).agg(
+        *named(earnings=money_total("driver_price", "is_paid"))
+    )
     return (
         shifts.join(driver_days.select(*DRIVER_DAY, "city_id"), DRIVER_DAY, "left")
         .join(earned, DRIVER_DAY, "left")

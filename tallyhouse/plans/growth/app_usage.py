@@ -86,7 +86,9 @@ def advert_event_reach(
     """Count how often, and from how many addresses, each advert was shown, clicked or closed."""
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
     adverts = {
-        f"{placement}_{action}": F.struct(*named(placement=F.lit(placement), ad_action=F.lit(action)))
+        f"{placement}_{action}": F.struct(
+            *named(placement=F.lit(placement), ad_action=F.lit(action))
+        )
         for placement in AD_PLACEMENTS
         for action in AD_ACTIONS
     }

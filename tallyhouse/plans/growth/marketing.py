@@ -98,7 +98,7 @@ def bind_feed(binds: DataFrame) -> DataFrame:
 
 
 def order_feed(binds: DataFrame, orders: DataFrame) -> DataFrame:
-    """Finished orders, and first ones, of the users who ever entered each code, by day of arrival."""
+    """Trips, and first trips, of the users who ever entered each code, by day of arrival."""
     arrivals = orders.where("is_finished").groupBy("user_id", epoch_day("arrive_time").alias("dt"))
     is_first_day = F.col("dt") == F.min("dt").over(Window.partitionBy("user_id"))
     daily = arrivals.count().withColumn("is_first_day", is_first_day)
@@ -124,7 +124,8 @@ def referral_attribution_upsert(
         (order_feed(binds, layers.ride_orders(warehouse)), BIND_COLUMNS),
     ]
     for feed, others in feeds:
-        stored = upsert(table, feed.where(days.has_date()), REFERRAL_KEY, dict.fromkeys(others, "0L"))
+        zeros = dict.fromkeys(others, "bigint(0)")
+        stored = upsert(table, feed.where(days.has_date()), REFERRAL_KEY, zeros)
     return stored.select(*REFERRAL_KEY, *BIND_COLUMNS, *ORDER_COLUMNS)
 
 

@@ -59,7 +59,7 @@ def plain_businesses(documents: DataFrame) -> DataFrame:
         .where("_id IS NOT NULL")
         .select(
             *named(business_id="_id"),
-            *["logged_at", "linked_users", "logo", "instant_settlement"],
+            "logged_at", "linked_users", "logo", "instant_settlement",
             *named(
                 limit_value=f"{limit}.value",
                 limit_float=f"{limit}.floatValue",

@@ -69,6 +69,13 @@ def landing_totals(landed: DataFrame) -> DataFrame:
     )
 
 
+def audit_landing(warehouse: Warehouse) -> DataFrame:
+    """Store and return the control totals of all landed hours, as SQL users see them."""
+    with _landing_table(warehouse).files.listing():
+        totals = landing_totals(landed_changes(warehouse))
+        return warehouse.publish_whole("audit/landing_totals", totals)
+
+
 def read_history(
     warehouse: Warehouse, first_hour: datetime | None = None, last_hour: datetime | None = None
 ) -> DataFrame:

@@ -43,8 +43,8 @@ def start_changelog(
 def changelog_compaction(spark: SparkSession, source_dir: str) -> DataFrame:
     """Show each user's current row under each way of treating deletes."""
     log = Warehouse(spark, source_dir).source("user_log").select(
-        *["user_id", "mobile", "user_role", "kyc_level", "state_name"],
-        *["__ts_ms", "__file", "__pos", "__deleted"],
+        "user_id", "mobile", "user_role", "kyc_level", "state_name",
+        "__ts_ms", "__file", "__pos", "__deleted",
     )
     return stack(
         *(
@@ -93,6 +93,6 @@ def user_snapshot_hourly(
     if not earlier:
         load_user_changes(warehouse, log.where(~is_new), utc_hour - _ONE_HOUR)
     return load_user_changes(warehouse, log.where(is_new), utc_hour).select(
-        *["user_id", "mobile", "full_name", "user_role", "kyc_level", "state_name"],
-        *["country_code", "local_update_time", *HOURLY],
+        "user_id", "mobile", "full_name", "user_role", "kyc_level", "state_name",
+        "country_code", "local_update_time", *HOURLY,
     )

@@ -61,7 +61,7 @@ def orders_from_log(warehouse: Warehouse, days: DayRange) -> DataFrame:
 
 def ride_orders(warehouse: Warehouse, days: DayRange = ALL_DAYS) -> DataFrame:
     """The current orders created on ``days``, from the stored layer if it has them all ready."""
-    if days.is_closed:
+    if days.is_closed and warehouse.is_kept:
         layer = warehouse.table(ORDER_LAYER)
         if layer.ready_days().issuperset(days):
             return layer.read_days(current_orders(warehouse.source("ride_order_log")).schema, days)

@@ -79,7 +79,8 @@ def order_metric_grid(
     orders = layers.orders_around(warehouse, days, "arrive_time")
     grid = metric_grid(orders, warehouse.source("cities"), days)
     key = ["dt", "bucket_start", "city_id", "serv_type"]
-    return upsert(warehouse.table("serving/order_grid"), grid, key).where(days.has_date()).drop("dt")
+    served = upsert(warehouse.table("serving/order_grid"), grid, key)
+    return served.where(days.has_date()).drop("dt")
 
 
 def drop_alerts(orders: DataFrame, days: DayRange, tiers: DropTiers) -> DataFrame:
@@ -93,7 +94,8 @@ def drop_alerts(orders: DataFrame, days: DayRange, tiers: DropTiers) -> DataFram
     calendar = orders.sparkSession.range(1).select(days.each_day())
     zeros = named(city_id=f"bigint({ALL_CITIES})", orders="0L")
     every_bucket = _with_each_bucket(calendar).select("bucket_start", *zeros)
-    alert = tiers.classify("orders").when(F.expr(f"city_id = {ALL_CITIES} AND orders = 0"), "no_data")
+    is_silent = F.expr(f"city_id = {ALL_CITIES} AND orders = 0")
+    alert = tiers.classify("orders").when(is_silent, "no_data")
     return (
         beside_last_week(stack(counts, every_bucket), ["city_id"], "orders")
         .where(days.has_epoch("bucket_start") & alert.isNotNull())

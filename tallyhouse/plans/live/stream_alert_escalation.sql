@@ -10,7 +10,8 @@ WITH counts AS (
     LEFT JOIN counts USING (metric, bucket_start)
 ), judged AS (
     SELECT *,
-           lag(observed, 1008, observed) OVER (PARTITION BY metric ORDER BY bucket_start) AS baseline,
+           lag(observed, 1008, observed) OVER (PARTITION BY metric ORDER BY bucket_start)
+               AS baseline,
            CASE WHEN observed < baseline // 2 THEN 'low'
                 WHEN observed > 3 * baseline // 2 THEN 'high' END AS direction
     FROM series

@@ -43,10 +43,12 @@ ORDER_REVISION_SECS = 2 * HOUR
 
 # The columns that the summaries need from each stream.
 ORDER_COLUMNS = [
-    *["id", "user_id", "driver_id", "city_id", "serv_type", "status", *ORDER_MILESTONES],
-    *["__ts_ms", "__file", "__pos"],
+    "id", "user_id", "driver_id", "city_id", "serv_type", "status", *ORDER_MILESTONES,
+    "__ts_ms", "__file", "__pos",
+]
+PAYMENT_COLUMNS = [
+    "order_no", "record_type", "order_status", "amount", "create_time", "update_time"
 ]
-PAYMENT_COLUMNS = ["order_no", "record_type", "order_status", "amount", "create_time", "update_time"]
 UPLOAD_COLUMNS = ["received_at", "common"]
 PING_COLUMNS = ["driver_id", "ping_time", "order_id", "serv_mode"]
 
@@ -99,11 +101,11 @@ def order_metrics(entries: DataFrame) -> DataFrame:
     totals = {"city_id": ALL_CITIES, "serv_type": ALL_SERVICES}
     users = {"users": counts_if["orders"]}
     return distinct_cube(counted, ["bucket_start"], totals, "user_id", users, sums).select(
-        *["bucket_start", *totals, "orders", "users", "created_finished", "accepted"],
+        "bucket_start", *totals, "orders", "users", "created_finished", "accepted",
         ratio("take_secs", "accepted").alias("mean_take_secs"),
         "picked_up",
         ratio("pickup_secs", "picked_up").alias("mean_pickup_secs"),
-        *["finished", "cancelled"],
+        "finished", "cancelled",
     )
 
 
@@ -241,11 +243,15 @@ def alerting_summary(warehouse: Warehouse, records: DataFrame, band: Band) -> Bu
     """
     entries = records.where("order_status = 'SUCCESS'").select(
         "order_no",
-        *named(metric="record_type", bucket_start=bucket_start(to_epoch("update_time"), TEN_MINUTES)),
+        *named(
+            metric="record_type", bucket_start=bucket_start(to_epoch("update_time"), TEN_MINUTES)
+        ),
     )
 
     def count_payments(paid: DataFrame) -> DataFrame:
-        return distinct_cube(paid, ["bucket_start"], {"metric": ALL}, "order_no", {"observed": "true"})
+        return distinct_cube(
+            paid, ["bucket_start"], {"metric": ALL}, "order_no", {"observed": "true"}
+        )
 
     def judge(counts: DataFrame) -> None:
         replace_changed_days(warehouse.table(ALERT_TABLE), payment_alerts(counts, band))

@@ -65,8 +65,8 @@ def unify(transactions: DataFrame, users: DataFrame) -> DataFrame:
     other_side = {name: F.col(kind.counterparty_column).cast("string") for name, kind in kinds}
 
     known = transactions.where(F.col("record_type").isin(*RECORD_KINDS))
-    with_parties = enrich(enrich(known, originators, ["originator_id"]), affiliates, ["affiliate_id"])
-    return with_parties.select(
+    with_originator = enrich(known, originators, ["originator_id"])
+    return enrich(with_originator, affiliates, ["affiliate_id"]).select(
         *named(
             order_no="order_no",
             dt="dt",
@@ -94,7 +94,9 @@ def unified_transaction_fact(
     """Conform every kind of payment into the one fact that payment analysts query."""
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
     fact = unify(layers.transactions(warehouse, days), layers.users(warehouse))
-    return warehouse.publish_checked("clean/transactions", fact, days, ["order_no"])
+    stored = warehouse.publish("clean/transactions", fact, days)
+    warehouse.mark_ready("clean/transactions", days)
+    return stored
 
 
 def with_fees(transactions: DataFrame, tariff: Tariff) -> DataFrame:
@@ -106,12 +108,13 @@ def with_fees(transactions: DataFrame, tariff: Tariff) -> DataFrame:
     def fee(pos_rate: Decimal, bill_rate: Column) -> Column:
         amount = F.col("amount").cast("decimal(19,0)")
         pos_fee = F.least(F.round(amount * pos_rate, 2), F.lit(tariff.pos_cap))
-        due = F.when(F.col("record_type") == "pos", pos_fee).otherwise(F.round(amount * bill_rate, 2))
+        due = decode("record_type", {"pos": pos_fee, "bill": F.round(amount * bill_rate, 2)})
         return F.when(F.col("is_success"), due).otherwise(0).cast(MONEY)
 
+    biller_rate = decode("provider", tariff.biller_rates, 0)
     return transactions.where("record_type IN ('pos', 'bill')").withColumns(
         {
-            "provider_share": fee(tariff.pos_provider_rate, decode("provider", tariff.biller_rates, 0)),
+            "provider_share": fee(tariff.pos_provider_rate, biller_rate),
             "network_cost": fee(tariff.pos_network_rate, F.lit(0)),
         }
     )

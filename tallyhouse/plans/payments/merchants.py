@@ -89,7 +89,7 @@ def scorecards(trade: DataFrame, coupons: DataFrame, cities: DataFrame) -> DataF
     )
     share = ratio("amount", "city_amount")
     return layers.with_country(enrich(trade, city_totals, market), cities).select(
-        *[*PERIOD, "merchant_id", "merchant_name", "country_code", "city_id", "bd_id"],
+        *PERIOD, "merchant_id", "merchant_name", "country_code", "city_id", "bd_id",
         *(f"level_{level}_id" for level in range(1, JOB_LEVELS + 1)),
         *PAYMENT_SUMS,
         *BUYER_COUNTS,

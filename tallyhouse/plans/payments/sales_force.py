@@ -19,7 +19,9 @@ JOB_LEVELS = 6
 
 def staff_chains(staff_snapshots: DataFrame) -> DataFrame:
     """Each salesperson's ``chain`` of leaders on each day. Level 0 is outside sales."""
-    sales = staff_snapshots.where("job_level > 0").select("dt", "staff_id", "leader_id", "job_level")
+    sales = staff_snapshots.where("job_level > 0").select(
+        "dt", "staff_id", "leader_id", "job_level"
+    )
     return with_chain(sales, "staff_id", "leader_id", "job_level", JOB_LEVELS)
 
 

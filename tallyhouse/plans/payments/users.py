@@ -84,14 +84,19 @@ def first_transaction_snapshot(
 
 def repurchases(legs: DataFrame) -> DataFrame:
     """Users who paid again within each window, by their first payment and the later scenario."""
-    first_leg = f"min(struct(create_time, order_no, dt, scenario, amount >= {LARGE_FIRST_AMOUNT} AS large))"
+    is_large = f"amount >= {LARGE_FIRST_AMOUNT}"
+    first_leg = f"min(struct(create_time, order_no, dt, scenario, {is_large} AS large))"
     daily = (
         legs.withColumn("scenario", or_unknown("scenario"))
         .groupBy("user_id", "dt", "scenario")
         .agg(*named(first=first_leg, has_success="bool_or(is_success)"))
     )
     horizon = max(last for _, last in REPURCHASE_WINDOWS.values())
-    cohort = {"first_dt": "first.dt", "first_scenario": "first.scenario", "large_first": "first.large"}
+    cohort = {
+        "first_dt": "first.dt",
+        "first_scenario": "first.scenario",
+        "large_first": "first.large",
+    }
     in_window = {
         name: f"bool_or(gap BETWEEN {first} AND {last})"
         for name, (first, last) in REPURCHASE_WINDOWS.items()
@@ -194,7 +199,8 @@ def active_users_approximate(
     """Estimate rolling active users for every day, to about 1%, without shuffling any user id."""
     needed = days.widen(before=max(ACTIVITY_WINDOWS) - 1)
     records = Warehouse(spark, source_dir).source("wallet_records")
-    return estimated_actives(records.where(needed.has_timestamp("create_time"))).where(days.has_date())
+    estimates = estimated_actives(records.where(needed.has_timestamp("create_time")))
+    return estimates.where(days.has_date())
 
 
 def last_payments(legs: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from tallyhouse.sources.filesystem import materialise, staged
 from tallyhouse.sources.housekeeping import folder_sizes
 from tallyhouse.sources.table import Table, dated, days_in
 
-STORAGE_FOLDERS = StructType().add("business_line", "string").add("layer", "string").add("dt", "date")
+STORAGE_FOLDERS = "business_line string, layer string, dt date"
 
 
 def publish_passing_days(
@@ -30,7 +30,8 @@ def publish_passing_days(
         passed = days_in(verdicts.where("verdict = 'ok'"))
         target.overwrite(candidate.where(dated(passed)))
     target.mark_days_ready(passed)
-    return verdicts.withColumnRenamed("row_count", "staged_rows").replace("ok", "published", "verdict")
+    outcomes = verdicts.replace("ok", "published", "verdict")
+    return outcomes.withColumnRenamed("row_count", "staged_rows")
 
 
 def report_storage(warehouse: Warehouse, measured_dir: str) -> DataFrame:
@@ -38,8 +39,9 @@ def report_storage(warehouse: Warehouse, measured_dir: str) -> DataFrame:
 
     Sizes come from the listing and row counts from file footers, so no data page is read.
     """
-    folder = STORAGE_FOLDERS.names
+    schema = StructType.fromDDL(STORAGE_FOLDERS)
+    folder = schema.names
     measured = Table(warehouse.spark, measured_dir, folder)
-    rows = measured.read(STORAGE_FOLDERS).groupBy(*folder).agg(F.count("*").alias("row_count"))
+    rows = measured.read(schema).groupBy(*folder).agg(F.count("*").alias("row_count"))
     sizes = folder_sizes(warehouse.spark, measured_dir, folder).withColumn("dt", F.to_date("dt"))
     return warehouse.publish_whole("audit/storage_volumes", rows.join(sizes, folder))

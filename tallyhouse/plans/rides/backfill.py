@@ -58,20 +58,19 @@ class Layer:
         """The stored rows of ``days``."""
         return self.table.read_days(self.schema, days)
 
-    def catch_up(self, days: Collection[date]) -> None:
-        """Build and mark those of ``days`` that are not marked here but are in the input."""
-        due = set(days) - self.table.ready_days()
-        if self.input:
-            due &= self.input.table.ready_days()
-        if due:
+    def due(self, days: Collection[date], force: bool) -> set[date]:
+        """Those of ``days`` whose input is ready, and which are unmarked or older than it."""
+        marked = {} if force else self.table.ready_since()
+        inputs = self.input.table.ready_since() if self.input else dict.fromkeys(days, 0)
+        return {day for day in days if day in inputs and marked.get(day, -1) < inputs[day]}
+
+    def catch_up(self, days: Collection[date], force: bool = False) -> None:
+        """Build and mark the days that are due."""
+        if due := self.due(days, force):
             rows = self.derive(DayRange(min(due), max(due)))
             self.table.overwrite(rows.where(dated(due)), on_days(due))
             self.table.mark_days_ready(due)
 
-    def reset(self, days: DayRange) -> None:
-        """Replace ``days`` with no rows, which also withdraws their marks."""
-        self.table.overwrite_empty(self.table.partitions(on_days(days)), self.schema)
-
 
 def ride_layers(warehouse: Warehouse) -> list[Layer]:
     """The orders, the totals per driver and city, and the city report."""
@@ -90,10 +89,10 @@ def ride_layers(warehouse: Warehouse) -> list[Layer]:
     return [orders, totals, report]
 
 
-def backfill(chain: Sequence[Layer], days: Collection[date]) -> None:
-    """Build whatever is not marked ready of ``days``, layer after layer."""
+def backfill(chain: Sequence[Layer], days: Collection[date], force: bool = False) -> None:
+    """Build whatever is due of ``days``, layer after layer."""
     for layer in chain:
-        layer.catch_up(days)
+        layer.catch_up(days, force)
 
 
 def warehouse_backfill_restart(
@@ -107,16 +106,13 @@ def warehouse_backfill_restart(
 
     The first sitting builds the two layers that other jobs share and stops there. The second
     starts afresh and finds from the marks alone what is left, as a run after any failure does.
-    ``force`` first resets the days, last layer first, so that no stop can leave a marked day
-    that was derived from replaced input. An open range covers the days with orders.
+    ``force`` also rebuilds marked days, which makes the layers after them due. An open range
+    covers the days with orders.
     """
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
     chain = ride_layers(warehouse)
-    if force:
-        for layer in reversed(chain):
-            layer.reset(days)
     created = warehouse.source("ride_order_log").select(epoch_day("create_time").alias("dt"))
     wanted = set(days) if days.is_closed else days_in(created.where(days.has_date()))
-    backfill(chain[:-1], wanted)
+    backfill(chain[:-1], wanted, force)
     backfill(chain, wanted)
     return chain[-1].read(days)

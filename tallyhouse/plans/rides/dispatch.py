@@ -161,7 +161,9 @@ def offer_responses(pushes: DataFrame, app_offers: DataFrame, orders: DataFrame)
     Each step is dated by its own time, so an offer around midnight can span two days.
     """
     offer = ["dt", "driver_id", "order_id"]
-    in_app = app_offers.where("app_name = 'driver'").withColumn("driver_id", id_from_text("user_id"))
+    in_app = app_offers.where("app_name = 'driver'").withColumn(
+        "driver_id", id_from_text("user_id")
+    )
     taken = orders.where("take_time > 0").withColumn("dt", epoch_day("take_time"))
     signals = stack(
         pushes.select(*offer, "distance", *named(pushed="true", delivered="success = 1")),
@@ -176,7 +178,9 @@ def offer_responses(pushes: DataFrame, app_offers: DataFrame, orders: DataFrame)
         .groupBy(*offer)
         .agg(*(F.bool_or(step).alias(step) for step in steps), F.min("distance").alias("metres"))
         .groupBy("dt", "driver_id")
-        .agg(*(F.count_if(step).alias(step) for step in steps), F.avg("metres").alias("mean_metres"))
+        .agg(
+            *(F.count_if(step).alias(step) for step in steps), F.avg("metres").alias("mean_metres")
+        )
         .withColumns({"click_rate": ratio("clicked", "shown"), "win_rate": ratio("won", "pushed")})
     )
 

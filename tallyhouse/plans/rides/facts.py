@@ -133,8 +133,8 @@ def wide_orders(orders: DataFrame, dispatches: DataFrame, app_offers: DataFrame)
         )
     )
     return wide.where("status IS NOT NULL").select(
-        *["order_id", "city_id", "driver_id", "status", "assigned", "pushes", "good_pushes"],
-        *["taker_distance", "show_events", "click_events"],
+        "order_id", "city_id", "driver_id", "status", "assigned", "pushes", "good_pushes",
+        "taker_distance", "show_events", "click_events",
         epoch_hour("create_time").between(*PEAK_HOURS).cast("int").alias("is_peak"),
         epoch_day("create_time").alias("dt"),
     )

@@ -76,7 +76,9 @@ def supply_sums(workloads: DataFrame, adjustments: DataFrame) -> DataFrame:
 
 def audience(users: DataFrame, logins: DataFrame, cities: DataFrame) -> DataFrame:
     """Users who registered and who logged in each day, by home city. Neither has a service."""
-    homes = users.select("user_id", "city_id", "register_dt").fillna({"city_id": layers.UNKNOWN_CITY})
+    homes = users.select("user_id", "city_id", "register_dt").fillna(
+        {"city_id": layers.UNKNOWN_CITY}
+    )
     user_days = stack(
         homes.select("city_id", *named(dt="register_dt", is_login="false")),
         logins.join(homes, "user_id").select("city_id", "dt", *named(is_login="true")),

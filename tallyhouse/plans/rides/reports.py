@@ -16,13 +16,13 @@ STREET_HAIL = 99
 BASELINE_WEEKS = 4
 
 AMOUNTS = [
-    *["price", "tip", "surcharge", "insurance_price", "driver_price", "cancel_penalty"],
-    *["pay_amount", "coupon_amount"],
+    "price", "tip", "surcharge", "insurance_price", "driver_price", "cancel_penalty",
+    "pay_amount", "coupon_amount",
 ]
 
 
 def with_reach(orders: DataFrame, pushes: DataFrame, shows: DataFrame) -> DataFrame:
-    """Add ``is_broadcast`` and ``is_shown``: true if the order was pushed, or shown, to a driver."""
+    """Add ``is_broadcast`` and ``is_shown``: true if the order was pushed or shown to a driver."""
     signals = stack(
         pushes.select("order_id", F.lit(True).alias("is_broadcast")),
         shows.select("order_id", F.lit(True).alias("is_shown")),

@@ -21,7 +21,9 @@ CONTACT = ["user_id", "contact_name", "phone"]
 def daily_calls(events: DataFrame, days: DayRange) -> DataFrame:
     """Answered calls per user, contact and day, from a JSON text inside each event's JSON."""
     records = parse_json(events.where("user_id <> ''"), "event_value", "call_record string")
-    calls = parse_json(records, "call_record", CALL_FIELDS).withColumnRenamed("name", "contact_name")
+    calls = parse_json(records, "call_record", CALL_FIELDS).withColumnRenamed(
+        "name", "contact_name"
+    )
     answered = calls.dropna(subset=CONTACT).where(F.col("call_duration") > 0)
     return (
         answered.where(days.has_epoch("call_time"))

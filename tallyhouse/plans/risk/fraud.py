@@ -29,7 +29,7 @@ def fraud_flags(orders: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Each order with ``is_fraud``, by the risk engine's last verdict on it."""
     final = last_per_key(verdicts, ["order_id"], ["logged_at", "event_values"])
     return orders.join(final.select("order_id", "tag_ids"), "order_id", "left").select(
-        *["order_id", "user_id", "driver_id", "city_id", "is_finished", "is_online", "dt"],
+        "order_id", "user_id", "driver_id", "city_id", "is_finished", "is_online", "dt",
         is_fraud("tag_ids").alias("is_fraud"),
     )
 
@@ -127,7 +127,9 @@ def unpaid_order_debts(
 ) -> DataFrame:
     """Total the rides that arrived but were not paid, export them, and list whom to remind."""
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    details = ["order_id", "dt", "city_id", "user_id", "driver_id", "price", "pay_mode", "pay_status"]
+    details = [
+        "order_id", "dt", "city_id", "user_id", "driver_id", "price", "pay_mode", "pay_status"
+    ]
     unpaid = materialise(layers.ride_orders(warehouse).where("status = 4").select(*details))
     csv_folder(spark, f"{warehouse.root}/export/unpaid_orders").overwrite(unpaid)
     debts = debts_per_person(unpaid, layers.users(warehouse))

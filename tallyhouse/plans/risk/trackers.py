@@ -29,7 +29,8 @@ def last_stretch(pings: DataFrame) -> DataFrame:
     cutoffs = pings.groupBy("driver_id").agg(*named(since=f"max(ping_time) - {LAST_STRETCH_SECS}"))
     hours = f"sequence(since div {HOUR}, (since + {LAST_STRETCH_SECS}) div {HOUR})"
     hourly = pings.withColumn("hour", F.expr(f"ping_time div {HOUR}"))
-    nearby = hourly.join(cutoffs.withColumn("hour", F.explode(F.expr(hours))), ["driver_id", "hour"])
+    stretches = cutoffs.withColumn("hour", F.explode(F.expr(hours)))
+    nearby = hourly.join(stretches, ["driver_id", "hour"])
     return nearby.where("ping_time >= since").select(*pings.columns)
 
 
@@ -50,9 +51,9 @@ def frequent_places(pings: DataFrame, run_day: date, places: int = 3) -> DataFra
     }
     longest = max(days for days, _, _ in HABITS.values())
     habits = located.where(within(longest)).withColumn("kind", F.explode(labels_where(kinds)))
-    latest = last_stretch(located.where(within(LAST_STRETCH_DAYS))).withColumn("kind", F.lit("last"))
+    latest = last_stretch(located.where(within(LAST_STRETCH_DAYS)))
     counted = (
-        stack(habits, latest)
+        stack(habits, latest.withColumn("kind", F.lit("last")))
         .groupBy("driver_id", "kind", "lat", "lng")
         .agg(*named(pings="count(*)"))
         .where(f"kind = 'last' OR pings >= {HABIT_MIN_PINGS}")

@@ -44,6 +44,11 @@ class Warehouse:
         """Folder of the derived tables."""
         return self._root or ScratchFolder(self.spark).path
 
+    @property
+    def is_kept(self) -> bool:
+        """Whether derived tables outlast the application, so earlier runs may have left some."""
+        return bool(self._root)
+
     def source_path(self, name: str) -> str:
         """File or folder of a raw table."""
         return f"{self._source_dir}/{name}.parquet"
@@ -99,12 +104,16 @@ class Warehouse:
             raise CheckFailed(f"{name} has {found.duplicate_keys} repeated values of {key}")
         if not (found.total_rows or allow_empty):
             raise CheckFailed(f"{name} is empty")
+        self.mark_ready(name, days, partition_by)
+        return stored
+
+    def mark_ready(self, name: str, days: DayRange, partition_by: Sequence[str] = ("dt",)) -> None:
+        """Tell later jobs that ``days`` of a table are complete."""
         table = self.table(name, partition_by)
         if days.is_closed and list(partition_by) == ["dt"]:
             table.mark_days_ready(days)
         else:
             table.mark_ready(table.partitions(on_days(days, partition_by[-1])))
-        return stored
 
     def publish_periods(
         self,

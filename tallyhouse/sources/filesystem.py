@@ -4,26 +4,31 @@ import tempfile
 import uuid
 from collections.abc import Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.session import runs_in_one_process
+from tallyhouse.session import runs_in_one_process, session_settings
 
 _PARALLEL_REQUESTS = 8
+_DIRECT_LISTING = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "10000"}
 
 
 class FileSystem:
     """The Hadoop file system that holds ``location``: local, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
+        self._spark = spark
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._hadoop = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    @property
-    def is_mounted(self) -> bool:
-        """Whether this is a local disk or a mounted share, where listings are cheap."""
-        return self._hadoop.getUri().getScheme() == "file"
+    def listing(self) -> AbstractContextManager[None]:
+        """Inside this block, Spark lists folders in the way that is quickest on this file system.
+
+        That is directly on a mounted disk, and otherwise with one task per folder.
+        """
+        is_mounted = self._hadoop.getUri().getScheme() == "file"
+        return session_settings(self._spark, _DIRECT_LISTING if is_mounted else {})
 
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at ``path``."""
@@ -38,6 +43,11 @@ class FileSystem:
         matches = self._hadoop.globStatus(self._path(pattern)) or []
         return sorted(status.getPath().toString() for status in matches)
 
+    def modified_at(self, pattern: str) -> dict[str, int]:
+        """The paths that match ``pattern``, with the epoch millisecond of their last change."""
+        matches = self._hadoop.globStatus(self._path(pattern)) or []
+        return {status.getPath().toString(): status.getModificationTime() for status in matches}
+
     def any_entry(self, folder: str) -> str | None:
         """Path of one entry of ``folder``, a data file if it has any."""
         found = None

@@ -27,8 +27,6 @@ _WRITE_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b",
 }
-# On a mounted disk, listing folders directly is quicker than starting a task for each.
-_MOUNTED_READ_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "1024"}
 
 
 def on_days(days: Container[date], column: str = "dt") -> Scope:
@@ -89,7 +87,7 @@ class Table:
         if not folders or not self.exists():
             return empty_frame(self.spark, schema)
         reader = self.spark.read.options(basePath=self.path, **self.options).schema(schema)
-        with session_settings(self.spark, _MOUNTED_READ_SETTINGS if self.files.is_mounted else {}):
+        with self.files.listing():
             return reader.load(folders, self.format).select(*schema.names)
 
     def read_days(self, schema: StructType, days: Container[date]) -> DataFrame:
@@ -139,8 +137,7 @@ class Table:
 
     def ready_partitions(self) -> list[Partition]:
         """The partitions marked ready, in folder order."""
-        marks = self.files.glob(f"{self._any_folder}/{READY_MARK}")
-        return [self._partition_at(mark.removesuffix(f"/{READY_MARK}")) for mark in marks]
+        return list(map(self._partition_at, self.files.glob(f"{self._any_folder}/{READY_MARK}")))
 
     def stored_days(self) -> set[date]:
         """The days for which a daily table has a partition."""
@@ -150,24 +147,29 @@ class Table:
         """Mark days of a daily table ready, with or without rows."""
         self.mark_ready({"dt": day.isoformat()} for day in days)
 
+    def ready_since(self) -> dict[date, int]:
+        """The ready days of a daily table, with the epoch millisecond at which each was marked."""
+        marks = self.files.modified_at(f"{self._any_folder}/{READY_MARK}").items()
+        return {date.fromisoformat(self._partition_at(mark)["dt"]): at for mark, at in marks}
+
     def ready_days(self) -> set[date]:
         """The days of a daily table that are marked ready."""
-        return {date.fromisoformat(partition["dt"]) for partition in self.ready_partitions()}
+        return set(self.ready_since())
 
     @property
     def _any_folder(self) -> str:
         return self.folder(dict.fromkeys(self.partition_by, "*"))
 
-    def _partition_at(self, folder: str) -> Partition:
-        levels = folder.split("/")[-len(self.partition_by) :]
+    def _partition_at(self, path: str) -> Partition:
+        levels = path.removesuffix(f"/{READY_MARK}").split("/")[-len(self.partition_by) :]
         return dict(level.split("=", 1) for level in levels)
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         if not self.partition_by:
             rows.write.save(self.path, self.format, mode, **self.options)
             return
-        writer = rows.hint("rebalance", *self.partition_by).write.partitionBy(*self.partition_by)
         with session_settings(rows.sparkSession, _WRITE_SETTINGS):
-            writer.save(
+            balanced = rows.hint("rebalance", *self.partition_by)
+            balanced.write.partitionBy(*self.partition_by).save(
                 self.path, self.format, mode, partitionOverwriteMode="dynamic", **self.options
             )

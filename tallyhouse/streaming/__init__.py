@@ -1 +1 @@
-"""Structured Streaming parts for summaries that stay exact under late, repeated and revised rows."""
+"""Streaming summaries that stay exact under late, repeated and revised rows."""

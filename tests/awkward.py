@@ -13,7 +13,7 @@ from tallyhouse.functions.days import epoch_of, utc_midnight
 from tests.builders import Sources
 
 DAYS = [
-    *(date(2024, 11, 24), date(2024, 12, 16), date(2024, 12, 17), date(2024, 12, 31)),
+    date(2024, 11, 24), date(2024, 12, 16), date(2024, 12, 17), date(2024, 12, 31),
     *(date(2025, 1, day) for day in (1, 2, 8, 9, 14, 15, 15, 16)),
 ]
 SECONDS_OF_DAY = [0, 0, 599, 600, 1800, 1801, 7200, 68_399, 68_400, 72_000, 86_399]
@@ -25,13 +25,14 @@ DRIVERS = range(8)
 ORDERS = range(1, 260)
 STAFF = range(20, 32)
 
+DISPATCH_STEPS = ["chose", "filter", "assign", "push"]
 BOOKING = [
-    *("home_show", "choose_end_point_click", "request_a_ride_show", "success_request_a_ride"),
-    *("successful_order_show", "complete_the_order_show", "complete_the_payment_show"),
+    "home_show", "choose_end_point_click", "request_a_ride_show", "success_request_a_ride",
+    "successful_order_show", "complete_the_order_show", "complete_the_payment_show",
 ]
 TRIP_EVENTS = [
-    *("accept_order_show", "accept_order_click", "cancel_order"),
-    *("start_ride_sliding", "start_ride_sliding_arrived"),
+    "accept_order_show", "accept_order_click", "cancel_order",
+    "start_ride_sliding", "start_ride_sliding_arrived",
 ]
 
 
@@ -72,7 +73,9 @@ class Awkward(random.Random):
         }
 
     def json_text(self, **fields):
-        present = {name: self.maybe(value) for name, value in fields.items() if self.random() > 0.05}
+        present = {
+            name: self.maybe(value) for name, value in fields.items() if self.random() > 0.05
+        }
         text = json.dumps(present, ensure_ascii=self.one_of(True, False))
         damaged = self.one_of(None, "", text[:-1], text[: len(text) // 2], text + "}", text + text)
         return damaged if self.random() < 0.1 else text
@@ -92,7 +95,7 @@ class Awkward(random.Random):
             "cancel_role": self.randrange(5),
             "cancel_reason": self.choice(TEXTS),
             "start_name": self.choice(TEXTS),
-            **{f"{end}_{axis}": self.degrees() for end in ("start", "end") for axis in ("lat", "lng")},
+            **{name: self.degrees() for name in ("start_lat", "start_lng", "end_lat", "end_lng")},
             "distance": self.maybe(self.randrange(5000)),
             **{name: self.money() for name in amounts},
             **{name: self.money() for name in ("cancel_penalty", "pay_amount", "coupon_amount")},
@@ -140,7 +143,9 @@ class Awkward(random.Random):
             "serv_status": self.randrange(3),
             "online_slots": self.some_of(slots),
             "signup_channel": self.choice(TEXTS),
-            "promoter_phone": self.one_of(None, "", " +9995550000001 ", "05550000002", "5550000003"),
+            "promoter_phone": self.one_of(
+                None, "", " +9995550000001 ", "05550000002", "5550000003"
+            ),
             **self.milestones(self.second(), *stages),
             "balance": self.one_of(self.money(), Decimal(-5)),
             "plan_amount": self.money(),
@@ -223,7 +228,7 @@ class Awkward(random.Random):
         }
         relayed = self.app_uploads(0)
         messages = {
-            **{f"dispatch_{step}_driver": dispatch for step in ("chose", "filter", "assign", "push")},
+            **{f"dispatch_{step}_driver": dispatch for step in DISPATCH_STEPS},
             "order_risk_tags": {
                 "order_id": self.choice(ORDERS[:60]),
                 "tag_ids": self.some_of(["T102", "T412", "t102", ""]),
@@ -311,7 +316,9 @@ class Awkward(random.Random):
         def soon() -> datetime | None:
             return self.maybe(_moment(created + self.choice(GAPS)))
 
-        audits = [{"audit_type": n % 3, "create_time": soon(), "update_time": soon()} for n in range(6)]
+        audits = [
+            {"audit_type": n % 3, "create_time": soon(), "update_time": soon()} for n in range(6)
+        ]
         return {
             "order_id": serial,
             "user_id": self.choice(USERS),
@@ -352,11 +359,12 @@ class Awkward(random.Random):
         }
 
     def cities(self, serial: int) -> dict:
-        def ring(points: int, radius: float) -> list[dict]:
-            return [{axis: self.uniform(-radius, radius) for axis in ("lat", "lng")} for _ in range(points)]
+        def ring(points: int, radius: float) -> list[tuple]:
+            degrees = [self.uniform(-radius, radius) for _ in range(2 * points)]
+            return list(zip(degrees[::2], degrees[1::2]))
 
         rings = [None, [], ring(2, 0.02), ring(9, 0.02), ring(40, 0.004), ring(25, 50.0)]
-        tiers = '[{"driver_level": 1, "type_rules": [{"type": 2}, {"type": 3}]}, {"type_rules": []}]'
+        tiers = '[{"driver_level": 1, "type_rules": [{"type": 2}, {}]}, {"type_rules": []}]'
         return {
             "city_id": [1001, 1002, 1003, 999001][serial],
             "city_name": ["Éston", "Weston", "WESTON", "Test"][serial],

@@ -39,7 +39,8 @@ class TestClock:
 
     def test_business_day_ends_at_the_cutoff(self, evaluate):
         moments = utc(10, 17, 59, 59), utc(10, 18)
-        assert evaluate(clock.business_day("x", 19), "timestamp_ntz", *moments) == [jan(10), jan(11)]
+        days = evaluate(clock.business_day("x", 19), "timestamp_ntz", *moments)
+        assert days == [jan(10), jan(11)]
 
     def test_device_clocks(self, evaluate):
         sent = "1736510400", "1736510400250", "173651040", " 1736510400", None
@@ -51,7 +52,9 @@ class TestClock:
 
     @pytest.mark.parametrize(("grain", "apart"), [("day", 8), ("week", 2), ("month", 1)])
     def test_periods_are_counted_across_new_year(self, evaluate, grain, apart):
-        sunday, monday = evaluate(clock.period_number("x", grain), "date", date(2024, 12, 29), jan(6))
+        sunday, monday = evaluate(
+            clock.period_number("x", grain), "date", date(2024, 12, 29), jan(6)
+        )
         assert monday - sunday == apart
 
     def test_unknown_grain(self):
@@ -81,7 +84,8 @@ class TestDayRange:
         edges = [(9, 22, 59, 59), (9, 23), (10, 22, 59, 59), (10, 23)]
         inside = [False, True, True, False]
         assert evaluate(day.has_epoch("x"), "bigint", *(epoch(*e) for e in edges)) == inside
-        assert evaluate(day.has_timestamp("x"), "timestamp_ntz", *(utc(*e) for e in edges)) == inside
+        moments = [utc(*edge) for edge in edges]
+        assert evaluate(day.has_timestamp("x"), "timestamp_ntz", *moments) == inside
 
 
 class TestColumns:
@@ -107,7 +111,8 @@ class TestText:
     def test_phone_spellings(self, evaluate):
         # Made-up numbers.
         spellings = " +9995551234567 ", "5551234567", "05551234567"
-        assert set(evaluate(text.normalise_phone("x", "+999"), "string", *spellings)) == {spellings[2]}
+        normalised = evaluate(text.normalise_phone("x", "+999"), "string", *spellings)
+        assert set(normalised) == {"05551234567"}
 
     def test_row_keys(self, evaluate):
         keys = evaluate(text.spread_row_key("x"), "bigint", 120, 123456789012345678)
@@ -138,7 +143,9 @@ class TestGeo:
 
     def test_a_shared_border_belongs_to_one_side(self, evaluate):
         def square(west):
-            return [{"lat": lat, "lng": west + lng} for lat, lng in [(0, 0), (0, 1), (1, 1), (1, 0)]]
+            return [
+                {"lat": lat, "lng": west + lng} for lat, lng in [(0, 0), (0, 1), (1, 1), (1, 0)]
+            ]
 
         on_border = geo.inside_edges(geo.polygon_edges("x"), F.lit(0.5), F.lit(1.0))
         ring = "array<struct<lat double, lng double>>"
@@ -148,7 +155,9 @@ class TestGeo:
         draw = random.Random(1)
         points = [(draw.uniform(-4, 4), draw.uniform(-4, 4)) for _ in range(300)]
         centres = {
-            (q, r): (1.5 * r, math.sqrt(3) * (q + r / 2)) for q in range(-6, 7) for r in range(-4, 5)
+            (q, r): (1.5 * r, math.sqrt(3) * (q + r / 2))
+            for q in range(-6, 7)
+            for r in range(-4, 5)
         }
         located = frame("lat double, lng double", *points)
         for lat, lng, cell in located.select("*", geo.hexagon_cell("lat", "lng", 1.0)).collect():

@@ -48,7 +48,9 @@ def test_a_stored_first_transaction_is_never_replaced(spark, sources, warehouse_
 def test_one_day_refreshes_its_whole_week_and_month(spark, sources, warehouse_dir):
     sources.add("wallet_records", payment("a", day=2), payment("b", day=6), payment("c", day=8))
     summary = transaction_period_summary(spark, sources.dir, warehouse_dir, DayRange.ending(jan(8)))
-    assert dict(rows(summary, "grain", "transactions")) == {"hour": 1, "day": 1, "week": 2, "month": 3}
+    assert dict(rows(summary, "grain", "transactions")) == {
+        "hour": 1, "day": 1, "week": 2, "month": 3
+    }
 
 
 class TestUserSnapshots:
@@ -81,7 +83,9 @@ class TestUserSnapshots:
 class TestHourlyTables:
     def test_landing_an_hour_again_and_merging_files(self, sources, warehouse):
         reason = 'two\nlines, "quoted" 😀'
-        sources.add("ride_order_log", order(1, cancel_reason=reason), order(2, landed_hour=utc(10, 3)))
+        sources.add(
+            "ride_order_log", order(1, cancel_reason=reason), order(2, landed_hour=utc(10, 3))
+        )
         log = warehouse.source("ride_order_log")
         lines = log.withColumn("value", json_line(log))
         landing.land_hours(warehouse, lines)
@@ -105,20 +109,17 @@ class TestHourlyTables:
     def test_a_stop_between_the_event_feeds_doubles_nothing(self, spark, sources, warehouse):
         sources.add("app_uploads", upload("1", utc(10, 3), {"event_name": "login"}))
         relayed = '{"type": "driver", "msg": "{\\"event_list\\": [{}]}"}'
-        sources.add(
-            "server_log",
-            *(
-                {"logged_at": utc(10, hour), "event_name": "relayed_upload", "event_values": relayed}
-                for hour in (3, 4)
-            ),
-        )
+        message = {"event_name": "relayed_upload", "event_values": relayed}
+        sources.add("server_log", *({"logged_at": utc(10, hour), **message} for hour in (3, 4)))
         table = warehouse.table("clean/client_events", HOURLY)
         client_event_detail_hourly(spark, sources.dir, warehouse.root)
         with stopping(Table, "append"), pytest.raises(Stop):
             client_event_detail_hourly(spark, sources.dir, warehouse.root)
         assert table.ready_partitions() == []
         events = client_event_detail_hourly(spark, sources.dir, warehouse.root)
-        assert rows(events, "hr", "feed") == [("03", "direct"), ("03", "relayed"), ("04", "relayed")]
+        assert rows(events, "hr", "feed") == [
+            ("03", "direct"), ("03", "relayed"), ("04", "relayed")
+        ]
         assert len(table.ready_partitions()) == 2
 
 
@@ -154,6 +155,13 @@ class TestBackfill:
         assert run() == self.REPORT
         assert run(force=True) == self.REPORT[1:]
 
+    def test_a_plain_restart_finishes_a_forced_run_that_stopped(self, run, sources):
+        run()
+        sources.add("ride_order_log", order(4, day=11))
+        with stopping(Table, "overwrite", after=1), pytest.raises(Stop):
+            run(force=True)
+        assert run() == [*self.REPORT, (jan(11), 1)]
+
     def test_a_layer_waits_for_its_input(self, warehouse):
         report = ride_layers(warehouse)[-1]
         report.catch_up(list(self.DAYS))

@@ -91,18 +91,24 @@ class TestJoins:
         assert rows(joins.enrich(facts, dimension, ["k"])) == [(None, None), (1, "one"), (2, None)]
 
     def test_flags_do_not_fan_out(self, frame):
-        flagged = joins.flag_matches(frame("k int", (1,), (2,)), frame("k int", (1,), (1,)), ["k"], "f")
+        flagged = joins.flag_matches(
+            frame("k int", (1,), (2,)), frame("k int", (1,), (1,)), ["k"], "f"
+        )
         assert rows(flagged) == [(1, True), (2, False)]
 
     def test_stitching_keeps_every_key(self, frame):
         left = frame("k int, a int", (1, -5), (None, 1))
         right = frame("k int, b string", (2, "x"), (None, "y"))
-        assert rows(joins.stitch(["k"], left, right)) == [(None, 1, "y"), (1, -5, None), (2, 0, "x")]
+        assert rows(joins.stitch(["k"], left, right)) == [
+            (None, 1, "y"), (1, -5, None), (2, 0, "x")
+        ]
 
     def test_latest_before_excludes_the_day_itself(self, frame):
         days = frame("k int, dt date", (1, jan(1)), (1, jan(5)), (1, jan(6)))
         events = frame("k int, dt date, v int", (1, jan(1), 10), (1, jan(5), 50), (2, jan(2), 99))
-        assert rows(joins.with_latest_before(days, events, "k", "v"), "v") == [(None,), (10,), (50,)]
+        assert rows(
+            joins.with_latest_before(days, events, "k", "v"), "v"
+        ) == [(None,), (10,), (50,)]
 
 
 class TestCubes:
@@ -122,8 +128,8 @@ class TestNested:
     def test_only_wholly_valid_json_is_read(self, frame):
         # Deliberately damaged texts, made up for the test.
         damaged = [
-            *('{"a": 1', '{"a": 1, "b": "x', '{"a": 1}}', '{"a": 1} x', '{"a": 1}{"a": 2}'),
-            *("{'a': 1}", '{"a": 1,}', '{"a": 1, "b": [1,]}', '{"a": 1, "b": NaN}', "", None),
+            '{"a": 1', '{"a": 1, "b": "x', '{"a": 1}}', '{"a": 1} x', '{"a": 1}{"a": 2}',
+            "{'a': 1}", '{"a": 1,}', '{"a": 1, "b": [1,]}', '{"a": 1, "b": NaN}', "", None,
         ]
         texts = frame("t string", (' {"a": 7, "b": {"c": []}}\n',), *((t,) for t in damaged))
         assert rows(nested.parse_json(texts, "t", "a int"), "a") == [(7,)]
@@ -134,7 +140,9 @@ class TestNested:
 
     def test_wrappers_are_removed_at_any_depth(self, frame):
         schema = "owner struct<ids array<struct<`$oid` string>>, photo struct<`$binary` string>>"
-        documents = frame(schema, ({"ids": [{"$oid": "a"}], "photo": {"$binary": "AP8="}},), (None,))
+        documents = frame(
+            schema, ({"ids": [{"$oid": "a"}], "photo": {"$binary": "AP8="}},), (None,)
+        )
         assert rows(nested.unwrap_documents(documents)) == [(None,), ((["a"], b"\x00\xff"),)]
 
 
@@ -173,7 +181,7 @@ def test_funnel_counts_only_traces_that_kept_the_order(frame):
     assert rows(counted) == [
         ("skipped", 1, None),
         ("went back", 1, None),
-        *[("whole", 1, None), ("whole", 2, 0), ("whole", 3, 15)],
+        ("whole", 1, None), ("whole", 2, 0), ("whole", 3, 15),
     ]
 
 
@@ -196,8 +204,8 @@ class TestSpatial:
         )
         points = frame(
             "id int, lat double, lng double",
-            *[(1, 0.002, 0.0005), (2, 0.002, 0.0015), (3, 20.0, 15.0), (4, 20.0, 25.0)],
-            *[(5, None, 1.0), (6, float("nan"), float("nan"))],
+            (1, 0.002, 0.0005), (2, 0.002, 0.0015), (3, 20.0, 15.0), (4, 20.0, 25.0),
+            (5, None, 1.0), (6, float("nan"), float("nan")),
         )
         found = spatial.points_in_polygons(points, polygons, "ring")
         expected = [(1, "country"), (1, "street"), (2, "country"), (4, "country")]
@@ -211,7 +219,13 @@ class TestSpatial:
 class TestQuality:
     @pytest.mark.parametrize(
         ("last_week", "today", "verdict"),
-        [(100, 90, "warn"), (110, 100, "ok"), (145, 100, "warn"), (146, 100, "stop"), (0, 5, "stop")],
+        [
+            (100, 90, "warn"),
+            (110, 100, "ok"),
+            (145, 100, "warn"),
+            (146, 100, "stop"),
+            (0, 5, "stop"),
+        ],
     )
     def test_volume_limits(self, frame, last_week, today, verdict):
         table = frame("dt date", *[(jan(1),)] * last_week, *[(jan(8),)] * today)
@@ -236,6 +250,6 @@ class TestAlerts:
         series_of_counts = frame("metric string, bucket_start bigint, observed bigint", *counts)
         found = alerts.band_breaches(series_of_counts, "metric", 600, alerts.Band())
         assert [row[4:] for row in rows(found)] == [
-            *[("low", 1, 1), ("high", 2, 1), ("low", 3, 1), ("low", 4, 2), ("low", 5, 2)],
+            ("low", 1, 1), ("high", 2, 1), ("low", 3, 1), ("low", 4, 2), ("low", 5, 2),
             ("high", 1, 1),
         ]

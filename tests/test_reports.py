@@ -53,7 +53,9 @@ def test_estimates_are_close_to_exact_counts(spark, larger_sample_dir):
     """
     with duckdb_over(larger_sample_dir) as connection:
         counts = {row[:3]: row[3] for row in connection.sql(exact).fetchall()}
-    estimates = {row[:3]: row[3] for row in rows(active_users_approximate(spark, larger_sample_dir))}
+    estimates = {
+        row[:3]: row[3] for row in rows(active_users_approximate(spark, larger_sample_dir))
+    }
     assert estimates.keys() == counts.keys()
     assert all(abs(estimates[key] - count) <= max(1, 0.03 * count) for key, count in counts.items())
 
@@ -61,7 +63,7 @@ def test_estimates_are_close_to_exact_counts(spark, larger_sample_dir):
 def test_an_endless_trip_lists_its_first_points_and_counts_all(spark, sources):
     sources.add("ride_order_log", order(5))
     pings = [
-        {"order_id": 5, "ping_time": epoch(10) + n // 3, "lat": Decimal(n % 3 - 1), "lng": Decimal(0)}
+        {"order_id": 5, "ping_time": epoch(10) + n // 3, "lat": n % 3 - 1, "lng": 0}
         for n in reversed(range(TRACK_POINTS + 500))
     ]
     sources.add("driver_pings", *pings, *pings[:50])
@@ -78,7 +80,9 @@ def test_debts_list_ids_in_order_across_pieces(spark, sources):
 
 
 def test_ranks_hold_across_bands_of_earnings_and_ids(frame):
-    best_first = [(8, "1.01"), (9, "1"), (7, "0.01"), (5, "0"), (10**6, "0"), (1, "-0.01"), (2, "-1")]
+    best_first = [
+        (8, "1.01"), (9, "1"), (7, "0.01"), (5, "0"), (10**6, "0"), (1, "-0.01"), (2, "-1")
+    ]
     shifts = frame(
         "dt date, city_id bigint, driver_id bigint, earnings decimal(20,2)",
         *((jan(1), 1, driver, Decimal(earned)) for driver, earned in best_first),
@@ -109,14 +113,16 @@ def test_merchant_scorecards(spark, sources):
 
     sources.add(
         "wallet_records",
-        *[sale("a", 3, buyer=1), sale("b", 7, buyer=1), sale("c", 7, buyer=2, amount=2000)],
-        *[sale("d", 7, buyer=3, order_status="FAIL"), sale("e", 7, buyer=1, merchant=9)],
+        sale("a", 3, buyer=1), sale("b", 7, buyer=1), sale("c", 7, buyer=2, amount=2000),
+        sale("d", 7, buyer=3, order_status="FAIL"), sale("e", 7, buyer=1, merchant=9),
     )
     sources.add("user_log", user(8, city_id=1, bd_id=60), user(9, city_id=1))
     sources.add("cities", city(1, country_code="XA"))
     sources.add("staff_snapshots", *staff(5, leader=10), *staff(7, leader=11))
     coupon = '{"coupon_id": 1, "city_id": 1, "amount": 40, "status": "USED"}'
-    sources.add("server_log", {"logged_at": utc(7), "event_name": "coupon_change", "event_values": coupon})
+    sources.add(
+        "server_log", {"logged_at": utc(7), "event_name": "coupon_change", "event_values": coupon}
+    )
 
     cards = merchant_target_report(spark, sources.dir).where("merchant_id = 8")
     figures = ["attempts", "payments", "amount", "new_buyers", "returning_buyers", "bonus_used"]
@@ -167,7 +173,9 @@ class TestOverview:
         listed = ", ".join(["dt", *key, *columns.values()])
         sql = f"SELECT {listed} FROM ({sql_definition(all_jobs()[report])})"
         with duckdb_over(awkward_dir) as connection:
-            expected = connection.sql(f"{sql} WHERE dt BETWEEN '2024-11-25' AND '2025-01-15'").fetchall()
+            expected = connection.sql(
+                f"{sql} WHERE dt BETWEEN '2024-11-25' AND '2025-01-15'"
+            ).fetchall()
         level = overview.where("city_id <> -10000 OR country_code = 'ALL'")
         if "serv_type" not in key:
             level = level.where("serv_type = -10000")

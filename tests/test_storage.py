@@ -160,7 +160,9 @@ class TestSchemaChanges:
         load_export(warehouse, "t", frame("id tinyint, dt string", (1, "x")), jan(1))
         old_files = data_files(warehouse.root)
         for _ in range(2):
-            table = load_export(warehouse, "t", frame("id int, dt string, n int", (2, "y", 5)), jan(2))
+            table = load_export(
+                warehouse, "t", frame("id int, dt string, n int", (2, "y", 5)), jan(2)
+            )
         assert table.dtypes == [("id", "int"), ("_dt", "string"), ("n", "int"), ("dt", "date")]
         assert rows(table) == [(1, "x", None, jan(1)), (2, "y", 5, jan(2))]
         assert old_files < data_files(warehouse.root)

@@ -25,7 +25,9 @@ def test_a_single_file_is_read_in_several_batches(spark, sample_dir, warehouse_d
 def test_a_new_version_is_withdrawn_from_the_old_buckets(spark, sources, warehouse_dir):
     def metrics():
         table = streams.stream_order_metrics_10min(spark, sources.dir, warehouse_dir)
-        return rows(table.where("city_id > 0 AND serv_type > 0"), "bucket_start", "city_id", "accepted")
+        return rows(
+            table.where("city_id > 0 AND serv_type > 0"), "bucket_start", "city_id", "accepted"
+        )
 
     first = order(1, pos=1, take_time=epoch(10, 12, 10))
     sources.add("ride_order_log", first)
