@@ -1,7 +1,7 @@
 """The range of days that a run covers, and filters that let scans skip everything else."""
 
 import calendar
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Set
 from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta
 
@@ -55,6 +55,13 @@ class DayRange:
         """The week or month of ``last``, up to that day."""
         return cls(first_day_of(last, grain), last)
 
+    @classmethod
+    def runs_of(cls, days: Set[date]) -> list["DayRange"]:
+        """The fewest ranges that hold exactly ``days``."""
+        firsts = sorted(day for day in days if day - timedelta(1) not in days)
+        lasts = sorted(day for day in days if day + timedelta(1) not in days)
+        return [cls(first, last) for first, last in zip(firsts, lasts)]
+
     @property
     def is_closed(self) -> bool:
         """Whether both ends are known."""

@@ -4,7 +4,7 @@
 of its total. ``sets`` lists the combinations of those dimensions to keep; by default, all.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from itertools import combinations
 from typing import Any
 
@@ -28,8 +28,7 @@ def cube(
     sets: Sets = None,
 ) -> DataFrame:
     """Compute any aggregates afresh at every level. A null value is never taken for a total."""
-    if sets is None:
-        sets = [kept for size in range(len(totals) + 1) for kept in combinations(totals, size)]
+    sets = sets or _all_subsets(totals)
     is_total = {f"_{name}_total": f"grouping({name}) = 1" for name in totals}
     grouped = rows.groupingSets([[*keys, *kept] for kept in sets], *keys, *totals)
     labelled = [
@@ -63,16 +62,32 @@ def distinct_cube(
     """A cube of exact distinct counts of one ``entity``, each under its own row condition.
 
     Conditions become flags per entity and level, which are then counted. Rows are copied once per
-    level, not once more per count. ``additive`` counts and sums ride along, also over rows whose
-    entity is null.
+    level, not once more per count, and by a generator, which unlike grouping sets keeps their
+    partitioning: input that is partitioned by the entity is not shuffled again. ``additive``
+    counts and sums ride along, also over rows whose entity is null.
     """
-    additive = additive or {}
+    additive, sets = additive or {}, sets or _all_subsets(totals)
+    level = F.col("_level")
+    labelled = [
+        F.when(level.isin([n for n, kept in enumerate(sets) if name in kept]), F.col(name))
+        .otherwise(label)
+        .alias(name)
+        for name, label in totals.items()
+    ]
     flags = {name: F.bool_or(as_column(condition)) for name, condition in counts.items()}
-    per_entity = cube(rows, [*keys, entity], totals, {**flags, **additive}, sets)
+    per_entity = (
+        rows.withColumn("_level", F.explode(F.sequence(F.lit(0), F.lit(len(sets) - 1))))
+        .groupBy(*keys, entity, *labelled)
+        .agg(*named(**flags, **additive))
+    )
     counted = {name: f"count_if({name} AND {entity} IS NOT NULL)" for name in counts}
     return per_entity.groupBy(*keys, *totals).agg(*named(**counted, **_sums(per_entity, additive)))
 
 
+def _all_subsets(names: Collection[str]) -> list[tuple[str, ...]]:
+    return [kept for size in range(len(names) + 1) for kept in combinations(names, size)]
+
+
 def _sums(parts: DataFrame, measures: Measures) -> dict[str, Column]:
     types = dict(parts.dtypes)
     return {name: F.expr(f"CAST(sum({name}) AS {types[name]})") for name in measures}

@@ -53,8 +53,10 @@ def flatten_events(uploads: DataFrame, names: Collection[str] = ()) -> DataFrame
     With ``names``, only those events are kept.
     """
     own = [name for name in uploads.columns if name not in ("common", "event_list")]
-    events = uploads.select(*own, "common.*", F.explode("event_list").alias("event"))
-    flat = events.select("*", "event.*").drop("event")
+    # The envelope is opened in a step of its own. Spark 4.1 can lose a column when it has to push
+    # the fields of a struct below a generator itself.
+    opened = uploads.select(*own, "common.*", "event_list")
+    flat = opened.select("*", F.inline("event_list")).drop("event_list")
     return flat.where(F.col("event_name").isin(*names)) if names else flat
 
 

@@ -175,5 +175,5 @@ def loan_detail_extract(
         warehouse.source("loan_orders"), layers.users(warehouse), warehouse.source("wallet_records")
     )
     extract = csv_folder(spark, f"{warehouse.root}/export/loan_details")
-    extract.overwrite(details)
+    extract.replace_whole(details)
     return extract.read(details.schema)

@@ -16,6 +16,7 @@ from tallyhouse.plans import layers
 from tallyhouse.plans.growth.app_usage import login_days
 from tallyhouse.plans.settings import RUN_DAY
 from tallyhouse.plans.warehouse import Warehouse
+from tallyhouse.sources.filesystem import materialise
 from tallyhouse.sources.formats import csv_folder
 from tallyhouse.sources.serving import upsert
 
@@ -118,7 +119,7 @@ def referral_attribution_upsert(
     """Keep the table by which promoters are paid; each of two feeds owns two of its columns."""
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
     table = warehouse.table("serving/referrals")
-    binds = referral_binds(layers.app_events(warehouse, "bind_referral"))
+    binds = materialise(referral_binds(layers.app_events(warehouse, "bind_referral")))
     feeds = [
         (bind_feed(binds), ORDER_COLUMNS),
         (order_feed(binds, layers.ride_orders(warehouse)), BIND_COLUMNS),

@@ -66,7 +66,9 @@ def weekly_cohorts(trips: DataFrame) -> DataFrame:
     weekly = trips.groupBy("user_id", *MARKET, period_start("dt", "week").alias("dt")).agg(
         *named(orders="count(*)", gmv="sum(price)")
     )
-    aged = since_each_activity(weekly, ["user_id", *MARKET], 7 * HORIZONS["week"]).select(
+    # With each passenger's few rows in one place, their copies per cohort and total stay there.
+    by_user = weekly.repartition("user_id")
+    aged = since_each_activity(by_user, ["user_id", *MARKET], 7 * HORIZONS["week"]).select(
         "*", *named(cohort_week="cohort_start", age="int(datediff(dt, cohort_start) div 7)")
     )
     sums = {"orders": total("orders"), "gmv": money_total("gmv")}

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.clock import MINUTE, epoch_day, local_day
 from tallyhouse.functions.columns import named
 from tallyhouse.functions.days import ALL_DAYS, DayRange
-from tallyhouse.operators.changelog import compact, narrow_to_keys
+from tallyhouse.operators.changelog import compact
 from tallyhouse.operators.joins import enrich
 from tallyhouse.operators.nested import flatten_events, parse_json
 from tallyhouse.operators.ordering import last_per_key
 from tallyhouse.plans.schemas import MESSAGE_FIELDS
+from tallyhouse.plans.versioned import VersionedTable
 from tallyhouse.plans.warehouse import Warehouse
 
 # The accounts used for trying the service out, and the labels of a missing city and country.
@@ -22,8 +23,6 @@ TEST_DRIVER = 1
 UNKNOWN_CITY = -999
 UNKNOWN_COUNTRY = "nal"
 
-ORDER_LAYER = "clean/ride_orders"
-
 ORDER_FLAGS = {
     "is_accepted": "driver_id <> 0",
     "is_finished": "status IN (4, 5)",
@@ -51,29 +50,24 @@ def current_orders(log: DataFrame) -> DataFrame:
     return real.withColumn("dt", epoch_day("create_time"))
 
 
-def orders_from_log(warehouse: Warehouse, days: DayRange) -> DataFrame:
-    """The current orders created on ``days``, worked out from the change log."""
-    log = warehouse.source("ride_order_log")
-    if days.first:
-        log = narrow_to_keys(log, "id", days.has_epoch("create_time"))
-    return current_orders(log).where(days.has_date())
+def current_payments(records: DataFrame) -> DataFrame:
+    """The last version of each payment, dated ``dt`` by its creation, with ``is_success``."""
+    derived = named(dt=local_day("create_time"), is_success="order_status = 'SUCCESS'")
+    return last_per_key(records, ["order_no"], ["update_time"]).select("*", *derived)
+
+
+ORDERS = VersionedTable("ride_order_log", "id", current_orders, "clean/ride_orders")
+PAYMENTS = VersionedTable("wallet_records", "order_no", current_payments, "clean/payments")
 
 
 def ride_orders(warehouse: Warehouse, days: DayRange = ALL_DAYS) -> DataFrame:
-    """The current orders created on ``days``, from the stored layer if it has them all ready."""
-    if days.is_closed and warehouse.is_kept:
-        layer = warehouse.table(ORDER_LAYER)
-        if layer.ready_days().issuperset(days):
-            return layer.read_days(current_orders(warehouse.source("ride_order_log")).schema, days)
-    return orders_from_log(warehouse, days)
+    """The current orders created on ``days``."""
+    return ORDERS.read(warehouse, days)
 
 
-def orders_around(warehouse: Warehouse, days: DayRange, milestone: str) -> DataFrame:
-    """At least the current orders that were created on ``days`` or reached ``milestone`` then."""
-    log = warehouse.source("ride_order_log")
-    if days.first:
-        log = narrow_to_keys(log, "id", days.has_epoch("create_time") | days.has_epoch(milestone))
-    return current_orders(log)
+def transactions(warehouse: Warehouse, days: DayRange = ALL_DAYS) -> DataFrame:
+    """The current payments created on ``days``."""
+    return PAYMENTS.read(warehouse, days)
 
 
 def users(warehouse: Warehouse) -> DataFrame:
@@ -82,16 +76,6 @@ def users(warehouse: Warehouse) -> DataFrame:
     return latest.withColumn("register_dt", local_day("register_time"))
 
 
-def transactions(warehouse: Warehouse, days: DayRange = ALL_DAYS) -> DataFrame:
-    """The last version of each payment created on ``days``, with ``dt`` and ``is_success``."""
-    records = warehouse.source("wallet_records")
-    if days.first:
-        records = narrow_to_keys(records, "order_no", days.has_timestamp("create_time"))
-    latest = last_per_key(records, ["order_no"], ["update_time"])
-    derived = named(dt=local_day("create_time"), is_success="order_status = 'SUCCESS'")
-    return latest.select("*", *derived).where(days.has_date())
-
-
 def shop_orders(warehouse: Warehouse, days: DayRange = ALL_DAYS) -> DataFrame:
     """The food and shop orders created on ``days``, with ``dt`` and ``is_completed``."""
     created = warehouse.source("shop_orders").where(days.has_epoch("create_time"))

@@ -1,4 +1,4 @@
-"""Tables with one row per payment: the unified fact and the fees."""
+"""Tables with one row per payment: its last version, the unified fact and the fees."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -55,6 +55,19 @@ class Tariff:
 STANDARD_TARIFF = Tariff()
 
 
+def payment_layer_refresh(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    days: DayRange = ALL_DAYS,
+) -> DataFrame:
+    """Store the last version of each payment once, so that other jobs need not work it out."""
+    warehouse, payments = Warehouse(spark, source_dir, warehouse_dir), layers.PAYMENTS
+    stored = warehouse.publish(payments.layer, payments.derive(warehouse, days), days)
+    warehouse.mark_ready(payments.layer, days)
+    return stored
+
+
 def unify(transactions: DataFrame, users: DataFrame) -> DataFrame:
     """Payments of all ``RECORD_KINDS`` in one shape, with the roles of both sides."""
     originators = users.select(

@@ -157,7 +157,7 @@ def bill_payments(transactions: DataFrame, users: DataFrame) -> DataFrame:
     )
     with_role = enrich(per_payer, users.select("user_id", "user_role"), ["user_id"])
     return distinct_cube(
-        with_role.fillna({"user_role": UNKNOWN}),
+        with_role.fillna({"user_role": UNKNOWN}).repartition("dt", "user_id"),
         ["dt"],
         dict.fromkeys([*labels, "user_role", "order_status"], ALL),
         "user_id",

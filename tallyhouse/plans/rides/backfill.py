@@ -12,7 +12,6 @@ from tallyhouse.functions.clock import epoch_day
 from tallyhouse.functions.columns import money_total, named
 from tallyhouse.functions.days import ALL_DAYS, DayRange
 from tallyhouse.plans import layers
-from tallyhouse.plans.layers import ORDER_LAYER
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.sources.table import Table, dated, days_in, on_days
 
@@ -75,7 +74,7 @@ class Layer:
 def ride_layers(warehouse: Warehouse) -> list[Layer]:
     """The orders, the totals per driver and city, and the city report."""
     cities = warehouse.source("cities")
-    orders = Layer(warehouse.table(ORDER_LAYER), partial(layers.orders_from_log, warehouse))
+    orders = Layer(warehouse.table(layers.ORDERS.layer), partial(layers.ORDERS.derive, warehouse))
     totals = Layer(
         warehouse.table("summary/driver_city_totals"),
         lambda days: driver_city_totals(orders.read(days)),

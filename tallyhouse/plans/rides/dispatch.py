@@ -196,6 +196,6 @@ def driver_offer_response(
     responses = offer_responses(
         per_order(dispatch_messages(warehouse.source("server_log"), ["push"], days)),
         offers(warehouse, [SHOWN, CLICKED], days),
-        layers.orders_around(warehouse, days, "take_time"),
+        layers.ORDERS.active_on(warehouse, days, "take_time"),
     )
     return warehouse.publish("summary/driver_offers", responses, days)

@@ -10,20 +10,25 @@ from tallyhouse.operators.joins import flag_matches, stitch
 from tallyhouse.operators.ordering import most_frequent
 from tallyhouse.plans import layers
 from tallyhouse.plans.warehouse import Warehouse
+from tallyhouse.sources.filesystem import materialise
 
 # The readings that mean wet roads.
 WET_WEATHER = ("Rain", "Light rain", "Thunderstorm", "Thundershower", "A shower")
 
 
 def city_readings(messages: DataFrame, cities: DataFrame) -> DataFrame:
-    """Count the readings of each weather per known city and ten-minute ``bucket``."""
+    """Count the readings of each weather per known city and ten-minute ``bucket``.
+
+    The counts are stored, so that their several uses scan the server log only once.
+    """
     bucket = bucket_start(to_epoch("logged_at"), TEN_MINUTES)
     counted = (
         messages.dropna(subset="weather")
         .groupBy("dt", "weather", *named(name="lower(city)", bucket=bucket))
         .agg(*named(readings="count(*)"))
     )
-    return counted.join(cities.select("city_id", *named(name="lower(city_name)")), "name")
+    names = cities.select("city_id", *named(name="lower(city_name)"))
+    return materialise(counted.join(names, "name"))
 
 
 def prevailing_weather(readings: DataFrame) -> DataFrame:

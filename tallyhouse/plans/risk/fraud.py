@@ -131,7 +131,7 @@ def unpaid_order_debts(
         "order_id", "dt", "city_id", "user_id", "driver_id", "price", "pay_mode", "pay_status"
     ]
     unpaid = materialise(layers.ride_orders(warehouse).where("status = 4").select(*details))
-    csv_folder(spark, f"{warehouse.root}/export/unpaid_orders").overwrite(unpaid)
+    csv_folder(spark, f"{warehouse.root}/export/unpaid_orders").replace_whole(unpaid)
     debts = debts_per_person(unpaid, layers.users(warehouse))
     stored = warehouse.publish_whole("report/unpaid_debts", debts)
     reminders = stored.where("remind").select(*named(user_id="person_id"), "orders", "amount")

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.functions.clock import TEN_MINUTES, bucket_start, client_second
+from tallyhouse.functions.clock import MINUTE, bucket_start, client_second
 from tallyhouse.functions.columns import named
 from tallyhouse.functions.days import ALL_DAYS, DayRange
 from tallyhouse.functions.text import format_position, spread_row_key
@@ -32,12 +32,12 @@ MILESTONES = {
 def trip_tracks(pings: DataFrame, orders: DataFrame, track_points: int = TRACK_POINTS) -> DataFrame:
     """Each order's first ``track_points`` distinct positions as text, and how many it has in all.
 
-    Positions are numbered in ten-minute blocks, so a trip that never ends is neither sorted nor
+    Positions are numbered minute by minute, so a trip that never ends is neither sorted nor
     collected in one task.
     """
     order = ["ping_time", "lat", "lng"]
     points = pings.where("order_id <> 0").select("order_id", *order).dropna().distinct()
-    block = bucket_start("ping_time", TEN_MINUTES)
+    block = bucket_start("ping_time", MINUTE)
     listed = with_position(points, ["order_id"], order, block, "position", limit=track_points)
     tracks = listed.groupBy("order_id").agg(
         *named(

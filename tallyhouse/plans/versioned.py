@@ -1,0 +1,63 @@
+"""Raw tables that hold many versions of each row, of which most jobs want only the last."""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql.types import LongType
+
+from tallyhouse.functions.days import DayRange
+from tallyhouse.operators.changelog import narrow_to_keys
+from tallyhouse.plans.warehouse import Warehouse
+
+_CREATED = "create_time"
+
+
+def _falls_on(days: DayRange, versions: DataFrame, time: str) -> Column:
+    is_epoch = isinstance(versions.schema[time].dataType, LongType)
+    return days.has_epoch(time) if is_epoch else days.has_timestamp(time)
+
+
+@dataclass(frozen=True)
+class VersionedTable:
+    """A ``source`` of versions per ``key``, and the stored ``layer`` of its ``current`` rows.
+
+    Finding last versions shuffles the whole source, so a warehouse does it once per day and keeps
+    the result. Readers take what is ready there and work out only the rest.
+    """
+
+    source: str
+    key: str
+    current: Callable[[DataFrame], DataFrame]
+    layer: str
+
+    def derive(self, warehouse: Warehouse, days: DayRange) -> DataFrame:
+        """The current rows created on ``days``, worked out from the source."""
+        return self.active_on(warehouse, days).where(days.has_date())
+
+    def active_on(self, warehouse: Warehouse, days: DayRange, *milestones: str) -> DataFrame:
+        """At least the current rows that were created, or reached a milestone, on ``days``."""
+        versions = warehouse.source(self.source)
+        if days.first:
+            wanted = _falls_on(days, versions, _CREATED)
+            for milestone in milestones:
+                wanted |= _falls_on(days, versions, milestone)
+            versions = narrow_to_keys(versions, self.key, wanted)
+        return self.current(versions)
+
+    def read(self, warehouse: Warehouse, days: DayRange) -> DataFrame:
+        """The current rows created on ``days``, from the layer wherever it is marked ready."""
+        marked = warehouse.table(self.layer).ready_days() if warehouse.is_kept else set()
+        ready = {day for day in marked if day in days}
+        if not ready:
+            return self.derive(warehouse, days)
+
+        versions = warehouse.source(self.source)
+        stored = warehouse.table(self.layer).read_days(self.current(versions).schema, ready)
+        if days.is_closed and ready == set(days):
+            return stored
+        missing = _falls_on(days, versions, _CREATED)
+        for run in DayRange.runs_of(ready):
+            missing &= ~_falls_on(run, versions, _CREATED)
+        rest = self.current(narrow_to_keys(versions, self.key, missing)).where(missing)
+        return stored.unionByName(rest)

@@ -18,7 +18,7 @@ from tallyhouse.sources.filesystem import ScratchFolder
 from tallyhouse.sources.formats import csv_folder
 from tallyhouse.sources.jdbc import Database
 from tallyhouse.sources.snapshots import Snapshots
-from tallyhouse.sources.table import Partition, Table, on_days, whole_table
+from tallyhouse.sources.table import Partition, Table, on_days
 
 SERVING_URL_SETTING = "spark.tallyhouse.serving.url"
 
@@ -150,7 +150,7 @@ class Warehouse:
     ) -> DataFrame:
         """Replace a whole table and return it."""
         table = self.table(name, partition_by)
-        table.overwrite(rows, whole_table)
+        table.replace_whole(rows)
         return table.read(rows.schema)
 
     def export(self, name: str, report: DataFrame, days: DayRange = ALL_DAYS) -> None:
@@ -163,4 +163,4 @@ class Warehouse:
         if url:
             Database(self.spark, url).export(name, report, days)
         else:
-            csv_folder(self.spark, f"{self.root}/export/{name}").overwrite(report)
+            csv_folder(self.spark, f"{self.root}/export/{name}").replace_whole(report)

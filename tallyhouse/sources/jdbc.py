@@ -15,6 +15,7 @@ from tallyhouse.sources.filesystem import ScratchFolder
 
 _ALL_ROWS = "1 = 1"
 _ROWS_PER_REQUEST = "10000"
+_CONNECTOR_REGISTRY = "org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry"
 _DERBY_LOG_PROPERTY = "derby.stream.error.file"
 
 # The databases in which Spark stores text as a type that cannot be compared.
@@ -40,7 +41,8 @@ class Database:
         if system.getProperty(_DERBY_LOG_PROPERTY) is None:
             log = ScratchFolder(spark).path.removeprefix("file:")
             system.setProperty(_DERBY_LOG_PROPERTY, f"{log}/derby.log")
-        return cls(spark, f"jdbc:derby:memory:db{uuid.uuid4().hex};create=true")
+        url = f"jdbc:derby:memory:db{uuid.uuid4().hex};create=true"
+        return cls(spark, url, {"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
 
     def read(self, table: str, split_by: str | None = None, where: str = _ALL_ROWS) -> DataFrame:
         """The rows of ``table`` that the database finds for the SQL condition ``where``.
@@ -151,6 +153,8 @@ class Database:
     @contextmanager
     def _connection(self) -> Iterator[JavaObject]:
         java = self.spark._jvm.java
+        if connector := self.properties.get("driver"):
+            getattr(self.spark._jvm, _CONNECTOR_REGISTRY).register(connector)
         properties = java.util.Properties()
         for key, value in self.properties.items():
             properties.setProperty(key, value)

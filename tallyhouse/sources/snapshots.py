@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.days import DayRange
-from tallyhouse.sources.table import Table, whole_table
+from tallyhouse.sources.table import Table
 
 
 @dataclass(frozen=True)
@@ -32,7 +32,7 @@ class Snapshots:
 
     def write(self, label: str, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as the snapshot ``label``, mark it ready and return it."""
-        self._snapshot(label).overwrite(rows, whole_table)
+        self._snapshot(label).replace_whole(rows)
         self._by_label.mark_ready([{self._label_column: label}])
         return self.read(label, rows.schema)
 

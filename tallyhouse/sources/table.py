@@ -1,6 +1,7 @@
 """A partitioned folder of files, written so that every job can be run again safely."""
 
 from collections.abc import Callable, Collection, Container, Iterable, Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass, field
 from datetime import date
 from functools import cached_property
@@ -102,24 +103,23 @@ class Table:
         """Replace the partitions that ``rows`` has rows for, and empty the others in ``scope``.
 
         Spark swaps partitions in only after all tasks have succeeded, so a failed run leaves the
-        old rows readable and ``rows`` may be derived from the partitions it replaces. A table
-        without partitions has no such swap, so its new rows are computed elsewhere first.
+        old rows readable and ``rows`` may be derived from the partitions it replaces.
         """
-        if not self.partition_by and self.exists():
-            with staged(rows) as computed:
-                self._write(computed, "overwrite")
-            return
+        if not self.partition_by:
+            raise ValueError("a table without partitions can only be replaced whole")
         in_scope = self.partitions(scope) if scope else []
         old_files = [(part, self.files.any_entry(self.folder(part))) for part in in_scope]
-        self._write(rows, "overwrite")
-        untouched = [part for part, file in old_files if file and self.files.exists(file)]
-        self.overwrite_empty(untouched, rows.schema)
-
-    def overwrite_empty(self, partitions: Iterable[Partition], schema: StructType) -> None:
-        """Store a result of no rows in each of ``partitions``."""
-        for partition in partitions:
-            nothing = empty_frame(self.spark, schema).drop(*self.partition_by)
-            nothing.write.save(self.folder(partition), self.format, "overwrite", **self.options)
+        self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
+        # Where an old file is still there, Spark had no rows for the partition and passed it over.
+        for partition, old_file in old_files:
+            if old_file and self.files.exists(old_file):
+                nothing = empty_frame(self.spark, rows.schema).drop(*self.partition_by)
+                nothing.write.save(self.folder(partition), self.format, "overwrite", **self.options)
+
+    def replace_whole(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table. An existing one stays readable while they are computed."""
+        with staged(rows) if self.exists() else nullcontext(rows) as computed:
+            self._write(computed, "overwrite", partitionOverwriteMode="static")
 
     def folder(self, partition: Partition) -> str:
         """Location of one partition."""
@@ -164,12 +164,11 @@ class Table:
         levels = path.removesuffix(f"/{READY_MARK}").split("/")[-len(self.partition_by) :]
         return dict(level.split("=", 1) for level in levels)
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
+    def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
+        options.update(self.options)
         if not self.partition_by:
-            rows.write.save(self.path, self.format, mode, **self.options)
+            rows.write.save(self.path, self.format, mode, **options)
             return
         with session_settings(rows.sparkSession, _WRITE_SETTINGS):
             balanced = rows.hint("rebalance", *self.partition_by)
-            balanced.write.partitionBy(*self.partition_by).save(
-                self.path, self.format, mode, partitionOverwriteMode="dynamic", **self.options
-            )
+            balanced.write.save(self.path, self.format, mode, list(self.partition_by), **options)

@@ -48,6 +48,5 @@ def latest_versions(
     state = each_bucket.groupBy(*grouping).agg(
         F.max(ranked).alias("latest"), F.collect_set("_bucket").alias("buckets")
     )
-    return state.select(
-        key, "latest.version", "latest.row.*", F.explode("buckets").alias("bucket_start")
-    )
+    latest = state.select(key, "latest.version", "latest.row.*", "buckets")
+    return latest.withColumn("bucket_start", F.explode("buckets")).drop("buckets")

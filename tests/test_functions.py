@@ -73,6 +73,10 @@ class TestDayRange:
         grown = DayRange(jan(1), jan(31)).whole_periods()
         assert grown == DayRange(date(2024, 12, 30), date(2025, 2, 2))
 
+    def test_runs(self):
+        runs = DayRange.runs_of({jan(5), jan(1), jan(2)})
+        assert runs == [DayRange(jan(1), jan(2)), DayRange(jan(5), jan(5))]
+
     def test_misuse(self):
         with pytest.raises(ValueError, match="after its end"):
             DayRange(jan(2), jan(1))

@@ -5,16 +5,18 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.days import DayRange
+from tallyhouse.functions.days import ALL_DAYS, DayRange
 from tallyhouse.plans import layers
 from tallyhouse.plans.definitions import sql_definition
 from tallyhouse.plans.growth.app_usage import user_last_visit_snapshot
 from tallyhouse.plans.ingestion import landing, user_changes
 from tallyhouse.plans.ingestion.events import client_event_detail_hourly
+from tallyhouse.plans.payments.facts import payment_layer_refresh
 from tallyhouse.plans.payments.summaries import transaction_period_summary
 from tallyhouse.plans.payments.users import first_transaction_snapshot
 from tallyhouse.plans.rides.backfill import ride_layers, warehouse_backfill_restart
 from tallyhouse.plans.rides.passengers import passenger_lifetime_snapshot
+from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.sources.formats import json_line
 from tallyhouse.sources.table import HOURLY, Table
 from tests.builders import city, jan, order, payment, upload, user, utc
@@ -53,6 +55,19 @@ def test_one_day_refreshes_its_whole_week_and_month(spark, sources, warehouse_di
     }
 
 
+@pytest.mark.parametrize(
+    ("table", "store"),
+    [(layers.ORDERS, warehouse_backfill_restart), (layers.PAYMENTS, payment_layer_refresh)],
+)
+def test_ready_days_come_from_the_stored_layer(spark, awkward_dir, warehouse_dir, table, store):
+    warehouse, stored_days = Warehouse(spark, awkward_dir, warehouse_dir), DayRange(jan(1), jan(8))
+    store(spark, awkward_dir, warehouse_dir, stored_days)
+    files = table.read(warehouse, stored_days).inputFiles()
+    assert files and all(table.layer in file for file in files)
+    for days in (stored_days, stored_days.and_before(), ALL_DAYS):
+        assert rows(table.read(warehouse, days)) == rows(table.derive(warehouse, days))
+
+
 class TestUserSnapshots:
     def test_neighbouring_hours_of_two_offsets_do_not_collide(self, sources, warehouse):
         sources.add("cities", city(1))
@@ -166,11 +181,3 @@ class TestBackfill:
         report = ride_layers(warehouse)[-1]
         report.catch_up(list(self.DAYS))
         assert report.table.ready_days() == set()
-
-    def test_other_jobs_read_the_stored_orders_once_ready(self, run, warehouse):
-        run()
-        stored = layers.ride_orders(warehouse, self.DAYS)
-        assert all(layers.ORDER_LAYER in file for file in stored.inputFiles())
-        assert rows(stored) == rows(layers.orders_from_log(warehouse, self.DAYS))
-        wider = layers.ride_orders(warehouse, self.DAYS.widen(after=1))
-        assert not any(layers.ORDER_LAYER in file for file in wider.inputFiles())

@@ -140,7 +140,7 @@ class TestTextFormats:
         written = list(enumerate(TRICKY_TEXTS + drawn))
         table = warehouse.table("t", (), format="csv", options=formats.DELIMITED_WRITE)
         original = frame("n int, t string", *written)
-        table.overwrite(formats.without_delimiters(original))
+        table.replace_whole(formats.without_delimiters(original))
         read = replace(table, options=formats.DELIMITED_READ).read(original.schema)
         to_spaces = str.maketrans("\x01\r\n", "   ")
         assert rows(read) == [(n, text and text.translate(to_spaces)) for n, text in written]
@@ -151,7 +151,7 @@ class TestTextFormats:
         written = list(enumerate(TRICKY_TEXTS + drawn))
         original = frame("n int, t string", *written)
         folder = formats.csv_folder(spark, f"{warehouse.root}/t")
-        folder.overwrite(original)
+        folder.replace_whole(original)
         assert rows(folder.read(original.schema)) == [(n, text or None) for n, text in written]
 
 
