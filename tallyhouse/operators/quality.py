@@ -103,7 +103,7 @@ def volume_verdicts(
 def rule_verdicts(
     daily: DataFrame, keys: Sequence[str], rule_sets: Mapping[date, Sequence[DropRule]]
 ) -> DataFrame:
-    """Judge the metric columns of a daily report against a week earlier, by the latest rules.
+    """Check the metric columns of a daily report against a week earlier, by the latest rules.
 
     There is one row per day, key and rule, where the earlier day exists.
     """

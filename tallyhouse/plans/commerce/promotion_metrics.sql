@@ -1,14 +1,5 @@
-WITH coupon AS (
-    SELECT min(m.dt) OVER (PARTITION BY j ->> 'coupon_id') AS dt,
-           (j ->> 'city_id')::BIGINT AS city_id, (j ->> 'amount')::DECIMAL(20, 2) AS amount,
-           j ->> 'status' AS status
-    FROM {{valid_messages}} m
-    WHERE event_name = 'coupon_change' AND (j ->> 'coupon_id') IS NOT NULL
-      AND city_id IS NOT NULL AND amount IS NOT NULL AND status IS NOT NULL
-    QUALIFY row_number() OVER (
-        PARTITION BY j ->> 'coupon_id' ORDER BY logged_at DESC, event_values DESC) = 1
-), entries AS (
-    SELECT *, 'coupon' AS kind FROM coupon
+WITH entries AS (
+    SELECT *, 'coupon' AS kind FROM {{current_coupons}}
     UNION ALL
     SELECT dt, city_id, amount, NULL, if(coupon_amount > 0, 'promo', 'plain')
     FROM {{dated_shop_orders}} WHERE order_status = 8

@@ -253,10 +253,12 @@ def alerting_summary(warehouse: Warehouse, records: DataFrame, band: Band) -> Bu
             paid, ["bucket_start"], {"metric": ALL}, "order_no", {"observed": "true"}
         )
 
-    def judge(counts: DataFrame) -> None:
+    def store_alerts(counts: DataFrame) -> None:
         replace_changed_days(warehouse.table(ALERT_TABLE), payment_alerts(counts, band))
 
-    return _summary(warehouse, "payments_10min", entries, count_payments, after_refresh=judge)
+    return _summary(
+        warehouse, "payments_10min", entries, count_payments, after_refresh=store_alerts
+    )
 
 
 def stream_alert_escalation(

@@ -137,7 +137,7 @@ def metric_rule_check(
     days: DayRange = ALL_DAYS,
     rule_sets: Mapping[date, Sequence[DropRule]] = SHOP_RULES,
 ) -> DataFrame:
-    """Judge each city's daily shop metrics by the latest drop rules, and record the violations."""
+    """Check each city's daily shop metrics by the latest drop rules, and record the violations."""
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
     metrics = named(
         orders="count(*)",

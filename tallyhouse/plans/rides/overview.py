@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.clock import HOUR, milestone_secs
 from tallyhouse.functions.columns import decode, money_total, named, ratio, total
-from tallyhouse.functions.days import DayRange
+from tallyhouse.functions.days import ALL_DAYS, DayRange
 from tallyhouse.operators.cubes import ALL, ALL_IDS, additive_cube, cube, distinct_cube
 from tallyhouse.operators.joins import stack, stitch
 from tallyhouse.operators.series import change_since, weekday_baseline
@@ -18,7 +18,6 @@ from tallyhouse.plans.rides.facts import with_validity
 from tallyhouse.plans.rides.passengers import NEW_USER_SUMS, PASSENGER_COUNTS, passenger_days
 from tallyhouse.plans.rides.reports import BASELINE_WEEKS, orders_with_reach, with_revenue
 from tallyhouse.plans.rides.weather import city_readings, prevailing_weather, wet_order_counts
-from tallyhouse.plans.settings import REPORTING_DAYS
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.sources.filesystem import staged
 
@@ -76,9 +75,7 @@ def supply_sums(workloads: DataFrame, adjustments: DataFrame) -> DataFrame:
 
 def audience(users: DataFrame, logins: DataFrame, cities: DataFrame) -> DataFrame:
     """Users who registered and who logged in each day, by home city. Neither has a service."""
-    homes = users.select("user_id", "city_id", "register_dt").fillna(
-        {"city_id": layers.UNKNOWN_CITY}
-    )
+    homes = users.fillna({"city_id": layers.UNKNOWN_CITY})
     user_days = stack(
         homes.select("city_id", *named(dt="register_dt", is_login="false")),
         logins.join(homes, "user_id").select("city_id", "dt", *named(is_login="true")),
@@ -136,11 +133,12 @@ def global_operations_overview(
     spark: SparkSession,
     source_dir: str,
     warehouse_dir: str | None = None,
-    days: DayRange = REPORTING_DAYS,
+    days: DayRange = ALL_DAYS,
 ) -> DataFrame:
     """Build the wide daily overview by country, city and service, and export it for serving.
 
-    Each figure is defined by the same code as in the detailed report that it comes from.
+    Each figure is defined by the same code as in the detailed report that it comes from. Days
+    before the first order, on which users only registered, have no rows.
     """
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
     compared = days.widen(before=7 * BASELINE_WEEKS)
@@ -156,10 +154,12 @@ def global_operations_overview(
             wet_order_counts(orders, readings, "serv_type").drop("orders"),
             supply_sums(with_workload(layers.driver_days(warehouse, days), orders), adjustments),
         )
+        launch_day = history.agg(F.min("dt")).first()[0]
+        app_users = audience(users, login_days(warehouse, days), cities)
         report = overview(
             market_sums,
             passenger_days(history, users).where(days.has_date()),
-            audience(users, login_days(warehouse, days), cities),
+            app_users.where(F.col("dt") >= launch_day),
             prevailing_weather(readings),
             cities,
         )

@@ -1,6 +1,7 @@
 """Jobs that no SQL states, and limits that small tables never reach."""
 
-from datetime import date
+from collections import defaultdict
+from datetime import date, timedelta
 from decimal import Decimal
 
 import pytest
@@ -19,29 +20,42 @@ from tallyhouse.plans.rides.overview import global_operations_overview
 from tallyhouse.plans.risk.fraud import unpaid_order_debts
 from tallyhouse.plans.risk.trips import TRACK_POINTS, trip_trajectory_export
 from tallyhouse.plans.warehouse import CheckFailed
+from tests.awkward import Awkward
 from tests.builders import city, epoch, jan, order, payment, user, utc
 from tests.comparison import assert_matches_sql, assert_same_rows, duckdb_over, rows
 
 
 def test_issuers_are_found_from_encrypted_cards(spark, frame, sources):
-    # The key and the card numbers are made up for the test.
+    # The key, the card numbers and their damage are made up for the test.
     key, numbers = "sixteen byte key", ["9900020000000001", "9900030000000001", "1234560000000001"]
     cipher = F.hex(F.aes_encrypt("n", F.lit(key), F.lit("ECB"), F.lit("PKCS")))
     a, b, other = (row[0] for row in frame("n string", *zip(numbers)).select(cipher).collect())
-    cards = [a, b.lower(), other, a[:-1], a[:-2], f"{a[:-2]}zz", "AB" * 16, "", None]
-    sources.add(
-        "wallet_records",
-        *(
-            payment(str(n), record_type="card_topup", card_no_encrypted=card, response_code="51")
-            for n, card in enumerate(cards)
-        ),
-    )
-    outcomes = card_channel_outcomes(spark, sources.dir, card_key=key)
-    assert rows(outcomes, "issuer", "transactions") == [("-", 7), ("bank_a", 1), ("bank_b", 1)]
-    assert rows(outcomes.select("provider", "response_class").distinct()) == [("-", "customer")]
-
+    issuers = {a: "bank_a", b.lower(): "bank_b"}
+    cards = [*issuers, other, a[:-1], a[:32], f"{a[:-2]}zz", "AB" * 16, "", None]
+    classes = {"00": "approved", "51": "customer", "96": "bank"}
 
-def test_estimates_are_close_to_exact_counts(spark, larger_sample_dir):
+    draw = Awkward(5)
+    records = [
+        draw.wallet_records(n) | {"card_no_encrypted": draw.choice(cards)} for n in range(900)
+    ]
+    sources.add("wallet_records", *records, *records[:90])
+    latest = {row["order_no"]: row for row in sorted(records, key=lambda row: row["update_time"])}
+    amounts = defaultdict(list)
+    for row in latest.values():
+        if row["record_type"] in ("card_topup", "cash_to_card"):
+            day = (row["create_time"] + timedelta(hours=1)).date()
+            channel = row["provider"] or "-", issuers.get(row["card_no_encrypted"], "-")
+            outcome = row["order_status"], classes.get(row["response_code"], "other")
+            amounts[day, *channel, *outcome].append(row["amount"])
+
+    expected = [(*group, len(paid), sum(paid)) for group, paid in amounts.items()]
+    assert {row[2] for row in expected} == {"bank_a", "bank_b", "-"}
+    assert_same_rows(card_channel_outcomes(spark, sources.dir, card_key=key).collect(), expected)
+
+
+@pytest.mark.parametrize("tables", ["awkward_dir", "larger_sample_dir"])
+def test_estimates_are_close_to_exact_counts(spark, request, tables):
+    source_dir = request.getfixturevalue(tables)
     exact = """
         SELECT (create_time + INTERVAL 1 HOUR)::DATE + later::INT AS dt, kind, days,
                count(DISTINCT originator_id)
@@ -51,11 +65,9 @@ def test_estimates_are_close_to_exact_counts(spark, larger_sample_dir):
         WHERE originator_id IS NOT NULL AND dt <= DATE '2025-01-15'
         GROUP BY ALL
     """
-    with duckdb_over(larger_sample_dir) as connection:
+    with duckdb_over(source_dir) as connection:
         counts = {row[:3]: row[3] for row in connection.sql(exact).fetchall()}
-    estimates = {
-        row[:3]: row[3] for row in rows(active_users_approximate(spark, larger_sample_dir))
-    }
+    estimates = {row[:3]: row[3] for row in rows(active_users_approximate(spark, source_dir))}
     assert estimates.keys() == counts.keys()
     assert all(abs(estimates[key] - count) <= max(1, 0.03 * count) for key, count in counts.items())
 
@@ -161,6 +173,11 @@ class TestOverview:
                 ["city_id", "serv_type"],
                 {"gmv": "gmv", "passenger_subsidy": "subsidy", "commission": "commission"},
             ),
+            (
+                "order_funnel_cube",
+                ["city_id", "serv_type"],
+                {f"{stage}_orders": stage for stage in ("broadcast", "shown", "accepted", "paid")},
+            ),
             ("city_weather_daily", ["city_id"], {"weather": "weather", "wet_orders": "wet_orders"}),
             (
                 "operations_report_daily",
@@ -171,11 +188,11 @@ class TestOverview:
     )
     def test_figures_agree(self, overview, awkward_dir, report, key, columns):
         listed = ", ".join(["dt", *key, *columns.values()])
-        sql = f"SELECT {listed} FROM ({sql_definition(all_jobs()[report])})"
         with duckdb_over(awkward_dir) as connection:
-            expected = connection.sql(
-                f"{sql} WHERE dt BETWEEN '2024-11-25' AND '2025-01-15'"
-            ).fetchall()
+            detailed = connection.sql(sql_definition(all_jobs()[report]))
+            if "driver_serv_type" in detailed.columns:
+                detailed = detailed.filter("driver_serv_type = -10000")
+            expected = detailed.select(listed).fetchall()
         level = overview.where("city_id <> -10000 OR country_code = 'ALL'")
         if "serv_type" not in key:
             level = level.where("serv_type = -10000")

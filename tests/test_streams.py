@@ -1,5 +1,6 @@
 """Streams across restarts, with revised, late and repeated rows."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -22,6 +23,15 @@ def test_a_single_file_is_read_in_several_batches(spark, sample_dir, warehouse_d
     assert all(sizes)
 
 
+def test_a_replaced_file_is_read_again(spark, sources, tmp_path, warehouse_dir):
+    for users in (1, 2):
+        sources.add("app_uploads", upload(str(users), utc(1)))
+        delivered = pq.read_table(f"{sources.dir}/app_uploads.parquet")
+        pq.write_table(delivered, tmp_path / "app_uploads.parquet")
+        counts = streams.stream_active_users_5min(spark, str(tmp_path), warehouse_dir)
+        assert rows(counts, "active_users") == [(users,), (users,)]
+
+
 def test_a_new_version_is_withdrawn_from_the_old_buckets(spark, sources, warehouse_dir):
     def metrics():
         table = streams.stream_order_metrics_10min(spark, sources.dir, warehouse_dir)
