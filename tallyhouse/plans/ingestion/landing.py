@@ -76,6 +76,15 @@ def audit_landing(warehouse: Warehouse) -> DataFrame:
         return warehouse.publish_whole("audit/landing_totals", totals)
 
 
+def take_deliveries(warehouse: Warehouse, lines: DataFrame, *late_lines: DataFrame) -> DataFrame:
+    """Land whole hours and any late additions to them, merge their files and audit the result."""
+    land_hours(warehouse, lines)
+    for late in late_lines:
+        land_hours(warehouse, late, late=True)
+    merge_landed_files(warehouse)
+    return audit_landing(warehouse)
+
+
 def read_history(
     warehouse: Warehouse, first_hour: datetime | None = None, last_hour: datetime | None = None
 ) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.functions.columns import named
 from tallyhouse.functions.days import DayRange
 from tallyhouse.operators.quality import day_verdicts
 from tallyhouse.plans.warehouse import Warehouse
@@ -23,15 +24,25 @@ def publish_passing_days(
 
     The rows are staged apart from the target and checked there. A day that is ``empty`` or has
     ``duplicates`` of ``key`` keeps its older version and blocks no other. The ``published`` days
-    are marked ready last.
+    are marked ready last. Each verdict also says what a reader of the target now finds.
     """
     with staged(rows.where(days.has_date())) as candidate:
         verdicts = materialise(day_verdicts(candidate, key, days))
         passed = days_in(verdicts.where("verdict = 'ok'"))
         target.overwrite(candidate.where(dated(passed)))
     target.mark_days_ready(passed)
-    outcomes = verdicts.replace("ok", "published", "verdict")
-    return outcomes.withColumnRenamed("row_count", "staged_rows")
+
+    readable = target.read_days(rows.schema, days).groupBy("dt").count()
+    return verdicts.join(readable, "dt", "left").select(
+        "dt",
+        *named(
+            staged_rows="row_count",
+            duplicate_keys="duplicate_keys",
+            verdict="if(verdict = 'ok', 'published', verdict)",
+            readable_rows="coalesce(count, 0)",
+            ready=dated(target.ready_days()),
+        ),
+    )
 
 
 def report_storage(warehouse: Warehouse, measured_dir: str) -> DataFrame:

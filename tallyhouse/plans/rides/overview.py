@@ -146,7 +146,9 @@ def global_operations_overview(
     readings = city_readings(layers.messages(warehouse, "weather_reading", days), cities)
     adjustments = layers.messages(warehouse, "driver_adjustment", days, distinct=True)
 
-    with staged(layers.ride_orders(warehouse, days.and_before())) as history:
+    all_orders = layers.ride_orders(warehouse, days.and_before())
+    figures = [name for name, data_type in all_orders.dtypes if data_type != "string"]
+    with staged(all_orders.select(*figures)) as history:
         orders = history.where(compared.has_date())
         market_sums = stitch(
             MARKET_DAY,

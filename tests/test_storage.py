@@ -58,7 +58,11 @@ class TestPublishing:
         target.overwrite(frame(DAILY, (0, jan(1)), (0, jan(2)), (0, jan(3))))
         new = frame(DAILY, (1, jan(1)), (2, jan(2)), (2, jan(2)), (4, jan(4)))
         verdicts = publish_passing_days(target, new, ["k"], DayRange(jan(1), jan(3)))
-        assert [row[-1] for row in rows(verdicts)] == ["published", "duplicates", "empty"]
+        assert rows(verdicts) == [
+            (jan(1), 1, 0, "published", 1, True),
+            (jan(2), 2, 1, "duplicates", 1, False),
+            (jan(3), 0, 0, "empty", 1, False),
+        ]
         assert rows(target.read(new.schema)) == [(0, jan(2)), (0, jan(3)), (1, jan(1))]
         assert target.ready_days() == {jan(1)}
 
