@@ -14,10 +14,13 @@ from tallyhouse.operators.series import run_id
 
 @dataclass(frozen=True)
 class Band:
-    """The healthy range as multiples of the baseline, and the breach in a row that escalates."""
+    """The healthy range as multiples of the baseline, and the breach in a row that escalates.
 
-    low: Decimal = Decimal("0.5")
-    high: Decimal = Decimal("1.5")
+    A bound of ``None`` leaves that side unwatched.
+    """
+
+    low: Decimal | None = Decimal("0.5")
+    high: Decimal | None = Decimal("1.5")
     escalate_from: int = 4
 
 

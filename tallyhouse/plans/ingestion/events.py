@@ -46,9 +46,8 @@ def client_event_detail_hourly(
     table = warehouse.table("clean/client_events", HOURLY, format="orc")
     table.overwrite(direct, on_days(days))
     table.append(event_details(relayed, "relayed"))
-    hours = table.partitions(on_days(days))
-    table.mark_ready(hours)
-    return table.read(direct.schema).where(days.has_date())
+    table.mark_ready(table.partitions(on_days(days)))
+    return table.read_days(direct.schema, days)
 
 
 def plain_businesses(documents: DataFrame) -> DataFrame:

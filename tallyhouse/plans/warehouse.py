@@ -14,7 +14,7 @@ from tallyhouse.functions.clock import GRAINS
 from tallyhouse.functions.days import ALL_DAYS, DayRange
 from tallyhouse.operators.quality import key_statistics
 from tallyhouse.plans.schemas import SOURCE_TABLES
-from tallyhouse.sources.filesystem import ScratchFolder
+from tallyhouse.sources.filesystem import FileSystem, ScratchFolder, staged
 from tallyhouse.sources.formats import csv_folder
 from tallyhouse.sources.jdbc import Database
 from tallyhouse.sources.snapshots import Snapshots
@@ -41,8 +41,9 @@ class Warehouse:
 
     @cached_property
     def root(self) -> str:
-        """Folder of the derived tables."""
-        return self._root or ScratchFolder(self.spark).path
+        """Full address of the folder of the derived tables."""
+        folder = self._root or ScratchFolder(self.spark).path
+        return FileSystem(self.spark, folder).qualified(folder)
 
     @property
     def is_kept(self) -> bool:
@@ -85,8 +86,7 @@ class Warehouse:
         """
         table, day = self.table(name, partition_by), partition_by[-1]
         table.overwrite(rows.where(days.has_date(day)), on_days(days, day))
-        written = None if days == ALL_DAYS else table.partitions(on_days(days, day))
-        return table.read(rows.schema, written)
+        return table.read_days(rows.schema, days, day)
 
     def publish_checked(
         self,
@@ -97,13 +97,25 @@ class Warehouse:
         partition_by: Sequence[str] = ("dt",),
         allow_empty: bool = True,
     ) -> DataFrame:
-        """:meth:`publish`, check that ``key`` is unique in what was stored, and mark it ready."""
-        stored = self.publish(name, rows, days, partition_by)
-        found = key_statistics(stored, key).first()
-        if found.duplicate_keys:
-            raise CheckFailed(f"{name} has {found.duplicate_keys} repeated values of {key}")
-        if not (found.total_rows or allow_empty):
-            raise CheckFailed(f"{name} is empty")
+        """:meth:`publish` with a check that ``key`` is unique, and a ready mark once it has passed.
+
+        Rows that would replace stored ones are staged and checked first, so that a failed check
+        leaves the older version in place.
+        """
+
+        def check(candidate: DataFrame) -> DataFrame:
+            found = key_statistics(candidate, key).first()
+            if found.duplicate_keys:
+                raise CheckFailed(f"{name} has {found.duplicate_keys} repeated values of {key}")
+            if not (found.total_rows or allow_empty):
+                raise CheckFailed(f"{name} is empty")
+            return candidate
+
+        if self.table(name, partition_by).partitions(on_days(days, partition_by[-1])):
+            with staged(rows.where(days.has_date(partition_by[-1]))) as replacement:
+                stored = self.publish(name, check(replacement), days, partition_by)
+        else:
+            stored = check(self.publish(name, rows, days, partition_by))
         self.mark_ready(name, days, partition_by)
         return stored
 

@@ -30,6 +30,10 @@ class FileSystem:
         is_mounted = self._hadoop.getUri().getScheme() == "file"
         return session_settings(self._spark, _DIRECT_LISTING if is_mounted else {})
 
+    def qualified(self, path: str) -> str:
+        """``path`` as an absolute address with its scheme, as the catalog needs it."""
+        return self._hadoop.makeQualified(self._path(path)).toString()
+
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at ``path``."""
         return self._hadoop.exists(self._path(path))

@@ -33,7 +33,7 @@ def upsert(
         return table.read(as_new_rows.schema)
 
     with staged(updates) as fresh:
-        stored = table.read(as_new_rows.schema).where(dated(days_in(fresh)))
+        stored = table.read_days(as_new_rows.schema, days_in(fresh))
         old = stored.withColumn("_present", F.lit(True)).alias("old")
         new = fresh.withColumn("_present", F.lit(True)).alias("new")
         matched = old.join(new, [F.expr(f"old.{key} <=> new.{key}") for key in keys], "full")

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.functions.days import ALL_DAYS
 from tallyhouse.session import session_settings
 from tallyhouse.sources.filesystem import FileSystem, staged
 
@@ -91,9 +92,11 @@ class Table:
         with self.files.listing():
             return reader.load(folders, self.format).select(*schema.names)
 
-    def read_days(self, schema: StructType, days: Container[date]) -> DataFrame:
+    def read_days(self, schema: StructType, days: Container[date], column: str = "dt") -> DataFrame:
         """The stored rows of ``days``, without listing the files of any other day."""
-        return self.read(schema, self.partitions(on_days(days)))
+        if days == ALL_DAYS:
+            return self.read(schema)
+        return self.read(schema, self.partitions(on_days(days, column)))
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` beside the stored ones."""

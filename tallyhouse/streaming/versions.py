@@ -44,9 +44,12 @@ def latest_versions(
         created = F.timestamp_seconds(as_column(expiry.created))
         stream = stream.withColumn("_created", created).withWatermark("_created", expiry.after)
         grouping.append("_created")
-    each_bucket = stream.withColumn("_bucket", F.explode(F.array_distinct(F.array(*buckets))))
-    state = each_bucket.groupBy(*grouping).agg(
-        F.max(ranked).alias("latest"), F.collect_set("_bucket").alias("buckets")
+    reached = F.array_except(F.array(*buckets), F.array(F.lit(None)))
+    state = (
+        stream.select(*grouping, ranked.alias("ranked"), reached.alias("reached"))
+        .withColumn("bucket", F.explode_outer("reached"))
+        .groupBy(*grouping)
+        .agg(F.max("ranked").alias("latest"), F.collect_set("bucket").alias("buckets"))
     )
     latest = state.select(key, "latest.version", "latest.row.*", "buckets")
     return latest.withColumn("bucket_start", F.explode("buckets")).drop("buckets")

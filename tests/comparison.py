@@ -36,8 +36,10 @@ def rows(frame: DataFrame, *columns: str) -> list[tuple]:
 
 
 def data_files(folder: str) -> set[Path]:
-    """The data files below ``folder``. A rewritten file has a new name."""
-    return set(Path(folder).rglob("part-*"))
+    """The data files below ``folder``, which must have some. A rewritten file has a new name."""
+    files = set(Path(folder.removeprefix("file:")).rglob("part-*"))
+    assert files, f"no data files in {folder}"
+    return files
 
 
 def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:

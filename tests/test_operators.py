@@ -253,3 +253,5 @@ class TestAlerts:
             ("low", 1, 1), ("high", 2, 1), ("low", 3, 1), ("low", 4, 2), ("low", 5, 2),
             ("high", 1, 1),
         ]
+        rises = alerts.band_breaches(series_of_counts, "metric", 600, alerts.Band(low=None))
+        assert rows(rises, "direction", "run_length") == [("high", 1), ("high", 1)]

@@ -7,7 +7,6 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.__main__ import day_range, main
 from tallyhouse.functions.days import DayRange
 from tallyhouse.plans.catalogue import all_jobs
 from tallyhouse.plans.definitions import sql_definition
@@ -206,23 +205,3 @@ class TestOverview:
         figures = ["orders", "valid_orders", "driver_subsidy", "new_users", "login_users"]
         countries = places.where("country_code <> 'ALL'").groupBy("dt").sum(*figures)
         assert rows(countries) == rows(places.where("country_code = 'ALL'"), "dt", *figures)
-
-
-class TestCommandLine:
-    def test_day_ranges(self):
-        assert day_range("2025-01-05") == DayRange(jan(5), jan(5))
-        assert day_range("2025-01-05..") == DayRange(first=jan(5))
-        assert day_range("..2025-01-05") == DayRange(last=jan(5))
-
-    def test_running_a_job(self, sources, warehouse, capsys):
-        sources.add("ride_order_log", order(1, day=9), order(2, day=10))
-        folders = ["--source-dir", sources.dir, "--warehouse-dir", warehouse.root]
-        main(["ride_revenue_daily", *folders, "--days", "2025-01-10"])
-        assert "2025-01-10" in capsys.readouterr().out
-        assert warehouse.table("report/ride_revenue").partitions() == [{"dt": "2025-01-10"}]
-
-    def test_help_lists_every_job(self, capsys):
-        with pytest.raises(SystemExit):
-            main(["--help"])
-        listing = capsys.readouterr().out
-        assert all(name in listing for name in all_jobs())

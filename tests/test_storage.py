@@ -1,7 +1,9 @@
 """Stored tables: reruns, failures, ready marks, upserts, formats and the catalog."""
 
+import os
 from dataclasses import replace
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.days import ALL_DAYS, DayRange
 from tallyhouse.plans.ingestion.databases import load_export
 from tallyhouse.plans.quality.storage import publish_passing_days, report_storage
-from tallyhouse.plans.warehouse import CheckFailed
+from tallyhouse.plans.warehouse import CheckFailed, Warehouse
 from tallyhouse.sources import filesystem, formats
 from tallyhouse.sources.housekeeping import merge_small_files
 from tallyhouse.sources.serving import replace_changed_days, retain_recent, upsert
@@ -41,12 +43,19 @@ class TestPublishing:
             warehouse.publish_whole("t", failing, partition_by)
         assert rows(stored) == rows(old)
 
-    def test_marks_follow_checks_and_go_with_their_rows(self, warehouse, frame):
+    def test_a_failed_check_keeps_the_older_version_and_marks_nothing_new(self, warehouse, frame):
+        table, good = warehouse.table("t"), frame(DAILY, (1, jan(1)))
+        warehouse.publish_checked("t", good, ALL_DAYS, ["k"])
+        for day in (jan(1), jan(2)):
+            doubled = frame(DAILY, (2, day), (2, day))
+            with pytest.raises(CheckFailed, match="1 repeated"):
+                warehouse.publish_checked("t", doubled, DayRange.ending(day), ["k"])
+        assert table.ready_days() == {jan(1)}
+        assert rows(table.read_days(good.schema, {jan(1)})) == rows(good)
+
+    def test_replacing_a_day_withdraws_its_mark(self, warehouse, frame):
         warehouse.publish_checked("t", frame(DAILY, (1, jan(1)), (2, jan(2))), ALL_DAYS, ["k"])
-        assert warehouse.table("t").ready_days() == {jan(1), jan(2)}
-        doubled = frame(DAILY, (2, jan(2)), (2, jan(2)))
-        with pytest.raises(CheckFailed, match="1 repeated"):
-            warehouse.publish_checked("t", doubled, DayRange.ending(jan(2)), ["k"])
+        warehouse.table("t").overwrite(frame(DAILY, (3, jan(2))))
         assert warehouse.table("t").ready_days() == {jan(1)}
 
     def test_an_empty_table_can_be_refused(self, warehouse, frame):
@@ -129,6 +138,12 @@ class TestScratchSpace:
         assert not file.parents[1].exists()
         assert file.parents[2].exists()
 
+    def test_a_cluster_must_name_a_shared_folder(self):
+        cluster = Mock(conf={"spark.master": "yarn"})
+        cluster.sparkContext.getCheckpointDir.return_value = None
+        with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+            filesystem.ScratchFolder(cluster)
+
 
 TRICKY_TEXTS = [None, "", " ", '"', '""', "\\N", "\\", "#", "a,b", "\r", "\r\n", '"\x00', "\x01"]
 texts = st.lists(st.text(st.sampled_from('a é😀"\\,#\t\r\n\x00\x01\u2028'), max_size=6), min_size=40)
@@ -177,6 +192,10 @@ class TestSchemaChanges:
         table = load_export(warehouse, "t", frame("id int", (2,)), jan(2))
         assert rows(table) == [(1, 7, jan(1)), (2, None, jan(2))]
 
+    def test_a_relative_folder_is_registered_where_it_lies(self, spark, warehouse_dir, frame):
+        warehouse = Warehouse(spark, "unused", os.path.relpath(warehouse_dir))
+        assert rows(load_export(warehouse, "t", frame("id int", (1,)), jan(1))) == [(1, jan(1))]
+
     def test_a_changed_type_stops_the_load(self, warehouse, frame):
         load_export(warehouse, "t", frame("id int", (1,)), jan(1))
         before = data_files(warehouse.root)
