@@ -1,4 +1,4 @@
-"""How the apps are used: the booking funnel, adverts, versions, logins and last visits."""
+"""How the apps are used: the booking funnel, adverts and versions."""
 
 from datetime import date
 
@@ -8,14 +8,10 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.clock import client_second, epoch_day
 from tallyhouse.functions.columns import UNKNOWN, decode, named, or_default, total
 from tallyhouse.functions.days import ALL_DAYS, DayRange
-from tallyhouse.functions.text import id_from_text
-from tallyhouse.operators.activity import active_spans, open_spans_per_day
-from tallyhouse.operators.cubes import ALL, cube, distinct_cube
+from tallyhouse.operators.cubes import ALL, distinct_cube
 from tallyhouse.operators.funnels import ordered_steps
-from tallyhouse.operators.joins import stack
-from tallyhouse.operators.merging import accumulate, latest_value
 from tallyhouse.plans import layers
-from tallyhouse.plans.settings import ACTIVITY_WINDOWS, REPORTING_DAYS, RUN_DAY, last_day_of
+from tallyhouse.plans.settings import ACTIVITY_WINDOWS, RUN_DAY
 from tallyhouse.plans.warehouse import Warehouse
 
 # The passenger app's events on the way from opening it to paying, and their step numbers.
@@ -126,112 +122,3 @@ def app_version_adoption(
     """Show which app versions are still in use, to decide when support for one can end."""
     uploads = layers.uploads(Warehouse(spark, source_dir), DayRange(last=run_day))
     return version_adoption(uploads, run_day)
-
-
-def login_days(warehouse: Warehouse, days: DayRange) -> DataFrame:
-    """The distinct days on which each numeric ``user_id`` logged in."""
-    senders = layers.senders_of(warehouse, "login", days)
-    return senders.select(id_from_text("user_id").alias("user_id"), "dt").distinct().dropna()
-
-
-def login_metrics(logins: DataFrame, users: DataFrame, days: DayRange) -> DataFrame:
-    """One row per day, role and metric: rolling distinct login users, and registered users."""
-    metric_of_window = {n: f"login_users_{n}d" for n in ACTIVITY_WINDOWS}
-    registered = "registered_users"
-    known = logins.join(users.select("user_id", "user_role"), "user_id")
-    spans = stack(
-        active_spans(known, "user_id", ACTIVITY_WINDOWS).withColumn(
-            "metric", decode("window_days", metric_of_window)
-        ),
-        users.select("user_role", *named(metric=F.lit(registered), since="register_dt")),
-    )
-    each_metric = F.explode(F.lit([*metric_of_window.values(), registered]))
-    series = users.select("user_role").distinct().withColumn("metric", each_metric)
-    per_role = open_spans_per_day(spans, series, days, "users")
-    totalled = cube(per_role, ["dt", "metric"], {"user_role": ALL}, {"metric_value": "sum(users)"})
-    return totalled.select("dt", "user_role", "metric", "metric_value")
-
-
-def login_metric_rows(
-    spark: SparkSession,
-    source_dir: str,
-    warehouse_dir: str | None = None,
-    days: DayRange = REPORTING_DAYS,
-) -> DataFrame:
-    """Report daily, weekly and monthly login users per role, one row per metric."""
-    warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    needed = days.widen(before=max(ACTIVITY_WINDOWS) - 1)
-    logins = warehouse.publish_as_of("summary/login_days", login_days(warehouse, needed), days.last)
-    metrics = login_metrics(logins, layers.users(warehouse), days)
-    return warehouse.publish("report/login_metrics", metrics, days)
-
-
-def visit_summary(logins: DataFrame) -> DataFrame:
-    """Each user's last visit, and the last device and version that any visit reported."""
-    visits = logins.withColumn("second", client_second("event_time"))
-    return (
-        visits.where("user_id <> '' AND second IS NOT NULL")
-        .groupBy("user_id")
-        .agg(
-            *named(
-                last_visit="max(second)",
-                device=latest_value("device_id", at="second", where="device_id <> ''"),
-                version=latest_value("app_version", at="second", where="app_version <> ''"),
-            )
-        )
-    )
-
-
-def merge_visits(previous: DataFrame, delta: DataFrame) -> DataFrame:
-    """The newer value of each column, so that a late upload cannot set a user back."""
-    newest = dict.fromkeys(["last_visit", "device", "version"], "max")
-    return accumulate(previous, delta, ["user_id"], newest)
-
-
-def user_last_visit_snapshot(
-    spark: SparkSession,
-    source_dir: str,
-    warehouse_dir: str | None = None,
-    run_day: date | None = None,
-) -> DataFrame:
-    """Roll each user's last visit, device and app version forward with the newest logins.
-
-    Without ``run_day``, the snapshot is brought up to the last day with an upload.
-    """
-    warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    snapshot = warehouse.snapshots("summary/last_visits").roll_to(
-        run_day or last_day_of(layers.uploads(warehouse), F.col("dt")),
-        summarise=lambda days: visit_summary(layers.app_events(warehouse, "login", days=days)),
-        merge=merge_visits,
-    )
-    values = named(device_id="device.value", app_version="version.value")
-    return snapshot.select("user_id", "last_visit", *values)
-
-
-def device_sightings(uploads: DataFrame) -> DataFrame:
-    """When each device was first and last heard from, and who was last signed in on it."""
-    devices = uploads.select("received_at", "common.*").where("device_id <> ''")
-    return devices.groupBy("device_id").agg(
-        *named(
-            first_seen="min(received_at)",
-            last_seen="max(received_at)",
-            user=latest_value("user_id", at="received_at", where="user_id <> ''"),
-        )
-    )
-
-
-def device_last_seen_snapshot(
-    spark: SparkSession,
-    source_dir: str,
-    warehouse_dir: str | None = None,
-    run_day: date = RUN_DAY,
-) -> DataFrame:
-    """Roll the register of devices forward, which tells a new device from a returning one."""
-    warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    combine = {"first_seen": "min", "last_seen": "max", "user": "max"}
-    snapshot = warehouse.snapshots("summary/devices").roll_to(
-        run_day,
-        summarise=lambda days: device_sightings(layers.uploads(warehouse, days)),
-        merge=lambda previous, delta: accumulate(previous, delta, ["device_id"], combine),
-    )
-    return snapshot.withColumn("last_user_id", snapshot["user.value"]).drop("user")

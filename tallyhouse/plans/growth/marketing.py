@@ -13,7 +13,7 @@ from tallyhouse.functions.text import id_from_text
 from tallyhouse.operators.joins import enrich
 from tallyhouse.operators.nested import parse_json
 from tallyhouse.plans import layers
-from tallyhouse.plans.growth.app_usage import login_days
+from tallyhouse.plans.growth.logins import login_days
 from tallyhouse.plans.settings import RUN_DAY
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.sources.filesystem import materialise

@@ -13,7 +13,7 @@ from tallyhouse.operators.joins import stack
 from tallyhouse.operators.nested import strict_json
 from tallyhouse.operators.series import so_far
 from tallyhouse.plans import layers
-from tallyhouse.plans.live.streams import ALL_CITIES, ALL_SERVICES
+from tallyhouse.plans.live.orders import ALL_CITIES, ALL_SERVICES
 from tallyhouse.plans.settings import REPORTING_DAYS
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.sources.serving import upsert

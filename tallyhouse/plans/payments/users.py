@@ -1,125 +1,22 @@
-"""Wallet users: their first payment, whether they return, their profile and how many are active."""
+"""Wallet users: their profiles, and how many are registered and active."""
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.clock import local_day
 from tallyhouse.functions.columns import named, or_unknown, ratio
-from tallyhouse.functions.days import ALL_DAYS, DayRange
+from tallyhouse.functions.days import DayRange
 from tallyhouse.operators.activity import daily_sketches, rolling_estimates, window_totals
 from tallyhouse.operators.cubes import ALL, ALL_IDS, additive_cube, cube
-from tallyhouse.operators.joins import stack
-from tallyhouse.operators.merging import first_sightings
-from tallyhouse.operators.ordering import last_per_key
 from tallyhouse.plans import layers
+from tallyhouse.plans.payments.legs import user_legs
 from tallyhouse.plans.settings import ACTIVITY_WINDOWS, RUN_DAY, UP_TO_RUN_DAY
 from tallyhouse.plans.warehouse import Warehouse
-from tallyhouse.sources.table import on_days
 
-# The record types in which the other side is a party to the payment, not merely its payee.
-TWO_SIDED = "record_type IN ('transfer', 'cash_in', 'cash_out')"
-
-LEG_DETAILS = ["side", "order_no", "create_time", "update_time", "record_type", "amount"]
-
-LARGE_FIRST_AMOUNT = 10_000
 UNVERIFIED = -1
 
-# Days after a user's first payment, first and last included, that each repurchase count covers.
-REPURCHASE_WINDOWS = {
-    "users_0": (0, 0),
-    "users_1": (1, 1),
-    "users_7": (1, 7),
-    "users_15": (1, 15),
-    "users_30": (1, 30),
-}
-
-
-def user_legs(payments: DataFrame, affiliate_counts: str = TWO_SIDED) -> DataFrame:
-    """One row per payment and participating ``user_id``, with their ``side``.
-
-    Merchants have no legs, and a transfer to oneself has two.
-    """
-    sides = named(
-        originator="if(originator_type = 'USER', originator_id, NULL)",
-        affiliate=f"if(affiliate_type = 'USER' AND {affiliate_counts}, affiliate_id, NULL)",
-    )
-    legs = payments.select("*", *sides).unpivot(
-        payments.columns, ["originator", "affiliate"], "side", "user_id"
-    )
-    return legs.where("user_id IS NOT NULL")
-
-
-def record_first_legs(warehouse: Warehouse, legs: DataFrame, days: DayRange) -> DataFrame:
-    """Add the users who first appear in the legs loaded on ``days``; return the whole table.
-
-    A load writes only its own days and compares only with earlier ones. So stored rows are never
-    copied or changed, and a load that stopped can simply be run again.
-    """
-    table = warehouse.table("summary/first_transactions", ["load_dt"])
-    columns = ["user_id", "load_dt", "side", "order_no", "create_time", "record_type", "amount"]
-    schema = legs.select(*columns).schema
-    known = table.read(schema).where(~days.and_after().has_date("load_dt"))
-    order = ["load_dt", "create_time", "order_no", "update_time", "side = 'affiliate'"]
-    newcomers = first_sightings(known, legs.where(days.has_date("load_dt")), ["user_id"], order)
-    table.overwrite(newcomers.select(*columns), on_days(days, "load_dt"))
-    return table.read(schema)
-
-
-def first_transaction_snapshot(
-    spark: SparkSession,
-    source_dir: str,
-    warehouse_dir: str | None = None,
-    days: DayRange = ALL_DAYS,
-) -> DataFrame:
-    """Store the per-user legs exported on ``days``, and record each new user's first one."""
-    warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    exported = warehouse.source("wallet_records").where(days.has_timestamp("update_time"))
-    load_dt = local_day("update_time").alias("load_dt")
-    legs = user_legs(exported).select("user_id", *LEG_DETAILS, load_dt)
-    stored = warehouse.publish("clean/user_legs", legs, days, ["load_dt"])
-    return record_first_legs(warehouse, stored, days)
-
-
-def repurchases(legs: DataFrame) -> DataFrame:
-    """Users who paid again within each window, by their first payment and the later scenario."""
-    is_large = f"amount >= {LARGE_FIRST_AMOUNT}"
-    first_leg = f"min(struct(create_time, order_no, dt, scenario, {is_large} AS large))"
-    daily = (
-        legs.withColumn("scenario", or_unknown("scenario"))
-        .groupBy("user_id", "dt", "scenario")
-        .agg(*named(first=first_leg, has_success="bool_or(is_success)"))
-    )
-    horizon = max(last for _, last in REPURCHASE_WINDOWS.values())
-    cohort = {
-        "first_dt": "first.dt",
-        "first_scenario": "first.scenario",
-        "large_first": "first.large",
-    }
-    in_window = {
-        name: f"bool_or(gap BETWEEN {first} AND {last})"
-        for name, (first, last) in REPURCHASE_WINDOWS.items()
-    }
-    return (
-        daily.withColumn("first", F.min("first").over(Window.partitionBy("user_id")))
-        .withColumn("gap", F.datediff("dt", "first.dt"))
-        .where(f"has_success AND gap <= {horizon}")
-        .groupBy("user_id", *named(**cohort), "scenario")
-        .agg(*named(**in_window))
-        .groupBy(*cohort, "scenario")
-        .agg(*(F.count_if(name).alias(name) for name in in_window))
-    )
-
-
-def first_transaction_repurchase(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
-) -> DataFrame:
-    """Show which kinds of first payment turn a new user into a regular one."""
-    warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    report = repurchases(user_legs(layers.transactions(warehouse)))
-    return warehouse.publish_whole("report/repurchases", report)
-
 
 def portraits(users: DataFrame, legs: DataFrame, run_day: date) -> DataFrame:
     """Each user's pace of adoption, and successful payments in five windows up to ``run_day``."""
@@ -203,31 +100,6 @@ def active_users_approximate(
     return estimates.where(days.has_date())
 
 
-def last_payments(legs: DataFrame) -> DataFrame:
-    """Each user's last leg in each scenario."""
-    order = ["create_time", "order_no", "update_time", "side"]
-    return last_per_key(legs, ["user_id", "scenario"], order)
-
-
-def last_transaction_snapshot(
-    spark: SparkSession,
-    source_dir: str,
-    warehouse_dir: str | None = None,
-    run_day: date = RUN_DAY,
-) -> DataFrame:
-    """Roll forward each user's last payment per scenario, in its newest exported version."""
-    warehouse = Warehouse(spark, source_dir, warehouse_dir)
-
-    def exported_on(days: DayRange) -> DataFrame:
-        records = warehouse.source("wallet_records").where(days.has_timestamp("update_time"))
-        legs = user_legs(records.withColumn("scenario", or_unknown("scenario")))
-        return last_payments(legs.select("user_id", "scenario", *LEG_DETAILS, "order_status"))
-
-    return warehouse.snapshots("summary/last_transactions").roll_to(
-        run_day, exported_on, merge=lambda previous, delta: last_payments(stack(previous, delta))
-    )
-
-
 def registrations(users: DataFrame, legs: DataFrame, run_day: date) -> DataFrame:
     """Registered users, and how many of them have ever paid, for all combinations of attributes."""
     first_payments = legs.where("is_success").groupBy("user_id").agg(*named(first_dt="min(dt)"))

@@ -13,7 +13,7 @@ from tallyhouse.plans import layers
 from tallyhouse.plans.drivers.money import ADJUSTMENT_CLASSES
 from tallyhouse.plans.drivers.supply import SUPPLY_MEASURES, with_workload
 from tallyhouse.plans.drivers.work import DRIVER_DAY
-from tallyhouse.plans.growth.app_usage import login_days
+from tallyhouse.plans.growth.logins import login_days
 from tallyhouse.plans.rides.facts import with_validity
 from tallyhouse.plans.rides.passengers import NEW_USER_SUMS, PASSENGER_COUNTS, passenger_days
 from tallyhouse.plans.rides.reports import BASELINE_WEEKS, orders_with_reach, with_revenue

@@ -12,8 +12,8 @@ from tallyhouse.plans.growth.app_usage import user_last_visit_snapshot
 from tallyhouse.plans.ingestion import landing, user_changes
 from tallyhouse.plans.ingestion.events import client_event_detail_hourly
 from tallyhouse.plans.payments.facts import payment_layer_refresh
+from tallyhouse.plans.payments.legs import first_transaction_snapshot
 from tallyhouse.plans.payments.summaries import transaction_period_summary
-from tallyhouse.plans.payments.users import first_transaction_snapshot
 from tallyhouse.plans.rides.backfill import ride_layers, warehouse_backfill_restart
 from tallyhouse.plans.rides.passengers import passenger_lifetime_snapshot
 from tallyhouse.plans.warehouse import Warehouse

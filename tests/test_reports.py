@@ -11,8 +11,8 @@ from tallyhouse.functions.days import DayRange
 from tallyhouse.plans.catalogue import all_jobs
 from tallyhouse.plans.definitions import sql_definition
 from tallyhouse.plans.drivers.work import rank_in_city
+from tallyhouse.plans.payments.cards import card_channel_outcomes
 from tallyhouse.plans.payments.merchants import merchant_target_report
-from tallyhouse.plans.payments.summaries import card_channel_outcomes
 from tallyhouse.plans.payments.users import active_users_approximate
 from tallyhouse.plans.quality.checks import require_volume, volume_drop_check
 from tallyhouse.plans.rides.overview import global_operations_overview

@@ -5,7 +5,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyhouse.plans.definitions import sql_definition
-from tallyhouse.plans.live import streams
+from tallyhouse.plans.live import feeds, orders, payments, presence
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.sources.table import Table
 from tests.builders import epoch, order, payment, upload, utc
@@ -15,11 +15,11 @@ from tests.failures import stopping
 
 def test_a_single_file_is_read_in_several_batches(spark, sample_dir, warehouse_dir):
     warehouse = Warehouse(spark, sample_dir, warehouse_dir)
-    uploads = streams.stored_stream(warehouse, "app_uploads", streams.UPLOAD_COLUMNS)
-    query = streams.active_user_summary(warehouse, uploads).start()
+    uploads = feeds.stored_stream(warehouse, "app_uploads", presence.UPLOAD_COLUMNS)
+    query = presence.active_user_summary(warehouse, uploads).start()
     query.awaitTermination()
     sizes = [batch.numInputRows for batch in query.recentProgress]
-    assert len(sizes) == streams.REPLAY_BATCHES
+    assert len(sizes) == feeds.REPLAY_BATCHES
     assert all(sizes)
 
 
@@ -28,13 +28,13 @@ def test_a_replaced_file_is_read_again(spark, sources, tmp_path, warehouse_dir):
         sources.add("app_uploads", upload(str(users), utc(1)))
         delivered = pq.read_table(f"{sources.dir}/app_uploads.parquet")
         pq.write_table(delivered, tmp_path / "app_uploads.parquet")
-        counts = streams.stream_active_users_5min(spark, str(tmp_path), warehouse_dir)
+        counts = presence.stream_active_users_5min(spark, str(tmp_path), warehouse_dir)
         assert rows(counts, "active_users") == [(users,), (users,)]
 
 
 def test_a_new_version_is_withdrawn_from_the_old_buckets(spark, sources, warehouse_dir):
     def metrics():
-        table = streams.stream_order_metrics_10min(spark, sources.dir, warehouse_dir)
+        table = orders.stream_order_metrics_10min(spark, sources.dir, warehouse_dir)
         return rows(
             table.where("city_id > 0 AND serv_type > 0"), "bucket_start", "city_id", "accepted"
         )
@@ -50,21 +50,21 @@ def test_a_new_version_is_withdrawn_from_the_old_buckets(spark, sources, warehou
 
 def test_an_hour_closes_when_the_next_one_ends(spark, sources, warehouse_dir):
     sources.add("wallet_records", *(payment(name, order_status="PENDING") for name in "ab"))
-    streams.stream_payment_hourly_refresh(spark, sources.dir, warehouse_dir)
+    payments.stream_payment_hourly_refresh(spark, sources.dir, warehouse_dir)
     sources.add(
         "wallet_records",
         payment("a", update_time=utc(10, 13, 59, 59)),
         payment("b", update_time=utc(10, 14), order_status="FAIL"),
     )
-    totals = streams.stream_payment_hourly_refresh(spark, sources.dir, warehouse_dir)
+    totals = payments.stream_payment_hourly_refresh(spark, sources.dir, warehouse_dir)
     assert rows(totals, "order_status", "transactions") == [("PENDING", 1), ("SUCCESS", 1)]
 
 
 def test_old_keys_can_be_forgotten(sources, warehouse):
     for delivery in ([payment("a", day=1), payment("b", day=1)], [payment("c", day=10)]):
         sources.add("wallet_records", *delivery)
-        records = streams.stored_stream(warehouse, "wallet_records", streams.PAYMENT_COLUMNS)
-        summary = streams.payment_summary(warehouse, records, forget_after="3 days")
+        records = feeds.stored_stream(warehouse, "wallet_records", payments.PAYMENT_COLUMNS)
+        summary = payments.payment_summary(warehouse, records, forget_after="3 days")
         query = summary.start()
         query.awaitTermination()
     assert query.lastProgress.stateOperators[0].numRowsTotal == 1
@@ -73,11 +73,11 @@ def test_old_keys_can_be_forgotten(sources, warehouse):
 
 def test_a_late_upload_rewrites_only_its_day(spark, sources, warehouse_dir):
     sources.add("app_uploads", upload("1", utc(1)), upload("1", utc(1, 13)), upload("1", utc(9)))
-    streams.stream_active_users_5min(spark, sources.dir, warehouse_dir)
+    presence.stream_active_users_5min(spark, sources.dir, warehouse_dir)
     newer_day = f"{warehouse_dir}/serving/active_users_5min/dt=2025-01-09"
     before = data_files(newer_day)
     sources.add("app_uploads", upload("1", utc(1)), upload("2", utc(1, 12, 4, 59)))
-    counts = streams.stream_active_users_5min(spark, sources.dir, warehouse_dir)
+    counts = presence.stream_active_users_5min(spark, sources.dir, warehouse_dir)
     assert [row[-1] for row in rows(counts.where("app_name = 'ALL'"))] == [2, 1, 1]
     assert before and data_files(newer_day) == before
 
@@ -89,7 +89,7 @@ def test_a_run_of_breaches_continues_after_a_restart_and_heals(spark, sources, w
 
     def levels_after(*delivery):
         sources.add("wallet_records", *delivery)
-        alerts = streams.stream_alert_escalation(spark, sources.dir, warehouse_dir)
+        alerts = payments.stream_alert_escalation(spark, sources.dir, warehouse_dir)
         return [row[-2:] for row in rows(alerts.where("metric = 'ALL'"))]
 
     last_week = [record for bucket in range(5) for record in paid(1, bucket, 4)]
@@ -99,7 +99,7 @@ def test_a_run_of_breaches_continues_after_a_restart_and_heals(spark, sources, w
 
 
 def test_a_batch_that_stopped_half_way_is_not_counted_twice(spark, awkward_dir, warehouse_dir):
-    job = streams.stream_payment_hourly_refresh
+    job = payments.stream_payment_hourly_refresh
     with stopping(Table, "overwrite", after=1), pytest.raises(StreamingQueryException):
         job(spark, awkward_dir, warehouse_dir)
     assert_matches_sql(job(spark, awkward_dir, warehouse_dir), sql_definition(job), awkward_dir)
