@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.days import ALL_DAYS, DayRange
 from tallyhouse.plans import layers
 from tallyhouse.plans.definitions import sql_definition
-from tallyhouse.plans.growth.app_usage import user_last_visit_snapshot
+from tallyhouse.plans.growth.logins import user_last_visit_snapshot
 from tallyhouse.plans.ingestion import landing, user_changes
 from tallyhouse.plans.ingestion.events import client_event_detail_hourly
 from tallyhouse.plans.payments.facts import payment_layer_refresh
