@@ -5,7 +5,6 @@ byte prefix, the last of its encoding, therefore describes the encodings of all
 those tokens backwards reads one off, and appending a byte adds one entry and changes none.
 """
 
-from array import array
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from functools import cache, lru_cache
@@ -20,15 +19,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.vocabulary import read_pieces
-from tallyhouse.llm.words import lists_of, slices
+from tallyhouse.llm.words import binary_array, binary_parts, lists_of, slices
 
 # The split pattern that goes with the public rank files; no token spans two of its matches.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Under that pattern a match starts here, whatever precedes or follows.
-_FIRM_CUT = r" \S"
+# Under that pattern a blank before anything but white space starts a match, whatever precedes it.
+# These are the bytes with which a white-space character can begin in UTF-8.
+_MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
 _NO_TOKEN = -1
-_REMEMBERED = 1 << 17
+_REMEMBERED_PAIRS = 1 << 18
+# All matches of a batch advance together for this many bytes; the few longer ones go on alone.
+_BYTES_IN_STEP = 32
 
 
 class Merges(NamedTuple):
@@ -47,65 +49,100 @@ def load_merges(path: str) -> Merges:
     so_far = PrefixEncoder(merges, remembered=0)
     for token, piece in enumerate(pieces):
         if len(piece) > 1:
-            parts = tuple(so_far.read_off(so_far.extend(so_far.empty_table(), piece)))
-            if len(parts) != 2:
+            table = so_far.extend([], piece)
+            right = table[-1]
+            left = table[len(piece) - len(pieces[right]) - 1]
+            if pieces[left] + pieces[right] != piece:
                 raise ValueError(f"token {token} of {path} is not a merge of two earlier ones")
-            merges.merged[parts], merges.right_part[token] = token, parts[1]
+            merges.merged[left, right], merges.right_part[token] = token, right
     return merges
 
 
 class PrefixEncoder:
-    """Encodes texts inside one task, remembering a bounded number of words and token pairs."""
+    """Encodes texts inside one task, remembering a bounded number of token pairs."""
 
-    def __init__(self, merges: Merges, remembered: int = _REMEMBERED) -> None:
+    def __init__(self, merges: Merges, remembered: int = _REMEMBERED_PAIRS) -> None:
         self._merges = merges
         self._sizes = [len(piece) for piece in merges.pieces]
-        self._of_byte = {p[0]: token for token, p in enumerate(merges.pieces) if len(p) == 1}
+        singles = {piece[0]: token for token, piece in enumerate(merges.pieces) if len(piece) == 1}
+        self._of_byte = [singles[byte] for byte in range(256)]
         self._split = regex.compile(SPLIT_PATTERN).findall
         self._grown = lru_cache(remembered)(self._grow)
-        self._packed = lru_cache(remembered)(self._pack)
-
-    @staticmethod
-    def empty_table() -> list[int]:
-        """The table of last tokens of no bytes. Entry n will belong to the first n bytes."""
-        return [_NO_TOKEN]
 
     def extend(self, table: list[int], data: bytes) -> list[int]:
-        """Append to ``table`` the last token of each prefix that ends inside ``data``."""
-        sizes, grown, of_byte = self._sizes, self._grown, self._of_byte
+        """Append ``data`` to the bytes whose prefixes have the last tokens in ``table``."""
         for byte in data:
-            token = of_byte[byte]
-            while (longer := grown(table[-sizes[token]], token)) != _NO_TOKEN:
-                token = longer
+            token = longer = self._of_byte[byte]
+            while longer != _NO_TOKEN:
+                token, size = longer, self._sizes[longer]
+                longer = self._grown(table[-size], token) if size <= len(table) else _NO_TOKEN
             table.append(token)
         return table
 
-    def read_off(self, table: list[int]) -> list[int]:
-        """The encoding of all bytes in ``table``."""
-        tokens, end = [], len(table) - 1
-        while end:
-            tokens.append(table[end])
-            end -= self._sizes[table[end]]
-        return tokens[::-1]
-
-    def encode(self, text: str) -> array:
-        """The token ids of ``text``."""
-        return array("i", b"".join(map(self._packed, self._split(text))))
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The token ids of each text. Each different word is split and encoded only once."""
+        offsets, data = binary_parts(texts.fill_null(""))
+        bounds = np.sort(np.concatenate([offsets, _firm_cuts(data)]), kind="stable")
+        words = binary_array(bounds, data).dictionary_encode()
+        spelled = words.dictionary.view(pa.string()).to_numpy(zero_copy_only=False)
+        matches = pa.array(map(self._split, spelled), pa.list_(pa.string()), size=len(spelled))
+        distinct = matches.flatten().dictionary_encode()
+        per_match = self._encode_matches(distinct.dictionary).take(distinct.indices)
+        per_word = _concatenated(per_match, matches.offsets).take(words.indices)
+        return _concatenated(per_word, np.searchsorted(bounds, offsets))
 
     def splice(self, ids: Sequence[int], start: int, length: int, insert: str) -> list[int]:
         """The ids after ``insert`` replaces ``length`` characters from ``start`` of their text.
 
         Only the words that the edit touches are encoded again.
         """
-        text = b"".join(self._merges.pieces[token] for token in ids).decode()
-        start = min(max(start, 0), len(text))
-        end = min(start + max(length, 0), len(text))
-        before = regex.search(_FIRM_CUT, text, regex.REVERSE, endpos=start)
-        after = regex.search(_FIRM_CUT, text, pos=end)
-        left, right = before.start() if before else 0, after.start() if after else len(text)
+        data = b"".join(self._merges.pieces[token] for token in ids)
+        text, start = data.decode(), max(start, 0)
+        start, end = (len(text[:at].encode()) for at in (start, start + max(length, 0)))
+        cuts = _firm_cuts(np.frombuffer(data, np.uint8))
+        left, right = cuts[cuts + 1 < start].max(initial=0), cuts[cuts >= end].min(initial=len(data))
+        middle = pa.array([data[left:start].decode() + insert + data[end:right].decode()])
         token_starts = list(accumulate((self._sizes[token] for token in ids), initial=0))
-        head, tail = (bisect_left(token_starts, len(text[:at].encode())) for at in (left, right))
-        return [*ids[:head], *self.encode(text[left:start] + insert + text[end:right]), *ids[tail:]]
+        head, tail = bisect_left(token_starts, left), bisect_left(token_starts, right)
+        return [*ids[:head], *self.encode(middle)[0].as_py(), *ids[tail:]]
+
+    def _encode_matches(self, matches: pa.Array) -> pa.ListArray:
+        """Read each encoding off backwards from the table of last tokens."""
+        offsets, data = binary_parts(matches)
+        sizes = np.array(self._sizes)
+        table = self._last_tokens(offsets, data, sizes)
+        is_token_end = np.zeros(len(data), bool)
+        start, end = offsets[:-1], offsets[1:]
+        while len(end):
+            is_token_end[end - 1] = True
+            end = end - sizes[table[end - 1]]
+            start, end = start[end > start], end[end > start]
+        token_ends = np.flatnonzero(is_token_end)
+        return lists_of(table[token_ends], np.diff(np.searchsorted(token_ends, offsets)))
+
+    def _last_tokens(self, offsets: np.ndarray, data: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """What :meth:`extend` computes, for many matches at once: one token per byte."""
+        table = np.array(self._of_byte, np.int32)[data]
+        start, end = offsets[:-1], offsets[1:]
+        for done in range(1, _BYTES_IN_STEP):
+            start, end = start[end - start > done], end[end - start > done]
+            growing = start + done
+            while len(growing):
+                token = table[growing]
+                longer = self._grow_all(table[growing - sizes[token]], token)
+                growing, longer = growing[longer != _NO_TOKEN], longer[longer != _NO_TOKEN]
+                table[growing] = longer
+                growing = growing[sizes[longer] <= done]
+        for first, last in zip(start, end):
+            rest = first + _BYTES_IN_STEP
+            table[first:last] = self.extend(table[first:rest].tolist(), data[rest:last].tobytes())
+        return table
+
+    def _grow_all(self, before: np.ndarray, token: np.ndarray) -> np.ndarray:
+        pairs = pa.array(before.astype(np.int64) << 32 | token).dictionary_encode()
+        before, token = np.divmod(pairs.dictionary.to_numpy(), 1 << 32)
+        grown = np.fromiter(map(self._grown, before.tolist(), token.tolist()), np.int32)
+        return grown[pairs.indices.to_numpy()]
 
     def _grow(self, before: int, token: int) -> int:
         """What ``token`` merges into when the bytes before it would alone end in ``before``.
@@ -121,9 +158,6 @@ class PrefixEncoder:
             used_up, before = before, self._merges.right_part[before]
         return grown
 
-    def _pack(self, word: str) -> bytes:
-        return array("i", self.read_off(self.extend(self.empty_table(), word.encode()))).tobytes()
-
 
 def encode(docs: DataFrame, merges: Merges) -> DataFrame:
     """Add ``token_ids``, the encoding of the whole ``text``, in place of any column of that name.
@@ -137,7 +171,7 @@ def encode(docs: DataFrame, merges: Merges) -> DataFrame:
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = PrefixEncoder(merges)
         for texts in batches:
-            yield pa.concat_arrays([_encoded(encoder, texts[part]) for part in slices(texts)])
+            yield pa.concat_arrays([encoder.encode(texts[part]) for part in slices(texts)])
 
     return docs.withColumn("token_ids", token_ids.asNondeterministic()(F.make_valid_utf8("text")))
 
@@ -183,6 +217,12 @@ def apply_edit(
     return encoded.withColumn("token_ids", edited(edit))
 
 
-def _encoded(encoder: PrefixEncoder, texts: pa.Array) -> pa.Array:
-    rows = [encoder.encode(text or "") for text in texts.to_pylist()]
-    return lists_of(np.frombuffer(b"".join(rows), np.int32), np.fromiter(map(len, rows), int))
+def _firm_cuts(data: np.ndarray) -> np.ndarray:
+    """Places where a match of the split pattern is sure to start."""
+    blanks = np.flatnonzero(data[:-1] == ord(" "))
+    return blanks[~_MAY_BEGIN_SPACE[data[blanks + 1]]]
+
+
+def _concatenated(lists: pa.ListArray, bounds: np.ndarray | pa.Array) -> pa.ListArray:
+    """Join the ``lists`` between consecutive ``bounds``."""
+    return pa.ListArray.from_arrays(lists.offsets.take(bounds), lists.values)

@@ -18,7 +18,7 @@ from tallyhouse.llm.tables import words_of
 _DIGITS = 8  # Hexadecimal digits of one sample in a fingerprint.
 
 # A winning value times the text's total weight is exponentially distributed. It exceeds this in one
-# sample of nine million, which is then left as zeros; larger draws need not be worked out.
+# sample of nine million, so larger values are neither worked out nor told apart.
 _HOPELESS = 16.0
 
 
@@ -31,10 +31,10 @@ def fingerprints(
     is unlike all others. Rows with equal keys, null ones too, give one row, in which each word has
     its highest count; a repeated row thus changes nothing. Other columns are ignored.
 
-    Words are counted inside their row and samples are reduced before the only shuffle, which
-    carries one row per document.
+    Words are counted inside their row, and only the winning draws are shuffled.
     """
     draws = _promising_draws(_weighted_terms(docs, keys), samples, seed)
+    draws = draws.groupBy(*_key_names(keys), "sample").agg(F.min("draw").alias("draw"))
     winners = [F.min(F.when(F.col("sample") == n, F.col("draw"))) for n in range(samples)]
     identities = F.transform(
         F.array(*winners),
@@ -68,50 +68,52 @@ def _weighted_terms(docs: DataFrame, keys: Sequence[str]) -> DataFrame:
     words = docs.select(*keys, words_of(F.col("text"))).toDF(*names, "words")
     or_blank = F.when(F.size("words") > 0, F.col("words")).otherwise(F.array(F.lit("")))
     hashed = F.sort_array(F.transform(or_blank, lambda word: F.xxhash64(word)))
-    terms, total = F.col("terms"), F.size("terms")
-    run_ends = F.filter(
-        F.sequence(F.lit(1), total), lambda end: (end == total) | (terms[end - 1] != terms[end])
-    )
-    runs = F.transform(
-        "ends",
-        lambda end, run: F.struct(
-            terms[end - 1].alias("term"),
-            (end - F.coalesce(F.get("ends", run - 1), F.lit(0))).cast("double").alias("weight"),
-        ),
+    terms = F.col("terms")
+    run_ends = F.transform(
+        terms, lambda term, at: F.when(term == F.get(terms, at + 1), 0).otherwise(at + 1)
     )
+    run_starts = F.slice(F.array_prepend("end", 0), 1, F.size("end"))
+    runs = F.arrays_zip(F.array_distinct(terms).alias("term"), run_starts.alias("start"), "end")
     # An inner generator would make the optimiser repeat all of this in a filter for empty lists.
     return (
         words.select(*names, hashed.alias("terms"))
-        .withColumn("ends", run_ends)
-        .select(*names, (_HOPELESS / total).alias("ceiling"), runs.alias("runs"))
-        .select(*names, "ceiling", F.ln("ceiling").alias("log_ceiling"), "runs")
-        .select("*", F.inline_outer("runs"))
-        .drop("runs")
+        .withColumn("end", F.array_remove(run_ends, 0))
+        .select(*names, (_HOPELESS / F.size(terms)).alias("ceiling"), runs.alias("runs"))
+        .select(*names, "ceiling", F.inline_outer("runs"))
+        .withColumn("weight", (F.col("end") - F.col("start")).cast("double"))
     )
 
 
 def _promising_draws(terms: DataFrame, samples: int, seed: int) -> DataFrame:
-    """Each term's draws that can win, packed as value above identity so that ``min`` picks one."""
+    """Each term's draws that can win, packed as value above identity so that ``min`` picks one.
+
+    The sum of two exponential variates is Gamma(2, 1), and the share of one in it is uniform and
+    independent of the sum. Using this twice gives c, r and b from three uniform numbers, in such a
+    way that the first exponential alone is the value of a word that occurs once.
+    """
     generator = random.Random(seed)
     salts = F.lit([generator.getrandbits(63) for _ in range(samples)])
-    weight = F.col("weight")
+    weight, ceiling = F.col("weight"), F.col("ceiling")
     bits = F.xxhash64(F.col("term").bitwiseXOR(F.col("salt")))
-    # A Gamma(2, 1) variate is minus the logarithm of a product of two uniform ones.
-    for_r, for_c = _uniform(bits, 0) * _uniform(bits, 1), _uniform(bits, 2) * _uniform(bits, 3)
-    r, c, b = -F.ln(for_r), -F.ln(for_c), _uniform(F.xxhash64(bits), 0)
-    t = F.when(weight == 1, F.lit(0).cast("long")).otherwise(F.floor(F.ln(weight) / r + b))
-    log_value = F.ln(c) - r * (t - b + 1)
-    # The value is at least c / (weight * exp(r)), which rules most draws out without a logarithm.
-    may_win = (1 - for_c) * for_r < weight * F.col("ceiling")
-    value_bits = F.shiftleft(F.floor((log_value + 64) * (1 << 24)), 32)
-    identity = F.shiftrightunsigned(F.xxhash64(bits, t), 32)
+    first, second, third = _uniform(bits, 32, 32), _uniform(bits, 16, 16), _uniform(bits, 0, 16)
+    once = -F.ln(first)
+    c = -F.ln(first * second)
+    r = -F.ln(once / c * third)
+    r_times_b = -F.ln(third)
+    t = F.when(weight == 1, F.lit(0).cast("long")).otherwise(F.floor((F.ln(weight) + r_times_b) / r))
+    value = F.when(F.col("t") == 0, once).otherwise(once * F.exp(-r * F.col("t")))
+    # A bound on the value that rules most draws out without a logarithm.
+    at_least = (1 - first) * F.when(weight == 1, 1.0).otherwise(third / weight)
+    value_bits = F.floor(F.least(value / ceiling, F.lit(1.0)) * ((1 << 31) - 1))
+    identity = F.shiftrightunsigned(F.xxhash64(bits, "t"), 32)
     return (
         terms.select("*", F.posexplode(salts).alias("sample", "salt"))
-        .where(F.when(may_win, log_value < F.col("log_ceiling")).otherwise(False))
-        .withColumn("draw", value_bits.bitwiseOR(identity))
+        .where(at_least < ceiling)
+        .withColumn("t", t)
+        .withColumn("draw", F.shiftleft(value_bits, 32).bitwiseOR(identity))
     )
 
 
-def _uniform(bits: Column, quarter: int) -> Column:
-    """A number strictly between 0 and 1 from one quarter of 64 random bits."""
-    return (F.shiftrightunsigned(bits, 16 * quarter).bitwiseAND(0xFFFF) + 0.5) * 2.0**-16
+def _uniform(bits: Column, shift: int, width: int) -> Column:
+    """A number strictly between 0 and 1 from ``width`` of 64 random bits."""
+    return (F.shiftrightunsigned(bits, shift).bitwiseAND((1 << width) - 1) + 0.5) * 2.0**-width

@@ -3,9 +3,10 @@
 from collections.abc import Mapping
 
 # Trie nodes that the letters read so far can reach, each with the fewest edits that it takes.
-State = frozenset[tuple[int, int]]
+Reach = frozenset[tuple[int, int]]
 
-_REMEMBERED_STEPS = 200_000
+_DEAD, _START = 0, 1
+_REMEMBERED_STATES = 100_000
 
 
 class FuzzyLexicon:
@@ -22,24 +23,39 @@ class FuzzyLexicon:
         self._terms: dict[int, tuple[str, int]] = {}
         for term, allowed in allowed_edits.items():
             self._insert(term, allowed)
-        self._start = self._with_omissions([(0, 0)])
-        self._steps: dict[tuple[State, str], State] = {}
+        self._forget()
 
     def closest(self, word: str) -> tuple[int, str] | None:
         """The edits to the nearest term that tolerates them, and that term; ties go to the least."""
-        state, steps = self._start, self._steps
-        if len(steps) > _REMEMBERED_STEPS:
-            steps.clear()
+        if len(self._reaches) > _REMEMBERED_STATES:
+            self._forget()
+        state, steps = _START, self._steps
         for letter in word:
-            following = steps.get((state, letter))
+            following = steps[state].get(letter)
             if following is None:
-                following = steps[state, letter] = self._step(state, letter)
-            if not following:
+                following = self._state_of(self._step(self._reaches[state], letter))
+                steps[state][letter] = following
+            if following == _DEAD:
                 return None
             state = following
-        ends = ((edits, *self._terms[node]) for node, edits in state if node in self._terms)
+        reach, terms = self._reaches[state], self._terms
+        ends = ((edits, *terms[node]) for node, edits in reach if node in terms)
         return min(((edits, term) for edits, term, most in ends if edits <= most), default=None)
 
+    def _forget(self) -> None:
+        self._states: dict[Reach, int] = {}
+        self._reaches: list[Reach] = []
+        self._steps: list[dict[str, int]] = []
+        self._state_of(frozenset())
+        self._state_of(self._with_omissions([(0, 0)]))
+
+    def _state_of(self, reach: Reach) -> int:
+        if reach not in self._states:
+            self._states[reach] = len(self._reaches)
+            self._reaches.append(reach)
+            self._steps.append({})
+        return self._states[reach]
+
     def _insert(self, term: str, allowed: int) -> None:
         node = 0
         for letter in term:
@@ -50,10 +66,10 @@ class FuzzyLexicon:
             self._budget[node] = max(self._budget[node], allowed)
         self._terms[node] = term, allowed
 
-    def _step(self, state: State, letter: str) -> State:
+    def _step(self, reach: Reach, letter: str) -> Reach:
         """Read ``letter`` as the next one of a term, in place of it, or as an extra one."""
         moves = []
-        for node, edits in state:
+        for node, edits in reach:
             children = self._children[node]
             if letter in children:
                 moves.append((children[letter], edits))
@@ -61,7 +77,7 @@ class FuzzyLexicon:
                 moves.extend((target, edits + 1) for target in (node, *children.values()))
         return self._with_omissions(moves)
 
-    def _with_omissions(self, moves: list[tuple[int, int]]) -> State:
+    def _with_omissions(self, moves: list[tuple[int, int]]) -> Reach:
         """The affordable ``moves``, and those that go on to skip letters of a term."""
         fewest: dict[int, int] = {}
         while moves:

@@ -216,7 +216,7 @@ def _parcels(windows: np.ndarray, bucket: np.ndarray) -> pa.Table:
     rows = _as_bytes(_pick(windows, np.argsort(bucket, kind="stable")))
     used, sizes = np.unique(bucket, return_counts=True)
     bounds, codec = offsets_of(sizes), pa.Codec("zstd")
-    packed = [codec.compress(rows[a:b].T.tobytes(), True) for a, b in zip(bounds, bounds[1:])]
+    packed = [codec.compress(rows[a:b].T.copy(), True) for a, b in zip(bounds, bounds[1:])]
     return pa.table(
         {"bucket": used.astype(np.int64), "windows": sizes, "parcel": pa.array(packed, pa.binary())}
     )
