@@ -100,7 +100,8 @@ class PrefixEncoder:
         text, start = data.decode(), max(start, 0)
         start, end = (len(text[:at].encode()) for at in (start, start + max(length, 0)))
         cuts = _firm_cuts(np.frombuffer(data, np.uint8))
-        left, right = cuts[cuts + 1 < start].max(initial=0), cuts[cuts >= end].min(initial=len(data))
+        left = cuts[cuts + 1 < start].max(initial=0)
+        right = cuts[cuts >= end].min(initial=len(data))
         middle = pa.array([data[left:start].decode() + insert + data[end:right].decode()])
         token_starts = list(accumulate((self._sizes[token] for token in ids), initial=0))
         head, tail = bisect_left(token_starts, left), bisect_left(token_starts, right)

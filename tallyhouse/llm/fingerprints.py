@@ -100,7 +100,7 @@ def _promising_draws(terms: DataFrame, samples: int, seed: int) -> DataFrame:
     c = -F.ln(first * second)
     r = -F.ln(once / c * third)
     r_times_b = -F.ln(third)
-    t = F.when(weight == 1, F.lit(0).cast("long")).otherwise(F.floor((F.ln(weight) + r_times_b) / r))
+    t = F.when(weight == 1, 0).otherwise(F.floor((F.ln(weight) + r_times_b) / r))
     value = F.when(F.col("t") == 0, once).otherwise(once * F.exp(-r * F.col("t")))
     # A bound on the value that rules most draws out without a logarithm.
     at_least = (1 - first) * F.when(weight == 1, 1.0).otherwise(third / weight)

@@ -1,8 +1,8 @@
 """The corpus operators with production settings, applied to the tables of a source folder.
 
 The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality,
-toxic) and ``embeddings`` (vec_id, embedding), each as ``<table>.parquet``. The reports carry digests
-in place of long texts and token lists, so that two runs can be compared row by row.
+toxic) and ``embeddings`` (vec_id, embedding), each as ``<table>.parquet``. The reports carry
+digests in place of long texts and token lists, so that two runs can be compared row by row.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession

@@ -49,7 +49,8 @@ def violations(value: Column, schema: Schema, exempt: str | None = None, path: s
         extra = F.exists(F.map_keys(fields), lambda name: ~name.isin(*properties))
         broken[f"{path}: additionalProperties"] = extra
 
-    found = [F.array(*(F.when(test, label) for label, test in broken.items())).cast("array<string>")]
+    own = F.array(*(F.when(test, label) for label, test in broken.items()))
+    found = [own.cast("array<string>")]
     for name, inner in properties.items():
         found.append(violations(fields[name], inner, exempt, f"{path}.{name}"))
     if "items" in schema:

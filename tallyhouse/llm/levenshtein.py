@@ -26,7 +26,7 @@ class FuzzyLexicon:
         self._forget()
 
     def closest(self, word: str) -> tuple[int, str] | None:
-        """The edits to the nearest term that tolerates them, and that term; ties go to the least."""
+        """The edits to the nearest term that allows them, and that term; ties go to the least."""
         if len(self._reaches) > _REMEMBERED_STATES:
             self._forget()
         state, steps = _START, self._steps

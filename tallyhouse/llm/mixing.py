@@ -63,7 +63,8 @@ class Targets:
         left = max(1 - sum(shares.values()), 0)
         shares |= {name: left * size / sum(free.values()) for name, size in free.items()}
         shares = {name: share / sum(shares.values()) for name, share in shares.items() if share}
-        limits = [_HEADROOM * self.max_rate * present[name] / share for name, share in shares.items()]
+        usable = _HEADROOM * self.max_rate
+        limits = [usable * present[name] / share for name, share in shares.items()]
         tokens = min([sum(present.values()), *limits]) if self.tokens is None else self.tokens
         return {name: tokens * shares.get(name, 0.0) for name in natural}
 
@@ -88,14 +89,15 @@ def fit_mixture(
 ) -> Mixture:
     """Fit rates for ``docs``, after learning from at most ``max_examples`` of ``labels``.
 
-    ``labels`` has ``doc_id`` and ``domain``: a source, a language or any other class. The result has
-    ``doc_id``, ``n_tokens`` (words of the whole text), ``posteriors``, the likeliest ``domain``
+    ``labels`` has ``doc_id`` and ``domain``: a source, a language or any other class. The result
+    has ``doc_id``, ``n_tokens`` (words of the whole text), ``posteriors``, the likeliest ``domain``
     (ties go to the least name), ``rate``, and ``copies``, a seeded draw whose mean is the rate.
     Descent stops when every total is within ``tolerance`` of its target, or has stopped moving.
 
     Null and empty texts add no tokens; their posteriors are the priors, and they get the rate that
     goes with those. Without any example there is nothing to mix by, and every rate is 1. There is
-    one row per id, as :func:`~tallyhouse.llm.tables.identified` picks it; other columns are ignored.
+    one row per id, as :func:`~tallyhouse.llm.tables.identified` picks it; other columns are
+    ignored.
     """
     docs = identified(docs.select("doc_id", "text"))
     named = labels.select("doc_id", F.col("domain").cast("string").alias("label"))
@@ -108,13 +110,15 @@ def fit_mixture(
         if any(natural.values()):
             start = min(sum(wanted.values()) / sum(natural.values()), targets.max_rate)
             members = members.withColumn("rate", F.lit(float(start)))
-            members = _descend(members, natural, wanted, targets.max_rate, tolerance, max_steps, work)
+            members = _descend(
+                members, natural, wanted, targets.max_rate, tolerance, max_steps, work
+            )
         expected = _expected_tokens(members, domains)
         return Mixture(materialise(_with_draws(members, domains, seed)), natural, wanted, expected)
 
 
 def draw_mixture(docs: DataFrame, mixture: Mixture) -> DataFrame:
-    """Each document's whole row as often as it was drawn, numbered from 1 in the column ``copy``."""
+    """Each document's whole row as often as it was drawn, numbered from 1 in ``copy``."""
     drawn = mixture.rates.select("doc_id", F.col("copies").alias("copy"))
     rows = with_joined(identified(docs), drawn).where("copy > 0")
     return rows.withColumn("copy", F.explode(F.sequence(F.lit(1), "copy")))
@@ -124,7 +128,8 @@ def _features(texts: DataFrame, key: str) -> DataFrame:
     """One row per word, and one with a null ``feature`` for a text without words."""
     word = F.col("word")
     words = texts.select(key, F.explode_outer(words_of(F.col("text"))).alias("word"))
-    return words.select(key, F.when(word.isNotNull(), F.pmod(F.hash(word), FEATURES)).alias("feature"))
+    feature = F.when(word.isNotNull(), F.pmod(F.hash(word), FEATURES))
+    return words.select(key, feature.alias("feature"))
 
 
 def _memberships(
@@ -196,7 +201,7 @@ def _descend(
         if met or stuck:
             break
         misses = [(expected[name] - wanted[name]) / (size or 1) for name, size in natural.items()]
-        gradient = reduce(add, (F.col("shares")[number] * miss for number, miss in enumerate(misses)))
+        gradient = reduce(add, (F.col("shares")[n] * miss for n, miss in enumerate(misses)))
         projected = F.least(F.greatest(F.col("rate") - gradient, F.lit(0.0)), F.lit(max_rate))
         members, before = members.withColumn("rate", projected), expected
         if step % _STEPS_PER_TABLE == 0:

@@ -240,7 +240,7 @@ def _rare_shingle_pairs(sets: DataFrame, least: Fraction, work: Workspace) -> Da
     smaller = smaller.select("shingle", "component_id", "doc_id", "size", "left").toDF(
         "shingle", "other_class", "other_id", "other_size", "other_left"
     )
-    # Whole classes are met first, so that the members of one class are never paired with each other.
+    # Whole classes are met first, so that no two members of one class are ever paired.
     classes = smaller.groupBy("shingle", "other_class").agg(F.min("other_size").alias("least_size"))
     leads = larger.join(classes, "shingle").where(
         (F.col("component_id") != F.col("other_class"))

@@ -70,4 +70,5 @@ def _cut(place: Column, total: int, shards: int) -> dict[str, Column]:
         return F.call_function("div", dividend, F.lit(divisor))
 
     shard = quotient(place * shards, total)
-    return {"shard": shard.cast("int"), "slot": place - quotient(shard * total + shards - 1, shards)}
+    first_place = quotient(shard * total + shards - 1, shards)
+    return {"shard": shard.cast("int"), "slot": place - first_place}

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.json_schema import Schema, canonical_json, violations
 from tallyhouse.operators.ordering import with_position
 
-CALLS = "array<struct<id: string, name: string, arguments: string>>"
+CALL = "struct<id: string, name: string, arguments: string>"
+CALLS = f"array<{CALL}>"
 
 _REFERENCE = r'\{"\$ref":"([^"\\]*)"\}'
 _MESSAGE = ["conversation", "at", "message"]
@@ -46,7 +47,8 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFra
     own_problems = F.flatten(F.transform("tool_calls", lambda call: _call_problems(call, tools)))
     faulty_links = _link_problems(calls, owners, results)
     problems = F.concat(own_problems, "cycles", F.coalesce("link_problems", F.array()))
-    unanswerable = F.when(F.col("owner").isNull(), _about(F.col("call_id"), "result without a call"))
+    stray = _about(F.col("call_id"), "result without a call")
+    unanswerable = F.when(F.col("owner").isNull(), stray)
     placed = (
         _placed(rows.where(~is_result & (F.size("tool_calls") == 0)), F.array())
         .union(_placed(callers.join(faulty_links, _MESSAGE, "left"), problems))
@@ -101,7 +103,7 @@ def _use() -> Column:
 
 
 def _with_ordered_calls(callers: DataFrame) -> DataFrame:
-    """Sort each message's calls by Kahn's algorithm. Those it cannot place go last, as ``cycles``."""
+    """Sort each message's calls by Kahn's algorithm. Any that wait on ``cycles`` go last."""
     calls, everyone = F.col("tool_calls"), F.transform("needs", lambda _, number: number)
 
     def needs(call: Column) -> Column:
@@ -115,10 +117,11 @@ def _with_ordered_calls(callers: DataFrame) -> DataFrame:
         return F.concat(done, F.filter(F.array_except(everyone, done), is_ready))
 
     stuck = F.array_except(everyone, "done")
+    cycles = F.transform(stuck, lambda n: _about(calls[n]["id"], "waits on a cycle"))
     return (
         callers.withColumn("needs", F.transform(calls, needs))
         .withColumn("done", F.aggregate("needs", F.array().cast("array<int>"), place_ready))
-        .withColumn("cycles", F.transform(stuck, lambda n: _about(calls[n]["id"], "waits on a cycle")))
+        .withColumn("cycles", cycles)
         .withColumn("tool_calls", F.transform(F.concat("done", stuck), lambda n: calls[n]))
     )
 
@@ -129,7 +132,8 @@ def _call_problems(call: Column, tools: Mapping[str, Schema]) -> Column:
     def problems(arguments: Column) -> Column:
         found = F.when(arguments.isNull(), F.array(F.lit("malformed arguments")))
         for name, schema in tools.items():
-            found = found.when(call["name"] == name, violations(arguments, schema, f"^{_REFERENCE}$"))
+            broken = violations(arguments, schema, exempt=f"^{_REFERENCE}$")
+            found = found.when(call["name"] == name, broken)
         return found.otherwise(F.array(F.lit("unknown tool")))
 
     # The list of one binds the parsed arguments, so that each keyword does not parse them again.
@@ -164,12 +168,13 @@ def _link_problems(calls: DataFrame, owners: DataFrame, results: DataFrame) -> D
 
 def _placed(rows: DataFrame, problems: Column, owner: Column | None = None) -> DataFrame:
     """Serialised messages, each with the ``anchor`` that orders it: its call, or else itself."""
-    anchor = F.struct("at", "message", F.lit(-1).alias("step"), F.lit(None).cast("string").alias("name"))
+    anchor = F.expr("struct(at, message, -1 AS step, string(NULL) AS name)")
     if owner is not None:
         anchor = F.coalesce(owner, anchor)
 
     def serialised(call: Column) -> Column:
-        arguments = F.coalesce(F.try_parse_json(call["arguments"]), call["arguments"].cast("variant"))
+        text = call["arguments"]
+        arguments = F.coalesce(F.try_parse_json(text), text.cast("variant"))
         return F.struct(
             arguments.alias("arguments"), call["id"].alias("id"), call["name"].alias("name")
         )

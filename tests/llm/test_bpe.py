@@ -67,14 +67,20 @@ def test_round_trip_of_odd_and_very_long_texts(spark, merges, expected):
 
 
 def test_edits_in_a_table(frame, merges, expected):
-    edits = [(1, "one two three", 4, 3, "2"), (2, "inter", None, None, "nal"), (3, None, 9, 9, None)]
+    edits = [
+        (1, "one two three", 4, 3, "2"), (2, "inter", None, None, "nal"), (3, None, 9, 9, None)
+    ]
     docs = bpe.encode(frame("id int, text string, at int, n int, new string", *edits), merges)
     edited = bpe.apply_edit(docs, merges, F.col("at"), F.col("n"), F.col("new"))
-    assert by_id(edited, "token_ids") == {1: expected("one 2 three"), 2: expected("internal"), 3: []}
+    assert by_id(edited, "token_ids") == {
+        1: expected("one 2 three"), 2: expected("internal"), 3: []
+    }
 
 
 def test_ids_that_spell_nothing_decode_to_null(frame, merges):
-    lists = frame("id int, token_ids array<int>", (1, None), (2, [None]), (3, [-1]), (4, [0, 10**6]))
+    lists = frame(
+        "id int, token_ids array<int>", (1, None), (2, [None]), (3, [-1]), (4, [0, 10**6])
+    )
     assert set(by_id(bpe.decode(lists, merges), "decoded").values()) == {None}
 
 

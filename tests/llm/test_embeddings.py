@@ -32,7 +32,9 @@ def test_links_and_classes_equal_those_of_all_pairs(frame, block_size):
     roots = least_reachable(ids, ((ids[a], ids[b]) for a, b in np.argwhere(linked)))
 
     table = frame(VECTORS, *zip(ids, vectors.tolist())).repartition(3)
-    found = by_id(embedding_classes(table, block_size=block_size), "n_links", "component_id", "kept")
+    found = by_id(
+        embedding_classes(table, block_size=block_size), "n_links", "component_id", "kept"
+    )
     degrees = linked.sum(axis=1) - 1
     assert found == {key: (n, roots[key], roots[key] == key) for key, n in zip(ids, degrees)}
 

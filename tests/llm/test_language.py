@@ -40,7 +40,9 @@ def test_forward_and_backward_sums_cover_all_segmentations(words):
     trie = piece_trie(PIECES)
     ways = [[(way, chances[way].prod(axis=0)) for way in segmentations(word)] for word in words]
     totals = np.array([sum(chance for _, chance in own) for own in ways])
-    assert np.allclose(language.word_log_likelihoods(pa.array(words), trie, chances), np.log(totals))
+    assert np.allclose(
+        language.word_log_likelihoods(pa.array(words), trie, chances), np.log(totals)
+    )
 
     expected = np.zeros(len(PIECES))
     for own, total in zip(ways, totals):
@@ -78,7 +80,9 @@ def test_odd_rows_clashing_names_and_an_empty_table(frame, model):
     given = [(None, None), (1, ""), (2, "12 ½ — ́ 😀"), (3, mostly_late), (4, "ко"), (4, "ко")]
     docs = frame("doc_id long, text string", *given).selectExpr("*", "7 AS lang_pred")
     found = identify_languages(docs, model)
-    assert [row[1] for row in rows(found, "doc_id", "lang_pred")] == [*["und"] * 3, "bb", "cc", "cc"]
+    assert [row[1] for row in rows(found, "doc_id", "lang_pred")] == [
+        *["und"] * 3, "bb", "cc", "cc"
+    ]
     assert rows(found.where("lang_pred = 'und'"), "lang_score") == [(0.0,)] * 3
     assert identify_languages(docs.limit(0), model).collect() == []
 

@@ -68,7 +68,9 @@ def test_unnamed_domains_divide_the_rest_and_absent_ones_are_left_out():
 
 def test_odd_rows_clashing_names_and_no_examples(frame):
     columns = "doc_id long, text string, copy string, rate int"
-    docs = frame(columns, *[(1, "a " * 100_000, "x", None)] * 2, (2, None, "x", 5), (None, "", "", 5))
+    docs = frame(
+        columns, *[(1, "a " * 100_000, "x", None)] * 2, (2, None, "x", 5), (None, "", "", 5)
+    )
     labels = frame("doc_id long, domain string", (1, None), (None, "web"), (2, "web"))
     mixture = fit_mixture(docs, labels, Targets())
     assert rows(mixture.rates) == [(1, 100_000, [], None, 1.0, 1), (2, 0, [], None, 1.0, 1)]

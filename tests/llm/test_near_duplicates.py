@@ -29,7 +29,9 @@ def classes_of_all_pairs(texts: dict) -> dict:
 
 def crowded_corpus() -> dict:
     """Edited copies on both sides of the threshold, a drifting chain and a common passage."""
-    generator, original, passage, long = random.Random(3), prose(0, 120), prose(1, 64), prose(2, 400)
+    generator, original, passage, long = random.Random(3), prose(0, 120), prose(1, 64), prose(
+        2, 400
+    )
     texts = [None, "", " ", "one", "ONE", "É", "é", "a b c", "a  b\nc", "a b c d"]
     for _ in range(150):
         edited = list(original)
@@ -38,7 +40,9 @@ def crowded_corpus() -> dict:
         texts.append(text_of(edited))
     texts += [text_of(long[start : start + 100]) for start in range(0, 300, 10)]
     texts += [text_of(passage, prose(100 + n, 4 + n % 40)) for n in range(120)]
-    texts += [text_of(prose(5, 7)), text_of(prose(5, 8)), text_of(prose(6, 6)), text_of(prose(6, 7))]
+    texts += [
+        text_of(prose(5, 7)), text_of(prose(5, 8)), text_of(prose(6, 6)), text_of(prose(6, 7))
+    ]
     texts += [text_of(prose(8, 30_000), prose(seed, 2_000)) for seed in (9, 10)]
     return dict(zip(generator.sample(range(-(10**12), 10**12), len(texts)), texts))
 
@@ -88,4 +92,6 @@ def test_estimates_and_bands_follow_the_similarity_at_every_size(shared, own):
 def test_chance_collisions_are_as_frequent_as_the_correction_assumes():
     one, other, sizes = sketches(6_000, 0, 700)
     collisions = ((one == other) & (one != hyperminhash.EMPTY)).sum()
-    assert collisions == pytest.approx(hyperminhash.expected_collisions(sizes, sizes).sum(), rel=0.2)
+    assert collisions == pytest.approx(
+        hyperminhash.expected_collisions(sizes, sizes).sum(), rel=0.2
+    )

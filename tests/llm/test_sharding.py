@@ -42,7 +42,7 @@ def test_the_order_follows_the_seed_and_not_the_partitioning(corpus):
 
 def test_odd_rows_clashing_names_and_an_empty_table(frame):
     columns = "doc_id long, source string, text string, shard string, row int"
-    given = [*[(1, "a", "x" * 200_000, "old", 1)] * 2, (None, None, None, None, None), (1, "a", "", "", 2)]
+    given = [*[(1, "a", "x" * 200_000, "old", 1)] * 2, (None,) * 5, (1, "a", "", "", 2)]
     placed = interleave_shards(frame(columns, *given), 16)
     assert placed.columns == ["doc_id", "source", "text", "shard", "row", "slot"]
     assert rows(placed, "row", "slot") == [(None, 0), (1, 0), (1, 0), (2, 0)]

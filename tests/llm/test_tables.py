@@ -74,4 +74,6 @@ def test_components_of_chains_and_a_hub_that_lie_in_many_partitions(spark, frame
     with session_settings(spark, spread), workspace(spark) as work:
         found = connected_components(frame("a long, b long", *links).repartition(8), work)
         roots = by_id(found, "root")
-    assert roots == {node: root for node, root in least_reachable(nodes, links).items() if node != root}
+    assert roots == {
+        node: root for node, root in least_reachable(nodes, links).items() if node != root
+    }

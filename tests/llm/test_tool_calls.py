@@ -9,7 +9,9 @@ from tallyhouse.llm.json_schema import canonical_json, violations
 from tallyhouse.llm.tool_calls import CALLS, link_tool_calls, transcripts
 from tests.comparison import rows
 
-MESSAGES = f"conv_id long, turn long, role string, text string, tool_calls {CALLS}, tool_call_id string"
+MESSAGES = (
+    f"conv_id long, turn long, role string, text string, tool_calls {CALLS}, tool_call_id string"
+)
 FORECAST = {
     "type": "object",
     "properties": {
@@ -112,8 +114,12 @@ def test_each_keyword_of_a_schema(frame):
         '{"city": "o", "days": 1.5}': ["$.city: minLength", "$.city: pattern", "$.days: type"],
         '{"city": "Bad Homburg", "days": 0}': ["$.city: maxLength", "$.days: minimum"],
         '{"city": 5, "days": "3", "unit": "0"}': ["$.city: type", "$.days: type", "$.unit: enum"],
-        '{"days": 8, "more": 1}': ["$.city: required", "$.days: maximum", "$: additionalProperties"],
-        '{"city": null, "stops": [{}, 3]}': ["$.city: type", "$.stops[].at: required", "$.stops[]: type"],
+        '{"days": 8, "more": 1}': [
+            "$.city: required", "$.days: maximum", "$: additionalProperties"
+        ],
+        '{"city": null, "stops": [{}, 3]}': [
+            "$.city: type", "$.stops[].at: required", "$.stops[]: type"
+        ],
         "[true]": ["$: type"],
     }
     texts = frame("text string", *zip(expected))
