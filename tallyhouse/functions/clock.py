@@ -5,10 +5,12 @@ timestamps without a zone. Reports are dated on the business's local clock, a fi
 from UTC.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import Expression, as_column
+from tallyhouse.functions.columns import Expression, as_column, decode
 
 LOCAL_OFFSET_HOURS = 1
 
@@ -19,6 +21,7 @@ DAY = 24 * HOUR
 WEEK = 7 * DAY
 
 GRAINS = ("day", "week", "month")
+WEEK_AND_MONTH = GRAINS[1:]
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
@@ -114,11 +117,16 @@ def period_number(day: Expression, grain: str) -> Column:
     return F.floor(days / 7).cast("int") if grain == "week" else days
 
 
-def each_period(day: Expression) -> Column:
-    """Generator of one ``(grain, period_start)`` row for each of day, week and month."""
+def per_grain(grains: Sequence[str], value: Callable[[str], Column]) -> Column:
+    """``value`` for the ``grain`` of each row."""
+    return decode("grain", {grain: value(grain) for grain in grains})
+
+
+def each_period(day: Expression, grains: Sequence[str] = GRAINS) -> Column:
+    """Generator of one ``(grain, period_start)`` row for each of ``grains``."""
     periods = [
         F.struct(F.lit(grain).alias("grain"), period_start(day, grain).alias("period_start"))
-        for grain in GRAINS
+        for grain in grains
     ]
     return F.inline(F.array(*periods))
 

@@ -1,7 +1,7 @@
 """The range of days that a run covers, and filters that let scans skip everything else."""
 
 import calendar
-from collections.abc import Callable, Iterator, Set
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta
 
@@ -17,6 +17,12 @@ def timestamp_literal(moment: datetime) -> Column:
     return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
+def between_hours(hour: Column, first: datetime | None, last: datetime | None) -> Column:
+    """Filter for the hours from ``first`` through ``last``. A missing end is open."""
+    from_first = hour >= timestamp_literal(first) if first else F.lit(True)
+    return from_first & (hour <= timestamp_literal(last)) if last else from_first
+
+
 def utc_midnight(day: date, offset_hours: int = LOCAL_OFFSET_HOURS) -> datetime:
     """The UTC moment at which ``day`` starts on a clock ``offset_hours`` ahead."""
     return datetime.combine(day, time()) - timedelta(hours=offset_hours)
@@ -27,6 +33,11 @@ def epoch_of(moment: datetime) -> int:
     return calendar.timegm(moment.timetuple())
 
 
+def local_date(epoch: int) -> date:
+    """Local date of an epoch second."""
+    return (datetime(1970, 1, 1) + timedelta(seconds=epoch, hours=LOCAL_OFFSET_HOURS)).date()
+
+
 def first_day_of(day: date, grain: str) -> date:
     """First date of the Monday week or month of ``day``; the day itself for finer grains."""
     if grain == "week":
@@ -34,6 +45,14 @@ def first_day_of(day: date, grain: str) -> date:
     return day.replace(day=1) if grain == "month" else day
 
 
+def periods_before(day: date, grain: str, count: int) -> list[date]:
+    """First dates of the ``count`` weeks or months before that of ``day``, latest first."""
+    starts = [first_day_of(day, grain)]
+    for _ in range(count):
+        starts.append(first_day_of(starts[-1] - timedelta(1), grain))
+    return starts[1:]
+
+
 @dataclass(frozen=True)
 class DayRange:
     """The days from ``first`` to ``last``, both included. A missing end is open."""
@@ -56,11 +75,9 @@ class DayRange:
         return cls(first_day_of(last, grain), last)
 
     @classmethod
-    def runs_of(cls, days: Set[date]) -> list["DayRange"]:
-        """The fewest ranges that hold exactly ``days``."""
-        firsts = sorted(day for day in days if day - timedelta(1) not in days)
-        lasts = sorted(day for day in days if day + timedelta(1) not in days)
-        return [cls(first, last) for first, last in zip(firsts, lasts)]
+    def of_hours(cls, first: datetime | None, last: datetime | None) -> "DayRange":
+        """The days on which the hours from ``first`` through ``last`` lie."""
+        return cls(first and first.date(), last and last.date())
 
     @property
     def is_closed(self) -> bool:

@@ -2,7 +2,7 @@
 
 import re
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.clock import HOUR, MINUTE
@@ -30,7 +30,13 @@ def spread_row_key(identifier: Expression, width: int = 16) -> Column:
     return F.rpad(F.reverse(as_column(identifier).cast("string")), width, "0")
 
 
-def decrypted_prefix(hex_text: Expression, key: str, length: int) -> Column:
+def secret(spark: SparkSession, text: str) -> Column:
+    """``text`` as a column that plans and event logs do not show: a row of data, not a literal."""
+    encoder = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset([text], encoder).toDF(), spark).scalar()
+
+
+def decrypted_prefix(hex_text: Expression, key: Column | str, length: int) -> Column:
     """The first characters of AES-ECB cipher text given as hex; null if it cannot be read.
 
     The rest of the plain text exists only inside this expression.

@@ -56,15 +56,22 @@ def beside_last_week(counts: DataFrame, keys: Sequence[str], value: str) -> Data
 def band_breaches(counts: DataFrame, key: str, width_secs: int, band: Band) -> DataFrame:
     """The buckets whose ``observed`` count leaves the band around last week's, with escalation.
 
-    ``counts`` holds the non-empty buckets. A series' last one is still filling and is not
-    judged. In its first week a bucket is its own baseline. ``run_length`` counts breaches in
-    consecutive buckets, in either direction.
+    ``counts`` holds all non-empty buckets of each series.
+    """
+    series, filled = Window.partitionBy(key), F.expr("if(observed > 0, bucket_start, NULL)")
+    first, last = F.min(filled).over(series), F.max(filled).over(series)
+    return escalated(outside_band(counts, key, band, first, last), key, width_secs, band)
+
+
+def outside_band(counts: DataFrame, key: str, band: Band, first: Column, last: Column) -> DataFrame:
+    """The breaches, with their ``direction``, of series that run from ``first`` to ``last``.
+
+    The last bucket is still filling and is not judged. In the first week a bucket is its own
+    baseline.
     """
-    series = Window.partitionBy(key)
-    filled = F.expr("if(observed > 0, bucket_start, NULL)")
     judged = (
         beside_last_week(counts, [key], "observed")
-        .withColumns({"_first": F.min(filled).over(series), "_last": F.max(filled).over(series)})
+        .withColumns({"_first": first, "_last": last})
         .where("bucket_start < _last")
         .withColumn("baseline", F.expr(f"if(bucket_start - {WEEK} < _first, observed, baseline)"))
     )
@@ -72,11 +79,16 @@ def band_breaches(counts: DataFrame, key: str, width_secs: int, band: Band) -> D
     low = F.when(observed < F.floor(baseline * band.low), "low")
     direction = low.when(observed > F.floor(baseline * band.high), "high")
     breaches = judged.withColumn("direction", direction).where("direction IS NOT NULL")
+    return breaches.drop("_first", "_last").withColumn("run_length", F.lit(1))
+
 
+def escalated(breaches: DataFrame, key: str, width_secs: int, band: Band) -> DataFrame:
+    """Number consecutive breaches on from the first one's ``run_length``, and set their level."""
     in_run = Window.partitionBy(key, "_run").orderBy("bucket_start")
+    length = F.first("run_length").over(in_run) + F.row_number().over(in_run) - 1
     return (
         breaches.withColumn("_run", run_id([key], f"bucket_start div {width_secs}"))
-        .withColumn("run_length", F.row_number().over(in_run))
+        .withColumn("run_length", length)
         .withColumn("alert_level", F.expr(f"if(run_length >= {band.escalate_from}, 2, 1)"))
-        .drop("_first", "_last", "_run")
+        .drop("_run")
     )

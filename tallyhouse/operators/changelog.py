@@ -6,7 +6,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import named
+from tallyhouse.functions.columns import labels_where, named
 from tallyhouse.operators.ordering import last_per_key
 
 DeleteMode = Literal["apply", "skip", "keep"]
@@ -29,6 +29,20 @@ def compact(log: DataFrame, keys: Sequence[str], deletes: DeleteMode = "apply")
     return latest.where(NOT_DELETED) if deletes == "apply" else latest
 
 
+def compact_every_way(log: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """:func:`compact` under each ``delete_mode``, from one scan of the log.
+
+    Every mode keeps either a key's last delete or its last other row, so only those two are sought.
+    """
+    candidates = last_per_key(log, [*keys, "__deleted"], LOG_ORDER)
+    newest_first = Window.partitionBy(*keys).orderBy(*(F.expr(part).desc() for part in LOG_ORDER))
+    modes = labels_where(
+        {"apply": f"_last AND {NOT_DELETED}", "skip": NOT_DELETED, "keep": "_last"}
+    )
+    ranked = candidates.withColumn("_last", F.row_number().over(newest_first) == 1)
+    return ranked.select(F.explode(modes).alias("delete_mode"), *log.columns)
+
+
 def narrow_to_keys(log: DataFrame, key: str, wanted: Column) -> DataFrame:
     """Cut a log down to the key range of its ``wanted`` rows, keeping all versions in it.
 
@@ -50,27 +64,12 @@ def seed_with_dump(changes: DataFrame, dump: DataFrame, dumped_at_ms: int) -> Da
     return changes.unionByName(dump.withColumns(log_columns))
 
 
-def history_growth(log: DataFrame, key: str, landed: str) -> DataFrame:
+def history_growth(per_time: DataFrame, landed: str) -> DataFrame:
     """Per landing time: the new rows, and the rows, keys and newest commit known by then.
 
-    One pass totals each landing time and finds each key's first one. The running totals are then
-    taken over one row per landing time.
+    ``per_time`` has one row per landing time, with its ``new_rows``, ``new_keys`` and ``newest``
+    commit, so the calendar bounds the one task that takes the running totals.
     """
-    per_time_or_key = log.groupingSets([[landed], [key]], landed, key).agg(
-        *named(
-            _landed=f"min({landed})",
-            _is_key=f"grouping({landed}) = 1",
-            _rows="count(*)",
-            _newest="max(__ts_ms)",
-        )
-    )
-    per_time = per_time_or_key.groupBy(F.col("_landed").alias(landed)).agg(
-        *named(
-            new_rows="sum(_rows) FILTER (WHERE NOT _is_key)",
-            new_keys="count_if(_is_key)",
-            newest="max(_newest) FILTER (WHERE NOT _is_key)",
-        )
-    )
     so_far = Window.orderBy(landed).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return per_time.select(
         landed,

@@ -8,25 +8,34 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 
 from tallyhouse.functions.columns import Expression, as_column
 
+# A member name that no payload uses.
+_FRAME = "frame_7c41e09b5d"
+
 
 def _if_valid(text: Expression, data_type: str) -> Column:
     """An array of the parsed value, or an empty one unless all of ``text`` is valid JSON.
 
     Spark's parser returns what it has read of a cut-off text and ignores whatever follows a
-    complete one. Inside a wrapper, both keep it from reaching the field after the value.
+    complete one. So the text is made the first of two members of an object, and only one whole
+    value leaves exactly those two.
     """
-    wrapped = F.concat(F.lit('{"value":'), as_column(text), F.lit(',"complete":true}'))
+    framed = F.concat(
+        F.lit(f'{{"{_FRAME}":{{"value":'), as_column(text), F.lit(f',"{_FRAME}":null}}}}')
+    )
     parsed = F.from_json(
-        wrapped,
-        f"value {data_type}, complete boolean, error string",
+        framed,
+        f"{_FRAME} map<string, {data_type}>, error string",
         {
             "columnNameOfCorruptRecord": "error",
             "allowSingleQuotes": "false",
             "allowNonNumericNumbers": "false",
         },
     )
-    valid = F.filter(F.array(parsed), lambda json: json["complete"] & json["error"].isNull())
-    return valid["value"]
+
+    def is_whole(json: Column) -> Column:
+        return json["error"].isNull() & (F.map_keys(json[_FRAME]) == F.lit(["value", _FRAME]))
+
+    return F.transform(F.filter(F.array(parsed), is_whole), lambda json: json[_FRAME]["value"])
 
 
 def strict_json(text: Expression, data_type: str) -> Column:

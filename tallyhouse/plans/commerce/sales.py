@@ -1,9 +1,11 @@
 """What sales areas, coupons and new buyers bring in."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.clock import each_period
+from tallyhouse.functions.clock import each_period, epoch_day
 from tallyhouse.functions.columns import money_total, named, ratio, total
 from tallyhouse.functions.days import ALL_DAYS, DayRange
 from tallyhouse.functions.text import hundredths, rounded_quotient
@@ -12,13 +14,31 @@ from tallyhouse.operators.joins import stitch
 from tallyhouse.operators.ordering import first_per_key
 from tallyhouse.operators.spatial import points_in_polygons
 from tallyhouse.plans import layers
+from tallyhouse.plans.views import ReducedView
 from tallyhouse.plans.warehouse import Warehouse
 
 
-def first_purchases(orders: DataFrame) -> DataFrame:
-    """The ``order_id`` of each buyer's first completed order, flagged ``is_first``."""
-    firsts = first_per_key(orders.where("is_completed"), ["user_id"], ["create_time", "order_id"])
-    return firsts.select("order_id", F.lit(True).alias("is_first"))
+def first_purchases(purchases: DataFrame, party: str = "user_id") -> DataFrame:
+    """The first of ``purchases`` of each buyer, or of each other ``party``."""
+    return first_per_key(purchases, [party], ["create_time", "order_id"])
+
+
+def purchases_with_firsts(
+    warehouse: Warehouse,
+    name: str,
+    days: DayRange,
+    firsts: Callable[[DataFrame], DataFrame] = first_purchases,
+) -> DataFrame:
+    """The completed shop orders of ``days``, and the ``firsts`` among all earlier ones."""
+    columns = ["order_id", "user_id", "shop_id", "city_id", "amount", "create_time", "dt"]
+    return layers.with_history(
+        warehouse,
+        name,
+        days,
+        lambda some: layers.shop_orders(warehouse, some).where("is_completed").select(*columns),
+        firsts,
+        layers.arrivals_by(warehouse, "shop_orders", epoch_day("create_time")),
+    )
 
 
 def area_sales(orders: DataFrame, firsts: DataFrame, areas: DataFrame) -> DataFrame:
@@ -27,7 +47,7 @@ def area_sales(orders: DataFrame, firsts: DataFrame, areas: DataFrame) -> DataFr
     return (
         points_in_polygons(orders, areas.select("area_id", "bd_id", "points"), "points")
         .withColumn("owner_id", owner)
-        .join(firsts, "order_id", "left")
+        .join(firsts.select("order_id", F.lit(True).alias("is_first")), "order_id", "left")
         .groupBy("dt", "area_id", "bd_id")
         .agg(
             *named(
@@ -52,18 +72,28 @@ def geofence_sales_metrics(
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
     sales = area_sales(
         layers.shop_orders(warehouse, days),
-        first_purchases(layers.shop_orders(warehouse, days.and_before())),
+        first_purchases(purchases_with_firsts(warehouse, "summary/area_first_purchases", days)),
         warehouse.source("cities").select(F.inline("fences")),
     )
     return warehouse.publish("report/area_sales", sales, days)
 
 
-def coupon_states(changes: DataFrame) -> DataFrame:
-    """Each coupon's last city, amount and status, dated by the day on which it first appeared."""
+def coupon_changes(server_log: DataFrame) -> DataFrame:
+    """The complete coupon messages, each with a state ``last`` that orders by time."""
+    changes = layers.parse_messages(server_log, "coupon_change")
     complete = changes.dropna(subset=["coupon_id", "city_id", "amount", "status"])
-    last = "max(struct(logged_at, event_values, city_id, amount, status))"
-    coupons = complete.groupBy("coupon_id").agg(*named(dt="min(dt)", last=last))
-    return coupons.select("dt", "last.city_id", "last.amount", "last.status")
+    state = "struct(logged_at, event_values, city_id, amount, status)"
+    return complete.select("coupon_id", "dt", *named(last=state))
+
+
+# Each coupon's last state, dated by the day on which it first appeared.
+COUPONS = ReducedView(
+    "clean/coupons",
+    "server_log",
+    coupon_changes,
+    key="coupon_id",
+    reduce=lambda changes: changes.groupBy("coupon_id").agg(*named(dt="min(dt)", last="max(last)")),
+)
 
 
 def promotion_summary(coupons: DataFrame, purchases: DataFrame) -> DataFrame:
@@ -105,7 +135,7 @@ def promotion_metrics(
 ) -> DataFrame:
     """Weigh what coupons cost in each city against the extra spending that they bring."""
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    coupons = coupon_states(layers.messages(warehouse, "coupon_change"))
+    coupons = COUPONS.read(warehouse, days).select("dt", "last.*")
     purchases = layers.shop_orders(warehouse, days).where("is_completed")
     return warehouse.publish("report/promotions", promotion_summary(coupons, purchases), days)
 
@@ -140,6 +170,6 @@ def new_and_returning_buyers(
 ) -> DataFrame:
     """Show how much of each day's, week's and month's trade comes from first-time buyers."""
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    history = layers.shop_orders(warehouse, days.whole_periods().and_before())
-    mix = buyer_mix(history.where("is_completed"))
+    purchases = purchases_with_firsts(warehouse, "summary/first_purchases", days.whole_periods())
+    mix = buyer_mix(purchases)
     return warehouse.publish_periods("report/buyer_mix", mix, days)

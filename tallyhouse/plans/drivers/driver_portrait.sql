@@ -1,10 +1,10 @@
-WITH o AS (SELECT * FROM {{current_orders}} WHERE dt <= DATE '2025-01-15'),
+WITH o AS (SELECT * FROM {{current_orders}}),
 profile AS (
     SELECT driver_id, last(city_id ORDER BY dt) AS city_id,
            last(serv_type ORDER BY dt) AS serv_type,
            last(signup_channel ORDER BY dt) AS signup_channel,
            sum(online_secs) / 3600 AS online_hours
-    FROM {{driver_days}} WHERE dt <= DATE '2025-01-15' GROUP BY driver_id
+    FROM {{driver_days}} GROUP BY driver_id
 ), runs AS (
     SELECT driver_id, count(DISTINCT dt) AS run_days
     FROM (SELECT *, dt - dense_rank() OVER (PARTITION BY driver_id ORDER BY dt)::INT AS run
@@ -14,7 +14,6 @@ profile AS (
     SELECT (j ->> 'driver_id')::BIGINT AS driver_id, (j ->> 'amount')::DECIMAL(20, 2) AS amount
     FROM (SELECT DISTINCT * FROM {{valid_messages}})
     WHERE event_name = 'driver_adjustment' AND (j ->> 'amount_reason') = '14'
-      AND dt <= DATE '2025-01-15'
 )
 SELECT p.*,
        min(dt) FILTER (status IN (4, 5)) AS first_trip_dt,

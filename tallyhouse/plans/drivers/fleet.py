@@ -10,9 +10,10 @@ from tallyhouse.functions.text import normalise_phone
 from tallyhouse.operators.cubes import ALL_IDS, additive_cube
 from tallyhouse.operators.joins import enrich, with_latest_before
 from tallyhouse.operators.nested import strict_json
+from tallyhouse.operators.ordering import last_per_key
 from tallyhouse.plans import layers
 from tallyhouse.plans.warehouse import Warehouse
-from tallyhouse.sources.serving import upsert
+from tallyhouse.sources.serving import replace_changed_days
 
 SIGN_UP_STAGES = ("signup", "documents", "training", "register")
 COUNTRY_DIAL_PREFIX = "+999"
@@ -28,6 +29,12 @@ DRIVER_TIERS = """array<struct<
 """
 
 
+def last_trips(orders: DataFrame) -> DataFrame:
+    """Each driver's last finished order."""
+    trips = orders.where("is_finished").select("driver_id", "dt", "create_time", "is_finished")
+    return last_per_key(trips, ["driver_id"], ["create_time"])
+
+
 def idle_vehicles(driver_days: DataFrame, orders: DataFrame) -> DataFrame:
     """Where each vehicle is, and the hours since its driver's last trip or else its hand-over."""
     city = decode(
@@ -53,7 +60,14 @@ def idle_vehicle_report(
 ) -> DataFrame:
     """Find how long each lent vehicle has been standing at the start of each day."""
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    history = layers.ride_orders(warehouse, days.and_before())
+    history = layers.with_history(
+        warehouse,
+        "summary/last_trips",
+        days,
+        lambda created: layers.ride_orders(warehouse, created),
+        last_trips,
+        layers.ORDERS.arrivals(warehouse),
+    )
     idle = idle_vehicles(layers.driver_days(warehouse, days), history)
     return warehouse.publish("report/idle_vehicles", idle, days)
 
@@ -84,12 +98,16 @@ def onboarding_counts(applicants: DataFrame, staff_snapshots: DataFrame) -> Data
 def driver_onboarding_funnel(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Credit channels and promoters with the applicants who reach each sign-up stage."""
+    """Credit channels and promoters with the applicants who reach each sign-up stage.
+
+    Only days whose counts have changed are rewritten, and a key that no longer occurs goes.
+    """
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
     applicants = layers.current_drivers(warehouse)
     counts = onboarding_counts(applicants, warehouse.source("staff_snapshots"))
-    key = ["dt", "stage", "signup_channel", "promoter_id"]
-    return upsert(warehouse.table("serving/driver_onboarding"), counts, key)
+    table = warehouse.table("serving/driver_onboarding")
+    replace_changed_days(table, counts)
+    return table.read(counts.schema)
 
 
 def expand_rules(cities: DataFrame) -> DataFrame:

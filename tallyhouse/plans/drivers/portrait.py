@@ -12,7 +12,7 @@ from tallyhouse.operators.activity import streaks
 from tallyhouse.plans import layers
 from tallyhouse.plans.drivers.money import ADJUSTMENT_CLASSES
 from tallyhouse.plans.drivers.work import DRIVER_DAY
-from tallyhouse.plans.settings import RUN_DAY
+from tallyhouse.plans.settings import last_day_of
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.sources.filesystem import staged
 
@@ -63,12 +63,13 @@ def driver_portrait(
     spark: SparkSession,
     source_dir: str,
     warehouse_dir: str | None = None,
-    run_day: date = RUN_DAY,
+    run_day: date | None = None,
 ) -> DataFrame:
     """Build each driver's lifetime profile: trips, earnings, working streaks and fines."""
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
     history = DayRange(last=run_day)
     adjustments = layers.messages(warehouse, "driver_adjustment", history, distinct=True)
     with staged(order_days(layers.ride_orders(warehouse, history))) as worked:
-        profiles = portraits(layers.driver_days(warehouse, history), worked, adjustments)
-        return warehouse.publish_as_of("summary/driver_portraits", profiles, run_day)
+        inputs = layers.driver_days(warehouse, history), worked, adjustments
+        run_day = run_day or last_day_of(*(rows.select("dt") for rows in inputs))
+        return warehouse.publish_as_of("summary/driver_portraits", portraits(*inputs), run_day)

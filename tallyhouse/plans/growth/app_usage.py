@@ -10,8 +10,10 @@ from tallyhouse.functions.columns import UNKNOWN, decode, named, or_default, tot
 from tallyhouse.functions.days import ALL_DAYS, DayRange
 from tallyhouse.operators.cubes import ALL, distinct_cube
 from tallyhouse.operators.funnels import ordered_steps
+from tallyhouse.operators.nested import flatten_events
 from tallyhouse.plans import layers
 from tallyhouse.plans.settings import ACTIVITY_WINDOWS, RUN_DAY
+from tallyhouse.plans.views import FiledLog
 from tallyhouse.plans.warehouse import Warehouse
 
 # The passenger app's events on the way from opening it to paying, and their step numbers.
@@ -25,24 +27,33 @@ BOOKING_STEPS = {
     "complete_the_order_show": 6,
     "complete_the_payment_show": 7,
 }
+TRACE = ["dt", "user_id", "platform", "app_version", "tid"]
 
 # An advert event is named by its placement and its action.
 AD_PLACEMENTS = ("homepage_window", "banner_window", "finished_window")
 AD_ACTIONS = ("show", "click", "close_click")
 
 
+def booking_events(uploads: DataFrame) -> DataFrame:
+    """The booking steps, dated by the phone's clock however far that is from their upload."""
+    return (
+        flatten_events(uploads, BOOKING_STEPS)
+        .withColumn("second", client_second("event_time"))
+        .dropna(subset=["tid", "second"])
+        .withColumns({"dt": epoch_day("second"), "step": decode("event_name", BOOKING_STEPS)})
+        .select(*TRACE, "event_name", "step", "second")
+    )
+
+
+BOOKING_EVENTS = FiledLog("clean/booking_events", "app_uploads", booking_events, layers.BY_DAY)
+
+
 def booking_funnel(events: DataFrame, longest_gap_secs: int = 900) -> DataFrame:
     """Traces, users and mean seconds per day, app version and step.
 
     A gap of ``longest_gap_secs`` or more is a pause, not a step's duration, and is not averaged.
     """
-    timed = (
-        events.withColumn("second", client_second("event_time"))
-        .dropna(subset=["tid", "second"])
-        .withColumns({"dt": epoch_day("second"), "step": decode("event_name", BOOKING_STEPS)})
-    )
-    trace = ["dt", "user_id", "platform", "app_version", "tid"]
-    steps = ordered_steps(timed, trace, max(BOOKING_STEPS.values()))
+    steps = ordered_steps(events, TRACE, max(BOOKING_STEPS.values()))
     usable = f"gap_secs > 0 AND gap_secs < {longest_gap_secs}"
     funnel = distinct_cube(
         steps.fillna({"app_version": UNKNOWN}),
@@ -68,8 +79,7 @@ def booking_funnel_ordered(
 ) -> DataFrame:
     """Find the step at which passengers abandon a booking, and how long each step takes."""
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    # Events are dated by the phone, which may upload them late or run a little ahead.
-    events = layers.app_events(warehouse, *BOOKING_STEPS, days=days.widen(before=1).and_after())
+    events = BOOKING_EVENTS.read_days(warehouse, days)
     return warehouse.publish("report/booking_funnel", booking_funnel(events), days)
 
 

@@ -1,5 +1,6 @@
 """Who signs in, how often and from which device."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +12,11 @@ from tallyhouse.functions.days import DayRange
 from tallyhouse.functions.text import id_from_text
 from tallyhouse.operators.activity import active_spans, open_spans_per_day
 from tallyhouse.operators.cubes import ALL, cube
-from tallyhouse.operators.joins import stack
+from tallyhouse.operators.joins import enrich, stack
 from tallyhouse.operators.merging import accumulate, latest_value
+from tallyhouse.operators.nested import flatten_events
 from tallyhouse.plans import layers
-from tallyhouse.plans.settings import ACTIVITY_WINDOWS, REPORTING_DAYS, RUN_DAY, last_day_of
+from tallyhouse.plans.settings import ACTIVITY_WINDOWS, REPORTING_DAYS, last_day_of
 from tallyhouse.plans.warehouse import Warehouse
 
 
@@ -56,9 +58,25 @@ def login_metric_rows(
     return warehouse.publish("report/login_metrics", metrics, days)
 
 
-def visit_summary(logins: DataFrame) -> DataFrame:
+def roll_uploads(
+    warehouse: Warehouse,
+    name: str,
+    run_day: date | None,
+    summarise: Callable[[DataFrame], DataFrame],
+    merge: Callable[[DataFrame, DataFrame], DataFrame],
+) -> DataFrame:
+    """Roll a summary of the app uploads forward to ``run_day``, or else to their last day."""
+    return warehouse.snapshots(name).roll_to(
+        run_day or last_day_of(layers.uploads(warehouse).select("dt")),
+        lambda days: summarise(layers.uploads(warehouse, days)),
+        merge,
+        layers.upload_arrivals(warehouse),
+    )
+
+
+def visit_summary(uploads: DataFrame) -> DataFrame:
     """Each user's last visit, and the last device and version that any visit reported."""
-    visits = logins.withColumn("second", client_second("event_time"))
+    visits = flatten_events(uploads, ["login"]).withColumn("second", client_second("event_time"))
     return (
         visits.where("user_id <> '' AND second IS NOT NULL")
         .groupBy("user_id")
@@ -89,11 +107,7 @@ def user_last_visit_snapshot(
     Without ``run_day``, the snapshot is brought up to the last day with an upload.
     """
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    snapshot = warehouse.snapshots("summary/last_visits").roll_to(
-        run_day or last_day_of(layers.uploads(warehouse), F.col("dt")),
-        summarise=lambda days: visit_summary(layers.app_events(warehouse, "login", days=days)),
-        merge=merge_visits,
-    )
+    snapshot = roll_uploads(warehouse, "summary/last_visits", run_day, visit_summary, merge_visits)
     values = named(device_id="device.value", app_version="version.value")
     return snapshot.select("user_id", "last_visit", *values)
 
@@ -110,18 +124,45 @@ def device_sightings(uploads: DataFrame) -> DataFrame:
     )
 
 
+def merge_devices(previous: DataFrame, delta: DataFrame) -> DataFrame:
+    """The sightings of two sets of uploads."""
+    combine = {"first_seen": "min", "last_seen": "max", "user": "max"}
+    return accumulate(previous, delta, ["device_id"], combine)
+
+
 def device_last_seen_snapshot(
     spark: SparkSession,
     source_dir: str,
     warehouse_dir: str | None = None,
-    run_day: date = RUN_DAY,
+    run_day: date | None = None,
 ) -> DataFrame:
     """Roll the register of devices forward, which tells a new device from a returning one."""
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    combine = {"first_seen": "min", "last_seen": "max", "user": "max"}
-    snapshot = warehouse.snapshots("summary/devices").roll_to(
-        run_day,
-        summarise=lambda days: device_sightings(layers.uploads(warehouse, days)),
-        merge=lambda previous, delta: accumulate(previous, delta, ["device_id"], combine),
-    )
+    snapshot = roll_uploads(warehouse, "summary/devices", run_day, device_sightings, merge_devices)
     return snapshot.withColumn("last_user_id", snapshot["user.value"]).drop("user")
+
+
+def pair_sightings(uploads: DataFrame) -> DataFrame:
+    """When each user last sent events from each device."""
+    senders = uploads.where("array_size(event_list) > 0").select("received_at", "common.*")
+    pairs = senders.where("user_id <> '' AND device_id <> ''").groupBy("user_id", "device_id")
+    return pairs.agg(*named(last_seen="max(received_at)"))
+
+
+def merge_pairs(previous: DataFrame, delta: DataFrame) -> DataFrame:
+    """All pairs of either set, each with its later sighting."""
+    return accumulate(previous, delta, ["user_id", "device_id"], {"last_seen": "max"})
+
+
+def user_device_register(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    run_day: date | None = None,
+) -> DataFrame:
+    """Keep every pair of user and device ever seen, to expose shared devices and device farms."""
+    warehouse = Warehouse(spark, source_dir, warehouse_dir)
+    pairs = roll_uploads(warehouse, "summary/user_devices", run_day, pair_sightings, merge_pairs)
+    per_device = pairs.groupBy("device_id").agg(*named(device_users="count(*)"))
+    per_user = pairs.groupBy("user_id").agg(*named(user_devices="count(*)"))
+    return enrich(enrich(pairs, per_device, ["device_id"]), per_user, ["user_id"])

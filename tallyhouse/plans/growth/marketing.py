@@ -2,22 +2,23 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tallyhouse.functions.clock import DAY, epoch_day, local_day
 from tallyhouse.functions.columns import distinct_count, labels_where, named, or_unknown
 from tallyhouse.functions.days import ALL_DAYS, DayRange
 from tallyhouse.functions.text import id_from_text
 from tallyhouse.operators.joins import enrich
-from tallyhouse.operators.nested import parse_json
+from tallyhouse.operators.nested import flatten_events, parse_json
 from tallyhouse.plans import layers
 from tallyhouse.plans.growth.logins import login_days
 from tallyhouse.plans.settings import RUN_DAY
+from tallyhouse.plans.views import FiledLog
 from tallyhouse.plans.warehouse import Warehouse
+from tallyhouse.sources.feeds import Feed
 from tallyhouse.sources.filesystem import materialise
-from tallyhouse.sources.formats import csv_folder
+from tallyhouse.sources.formats import QUOTED_CSV
 from tallyhouse.sources.serving import upsert
 
 # The numbers under which the campaign service knows the label flags.
@@ -81,13 +82,17 @@ def user_label_export(
     return warehouse.publish_whole("serving/user_labels", label_entries(stored))
 
 
-def referral_binds(events: DataFrame) -> DataFrame:
+def referral_binds(uploads: DataFrame) -> DataFrame:
     """Who entered which promoter ``code``, on which day and from which device."""
-    signed_in = events.where("user_id <> ''").select("dt", "user_id", "event_value")
+    events = flatten_events(uploads, ["bind_referral"]).where("user_id <> ''")
+    signed_in = events.select(local_day("received_at").alias("dt"), "user_id", "event_value")
     binds = parse_json(signed_in, "event_value", "code string, device_id string")
     return binds.where("code IS NOT NULL").drop("event_value")
 
 
+BINDS = FiledLog("clean/referral_binds", "app_uploads", referral_binds, "year(dt)")
+
+
 def bind_feed(binds: DataFrame) -> DataFrame:
     """Users and devices that entered each code, per day."""
     return binds.groupBy(*REFERRAL_KEY).agg(
@@ -98,11 +103,20 @@ def bind_feed(binds: DataFrame) -> DataFrame:
     )
 
 
-def order_feed(binds: DataFrame, orders: DataFrame) -> DataFrame:
+def trip_days(orders: DataFrame) -> DataFrame:
+    """The passenger and the day of arrival of each finished order."""
+    return orders.where("is_finished").select("user_id", epoch_day("arrive_time").alias("dt"))
+
+
+def first_trip_days(trips: DataFrame) -> DataFrame:
+    """Each passenger's earliest day among ``trips``."""
+    return trips.groupBy("user_id").agg(F.min("dt").alias("dt"))
+
+
+def order_feed(binds: DataFrame, trips: DataFrame, first_days: DataFrame) -> DataFrame:
     """Trips, and first trips, of the users who ever entered each code, by day of arrival."""
-    arrivals = orders.where("is_finished").groupBy("user_id", epoch_day("arrive_time").alias("dt"))
-    is_first_day = F.col("dt") == F.min("dt").over(Window.partitionBy("user_id"))
-    daily = arrivals.count().withColumn("is_first_day", is_first_day)
+    firsts = first_days.withColumn("is_first_day", F.lit(True))
+    daily = trips.groupBy("user_id", "dt").count().join(firsts, ["user_id", "dt"], "left")
     codes = binds.select(id_from_text("user_id").alias("user_id"), "code").distinct()
     credited = enrich(codes, daily, ["user_id"], "inner")
     return credited.groupBy(*REFERRAL_KEY).agg(
@@ -119,10 +133,19 @@ def referral_attribution_upsert(
     """Keep the table by which promoters are paid; each of two feeds owns two of its columns."""
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
     table = warehouse.table("serving/referrals")
-    binds = materialise(referral_binds(layers.app_events(warehouse, "bind_referral")))
+    binds = materialise(BINDS.read(warehouse))
+    trips = trip_days(layers.orders_active_on(warehouse, days, "arrive_time"))
+    earliest = layers.with_history(
+        warehouse,
+        "summary/first_arrivals",
+        days.and_after(),
+        lambda created: trip_days(layers.ride_orders(warehouse, created)),
+        first_trip_days,
+        layers.ORDERS.arrivals(warehouse),
+    )
     feeds = [
         (bind_feed(binds), ORDER_COLUMNS),
-        (order_feed(binds, layers.ride_orders(warehouse)), BIND_COLUMNS),
+        (order_feed(binds, trips, first_trip_days(earliest)), BIND_COLUMNS),
     ]
     for feed, others in feeds:
         zeros = dict.fromkeys(others, "bigint(0)")
@@ -148,8 +171,19 @@ def install_attribution(installs: DataFrame, logins: DataFrame) -> DataFrame:
 def import_install_report(
     warehouse: Warehouse, report_dir: str, days: DayRange = ALL_DAYS
 ) -> DataFrame:
-    """Read an advertising network's CSV install report and publish what its installs led to."""
-    report = csv_folder(warehouse.spark, report_dir).read(StructType.fromDDL(INSTALL_REPORT))
-    installs = report.where(days.has_timestamp("logged_at"))
+    """Take in an advertising network's CSV install reports and publish what the installs led to.
+
+    A file with quoted line breaks can only be parsed from its start, by one task. So each is parsed
+    once, when it is delivered, and stored by day.
+    """
+    reports = Feed(warehouse.spark, report_dir, INSTALL_REPORT, "csv", QUOTED_CSV)
+    landed = FiledLog(
+        "raw/installs",
+        reports,
+        lambda rows: rows.withColumn("dt", local_day("logged_at")),
+        layers.BY_DAY,
+    )
+    landed.refresh(warehouse)
+    installs = landed.read_days(warehouse, days)
     logins = layers.senders_of(warehouse, "login", days.widen(after=1))
     return warehouse.publish("report/install_sources", install_attribution(installs, logins), days)

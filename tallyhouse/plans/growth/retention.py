@@ -5,11 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.clock import period_start
-from tallyhouse.functions.columns import labels_where, money_total, named, total
+from tallyhouse.functions.clock import each_period, per_grain, period_number, period_start
+from tallyhouse.functions.columns import decode, labels_where, money_total, named, total
 from tallyhouse.functions.days import ALL_DAYS, DayRange
 from tallyhouse.operators.cohorts import since_each_activity, since_first_activity
 from tallyhouse.operators.cubes import ALL_IDS, additive_cube, distinct_cube
+from tallyhouse.operators.joins import stack
 from tallyhouse.plans import layers
 from tallyhouse.plans.settings import RUN_DAY
 from tallyhouse.plans.warehouse import Warehouse
@@ -17,6 +18,12 @@ from tallyhouse.plans.warehouse import Warehouse
 # The oldest age, in periods, up to which a cohort is followed.
 HORIZONS = {"day": 30, "week": 12, "month": 6}
 
+# Who is followed on each side of a trip, which trips they have, and in which grains.
+SIDES = {
+    "driver": ("driver_id", "is_finished AND is_accepted", ["week", "month"]),
+    "passenger": ("user_id", "is_finished", ["month"]),
+}
+
 MARKET = ["city_id", "driver_serv_type"]
 MARKET_TOTALS = dict.fromkeys(MARKET, ALL_IDS)
 
@@ -93,6 +100,59 @@ def active_passenger_cohorts(
     return warehouse.publish("report/active_passenger_cohorts", cohorts, mondays, ["cohort_week"])
 
 
+def active_people(trips: DataFrame, person: str, grains: list[str]) -> DataFrame:
+    """Each ``person``'s trips per market and period."""
+    periods = trips.select("*", each_period("dt", grains))
+    return periods.groupBy("grain", "period_start", *named(person=person), *MARKET).agg(
+        *named(orders="count(*)", gmv="sum(price)", distance="sum(distance)")
+    )
+
+
+def period_cohorts(active: DataFrame, grains: list[str]) -> DataFrame:
+    """Each period's people and trips, by each earlier period in which they were active too."""
+    by_person = active.withColumn("dt", F.col("period_start")).repartition("person")
+    age = per_grain(grains, lambda g: period_number("dt", g) - period_number("cohort_start", g))
+    aged = (
+        since_each_activity(by_person, ["person", "grain", *MARKET], 31 * HORIZONS["month"])
+        .withColumn("age", age)
+        .where(F.col("age") <= decode("grain", HORIZONS))
+    )
+    sums = {"orders": total("orders"), "gmv": money_total("gmv"), "distance": total("distance")}
+    keys = ["grain", "period_start", "cohort_start", "age"]
+    return distinct_cube(aged, keys, MARKET_TOTALS, "person", {"people": "true"}, sums)
+
+
+def _side_retention(warehouse: Warehouse, side: str, days: DayRange) -> DataFrame:
+    person, has_trip, grains = SIDES[side]
+
+    def active_in(periods: DayRange) -> DataFrame:
+        return active_people(layers.ride_orders(warehouse, periods).where(has_trip), person, grains)
+
+    active = warehouse.periods_with_past(
+        f"summary/active_{side}s",
+        active_in,
+        days,
+        {grain: HORIZONS[grain] for grain in grains},
+    )
+    cohorts = period_cohorts(active, grains)
+    stored = warehouse.publish_periods(f"report/{side}_retention", cohorts, days, grains)
+    return stored.select(F.lit(side).alias("side"), "*").drop("period_start")
+
+
+def active_retention_cohorts(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    days: DayRange = ALL_DAYS,
+) -> DataFrame:
+    """Show how many drivers and passengers of earlier periods are still active in later ones.
+
+    A run adds the weeks and months of ``days`` to every cohort, from the stored earlier periods.
+    """
+    warehouse = Warehouse(spark, source_dir, warehouse_dir)
+    return stack(*(_side_retention(warehouse, side, days) for side in SIDES))
+
+
 def win_back_segments(users: DataFrame, orders: DataFrame, run_day: date) -> DataFrame:
     """One row per user and segment that applies; the two silent segments overlap."""
     history = orders.groupBy("user_id").agg(

@@ -40,7 +40,8 @@ def client_event_detail_hourly(
     """
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
     wanted = days.has_timestamp("received_at", offset_hours=0)
-    relayed = relayed_uploads(layers.messages(warehouse, "relayed_upload")).where(wanted)
+    logged = layers.messages(warehouse, "relayed_upload", days.widen(after=1))
+    relayed = relayed_uploads(logged).where(wanted)
     direct = event_details(warehouse.source("app_uploads").where(wanted), "direct")
 
     table = warehouse.table("clean/client_events", HOURLY, format="orc")

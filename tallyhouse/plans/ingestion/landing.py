@@ -1,21 +1,23 @@
 """The order change log as it arrives: hourly folders of JSON lines, and their full history."""
 
-from datetime import datetime
+from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.clock import hour_partition
 from tallyhouse.functions.columns import distinct_count, money_total, named, total
-from tallyhouse.functions.days import ALL_DAYS, DayRange, timestamp_literal
+from tallyhouse.functions.days import ALL_DAYS, DayRange, between_hours
 from tallyhouse.operators.changelog import history_growth
+from tallyhouse.operators.joins import stitch
 from tallyhouse.plans.schemas import SOURCE_TABLES
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.sources.catalog import register
 from tallyhouse.sources.formats import JSON_LINES, MALFORMED_LINE, as_lines, with_malformed_line
 from tallyhouse.sources.housekeeping import merge_small_files
-from tallyhouse.sources.table import HOURLY, Table, on_days
+from tallyhouse.sources.keyed import KeyedDays
+from tallyhouse.sources.table import HOURLY, Table, dated, days_in, on_days
 
 LANDING = "raw/ride_order_changes"
 HISTORY = "raw/ride_order_history"
@@ -42,16 +44,20 @@ def land_hours(warehouse: Warehouse, lines: DataFrame, *, late: bool = False) ->
         table.overwrite(placed)
 
 
-def merge_landed_files(warehouse: Warehouse, days: DayRange = ALL_DAYS) -> int:
+def merge_landed_files(warehouse: Warehouse, days: DayRange | set[date] = ALL_DAYS) -> int:
     """Merge the small files of each hour of the UTC ``days``; returns the hours rewritten."""
     table = as_lines(_landing_table(warehouse))
     return merge_small_files(table, _hourly_schema("value string"), on_days(days))
 
 
-def landed_changes(warehouse: Warehouse) -> DataFrame:
-    """Register the landed hours as an external table with the log's schema, and return it."""
-    schema = with_malformed_line(_hourly_schema())
-    return register(_landing_table(warehouse), warehouse.catalog_name(LANDING), schema)
+def landed_changes(warehouse: Warehouse, new_days: set[date] | None = None) -> DataFrame:
+    """Register the landed hours as an external table with the log's schema, and return it.
+
+    Once it is registered, only the ``new_days`` need to be searched for hours.
+    """
+    table, schema = _landing_table(warehouse), with_malformed_line(_hourly_schema())
+    hours = None if new_days is None else table.partitions(on_days(new_days))
+    return register(table, warehouse.catalog_name(LANDING), schema, hours)
 
 
 def landing_totals(landed: DataFrame) -> DataFrame:
@@ -69,20 +75,24 @@ def landing_totals(landed: DataFrame) -> DataFrame:
     )
 
 
-def audit_landing(warehouse: Warehouse) -> DataFrame:
-    """Store and return the control totals of all landed hours, as SQL users see them."""
+def audit_landing(warehouse: Warehouse, days: set[date]) -> DataFrame:
+    """Renew the control totals of the UTC ``days`` as SQL users see them; return those of all."""
+    audit = warehouse.table("audit/landing_totals")
     with _landing_table(warehouse).files.listing():
-        totals = landing_totals(landed_changes(warehouse))
-        return warehouse.publish_whole("audit/landing_totals", totals)
+        totals = landing_totals(landed_changes(warehouse, days).where(dated(days)))
+        audit.overwrite(totals)
+    return audit.read(totals.schema)
 
 
 def take_deliveries(warehouse: Warehouse, lines: DataFrame, *late_lines: DataFrame) -> DataFrame:
-    """Land whole hours and any late additions to them, merge their files and audit the result."""
+    """Land whole hours and any late additions, then merge and audit the days that they fall on."""
     land_hours(warehouse, lines)
     for late in late_lines:
         land_hours(warehouse, late, late=True)
-    merge_landed_files(warehouse)
-    return audit_landing(warehouse)
+    hours = (delivery.select(*hour_partition("landed_hour")) for delivery in (lines, *late_lines))
+    days = set().union(*map(days_in, hours))
+    merge_landed_files(warehouse, days)
+    return audit_landing(warehouse, days)
 
 
 def read_history(
@@ -93,13 +103,29 @@ def read_history(
     With ``last_hour`` alone, this is the history as it stood then. Other hours are not opened.
     """
     hour = F.concat_ws(" ", "dt", F.concat("hr", F.lit(":00"))).cast("timestamp_ntz")
-    history = warehouse.table(HISTORY, HOURLY).read(_hourly_schema())
-    return history.where(_between(hour, first_hour, last_hour)).drop(*HOURLY)
+    days = DayRange.of_hours(first_hour, last_hour)
+    history = warehouse.table(HISTORY, HOURLY).read_days(_hourly_schema(), days)
+    return history.where(between_hours(hour, first_hour, last_hour)).drop(*HOURLY)
+
 
+def _hourly_arrivals(warehouse: Warehouse, landed: DataFrame) -> DataFrame:
+    """Rows, newest commit and first-seen orders of every hour loaded so far, ``landed`` included.
+
+    Each order's first hour and each hour's totals are stored, so earlier hours are not read again.
+    """
+    seen = landed.select("id", "__ts_ms", "landed_hour", hour_partition("landed_hour")[0])
+    firsts, sightings = warehouse.table("summary/first_landings"), seen.drop("__ts_ms")
+    earliest = named(landed_hour="min(landed_hour)", dt="min(dt)")
+    days = KeyedDays(firsts, "id").merge(sightings, lambda rows: rows.groupBy("id").agg(*earliest))
 
-def _between(hour: Column, first: datetime | None, last: datetime | None) -> Column:
-    from_first = hour >= timestamp_literal(first) if first else F.lit(True)
-    return from_first & (hour <= timestamp_literal(last)) if last else from_first
+    hour, totals = ["dt", "landed_hour"], warehouse.table("summary/hourly_arrivals")
+    loaded = seen.groupBy(*hour).agg(*named(new_rows="count(*)", newest="max(__ts_ms)"))
+    others = totals.read_days(loaded.schema, days).join(loaded, hour, "anti")
+    first_seen = firsts.read_days(sightings.schema, days)
+    new_keys = first_seen.groupBy(*hour).agg(*named(new_keys="count(*)"))
+    arrivals = stitch(hour, loaded, others, new_keys)
+    totals.overwrite(arrivals)
+    return totals.read(arrivals.schema)
 
 
 def change_history_hourly(
@@ -116,7 +142,8 @@ def change_history_hourly(
     """
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
     log = warehouse.source("ride_order_log")
-    landed = log.where(_between(F.col("landed_hour"), first_hour, last_hour))
+    landed = log.where(between_hours(F.col("landed_hour"), first_hour, last_hour))
     warehouse.table(HISTORY, HOURLY).overwrite(landed.select("*", *hour_partition("landed_hour")))
-    growth = history_growth(read_history(warehouse, last_hour=last_hour), "id", "landed_hour")
-    return growth.withColumnRenamed("history_keys", "history_orders")
+    by_then = between_hours(F.col("landed_hour"), None, last_hour)
+    so_far = _hourly_arrivals(warehouse, landed).where(by_then)
+    return history_growth(so_far, "landed_hour").withColumnRenamed("history_keys", "history_orders")

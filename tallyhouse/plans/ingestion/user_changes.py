@@ -7,26 +7,17 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.clock import epoch_day, hour_partition, local_time
 from tallyhouse.functions.days import epoch_of, timestamp_literal
-from tallyhouse.operators.changelog import (
-    DELETE_MODES,
-    LOG_ORDER,
-    NOT_DELETED,
-    compact,
-    seed_with_dump,
-)
-from tallyhouse.operators.joins import stack
+from tallyhouse.operators.changelog import LOG_ORDER, NOT_DELETED, compact_every_way, seed_with_dump
 from tallyhouse.operators.merging import newest_row_wins
 from tallyhouse.plans import layers
 from tallyhouse.plans.settings import RUN_DAY
 from tallyhouse.plans.warehouse import Warehouse
+from tallyhouse.sources.feeds import Listing, unread_files
 from tallyhouse.sources.snapshots import Snapshots
 from tallyhouse.sources.table import HOURLY
 
 RUN_HOUR = datetime.combine(RUN_DAY, time(22))
 
-# A load reads the changes this far back before the previous snapshot, to pick up late arrivals.
-LATE_CHANGES = timedelta(days=7)
-
 _HOUR_LABEL = "%Y-%m-%dT%H"
 _ONE_HOUR = timedelta(hours=1)
 
@@ -46,12 +37,7 @@ def changelog_compaction(spark: SparkSession, source_dir: str) -> DataFrame:
         "user_id", "mobile", "user_role", "kyc_level", "state_name",
         "__ts_ms", "__file", "__pos", "__deleted",
     )
-    return stack(
-        *(
-            compact(log, ["user_id"], mode).select(F.lit(mode).alias("delete_mode"), "*")
-            for mode in DELETE_MODES
-        )
-    )
+    return compact_every_way(log, ["user_id"])
 
 
 def user_snapshots(warehouse: Warehouse) -> Snapshots:
@@ -59,7 +45,9 @@ def user_snapshots(warehouse: Warehouse) -> Snapshots:
     return warehouse.snapshots("clean/users", ("utc_hour", "country_code", *HOURLY))
 
 
-def load_user_changes(warehouse: Warehouse, changes: DataFrame, utc_hour: datetime) -> DataFrame:
+def load_user_changes(
+    warehouse: Warehouse, changes: DataFrame, utc_hour: datetime, made_from: Listing | None = None
+) -> DataFrame:
     """Merge ``changes`` into the previous snapshot, and publish the result for ``utc_hour``."""
     snapshots, label = user_snapshots(warehouse), utc_hour.strftime(_HOUR_LABEL)
     earlier = snapshots.latest_before(label)
@@ -72,7 +60,7 @@ def load_user_changes(warehouse: Warehouse, changes: DataFrame, utc_hour: dateti
         local_time("update_time", offset).alias("local_update_time"),
         *hour_partition(local_time(timestamp_literal(utc_hour), offset)),
     )
-    return snapshots.write(label, localised)
+    return snapshots.write(label, localised, made_from)
 
 
 def user_snapshot_hourly(
@@ -81,18 +69,21 @@ def user_snapshot_hourly(
     warehouse_dir: str | None = None,
     utc_hour: datetime = RUN_HOUR,
 ) -> DataFrame:
-    """Roll the user dimension forward with the changes logged since its previous snapshot.
+    """Roll the user dimension forward with the log files delivered since its previous snapshot.
 
-    A warehouse without one is first opened, an hour earlier, with all older changes.
+    A change counts however long ago it was committed. A warehouse without a snapshot is first
+    opened, an hour earlier, with the changes committed before ``utc_hour``.
     """
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    log = warehouse.source("user_log")
-    earlier = user_snapshots(warehouse).latest_before(utc_hour.strftime(_HOUR_LABEL))
-    since = datetime.strptime(earlier, _HOUR_LABEL) - LATE_CHANGES if earlier else utc_hour
-    is_new = F.col("__ts_ms") >= epoch_of(since) * 1000
-    if not earlier:
-        load_user_changes(warehouse, log.where(~is_new), utc_hour - _ONE_HOUR)
-    return load_user_changes(warehouse, log.where(is_new), utc_hour).select(
+    feed, snapshots = warehouse.feed("user_log"), user_snapshots(warehouse)
+    listing = feed.listing()
+    if earlier := snapshots.latest_before(utc_hour.strftime(_HOUR_LABEL)):
+        changes = feed.rows(unread_files(listing, snapshots.files_behind(earlier)))
+    else:
+        is_older = F.col("__ts_ms") < epoch_of(utc_hour) * 1000
+        load_user_changes(warehouse, feed.rows().where(is_older), utc_hour - _ONE_HOUR)
+        changes = feed.rows().where(~is_older)
+    return load_user_changes(warehouse, changes, utc_hour, listing).select(
         "user_id", "mobile", "full_name", "user_role", "kyc_level", "state_name",
         "country_code", "local_update_time", *HOURLY,
     )

@@ -3,19 +3,24 @@
 Each view takes the days a run needs and turns them into a filter that reaches the scan.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.clock import MINUTE, epoch_day, local_day
 from tallyhouse.functions.columns import named
 from tallyhouse.functions.days import ALL_DAYS, DayRange
-from tallyhouse.operators.changelog import compact
-from tallyhouse.operators.joins import enrich
+from tallyhouse.operators.changelog import LOG_ORDER, NOT_DELETED, compact
+from tallyhouse.operators.joins import enrich, stack
 from tallyhouse.operators.nested import flatten_events, parse_json
 from tallyhouse.operators.ordering import last_per_key
 from tallyhouse.plans.schemas import MESSAGE_FIELDS
-from tallyhouse.plans.versioned import VersionedTable
+from tallyhouse.plans.views import ReducedView
 from tallyhouse.plans.warehouse import Warehouse
+from tallyhouse.sources.snapshots import Arrivals
+from tallyhouse.sources.table import days_in
 
 # The accounts used for trying the service out, and the labels of a missing city and country.
 TEST_CITY = 999001
@@ -31,6 +36,10 @@ ORDER_FLAGS = {
     "is_online": "coalesce(pay_mode IN (2, 3), false)",
 }
 
+# The subjects by which parsed logs are filed: blocks of a million orders, or days.
+BY_ORDER = "order_id div 1000000"
+BY_DAY = "unix_date(dt)"
+
 _GOOD_SLOT = r"\A[0-9]{1,4}\|[0-9]{1,4}\z"
 
 
@@ -40,40 +49,106 @@ def conform_orders(versions: DataFrame) -> DataFrame:
     return renamed.select("*", *named(**ORDER_FLAGS))
 
 
-def current_orders(log: DataFrame) -> DataFrame:
-    """The last version of each real order, dated ``dt`` by its creation.
+def real_orders(versions: DataFrame) -> DataFrame:
+    """Conformed orders without those of the test accounts."""
+    return conform_orders(versions).where(f"city_id <> {TEST_CITY} AND driver_id <> {TEST_DRIVER}")
+
+
+# The last version of each order and payment, dated by its creation. A deleted order has only been
+# archived by its source, so it stays.
+ORDERS = ReducedView(
+    "clean/order_versions",
+    "ride_order_log",
+    prepare=lambda log: log.withColumn("dt", epoch_day("create_time")),
+    key="id",
+    reduce=lambda versions: compact(versions, ["id"], deletes="keep"),
+    created="create_time",
+)
+PAYMENTS = ReducedView(
+    "clean/payment_versions",
+    "wallet_records",
+    prepare=lambda records: records.withColumn("dt", local_day("create_time")),
+    key="order_no",
+    reduce=lambda versions: last_per_key(versions, ["order_no"], ["update_time"]),
+    created="create_time",
+)
+# Each user's last known values, stored by the year of registration. Closed accounts keep theirs.
+USERS = ReducedView(
+    "clean/user_versions",
+    "user_log",
+    prepare=lambda log: log.where(NOT_DELETED).withColumn("dt", F.trunc("register_time", "year")),
+    key="user_id",
+    reduce=lambda versions: compact(versions, ["user_id"], deletes="keep"),
+)
 
-    A delete only means that the source has archived the order, so it stays.
-    """
-    orders = conform_orders(compact(log, ["id"], deletes="keep"))
-    real = orders.where(f"city_id <> {TEST_CITY} AND driver_id <> {TEST_DRIVER}")
-    return real.withColumn("dt", epoch_day("create_time"))
 
+def ride_orders(warehouse: Warehouse, days: DayRange = ALL_DAYS) -> DataFrame:
+    """The current orders created on ``days``."""
+    return real_orders(ORDERS.read(warehouse, days))
 
-def current_payments(records: DataFrame) -> DataFrame:
-    """The last version of each payment, dated ``dt`` by its creation, with ``is_success``."""
-    derived = named(dt=local_day("create_time"), is_success="order_status = 'SUCCESS'")
-    return last_per_key(records, ["order_no"], ["update_time"]).select("*", *derived)
 
+def orders_active_on(warehouse: Warehouse, days: DayRange, milestone: str) -> DataFrame:
+    """The current orders that were created, or reached ``milestone``, on ``days``."""
+    return real_orders(ORDERS.active_on(warehouse, days, milestone))
 
-ORDERS = VersionedTable("ride_order_log", "id", current_orders, "clean/ride_orders")
-PAYMENTS = VersionedTable("wallet_records", "order_no", current_payments, "clean/payments")
 
+def transactions(warehouse: Warehouse, days: DayRange = ALL_DAYS) -> DataFrame:
+    """The current payments created on ``days``, with ``is_success``."""
+    return PAYMENTS.read(warehouse, days).select("*", *named(is_success="order_status = 'SUCCESS'"))
 
-def ride_orders(warehouse: Warehouse, days: DayRange = ALL_DAYS) -> DataFrame:
-    """The current orders created on ``days``."""
-    return ORDERS.read(warehouse, days)
 
+def users(warehouse: Warehouse) -> DataFrame:
+    """Each user's last known values, with ``register_dt``."""
+    return USERS.read(warehouse).drop("dt").withColumn("register_dt", local_day("register_time"))
 
-def transactions(warehouse: Warehouse, days: DayRange = ALL_DAYS) -> DataFrame:
-    """The current payments created on ``days``."""
-    return PAYMENTS.read(warehouse, days)
 
+def with_user_of_the_day(warehouse: Warehouse, rows: DataFrame, *columns: str) -> DataFrame:
+    """Add ``columns`` of each row's user as they stood at the end of its ``dt``.
 
-def users(warehouse: Warehouse) -> DataFrame:
-    """Each user's last known values, with ``register_dt``. Closed accounts keep theirs."""
-    latest = compact(warehouse.source("user_log"), ["user_id"], deletes="skip")
-    return latest.withColumn("register_dt", local_day("register_time"))
+    Rows whose user was not known by then are left out. A user brings one row per day of change.
+    """
+    changes = warehouse.source("user_log").where(NOT_DELETED)
+    dated = changes.withColumn("_since", local_day("update_time"))
+    states = last_per_key(dated, ["user_id", "_since"], ["update_time", *LOG_ORDER])
+    until = F.lead("_since").over(Window.partitionBy("user_id").orderBy("_since"))
+    spans = states.select("user_id", *columns, "_since", until.alias("_until"))
+    matched = enrich(rows, spans, ["user_id"], "inner")
+    in_force = matched.where("dt >= _since AND (dt < _until OR _until IS NULL)")
+    return in_force.drop("_since", "_until")
+
+
+def arrivals_by(warehouse: Warehouse, table: str, day: Column) -> Arrivals:
+    """The deliveries of a raw table in which each row belongs to its own ``day`` alone."""
+    feed = warehouse.feed(table)
+    return Arrivals(feed, lambda files: days_in(feed.rows(files).select(day.alias("dt"))))
+
+
+def with_history(
+    warehouse: Warehouse,
+    name: str,
+    days: DayRange,
+    rows_of: Callable[[DayRange], DataFrame],
+    condense: Callable[[DataFrame], DataFrame],
+    arrivals: Arrivals,
+) -> DataFrame:
+    """The rows of ``days``, and of all earlier days the few that ``condense`` keeps.
+
+    This is for reports that need first events, last events or balances. ``condense`` must accept
+    its own result among its input. A kept warehouse rolls that result forward as the snapshots
+    ``name``, so a run reads only the days since the last one and those that late rows have changed.
+    """
+    if not days.first:
+        return rows_of(days)
+    eve = days.first - timedelta(1)
+    if not warehouse.is_kept:
+        return stack(rows_of(days), condense(rows_of(DayRange(last=eve))))
+    history = warehouse.snapshots(name).roll_to(
+        eve,
+        lambda earlier: condense(rows_of(earlier)),
+        lambda previous, delta: condense(stack(previous, delta)),
+        arrivals,
+    )
+    return stack(rows_of(days), history)
 
 
 def shop_orders(warehouse: Warehouse, days: DayRange = ALL_DAYS) -> DataFrame:
@@ -111,16 +186,19 @@ def current_drivers(warehouse: Warehouse) -> DataFrame:
     return last_per_key(warehouse.source("driver_snapshots"), ["driver_id"], ["dt"])
 
 
+def parse_messages(log: DataFrame, name: str) -> DataFrame:
+    """The valid server messages called ``name``, with their fields and the ``dt`` of logging."""
+    called = log.where(F.col("event_name") == name)
+    parsed = parse_json(called, "event_values", MESSAGE_FIELDS[name])
+    return parsed.withColumn("dt", local_day("logged_at"))
+
+
 def messages(
     warehouse: Warehouse, name: str, days: DayRange = ALL_DAYS, *, distinct: bool = False
 ) -> DataFrame:
-    """The valid server messages called ``name``, with their fields and the ``dt`` of logging."""
-    log = warehouse.source("server_log")
-    logged = log.where((F.col("event_name") == name) & days.has_timestamp("logged_at"))
-    if distinct:
-        logged = logged.distinct()
-    parsed = parse_json(logged, "event_values", MESSAGE_FIELDS[name])
-    return parsed.withColumn("dt", local_day("logged_at"))
+    """The messages called ``name`` that were logged on ``days``."""
+    logged = warehouse.source("server_log").where(days.has_timestamp("logged_at"))
+    return parse_messages(logged.distinct() if distinct else logged, name)
 
 
 def uploads(warehouse: Warehouse, days: DayRange = ALL_DAYS) -> DataFrame:
@@ -129,6 +207,11 @@ def uploads(warehouse: Warehouse, days: DayRange = ALL_DAYS) -> DataFrame:
     return received.withColumn("dt", local_day("received_at"))
 
 
+def upload_arrivals(warehouse: Warehouse) -> Arrivals:
+    """The deliveries of app uploads, by the days on which they were received."""
+    return arrivals_by(warehouse, "app_uploads", local_day("received_at"))
+
+
 def senders_of(warehouse: Warehouse, event: str, days: DayRange = ALL_DAYS) -> DataFrame:
     """Who sent each upload that holds ``event``, and when it was received."""
     holding = uploads(warehouse, days).where(F.array_contains("event_list.event_name", event))

@@ -76,7 +76,7 @@ def order_metric_grid(
 ) -> DataFrame:
     """Rebuild the dashboard's gap-free ten-minute series, with the finishes since midnight."""
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    orders = layers.ORDERS.active_on(warehouse, days, "arrive_time")
+    orders = layers.orders_active_on(warehouse, days, "arrive_time")
     grid = metric_grid(orders, warehouse.source("cities"), days)
     key = ["dt", "bucket_start", "city_id", "serv_type"]
     served = upsert(warehouse.table("serving/order_grid"), grid, key)
@@ -134,5 +134,5 @@ def demand_weights(orders: DataFrame) -> DataFrame:
 
 def demand_heatmap(spark: SparkSession, source_dir: str, days: DayRange = ALL_DAYS) -> DataFrame:
     """Weigh where drivers are needed; a cancellation is unmet demand and counts five times."""
-    orders = layers.ORDERS.active_on(Warehouse(spark, source_dir), days, "cancel_time")
+    orders = layers.orders_active_on(Warehouse(spark, source_dir), days, "cancel_time")
     return demand_weights(orders).where(days.has_epoch("frame_start"))

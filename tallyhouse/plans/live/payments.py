@@ -1,5 +1,7 @@
 """Payments as they happen: hourly totals, and alerts on their ten-minute counts."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,20 +9,19 @@ from tallyhouse.functions.clock import (
     HOUR,
     TEN_MINUTES,
     bucket_start,
-    epoch_day,
     from_epoch,
     local_time,
     to_epoch,
 )
 from tallyhouse.functions.columns import named
-from tallyhouse.operators.alerts import Band, band_breaches
+from tallyhouse.operators.alerts import Band
 from tallyhouse.operators.cubes import ALL, distinct_cube
 from tallyhouse.operators.ordering import last_per_key
 from tallyhouse.plans.live.feeds import stored_stream, summary_in
 from tallyhouse.plans.warehouse import Warehouse
-from tallyhouse.sources.serving import replace_changed_days
+from tallyhouse.streaming.alerts import AlertTable
 from tallyhouse.streaming.buckets import BucketedSummary
-from tallyhouse.streaming.versions import Expiry, latest_versions
+from tallyhouse.streaming.ledgers import VersionLedger
 
 PAYMENT_COLUMNS = [
     "order_no", "record_type", "order_status", "amount", "create_time", "update_time"
@@ -40,20 +41,15 @@ def payment_totals(entries: DataFrame) -> DataFrame:
     )
 
 
-def payment_summary(
-    warehouse: Warehouse, records: DataFrame, forget_after: str | None = None
-) -> BucketedSummary:
-    """Hourly payment totals. An hour closes for status changes when the next one ends.
-
-    ``forget_after`` bounds the state, at the price of dropping records that arrive even later.
-    """
+def payment_summary(warehouse: Warehouse, records: DataFrame) -> BucketedSummary:
+    """Hourly payment totals. An hour closes for status changes when the next one ends."""
     hourly = records.withColumn("created_hour", bucket_start(to_epoch("create_time"), HOUR))
     timely = hourly.where(to_epoch("update_time") < F.col("created_hour") + 2 * HOUR).select(
-        "order_no", "created_hour", "record_type", "order_status", "amount", "update_time"
+        "order_no", "created_hour", "record_type", "order_status", "amount", "update_time",
+        F.array("created_hour").alias("buckets"),
     )
-    expiry = Expiry("created_hour", forget_after) if forget_after else None
-    entries = latest_versions(timely, "order_no", ["update_time"], [F.col("created_hour")], expiry)
-    return summary_in(warehouse, "payments_hourly", entries, payment_totals, entries_repeat=False)
+    ledger = partial(VersionLedger, key="order_no", version=["update_time"])
+    return summary_in(warehouse, "payments_hourly", timely, payment_totals, ledger)
 
 
 def stream_payment_hourly_refresh(
@@ -67,18 +63,13 @@ def stream_payment_hourly_refresh(
     return totals.select(hour_start, "*").drop("bucket_start")
 
 
-def payment_alerts(counts: DataFrame, band: Band) -> DataFrame:
-    """The breaches in the series of successful payments, dated for storage."""
-    breaches = band_breaches(counts, "metric", TEN_MINUTES, band)
-    return breaches.withColumn("dt", epoch_day("bucket_start"))
+def payment_alerts(warehouse: Warehouse, band: Band) -> AlertTable:
+    """The breaches in the series of successful payments."""
+    return AlertTable(warehouse.table(ALERT_TABLE), "metric", TEN_MINUTES, band)
 
 
 def alerting_summary(warehouse: Warehouse, records: DataFrame, band: Band) -> BucketedSummary:
-    """Successful payments per ten minutes and type, judged into ``ALERT_TABLE`` after each batch.
-
-    A late row can change a bucket, next week's baseline and the run after either. So the stored
-    counts, one row per metric and bucket, are judged again, and the days that differ are replaced.
-    """
+    """Successful payments per ten minutes and type, judged into ``ALERT_TABLE`` batch by batch."""
     entries = records.where("order_status = 'SUCCESS'").select(
         "order_no",
         *named(
@@ -91,12 +82,8 @@ def alerting_summary(warehouse: Warehouse, records: DataFrame, band: Band) -> Bu
             paid, ["bucket_start"], {"metric": ALL}, "order_no", {"observed": "true"}
         )
 
-    def store_alerts(counts: DataFrame) -> None:
-        replace_changed_days(warehouse.table(ALERT_TABLE), payment_alerts(counts, band))
-
-    return summary_in(
-        warehouse, "payments_10min", entries, count_payments, after_refresh=store_alerts
-    )
+    judge = payment_alerts(warehouse, band).judge
+    return summary_in(warehouse, "payments_10min", entries, count_payments, after_refresh=judge)
 
 
 def stream_alert_escalation(
@@ -109,4 +96,4 @@ def stream_alert_escalation(
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
     records = stored_stream(warehouse, "wallet_records", PAYMENT_COLUMNS)
     counts = alerting_summary(warehouse, records, band).catch_up()
-    return warehouse.table(ALERT_TABLE).read(payment_alerts(counts, band).schema).drop("dt")
+    return payment_alerts(warehouse, band).read(counts)

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import UNKNOWN, decode, named, or_default, or_unknown
 from tallyhouse.functions.days import ALL_DAYS, DayRange
-from tallyhouse.functions.text import decrypted_prefix
-from tallyhouse.operators.cubes import ALL, cube
+from tallyhouse.functions.text import decrypted_prefix, secret
+from tallyhouse.operators.cubes import ALL, Sets, distinct_cube
 from tallyhouse.operators.joins import enrich, stack
 from tallyhouse.plans import layers
 from tallyhouse.plans.settings import RUN_DAY
@@ -19,10 +19,10 @@ ISSUER_DIGITS = 6
 ISSUERS = {("990001", "990002"): "bank_a", "990003": "bank_b", "990004": "bank_c"}
 RESPONSE_CLASSES = {"00": "approved", ("51", "55"): "customer", ("91", "96"): "bank"}
 
-# Spark redacts settings with "secret" in their name. The fallback is made up for sample data.
+# Spark redacts settings with "secret" in their name.
 CARD_KEY_SETTING = "spark.tallyhouse.card.secret"
-SAMPLE_CARD_KEY = "made-up-test-key"
 
+TERMINAL_DIMENSIONS = ["provider", "state_name", "order_status"]
 ACTIVE_TERMINAL_SETS = [
     ["provider"],
     ["provider", "order_status"],
@@ -38,9 +38,10 @@ def channel_outcomes(transactions: DataFrame, card_key: str) -> DataFrame:
     """Card payments per day, gateway, issuing bank, status and class of response.
 
     A card number is decrypted only inside the expression that names its bank, so it is never
-    shuffled or stored.
+    shuffled or stored, and the key shows in no plan.
     """
-    issuer_digits = decrypted_prefix("card_no_encrypted", card_key, ISSUER_DIGITS)
+    key = secret(transactions.sparkSession, card_key)
+    issuer_digits = decrypted_prefix("card_no_encrypted", key, ISSUER_DIGITS)
     channel = named(
         provider=or_default("provider", UNKNOWN),
         issuer=decode("issuer_digits", ISSUERS, UNKNOWN),
@@ -67,34 +68,49 @@ def card_channel_outcomes(
     Without ``card_key``, the key comes from the setting ``spark.tallyhouse.card.secret``.
     """
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    key = card_key or spark.conf.get(CARD_KEY_SETTING, SAMPLE_CARD_KEY)
+    key = card_key or spark.conf.get(CARD_KEY_SETTING, None)
+    if not key:
+        raise ValueError(f"give card_key or set {CARD_KEY_SETTING}")
     outcomes = channel_outcomes(layers.transactions(warehouse, days), key)
     return warehouse.publish("report/card_channels", outcomes, days)
 
 
-def terminal_activity(transactions: DataFrame, users: DataFrame, run_day: date) -> DataFrame:
-    """Terminals and agents that took payments each day, and those bound as of ``run_day``."""
-    counts = {"terminals": "count(DISTINCT terminal_id)", "agents": "count(DISTINCT user_id)"}
-    dimensions = ["provider", "state_name", "order_status"]
-
-    def counted(rows: DataFrame, kind: str, by: list[str], sets: list | None = None) -> DataFrame:
-        labelled = rows.withColumns({name: or_unknown(name, blank=True) for name in by})
-        totals = cube(labelled, ["dt"], dict.fromkeys(by, ALL), counts, sets)
-        return totals.select(F.lit(kind).alias("kind"), "*")
-
+def terminal_uses(transactions: DataFrame, users: DataFrame) -> DataFrame:
+    """Which agent took payments on which terminal, per day and ``TERMINAL_DIMENSIONS``."""
     used = (
         transactions.where("record_type = 'pos' AND originator_type = 'USER'")
         .select("dt", "provider", "order_status", "terminal_id", *named(user_id="originator_id"))
         .distinct()
     )
-    located = enrich(used, users.select("user_id", "state_name"), ["user_id"])
+    return enrich(used, users.select("user_id", "state_name"), ["user_id"])
+
+
+def terminal_counts(
+    uses: DataFrame, keys: list[str], dimensions: list[str], sets: Sets = None
+) -> DataFrame:
+    """Distinct ``terminals`` and ``agents`` per ``keys`` and chosen subsets of ``dimensions``.
+
+    Both become rows of one kind of entity, whose repeats go before any row is copied for a total.
+    """
+    labels = {name: or_unknown(name, blank=True) for name in dimensions}
+    either = F.posexplode(F.array("terminal_id", F.col("user_id").cast("string")))
+    entities = uses.select(*keys, *named(**labels), either.alias("is_agent", "entity")).distinct()
+    counts = {"terminals": "is_agent = 0", "agents": "is_agent = 1"}
+    totals = dict.fromkeys(dimensions, ALL)
+    return distinct_cube(entities, keys, totals, "entity", counts, sets=sets)
+
+
+def terminal_activity(transactions: DataFrame, users: DataFrame, run_day: date) -> DataFrame:
+    """Terminals and agents that took payments each day, and those bound as of ``run_day``."""
+    used = terminal_uses(transactions, users).withColumn("kind", F.lit("active"))
     bound = users.where("user_role = 'agent' AND terminal_id IS NOT NULL").withColumns(
-        {"dt": F.lit(run_day), "provider": F.col("pos_provider")}
+        {"kind": F.lit("bound"), "dt": F.lit(run_day), "provider": F.col("pos_provider")}
     )
+    keys = ["kind", "dt"]
     return stack(
-        counted(located, "active", dimensions, ACTIVE_TERMINAL_SETS),
-        counted(bound, "bound", ["provider", "state_name"]).withColumn("order_status", F.lit(ALL)),
-    )
+        terminal_counts(used, keys, TERMINAL_DIMENSIONS, ACTIVE_TERMINAL_SETS),
+        terminal_counts(bound, keys, ["provider", "state_name"]),
+    ).fillna({"order_status": ALL})
 
 
 def terminal_activity_cube(

@@ -12,6 +12,7 @@ from tallyhouse.functions.columns import MONEY, decode, named, or_unknown
 from tallyhouse.functions.days import ALL_DAYS, DayRange
 from tallyhouse.operators.joins import enrich
 from tallyhouse.plans import layers
+from tallyhouse.plans.quality.checks import guard_load
 from tallyhouse.plans.warehouse import Warehouse
 
 
@@ -61,11 +62,14 @@ def payment_layer_refresh(
     warehouse_dir: str | None = None,
     days: DayRange = ALL_DAYS,
 ) -> DataFrame:
-    """Store the last version of each payment once, so that other jobs need not work it out."""
-    warehouse, payments = Warehouse(spark, source_dir, warehouse_dir), layers.PAYMENTS
-    stored = warehouse.publish(payments.layer, payments.derive(warehouse, days), days)
-    warehouse.mark_ready(payments.layer, days)
-    return stored
+    """Merge newly delivered payment records into the stored last versions, and return ``days``.
+
+    Whatever days the new records belong to are revised. A failed volume check stops the load.
+    """
+    warehouse = Warehouse(spark, source_dir, warehouse_dir)
+    guard_load(warehouse, "wallet_records", days)
+    layers.PAYMENTS.refresh(warehouse)
+    return layers.transactions(warehouse, days)
 
 
 def unify(transactions: DataFrame, users: DataFrame) -> DataFrame:

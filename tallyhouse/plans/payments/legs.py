@@ -12,7 +12,7 @@ from tallyhouse.operators.joins import stack
 from tallyhouse.operators.merging import first_sightings
 from tallyhouse.operators.ordering import last_per_key
 from tallyhouse.plans import layers
-from tallyhouse.plans.settings import RUN_DAY
+from tallyhouse.plans.settings import last_day_of
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.sources.table import on_days
 
@@ -128,7 +128,7 @@ def last_transaction_snapshot(
     spark: SparkSession,
     source_dir: str,
     warehouse_dir: str | None = None,
-    run_day: date = RUN_DAY,
+    run_day: date | None = None,
 ) -> DataFrame:
     """Roll forward each user's last payment per scenario, in its newest exported version."""
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
@@ -138,6 +138,10 @@ def last_transaction_snapshot(
         legs = user_legs(records.withColumn("scenario", or_unknown("scenario")))
         return last_payments(legs.select("user_id", "scenario", *LEG_DETAILS, "order_status"))
 
+    export_day = local_day("update_time")
     return warehouse.snapshots("summary/last_transactions").roll_to(
-        run_day, exported_on, merge=lambda previous, delta: last_payments(stack(previous, delta))
+        run_day or last_day_of(warehouse.source("wallet_records").select(export_day)),
+        exported_on,
+        lambda previous, delta: last_payments(stack(previous, delta)),
+        layers.arrivals_by(warehouse, "wallet_records", export_day),
     )

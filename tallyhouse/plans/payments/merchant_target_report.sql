@@ -26,9 +26,9 @@ WITH sales AS (
           FROM {{staff_chains}} GROUP BY ALL)
     GROUP BY dt, staff_id
 ), bonuses AS (
-    SELECT grain, date_trunc(grain, dt)::DATE AS period_start, city_id, sum(amount) AS issued,
-           sum(amount) FILTER (status = 'USED') AS used
-    FROM (SELECT *, unnest(['day', 'week', 'month']) AS grain FROM {{current_coupons}})
+    SELECT grain, date_trunc(grain, create_time + INTERVAL 1 HOUR)::DATE AS period_start,
+           merchant_id, sum(amount) AS issued, sum(used_amount) AS used
+    FROM (SELECT *, unnest(['day', 'week', 'month']) AS grain FROM merchant_bonuses)
     GROUP BY ALL
 ), shares AS (
     SELECT *, coalesce(
@@ -46,9 +46,8 @@ SELECT grain, period_start, merchant_id, merchant_name,
        coalesce(amount / nullif(payments, 0), 0) AS amount_per_payment,
        coalesce(amount / nullif(buyers, 0), 0) AS amount_per_buyer,
        city_share,
-       (city_share * coalesce(issued, 0))::VARCHAR::DECIMAL(38, 20)::DECIMAL(20, 2) AS bonus_issued,
-       (city_share * coalesce(used, 0))::VARCHAR::DECIMAL(38, 20)::DECIMAL(20, 2) AS bonus_used
+       coalesce(issued, 0)::BIGINT AS bonus_issued, coalesce(used, 0)::BIGINT AS bonus_used
 FROM shares
 LEFT JOIN leaders USING (tree_dt, bd_id)
-LEFT JOIN bonuses USING (grain, period_start, city_id)
+LEFT JOIN bonuses USING (grain, period_start, merchant_id)
 LEFT JOIN cities c USING (city_id)

@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.clock import GRAINS, each_period
-from tallyhouse.functions.columns import MONEY, money_total, named, ratio, total
+from tallyhouse.functions.clock import GRAINS, each_period, local_day
+from tallyhouse.functions.columns import named, ratio, total
 from tallyhouse.functions.days import ALL_DAYS, DayRange
 from tallyhouse.operators.hierarchy import level_columns
-from tallyhouse.operators.joins import enrich, stitch
+from tallyhouse.operators.joins import enrich
 from tallyhouse.plans import layers
-from tallyhouse.plans.commerce.sales import coupon_states
 from tallyhouse.plans.payments.sales_force import JOB_LEVELS, staff_chains, tree_day
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.sources.filesystem import staged
@@ -32,7 +31,22 @@ BUYER_COUNTS = {
 }
 
 
-def merchant_trade(transactions: DataFrame) -> DataFrame:
+def buyer_days(transactions: DataFrame) -> DataFrame:
+    """The payments to merchants, summed per merchant, buyer and day."""
+    return (
+        transactions.where("affiliate_type = 'MERCHANT' AND affiliate_id IS NOT NULL")
+        .groupBy(*named(merchant_id="affiliate_id", buyer_id="originator_id"), "dt")
+        .agg(*named(**PAYMENT_SUMS))
+    )
+
+
+def first_sales(daily: DataFrame) -> DataFrame:
+    """The day of each buyer's first successful payment to each merchant."""
+    pairs = daily.where("payments > 0").groupBy("merchant_id", "buyer_id")
+    return pairs.agg(*named(dt="min(dt)", payments="min_by(payments, dt)"))
+
+
+def merchant_trade(daily: DataFrame) -> DataFrame:
     """Payments received and buyers per merchant and period.
 
     A buyer is new in the period of their first successful payment to that merchant, and returning
@@ -40,11 +54,6 @@ def merchant_trade(transactions: DataFrame) -> DataFrame:
     merchant who takes much of all payments.
     """
     pair = ["merchant_id", "buyer_id"]
-    daily = (
-        transactions.where("affiliate_type = 'MERCHANT' AND affiliate_id IS NOT NULL")
-        .groupBy(*named(merchant_id="affiliate_id", buyer_id="originator_id"), "dt")
-        .agg(*named(**PAYMENT_SUMS))
-    )
     first_dt = F.min(F.expr("if(payments > 0, dt, NULL)")).over(Window.partitionBy(*pair))
     carried = named(**{name: total(name) for name in PAYMENT_SUMS}, last_dt="max(last_dt)")
     return (
@@ -73,22 +82,17 @@ def with_sales_chain(trade: DataFrame, users: DataFrame, staff_snapshots: DataFr
     return enrich(managed, leaders, ["tree_dt", "bd_id"])
 
 
-def scorecards(trade: DataFrame, coupons: DataFrame, cities: DataFrame) -> DataFrame:
-    """Finish the scorecards with rates and bonuses.
-
-    Coupons are issued per city, so each merchant bears a share of them in proportion to their
-    amount in that city and period.
-    """
-    market = [*PERIOD, "city_id"]
-    city_totals = stitch(
-        market,
-        trade.groupBy(*market).agg(*named(city_amount="sum(amount)")),
-        coupons.select("*", each_period("dt"))
-        .groupBy(*market)
-        .agg(*named(issued=money_total("amount"), used=money_total("amount", "status = 'USED'"))),
+def scorecards(trade: DataFrame, bonuses: DataFrame, cities: DataFrame) -> DataFrame:
+    """Finish the scorecards with rates, and with the bonuses that buyers drew at each merchant."""
+    market, card = [*PERIOD, "city_id"], [*PERIOD, "merchant_id"]
+    city_totals = trade.groupBy(*market).agg(*named(city_amount="sum(amount)"))
+    drawn = (
+        bonuses.select("*", each_period(local_day("create_time")))
+        .groupBy(*card)
+        .agg(*named(issued="sum(amount)", used="sum(used_amount)"))
     )
-    share = ratio("amount", "city_amount")
-    return layers.with_country(enrich(trade, city_totals, market), cities).select(
+    completed = enrich(enrich(trade, city_totals, market), drawn, card)
+    return layers.with_country(completed, cities).select(
         *PERIOD, "merchant_id", "merchant_name", "country_code", "city_id", "bd_id",
         *(f"level_{level}_id" for level in range(1, JOB_LEVELS + 1)),
         *PAYMENT_SUMS,
@@ -97,9 +101,9 @@ def scorecards(trade: DataFrame, coupons: DataFrame, cities: DataFrame) -> DataF
             success_rate=ratio("payments", "attempts"),
             amount_per_payment=ratio("amount", "payments"),
             amount_per_buyer=ratio("amount", "buyers"),
-            city_share=share,
-            bonus_issued=(share * F.col("issued")).cast(MONEY),
-            bonus_used=(share * F.col("used")).cast(MONEY),
+            city_share=ratio("amount", "city_amount"),
+            bonus_issued="coalesce(issued, 0)",
+            bonus_used="coalesce(used, 0)",
         ),
     )
 
@@ -113,15 +117,22 @@ def merchant_target_report(
     """Build each merchant's daily, weekly and monthly scorecard, and export them for serving."""
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
     periods = days.whole_periods()
-    trade = merchant_trade(layers.transactions(warehouse, periods.and_before()))
+    daily = layers.with_history(
+        warehouse,
+        "summary/first_merchant_sales",
+        periods,
+        lambda created: buyer_days(layers.transactions(warehouse, created)),
+        first_sales,
+        layers.PAYMENTS.arrivals(warehouse),
+    )
     managed = with_sales_chain(
-        trade.where(periods.has_date("period_start")),
+        merchant_trade(daily).where(periods.has_date("period_start")),
         layers.users(warehouse),
         warehouse.source("staff_snapshots"),
     )
-    coupons = coupon_states(layers.messages(warehouse, "coupon_change"))
+    bonuses = warehouse.source("merchant_bonuses").where(periods.has_timestamp("create_time"))
     with staged(managed) as merchants:
-        cards = scorecards(merchants, coupons, warehouse.source("cities"))
+        cards = scorecards(merchants, bonuses, warehouse.source("cities"))
         stored = warehouse.publish_periods("report/merchant_scorecards", cards, days)
     for grain in GRAINS:
         of_grain = stored.where(F.col("grain") == grain).withColumnRenamed("period_start", "dt")

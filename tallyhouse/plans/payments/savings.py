@@ -16,6 +16,13 @@ SAVINGS_ENTRIES = {"1001": "subscribe", "1002": "redeem", "1003": "revenue"}
 FUND_CUTOFF_HOUR = 19
 
 
+def carried_forward(transactions: DataFrame) -> DataFrame:
+    """One entry per saver and type that stands for all their successful ones."""
+    entries = transactions.where("record_type = 'savings' AND is_success")
+    kinds = entries.groupBy("originator_id", "record_type", "savings_type", "is_success")
+    return kinds.agg(*named(amount="sum(amount)", create_time="max(create_time)"))
+
+
 def savings_ledger(transactions: DataFrame, users: DataFrame) -> DataFrame:
     """Per business day and user role: savings flows, savers and the closing balance."""
     entries = (
@@ -50,6 +57,14 @@ def savings_ledger_report(
 ) -> DataFrame:
     """Report the savings fund's flows and balance for business days that end at 19:00."""
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    history = layers.transactions(warehouse, days.and_before())
+    history = layers.with_history(
+        warehouse,
+        "summary/savings_carried",
+        # A business day opens on the evening before.
+        days.widen(before=1),
+        lambda created: layers.transactions(warehouse, created),
+        carried_forward,
+        layers.PAYMENTS.arrivals(warehouse),
+    )
     ledger = savings_ledger(history, layers.users(warehouse))
     return warehouse.publish("report/savings_ledger", ledger, days)

@@ -1,9 +1,13 @@
-WITH u AS (
-    SELECT DATE '2025-01-15' AS dt, user_role, coalesce(kyc_level, -1) AS kyc_level, register_dt,
+WITH days AS (
+    SELECT (create_time + INTERVAL 1 HOUR)::DATE AS day FROM wallet_records
+    UNION SELECT register_dt FROM {{current_users}}
+), u AS (
+    SELECT (SELECT max(day) FROM days) AS dt, user_role, register_dt,
+           coalesce(kyc_level, -1) AS kyc_level,
            if(trim(state_name, ' ') <> '', state_name, '-') AS state_name,
            (SELECT min(l.dt) FROM {{transaction_legs}} l
             WHERE l.user_id = c.user_id AND order_status = 'SUCCESS') AS first_dt
-    FROM {{current_users}} c WHERE register_dt <= DATE '2025-01-15'
+    FROM {{current_users}} c
 )
 SELECT dt, coalesce(u.user_role, 'ALL') AS user_role, coalesce(u.kyc_level, -10000) AS kyc_level,
        coalesce(u.state_name, 'ALL') AS state_name,

@@ -12,7 +12,7 @@ from tallyhouse.operators.activity import daily_sketches, rolling_estimates, win
 from tallyhouse.operators.cubes import ALL, ALL_IDS, additive_cube, cube
 from tallyhouse.plans import layers
 from tallyhouse.plans.payments.legs import user_legs
-from tallyhouse.plans.settings import ACTIVITY_WINDOWS, RUN_DAY, UP_TO_RUN_DAY
+from tallyhouse.plans.settings import ACTIVITY_WINDOWS, RUN_DAY, UP_TO_RUN_DAY, last_day_of
 from tallyhouse.plans.warehouse import Warehouse
 
 UNVERIFIED = -1
@@ -125,10 +125,12 @@ def user_registration_report(
     spark: SparkSession,
     source_dir: str,
     warehouse_dir: str | None = None,
-    run_day: date = RUN_DAY,
+    run_day: date | None = None,
 ) -> DataFrame:
     """Count the user base by role, identity level and state, and how much of it has ever paid."""
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
+    users = layers.users(warehouse)
+    run_day = run_day or last_day_of(users.select("register_dt"), layers.PAYMENTS.days(warehouse))
     legs = user_legs(layers.transactions(warehouse, DayRange(last=run_day)))
-    report = registrations(layers.users(warehouse), legs, run_day)
+    report = registrations(users, legs, run_day)
     return warehouse.publish("report/registrations", report, DayRange.ending(run_day))

@@ -130,6 +130,15 @@ def require_volume(warehouse: Warehouse, table: str, day: date) -> None:
         raise CheckFailed(f"{table} has not passed its volume check for {day}")
 
 
+def guard_load(warehouse: Warehouse, table: str, days: DayRange) -> None:
+    """Raise if a verdict stops ``table`` on ``days``; without a first day, on the latest."""
+    if warehouse.has_root:
+        recorded = warehouse.table(VOLUME_VERDICTS).stored_days()
+        judged = sorted(day for day in recorded if day in days)
+        for day in judged if days.first else judged[-1:]:
+            require_volume(warehouse, table, day)
+
+
 def metric_rule_check(
     spark: SparkSession,
     source_dir: str,

@@ -8,10 +8,10 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyhouse.functions.clock import epoch_day
 from tallyhouse.functions.columns import money_total, named
 from tallyhouse.functions.days import ALL_DAYS, DayRange
 from tallyhouse.plans import layers
+from tallyhouse.plans.quality.checks import guard_load
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.sources.table import Table, dated, days_in, on_days
 
@@ -74,7 +74,7 @@ class Layer:
 def ride_layers(warehouse: Warehouse) -> list[Layer]:
     """The orders, the totals per driver and city, and the city report."""
     cities = warehouse.source("cities")
-    orders = Layer(warehouse.table(layers.ORDERS.layer), partial(layers.ORDERS.derive, warehouse))
+    orders = Layer(warehouse.table("clean/ride_orders"), partial(layers.ride_orders, warehouse))
     totals = Layer(
         warehouse.table("summary/driver_city_totals"),
         lambda days: driver_city_totals(orders.read(days)),
@@ -88,13 +88,20 @@ def ride_layers(warehouse: Warehouse) -> list[Layer]:
     return [orders, totals, report]
 
 
+def order_days(warehouse: Warehouse, days: DayRange) -> set[date]:
+    """The days of a closed range, or those of an open one that have orders."""
+    if days.is_closed:
+        return set(days)
+    return days_in(layers.ORDERS.days(warehouse).where(days.has_date()))
+
+
 def backfill(chain: Sequence[Layer], days: Collection[date], force: bool = False) -> None:
     """Build whatever is due of ``days``, layer after layer."""
     for layer in chain:
         layer.catch_up(days, force)
 
 
-def warehouse_backfill_restart(
+def warehouse_backfill(
     spark: SparkSession,
     source_dir: str,
     warehouse_dir: str | None = None,
@@ -103,15 +110,12 @@ def warehouse_backfill_restart(
 ) -> DataFrame:
     """Backfill the order, driver and city layers for a range of days, resuming from ready marks.
 
-    The first sitting builds the two layers that other jobs share and stops there. The second
-    starts afresh and finds from the marks alone what is left, as a run after any failure does.
-    ``force`` also rebuilds marked days, which makes the layers after them due. An open range
-    covers the days with orders.
+    A run finds from the marks alone what is left to do. ``force`` also rebuilds marked days, and
+    overrides a failed volume check. An open range covers the days with orders.
     """
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
+    if not force:
+        guard_load(warehouse, "ride_order_log", days)
     chain = ride_layers(warehouse)
-    created = warehouse.source("ride_order_log").select(epoch_day("create_time").alias("dt"))
-    wanted = set(days) if days.is_closed else days_in(created.where(days.has_date()))
-    backfill(chain[:-1], wanted, force)
-    backfill(chain, wanted)
+    backfill(chain, order_days(warehouse, days), force)
     return chain[-1].read(days)

@@ -14,9 +14,10 @@ from tallyhouse.functions.columns import named, ratio, total
 from tallyhouse.functions.days import ALL_DAYS, DayRange
 from tallyhouse.functions.text import id_from_text
 from tallyhouse.operators.joins import stack
-from tallyhouse.operators.nested import parse_json, zip_shortest
+from tallyhouse.operators.nested import flatten_events, parse_json, zip_shortest
 from tallyhouse.plans import layers
 from tallyhouse.plans.schemas import DISPATCH_FIELDS
+from tallyhouse.plans.views import FiledLog
 from tallyhouse.plans.warehouse import Warehouse
 
 STAGES = ("chose", "filter", "assign", "push")
@@ -57,10 +58,36 @@ def per_order(messages: DataFrame) -> DataFrame:
     return messages.withColumn("order_id", F.explode(order_ids)).where("order_id IS NOT NULL")
 
 
-def offers(warehouse: Warehouse, events: Sequence[str], days: DayRange) -> DataFrame:
-    """The driver-app ``events`` that name an ``order_id``."""
-    received = layers.app_events(warehouse, *events, days=days)
-    return parse_json(received, "event_value", "order_id bigint").where("order_id IS NOT NULL")
+def offers(uploads: DataFrame) -> DataFrame:
+    """The driver app's events about an offer that name an ``order_id``."""
+    events = flatten_events(uploads, [SHOWN, CLICKED])
+    return parse_json(events, "event_value", "order_id bigint").where("order_id IS NOT NULL")
+
+
+def _round_messages(server_log: DataFrame) -> DataFrame:
+    """What tells how a round ended. Filter messages keep what it takes to recognise a repeat."""
+    identity = "if(stage = 'filter', struct(logged_at, event_values), NULL)"
+    return dispatch_messages(server_log, ["chose", "filter", "assign"]).select(
+        "event_name", "stage", "order_id", "round", "driver_ids", "reason",
+        *named(identity=identity),
+    )
+
+
+SENT_ORDERS = FiledLog(
+    "clean/sent_orders",
+    "server_log",
+    lambda log: per_order(dispatch_messages(log, ["assign", "push"])).select(
+        "event_name", "stage", "order_id", "driver_id", "assignments", "success", "distance"
+    ),
+    layers.BY_ORDER,
+)
+ROUNDS = FiledLog("clean/dispatch_rounds", "server_log", _round_messages, layers.BY_ORDER)
+OFFERS = FiledLog(
+    "clean/order_offers",
+    "app_uploads",
+    lambda uploads: offers(uploads).select("event_name", "order_id"),
+    layers.BY_ORDER,
+)
 
 
 def dispatch_details(messages: DataFrame) -> DataFrame:
@@ -146,19 +173,18 @@ def dispatch_efficiency(
 ) -> DataFrame:
     """Show where dispatch loses orders: no driver nearby, all filtered out, or not accepted."""
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    log = warehouse.source("server_log")
+    orders = layers.ride_orders(warehouse, days)
+    logged, is_filter = ROUNDS.read(warehouse, orders), "event_name = 'dispatch_filter_driver'"
     # Only filter messages are counted one by one, so only they need their repeats removed.
-    messages = stack(
-        dispatch_messages(log, ["chose", "assign"], days.and_after()),
-        dispatch_messages(log.distinct(), ["filter"], days.and_after()),
-    )
-    return dispatch_outcomes(layers.ride_orders(warehouse, days), messages)
+    messages = stack(logged.where(f"NOT {is_filter}"), logged.where(is_filter).distinct())
+    return dispatch_outcomes(orders, messages)
 
 
 def offer_responses(pushes: DataFrame, app_offers: DataFrame, orders: DataFrame) -> DataFrame:
     """Per day and driver: the distinct orders that were pushed, delivered, shown, clicked and won.
 
-    Each step is dated by its own time, so an offer around midnight can span two days.
+    Each step is dated by its own time, so an offer around midnight can span two days. The rates
+    are the shares of the shown orders that were clicked, and of the pushed ones that were won.
     """
     offer = ["dt", "driver_id", "order_id"]
     in_app = app_offers.where("app_name = 'driver'").withColumn(
@@ -179,9 +205,13 @@ def offer_responses(pushes: DataFrame, app_offers: DataFrame, orders: DataFrame)
         .agg(*(F.bool_or(step).alias(step) for step in steps), F.min("distance").alias("metres"))
         .groupBy("dt", "driver_id")
         .agg(
-            *(F.count_if(step).alias(step) for step in steps), F.avg("metres").alias("mean_metres")
+            *named(
+                **{step: F.count_if(step) for step in steps},
+                mean_metres="avg(metres)",
+                click_rate=ratio("count_if(shown AND clicked)", "count_if(shown)"),
+                win_rate=ratio("count_if(pushed AND won)", "count_if(pushed)"),
+            )
         )
-        .withColumns({"click_rate": ratio("clicked", "shown"), "win_rate": ratio("won", "pushed")})
     )
 
 
@@ -195,7 +225,7 @@ def driver_offer_response(
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
     responses = offer_responses(
         per_order(dispatch_messages(warehouse.source("server_log"), ["push"], days)),
-        offers(warehouse, [SHOWN, CLICKED], days),
-        layers.ORDERS.active_on(warehouse, days, "take_time"),
+        offers(layers.uploads(warehouse, days)),
+        layers.orders_active_on(warehouse, days, "take_time"),
     )
     return warehouse.publish("summary/driver_offers", responses, days)

@@ -21,8 +21,12 @@ SELECT dt, driver_id,
        count(*) FILTER (step IN ('finished', 'unfinished')) AS won,
        count(*) FILTER (step = 'finished') AS finished,
        avg(metres) AS mean_metres,
-       coalesce(clicked / nullif(shown, 0), 0) AS click_rate,
-       coalesce(won / nullif(pushed, 0), 0) AS win_rate
+       coalesce(len(list_intersect(list(order_id) FILTER (step = 'accept_order_show'),
+                                   list(order_id) FILTER (step = 'accept_order_click')))
+                / nullif(shown, 0), 0) AS click_rate,
+       coalesce(len(list_intersect(list(order_id) FILTER (step = 'pushed'),
+                                   list(order_id) FILTER (step IN ('finished', 'unfinished'))))
+                / nullif(pushed, 0), 0) AS win_rate
 FROM steps
 WHERE driver_id > 1 AND order_id IS NOT NULL
 GROUP BY dt, driver_id

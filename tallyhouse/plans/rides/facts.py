@@ -22,7 +22,7 @@ from tallyhouse.operators.changelog import compact
 from tallyhouse.operators.joins import stack
 from tallyhouse.operators.ordering import with_next
 from tallyhouse.plans import layers
-from tallyhouse.plans.rides.dispatch import CLICKED, SHOWN, dispatch_messages, offers, per_order
+from tallyhouse.plans.rides.dispatch import CLICKED, OFFERS, SENT_ORDERS, SHOWN
 from tallyhouse.plans.warehouse import Warehouse
 
 # First and last local hour of the evening peak.
@@ -98,7 +98,7 @@ def wide_orders(orders: DataFrame, dispatches: DataFrame, app_offers: DataFrame)
     The inputs are stacked and aggregated instead of joined, so nothing fans out. Grouping by
     order and driver first brings an order together with the pushes to the driver who took it.
     """
-    dispatched = per_order(dispatches).select(
+    dispatched = dispatches.select(
         "order_id",
         "driver_id",
         *named(
@@ -148,11 +148,8 @@ def ride_order_wide(
 ) -> DataFrame:
     """Put each order beside its dispatch and driver-app activity."""
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    wide = wide_orders(
-        layers.ride_orders(warehouse, days),
-        dispatch_messages(warehouse.source("server_log"), ["assign", "push"], days.and_after()),
-        offers(warehouse, [SHOWN, CLICKED], days.and_after()),
-    )
+    orders = layers.ride_orders(warehouse, days)
+    wide = wide_orders(orders, SENT_ORDERS.read(warehouse, orders), OFFERS.read(warehouse, orders))
     return warehouse.publish_checked("summary/ride_order_wide", wide, days, ["order_id"]).drop("dt")
 
 

@@ -15,11 +15,16 @@ from tallyhouse.plans.drivers.supply import SUPPLY_MEASURES, with_workload
 from tallyhouse.plans.drivers.work import DRIVER_DAY
 from tallyhouse.plans.growth.logins import login_days
 from tallyhouse.plans.rides.facts import with_validity
-from tallyhouse.plans.rides.passengers import NEW_USER_SUMS, PASSENGER_COUNTS, passenger_days
+from tallyhouse.plans.rides.passengers import (
+    NEW_USER_SUMS,
+    PASSENGER_COUNTS,
+    orders_with_first_finishes,
+    passenger_days,
+)
 from tallyhouse.plans.rides.reports import BASELINE_WEEKS, orders_with_reach, with_revenue
 from tallyhouse.plans.rides.weather import city_readings, prevailing_weather, wet_order_counts
 from tallyhouse.plans.warehouse import Warehouse
-from tallyhouse.sources.filesystem import staged
+from tallyhouse.sources.filesystem import in_parallel, materialise, staged
 
 MARKET_DAY = ["dt", "city_id", "serv_type"]
 TOTALS = {"country_code": ALL, "city_id": ALL_IDS, "serv_type": ALL_IDS}
@@ -137,34 +142,38 @@ def global_operations_overview(
 ) -> DataFrame:
     """Build the wide daily overview by country, city and service, and export it for serving.
 
-    Each figure is defined by the same code as in the detailed report that it comes from. Days
-    before the first order, on which users only registered, have no rows.
+    Each figure is defined by the same code as in the detailed report that it comes from. The run's
+    days are first reduced to three stored summaries, and the overview is stitched from those.
     """
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    compared = days.widen(before=7 * BASELINE_WEEKS)
-    cities, users = warehouse.source("cities"), layers.users(warehouse)
+    cities = warehouse.source("cities")
     readings = city_readings(layers.messages(warehouse, "weather_reading", days), cities)
     adjustments = layers.messages(warehouse, "driver_adjustment", days, distinct=True)
-
-    all_orders = layers.ride_orders(warehouse, days.and_before())
-    figures = [name for name, data_type in all_orders.dtypes if data_type != "string"]
-    with staged(all_orders.select(*figures)) as history:
-        orders = history.where(compared.has_date())
-        market_sums = stitch(
+    with_firsts = orders_with_first_finishes(warehouse, "summary/overview_first_finishes", days)
+    figures = [name for name, data_type in with_firsts.dtypes if data_type != "string"]
+    homes = layers.users(warehouse).select("user_id", "city_id", "register_dt")
+    with staged(with_firsts.select(*figures)) as history, staged(homes) as users:
+        orders = history.where(days.has_date())
+        markets = stitch(
             MARKET_DAY,
-            demand_sums(orders_with_reach(warehouse, with_validity(orders), days)),
+            demand_sums(orders_with_reach(warehouse, with_validity(orders))),
             wet_order_counts(orders, readings, "serv_type").drop("orders"),
             supply_sums(with_workload(layers.driver_days(warehouse, days), orders), adjustments),
+            *_baseline_days(warehouse, days),
         )
-        launch_day = history.agg(F.min("dt")).first()[0]
-        app_users = audience(users, login_days(warehouse, days), cities)
-        report = overview(
-            market_sums,
-            passenger_days(history, users).where(days.has_date()),
-            app_users.where(F.col("dt") >= launch_day),
-            prevailing_weather(readings),
-            cities,
-        )
-        stored = warehouse.publish("report/operations_overview", report, days)
+        passengers = passenger_days(history, users).where(days.has_date())
+        app_users = audience(users, login_days(warehouse, days), cities).where(days.has_date())
+        summaries = in_parallel(materialise, [markets, passengers, app_users])
+    report = overview(*summaries, prevailing_weather(readings), cities)
+    stored = warehouse.publish("report/operations_overview", report, days)
     warehouse.export("operations_overview", stored, days)
     return stored
+
+
+def _baseline_days(warehouse: Warehouse, days: DayRange) -> list[DataFrame]:
+    """Finished orders per market in the weeks before a run, with which its days are compared."""
+    if not days.first:
+        return []
+    weeks = DayRange.ending(days.first).widen(before=7 * BASELINE_WEEKS, after=-1)
+    earlier = layers.ride_orders(warehouse, weeks)
+    return [earlier.groupBy(*MARKET_DAY).agg(*named(finished_orders="count_if(is_finished)"))]

@@ -5,11 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.clock import epoch_day
 from tallyhouse.functions.columns import MONEY, money_total, named
 from tallyhouse.functions.days import ALL_DAYS, DayRange
 from tallyhouse.operators.cubes import ALL_IDS, distinct_cube
 from tallyhouse.operators.merging import accumulate
+from tallyhouse.operators.ordering import first_per_key
 from tallyhouse.plans import layers
 from tallyhouse.plans.settings import last_day_of
 from tallyhouse.plans.warehouse import Warehouse
@@ -35,6 +35,20 @@ _LIFETIME_MERGE = {
 }
 
 
+def orders_with_first_finishes(warehouse: Warehouse, name: str, days: DayRange) -> DataFrame:
+    """The orders of ``days``, and each passenger's first finished one before them."""
+    return layers.with_history(
+        warehouse,
+        name,
+        days,
+        lambda some: layers.ride_orders(warehouse, some),
+        lambda orders: first_per_key(
+            orders.where("is_finished").select("user_id", "dt", "is_finished"), ["user_id"], ["dt"]
+        ),
+        layers.ORDERS.arrivals(warehouse),
+    )
+
+
 def passenger_days(orders: DataFrame, users: DataFrame) -> DataFrame:
     """What each passenger did per day, city and service, with their first finish and sign-up.
 
@@ -70,8 +84,8 @@ def passenger_cube_daily(
 ) -> DataFrame:
     """Count each day's ordering, finishing, first-time and paying passengers."""
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    history = layers.ride_orders(warehouse, days.and_before())
-    daily = passenger_days(history, layers.users(warehouse)).where(days.has_date())
+    orders = orders_with_first_finishes(warehouse, "summary/first_finishes", days)
+    daily = passenger_days(orders, layers.users(warehouse)).where(days.has_date())
     return warehouse.publish("report/passenger_cube", passenger_cube(daily), days)
 
 
@@ -104,13 +118,15 @@ def passenger_lifetime_snapshot(
 ) -> DataFrame:
     """Roll passengers' first orders, last orders and counters forward without rereading history.
 
-    Without ``run_day``, the snapshot is brought up to the last day in the log.
+    Days that late orders or payments have changed are rolled again. Without ``run_day``, the
+    snapshot is brought up to the last day in the log.
     """
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
     snapshot = warehouse.snapshots("summary/passenger_lifetime").roll_to(
-        run_day or last_day_of(warehouse.source("ride_order_log"), epoch_day("create_time")),
+        run_day or last_day_of(layers.ORDERS.days(warehouse)),
         summarise=lambda days: lifetime_summary(layers.ride_orders(warehouse, days)),
         merge=merge_lifetimes,
+        arrivals=layers.ORDERS.arrivals(warehouse),
     )
     milestones = named(
         first_order_id="first_order.order_id",

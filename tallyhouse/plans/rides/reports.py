@@ -9,7 +9,7 @@ from tallyhouse.operators.cubes import ALL_IDS, additive_cube
 from tallyhouse.operators.joins import stack
 from tallyhouse.operators.series import change_since, weekday_baseline
 from tallyhouse.plans import layers
-from tallyhouse.plans.rides.dispatch import SHOWN, dispatch_messages, offers, per_order
+from tallyhouse.plans.rides.dispatch import OFFERS, SENT_ORDERS, SHOWN
 from tallyhouse.plans.warehouse import Warehouse
 
 STREET_HAIL = 99
@@ -33,10 +33,11 @@ def with_reach(orders: DataFrame, pushes: DataFrame, shows: DataFrame) -> DataFr
     return orders.join(reach, "order_id", "left")
 
 
-def orders_with_reach(warehouse: Warehouse, orders: DataFrame, days: DayRange) -> DataFrame:
-    """:func:`with_reach` from the warehouse's logs, for orders created on ``days``."""
-    pushes = dispatch_messages(warehouse.source("server_log"), ["push"], days.and_after())
-    return with_reach(orders, per_order(pushes), offers(warehouse, [SHOWN], days.and_after()))
+def orders_with_reach(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
+    """:func:`with_reach` from whatever the warehouse's logs say about ``orders``."""
+    pushes = SENT_ORDERS.read(warehouse, orders).where("event_name = 'dispatch_push_driver'")
+    shows = OFFERS.read(warehouse, orders).where(F.col("event_name") == SHOWN)
+    return with_reach(orders, pushes, shows)
 
 
 def order_funnel(orders: DataFrame) -> DataFrame:
@@ -70,7 +71,7 @@ def order_funnel_cube(
 ) -> DataFrame:
     """Follow each day's orders from creation to payment, by city and service."""
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    orders = orders_with_reach(warehouse, layers.ride_orders(warehouse, days), days)
+    orders = orders_with_reach(warehouse, layers.ride_orders(warehouse, days))
     return warehouse.publish("report/order_funnel", order_funnel(orders), days)
 
 

@@ -8,28 +8,35 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.clock import epoch_day
 from tallyhouse.functions.columns import named
 from tallyhouse.functions.days import DayRange
-from tallyhouse.operators.nested import parse_json
+from tallyhouse.operators.nested import flatten_events, parse_json
 from tallyhouse.operators.ordering import top_per_key
 from tallyhouse.plans import layers
 from tallyhouse.plans.settings import RUN_DAY
+from tallyhouse.plans.views import FiledLog
 from tallyhouse.plans.warehouse import Warehouse
 
 CALL_FIELDS = "name string, phone string, call_time bigint, call_duration bigint"
 CONTACT = ["user_id", "contact_name", "phone"]
 
 
-def daily_calls(events: DataFrame, days: DayRange) -> DataFrame:
-    """Answered calls per user, contact and day, from a JSON text inside each event's JSON."""
-    records = parse_json(events.where("user_id <> ''"), "event_value", "call_record string")
+def answered_calls(uploads: DataFrame) -> DataFrame:
+    """Answered calls, dated by their own time, from a JSON text inside each event's JSON."""
+    events = flatten_events(uploads, ["call_record"]).where("user_id <> ''")
+    records = parse_json(events, "event_value", "call_record string")
     calls = parse_json(records, "call_record", CALL_FIELDS).withColumnRenamed(
         "name", "contact_name"
     )
     answered = calls.dropna(subset=CONTACT).where(F.col("call_duration") > 0)
-    return (
-        answered.where(days.has_epoch("call_time"))
-        .groupBy(*CONTACT, epoch_day("call_time").alias("dt"))
-        .agg(*named(calls="count(*)", last_call_time="max(call_time)"))
-    )
+    return answered.select(*CONTACT, "call_time", epoch_day("call_time").alias("dt"))
+
+
+CALLS = FiledLog("clean/calls", "app_uploads", answered_calls, layers.BY_DAY)
+
+
+def daily_calls(calls: DataFrame) -> DataFrame:
+    """The number of calls and the last of them, per user, contact and day."""
+    per_day = calls.groupBy(*CONTACT, "dt")
+    return per_day.agg(*named(calls="count(*)", last_call_time="max(call_time)"))
 
 
 def top_contacts(daily: DataFrame, contacts: int = 10) -> DataFrame:
@@ -53,6 +60,6 @@ def driver_top_contacts(
     """Rank each driver's ten most frequent call contacts of the last days."""
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
     days = DayRange.ending(run_day, lookback_days)
-    calls = daily_calls(layers.app_events(warehouse, "call_record"), days)
+    calls = daily_calls(CALLS.read_days(warehouse, days))
     stored = warehouse.publish("summary/daily_calls", calls, days)
     return warehouse.publish_as_of("report/top_contacts", top_contacts(stored), run_day)

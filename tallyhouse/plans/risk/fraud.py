@@ -3,19 +3,30 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.clock import milestone_secs
 from tallyhouse.functions.columns import distinct_count, money_total, named, or_default, ratio
 from tallyhouse.functions.days import ALL_DAYS, DayRange
 from tallyhouse.operators.cubes import ALL, ALL_IDS, additive_cube
+from tallyhouse.operators.joins import enrich
 from tallyhouse.operators.ordering import joined_in_order, last_per_key
 from tallyhouse.plans import layers
+from tallyhouse.plans.views import FiledLog
 from tallyhouse.plans.warehouse import Warehouse
-from tallyhouse.sources.filesystem import materialise
+from tallyhouse.sources.filesystem import materialise, staged
 from tallyhouse.sources.formats import csv_folder
+from tallyhouse.sources.table import days_in
 
 # An order is fraud with this many tags, or with both tags of this pair.
 FRAUD_TAG_COUNT = 3
 FRAUD_TAG_PAIR = ("T102", "T412")
 
+VERDICTS = FiledLog(
+    "clean/risk_verdicts",
+    "server_log",
+    lambda log: layers.parse_messages(log, "order_risk_tags"),
+    layers.BY_ORDER,
+)
+
 _IDS_PER_LIST_PIECE = 2**20
 
 
@@ -56,12 +67,45 @@ def fraud_order_report(
 ) -> DataFrame:
     """Flag each order as fraud or not, and report how widespread fraud is in each city."""
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    verdicts = layers.messages(warehouse, "order_risk_tags", days.and_after())
-    flags = fraud_flags(layers.ride_orders(warehouse, days), verdicts)
+    orders = layers.ride_orders(warehouse, days)
+    flags = fraud_flags(orders, VERDICTS.read(warehouse, orders))
     stored = warehouse.publish("clean/order_fraud_flags", flags, days)
     return warehouse.publish("report/fraud_orders", fraud_summary(stored), days)
 
 
+def verdict_details(verdicts: DataFrame, orders: DataFrame) -> DataFrame:
+    """Each verdict beside the last version of its order, or beside nulls if that is unknown."""
+    facts = ["user_id", "driver_id", "city_id", "price", "distance", "pay_mode"]
+    trips = orders.select(
+        *facts, *named(order_id="id", duration_secs=milestone_secs("pickup_time", "arrive_time"))
+    )
+    judged = verdicts.select(
+        "dt", "logged_at", "order_id",
+        *named(tag_ids="coalesce(tag_ids, array())", is_fraud=is_fraud("tag_ids")),
+    )
+    return enrich(judged, trips, ["order_id"])
+
+
+def fraud_order_detail(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    days: DayRange = ALL_DAYS,
+) -> DataFrame:
+    """List every risk verdict with its order's people, price and payment, for fraud analysts.
+
+    Test orders are included. A day without verdicts means a silent risk engine, and is not ready.
+    """
+    warehouse, name = Warehouse(spark, source_dir, warehouse_dir), "report/fraud_order_details"
+    logged = layers.messages(warehouse, "order_risk_tags", days, distinct=True)
+    with staged(logged.dropna(subset="order_id").drop("event_values")) as verdicts:
+        lowest, highest = verdicts.agg(F.min("order_id"), F.max("order_id")).first()
+        orders = layers.ORDERS.read(warehouse).where(F.col("id").between(lowest, highest))
+        stored = warehouse.publish(name, verdict_details(verdicts, orders), days)
+    warehouse.table(name).mark_days_ready(days_in(stored))
+    return stored
+
+
 def tag_hits(orders: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Distinct orders per risk tag, over all their verdicts, with totals.
 
@@ -86,8 +130,8 @@ def risk_tag_cube(
 ) -> DataFrame:
     """Show which risk rules fire where, to tune the ones that fire too often."""
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    verdicts = layers.messages(warehouse, "order_risk_tags", days.and_after())
-    hits = tag_hits(layers.ride_orders(warehouse, days), verdicts)
+    orders = layers.ride_orders(warehouse, days)
+    hits = tag_hits(orders, VERDICTS.read(warehouse, orders))
     return warehouse.publish("report/risk_tags", hits, days)
 
 
@@ -122,6 +166,12 @@ def debts_per_person(unpaid: DataFrame, users: DataFrame) -> DataFrame:
     return debts.join(exempt, "person_id", "left").select(*debts.columns, remind.alias("remind"))
 
 
+def payment_reminders(unpaid: DataFrame, users: DataFrame) -> DataFrame:
+    """The passengers to remind, with the number and amount of their unpaid orders."""
+    owed = unpaid.groupBy("user_id").agg(*named(orders="count(*)", amount=money_total("price")))
+    return owed.join(users.where("is_white = 1"), "user_id", "anti")
+
+
 def unpaid_order_debts(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
@@ -132,8 +182,6 @@ def unpaid_order_debts(
     ]
     unpaid = materialise(layers.ride_orders(warehouse).where("status = 4").select(*details))
     csv_folder(spark, f"{warehouse.root}/export/unpaid_orders").replace_whole(unpaid)
-    debts = debts_per_person(unpaid, layers.users(warehouse))
-    stored = warehouse.publish_whole("report/unpaid_debts", debts)
-    reminders = stored.where("remind").select(*named(user_id="person_id"), "orders", "amount")
-    warehouse.publish_whole("serving/payment_reminders", reminders)
-    return stored
+    users = layers.users(warehouse)
+    warehouse.publish_whole("serving/payment_reminders", payment_reminders(unpaid, users))
+    return warehouse.publish_whole("report/unpaid_debts", debts_per_person(unpaid, users))

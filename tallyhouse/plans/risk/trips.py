@@ -9,10 +9,11 @@ from tallyhouse.functions.columns import named
 from tallyhouse.functions.days import ALL_DAYS, DayRange
 from tallyhouse.functions.text import format_position, spread_row_key
 from tallyhouse.operators.joins import flag_matches
-from tallyhouse.operators.nested import parse_json
+from tallyhouse.operators.nested import flatten_events, parse_json
 from tallyhouse.operators.ordering import joined_in_order, with_position
 from tallyhouse.plans import layers
 from tallyhouse.plans.settings import RUN_DAY
+from tallyhouse.plans.views import FiledLog
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.sources.serving import retain_recent
 
@@ -60,22 +61,24 @@ def trip_trajectory_export(
     return warehouse.publish_whole("serving/trip_tracks", tracks.sortWithinPartitions("row_key"))
 
 
+def located_milestones(uploads: DataFrame) -> DataFrame:
+    """The driver app's milestone events that name an order, a time and a place."""
+    events = flatten_events(uploads, MILESTONES.values())
+    located = parse_json(events, "event_value", "order_id bigint, lat double, lng double")
+    second = client_second("event_time").alias("second")
+    return located.select("event_name", "order_id", second, "lat", "lng").dropna()
+
+
+TRIP_EVENTS = FiledLog("clean/trip_events", "app_uploads", located_milestones, layers.BY_ORDER)
+
+
 def milestone_locations(orders: DataFrame, events: DataFrame) -> DataFrame:
     """Time and place of the first occurrence of each milestone of each order; empty if none."""
-    located = parse_json(events, "event_value", "order_id bigint, lat double, lng double")
-    timed = located.withColumn("second", client_second("event_time"))
-    firsts = (
-        timed.dropna(subset=["order_id", "second", "lat", "lng"])
-        .groupBy("order_id")
-        .agg(
-            *named(
-                **{
-                    column: f"min(struct(second, lat, lng)) FILTER (WHERE event_name = '{event}')"
-                    for column, event in MILESTONES.items()
-                }
-            )
-        )
-    )
+    earliest = {
+        column: f"min(struct(second, lat, lng)) FILTER (WHERE event_name = '{event}')"
+        for column, event in MILESTONES.items()
+    }
+    firsts = events.groupBy("order_id").agg(*named(**earliest))
     texts = {c: format_position(f"{c}.second", f"{c}.lat", f"{c}.lng") for c in MILESTONES}
     return orders.join(firsts, "order_id", "left").select("order_id", "dt", *named(**texts))
 
@@ -89,8 +92,8 @@ def trip_milestone_locations(
 ) -> DataFrame:
     """Record where each trip was accepted, started, ended or cancelled; serve the last 15 days."""
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    events = layers.app_events(warehouse, *MILESTONES.values(), days=days.and_after())
-    milestones = milestone_locations(layers.ride_orders(warehouse, days), events)
+    orders = layers.ride_orders(warehouse, days)
+    milestones = milestone_locations(orders, TRIP_EVENTS.read(warehouse, orders))
     stored = warehouse.publish("clean/trip_milestones", milestones, days)
     copy = warehouse.table("serving/trip_milestones")
     served = retain_recent(copy, stored, days, run_day, SERVING_DAYS)

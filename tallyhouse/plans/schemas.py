@@ -2,6 +2,11 @@
 
 _LOG_COLUMNS = "__ts_ms bigint, __file string, __pos string, __deleted string"
 
+_INVITATION = """
+    invitation_id bigint, inviter_id bigint, invitee_id bigint, invite_time bigint,
+    award decimal(10,2)
+"""
+
 UPLOAD_ENVELOPE = """
     common struct<
         user_id string, platform string, app_name string, app_version string, device_id string>,
@@ -73,6 +78,15 @@ SOURCE_TABLES = {
             area_id bigint, area_name string, bd_id bigint,
             points array<struct<lat double, lng double>>>>
     """,
+    "account_balances": """
+        account_id bigint, dt date, user_id bigint, account_type string, balance bigint
+    """,
+    "merchant_bonuses": """
+        bonus_id bigint, merchant_id bigint, user_id bigint, amount bigint, used_amount bigint,
+        create_time timestamp_ntz
+    """,
+    "user_invitations": _INVITATION,
+    "driver_invitations": f"{_INVITATION}, is_void int",
     "orders": "o_orderkey bigint, o_custkey bigint, o_orderdate timestamp_ntz",
     "lineitem": """
         l_orderkey bigint, l_suppkey bigint, l_extendedprice double, l_returnflag string,

@@ -1,8 +1,9 @@
 """The dates and windows that jobs assume when a run does not name its own."""
 
 from datetime import date
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.days import DayRange
@@ -20,6 +21,7 @@ ACTIVITY_WINDOWS = (1, 7, 30)
 """The days over which daily, weekly and monthly active users are counted."""
 
 
-def last_day_of(rows: DataFrame, day: Column) -> date:
-    """The run day of a load that catches up with all ``rows``."""
-    return rows.agg(F.max(day)).first()[0] or RUN_DAY
+def last_day_of(*days: DataFrame) -> date:
+    """The run day of a load that catches up with all ``days``, each one column of dates."""
+    together = reduce(DataFrame.union, days)
+    return together.agg(F.max(together[0])).first()[0] or RUN_DAY

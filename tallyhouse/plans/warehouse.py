@@ -1,7 +1,7 @@
 """Where a job finds its raw tables and publishes its results."""
 
 import hashlib
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from functools import cached_property, reduce
 from operator import or_
@@ -11,17 +11,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.clock import GRAINS
-from tallyhouse.functions.days import ALL_DAYS, DayRange
+from tallyhouse.functions.days import ALL_DAYS, DayRange, first_day_of, periods_before
 from tallyhouse.operators.quality import key_statistics
 from tallyhouse.plans.schemas import SOURCE_TABLES
+from tallyhouse.sources.feeds import Feed
 from tallyhouse.sources.filesystem import FileSystem, ScratchFolder, staged
-from tallyhouse.sources.formats import csv_folder
+from tallyhouse.sources.formats import QUOTED_CSV
 from tallyhouse.sources.jdbc import Database
 from tallyhouse.sources.snapshots import Snapshots
-from tallyhouse.sources.table import Partition, Table, on_days
+from tallyhouse.sources.table import Partition, Scope, Table, on_days
 
 SERVING_URL_SETTING = "spark.tallyhouse.serving.url"
 
+_BY_PERIOD = ("grain", "dt")
+
+
+def _periods_touching(days: DayRange) -> Scope:
+    return lambda part: date.fromisoformat(part["dt"]) in days.period_starts(part["grain"])
+
 
 class CheckFailed(RuntimeError):
     """A table failed a check and was not marked ready."""
@@ -50,13 +57,22 @@ class Warehouse:
         """Whether derived tables outlast the application, so earlier runs may have left some."""
         return bool(self._root)
 
+    @property
+    def has_root(self) -> bool:
+        """Whether there is a folder yet in which derived tables may lie."""
+        return self.is_kept or "root" in vars(self)
+
     def source_path(self, name: str) -> str:
         """File or folder of a raw table."""
         return f"{self._source_dir}/{name}.parquet"
 
+    def feed(self, name: str) -> Feed:
+        """The files of a raw table."""
+        return Feed(self.spark, self.source_path(name), SOURCE_TABLES[name])
+
     def source(self, name: str) -> DataFrame:
         """A raw table under its declared schema."""
-        return self.spark.read.schema(SOURCE_TABLES[name]).parquet(self.source_path(name))
+        return self.feed(name).rows()
 
     def table(self, name: str, partition_by: Sequence[str] = ("dt",), **storage: Any) -> Table:
         """A derived table, named ``layer/table``."""
@@ -99,8 +115,7 @@ class Warehouse:
     ) -> DataFrame:
         """:meth:`publish` with a check that ``key`` is unique, and a ready mark once it has passed.
 
-        Rows that would replace stored ones are staged and checked first, so that a failed check
-        leaves the older version in place.
+        The rows are staged and checked first, so a failed check shows readers nothing new.
         """
 
         def check(candidate: DataFrame) -> DataFrame:
@@ -111,11 +126,8 @@ class Warehouse:
                 raise CheckFailed(f"{name} is empty")
             return candidate
 
-        if self.table(name, partition_by).partitions(on_days(days, partition_by[-1])):
-            with staged(rows.where(days.has_date(partition_by[-1]))) as replacement:
-                stored = self.publish(name, check(replacement), days, partition_by)
-        else:
-            stored = check(self.publish(name, rows, days, partition_by))
+        with staged(rows.where(days.has_date(partition_by[-1]))) as candidate:
+            stored = self.publish(name, check(candidate), days, partition_by)
         self.mark_ready(name, days, partition_by)
         return stored
 
@@ -139,18 +151,51 @@ class Warehouse:
         One pass writes one table per grain, ``name/grain=...``, each partitioned by the date on
         which a period starts.
         """
-
-        def replaced(partition: Partition) -> bool:
-            return date.fromisoformat(partition["dt"]) in days.period_starts(partition["grain"])
-
         touched = reduce(
             or_, ((F.col("grain") == g) & days.period_starts(g).has_date() for g in grains)
         )
         dated = rows.withColumn("dt", F.col("period_start").cast("date")).where(touched)
-        table = self.table(name, ("grain", "dt"))
-        table.overwrite(dated, replaced)
+        table = self.table(name, _BY_PERIOD)
+        table.overwrite(dated, _periods_touching(days))
         return table.read(dated.schema).where(touched).drop("dt")
 
+    def mark_periods_ready(self, name: str, days: DayRange, grains: Sequence[str]) -> None:
+        """Tell later jobs that the periods that touch ``days`` have been built."""
+        table = self.table(name, _BY_PERIOD)
+        if days.is_closed:
+            starts = {(grain, first_day_of(day, grain)) for grain in grains for day in days}
+            table.mark_ready({"grain": grain, "dt": str(start)} for grain, start in starts)
+        else:
+            table.mark_ready(table.partitions(_periods_touching(days)))
+
+    def periods_with_past(
+        self,
+        name: str,
+        derive: Callable[[DayRange], DataFrame],
+        days: DayRange,
+        past: Mapping[str, int],
+    ) -> DataFrame:
+        """Publish the periods that touch ``days``; return them and ``past`` earlier ones per grain.
+
+        The earlier periods are read as they were stored. Only if one has never been built does
+        ``derive``, which is given whole periods, start from there.
+        """
+        table, due, since = self.table(name, _BY_PERIOD), days, dict.fromkeys(past)
+        if days.first:
+            built = {(part["grain"], part["dt"]) for part in table.ready_partitions()}
+            for grain, count in past.items():
+                starts = periods_before(days.first, grain, count)
+                missing = (start for start in starts if (grain, str(start)) not in built)
+                due, since[grain] = DayRange(min([due.first, *missing]), days.last), starts[-1]
+        schema = self.publish_periods(name, derive(due.whole_periods()), due, list(past)).schema
+        self.mark_periods_ready(name, due, list(past))
+
+        def wanted(partition: Partition) -> bool:
+            starts = DayRange(since[partition["grain"]], days.last)
+            return date.fromisoformat(partition["dt"]) in starts
+
+        return table.read(schema, table.partitions(wanted))
+
     def publish_as_of(
         self, name: str, rows: DataFrame, run_day: date, partition_by: Sequence[str] = ()
     ) -> DataFrame:
@@ -169,10 +214,12 @@ class Warehouse:
         """Hand ``days`` of a report to the dashboards.
 
         They replace those days in the database at ``spark.tallyhouse.serving.url``. Without that
-        setting they are left as CSV under ``export/name``, for a bulk loader.
+        setting they are left as CSV under ``export/name/day=...``, for a bulk loader.
         """
         url = self.spark.conf.get(SERVING_URL_SETTING, None)
         if url:
             Database(self.spark, url).export(name, report, days)
         else:
-            csv_folder(self.spark, f"{self.root}/export/{name}").replace_whole(report)
+            files = self.table(f"export/{name}", ["day"], format="csv", options=QUOTED_CSV)
+            dated = report.where(days.has_date()).withColumn("day", F.col("dt"))
+            files.overwrite(dated, on_days(days, "day"))

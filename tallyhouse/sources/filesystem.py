@@ -1,10 +1,13 @@
 """Folder-level access to any file system that Spark can write to, and shared scratch space."""
 
+import json
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager, contextmanager, suppress
+from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +17,12 @@ _PARALLEL_REQUESTS = 8
 _DIRECT_LISTING = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "10000"}
 
 
+def in_parallel(request: Callable, arguments: Iterable) -> list:
+    """The results of ``request`` for all ``arguments``, several of them under way at a time."""
+    with ThreadPoolExecutor(_PARALLEL_REQUESTS) as pool:
+        return list(pool.map(request, arguments))
+
+
 class FileSystem:
     """The Hadoop file system that holds ``location``: local, HDFS or an object store."""
 
@@ -52,23 +61,53 @@ class FileSystem:
         matches = self._hadoop.globStatus(self._path(pattern)) or []
         return {status.getPath().toString(): status.getModificationTime() for status in matches}
 
-    def any_entry(self, folder: str) -> str | None:
-        """Path of one entry of ``folder``, a data file if it has any."""
-        found = None
-        for status in self._hadoop.listStatus(self._path(folder)):
-            found = status.getPath()
-            if not found.getName().startswith(("_", ".")):
-                break
-        return found and found.toString()
-
     def size(self, path: str) -> int:
         """Summed bytes of the files at or below ``path``."""
         return self._hadoop.getContentSummary(self._path(path)).getLength()
 
     def touch(self, paths: Iterable[str]) -> None:
         """Create an empty file at each path, with any missing folders."""
-        with ThreadPoolExecutor(_PARALLEL_REQUESTS) as pool:
-            list(pool.map(lambda path: self._hadoop.create(self._path(path)).close(), paths))
+        in_parallel(lambda path: self._hadoop.create(self._path(path)).close(), paths)
+
+    def read_bytes(self, path: str) -> bytes:
+        """The content of a small file."""
+        stream = self._hadoop.open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
+    def write_bytes(self, path: str, content: bytes) -> None:
+        """Make ``content`` that of a small file."""
+        stream = self._hadoop.create(self._path(path))
+        try:
+            stream.write(bytearray(content))
+        finally:
+            stream.close()
+
+
+@dataclass(frozen=True)
+class Note:
+    """A small JSON value on storage. Two files take turns, so a broken write loses nothing."""
+
+    files: FileSystem
+    path: str
+
+    def read(self) -> Any:
+        """The value last written; ``None`` if there is none."""
+        return self._latest()[1]
+
+    def write(self, value: Any) -> None:
+        """Replace the value."""
+        serial = self._latest()[0] + 1
+        self.files.write_bytes(f"{self.path}.{serial % 2}", json.dumps([serial, value]).encode())
+
+    def _latest(self) -> list:
+        copies = [[0, None]]
+        for path in filter(self.files.exists, (f"{self.path}.0", f"{self.path}.1")):
+            with suppress(json.JSONDecodeError):
+                copies.append(json.loads(self.files.read_bytes(path)))
+        return max(copies, key=lambda copy: copy[0])
 
 
 class ScratchFolder(FileSystem):

@@ -6,7 +6,8 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
 from tallyhouse.functions.days import ALL_DAYS, DayRange
@@ -101,7 +102,7 @@ class Database:
 
         A missing table is created and receives the whole report. Executors fill a staging table,
         and one transaction then swaps the rows. Readers never see half a day, and an export that
-        stopped anywhere can be run again.
+        stopped anywhere can be run again. A text too long for the database to compare is an error.
         """
         if not self.has_table(table):
             self.create(table, report.limit(0))
@@ -110,8 +111,9 @@ class Database:
         staging = f"{table}_{uuid.uuid4().hex[:12]}"
         columns = ", ".join(map(self._quote, report.columns))
         values = ", ".join(map(self._comparable, report.schema))
+        rows = report.where(days.has_date()).select(*map(self._whole, report.schema))
         try:
-            self.create(staging, report.where(days.has_date()))
+            self.create(staging, rows)
             self.execute(
                 f"DELETE FROM {table} WHERE {self.any_on_days(['dt'], days)}",
                 # A task that is lost after its commit runs again and stages its rows twice.
@@ -141,10 +143,21 @@ class Database:
     def _first_row(self, query: str) -> tuple:
         return tuple(self._reader().option("query", query).load().first())
 
+    def _is_clob(self, column: StructField) -> bool:
+        return isinstance(column.dataType, StringType) and self.url.startswith(_TEXT_AS_CLOB)
+
     def _comparable(self, column: StructField) -> str:
         name = self._quote(column.name)
-        is_clob = isinstance(column.dataType, StringType) and self.url.startswith(_TEXT_AS_CLOB)
-        return f"CAST({name} AS VARCHAR({_LONGEST_VARCHAR}))" if is_clob else name
+        return f"CAST({name} AS VARCHAR({_LONGEST_VARCHAR}))" if self._is_clob(column) else name
+
+    def _whole(self, column: StructField) -> Column:
+        """The column, or an error where :meth:`_comparable` would silently cut it."""
+        value = F.col(f"`{column.name}`")
+        if not self._is_clob(column):
+            return value
+        too_long = F.octet_length(F.encode(value, "UTF-16BE")) > 2 * _LONGEST_VARCHAR
+        error = F.raise_error(f"{column.name} holds a text of over {_LONGEST_VARCHAR} characters")
+        return F.when(too_long, error).otherwise(value).alias(column.name)
 
     def _quote(self, column: str) -> str:
         dialects = getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects")

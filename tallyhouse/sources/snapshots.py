@@ -1,15 +1,26 @@
 """Tables that hold the whole state of an entity once per day or hour."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass, replace
 from datetime import date, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.days import DayRange
+from tallyhouse.sources.feeds import Feed, Listing, unread_files
 from tallyhouse.sources.table import Table
 
+_ONE_DAY = timedelta(1)
+
+
+class Arrivals(NamedTuple):
+    """The raw table behind some snapshots, and the days that given files of it have changed."""
+
+    feed: Feed
+    days_touched: Callable[[Collection[str]], set[date]]
+
 
 @dataclass(frozen=True)
 class Snapshots:
@@ -21,18 +32,29 @@ class Snapshots:
 
     table: Table
 
+    def labels_before(self, label: str) -> list[str]:
+        """Labels of the complete snapshots before ``label``, newest first."""
+        ready = (partition[self._label_column] for partition in self._by_label.ready_partitions())
+        return sorted((earlier for earlier in ready if earlier < label), reverse=True)
+
     def latest_before(self, label: str) -> str | None:
         """Label of the newest complete snapshot before ``label``."""
-        ready = (partition[self._label_column] for partition in self._by_label.ready_partitions())
-        return max((earlier for earlier in ready if earlier < label), default=None)
+        return next(iter(self.labels_before(label)), None)
 
     def read(self, label: str, schema: StructType) -> DataFrame:
         """One snapshot. Other snapshots are not even listed."""
         return self._snapshot(label).read(schema)
 
-    def write(self, label: str, rows: DataFrame) -> DataFrame:
+    def files_behind(self, label: str) -> Listing | None:
+        """The raw files that a snapshot was made from, if it says."""
+        return self._snapshot(label).note("files").read()
+
+    def write(self, label: str, rows: DataFrame, made_from: Listing | None = None) -> DataFrame:
         """Store ``rows`` as the snapshot ``label``, mark it ready and return it."""
-        self._snapshot(label).replace_whole(rows)
+        snapshot = self._snapshot(label)
+        snapshot.replace_whole(rows)
+        if made_from != self.files_behind(label):
+            snapshot.note("files").write(made_from)
         self._by_label.mark_ready([{self._label_column: label}])
         return self.read(label, rows.schema)
 
@@ -41,20 +63,46 @@ class Snapshots:
         day: date,
         summarise: Callable[[DayRange], DataFrame],
         merge: Callable[[DataFrame, DataFrame], DataFrame],
+        arrivals: Arrivals,
     ) -> DataFrame:
-        """Store and return the snapshot of ``day``: the previous one merged with the days since.
+        """Store and return the snapshot of ``day``: an earlier one merged with the days since.
 
-        ``summarise`` reduces a range of days to snapshot rows. A table without a previous
-        snapshot is first opened with all history before ``day``. A rerun starts from the same
-        previous snapshot, so it counts nothing twice.
+        ``summarise`` reduces a range of days to snapshot rows. The earlier snapshot is the newest
+        whose days no later delivery has changed, so late rows count and reruns count nothing twice.
+        The day before the earliest late row gets a new snapshot too, for the next run to start
+        from; a table without any is opened in the same way on the eve of ``day``.
         """
-        previous = self.latest_before(day.isoformat())
-        if previous is None:
-            eve = day - timedelta(1)
-            previous = eve.isoformat()
-            self.write(previous, summarise(DayRange(last=eve)))
-        delta = summarise(DayRange(date.fromisoformat(previous) + timedelta(1), day))
-        return self.write(day.isoformat(), merge(self.read(previous, delta.schema), delta))
+        listing = arrivals.feed.listing()
+        previous, settled = self._starting_point(day, listing, arrivals)
+        for target in (settled, day):
+            if previous is None:
+                snapshot = self.write(str(target), summarise(DayRange(last=target)), listing)
+            elif previous < target:
+                delta = summarise(DayRange(previous + _ONE_DAY, target))
+                merged = merge(self.read(str(previous), delta.schema), delta)
+                snapshot = self.write(str(target), merged, listing)
+            previous = target
+        return snapshot
+
+    def _starting_point(
+        self, day: date, listing: Listing, arrivals: Arrivals
+    ) -> tuple[date | None, date]:
+        """The newest snapshot that is still right, and the last day that new files leave alone."""
+        reach: dict[str, date] = {}
+        settled = None
+        for label in map(date.fromisoformat, self.labels_before(str(day))):
+            unread = unread_files(listing, self.files_behind(str(label)))
+            if unread is None or any(reach.get(file, date.max) <= label for file in unread):
+                continue
+            if unknown := unread - reach.keys():
+                touched = arrivals.days_touched(unknown)
+                reach |= dict.fromkeys(unknown, min(touched, default=date.max))
+            earliest = min((reach[file] for file in unread), default=date.max)
+            if earliest > label:
+                return label, max(label, settled or label)
+            if settled is None and earliest > date.min:
+                settled = earliest - _ONE_DAY
+        return None, settled or day - _ONE_DAY
 
     @property
     def _label_column(self) -> str:

@@ -1,18 +1,17 @@
 """A partitioned folder of files, written so that every job can be run again safely."""
 
-from collections.abc import Callable, Collection, Container, Iterable, Mapping, Sequence
-from contextlib import nullcontext
-from dataclasses import dataclass, field
-from datetime import date
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from datetime import date, datetime
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.functions.days import ALL_DAYS
+from tallyhouse.functions.days import ALL_DAYS, DayRange
 from tallyhouse.session import session_settings
-from tallyhouse.sources.filesystem import FileSystem, staged
+from tallyhouse.sources.filesystem import FileSystem, Note, in_parallel
 
 Partition = Mapping[str, str]
 """Partition columns and their values, as spelled in folder names."""
@@ -22,6 +21,8 @@ Scope = Callable[[Partition], bool]
 
 HOURLY = ("dt", "hr")
 READY_MARK = "_READY"
+_COPIES = ("copy-a", "copy-b")
+_MOST_DAYS_BY_NAME = 64
 
 # Adaptive execution splits a large partition over many writers. A low minimum keeps it from
 # handing hundreds of small partitions to a single one.
@@ -31,16 +32,44 @@ _WRITE_SETTINGS = {
 }
 
 
-def on_days(days: Container[date], column: str = "dt") -> Scope:
-    """The partitions whose date ``column`` is one of ``days``."""
-    return lambda partition: date.fromisoformat(partition[column]) in days
-
-
 def whole_table(_: Partition) -> bool:
     """Every partition."""
     return True
 
 
+@dataclass(frozen=True)
+class _DayScope:
+    days: DayRange | Collection[date]
+    column: str
+    within: Scope = whole_table
+
+    def __call__(self, partition: Partition) -> bool:
+        return date.fromisoformat(partition[self.column]) in self.days and self.within(partition)
+
+    def pattern(self) -> dict[str, str]:
+        """A glob that names the days, if they are few, so that no other day is listed."""
+        is_open = isinstance(self.days, DayRange) and not self.days.is_closed
+        names = [] if is_open else [day.isoformat() for day in self.days]
+        if not 0 < len(names) <= _MOST_DAYS_BY_NAME:
+            return {}
+        return {self.column: "{" + ",".join(names) + "}"}
+
+
+def on_days(days: DayRange | Collection[date], column: str = "dt") -> Scope:
+    """The partitions whose date ``column`` is one of ``days``."""
+    return _DayScope(days, column)
+
+
+def on_hours(first: datetime | None, last: datetime | None) -> Scope:
+    """The partitions of an hourly table from ``first`` through ``last``. A missing end is open."""
+
+    def within(partition: Partition) -> bool:
+        hour = datetime.fromisoformat(f"{partition['dt']}T{partition['hr']}")
+        return (first or hour) <= hour <= (last or hour)
+
+    return _DayScope(DayRange.of_hours(first, last), "dt", within)
+
+
 def days_in(rows: DataFrame) -> set[date]:
     """The distinct values of ``dt``, whose number the calendar bounds."""
     return {row.dt for row in rows.select("dt").distinct().collect()}
@@ -85,6 +114,8 @@ class Table:
 
         With ``only``, just those stored partitions are listed and read.
         """
+        if only is None and (live := self.live_path()) != self.path:
+            return replace(self, path=live).read(schema)
         folders = [self.path] if only is None else [self.folder(partition) for partition in only]
         if not folders or not self.exists():
             return empty_frame(self.spark, schema)
@@ -92,7 +123,9 @@ class Table:
         with self.files.listing():
             return reader.load(folders, self.format).select(*schema.names)
 
-    def read_days(self, schema: StructType, days: Container[date], column: str = "dt") -> DataFrame:
+    def read_days(
+        self, schema: StructType, days: DayRange | Collection[date], column: str = "dt"
+    ) -> DataFrame:
         """The stored rows of ``days``, without listing the files of any other day."""
         if days == ALL_DAYS:
             return self.read(schema)
@@ -110,19 +143,36 @@ class Table:
         """
         if not self.partition_by:
             raise ValueError("a table without partitions can only be replaced whole")
-        in_scope = self.partitions(scope) if scope else []
-        old_files = [(part, self.files.any_entry(self.folder(part))) for part in in_scope]
+        old_files = self._entries(scope, "*") if scope else {}
         self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
         # Where an old file is still there, Spark had no rows for the partition and passed it over.
-        for partition, old_file in old_files:
-            if old_file and self.files.exists(old_file):
-                nothing = empty_frame(self.spark, rows.schema).drop(*self.partition_by)
-                nothing.write.save(self.folder(partition), self.format, "overwrite", **self.options)
+        if old_files and (remaining := old_files.keys() & self._entries(scope, "*")):
+            nothing = empty_frame(self.spark, rows.schema).drop(*self.partition_by)
+            in_parallel(
+                lambda folder: nothing.write.save(folder, self.format, "overwrite", **self.options),
+                {self.folder(old_files[file]) for file in remaining},
+            )
 
     def replace_whole(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table. An existing one stays readable while they are computed."""
-        with staged(rows) if self.exists() else nullcontext(rows) as computed:
-            self._write(computed, "overwrite", partitionOverwriteMode="static")
+        """Make ``rows`` the whole table, which they may be derived from.
+
+        Two folders take turns. The rows are written once, to the one that is not in use, and a note
+        then points readers there. Wherever this stops, the old table stays readable.
+        """
+        pointer = self.note("live")
+        spare = next(copy for copy in _COPIES if copy != pointer.read())
+        target = replace(self, path=f"{self.path}/{spare}")
+        target._write(rows, "overwrite", partitionOverwriteMode="static")
+        pointer.write(spare)
+
+    def live_path(self) -> str:
+        """The folder that holds the rows: ``path``, unless the table is replaced whole."""
+        copy = self.note("live").read()
+        return f"{self.path}/{copy}" if copy else self.path
+
+    def note(self, name: str) -> Note:
+        """A small value kept beside the partitions, in files that readers of the rows pass over."""
+        return Note(self.files, f"{self.path}/_{name}")
 
     def folder(self, partition: Partition) -> str:
         """Location of one partition."""
@@ -132,15 +182,19 @@ class Table:
         """The stored partitions in ``scope``, in folder order."""
         if not self.partition_by:
             return []
-        return list(filter(scope, map(self._partition_at, self.files.glob(self._any_folder))))
+        return list(filter(scope, map(self._partition_at, self.files.glob(self._folders(scope)))))
+
+    def data_files(self, scope: Scope) -> list[Partition]:
+        """The partition of each data file in ``scope``."""
+        return list(self._entries(scope, "part-*").values())
 
     def mark_ready(self, partitions: Iterable[Partition]) -> None:
         """Tell later jobs that ``partitions`` are complete."""
         self.files.touch(f"{self.folder(partition)}/{READY_MARK}" for partition in partitions)
 
-    def ready_partitions(self) -> list[Partition]:
-        """The partitions marked ready, in folder order."""
-        return list(map(self._partition_at, self.files.glob(f"{self._any_folder}/{READY_MARK}")))
+    def ready_partitions(self, scope: Scope = whole_table) -> list[Partition]:
+        """The partitions in ``scope`` that are marked ready, in folder order."""
+        return list(self._entries(scope, READY_MARK).values())
 
     def stored_days(self) -> set[date]:
         """The days for which a daily table has a partition."""
@@ -152,16 +206,22 @@ class Table:
 
     def ready_since(self) -> dict[date, int]:
         """The ready days of a daily table, with the epoch millisecond at which each was marked."""
-        marks = self.files.modified_at(f"{self._any_folder}/{READY_MARK}").items()
+        marks = self.files.modified_at(f"{self._folders()}/{READY_MARK}").items()
         return {date.fromisoformat(self._partition_at(mark)["dt"]): at for mark, at in marks}
 
     def ready_days(self) -> set[date]:
         """The days of a daily table that are marked ready."""
         return set(self.ready_since())
 
-    @property
-    def _any_folder(self) -> str:
-        return self.folder(dict.fromkeys(self.partition_by, "*"))
+    def _folders(self, scope: Scope = whole_table) -> str:
+        named = scope.pattern() if isinstance(scope, _DayScope) else {}
+        return self.folder(dict.fromkeys(self.partition_by, "*") | named)
+
+    def _entries(self, scope: Scope, name: str) -> dict[str, Partition]:
+        """The files in ``scope`` that match ``name``, found by one request."""
+        files = self.files.glob(f"{self._folders(scope)}/{name}")
+        owners = {file: self._partition_at(file.rpartition("/")[0]) for file in files}
+        return {file: partition for file, partition in owners.items() if scope(partition)}
 
     def _partition_at(self, path: str) -> Partition:
         levels = path.removesuffix(f"/{READY_MARK}").split("/")[-len(self.partition_by) :]

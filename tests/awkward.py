@@ -378,6 +378,37 @@ class Awkward(random.Random):
             ],
         }
 
+    def account_balances(self, serial: int) -> dict:
+        return {
+            "account_id": serial % 20,
+            "dt": date(2024, 12, 24) + timedelta(serial // 20),
+            "user_id": self.choice(USERS),
+            "account_type": self.one_of(None, "cash", "cash", "Cash", "bonus", "frozen", "savings"),
+            "balance": self.maybe(self.one_of(0, 1, 250, -300, 10**12)),
+        }
+
+    def merchant_bonuses(self, serial: int) -> dict:
+        return {
+            "bonus_id": serial,
+            "merchant_id": self.maybe(self.choice(USERS)),
+            "user_id": self.choice(USERS),
+            "amount": self.one_of(100, 250),
+            "used_amount": self.maybe(self.one_of(0, 100)),
+            "create_time": _moment(self.second()),
+        }
+
+    def user_invitations(self, serial: int, people: range = USERS) -> dict:
+        return {
+            "invitation_id": serial,
+            "inviter_id": self.choice(people),
+            "invitee_id": self.maybe(self.choice(people)),
+            "invite_time": self.second(),
+            "award": self.money(),
+        }
+
+    def driver_invitations(self, serial: int) -> dict:
+        return self.user_invitations(serial, DRIVERS) | {"is_void": self.one_of(0, 0, 1)}
+
 
 LOG_SIZES = {
     "ride_order_log": 600,
@@ -429,3 +460,8 @@ def write_awkward_tables(sources: Sources, seed: int = 7) -> None:
     ]
     sources.add("orders", *headers)
     sources.add("lineitem", *lines)
+
+    balances = [draw.account_balances(serial) for serial in range(460)]
+    sources.add("account_balances", *balances, *balances[::10])
+    for table in ("merchant_bonuses", "user_invitations", "driver_invitations"):
+        sources.add(table, *map(getattr(draw, table), range(40)))

@@ -1,5 +1,7 @@
 """Hand-made rows of the raw tables. A test names only the columns that it is about."""
 
+import json
+import os
 import uuid
 from collections.abc import Iterable
 from datetime import date, datetime
@@ -59,6 +61,13 @@ class Sources:
         delivery = pa.Table.from_pylist(list(rows), _arrow_schema(SOURCE_TABLES[table]))
         pq.write_table(delivery, folder / f"{uuid.uuid4().hex}.parquet")
 
+    def make_unreadable(self, table: str) -> None:
+        """Blank the files delivered so far, keeping size and time, so that opening one fails."""
+        for file in Path(self.dir, f"{table}.parquet").iterdir():
+            before = file.stat()
+            file.write_bytes(bytes(before.st_size))
+            os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
+
 
 def _logged(committed: int, pos: int, deleted: bool) -> dict:
     return {
@@ -127,6 +136,32 @@ def upload(user_id: str, received_at: datetime, *events: dict, **common) -> dict
     }
 
 
+def message(name: str, logged_at: datetime, **fields) -> dict:
+    """A line of the server log."""
+    return {"logged_at": logged_at, "event_name": name, "event_values": json.dumps(fields)}
+
+
+def app_event(name: str, second: int, tid: str | None = None, **fields) -> dict:
+    """An entry of an upload."""
+    return {
+        "event_name": name, "event_time": str(second), "tid": tid, "event_value": json.dumps(fields)
+    }
+
+
+def driver(driver_id: int, day: int = 10, **columns) -> dict:
+    """A driver in one day's dump, who has reached no sign-up stage."""
+    stages = dict.fromkeys(["signup_time", "documents_time", "training_time", "register_time"], 0)
+    state = {"city_id": 1001, "serv_type": 1, "serv_mode": 0, "serv_status": 0}
+    return {"driver_id": driver_id, "dt": jan(day), **state, **stages, **columns}
+
+
+def purchase(order_id: int, created: int, **columns) -> dict:
+    """A completed shop order."""
+    parties = {"shop_id": 9, "user_id": 100, "city_id": 1001}
+    state = {"order_status": 8, "pay_status": 1, "refund_status": 0, "amount": Decimal(10)}
+    return {"order_id": order_id, "create_time": created, **parties, **state, **columns}
+
+
 def city(city_id: int, **columns) -> dict:
     """A city on the local clock."""
     return {"city_id": city_id, "city_name": f"City {city_id}", "utc_offset": 1, **columns}

@@ -5,6 +5,7 @@ from decimal import Decimal
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import SparkRuntimeException
 
 from tallyhouse.functions.days import DayRange
 from tallyhouse.plans.ingestion.databases import import_increments, import_snapshot
@@ -76,6 +77,13 @@ class TestExport:
         database.export("served", frame(REPORT, *self.OLD, *self.OLD))
         assert rows(database.read("served")) == self.OLD
 
+    def test_a_long_text_arrives_whole_or_not_at_all(self, database, frame):
+        longest = [(jan(1), "é" * 32_672, 1)]
+        database.export("served", frame(REPORT, *longest))
+        with pytest.raises(SparkRuntimeException, match="name holds a text of over"):
+            database.export("served", frame(REPORT, (jan(1), "x" * 40_000, 1)))
+        assert rows(database.read("served")) == longest
+
     def test_a_failed_swap_keeps_the_old_day(self, database, frame):
         database.export("served", frame(REPORT, *self.OLD))
         with pytest.raises(Py4JJavaError):

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import clock, columns, geo, text
-from tallyhouse.functions.days import ALL_DAYS, DayRange
+from tallyhouse.functions.days import ALL_DAYS, DayRange, periods_before
 from tests.builders import epoch, jan, utc
 
 
@@ -73,9 +73,9 @@ class TestDayRange:
         grown = DayRange(jan(1), jan(31)).whole_periods()
         assert grown == DayRange(date(2024, 12, 30), date(2025, 2, 2))
 
-    def test_runs(self):
-        runs = DayRange.runs_of({jan(5), jan(1), jan(2)})
-        assert runs == [DayRange(jan(1), jan(2)), DayRange(jan(5), jan(5))]
+    def test_earlier_periods_cross_new_year(self):
+        assert periods_before(jan(8), "week", 2) == [date(2024, 12, 30), date(2024, 12, 23)]
+        assert periods_before(jan(31), "month", 2) == [date(2024, 12, 1), date(2024, 11, 1)]
 
     def test_misuse(self):
         with pytest.raises(ValueError, match="after its end"):

@@ -5,18 +5,16 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.days import ALL_DAYS, DayRange
+from tallyhouse.functions.days import DayRange
 from tallyhouse.plans import layers
 from tallyhouse.plans.definitions import sql_definition
 from tallyhouse.plans.growth.logins import user_last_visit_snapshot
 from tallyhouse.plans.ingestion import landing, user_changes
 from tallyhouse.plans.ingestion.events import client_event_detail_hourly
-from tallyhouse.plans.payments.facts import payment_layer_refresh
 from tallyhouse.plans.payments.legs import first_transaction_snapshot
 from tallyhouse.plans.payments.summaries import transaction_period_summary
-from tallyhouse.plans.rides.backfill import ride_layers, warehouse_backfill_restart
+from tallyhouse.plans.rides.backfill import ride_layers, warehouse_backfill
 from tallyhouse.plans.rides.passengers import passenger_lifetime_snapshot
-from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.sources.formats import json_line
 from tallyhouse.sources.table import HOURLY, Table
 from tests.builders import city, jan, order, payment, upload, user, utc
@@ -55,19 +53,6 @@ def test_one_day_refreshes_its_whole_week_and_month(spark, sources, warehouse_di
     }
 
 
-@pytest.mark.parametrize(
-    ("table", "store"),
-    [(layers.ORDERS, warehouse_backfill_restart), (layers.PAYMENTS, payment_layer_refresh)],
-)
-def test_ready_days_come_from_the_stored_layer(spark, awkward_dir, warehouse_dir, table, store):
-    warehouse, stored_days = Warehouse(spark, awkward_dir, warehouse_dir), DayRange(jan(1), jan(8))
-    store(spark, awkward_dir, warehouse_dir, stored_days)
-    files = table.read(warehouse, stored_days).inputFiles()
-    assert files and all(table.layer in file for file in files)
-    for days in (stored_days, stored_days.and_before(), ALL_DAYS):
-        assert rows(table.read(warehouse, days)) == rows(table.derive(warehouse, days))
-
-
 class TestUserSnapshots:
     def test_neighbouring_hours_of_two_offsets_do_not_collide(self, sources, warehouse):
         sources.add("cities", city(1))
@@ -87,12 +72,16 @@ class TestUserSnapshots:
         resumed = user_changes.load_user_changes(warehouse, log.where("user_id = 3"), utc(9, 3))
         assert rows(resumed, "user_id") == [(1,), (3,)]
 
-    def test_late_changes_are_picked_up(self, spark, sources, warehouse_dir):
-        sources.add("user_log", user(1, day=1, kyc_level=1))
-        user_changes.user_snapshot_hourly(spark, sources.dir, warehouse_dir, utc(12, 1))
-        sources.add("user_log", user(1, day=10, pos=2, kyc_level=2))
-        snapshot = user_changes.user_snapshot_hourly(spark, sources.dir, warehouse_dir, utc(12, 2))
-        assert rows(snapshot, "kyc_level") == [(2,)]
+    def test_changes_a_month_late_count_and_old_files_stay_shut(
+        self, spark, sources, warehouse_dir
+    ):
+        sources.add("user_log", user(1, day=1, kyc_level=1), user(3, kyc_level=3))
+        user_changes.user_snapshot_hourly(spark, sources.dir, warehouse_dir, utc(31, 13))
+        sources.make_unreadable("user_log")
+        sources.add("user_log", user(1, day=1, pos=2, kyc_level=2), user(2, day=1, kyc_level=9))
+        for hour in (utc(31, 14), utc(31, 14), utc(31, 15)):
+            snapshot = user_changes.user_snapshot_hourly(spark, sources.dir, warehouse_dir, hour)
+            assert rows(snapshot, "user_id", "kyc_level") == [(1, 2), (2, 9), (3, 3)]
 
 
 class TestHourlyTables:
@@ -121,6 +110,24 @@ class TestHourlyTables:
         assert rows(growth, "history_rows") == [(1,), (2,), (3,), (4,)]
         assert rows(landing.read_history(warehouse, hours[1], hours[2]), "id") == [(1,), (2,)]
 
+    def test_a_later_delivery_audits_only_its_own_day(self, sources, warehouse):
+        sources.add("ride_order_log", order(1, day=9), order(2, day=10))
+        log = warehouse.source("ride_order_log")
+        lines = log.withColumn("value", json_line(log))
+        landing.take_deliveries(warehouse, lines.where("id = 1"))
+        for file in data_files(f"{warehouse.root}/{landing.LANDING}"):
+            file.write_text("damaged for the test")
+        totals = landing.take_deliveries(warehouse, lines.where("id = 2"))
+        assert rows(totals, "dt", "changes", "malformed") == [(jan(9), 1, 0), (jan(10), 1, 0)]
+
+    def test_an_hour_loaded_out_of_turn_takes_over_its_orders(self, spark, sources, warehouse):
+        early, late = utc(9, 5), utc(10, 5)
+        sources.add("ride_order_log", order(1, landed_hour=early), order(1, landed_hour=late))
+        landing.change_history_hourly(spark, sources.dir, warehouse.root, late, late)
+        landing.change_history_hourly(spark, sources.dir, warehouse.root, early, early)
+        growth = landing.change_history_hourly(spark, sources.dir, warehouse.root, utc(11))
+        assert rows(growth, "history_rows", "history_orders") == [(1, 1), (2, 1)]
+
     def test_a_stop_between_the_event_feeds_doubles_nothing(self, spark, sources, warehouse):
         sources.add("app_uploads", upload("1", utc(10, 3), {"event_name": "login"}))
         relayed = '{"type": "driver", "msg": "{\\"event_list\\": [{}]}"}'
@@ -147,7 +154,7 @@ class TestBackfill:
         sources.add("ride_order_log", order(1, day=9), order(2, day=10), order(3, day=10))
 
         def backfill(days=self.DAYS, force=False):
-            report = warehouse_backfill_restart(spark, sources.dir, warehouse_dir, days, force)
+            report = warehouse_backfill(spark, sources.dir, warehouse_dir, days, force)
             return rows(report, "dt", "orders")
 
         return backfill

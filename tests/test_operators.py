@@ -130,6 +130,7 @@ class TestNested:
         damaged = [
             '{"a": 1', '{"a": 1, "b": "x', '{"a": 1}}', '{"a": 1} x', '{"a": 1}{"a": 2}',
             "{'a': 1}", '{"a": 1,}', '{"a": 1, "b": [1,]}', '{"a": 1, "b": NaN}', "", None,
+            '{"a":1},"b":2', '{"a":1},"value":{"a":2}', '{"a":1}},"b":{"c":1', '{"a":1}}}',
         ]
         texts = frame("t string", (' {"a": 7, "b": {"c": []}}\n',), *((t,) for t in damaged))
         assert rows(nested.parse_json(texts, "t", "a int"), "a") == [(7,)]

@@ -8,17 +8,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.days import DayRange
+from tallyhouse.plans import layers
 from tallyhouse.plans.catalogue import all_jobs
 from tallyhouse.plans.definitions import sql_definition
 from tallyhouse.plans.drivers.work import rank_in_city
-from tallyhouse.plans.payments.cards import card_channel_outcomes
+from tallyhouse.plans.ingestion.refresh import stored_view_refresh
+from tallyhouse.plans.payments.cards import card_channel_outcomes, channel_outcomes
+from tallyhouse.plans.payments.facts import payment_layer_refresh
 from tallyhouse.plans.payments.merchants import merchant_target_report
 from tallyhouse.plans.payments.users import active_users_approximate
 from tallyhouse.plans.quality.checks import require_volume, volume_drop_check
 from tallyhouse.plans.rides.overview import global_operations_overview
 from tallyhouse.plans.risk.fraud import unpaid_order_debts
 from tallyhouse.plans.risk.trips import TRACK_POINTS, trip_trajectory_export
-from tallyhouse.plans.warehouse import CheckFailed
+from tallyhouse.plans.warehouse import CheckFailed, Warehouse
 from tests.awkward import Awkward
 from tests.builders import city, epoch, jan, order, payment, user, utc
 from tests.comparison import assert_matches_sql, assert_same_rows, duckdb_over, rows
@@ -52,6 +55,21 @@ def test_issuers_are_found_from_encrypted_cards(spark, frame, sources):
     assert_same_rows(card_channel_outcomes(spark, sources.dir, card_key=key).collect(), expected)
 
 
+def test_the_card_key_is_required_and_shows_in_no_plan(spark, sources, warehouse, capsys):
+    key = "sixteen byte key"  # Made up for the test.
+    sources.add(
+        "wallet_records", payment("a", record_type="card_topup", card_no_encrypted="AB" * 16)
+    )
+    outcomes = channel_outcomes(layers.transactions(warehouse), key)
+    outcomes.collect()
+    for mode in ("extended", "formatted", "codegen"):
+        outcomes.explain(mode)
+    plans = capsys.readouterr().out.lower()
+    assert "decrypt" in plans and key not in plans and key.encode().hex() not in plans
+    with pytest.raises(ValueError, match="card_key"):
+        card_channel_outcomes(spark, sources.dir)
+
+
 @pytest.mark.parametrize("tables", ["awkward_dir", "larger_sample_dir"])
 def test_estimates_are_close_to_exact_counts(spark, request, tables):
     source_dir = request.getfixturevalue(tables)
@@ -109,6 +127,10 @@ def test_later_jobs_can_consult_the_volume_verdicts(spark, sources, warehouse):
     for empty_or_unchecked in (jan(9), jan(10)):
         with pytest.raises(CheckFailed):
             require_volume(warehouse, "wallet_records", empty_or_unchecked)
+    for load in (payment_layer_refresh, stored_view_refresh):
+        with pytest.raises(CheckFailed, match="2025-01-09"):
+            load(spark, sources.dir, warehouse.root)
+    assert not warehouse.table(layers.PAYMENTS.name).exists()
 
 
 def test_merchant_scorecards(spark, sources):
@@ -130,10 +152,9 @@ def test_merchant_scorecards(spark, sources):
     sources.add("user_log", user(8, city_id=1, bd_id=60), user(9, city_id=1))
     sources.add("cities", city(1, country_code="XA"))
     sources.add("staff_snapshots", *staff(5, leader=10), *staff(7, leader=11))
-    coupon = '{"coupon_id": 1, "city_id": 1, "amount": 40, "status": "USED"}'
-    sources.add(
-        "server_log", {"logged_at": utc(7), "event_name": "coupon_change", "event_values": coupon}
-    )
+    bonus = {"merchant_id": 8, "amount": 40, "used_amount": 30, "create_time": utc(7)}
+    others = [{"merchant_id": 9}, {"used_amount": None}, {"used_amount": 2, "create_time": utc(20)}]
+    sources.add("merchant_bonuses", bonus, *(bonus | other for other in others))
 
     cards = merchant_target_report(spark, sources.dir).where("merchant_id = 8")
     figures = ["attempts", "payments", "amount", "new_buyers", "returning_buyers", "bonus_used"]
@@ -200,6 +221,16 @@ class TestOverview:
         assert expected
         assert_same_rows((found[row[:width]] for row in expected), expected)
 
+    def test_every_user_is_new_on_some_day(self, spark, overview, awkward_dir):
+        totals = overview.where("country_code = 'ALL' AND serv_type = -10000")
+        users = layers.users(Warehouse(spark, awkward_dir)).count()
+        assert totals.agg(F.sum("new_users")).first()[0] == users
+
+    def test_a_run_for_some_days_equals_those_of_the_whole(self, spark, overview, awkward_dir):
+        days = DayRange(jan(9), jan(15))
+        some = global_operations_overview(spark, awkward_dir, days=days)
+        assert_same_rows(some.collect(), overview.where(days.has_date()).collect())
+
     def test_countries_add_up_to_the_total(self, overview):
         places = overview.where("city_id = -10000 AND serv_type = -10000")
         figures = ["orders", "valid_orders", "driver_subsidy", "new_users", "login_users"]

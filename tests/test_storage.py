@@ -20,6 +20,7 @@ from tallyhouse.sources.housekeeping import merge_small_files
 from tallyhouse.sources.serving import replace_changed_days, retain_recent, upsert
 from tests.builders import jan
 from tests.comparison import data_files, rows
+from tests.failures import Stop, stopping
 
 DAILY = "k int, dt date"
 
@@ -43,7 +44,7 @@ class TestPublishing:
             warehouse.publish_whole("t", failing, partition_by)
         assert rows(stored) == rows(old)
 
-    def test_a_failed_check_keeps_the_older_version_and_marks_nothing_new(self, warehouse, frame):
+    def test_a_failed_check_keeps_the_older_version_and_shows_nothing_new(self, warehouse, frame):
         table, good = warehouse.table("t"), frame(DAILY, (1, jan(1)))
         warehouse.publish_checked("t", good, ALL_DAYS, ["k"])
         for day in (jan(1), jan(2)):
@@ -51,7 +52,29 @@ class TestPublishing:
             with pytest.raises(CheckFailed, match="1 repeated"):
                 warehouse.publish_checked("t", doubled, DayRange.ending(day), ["k"])
         assert table.ready_days() == {jan(1)}
-        assert rows(table.read_days(good.schema, {jan(1)})) == rows(good)
+        assert rows(table.read(good.schema)) == rows(good)
+
+    def test_a_whole_table_changes_only_with_its_pointer(self, warehouse, frame):
+        table = warehouse.table("t", ())
+        for k in (1, 2, 3):
+            stored = warehouse.publish_whole("t", frame(DAILY, (k, jan(1))))
+            with stopping(filesystem.Note, "write"), pytest.raises(Stop):
+                table.replace_whole(stored.selectExpr("-k AS k", "dt"))
+            assert rows(table.read(stored.schema)) == [(k, jan(1))]
+        assert len(list(Path(table.path.removeprefix("file:")).glob("copy-*"))) == 2
+
+    def test_a_half_written_note_leaves_the_one_before(self, warehouse):
+        note = warehouse.table("t").note("n")
+        note.write({"a": 1})
+        note.files.write_bytes(f"{note.path}.0", b'[2, {"a"')
+        assert note.read() == {"a": 1}
+
+    def test_exporting_a_day_keeps_the_others(self, spark, warehouse, frame):
+        for day in (1, 2):
+            report = frame(DAILY, (day, jan(1)), (day, jan(2)))
+            warehouse.export("t", report, DayRange.ending(jan(day)))
+        exported = spark.read.csv(f"{warehouse.root}/export/t", DAILY, header=True)
+        assert rows(exported, "k", "dt") == [(1, jan(1)), (2, jan(2))]
 
     def test_replacing_a_day_withdraws_its_mark(self, warehouse, frame):
         warehouse.publish_checked("t", frame(DAILY, (1, jan(1)), (2, jan(2))), ALL_DAYS, ["k"])

@@ -8,7 +8,8 @@ from tallyhouse.plans.definitions import sql_definition
 from tallyhouse.plans.live import feeds, orders, payments, presence
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.sources.table import Table
-from tests.builders import epoch, order, payment, upload, utc
+from tallyhouse.streaming import ledgers
+from tests.builders import driver, epoch, order, payment, upload, utc
 from tests.comparison import assert_matches_sql, data_files, rows
 from tests.failures import stopping
 
@@ -60,15 +61,39 @@ def test_an_hour_closes_when_the_next_one_ends(spark, sources, warehouse_dir):
     assert rows(totals, "order_status", "transactions") == [("PENDING", 1), ("SUCCESS", 1)]
 
 
-def test_old_keys_can_be_forgotten(sources, warehouse):
-    for delivery in ([payment("a", day=1), payment("b", day=1)], [payment("c", day=10)]):
+def test_a_batch_keeps_no_state_and_opens_no_unrelated_day(sources, warehouse):
+    def run(*delivery):
         sources.add("wallet_records", *delivery)
         records = feeds.stored_stream(warehouse, "wallet_records", payments.PAYMENT_COLUMNS)
-        summary = payments.payment_summary(warehouse, records, forget_after="3 days")
+        summary = payments.payment_summary(warehouse, records)
         query = summary.start()
         query.awaitTermination()
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 1
-    assert rows(summary.read(), "transactions") == [(1,), (2,)]
+        assert query.lastProgress.stateOperators == []
+        return rows(summary.read(), "transactions")
+
+    run(payment("a", day=1), payment("b", day=1))
+    for file in data_files(f"{warehouse.root}/ledger"):
+        file.write_text("damaged for the test")
+    assert run(payment("c", day=10)) == [(1,), (2,)]
+
+
+def test_a_crowded_ledger_day_is_compacted(spark, sources, warehouse_dir, monkeypatch):
+    monkeypatch.setattr(ledgers, "SPARE_FILES", 3)
+    for minute in range(3):
+        sources.add("wallet_records", payment("a", update_time=utc(10, 12, minute), amount=minute))
+        totals = payments.stream_payment_hourly_refresh(spark, sources.dir, warehouse_dir)
+    (file,) = data_files(f"{warehouse_dir}/ledger")
+    assert pq.read_metadata(file).num_rows == 1
+    assert rows(totals, "amount") == [(2,)]
+
+
+def test_drivers_are_counted_once_across_a_restart(spark, sources, warehouse_dir):
+    sources.add("driver_snapshots", driver(5), driver(6))
+    for pings in ([(5, 9)], [(5, 0), (6, 9)]):
+        delivery = ({"driver_id": who, "order_id": on, "ping_time": epoch(10)} for who, on in pings)
+        sources.add("driver_pings", *delivery)
+        counts = presence.stream_driver_presence(spark, sources.dir, warehouse_dir)
+    assert rows(counts) == [(epoch(10), 1001, 1, 2, 1)]
 
 
 def test_a_late_upload_rewrites_only_its_day(spark, sources, warehouse_dir):
@@ -98,6 +123,24 @@ def test_a_run_of_breaches_continues_after_a_restart_and_heals(spark, sources, w
     assert levels_after(*paid(8, 1, 4)) == [(1, 1), (1, 1), (2, 1)]
 
 
+def test_a_late_row_renumbers_a_run_past_midnight_and_nothing_else(spark, sources, warehouse_dir):
+    def paid(moment, count):
+        return [payment(f"{moment}-{n}", update_time=moment) for n in range(count)]
+
+    def alerts_after(*delivery):
+        sources.add("wallet_records", *delivery)
+        alerts = payments.stream_alert_escalation(spark, sources.dir, warehouse_dir)
+        assert_matches_sql(alerts, sql_definition(payments.stream_alert_escalation), sources.dir)
+
+    around_midnight = [utc(1, 22, 40), utc(1, 22, 50), utc(1, 23, 0), utc(1, 23, 10)]
+    busy = [row for moment in (*around_midnight, utc(5)) for row in paid(moment, 4)]
+    alerts_after(*busy, *paid(utc(13), 1))
+    unrelated = data_files(f"{warehouse_dir}/{payments.ALERT_TABLE}/dt=2025-01-12")
+    alerts_after(*paid(utc(8, 23, 10), 1))
+    alerts_after(*paid(utc(8, 22, 40), 4))
+    assert data_files(f"{warehouse_dir}/{payments.ALERT_TABLE}/dt=2025-01-12") == unrelated
+
+
 def test_a_batch_that_stopped_half_way_is_not_counted_twice(spark, awkward_dir, warehouse_dir):
     job = payments.stream_payment_hourly_refresh
     with stopping(Table, "overwrite", after=1), pytest.raises(StreamingQueryException):
