@@ -5,6 +5,7 @@ Levenshtein automaton. A hit counts less when it is misspelled, quoted or report
 is aimed at the reader. A logistic curve turns the summed evidence into a probability.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field, replace
 
@@ -45,6 +46,8 @@ _SCORES = (
 # word's documents that are toxic, and a curve that rejects one plain hit in a short text.
 _TERM_PRIOR, _TERM_PRECISION, _PRIOR_CURVE = 1e-3, 0.9, (-4.0, 2.0, 2.0)
 _LEAST_TERM_WEIGHT = 0.25
+# Longer words with these first letters in common are a family, and this share of those is abusive.
+_STEM_LETTERS, _FAMILY_PRIOR = 5, 5e-5
 
 
 @dataclass(frozen=True)
@@ -235,19 +238,27 @@ def _usage_in(texts: pa.Array, labels: pa.Array) -> list[pa.RecordBatch]:
 
 
 def _learned_terms(usage: DataFrame, max_terms: int) -> dict[str, float]:
-    """Each word's probability of being abusive rather than spread like all the others."""
+    """Each word's probability of being abusive rather than spread like all the others.
+
+    Forms of one word are rare alone, so words that begin alike also testify together. If that
+    convicts them, each is given even odds and then judged by its own uses.
+    """
     toxic, clean = usage.agg(F.sum("toxic"), F.sum("clean")).first()
     if not toxic or not clean:
         return {}
     usual = toxic / (toxic + clean)
     abusive = usual + (1 - usual) * _TERM_PRECISION
-    log_odds = (
-        F.col("toxic") * float(np.log(abusive / usual))
-        + F.col("clean") * float(np.log((1 - abusive) / (1 - usual)))
-        + float(np.log(_TERM_PRIOR))
-    )
+    if_toxic, if_clean = math.log(abusive / usual), math.log((1 - abusive) / (1 - usual))
+    evidence = F.col("toxic") * if_toxic + F.col("clean") * if_clean
+    stem = F.when(F.length("word") > _STEM_LETTERS, F.substring("word", 1, _STEM_LETTERS))
+    words = usage.withColumn("stem", stem)
+    together = (F.sum(evidence) + math.log(_FAMILY_PRIOR)).alias("together")
+    families = words.dropna(subset="stem").groupBy("stem").agg(together)
+    by_family = F.when(F.col("together").isNotNull(), F.least("together", evidence))
+    log_odds = F.greatest(evidence + math.log(_TERM_PRIOR), by_family)
     weight = 1 / (1 + F.exp(-log_odds))
-    best = usage.where(weight >= _LEAST_TERM_WEIGHT).orderBy(log_odds.desc(), "word")
+    suspects = words.where(evidence > 0).join(families, "stem", "left")
+    best = suspects.where(weight >= _LEAST_TERM_WEIGHT).orderBy(log_odds.desc(), "word")
     return dict(best.limit(max_terms).select("word", weight).collect())
 
 

@@ -75,6 +75,13 @@ def test_a_learned_model_on_held_out_documents(spark, frame):
     assert {key for key in score if score[key] >= THRESHOLD} == set(range(400, 600, 5))
 
 
+def test_forms_of_one_word_are_learned_from_one_use_each(spark, frame):
+    forms = [f"nitwit{ending}" for ending in ("s", "ted", "tery", "tish", "like", "ting", "ness")]
+    texts = {key: text_of(prose(key, 40, 50), forms[key : key + 1]) for key in range(100)}
+    labels = frame("doc_id long, toxic int", *((key, int(key < len(forms))) for key in texts))
+    assert set(fit_toxicity(documents(spark, texts), labels).terms) == set(forms)
+
+
 def test_odd_rows_clashing_names_and_an_empty_table(frame):
     long = text_of(prose(0, 200_000), ["nitwit"])
     given = [(None, None, "x"), (1, "", "x"), (1, "", "x"), (2, long, None)]
