@@ -56,7 +56,8 @@ def plan_search(
     most_signs = math.ceil(math.log2(max(vectors / cell_size, 1)))
     signs = min((0, most_signs), key=lambda count: deals_for(count) / 2**count)
     collides = math.erf(_WINDOW_DEVIATIONS / math.sqrt(2))
-    exactly = [math.comb(lines, n) * collides**n * (1 - collides) ** (lines - n) for n in range(lines)]
+    misses = 1 - collides
+    exactly = [math.comb(lines, n) * collides**n * misses ** (lines - n) for n in range(lines)]
     least = int(np.searchsorted(np.cumsum(exactly), miss_rate / 2, "right"))
     half_window = _WINDOW_DEVIATIONS * math.sqrt(2 - 2 * threshold) + 1e-9
     return SearchPlan(threshold, deals_for(signs), signs, lines, half_window, least, seed)
@@ -114,10 +115,14 @@ def embedding_classes(
         )
 
 
-def collision_counts(queries: np.ndarray, targets: np.ndarray, half_window: float) -> np.ndarray:
+def collision_counts(
+    queries: np.ndarray, targets: np.ndarray, half_window: float, mirrored: bool = False
+) -> np.ndarray:
     """For each query and target, the lines on which the target lies in the query's window.
 
-    Both hold one row per line. A window is a range of ranks among the sorted targets.
+    Both hold one row per line. A window is a range of ranks among the sorted targets. Where the
+    queries are the targets, ``mirrored`` spares counting most pairs a second time below the
+    diagonal.
     """
     rank_type = np.min_scalar_type(2 * targets.shape[1])
     order = targets.argsort(axis=1)
@@ -125,12 +130,15 @@ def collision_counts(queries: np.ndarray, targets: np.ndarray, half_window: floa
     lines = list(zip(np.take_along_axis(targets, order, axis=1), queries))
     low = np.array([line.searchsorted(at - half_window) for line, at in lines], rank_type)
     high = np.array([line.searchsorted(at + half_window, "right") for line, at in lines], rank_type)
-    counts = np.zeros((queries.shape[1], targets.shape[1]), np.uint8)
+    widths, counts = high - low, np.zeros((queries.shape[1], targets.shape[1]), np.uint8)
     for first in range(0, len(counts), _QUERIES_AT_ONCE):
         some = slice(first, first + _QUERIES_AT_ONCE)
-        for rank, start, end in zip(ranks, low[:, some, None], high[:, some, None]):
+        others = slice(first if mirrored else 0, None)
+        tally = counts[some, others].copy()
+        for rank, start, width in zip(ranks[:, others], low[:, some, None], widths[:, some, None]):
             # Ranks below the window wrap around to large numbers.
-            counts[some] += (rank - start < end - start).view(np.uint8)
+            tally += (rank - start < width).view(np.uint8)
+        counts[some, others] = tally
     return counts
 
 
@@ -199,7 +207,9 @@ def _links_in(tile: pa.RecordBatch, plan: SearchPlan) -> Iterator[tuple[np.ndarr
     earlier_cells = tile["cells"].flatten().to_numpy().reshape(len(units), -1).T[:deal]
     lines = np.random.default_rng([plan.seed, 1]).normal(size=(plan.lines, units.shape[1]))
     projected = lines @ units.T
-    counts = collision_counts(projected[:, queries], projected[:, targets], plan.half_window)
+    counts = collision_counts(
+        projected[:, queries], projected[:, targets], plan.half_window, low == high
+    )
     for first in range(0, len(queries), _QUERIES_AT_ONCE):
         some = slice(first, first + _QUERIES_AT_ONCE)
         passed = counts[some] >= plan.least_collisions
@@ -207,7 +217,9 @@ def _links_in(tile: pa.RecordBatch, plan: SearchPlan) -> Iterator[tuple[np.ndarr
         one, other, passed = queries[some], targets[columns], passed[:, columns]
         if low == high:
             passed &= one[:, None] < other
-        for cells in earlier_cells:
-            passed &= cells[one, None] != cells[other]
         row, column = np.nonzero(passed & (units[one] @ units[other].T >= plan.threshold))
-        yield one[row], other[column]
+        one, other = one[row], other[column]
+        for cells in earlier_cells:
+            apart = cells[one] != cells[other]
+            one, other = one[apart], other[apart]
+        yield one, other
