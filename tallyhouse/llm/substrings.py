@@ -2,7 +2,9 @@
 
 A window of words can repeat only if both of its halves do. All windows are compared at one short
 length alone. Each further level joins two repeated windows of a document into one of twice the
-length, known by the 64-bit names of its halves, so later levels never read the text.
+length, named by a hash of the names of its halves, so later levels never read the text. A second
+hash chooses its bucket, whose size is bounded, so a chance match is as rare in any corpus: about
+one window in 2^44.
 
 Windows cross the shuffle in compressed parcels, at a third of the size of one row each. Twins are
 marked where they arise and only the earliest of them travels to the bucket of its name. The rest
@@ -10,7 +12,7 @@ are dealt out evenly, so a passage in a third of all documents makes no bucket l
 """
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import count
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,7 @@ from tallyhouse.llm.words import (
     lists_of,
     offsets_of,
     per_text,
+    scramble,
     slices,
     struct_of,
 )
@@ -35,14 +38,7 @@ from tallyhouse.sources.filesystem import materialise
 SHORTEST_WINDOW = 5
 
 _WINDOW = np.dtype(
-    [
-        ("left", "u8"),
-        ("right", "u8"),
-        ("doc_id", "i8"),
-        ("start", "i4"),
-        ("repeated", "?"),
-        ("seen_before", "?"),
-    ]
+    [("name", "u8"), ("doc_id", "i8"), ("start", "i4"), ("repeated", "?"), ("seen_before", "?")]
 )
 _PARCELS = "bucket long, windows long, parcel binary"
 _SPANS = "array<struct<start: int, end: int>>"
@@ -51,13 +47,14 @@ _SPANS = "array<struct<start: int, end: int>>"
 def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     """Cut from ``text`` every word inside a run of ``window`` words that also starts earlier.
 
-    Earlier means in a smaller ``doc_id``, or further up in the same document; runs are judged on the
-    input. Words lie between ASCII white space and must match exactly. A removed word takes the
+    Earlier means in a smaller ``doc_id``, or further up in the same document; runs are judged on
+    the input. Words lie between ASCII white space and must match exactly. A removed word takes the
     white space after it along, and all else stays as it was.
 
-    Adds ``n_words``, ``n_removed`` and ``removed_spans`` (half-open ranges of word numbers) in place
-    of any columns of those names. Null, empty and short texts are unchanged, and long ones are
-    searched whole. There is one row per id, as :func:`~tallyhouse.llm.tables.identified` picks it.
+    Adds ``n_words``, ``n_removed`` and ``removed_spans`` (half-open ranges of word numbers) in
+    place of any columns of those names. Null, empty and short texts are unchanged, and long ones
+    are searched whole. There is one row per id, as :func:`~tallyhouse.llm.tables.identified` picks
+    it.
     """
     docs = identified(docs)
     with workspace(docs.sparkSession) as work:
@@ -106,9 +103,9 @@ def _levels(
 
     def keep_repeated(windows: np.ndarray) -> pa.Table:
         windows = _with_twins_marked(windows)
-        windows = _pick(windows, np.flatnonzero(windows["repeated"]))
+        windows, _ = _in_reading_order(_pick(windows, np.flatnonzero(windows["repeated"])))
         ids = windows["doc_id"].astype(np.uint64)
-        return _parcels(windows, combine(ids, ids) % buckets)
+        return _parcels(windows, combine(ids, ids), buckets)
 
     shorter, survivors = 0, None
     for length in lengths:
@@ -133,9 +130,9 @@ def _all_windows(docs: DataFrame, length: int, buckets: int) -> DataFrame:
                 text, start, name = words.windows(length)
                 full = words.counts[text] >= length
                 windows = np.zeros(np.count_nonzero(full), _WINDOW)
-                windows["left"], windows["start"] = name[full], start[full]
+                windows["name"], windows["start"] = name[full], start[full]
                 windows["doc_id"] = batch["doc_id"][part].to_numpy()[text[full]]
-                yield from _parcels_by_name(windows, buckets).to_batches()
+                yield from _parcels_by_name(windows, name[full], buckets).to_batches()
 
     return docs.select("doc_id", "text").mapInArrow(cut, _PARCELS)
 
@@ -147,11 +144,11 @@ def _doubling(shift: int, buckets: int) -> Callable[[np.ndarray], pa.Table]:
         windows, place = _in_reading_order(windows)
         partner = np.searchsorted(place, place + shift)
         first = np.flatnonzero(place.take(partner, mode="clip") == place + shift)
-        name = combine(windows["left"], windows["right"])
+        left, right = windows["name"][first], windows["name"][partner[first]]
         longer = _pick(windows, first)
-        longer["left"], longer["right"] = name[first], name[partner[first]]
+        longer["name"] = combine(left, right)
         longer["repeated"] = longer["seen_before"] = False
-        return _parcels_by_name(longer, buckets)
+        return _parcels_by_name(longer, combine(scramble(right), left), buckets)
 
     return double
 
@@ -171,9 +168,7 @@ def _later_spans(window: int) -> Callable[[np.ndarray], pa.Table]:
 
 def _with_twins_marked(windows: np.ndarray) -> np.ndarray:
     """Mark what these windows prove about each other. Marks are never taken back."""
-    names = np.column_stack([windows["left"], windows["right"]])
-    keys = pa.Array.from_buffers(pa.binary(16), len(windows), [None, pa.py_buffer(names.ravel())])
-    kind = keys.dictionary_encode().indices.to_numpy()
+    kind = pa.array(windows["name"]).dictionary_encode().indices.to_numpy()
     twins = np.flatnonzero(np.bincount(kind)[kind] > 1)
     kind, place = kind[twins], _places(_pick(windows, twins))
     earliest = np.full(len(windows), np.iinfo(np.int64).max)
@@ -203,23 +198,37 @@ def _as_bytes(windows: np.ndarray) -> np.ndarray:
     return windows.view(np.uint8).reshape(-1, _WINDOW.itemsize)
 
 
-def _parcels_by_name(windows: np.ndarray, buckets: int) -> pa.Table:
+def _parcels_by_name(windows: np.ndarray, address: np.ndarray, buckets: int) -> pa.Table:
+    """Send windows to the ``address`` that their twins share, unless their fate is known."""
     windows = _with_twins_marked(windows)
     salt = combine(windows["doc_id"].astype(np.uint64), windows["start"].astype(np.uint64))
-    address = combine(windows["left"], windows["right"]) + salt * windows["seen_before"]
-    return _parcels(windows, address % buckets)
-
-
-def _parcels(windows: np.ndarray, bucket: np.ndarray) -> pa.Table:
-    """One row per bucket. The same byte of all its windows lies together, to compress well."""
-    bucket = bucket.astype(np.min_scalar_type(bucket.max(initial=0)))
-    rows = _as_bytes(_pick(windows, np.argsort(bucket, kind="stable")))
-    used, sizes = np.unique(bucket, return_counts=True)
-    bounds, codec = offsets_of(sizes), pa.Codec("zstd")
-    packed = [codec.compress(rows[a:b].T.copy(), True) for a, b in zip(bounds, bounds[1:])]
-    return pa.table(
-        {"bucket": used.astype(np.int64), "windows": sizes, "parcel": pa.array(packed, pa.binary())}
-    )
+    return _parcels(windows, address + salt * windows["seen_before"], buckets)
+
+
+def _parcels(windows: np.ndarray, address: np.ndarray, buckets: int) -> pa.Table:
+    """One row per bucket, which the leading bits of a 64-bit ``address`` choose."""
+    bucket = ((address >> 32) * buckets >> 32).astype(np.min_scalar_type(buckets))
+    windows = _pick(windows, np.argsort(bucket, kind="stable"))
+    used, sizes = np.unique(bucket.astype(np.int64), return_counts=True)
+    packed = [_packed(windows[first:end]) for first, end in pairwise(offsets_of(sizes))]
+    return pa.table({"bucket": used, "windows": sizes, "parcel": pa.array(packed, pa.binary())})
+
+
+def _packed(windows: np.ndarray) -> bytes:
+    """Ids become steps and the same byte of all windows lies together, so all but names shrink."""
+    windows["doc_id"] = np.diff(windows["doc_id"], prepend=0)
+    # The leading byte of a name can follow from its bucket; the others are pure noise.
+    noise, regular = np.split(_as_bytes(windows).T.copy(), [_WINDOW["name"].itemsize - 1])
+    return pa.compress(noise, "zstd", asbytes=True) + pa.compress(regular, "zstd", asbytes=True)
+
+
+def _unpacked(parcel: bytes, size: int) -> np.ndarray:
+    """The bytes of a parcel's windows, one row each."""
+    planes = np.frombuffer(pa.decompress(parcel, size * _WINDOW.itemsize, "zstd"), np.uint8)
+    rows = planes.reshape(-1, size).T.copy()
+    windows = rows.view(_WINDOW).ravel()
+    windows["doc_id"] = np.cumsum(windows["doc_id"])
+    return rows
 
 
 def _per_bucket(
@@ -228,13 +237,8 @@ def _per_bucket(
     """Bring each bucket's parcels together and apply ``function`` to their windows."""
 
     def opened(bucket: pa.Table) -> pa.Table:
-        codec, width = pa.Codec("zstd"), _WINDOW.itemsize
-        planes = [
-            np.frombuffer(codec.decompress(parcel, size * width), np.uint8).reshape(width, size)
-            for size, parcel in zip(bucket["windows"].to_pylist(), bucket["parcel"].to_pylist())
-        ]
-        rows = np.concatenate([np.ascontiguousarray(plane.T) for plane in planes])
-        return function(rows.view(_WINDOW).ravel())
+        rows = map(_unpacked, bucket["parcel"].to_pylist(), bucket["windows"].to_pylist())
+        return function(np.concatenate(list(rows)).view(_WINDOW).ravel())
 
     return parcels.groupBy("bucket").applyInArrow(opened, returns)
 

@@ -50,7 +50,9 @@ def test_removal_equals_a_scan(spark, window):
 def test_the_layout_of_what_stays_is_untouched(spark):
     texts = {1: "a b é c", 2: " x\n\na\tb é  c\r\ny  z ", 3: "A b é c", 4: None}
     found = by_id(remove_repeats(documents(spark, texts), 3), "text", "removed_spans")
-    assert found == {key: (text, []) for key, text in texts.items()} | {2: (" x\n\ny  z ", [(1, 4)])}
+    assert found == {key: (text, []) for key, text in texts.items()} | {
+        2: (" x\n\ny  z ", [(1, 4)])
+    }
 
 
 def test_repeated_rows_null_ids_clashing_names_and_an_empty_table(frame):
@@ -77,5 +79,5 @@ def test_doubling_goes_on_until_nothing_repeats(spark):
 def test_a_window_that_every_document_holds_is_spread_over_all_buckets():
     windows = np.zeros(8_000, substrings._WINDOW)
     windows["doc_id"] = np.arange(len(windows))
-    sizes = substrings._parcels_by_name(windows, 16)["windows"].to_pylist()
+    sizes = substrings._parcels_by_name(windows, windows["name"], 16)["windows"].to_pylist()
     assert len(sizes) == 16 and max(sizes) < 600
