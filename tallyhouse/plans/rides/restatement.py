@@ -98,7 +98,8 @@ def ride_nightly_restatement(
     history = warehouse.table("audit/city_ride_history", ["load_dt"])
     feed, progress = warehouse.feed("ride_order_log"), history.note("progress")
     listing, done = feed.listing(), progress.read()
-    nights = _nights_due(warehouse, days, listing, done)
+    is_intact = done and orders.holds(done["days"])
+    nights = _nights_due(warehouse, days, listing, done) if is_intact else days.and_before()
 
     with staged(nightly_states(feed.rows().where(nights.has_timestamp("landed_hour")))) as landed:
         touched = KeyedDays(orders, "id").merge(landed, reigns)
@@ -109,15 +110,14 @@ def ride_nightly_restatement(
         history.overwrite(others.unionByName(revised), on_days(onwards, "load_dt"))
         current = last_per_key(restated, CITY_DAY, ["load_dt"])
         warehouse.table("report/city_ride_figures").overwrite(current, on_days(touched))
-    progress.write({"files": listing, "through": nights.last and str(nights.last)})
+    through = nights.last and str(nights.last)
+    progress.write({"files": listing, "through": through, "days": orders.partitions()})
     return history.read(restated.schema)
 
 
-def _nights_due(
-    warehouse: Warehouse, days: DayRange, listing: Listing, done: dict | None
-) -> DayRange:
+def _nights_due(warehouse: Warehouse, days: DayRange, listing: Listing, done: dict) -> DayRange:
     """``days``, widened back to the first night with rows that no finished load has taken."""
-    unread = unread_files(listing, done and done["files"])
+    unread = unread_files(listing, done["files"])
     if unread is None or not days.first:
         return days.and_before()
     arrivals = layers.arrivals_by(warehouse, "ride_order_log", local_day("landed_hour"))

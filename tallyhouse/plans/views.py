@@ -120,6 +120,11 @@ class ReducedView(StoredView):
 
         return Arrivals(feed, days_touched)
 
+    def _receipt(self, warehouse: Warehouse) -> dict:
+        """No receipt holds once a day is missing, as after a crash in the middle of its swap."""
+        receipt = super()._receipt(warehouse)
+        return receipt if receipt and warehouse.table(self.name).holds(receipt["days"]) else {}
+
     def _keyed(self, warehouse: Warehouse) -> KeyedDays:
         return KeyedDays(warehouse.table(self.name), self.key)
 
@@ -150,7 +155,8 @@ class ReducedView(StoredView):
             keyed.table.overwrite(self.reduce(rows), whole_table)
             touched = {date.min}
         earliest = min(touched, default=date.max).isoformat()
-        return {"reach": receipt.get("reach", {}) | dict.fromkeys(files, earliest)}
+        reach = receipt.get("reach", {}) | dict.fromkeys(files, earliest)
+        return {"reach": reach, "days": keyed.table.partitions()}
 
 
 @dataclass(frozen=True)

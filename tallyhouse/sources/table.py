@@ -184,6 +184,10 @@ class Table:
             return []
         return list(filter(scope, map(self._partition_at, self.files.glob(self._folders(scope)))))
 
+    def holds(self, partitions: Iterable[Partition]) -> bool:
+        """Whether all of ``partitions`` are still stored."""
+        return set(map(self.folder, partitions)) <= set(map(self.folder, self.partitions()))
+
     def data_files(self, scope: Scope) -> list[Partition]:
         """The partition of each data file in ``scope``."""
         return list(self._entries(scope, "part-*").values())

@@ -1,5 +1,6 @@
 """A kept warehouse equals a fresh run however late rows arrive, and rereads no raw file for it."""
 
+import shutil
 from decimal import Decimal
 from pathlib import Path
 
@@ -94,6 +95,15 @@ def test_a_refresh_that_stopped_doubles_no_message(sources, warehouse):
         assert VERDICTS.read(warehouse).count() == expected
 
 
+def test_a_day_lost_in_the_middle_of_a_swap_is_restored(sources, warehouse, warehouse_dir):
+    sources.add("ride_order_log", order(1, day=9), order(2))
+    layers.ORDERS.refresh(warehouse)
+    shutil.rmtree(Path(warehouse_dir, layers.ORDERS.name, "dt=2025-01-09"))
+    assert rows(layers.ORDERS.read(warehouse), "id") == [(1,), (2,)]
+    layers.ORDERS.refresh(warehouse)
+    assert warehouse.table(layers.ORDERS.name).stored_days() == {jan(9), jan(10)}
+
+
 def test_a_replaced_file_rebuilds_its_view(spark, sources, tmp_path, warehouse_dir):
     warehouse = Warehouse(spark, str(tmp_path), warehouse_dir)
     sources.add("ride_order_log", order(1, day=9), order(2), order(3))
