@@ -39,20 +39,19 @@ class KeyedDays:
             noted[day] = [min(ends), max(ends)]
         self._note.write(noted)
 
-    def rows_of_keys(self, rows: DataFrame, ranges: KeyRanges) -> DataFrame:
-        """The stored rows that share a key with ``rows``, which have these ``ranges``."""
-        near = {
+    def days_overlapping(self, ranges: KeyRanges) -> set[date]:
+        """The stored days that may hold a key within ``ranges``."""
+        return {
             date.fromisoformat(day)
             for day, (low, high) in (self._note.read() or {}).items()
             if any(low <= last and first <= high for first, last in ranges.values())
         }
-        stored = self.table.read_days(rows.schema, near)
-        return stored.join(rows.select(self.key), self.key, "semi").select(*rows.columns)
 
     def days_touched(self, rows: DataFrame, ranges: KeyRanges | None = None) -> set[date]:
         """The days of ``rows``, and those on which their keys are stored now."""
         ranges = self.ranges_of(rows) if ranges is None else ranges
-        return {*map(date.fromisoformat, ranges), *days_in(self.rows_of_keys(rows, ranges))}
+        near = self.table.read_days(rows.schema, self.days_overlapping(ranges))
+        return {*map(date.fromisoformat, ranges), *days_in(near.join(rows, self.key, "semi"))}
 
     def merge(self, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> set[date]:
         """Reduce ``rows`` together with the days that they touch; replace and return those days."""
