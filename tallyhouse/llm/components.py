@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.tables import Workspace
+from tallyhouse.operators.joins import enrich
 
 _POINTERS = "node long, root long"
 _BATCHES_AT_ONCE = 50
@@ -56,7 +57,7 @@ def _contracted(links: DataFrame) -> DataFrame:
 def _shortened(pointers: DataFrame) -> DataFrame:
     parents = pointers.groupBy("node").agg(F.min("root").alias("parent"))
     rivals = pointers.join(parents, "node").where("root != parent").select("root", "parent")
-    jumps = parents.join(parents.toDF("parent", "grandparent"), "parent", "left")
+    jumps = enrich(parents, parents.toDF("parent", "grandparent"), ["parent"])
     return jumps.select("node", F.coalesce("grandparent", "parent").alias("root")).union(rivals)
 
 

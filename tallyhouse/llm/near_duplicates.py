@@ -6,6 +6,8 @@
 3. A pair whose corrected estimate is not far below the threshold is checked on the full sets.
 4. A bucket whose members are not yet one class may hide a link that bypasses its hub. Its members
    are paired by their rarest shingles, a filter that loses no link, and go through step 3.
+
+A large group of copies meets only partial aggregates and joins that adaptive execution can split.
 """
 
 from fractions import Fraction
@@ -29,6 +31,7 @@ from tallyhouse.llm.words import (
     scramble,
     struct_of,
 )
+from tallyhouse.operators.joins import enrich
 from tallyhouse.sources.filesystem import materialise
 
 # An estimate rules a pair out only from this many standard errors below the threshold.
@@ -129,7 +132,7 @@ def _equal_sets(sketches: DataFrame) -> DataFrame:
     """Each document whose set, by its 128-bit digest, is that of an earlier one, the ``first``."""
     sets = sketches.where("n_shingles > 0").select("doc_id", "digest")
     firsts = sets.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
-    copies = sets.join(firsts.where("n > 1"), "digest").where("doc_id != first")
+    copies = enrich(sets, firsts.where("n > 1"), ["digest"], "inner").where("doc_id != first")
     return copies.select("doc_id", "first")
 
 
@@ -145,7 +148,7 @@ def _shared_buckets(sketches: DataFrame, rows: int, work: Workspace) -> DataFram
     entries = stored.select("doc_id", F.explode("bands").alias("bucket"))
     # Nearly all buckets have one member, so only those that are shared are joined back.
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
-    shared = work.table(entries.join(sizes, "bucket"))
+    shared = work.table(enrich(entries, sizes, ["bucket"], "inner"))
     work.release(stored)
     return shared
 
@@ -155,7 +158,7 @@ def _hub_pairs(buckets: DataFrame) -> DataFrame:
     company = buckets.groupBy("doc_id").agg(F.sum("members").alias("company"))
     standing = F.struct(-F.col("company"), "doc_id")
     hubs = buckets.join(company, "doc_id").groupBy("bucket").agg(F.min(standing).alias("hub"))
-    return _unordered_pairs(buckets.join(hubs, "bucket"), "doc_id", "hub.doc_id")
+    return _unordered_pairs(enrich(buckets, hubs, ["bucket"], "inner"), "doc_id", "hub.doc_id")
 
 
 def _unordered_pairs(rows: DataFrame, one: str, other: str) -> DataFrame:
@@ -211,7 +214,7 @@ def _in_several_classes(rows: DataFrame, key: str) -> DataFrame:
 
 def _in_mixed_buckets(buckets: DataFrame, classes: DataFrame) -> DataFrame:
     members = _with_class(buckets, classes)
-    mixed = members.join(_in_several_classes(members, "bucket"), "bucket")
+    mixed = enrich(members, _in_several_classes(members, "bucket"), ["bucket"], "inner")
     return mixed.select("doc_id", "component_id").distinct()
 
 
