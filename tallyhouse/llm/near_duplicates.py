@@ -82,7 +82,8 @@ def drop_near_duplicates(docs: DataFrame, **settings: float) -> DataFrame:
     """The whole rows of the documents that :func:`near_duplicate_classes` keeps."""
     docs = identified(docs)
     dropped = near_duplicate_classes(docs, **settings).where("NOT kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti")
+    # The dropped ids grow with the corpus, so they are never broadcast.
+    return docs.join(dropped.hint("merge"), "doc_id", "left_anti")
 
 
 def _distinct_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:

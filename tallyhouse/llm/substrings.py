@@ -60,7 +60,8 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     with workspace(docs.sparkSession) as work:
         *_, (_, repeated) = _levels(docs, _halvings(window), work)
         spans = materialise(_per_bucket(repeated, _later_spans(window), f"doc_id long, s {_SPANS}"))
-    marked = with_joined(docs, spans.toDF("doc_id", "removed_spans")).withColumn(
+    # The spans grow with the corpus, so they are never broadcast.
+    marked = with_joined(docs, spans.toDF("doc_id", "removed_spans").hint("merge")).withColumn(
         "removed_spans", F.coalesce("removed_spans", F.array().cast(_SPANS))
     )
     returns = "text string, n_words long, n_removed long"
