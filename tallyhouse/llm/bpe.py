@@ -18,6 +18,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.character_classes import with_tiktoken_classes
 from tallyhouse.llm.vocabulary import read_pieces
 from tallyhouse.llm.words import binary_array, binary_parts, lists_of, slices
 
@@ -39,13 +40,14 @@ class Merges(NamedTuple):
     pieces: list[bytes]
     merged: dict[tuple[int, int], int]
     right_part: list[int]
+    split_pattern: str
 
 
 @cache
 def load_merges(path: str) -> Merges:
     """The merges of a rank file: each token joins the two that lower ranks leave of its bytes."""
     pieces = read_pieces(path)
-    merges = Merges(pieces, {}, [_NO_TOKEN] * len(pieces))
+    merges = Merges(pieces, {}, [_NO_TOKEN] * len(pieces), with_tiktoken_classes(SPLIT_PATTERN))
     so_far = PrefixEncoder(merges, remembered=0)
     for token, piece in enumerate(pieces):
         if len(piece) > 1:
@@ -66,7 +68,7 @@ class PrefixEncoder:
         self._sizes = [len(piece) for piece in merges.pieces]
         singles = {piece[0]: token for token, piece in enumerate(merges.pieces) if len(piece) == 1}
         self._of_byte = [singles[byte] for byte in range(256)]
-        self._split = regex.compile(SPLIT_PATTERN).findall
+        self._split = regex.compile(merges.split_pattern).findall
         self._grown = lru_cache(remembered)(self._grow)
 
     def extend(self, table: list[int], data: bytes) -> list[int]:

@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import bpe
+from tallyhouse.llm.character_classes import every_character
 from tallyhouse.llm.vocabulary import rank_file
 from tests.comparison import rows
 from tests.llm.corpus import by_id, documents
@@ -58,6 +59,13 @@ def test_an_edit_equals_encoding_anew(encoder, expected, text, start, length, in
     assert encoder.splice(expected(text), start, length, insert) == expected(edited)
 
 
+def test_every_character_beside_a_letter_a_digit_and_a_contraction(encoder, expected):
+    characters, at_once = every_character(), 50_000
+    for first in range(0, len(characters), at_once):
+        text = "".join(f"a{one}'s 1{one}." for one in characters[first : first + at_once])
+        assert encoder.encode(pa.array([text])).flatten().to_numpy().tolist() == expected(text)
+
+
 def test_round_trip_of_odd_and_very_long_texts(spark, merges, expected):
     texts = {1: None, 2: "", 3: " ", 4: "a" * 30_001, 5: "It's naïve,  isn't it?\r\n" * 9_000}
     decoded = bpe.decode(bpe.encode(documents(spark, texts), merges), merges)
