@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.components import connected_components, smallest_reachable
 from tallyhouse.llm.tables import identified, workspace
 from tallyhouse.llm.words import combine, lists_of
+from tallyhouse.operators.joins import enrich
 from tallyhouse.sources.filesystem import materialise
 
 # Half a window, in standard deviations of the gap between two vectors right at the threshold.
@@ -178,7 +179,7 @@ def _tiles(dealt: DataFrame, block_size: int) -> DataFrame:
     """Each vector once for every pair of blocks, ``low`` and ``high``, that it takes part in."""
     places = dealt.select("node", F.posexplode("cells").alias("deal", "cell"))
     blocks = places.groupBy("deal", "cell").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
-    placed = places.join(blocks, ["deal", "cell"]).join(dealt, "node")
+    placed = enrich(places, blocks, ["deal", "cell"], "inner").join(dealt, "node")
     return (
         placed.withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
