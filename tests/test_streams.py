@@ -1,5 +1,9 @@
 """Streams across restarts, with revised, late and repeated rows."""
 
+import shutil
+from pathlib import Path
+from unittest.mock import patch
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,7 +15,7 @@ from tallyhouse.sources.table import Table
 from tallyhouse.streaming import ledgers
 from tests.builders import driver, epoch, order, payment, upload, utc
 from tests.comparison import assert_matches_sql, data_files, rows
-from tests.failures import stopping
+from tests.failures import Stop, stopping
 
 
 def test_a_single_file_is_read_in_several_batches(spark, sample_dir, warehouse_dir):
@@ -87,6 +91,29 @@ def test_a_crowded_ledger_day_is_compacted(spark, sources, warehouse_dir, monkey
     assert rows(totals, "amount") == [(2,)]
 
 
+def test_a_crash_during_compaction_loses_no_entry(spark, sources, warehouse_dir, monkeypatch):
+    monkeypatch.setattr(ledgers, "SPARE_FILES", 2)
+    overwrite = Table.overwrite
+
+    def crash_in_the_swap(table, *args):
+        if "/ledger/" not in table.path:
+            return overwrite(table, *args)
+        shutil.rmtree(data_files(f"{warehouse_dir}/ledger").pop().parent)
+        raise Stop
+
+    def counted_after(*delivery):
+        sources.add("wallet_records", *delivery)
+        totals = payments.stream_payment_hourly_refresh(spark, sources.dir, warehouse_dir)
+        return rows(totals, "transactions")
+
+    assert counted_after(payment("a")) == [(1,)]
+    with patch.object(Table, "overwrite", crash_in_the_swap):
+        with pytest.raises(StreamingQueryException, match="Stop"):
+            counted_after(payment("b"))
+    assert not any(Path(warehouse_dir, "ledger").rglob("part-*"))
+    assert counted_after(payment("c")) == [(3,)]
+
+
 def test_drivers_are_counted_once_across_a_restart(spark, sources, warehouse_dir):
     sources.add("driver_snapshots", driver(5), driver(6))
     for pings in ([(5, 9)], [(5, 0), (6, 9)]):
