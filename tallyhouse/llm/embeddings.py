@@ -127,10 +127,13 @@ def collision_counts(
     """
     rank_type = np.min_scalar_type(2 * targets.shape[1])
     order = targets.argsort(axis=1)
-    ranks = order.argsort(axis=1).astype(rank_type)
-    lines = list(zip(np.take_along_axis(targets, order, axis=1), queries))
+    ranks = _unsorted(np.arange(targets.shape[1], dtype=rank_type), order)
+    # Searching for the queries in ascending order is several times faster than in any other.
+    query_order = order if mirrored else queries.argsort(axis=1)
+    lines = list(zip(map(np.take, targets, order), map(np.take, queries, query_order)))
     low = np.array([line.searchsorted(at - half_window) for line, at in lines], rank_type)
     high = np.array([line.searchsorted(at + half_window, "right") for line, at in lines], rank_type)
+    low, high = _unsorted(low, query_order), _unsorted(high, query_order)
     widths, counts = high - low, np.zeros((queries.shape[1], targets.shape[1]), np.uint8)
     for first in range(0, len(counts), _QUERIES_AT_ONCE):
         some = slice(first, first + _QUERIES_AT_ONCE)
@@ -143,6 +146,13 @@ def collision_counts(
     return counts
 
 
+def _unsorted(values: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """Put each row's ``values`` back where sorting by ``order`` took them from."""
+    restored = np.empty(order.shape, values.dtype)
+    np.put_along_axis(restored, order, values, axis=1)
+    return restored
+
+
 def _has_direction(vector: Column) -> Column:
     finite = F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
     return finite & F.exists(vector, lambda x: x != 0)
