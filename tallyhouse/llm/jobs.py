@@ -1,16 +1,20 @@
 """The corpus operators with production settings, applied to the tables of a source folder.
 
 The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality,
-toxic) and ``embeddings`` (vec_id, embedding), each as ``<table>.parquet``. The reports carry
-digests in place of long texts and token lists, so that two runs can be compared row by row.
+toxic), ``embeddings`` (vec_id, embedding) and ``pages`` (page_id, url, html), each as
+``<table>.parquet``. The reports carry digests in place of long texts and token lists, so that two
+runs can be compared row by row.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import bpe
+from tallyhouse.llm.clustering import cluster_vectors
 from tallyhouse.llm.embeddings import embedding_classes
 from tallyhouse.llm.language import fit_languages, identify_languages
+from tallyhouse.llm.main_text import extract_main_text
+from tallyhouse.llm.merkle import Manifest, build_manifest, proof_digest, verify
 from tallyhouse.llm.mixing import Mixture, Targets, fit_mixture
 from tallyhouse.llm.near_duplicates import near_duplicate_classes
 from tallyhouse.llm.sharding import interleave_shards
@@ -136,3 +140,40 @@ def shard_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def dataset_manifest(spark: SparkSession, source_dir: str, path: str | None = None) -> Manifest:
+    """The Merkle manifest of the documents, with one tree per source."""
+    return build_manifest(read_table(spark, source_dir, "documents"), path)
+
+
+def manifest_audit(manifest: Manifest, docs: DataFrame) -> DataFrame:
+    """Each of ``docs`` with the digests on record for it, and whether it still leads to the root."""
+    return verify(manifest, docs).select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        F.lit(manifest.root).cast("string").alias("root"),
+        proof_digest(F.col("proof")).alias("proof_sha256"),
+        "folded_root",
+        "verified",
+    )
+
+
+def embedding_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each usable vector's place among 40 clusters, how tight they are, and its centroid's digest."""
+    vectors = read_table(spark, source_dir, "embeddings")
+    centroids, inertias, members = cluster_vectors(vectors, clusters=40, dimensions=64, seed=2)
+    cluster = F.col("cluster")
+    digests = F.array(*(F.sha2(F.lit(",".join(map(str, centroid))), 256) for centroid in centroids))
+    return members.select(
+        "*",
+        F.lit(inertias).cast("array<long>")[cluster].alias("cluster_inertia"),
+        F.lit(sum(inertias)).cast("long").alias("inertia"),
+        digests.cast("array<string>")[cluster].alias("centroid_sha256"),
+    )
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each page's article as plain text."""
+    return extract_main_text(read_table(spark, source_dir, "pages").select("page_id", "url", "html"))
