@@ -27,6 +27,8 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "utc_hour": {"type": datetime.fromisoformat, "help": "the hour to publish"},
     "first_hour": {"type": datetime.fromisoformat, "help": "first UTC hour to load"},
     "last_hour": {"type": datetime.fromisoformat, "help": "last UTC hour to load"},
+    "instant": {"type": datetime.fromisoformat, "help": "the UTC moment to look up"},
+    "clock": {"type": datetime.fromisoformat, "help": "the UTC moment up to which to watch"},
     "force": {"action": "store_true", "help": "rebuild days that are marked ready too"},
 }
 

@@ -1,6 +1,6 @@
 """Naming expressions, and the measures and labels that most reports share."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from typing import Any
 
 from pyspark.sql import Column
@@ -26,6 +26,18 @@ def named(**expressions: Expression) -> list[Column]:
     ]
 
 
+def quoted(text: str) -> str:
+    """``text`` as a SQL literal."""
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"
+
+
+def one_of(expression: str, values: Iterable[int | str]) -> Column:
+    """Whether a SQL expression is among ``values``, built by one call however many they are."""
+    listed = ", ".join(quoted(value) if isinstance(value, str) else str(value) for value in values)
+    return F.expr(f"{expression} IN ({listed})" if listed else "false")
+
+
 def _only(value: Expression, where: Expression | None) -> Column:
     return as_column(value) if where is None else F.when(as_column(where), as_column(value))
 

@@ -137,6 +137,12 @@ class DayRange:
         self._require_closed()
         return F.explode(F.sequence(F.lit(self.first), F.lit(self.last))).alias("dt")
 
+    def clip(self, first: Expression, last: Expression) -> Column:
+        """Array of the days of this range from ``first`` through ``last``, which may be null."""
+        start = F.greatest(as_column(first), F.lit(self.first).cast("date"))
+        end = F.least(as_column(last), F.lit(self.last).cast("date"))
+        return F.when(start <= end, F.sequence(start, end))
+
     def _between(self, column: Expression, start_of: Callable[[date], Column]) -> Column:
         inside = F.lit(True)
         if self.first:

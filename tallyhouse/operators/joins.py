@@ -31,17 +31,22 @@ def stitch(keys: Sequence[str], *summaries: DataFrame) -> DataFrame:
 
 
 def enrich(
-    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left"
+    facts: DataFrame,
+    dimension: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    valid: str = "true",
 ) -> DataFrame:
     """Join detail rows, whose keys may be hot or null, to a dimension of any size.
 
     Adaptive execution broadcasts the dimension if it measures small, and otherwise splits hot
     partitions. It only splits when both sides come straight from a shuffle, which a dimension
     that was just deduplicated by the same key does not. Comparing null-safely gives it a shuffle
-    of its own; null keys still match nothing.
+    of its own; null keys still match nothing. Where a key has several versions, the SQL condition
+    ``valid`` picks the one for a row.
     """
     lookup = dimension.dropna(subset=list(keys)).withColumnsRenamed({k: f"_{k}" for k in keys})
-    same_key = F.expr(" AND ".join(f"{key} <=> _{key}" for key in keys))
+    same_key = F.expr(" AND ".join([*(f"{key} <=> _{key}" for key in keys), f"({valid})"]))
     return facts.join(lookup, same_key, how).drop(*(f"_{key}" for key in keys))
 
 
@@ -51,6 +56,26 @@ def flag_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str], flag:
     return enrich(rows, present, keys).fillna({flag: False})
 
 
+def not_in(rows: DataFrame, listed: DataFrame, value: str, per: Sequence[str] = ()) -> DataFrame:
+    """The rows whose ``value`` is known not to be ``listed``, as with SQL's ``NOT IN``.
+
+    A null may be anything. So a null in the list rules out every row, and a row's own null rules it
+    out unless the list is empty. With ``per``, a row's list is the part that has its values of those
+    columns.
+
+    Spark's own ``NOT IN`` broadcasts the list whatever its size. This is a plain anti join, beside
+    one row per list that says whether it has entries and whether any is null.
+    """
+    has_null = F.bool_or(F.isnull(value)).alias("_has_null")
+    unmatched = enrich(rows, listed.select(*per, value).distinct(), [*per, value], "anti")
+    if per:
+        judged = enrich(unmatched, listed.groupBy(*per).agg(has_null), per)
+    else:
+        judged = unmatched.withColumn("_has_null", listed.agg(has_null).scalar())
+    is_sure = f"_has_null IS NULL OR (NOT _has_null AND {value} IS NOT NULL)"
+    return judged.where(is_sure).drop("_has_null")
+
+
 def with_latest_before(rows: DataFrame, events: DataFrame, key: str, value: str) -> DataFrame:
     """Add the greatest ``value`` among the key's ``events`` on any day before the row's ``dt``.
 

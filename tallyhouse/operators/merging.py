@@ -10,10 +10,28 @@ from tallyhouse.operators.ordering import first_per_key, last_per_key
 
 
 def newest_row_wins(
-    previous: DataFrame, changes: DataFrame, keys: Sequence[str], version: Sequence[Expression]
+    previous: DataFrame | None,
+    changes: DataFrame,
+    key: str,
+    version: Sequence[Expression],
+    buckets: int,
 ) -> DataFrame:
-    """Each key's whole row of the greatest ``version``, so late and replayed rows are harmless."""
-    return last_per_key(previous.unionByName(changes), keys, version)
+    """Each key's whole row of the greatest ``version``, so late and replayed rows are harmless.
+
+    ``previous`` has one row per key. If it lies in ``buckets`` hash buckets of that key, only the
+    changes are shuffled, and every row of the result stays in the task of its bucket.
+    """
+
+    def packed(rows: DataFrame, name: str) -> DataFrame:
+        parts = named(version=F.struct(*map(as_column, version)), row=F.struct(*changes.columns))
+        return rows.select(key, F.struct(*parts).alias(name))
+
+    latest = last_per_key(changes, [key], version).repartition(buckets, key)
+    if previous is None:
+        return latest
+    both = packed(previous, "old").join(packed(latest, "new"), key, "full")
+    winner = F.expr("if(old IS NULL OR new.version >= old.version, new.row, old.row)")
+    return both.select(winner.alias("winner")).select("winner.*")
 
 
 def first_sightings(

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import Expression, as_column, named, or_default
+from tallyhouse.operators.joins import enrich
 
 
 def top_per_key(
@@ -39,7 +40,7 @@ def most_frequent(counts: DataFrame, keys: Sequence[str], value: str, weight: st
 def with_next(
     rows: DataFrame,
     keys: Sequence[str],
-    order: Sequence[str],
+    order: Sequence[Column | str],
     block: Expression,
     columns: Sequence[str],
 ) -> DataFrame:
@@ -97,6 +98,42 @@ def with_position(
     return numbered if limit is None else numbered.where(F.col(name) <= limit)
 
 
+def with_ranks(rows: DataFrame, keys: Sequence[str], score: str, block: Expression) -> DataFrame:
+    """Add each row's ``rank`` and ``dense_rank`` by falling ``score``, and its key's ``group_size``.
+
+    Null scores come last, and a null key is a key like any other. ``block`` must never be greater
+    for a lower score, but may part rows that tie. Each tie is first reduced to one row, in the
+    highest of its blocks. Blocks are ranked independently and shifted by the rows and ties of those
+    above. So neither a key nor a tie is ever sorted in one task, however large it is.
+    """
+    group = F.struct(F.lit(0), *keys)
+    tied = rows.withColumn("_tie", F.struct(group.alias("group"), F.col(score).alias("score")))
+    ties = tied.groupBy("_tie").agg(F.count("*").alias("size"), F.max(as_column(block)).alias("at"))
+    ties = ties.withColumn("block", F.struct("_tie.group", "at"))
+
+    of_group = Window.partitionBy("block.group")
+    above = of_group.orderBy(F.desc("block.at")).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        ties.groupBy("block")
+        .agg(*named(rows="sum(size)", ties="count(*)"))
+        .select(
+            "block",
+            *named(
+                rows_above=or_default(F.sum("rows").over(above), 0),
+                ties_above=or_default(F.sum("ties").over(above), 0),
+                group_size=F.sum("rows").over(of_group),
+            ),
+        )
+    )
+    in_block = Window.partitionBy("block").orderBy(F.desc("_tie.score"))
+    ranks = named(
+        rank=F.expr("rows_above - size + 1") + F.sum("size").over(in_block),
+        dense_rank=F.col("ties_above") + F.row_number().over(in_block),
+    )
+    ranked = ties.join(offsets, "block").select("_tie", *ranks, "group_size")
+    return enrich(tied, ranked, ["_tie"], "inner").drop("_tie")
+
+
 def joined_in_order(text: Expression, by: Sequence[Expression], separator: str = ",") -> Column:
     """Aggregate that joins a group's texts in the order of ``by``. The group must be bounded."""
     entry = F.struct(*map(as_column, by), *named(_text=text))

@@ -13,7 +13,7 @@ from tallyhouse.operators.cubes import ALL_IDS, distinct_cube
 from tallyhouse.operators.joins import stitch
 from tallyhouse.operators.ordering import first_per_key
 from tallyhouse.operators.spatial import points_in_polygons
-from tallyhouse.plans import layers
+from tallyhouse.plans import layers, rollups
 from tallyhouse.plans.views import ReducedView
 from tallyhouse.plans.warehouse import Warehouse
 
@@ -31,7 +31,7 @@ def purchases_with_firsts(
 ) -> DataFrame:
     """The completed shop orders of ``days``, and the ``firsts`` among all earlier ones."""
     columns = ["order_id", "user_id", "shop_id", "city_id", "amount", "create_time", "dt"]
-    return layers.with_history(
+    return rollups.with_history(
         warehouse,
         name,
         days,
@@ -92,7 +92,7 @@ COUPONS = ReducedView(
     "server_log",
     coupon_changes,
     key="coupon_id",
-    reduce=lambda changes: changes.groupBy("coupon_id").agg(*named(dt="min(dt)", last="max(last)")),
+    reduce=lambda changes, keys: changes.groupBy(*keys).agg(*named(dt="min(dt)", last="max(last)")),
 )
 
 

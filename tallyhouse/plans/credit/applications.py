@@ -20,6 +20,7 @@ from tallyhouse.operators.cubes import ALL_IDS, distinct_cube
 from tallyhouse.operators.joins import enrich, flag_matches
 from tallyhouse.plans import layers
 from tallyhouse.plans.settings import RUN_DAY
+from tallyhouse.plans.views import ReducedView
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.sources.formats import csv_folder
 
@@ -149,9 +150,20 @@ def loan_stage_turnaround(
     return warehouse.publish_as_of("report/loan_turnaround", turnaround, run_day)
 
 
-def application_details(applications: DataFrame, users: DataFrame, records: DataFrame) -> DataFrame:
+# Who has topped up by card, in any version of any payment.
+CARD_USERS = ReducedView(
+    "clean/card_users",
+    "wallet_records",
+    prepare=lambda records: records.where("record_type = 'card_topup'")
+    .select(*named(user_id="originator_id", dt="trunc(create_time, 'year')"))
+    .dropna(),
+    key="user_id",
+    reduce=lambda uses, keys: uses.groupBy(*keys).agg(*named(dt="min(dt)")),
+)
+
+
+def application_details(applications: DataFrame, users: DataFrame, card_users: DataFrame) -> DataFrame:
     """Each application in words, with its borrower's name and whether they ever used a card."""
-    card_users = records.where("record_type = 'card_topup'").select(*named(user_id="originator_id"))
     with_name = enrich(applications, users.select("user_id", "full_name"), ["user_id"])
     return flag_matches(with_name, card_users, ["user_id"], "has_card").select(
         "order_id",
@@ -172,7 +184,7 @@ def loan_detail_extract(
     """Export all applications as CSV for the sales team, and return what the files hold."""
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
     details = application_details(
-        warehouse.source("loan_orders"), layers.users(warehouse), warehouse.source("wallet_records")
+        warehouse.source("loan_orders"), layers.users(warehouse), CARD_USERS.read(warehouse)
     )
     extract = csv_folder(spark, f"{warehouse.root}/export/loan_details")
     extract.replace_whole(details)

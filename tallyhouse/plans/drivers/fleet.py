@@ -11,7 +11,7 @@ from tallyhouse.operators.cubes import ALL_IDS, additive_cube
 from tallyhouse.operators.joins import enrich, with_latest_before
 from tallyhouse.operators.nested import strict_json
 from tallyhouse.operators.ordering import last_per_key
-from tallyhouse.plans import layers
+from tallyhouse.plans import layers, rollups
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.sources.serving import replace_changed_days
 
@@ -60,7 +60,7 @@ def idle_vehicle_report(
 ) -> DataFrame:
     """Find how long each lent vehicle has been standing at the start of each day."""
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    history = layers.with_history(
+    history = rollups.with_history(
         warehouse,
         "summary/last_trips",
         days,

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.clock import LONGEST_MONTH_DAYS
 from tallyhouse.functions.columns import MONEY, decode, money_total, named, ratio
 from tallyhouse.functions.days import ALL_DAYS, DayRange
 from tallyhouse.operators.joins import stack
@@ -22,7 +23,6 @@ ADJUSTMENT_CLASSES = {
 OTHER_ADJUSTMENTS = "unclassified"
 
 ARREARS_LOOKBACK_DAYS = 16
-LONGEST_MONTH_DAYS = 31
 
 
 def earnings_statement(orders: DataFrame, adjustments: DataFrame) -> DataFrame:

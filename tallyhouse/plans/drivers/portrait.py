@@ -5,54 +5,58 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.clock import HOUR
+from tallyhouse.functions.clock import HOUR, local_day
 from tallyhouse.functions.columns import decode, money_total, named
-from tallyhouse.functions.days import DayRange
+from tallyhouse.functions.days import ALL_DAYS, DayRange
 from tallyhouse.operators.activity import streaks
-from tallyhouse.plans import layers
+from tallyhouse.plans import layers, rollups
 from tallyhouse.plans.drivers.money import ADJUSTMENT_CLASSES
 from tallyhouse.plans.drivers.work import DRIVER_DAY
 from tallyhouse.plans.settings import last_day_of
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.sources.filesystem import staged
 
+CURRENT = ["city_id", "serv_type", "signup_channel"]
+
 
 def order_days(orders: DataFrame) -> DataFrame:
-    """Trips, own cancellations and earnings per driver and day."""
-    return orders.groupBy(*DRIVER_DAY).agg(
+    """Trips, own cancellations and earnings per driver and day, and the day if it had a trip."""
+    daily = orders.groupBy(*DRIVER_DAY).agg(
         *named(
             trips="count_if(is_finished)",
             cancels="count_if(is_cancelled AND cancel_role = 2)",
             earnings=money_total("driver_price", "is_paid"),
         )
     )
+    return daily.withColumn("trip_days", F.expr("if(trips > 0, array(dt), NULL)")).drop("dt")
+
+
+def lifetime_work(worked: DataFrame) -> DataFrame:
+    """Rows of :func:`order_days`, merged into one per driver."""
+    sums = {"trips": "sum(trips)", "cancels": "sum(cancels)", "earnings": money_total("earnings")}
+    return worked.groupBy("driver_id").agg(*named(**sums, trip_days="flatten(collect_list(trip_days))"))
+
 
+def lifetime_presence(driver_days: DataFrame) -> DataFrame:
+    """Each driver's latest market and summed online time."""
+    latest = {name: f"max_by({name}, dt)" for name in (*CURRENT, "dt")}
+    return driver_days.groupBy("driver_id").agg(*named(**latest, online_secs="sum(online_secs)"))
 
-def portraits(driver_days: DataFrame, worked: DataFrame, adjustments: DataFrame) -> DataFrame:
+
+def lifetime_fines(fines: DataFrame) -> DataFrame:
+    """Each driver's number and amount of fines."""
+    sums = named(fines="sum(fines)", fined_amount=money_total("fined_amount"))
+    return fines.groupBy("driver_id").agg(*sums)
+
+
+def portraits(presence: DataFrame, work: DataFrame, fines: DataFrame) -> DataFrame:
     """Each driver's current market beside their lifetime work, steadiness and fines."""
-    current = {name: f"max_by({name}, dt)" for name in ("city_id", "serv_type", "signup_channel")}
-    profile = driver_days.groupBy("driver_id").agg(
-        *named(**current, online_hours=F.sum("online_secs") / HOUR)
-    )
-    work = worked.groupBy("driver_id").agg(
-        *named(
-            first_trip_dt="min(dt) FILTER (WHERE trips > 0)",
-            last_trip_dt="max(dt) FILTER (WHERE trips > 0)",
-            trips="sum(trips)",
-            cancels="sum(cancels)",
-            earnings=money_total("earnings"),
-        )
-    )
-    runs = streaks(worked.where("trips > 0"), "driver_id")
-    is_fine = decode("amount_reason", ADJUSTMENT_CLASSES) == "complaint_fines"
-    fines = (
-        adjustments.where(is_fine)
-        .groupBy("driver_id")
-        .agg(*named(fines="count(amount)", fined_amount=money_total("amount")))
-    )
+    span = named(first_trip_dt="array_min(trip_days)", last_trip_dt="array_max(trip_days)")
+    runs = streaks(work.select("driver_id", F.explode("trip_days").alias("dt")), "driver_id")
     counters = ["trips", "cancels", "earnings", "active_days", "longest_streak"]
     return (
-        profile.join(work, "driver_id", "left")
+        presence.select("driver_id", *CURRENT, (F.col("online_secs") / HOUR).alias("online_hours"))
+        .join(work.select("driver_id", *span, "trips", "cancels", "earnings"), "driver_id", "left")
         .join(runs.select("driver_id", "active_days", "longest_streak"), "driver_id", "left")
         .join(fines, "driver_id", "left")
         .fillna(0, [*counters, "fines", "fined_amount"])
@@ -67,9 +71,33 @@ def driver_portrait(
 ) -> DataFrame:
     """Build each driver's lifetime profile: trips, earnings, working streaks and fines."""
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    history = DayRange(last=run_day)
-    adjustments = layers.messages(warehouse, "driver_adjustment", history, distinct=True)
-    with staged(order_days(layers.ride_orders(warehouse, history))) as worked:
-        inputs = layers.driver_days(warehouse, history), worked, adjustments
-        run_day = run_day or last_day_of(*(rows.select("dt") for rows in inputs))
-        return warehouse.publish_as_of("summary/driver_portraits", portraits(*inputs), run_day)
+
+    def fines_of(days: DayRange) -> DataFrame:
+        adjustments = layers.messages(warehouse, "driver_adjustment", days, distinct=True)
+        fined = adjustments.where(decode("amount_reason", ADJUSTMENT_CLASSES) == "complaint_fines")
+        return fined.select(*DRIVER_DAY, *named(fines="int(amount IS NOT NULL)", fined_amount="amount"))
+
+    if run_day is None:
+        inputs = layers.driver_days(warehouse), layers.ORDERS.days(warehouse), fines_of(ALL_DAYS)
+        run_day = last_day_of(*(rows.select("dt") for rows in inputs))
+    presence = rollups.rolled(
+        warehouse,
+        "summary/driver_presence",
+        run_day,
+        lambda days: layers.driver_days(warehouse, days),
+        lifetime_presence,
+        layers.arrivals_by(warehouse, "driver_snapshots", F.col("dt")),
+    )
+    worked = rollups.rolled(
+        warehouse,
+        "summary/driver_work",
+        run_day,
+        lambda days: order_days(layers.ride_orders(warehouse, days)),
+        lifetime_work,
+        layers.ORDERS.arrivals(warehouse),
+    )
+    logged = layers.arrivals_by(warehouse, "server_log", local_day("logged_at"))
+    fines = rollups.rolled(warehouse, "summary/driver_fines", run_day, fines_of, lifetime_fines, logged)
+    with staged(lifetime_work(worked)) as work:
+        profiles = portraits(lifetime_presence(presence), work, lifetime_fines(fines))
+        return warehouse.publish_as_of("summary/driver_portraits", profiles, run_day)

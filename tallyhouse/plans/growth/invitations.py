@@ -9,7 +9,7 @@ from tallyhouse.functions.days import ALL_DAYS, DayRange
 from tallyhouse.operators.joins import stitch
 from tallyhouse.operators.ordering import last_per_key
 from tallyhouse.operators.series import so_far
-from tallyhouse.plans import layers
+from tallyhouse.plans import layers, rollups
 from tallyhouse.plans.settings import REPORTING_DAYS
 from tallyhouse.plans.warehouse import Warehouse
 
@@ -89,7 +89,7 @@ def user_invitation_report(
 ) -> DataFrame:
     """Measure what users' invitations cost each city per day, and how much the invited ride."""
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    tallies = layers.with_history(
+    tallies = rollups.with_history(
         warehouse,
         "summary/order_tallies",
         days,

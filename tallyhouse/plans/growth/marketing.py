@@ -11,7 +11,7 @@ from tallyhouse.functions.days import ALL_DAYS, DayRange
 from tallyhouse.functions.text import id_from_text
 from tallyhouse.operators.joins import enrich
 from tallyhouse.operators.nested import flatten_events, parse_json
-from tallyhouse.plans import layers
+from tallyhouse.plans import layers, rollups
 from tallyhouse.plans.growth.logins import login_days
 from tallyhouse.plans.settings import RUN_DAY
 from tallyhouse.plans.views import FiledLog
@@ -135,7 +135,7 @@ def referral_attribution_upsert(
     table = warehouse.table("serving/referrals")
     binds = materialise(BINDS.read(warehouse))
     trips = trip_days(layers.orders_active_on(warehouse, days, "arrive_time"))
-    earliest = layers.with_history(
+    earliest = rollups.with_history(
         warehouse,
         "summary/first_arrivals",
         days.and_after(),
@@ -143,13 +143,9 @@ def referral_attribution_upsert(
         first_trip_days,
         layers.ORDERS.arrivals(warehouse),
     )
-    feeds = [
-        (bind_feed(binds), ORDER_COLUMNS),
-        (order_feed(binds, trips, first_trip_days(earliest)), BIND_COLUMNS),
-    ]
-    for feed, others in feeds:
-        zeros = dict.fromkeys(others, "bigint(0)")
-        stored = upsert(table, feed.where(days.has_date()), REFERRAL_KEY, zeros)
+    zeros = dict.fromkeys([*BIND_COLUMNS, *ORDER_COLUMNS], "bigint(0)")
+    for feed in (bind_feed(binds), order_feed(binds, trips, first_trip_days(earliest))):
+        stored = upsert(table, feed.where(days.has_date()), REFERRAL_KEY, zeros, days)
     return stored.select(*REFERRAL_KEY, *BIND_COLUMNS, *ORDER_COLUMNS)
 
 

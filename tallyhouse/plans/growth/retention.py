@@ -1,17 +1,18 @@
 """Whether passengers and drivers come back, and which users have stopped."""
 
 from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.clock import each_period, per_grain, period_number, period_start
+from tallyhouse.functions.clock import GRAINS, each_period, per_grain, period_number, period_start
 from tallyhouse.functions.columns import decode, labels_where, money_total, named, total
 from tallyhouse.functions.days import ALL_DAYS, DayRange
 from tallyhouse.operators.cohorts import since_each_activity, since_first_activity
 from tallyhouse.operators.cubes import ALL_IDS, additive_cube, distinct_cube
 from tallyhouse.operators.joins import stack
-from tallyhouse.plans import layers
+from tallyhouse.plans import layers, rollups
 from tallyhouse.plans.settings import RUN_DAY
 from tallyhouse.plans.warehouse import Warehouse
 
@@ -28,44 +29,65 @@ MARKET = ["city_id", "driver_serv_type"]
 MARKET_TOTALS = dict.fromkeys(MARKET, ALL_IDS)
 
 
-def first_ride_cohorts(trips: DataFrame, person: str) -> DataFrame:
+def _trip_sums() -> dict[str, Column]:
+    return {"orders": total("orders"), "gmv": money_total("gmv"), "distance": total("distance")}
+
+
+def daily_trips(trips: DataFrame) -> DataFrame:
+    """The trips that share a ``person``, a market and a date, merged."""
+    merged = named(first_trip="min(first_trip)", **_trip_sums())
+    return trips.groupBy("person", *MARKET, "dt").agg(*merged)
+
+
+def first_ride_cohorts(daily: DataFrame, people: str) -> DataFrame:
     """Trips by the periods since their ``person``'s first, in the market of that first trip."""
-    daily = trips.groupBy(person, *MARKET, "dt").agg(
-        *named(
-            first_trip="min(struct(create_time, order_id))",
-            orders="count(*)",
-            gmv="sum(price)",
-            distance="sum(distance)",
-        )
-    )
-    aged = since_first_activity(daily, person, MARKET, "first_trip", HORIZONS)
+    aged = since_first_activity(daily, "person", MARKET, "first_trip", HORIZONS)
+    dated = aged.withColumn("period_start", per_grain(GRAINS, partial(period_start, "dt")))
     # A person belongs to one market only, so even the distinct count adds up over markets.
-    measures = {
-        "users": F.count_distinct(person),
-        "orders": total("orders"),
-        "gmv": money_total("gmv"),
-        "distance": total("distance"),
-    }
-    return additive_cube(aged, ["grain", "cohort_start", "age"], MARKET_TOTALS, measures)
+    measures = {people: F.count_distinct("person"), **_trip_sums()}
+    keys = ["grain", "period_start", "cohort_start", "age"]
+    return additive_cube(dated, keys, MARKET_TOTALS, measures)
+
+
+def _new_cohorts(warehouse: Warehouse, side: str, people: str, days: DayRange) -> DataFrame:
+    person, has_trip, _ = SIDES[side]
+    first_trip = "struct(create_time, order_id, dt)"
+    columns = named(person=person, first_trip=first_trip, orders="1L", gmv="price")
+
+    def trips_of(created: DayRange) -> DataFrame:
+        trips = layers.ride_orders(warehouse, created).where(has_trip)
+        return trips.select(*MARKET, "dt", "distance", *columns)
+
+    arrivals = layers.ORDERS.arrivals(warehouse)
+    trips = rollups.periods_of(warehouse, f"summary/{side}_trips", days, trips_of, daily_trips, arrivals)
+    cohorts = first_ride_cohorts(daily_trips(trips), people)
+    return warehouse.publish_periods(f"report/new_{side}_cohorts", cohorts, days).drop("period_start")
 
 
 def new_passenger_cohorts(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    days: DayRange = ALL_DAYS,
 ) -> DataFrame:
-    """Follow first-time passengers through the days, weeks and months after their first ride."""
-    warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    cohorts = first_ride_cohorts(layers.ride_orders(warehouse).where("is_finished"), "user_id")
-    return warehouse.publish_whole("report/new_passenger_cohorts", cohorts, ["grain"])
+    """Follow first-time passengers through the days, weeks and months after their first ride.
+
+    A run replaces what all cohorts did in the periods that touch ``days``.
+    """
+    return _new_cohorts(Warehouse(spark, source_dir, warehouse_dir), "passenger", "users", days)
 
 
 def new_driver_cohorts(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    days: DayRange = ALL_DAYS,
 ) -> DataFrame:
-    """Follow drivers through the days, weeks and months after their first trip."""
-    warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    trips = layers.ride_orders(warehouse).where("is_finished AND is_accepted")
-    cohorts = first_ride_cohorts(trips, "driver_id").withColumnRenamed("users", "drivers")
-    return warehouse.publish_whole("report/new_driver_cohorts", cohorts, ["grain"])
+    """Follow drivers through the days, weeks and months after their first trip.
+
+    A run replaces what all cohorts did in the periods that touch ``days``.
+    """
+    return _new_cohorts(Warehouse(spark, source_dir, warehouse_dir), "driver", "drivers", days)
 
 
 def weekly_cohorts(trips: DataFrame) -> DataFrame:
@@ -117,9 +139,8 @@ def period_cohorts(active: DataFrame, grains: list[str]) -> DataFrame:
         .withColumn("age", age)
         .where(F.col("age") <= decode("grain", HORIZONS))
     )
-    sums = {"orders": total("orders"), "gmv": money_total("gmv"), "distance": total("distance")}
     keys = ["grain", "period_start", "cohort_start", "age"]
-    return distinct_cube(aged, keys, MARKET_TOTALS, "person", {"people": "true"}, sums)
+    return distinct_cube(aged, keys, MARKET_TOTALS, "person", {"people": "true"}, _trip_sums())
 
 
 def _side_retention(warehouse: Warehouse, side: str, days: DayRange) -> DataFrame:
@@ -153,12 +174,15 @@ def active_retention_cohorts(
     return stack(*(_side_retention(warehouse, side, days) for side in SIDES))
 
 
+def last_orders(orders: DataFrame) -> DataFrame:
+    """The last ``dt`` of each user's orders, and whether any of them ``is_finished``."""
+    return orders.groupBy("user_id").agg(*named(dt="max(dt)", is_finished="bool_or(is_finished)"))
+
+
 def win_back_segments(users: DataFrame, orders: DataFrame, run_day: date) -> DataFrame:
     """One row per user and segment that applies; the two silent segments overlap."""
-    history = orders.groupBy("user_id").agg(
-        *named(last_order_dt="max(dt)", has_finished="bool_or(is_finished)")
-    )
-    finisher, silent_days = F.col("has_finished"), F.datediff(F.lit(run_day), "last_order_dt")
+    history = last_orders(orders).withColumnRenamed("dt", "last_order_dt")
+    finisher, silent_days = F.col("is_finished"), F.datediff(F.lit(run_day), "last_order_dt")
     segments = labels_where(
         {
             "never_ordered": "last_order_dt IS NULL",
@@ -171,8 +195,20 @@ def win_back_segments(users: DataFrame, orders: DataFrame, run_day: date) -> Dat
     return registered.select("user_id", F.explode(segments).alias("segment"), "last_order_dt")
 
 
-def dormancy_segments(spark: SparkSession, source_dir: str, run_day: date = RUN_DAY) -> DataFrame:
+def dormancy_segments(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    run_day: date = RUN_DAY,
+) -> DataFrame:
     """Pick the users to win back: those who never rode, and those who have gone quiet."""
-    warehouse = Warehouse(spark, source_dir)
-    orders = layers.ride_orders(warehouse, DayRange(last=run_day))
+    warehouse = Warehouse(spark, source_dir, warehouse_dir)
+    orders = rollups.rolled(
+        warehouse,
+        "summary/last_orders",
+        run_day,
+        partial(layers.ride_orders, warehouse),
+        last_orders,
+        layers.ORDERS.arrivals(warehouse),
+    )
     return win_back_segments(layers.users(warehouse), orders, run_day)

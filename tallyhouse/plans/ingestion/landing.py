@@ -16,7 +16,7 @@ from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.sources.catalog import register
 from tallyhouse.sources.formats import JSON_LINES, MALFORMED_LINE, as_lines, with_malformed_line
 from tallyhouse.sources.housekeeping import merge_small_files
-from tallyhouse.sources.keyed import KeyedDays
+from tallyhouse.sources.keyed import merge_by_key
 from tallyhouse.sources.table import HOURLY, Table, dated, days_in, on_days
 
 LANDING = "raw/ride_order_changes"
@@ -116,7 +116,7 @@ def _hourly_arrivals(warehouse: Warehouse, landed: DataFrame) -> DataFrame:
     seen = landed.select("id", "__ts_ms", "landed_hour", hour_partition("landed_hour")[0])
     firsts, sightings = warehouse.table("summary/first_landings"), seen.drop("__ts_ms")
     earliest = named(landed_hour="min(landed_hour)", dt="min(dt)")
-    days = KeyedDays(firsts, "id").merge(sightings, lambda rows: rows.groupBy("id").agg(*earliest))
+    days = merge_by_key(firsts, "id", sightings, lambda rows: rows.groupBy("id").agg(*earliest))
 
     hour, totals = ["dt", "landed_hour"], warehouse.table("summary/hourly_arrivals")
     loaded = seen.groupBy(*hour).agg(*named(new_rows="count(*)", newest="max(__ts_ms)"))

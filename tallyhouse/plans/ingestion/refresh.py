@@ -8,6 +8,7 @@ from tallyhouse.functions.days import ALL_DAYS
 from tallyhouse.operators.joins import stack
 from tallyhouse.plans import layers
 from tallyhouse.plans.commerce.sales import COUPONS
+from tallyhouse.plans.credit.applications import CARD_USERS
 from tallyhouse.plans.growth.app_usage import BOOKING_EVENTS
 from tallyhouse.plans.growth.marketing import BINDS
 from tallyhouse.plans.quality.checks import DAILY_IMPORTS, guard_load
@@ -18,7 +19,7 @@ from tallyhouse.plans.risk.trips import TRIP_EVENTS
 from tallyhouse.plans.warehouse import Warehouse
 
 VIEWS = [
-    layers.ORDERS, layers.PAYMENTS, layers.USERS, COUPONS,
+    layers.ORDERS, layers.PAYMENTS, layers.USERS, layers.USER_HISTORY, COUPONS, CARD_USERS,
     SENT_ORDERS, ROUNDS, OFFERS, VERDICTS, TRIP_EVENTS, BOOKING_EVENTS, CALLS, BINDS,
 ]
 

@@ -1,6 +1,6 @@
-"""From the user change log to the user dimension."""
+"""From the user change log to the user dimension and its history."""
 
-from datetime import datetime, time, timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,14 +10,15 @@ from tallyhouse.functions.days import epoch_of, timestamp_literal
 from tallyhouse.operators.changelog import LOG_ORDER, NOT_DELETED, compact_every_way, seed_with_dump
 from tallyhouse.operators.merging import newest_row_wins
 from tallyhouse.plans import layers
-from tallyhouse.plans.settings import RUN_DAY
+from tallyhouse.plans.settings import RUN_HOUR
 from tallyhouse.plans.warehouse import Warehouse
-from tallyhouse.sources.feeds import Listing, unread_files
+from tallyhouse.sources.arrivals import register
+from tallyhouse.sources.bucketed import FEWEST_BUCKETS, BucketedTable, buckets_for
+from tallyhouse.sources.feeds import FILE
+from tallyhouse.sources.filesystem import FileSystem
 from tallyhouse.sources.snapshots import Snapshots
 from tallyhouse.sources.table import HOURLY
 
-RUN_HOUR = datetime.combine(RUN_DAY, time(22))
-
 _HOUR_LABEL = "%Y-%m-%dT%H"
 _ONE_HOUR = timedelta(hours=1)
 
@@ -40,27 +41,35 @@ def changelog_compaction(spark: SparkSession, source_dir: str) -> DataFrame:
     return compact_every_way(log, ["user_id"])
 
 
-def user_snapshots(warehouse: Warehouse) -> Snapshots:
+def user_snapshots(warehouse: Warehouse, buckets: int = FEWEST_BUCKETS) -> Snapshots:
     """The user dimension. One UTC hour holds every country, each under its local day and hour."""
-    return warehouse.snapshots("clean/users", ("utc_hour", "country_code", *HOURLY))
+    path, levels = f"{warehouse.root}/clean/users", ("utc_hour", "country_code", *HOURLY)
+    return Snapshots(BucketedTable(warehouse.spark, path, levels, key="user_id", buckets=buckets))
 
 
 def load_user_changes(
-    warehouse: Warehouse, changes: DataFrame, utc_hour: datetime, made_from: Listing | None = None
+    warehouse: Warehouse, changes: DataFrame, utc_hour: datetime, load: int | None = None
 ) -> DataFrame:
-    """Merge ``changes`` into the previous snapshot, and publish the result for ``utc_hour``."""
-    snapshots, label = user_snapshots(warehouse), utc_hour.strftime(_HOUR_LABEL)
-    earlier = snapshots.latest_before(label)
-    previous = snapshots.read(earlier, changes.schema) if earlier else changes.limit(0)
+    """Merge ``changes`` into the previous snapshot, and publish the result for ``utc_hour``.
+
+    Each task reads, merges and writes one bucket of users, so only the changes are shuffled.
+    """
+    label = utc_hour.strftime(_HOUR_LABEL)
+    earlier = (stored := user_snapshots(warehouse)).latest_before(label)
+    sized = stored.snapshot(earlier).live_path() if earlier else warehouse.source_path("user_log")
+    buckets = buckets_for(FileSystem(warehouse.spark, sized).size(sized))
+    snapshots = user_snapshots(warehouse, buckets)
+
+    previous = snapshots.snapshot(earlier).read_in_buckets(changes.schema) if earlier else None
     version = ["update_time", *LOG_ORDER]
-    merged = newest_row_wins(previous, changes.where(NOT_DELETED), ["user_id"], version)
+    merged = newest_row_wins(previous, changes.where(NOT_DELETED), "user_id", version, buckets)
     offset = F.col("utc_offset")
     localised = layers.with_country(merged, warehouse.source("cities")).select(
         "*",
         local_time("update_time", offset).alias("local_update_time"),
         *hour_partition(local_time(timestamp_literal(utc_hour), offset)),
     )
-    return snapshots.write(label, localised, made_from)
+    return snapshots.write(label, localised, load)
 
 
 def user_snapshot_hourly(
@@ -76,14 +85,37 @@ def user_snapshot_hourly(
     """
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
     feed, snapshots = warehouse.feed("user_log"), user_snapshots(warehouse)
-    listing = feed.listing()
+    receipts = register(snapshots.table, feed, feed.listing()) if warehouse.is_kept else None
     if earlier := snapshots.latest_before(utc_hour.strftime(_HOUR_LABEL)):
-        changes = feed.rows(unread_files(listing, snapshots.files_behind(earlier)))
+        changes = receipts.since(feed, snapshots.load_behind(earlier) or 0).rows().drop(FILE)
     else:
         is_older = F.col("__ts_ms") < epoch_of(utc_hour) * 1000
         load_user_changes(warehouse, feed.rows().where(is_older), utc_hour - _ONE_HOUR)
         changes = feed.rows().where(~is_older)
-    return load_user_changes(warehouse, changes, utc_hour, listing).select(
+    return load_user_changes(warehouse, changes, utc_hour, receipts and receipts.load).select(
         "user_id", "mobile", "full_name", "user_role", "kyc_level", "state_name",
         "country_code", "local_update_time", *HOURLY,
     )
+
+
+def user_validity_history(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Merge newly delivered user changes into the stored validity intervals, and return them all.
+
+    A late change splits an interval or joins two. The log's files may expire once they are loaded.
+    """
+    warehouse = Warehouse(spark, source_dir, warehouse_dir)
+    layers.USER_HISTORY.refresh(warehouse)
+    return layers.USER_HISTORY.read(warehouse)
+
+
+def users_as_of(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    instant: datetime = RUN_HOUR,
+) -> DataFrame:
+    """Show who every user was at a past UTC ``instant``: their role, level, place and terminal."""
+    then = layers.USER_HISTORY.as_of(Warehouse(spark, source_dir, warehouse_dir), instant)
+    return then.select("user_id", *layers.USER_ATTRIBUTES)

@@ -4,23 +4,23 @@ Each view takes the days a run needs and turns them into a filter that reaches t
 """
 
 from collections.abc import Callable
-from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.clock import MINUTE, epoch_day, local_day
 from tallyhouse.functions.columns import named
 from tallyhouse.functions.days import ALL_DAYS, DayRange
 from tallyhouse.operators.changelog import LOG_ORDER, NOT_DELETED, compact
-from tallyhouse.operators.joins import enrich, stack
+from tallyhouse.operators.joins import enrich
 from tallyhouse.operators.nested import flatten_events, parse_json
 from tallyhouse.operators.ordering import last_per_key
 from tallyhouse.plans.schemas import MESSAGE_FIELDS
-from tallyhouse.plans.views import ReducedView
+from tallyhouse.plans.views import HistoryView, ReducedView
 from tallyhouse.plans.warehouse import Warehouse
-from tallyhouse.sources.snapshots import Arrivals
-from tallyhouse.sources.table import days_in
+from tallyhouse.sources.arrivals import Arrivals, DayChanges, track_days, untracked
+from tallyhouse.sources.feeds import FILE
+from tallyhouse.sources.table import Table
 
 # The accounts used for trying the service out, and the labels of a missing city and country.
 TEST_CITY = 999001
@@ -61,7 +61,7 @@ ORDERS = ReducedView(
     "ride_order_log",
     prepare=lambda log: log.withColumn("dt", epoch_day("create_time")),
     key="id",
-    reduce=lambda versions: compact(versions, ["id"], deletes="keep"),
+    reduce=lambda versions, keys: compact(versions, keys, deletes="keep"),
     created="create_time",
 )
 PAYMENTS = ReducedView(
@@ -69,7 +69,7 @@ PAYMENTS = ReducedView(
     "wallet_records",
     prepare=lambda records: records.withColumn("dt", local_day("create_time")),
     key="order_no",
-    reduce=lambda versions: last_per_key(versions, ["order_no"], ["update_time"]),
+    reduce=lambda versions, keys: last_per_key(versions, keys, ["update_time"]),
     created="create_time",
 )
 # Each user's last known values, stored by the year of registration. Closed accounts keep theirs.
@@ -78,7 +78,21 @@ USERS = ReducedView(
     "user_log",
     prepare=lambda log: log.where(NOT_DELETED).withColumn("dt", F.trunc("register_time", "year")),
     key="user_id",
-    reduce=lambda versions: compact(versions, ["user_id"], deletes="keep"),
+    reduce=lambda versions, keys: compact(versions, keys, deletes="keep"),
+)
+# The attributes by which reports place a user, over all of that user's time.
+USER_ATTRIBUTES = [
+    "user_role", "kyc_level", "state_name", "city_id", "bd_id", "terminal_id", "pos_provider"
+]
+USER_HISTORY = HistoryView(
+    "clean/user_history",
+    "user_log",
+    prepare=lambda log: log.where(NOT_DELETED).selectExpr(
+        "user_id", "update_time AS valid_from", *USER_ATTRIBUTES, "__ts_ms", "__file", "__pos"
+    ),
+    key="user_id",
+    tracked=USER_ATTRIBUTES,
+    order=LOG_ORDER,
 )
 
 
@@ -102,53 +116,48 @@ def users(warehouse: Warehouse) -> DataFrame:
     return USERS.read(warehouse).drop("dt").withColumn("register_dt", local_day("register_time"))
 
 
-def with_user_of_the_day(warehouse: Warehouse, rows: DataFrame, *columns: str) -> DataFrame:
-    """Add ``columns`` of each row's user as they stood at the end of its ``dt``.
+def user_spans(
+    warehouse: Warehouse, days: DayRange, unit: Callable[[str], Column] = local_day
+) -> DataFrame:
+    """The attributes of users around ``days``, as they stood at the end of each day or other unit.
 
-    Rows whose user was not known by then are left out. A user brings one row per day of change.
+    A row holds from the unit ``since`` up to but not including ``until``, or for good if that is
+    null. However often a user changes, they have at most one row per unit.
     """
-    changes = warehouse.source("user_log").where(NOT_DELETED)
-    dated = changes.withColumn("_since", local_day("update_time"))
-    states = last_per_key(dated, ["user_id", "_since"], ["update_time", *LOG_ORDER])
-    until = F.lead("_since").over(Window.partitionBy("user_id").orderBy("_since"))
-    spans = states.select("user_id", *columns, "_since", until.alias("_until"))
-    matched = enrich(rows, spans, ["user_id"], "inner")
-    in_force = matched.where("dt >= _since AND (dt < _until OR _until IS NULL)")
-    return in_force.drop("_since", "_until")
+    bounds = named(since=unit("valid_from"), until=unit("valid_to"))
+    intervals = USER_HISTORY.read(warehouse, days).select("user_id", *USER_ATTRIBUTES, *bounds)
+    return intervals.where("until IS NULL OR since < until")
 
 
-def arrivals_by(warehouse: Warehouse, table: str, day: Column) -> Arrivals:
-    """The deliveries of a raw table in which each row belongs to its own ``day`` alone."""
-    feed = warehouse.feed(table)
-    return Arrivals(feed, lambda files: days_in(feed.rows(files).select(day.alias("dt"))))
+def spans(time: str) -> str:
+    """SQL condition that a row of :func:`user_spans` holds at ``time``."""
+    return f"since <= {time} AND (until IS NULL OR {time} < until)"
 
 
-def with_history(
+def with_user_of_the_day(
     warehouse: Warehouse,
-    name: str,
+    rows: DataFrame,
     days: DayRange,
-    rows_of: Callable[[DayRange], DataFrame],
-    condense: Callable[[DataFrame], DataFrame],
-    arrivals: Arrivals,
+    *columns: str,
+    user: str = "user_id",
+    how: str = "inner",
 ) -> DataFrame:
-    """The rows of ``days``, and of all earlier days the few that ``condense`` keeps.
+    """Add ``columns`` of each row's ``user`` as they stood at the end of its ``dt``, one of ``days``.
 
-    This is for reports that need first events, last events or balances. ``condense`` must accept
-    its own result among its input. A kept warehouse rolls that result forward as the snapshots
-    ``name``, so a run reads only the days since the last one and those that late rows have changed.
+    Unless the join is a left one, rows whose user was not known by then are left out.
     """
-    if not days.first:
-        return rows_of(days)
-    eve = days.first - timedelta(1)
-    if not warehouse.is_kept:
-        return stack(rows_of(days), condense(rows_of(DayRange(last=eve))))
-    history = warehouse.snapshots(name).roll_to(
-        eve,
-        lambda earlier: condense(rows_of(earlier)),
-        lambda previous, delta: condense(stack(previous, delta)),
-        arrivals,
-    )
-    return stack(rows_of(days), history)
+    known = user_spans(warehouse, days).select(F.col("user_id").alias(user), *columns, "since", "until")
+    return enrich(rows, known, [user], how, spans("dt")).drop("since", "until")
+
+
+def arrivals_by(warehouse: Warehouse, table: str, day: Column) -> Arrivals:
+    """The deliveries of a raw table in which each row belongs to its own ``day`` alone."""
+
+    def track(summary: Table) -> DayChanges:
+        feed = warehouse.feed(table)
+        return track_days(summary, feed, feed.listing(), lambda new: new.rows().select(FILE, day))
+
+    return track if warehouse.is_kept else untracked
 
 
 def shop_orders(warehouse: Warehouse, days: DayRange = ALL_DAYS) -> DataFrame:

@@ -41,7 +41,7 @@ def agent_daily_trade(
     key = ["dt", "user_id", "record_type"]
     sums = {"transactions": "count(*)", "amount": "sum(amount)"}
     daily = legs.groupBy(*key).agg(*named(**sums))
-    known = layers.with_user_of_the_day(warehouse, daily, "user_role", "bd_id")
+    known = layers.with_user_of_the_day(warehouse, daily, days, "user_role", "bd_id")
     trade = known.where("user_role = 'agent'").select(*key, "bd_id", *sums)
     return warehouse.publish("summary/agent_trade", trade, days)
 

@@ -1,15 +1,19 @@
 """What wallet accounts hold: the daily balance report, and the close of each week and month."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.clock import WEEK_AND_MONTH, each_period, period_start
-from tallyhouse.functions.columns import named, total
+from tallyhouse.functions.clock import LONGEST_MONTH_DAYS, WEEK_AND_MONTH, each_period, period_start
+from tallyhouse.functions.columns import named, or_unknown, total
 from tallyhouse.functions.days import ALL_DAYS, DayRange
 from tallyhouse.functions.text import hundredths
 from tallyhouse.operators.cubes import ALL, additive_cube
 from tallyhouse.operators.joins import stack
-from tallyhouse.plans import layers
+from tallyhouse.plans import layers, rollups
+from tallyhouse.plans.drivers.money import average_balances
 from tallyhouse.plans.growth.logins import login_days
 from tallyhouse.plans.payments.cards import (
     ACTIVE_TERMINAL_SETS,
@@ -18,6 +22,7 @@ from tallyhouse.plans.payments.cards import (
     terminal_uses,
 )
 from tallyhouse.plans.warehouse import Warehouse
+from tallyhouse.sources.arrivals import Arrivals
 
 REPORTED_ROLES = ("customer", "agent", "merchant")
 REPORTED_TYPES = ("bonus", "cash", "frozen")
@@ -59,7 +64,7 @@ def account_balance_report(
     An account counts under its owner's role of that day, so later changes rewrite no history.
     """
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    owned = layers.with_user_of_the_day(warehouse, account_days(warehouse, days), "user_role")
+    owned = layers.with_user_of_the_day(warehouse, account_days(warehouse, days), days, "user_role")
     accounts = warehouse.publish("clean/account_balances", owned, days)
     sums = accounts.groupBy("dt", "user_role", "account_type").agg(
         *named(accounts="count(*)", balance=total("balance"))
@@ -70,17 +75,42 @@ def account_balance_report(
     return every_day.orderBy(F.desc("dt")).limit(REPORTED_DAYS)
 
 
-def monthly_means(accounts: DataFrame) -> DataFrame:
-    """Each user's ``MEANS`` per month, each over the days on which they had such an account."""
-    balance = F.coalesce("balance", F.lit(0))
-    sums = {
-        name: F.sum(F.when(F.col("account_type").isin(types), balance))
-        for name, types in MEANS.items()
-    }
+def wallet_balance_windows(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    days: DayRange = ALL_DAYS,
+) -> DataFrame:
+    """Smooth what each user holds per account type over 7 and 30 days, the week and the month."""
+    warehouse = Warehouse(spark, source_dir, warehouse_dir)
+    holding = F.struct("user_id", or_unknown("account_type").alias("account_type")).alias("holding")
+    accounts = account_days(warehouse, days.widen(before=LONGEST_MONTH_DAYS - 1))
+    daily = accounts.groupBy(holding, "dt").agg(total("balance").alias("balance"))
+    means = average_balances(daily, "holding").select("holding.*", "*").drop("holding")
+    return warehouse.publish("summary/wallet_balance_windows", means, days)
+
+
+def daily_holdings(accounts: DataFrame) -> DataFrame:
+    """Per user and day, the balance behind each of the ``MEANS``, and 1 if there is one."""
+    balance, figures = F.coalesce("balance", F.lit(0)), {}
+    for name, types in MEANS.items():
+        figures[name] = F.sum(F.when(F.col("account_type").isin(types), balance))
+        figures[f"{name}_days"] = figures[name].isNotNull().cast("bigint")
     held = accounts.where(F.col("account_type").isin(MEANS["mean_balance"]))
+    return held.groupBy("user_id", "dt").agg(*named(**figures))
+
+
+def summed_holdings(holdings: DataFrame) -> DataFrame:
+    """The recent holdings that share a user and a date, added up."""
+    sums = {name: F.sum(name) for name in holdings.drop("user_id", "dt").columns}
+    return holdings.where(rollups.is_recent()).groupBy("user_id", "dt").agg(*named(**sums))
+
+
+def monthly_means(holdings: DataFrame) -> DataFrame:
+    """Each user's ``MEANS`` per month, each over the days on which they had such an account."""
     month = named(grain="'month'", period_start=period_start("dt", "month"))
-    daily = held.groupBy("user_id", "dt").agg(*named(**sums))
-    return daily.groupBy("user_id", *month).agg(*(F.avg(name).alias(name) for name in MEANS))
+    means = {name: f"try_divide(sum({name}), sum({name}_days))" for name in MEANS}
+    return holdings.groupBy("user_id", *month).agg(*named(**means))
 
 
 def period_metrics(
@@ -108,19 +138,47 @@ def period_metrics(
     return metrics.select(*PERIOD, "metric", *dimensions, "metric_value")
 
 
+def _recent_once(rows: DataFrame) -> DataFrame:
+    return rows.where(rollups.is_recent()).distinct()
+
+
 def wallet_period_close(
     spark: SparkSession,
     source_dir: str,
     warehouse_dir: str | None = None,
     days: DayRange = ALL_DAYS,
 ) -> DataFrame:
-    """Close the calendar weeks and months of ``days``: login users, mean balances and terminals."""
-    warehouse, periods = Warehouse(spark, source_dir, warehouse_dir), days.whole_periods()
-    means = monthly_means(account_days(warehouse, periods))
+    """Close the calendar weeks and months of ``days``: login users, mean balances and terminals.
+
+    What their earlier days add is rolled forward, so a night's run reads only its own day.
+    """
+    warehouse = Warehouse(spark, source_dir, warehouse_dir)
+
+    def so_far(
+        name: str,
+        rows_of: Callable[[DayRange], DataFrame],
+        arrivals: Arrivals,
+        condense: Callable[[DataFrame], DataFrame] = _recent_once,
+    ) -> DataFrame:
+        rows = rollups.periods_of(warehouse, f"summary/{name}", days, rows_of, condense, arrivals)
+        return rows.where(days.whole_periods().has_date())
+
+    def card_payments(created: DayRange) -> DataFrame:
+        return layers.transactions(warehouse, created).where("record_type = 'pos'").select(
+            "dt", "record_type", "originator_type", "originator_id", "provider", "order_status",
+            "terminal_id",
+        )
+
+    holdings = so_far(
+        "period_holdings",
+        lambda dumped: daily_holdings(account_days(warehouse, dumped)),
+        layers.arrivals_by(warehouse, "account_balances", F.col("dt")),
+        summed_holdings,
+    )
     metrics = period_metrics(
-        login_days(warehouse, periods),
-        warehouse.publish_periods("summary/mean_balances", means, days, ["month"]),
-        layers.transactions(warehouse, periods),
+        so_far("period_logins", partial(login_days, warehouse), layers.upload_arrivals(warehouse)),
+        warehouse.publish_periods("summary/mean_balances", monthly_means(holdings), days, ["month"]),
+        so_far("period_card_payments", card_payments, layers.PAYMENTS.arrivals(warehouse)),
         layers.users(warehouse),
     )
     stored = warehouse.publish_periods("report/wallet_periods", metrics, days, WEEK_AND_MONTH)

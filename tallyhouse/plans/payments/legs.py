@@ -11,7 +11,7 @@ from tallyhouse.functions.days import ALL_DAYS, DayRange
 from tallyhouse.operators.joins import stack
 from tallyhouse.operators.merging import first_sightings
 from tallyhouse.operators.ordering import last_per_key
-from tallyhouse.plans import layers
+from tallyhouse.plans import layers, rollups
 from tallyhouse.plans.settings import last_day_of
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.sources.table import on_days
@@ -31,6 +31,7 @@ REPURCHASE_WINDOWS = {
     "users_15": (1, 15),
     "users_30": (1, 30),
 }
+REPURCHASE_HORIZON = max(last for _, last in REPURCHASE_WINDOWS.values())
 
 
 def user_legs(payments: DataFrame, affiliate_counts: str = TWO_SIDED) -> DataFrame:
@@ -79,16 +80,21 @@ def first_transaction_snapshot(
     return record_first_legs(warehouse, stored, days)
 
 
-def repurchases(legs: DataFrame) -> DataFrame:
+def leg_outcomes(legs: DataFrame) -> DataFrame:
+    """Whether each leg succeeded, and what it says about its user should it be their ``first``."""
+    first = f"struct(create_time, order_no, dt, scenario, amount >= {LARGE_FIRST_AMOUNT} AS large)"
+    labelled = legs.withColumn("scenario", or_unknown("scenario"))
+    return labelled.select("user_id", "dt", "scenario", *named(first=first, has_success="is_success"))
+
+
+def daily_outcomes(outcomes: DataFrame) -> DataFrame:
+    """The outcomes that share a user, a date and a scenario, merged."""
+    merged = named(first="min(first)", has_success="bool_or(has_success)")
+    return outcomes.groupBy("user_id", "dt", "scenario").agg(*merged)
+
+
+def repurchases(daily: DataFrame) -> DataFrame:
     """Users who paid again within each window, by their first payment and the later scenario."""
-    is_large = f"amount >= {LARGE_FIRST_AMOUNT}"
-    first_leg = f"min(struct(create_time, order_no, dt, scenario, {is_large} AS large))"
-    daily = (
-        legs.withColumn("scenario", or_unknown("scenario"))
-        .groupBy("user_id", "dt", "scenario")
-        .agg(*named(first=first_leg, has_success="bool_or(is_success)"))
-    )
-    horizon = max(last for _, last in REPURCHASE_WINDOWS.values())
     cohort = {
         "first_dt": "first.dt",
         "first_scenario": "first.scenario",
@@ -101,7 +107,7 @@ def repurchases(legs: DataFrame) -> DataFrame:
     return (
         daily.withColumn("first", F.min("first").over(Window.partitionBy("user_id")))
         .withColumn("gap", F.datediff("dt", "first.dt"))
-        .where(f"has_success AND gap <= {horizon}")
+        .where(f"has_success AND gap <= {REPURCHASE_HORIZON}")
         .groupBy("user_id", *named(**cohort), "scenario")
         .agg(*named(**in_window))
         .groupBy(*cohort, "scenario")
@@ -110,12 +116,27 @@ def repurchases(legs: DataFrame) -> DataFrame:
 
 
 def first_transaction_repurchase(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    days: DayRange = ALL_DAYS,
 ) -> DataFrame:
-    """Show which kinds of first payment turn a new user into a regular one."""
+    """Show which kinds of first payment turn a new user into a regular one.
+
+    The cohorts that are still followed on any of ``days`` are replaced.
+    """
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    report = repurchases(user_legs(layers.transactions(warehouse)))
-    return warehouse.publish_whole("report/repurchases", report)
+    outcomes = rollups.with_history(
+        warehouse,
+        "summary/payment_outcomes",
+        days.widen(after=REPURCHASE_HORIZON),
+        lambda created: leg_outcomes(user_legs(layers.transactions(warehouse, created))),
+        daily_outcomes,
+        layers.PAYMENTS.arrivals(warehouse),
+        rollups.recent_days(REPURCHASE_HORIZON),
+    )
+    report, cohorts = repurchases(daily_outcomes(outcomes)), days.widen(before=REPURCHASE_HORIZON)
+    return warehouse.publish("report/repurchases", report, cohorts, ["first_dt"])
 
 
 def last_payments(legs: DataFrame) -> DataFrame:

@@ -1,53 +1,37 @@
-WITH sales AS (
-    SELECT *, date_trunc(grain, dt)::DATE AS period_start,
+WITH chains AS {{merchant_chains}}, payments AS (
+    SELECT dt, affiliate_id AS merchant_id, order_status, amount,
            if(order_status = 'SUCCESS', originator_id, NULL) AS buyer,
-           min(dt) FILTER (order_status = 'SUCCESS')
-               OVER (PARTITION BY affiliate_id, originator_id) AS first_dt
-    FROM (SELECT *, unnest(['day', 'week', 'month']) AS grain FROM {{current_transactions}})
+           row_number() OVER (PARTITION BY buyer ORDER BY create_time, order_no) AS nth
+    FROM {{current_transactions}}
     WHERE affiliate_type = 'MERCHANT' AND affiliate_id IS NOT NULL
-), trade AS (
-    SELECT grain, period_start, affiliate_id AS merchant_id, full_name AS merchant_name,
-           coalesce(u.city_id, -999) AS city_id, bd_id,
-           greatest(max(dt), (SELECT min(dt) FROM staff_snapshots)) AS tree_dt,
-           count(*) AS attempts,
-           count(*) FILTER (order_status = 'SUCCESS') AS payments,
+), events AS (
+    FROM payments
+    UNION ALL BY NAME
+    SELECT (create_time + INTERVAL 1 HOUR)::DATE AS dt, merchant_id, amount AS issued, used_amount
+    FROM merchant_bonuses WHERE merchant_id IS NOT NULL
+    UNION ALL BY NAME
+    SELECT dt, merchant_id FROM chains WHERE user_role = 'merchant' AND dt IN {{reporting_days}}
+), days AS (
+    SELECT dt, merchant_id, count(order_status) AS created,
            count(*) FILTER (order_status = 'FAIL') AS failed,
            count(*) FILTER (order_status = 'PENDING') AS pending,
-           count(*) FILTER (order_status = 'REVERSED') AS reversed,
-           coalesce(sum(s.amount) FILTER (order_status = 'SUCCESS'), 0)::BIGINT AS amount,
-           coalesce(sum(fee_amount) FILTER (order_status = 'SUCCESS'), 0)::BIGINT AS fees,
+           count(*) FILTER (order_status = 'SUCCESS') AS paid,
+           coalesce(sum(amount) FILTER (order_status = 'SUCCESS'), 0) AS gmv,
            count(DISTINCT buyer) AS buyers,
-           count(DISTINCT buyer) FILTER (date_trunc(grain, first_dt) = period_start) AS new_buyers
-    FROM sales s LEFT JOIN {{current_users}} u ON user_id = affiliate_id
-    GROUP BY grain, period_start, affiliate_id, full_name, u.city_id, bd_id
-), leaders AS (
-    SELECT dt AS tree_dt, staff_id AS bd_id, map(list(member_level), list(nearest)) AS at_level
-    FROM (SELECT dt, staff_id, member_level, arg_min(member_id, distance) AS nearest
-          FROM {{staff_chains}} GROUP BY ALL)
-    GROUP BY dt, staff_id
-), bonuses AS (
-    SELECT grain, date_trunc(grain, create_time + INTERVAL 1 HOUR)::DATE AS period_start,
-           merchant_id, sum(amount) AS issued, sum(used_amount) AS used
-    FROM (SELECT *, unnest(['day', 'week', 'month']) AS grain FROM merchant_bonuses)
-    GROUP BY ALL
-), shares AS (
-    SELECT *, coalesce(
-        amount / nullif(sum(amount) OVER (PARTITION BY grain, period_start, city_id), 0), 0
-    ) AS city_share
-    FROM trade
+           count(DISTINCT buyer) FILTER (nth = 1) AS new_buyers,
+           count(DISTINCT buyer) FILTER (nth > 1) AS returning_buyers,
+           coalesce(sum(issued), 0) AS bonus_issued, coalesce(sum(used_amount), 0) AS bonus_used
+    FROM events GROUP BY ALL
 )
-SELECT grain, period_start, merchant_id, merchant_name,
-       coalesce(c.country_code, 'nal') AS country_code, city_id, bd_id,
-       at_level[1] AS level_1_id, at_level[2] AS level_2_id, at_level[3] AS level_3_id,
-       at_level[4] AS level_4_id, at_level[5] AS level_5_id, at_level[6] AS level_6_id,
-       attempts, payments, failed, pending, reversed, amount, fees, buyers, new_buyers,
-       buyers - new_buyers AS returning_buyers,
-       payments / attempts AS success_rate,
-       coalesce(amount / nullif(payments, 0), 0) AS amount_per_payment,
-       coalesce(amount / nullif(buyers, 0), 0) AS amount_per_buyer,
-       city_share,
-       coalesce(issued, 0)::BIGINT AS bonus_issued, coalesce(used, 0)::BIGINT AS bonus_used
-FROM shares
-LEFT JOIN leaders USING (tree_dt, bd_id)
-LEFT JOIN bonuses USING (grain, period_start, merchant_id)
+SELECT grain, date_trunc(grain, dt)::DATE AS period_start, merchant_id, city_id,
+       level_1_id, level_2_id, level_3_id, level_4_id, level_5_id, level_6_id,
+       coalesce(c.country_code, 'nal') AS country_code,
+       sum(created)::BIGINT AS created, sum(failed)::BIGINT AS failed,
+       sum(pending)::BIGINT AS pending, sum(paid)::BIGINT AS paid, sum(gmv)::BIGINT AS gmv,
+       sum(buyers)::BIGINT AS buyers, sum(new_buyers)::BIGINT AS new_buyers,
+       sum(returning_buyers)::BIGINT AS returning_buyers,
+       sum(bonus_issued)::BIGINT AS bonus_issued, sum(bonus_used)::BIGINT AS bonus_used
+FROM (SELECT *, unnest(['day', 'week', 'month']) AS grain FROM days)
+JOIN chains USING (dt, merchant_id)
 LEFT JOIN cities c USING (city_id)
+GROUP BY ALL

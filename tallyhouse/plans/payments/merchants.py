@@ -1,111 +1,103 @@
-"""Merchant scorecards, by which the sales staff's targets are set and checked."""
+"""Merchants under their sales chains: the scorecards of the sales staff, and the buyers reached."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.clock import GRAINS, each_period, local_day
-from tallyhouse.functions.columns import named, ratio, total
+from tallyhouse.functions.columns import labels_where, named, total
 from tallyhouse.functions.days import ALL_DAYS, DayRange
+from tallyhouse.operators.bitmaps import SPARSE, counts_to_date, id_bitmaps, united
 from tallyhouse.operators.hierarchy import level_columns
-from tallyhouse.operators.joins import enrich
-from tallyhouse.plans import layers
+from tallyhouse.operators.joins import enrich, stitch
+from tallyhouse.operators.ordering import first_per_key
+from tallyhouse.plans import layers, rollups
 from tallyhouse.plans.payments.sales_force import JOB_LEVELS, staff_chains, tree_day
+from tallyhouse.plans.settings import REPORTING_DAYS, RUN_DAY, UP_TO_RUN_DAY
 from tallyhouse.plans.warehouse import Warehouse
+from tallyhouse.sources.arrivals import Arrivals
 from tallyhouse.sources.filesystem import staged
 
-PERIOD = ["grain", "period_start"]
+LEVELS = [f"level_{level}_id" for level in range(1, JOB_LEVELS + 1)]
+CHAIN = ["city_id", *LEVELS]
+MERCHANT_DAY = ["merchant_id", "dt"]
 
 PAYMENT_SUMS = {
-    "attempts": "count(*)",
-    "payments": "count_if(is_success)",
+    "created": "count(*)",
     "failed": "count_if(order_status = 'FAIL')",
     "pending": "count_if(order_status = 'PENDING')",
-    "reversed": "count_if(order_status = 'REVERSED')",
-    "amount": "sum(if(is_success, amount, 0))",
-    "fees": "sum(if(is_success, coalesce(fee_amount, 0), 0))",
-}
-BUYER_COUNTS = {
-    "buyers": "count_if(has_bought)",
-    "new_buyers": "count_if(has_bought AND first_dt >= period_start)",
-    "returning_buyers": "count_if(has_bought AND first_dt < period_start)",
+    "paid": "count_if(is_success)",
+    "gmv": "sum(if(is_success, amount, 0))",
 }
+SCORES = [*PAYMENT_SUMS, "buyers", "new_buyers", "returning_buyers", "bonus_issued", "bonus_used"]
 
+RETENTION_LAGS = {f"retained_{lag}d": lag for lag in (1, 7, 15, 30)}
+BUSY_ABOVE_PAYMENTS = 5
 
-def buyer_days(transactions: DataFrame) -> DataFrame:
-    """The payments to merchants, summed per merchant, buyer and day."""
-    return (
-        transactions.where("affiliate_type = 'MERCHANT' AND affiliate_id IS NOT NULL")
-        .groupBy(*named(merchant_id="affiliate_id", buyer_id="originator_id"), "dt")
-        .agg(*named(**PAYMENT_SUMS))
-    )
-
-
-def first_sales(daily: DataFrame) -> DataFrame:
-    """The day of each buyer's first successful payment to each merchant."""
-    pairs = daily.where("payments > 0").groupBy("merchant_id", "buyer_id")
-    return pairs.agg(*named(dt="min(dt)", payments="min_by(payments, dt)"))
 
+def merchant_payments(warehouse: Warehouse, days: DayRange) -> DataFrame:
+    """The payments to merchants that were created on ``days``, of any status."""
+    payments = layers.transactions(warehouse, days)
+    to_merchants = payments.where("affiliate_type = 'MERCHANT' AND affiliate_id IS NOT NULL")
+    return to_merchants.withColumnsRenamed({"affiliate_id": "merchant_id", "originator_id": "buyer_id"})
 
-def merchant_trade(daily: DataFrame) -> DataFrame:
-    """Payments received and buyers per merchant and period.
 
-    A buyer is new in the period of their first successful payment to that merchant, and returning
-    afterwards. Until the last step the work is keyed by merchant and buyer, which spreads a
-    merchant who takes much of all payments.
-    """
-    pair = ["merchant_id", "buyer_id"]
-    first_dt = F.min(F.expr("if(payments > 0, dt, NULL)")).over(Window.partitionBy(*pair))
-    carried = named(**{name: total(name) for name in PAYMENT_SUMS}, last_dt="max(last_dt)")
-    return (
-        daily.withColumn("first_dt", first_dt)
-        .select("*", F.col("dt").alias("last_dt"), each_period("dt"))
-        .groupBy(*pair, "first_dt", *PERIOD)
-        .agg(*carried, *named(has_bought="buyer_id IS NOT NULL AND sum(payments) > 0"))
-        .groupBy(*PERIOD, "merchant_id")
-        .agg(*carried, *named(**BUYER_COUNTS))
-    )
+def drawn_bonuses(warehouse: Warehouse, days: DayRange) -> DataFrame:
+    """The bonuses that buyers drew on ``days``."""
+    drawn = warehouse.source("merchant_bonuses").where(days.has_timestamp("create_time"))
+    return drawn.withColumnRenamed("user_id", "buyer_id").withColumn("dt", local_day("create_time"))
 
 
-def with_sales_chain(trade: DataFrame, users: DataFrame, staff_snapshots: DataFrame) -> DataFrame:
-    """Add each merchant's name and city, and the staff above them on their period's last sale."""
-    merchants = users.select(
-        *named(merchant_id="user_id", merchant_name="full_name"), "city_id", "bd_id"
-    )
-    leaders = staff_chains(staff_snapshots).select(
+def with_sales_chain(warehouse: Warehouse, rows: DataFrame, days: DayRange) -> DataFrame:
+    """Add the ``CHAIN`` of each row's merchant on its ``dt``; 0 stands for nobody at a level."""
+    staff = warehouse.source("staff_snapshots")
+    leaders = staff_chains(staff.where(days.and_after().has_date())).select(
         *named(tree_dt="dt", bd_id="staff_id"), *level_columns(JOB_LEVELS)
     )
-    managed = (
-        trade.join(merchants, "merchant_id", "left")
-        .fillna({"city_id": layers.UNKNOWN_CITY})
-        .withColumn("tree_dt", tree_day(staff_snapshots, "last_dt"))
+    managed = layers.with_user_of_the_day(
+        warehouse, rows, days, "city_id", "bd_id", user="merchant_id", how="left"
     )
-    return enrich(managed, leaders, ["tree_dt", "bd_id"])
+    led = enrich(managed.withColumn("tree_dt", tree_day(staff, "dt")), leaders, ["tree_dt", "bd_id"])
+    unknown = {"city_id": layers.UNKNOWN_CITY, **dict.fromkeys(LEVELS, 0)}
+    return led.drop("tree_dt", "bd_id").fillna(unknown)
+
 
+def staff_arrivals(warehouse: Warehouse) -> Arrivals:
+    """The deliveries of staff dumps. The earliest dump also stands for all days before it."""
+    is_earliest = F.col("dt") == warehouse.source("staff_snapshots").agg(F.min("dt")).scalar()
+    reach = F.array_compact(F.array("dt", F.when(is_earliest, rollups.LONG_AGO)))
+    return layers.arrivals_by(warehouse, "staff_snapshots", F.explode(reach))
 
-def scorecards(trade: DataFrame, bonuses: DataFrame, cities: DataFrame) -> DataFrame:
-    """Finish the scorecards with rates, and with the bonuses that buyers drew at each merchant."""
-    market, card = [*PERIOD, "city_id"], [*PERIOD, "merchant_id"]
-    city_totals = trade.groupBy(*market).agg(*named(city_amount="sum(amount)"))
-    drawn = (
-        bonuses.select("*", each_period(local_day("create_time")))
-        .groupBy(*card)
-        .agg(*named(issued="sum(amount)", used="sum(used_amount)"))
+
+def buyer_days(payments: DataFrame) -> DataFrame:
+    """Payments summed per merchant, day and buyer, which spreads a merchant who takes most."""
+    first_paid = "min(struct(create_time, order_no)) FILTER (WHERE is_success)"
+    return payments.groupBy(*MERCHANT_DAY, "buyer_id").agg(*named(**PAYMENT_SUMS, first=first_paid))
+
+
+def first_sales(daily: DataFrame) -> DataFrame:
+    """Each buyer's row with their first successful payment to any merchant."""
+    return first_per_key(daily.where("paid > 0 AND buyer_id IS NOT NULL"), ["buyer_id"], ["first"])
+
+
+def merchant_days(daily: DataFrame, bonuses: DataFrame, roster: DataFrame) -> DataFrame:
+    """The ``SCORES`` of each merchant and day that has payments or bonuses or is on the ``roster``.
+
+    A new buyer who pays the same merchant again on their first day is a returning one too.
+    """
+    sums = {name: total(name) for name in PAYMENT_SUMS}
+    trade = daily.groupBy(*MERCHANT_DAY).agg(
+        *named(**sums, buyers="count_if(paid > 0 AND buyer_id IS NOT NULL)")
     )
-    completed = enrich(enrich(trade, city_totals, market), drawn, card)
-    return layers.with_country(completed, cities).select(
-        *PERIOD, "merchant_id", "merchant_name", "country_code", "city_id", "bd_id",
-        *(f"level_{level}_id" for level in range(1, JOB_LEVELS + 1)),
-        *PAYMENT_SUMS,
-        *BUYER_COUNTS,
-        *named(
-            success_rate=ratio("payments", "attempts"),
-            amount_per_payment=ratio("amount", "payments"),
-            amount_per_buyer=ratio("amount", "buyers"),
-            city_share=ratio("amount", "city_amount"),
-            bonus_issued="coalesce(issued, 0)",
-            bonus_used="coalesce(used, 0)",
-        ),
+    newcomers = first_sales(daily).groupBy(*MERCHANT_DAY).agg(
+        *named(new_buyers="count(*)", paid_once="count_if(paid = 1)")
     )
+    drawn = bonuses.dropna(subset="merchant_id").groupBy(*MERCHANT_DAY).agg(
+        *named(bonus_issued="sum(amount)", bonus_used="sum(used_amount)")
+    )
+    scores = stitch(MERCHANT_DAY, trade, newcomers, drawn, roster)
+    return scores.withColumn("returning_buyers", F.expr("buyers - paid_once")).drop("paid_once")
 
 
 def merchant_target_report(
@@ -113,28 +105,107 @@ def merchant_target_report(
     source_dir: str,
     warehouse_dir: str | None = None,
     days: DayRange = ALL_DAYS,
+    run_day: date = RUN_DAY,
 ) -> DataFrame:
-    """Build each merchant's daily, weekly and monthly scorecard, and export them for serving."""
-    warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    periods = days.whole_periods()
-    daily = layers.with_history(
+    """Build each merchant's daily, weekly and monthly scorecard, and export them for serving.
+
+    A day counts under the city and sales chain that the merchant had then, and longer periods add up
+    their days. Merchants without trade are listed up to ``run_day``, or the last of ``days`` if later.
+    """
+    warehouse, periods = Warehouse(spark, source_dir, warehouse_dir), days.whole_periods()
+    history = rollups.with_history(
         warehouse,
         "summary/first_merchant_sales",
         periods,
-        lambda created: buyer_days(layers.transactions(warehouse, created)),
+        lambda created: buyer_days(merchant_payments(warehouse, created)),
         first_sales,
         layers.PAYMENTS.arrivals(warehouse),
     )
-    managed = with_sales_chain(
-        merchant_trade(daily).where(periods.has_date("period_start")),
-        layers.users(warehouse),
-        warehouse.source("staff_snapshots"),
-    )
-    bonuses = warehouse.source("merchant_bonuses").where(periods.has_timestamp("create_time"))
-    with staged(managed) as merchants:
-        cards = scorecards(merchants, bonuses, warehouse.source("cities"))
+    listed = DayRange(REPORTING_DAYS.first, max(run_day, days.last or run_day))
+    in_business = F.explode(listed.clip("since", "date_sub(until, 1)"))
+    merchants = layers.user_spans(warehouse, periods).where("user_role = 'merchant'")
+    roster = merchants.select(*named(merchant_id="user_id", dt=in_business))
+    with staged(history) as daily:
+        scores = merchant_days(daily, drawn_bonuses(warehouse, periods), roster)
+        placed = with_sales_chain(warehouse, scores.where(periods.has_date()), periods)
+        cards = (
+            layers.with_country(placed, warehouse.source("cities"))
+            .select("*", each_period("dt"))
+            .groupBy("grain", "period_start", "merchant_id", *CHAIN, "country_code")
+            .agg(*named(**{name: total(name) for name in SCORES}))
+        )
         stored = warehouse.publish_periods("report/merchant_scorecards", cards, days)
     for grain in GRAINS:
         of_grain = stored.where(F.col("grain") == grain).withColumnRenamed("period_start", "dt")
         warehouse.export(f"merchant_scorecards_{grain}", of_grain, days.period_starts(grain))
     return stored
+
+
+def trading_parties(sales: DataFrame) -> DataFrame:
+    """Per merchant and day, each ``party`` of the ``kind`` buyer, merchant or busy merchant."""
+    either = F.posexplode(F.array("buyer_id", "merchant_id")).alias("is_merchant", "party")
+    kinds = labels_where(
+        {
+            "buyer": "is_merchant = 0",
+            "merchant": "is_merchant = 1",
+            "busy": f"is_merchant = 1 AND count > {BUSY_ABOVE_PAYMENTS}",
+        }
+    )
+    parties = sales.select(*MERCHANT_DAY, either).groupBy(*MERCHANT_DAY, "is_merchant", "party")
+    return parties.count().select(*MERCHANT_DAY, "party", F.explode(kinds).alias("kind"))
+
+
+def chain_reach(bitmaps: DataFrame, days: DayRange) -> DataFrame:
+    """Each sales chain's distinct buyers and merchants on each of ``days`` since its first sale."""
+    grains = {"today": "day", "this_week": "week", "this_month": "month", "ever": None}
+    figures = {
+        "buyers": ("buyer", "today"),
+        "buyers_week": ("buyer", "this_week"),
+        "buyers_month": ("buyer", "this_month"),
+        "buyers_ever": ("buyer", "ever"),
+        **{name: ("buyer", name) for name in RETENTION_LAGS},
+        "merchants": ("merchant", "today"),
+        "busy_merchants": ("busy", "today"),
+        "merchants_ever": ("merchant", "ever"),
+    }
+    picked = {name: total(count, F.col("kind") == kind) for name, (kind, count) in figures.items()}
+    counts = counts_to_date(bitmaps, [*CHAIN, "kind"], grains, RETENTION_LAGS, days)
+    return counts.groupBy("dt", *CHAIN).agg(*named(**picked))
+
+
+def sales_chain_buyer_reach(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    days: DayRange = UP_TO_RUN_DAY,
+) -> DataFrame:
+    """Keep each sales chain's exact numbers of distinct buyers and merchants current.
+
+    Each day's parties are stored as bitmaps, and built again only if payments, merchants or staff of
+    that day have changed. The report merges the last month of them with one rolled set of the rest.
+    """
+    warehouse = Warehouse(spark, source_dir, warehouse_dir)
+    days, one_set = DayRange(days.first, days.last or RUN_DAY), ["dt", *CHAIN, "kind"]
+
+    def sets_of(created: DayRange) -> DataFrame:
+        parties = trading_parties(merchant_payments(warehouse, created).where("is_success"))
+        return id_bitmaps(with_sales_chain(warehouse, parties, created), one_set, "party", SPARSE)
+
+    daily = rollups.daily_summary(
+        warehouse,
+        "summary/chain_parties",
+        sets_of,
+        layers.PAYMENTS.arrivals(warehouse),
+        merchants=layers.USER_HISTORY.arrivals(warehouse),
+        staff=staff_arrivals(warehouse),
+    )
+    bitmaps = rollups.with_history(
+        warehouse,
+        "summary/chain_parties_so_far",
+        days,
+        daily.read,
+        lambda sets: united(sets, one_set),
+        daily.arrivals,
+        rollups.recent_days(max(RETENTION_LAGS.values())),
+    )
+    return warehouse.publish("report/chain_reach", chain_reach(bitmaps, days), days)

@@ -8,7 +8,7 @@ from tallyhouse.functions.columns import decode, named, total
 from tallyhouse.functions.days import ALL_DAYS, DayRange
 from tallyhouse.operators.cubes import ALL, additive_cube
 from tallyhouse.operators.series import so_far
-from tallyhouse.plans import layers
+from tallyhouse.plans import layers, rollups
 from tallyhouse.plans.warehouse import Warehouse
 
 # Savings entry type codes, and the local hour at which the fund closes its day.
@@ -57,7 +57,7 @@ def savings_ledger_report(
 ) -> DataFrame:
     """Report the savings fund's flows and balance for business days that end at 19:00."""
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    history = layers.with_history(
+    history = rollups.with_history(
         warehouse,
         "summary/savings_carried",
         # A business day opens on the evening before.

@@ -5,20 +5,35 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.clock import local_day
+from tallyhouse.functions.clock import LONGEST_MONTH_DAYS, local_day, period_start
 from tallyhouse.functions.columns import named, or_unknown, ratio
 from tallyhouse.functions.days import DayRange
 from tallyhouse.operators.activity import daily_sketches, rolling_estimates, window_totals
+from tallyhouse.operators.bitmaps import id_bitmaps, window_counts
 from tallyhouse.operators.cubes import ALL, ALL_IDS, additive_cube, cube
-from tallyhouse.plans import layers
+from tallyhouse.plans import layers, rollups
 from tallyhouse.plans.payments.legs import user_legs
 from tallyhouse.plans.settings import ACTIVITY_WINDOWS, RUN_DAY, UP_TO_RUN_DAY, last_day_of
 from tallyhouse.plans.warehouse import Warehouse
 
 UNVERIFIED = -1
 
+_FIRST_AND_LAST = {"first_dt": "min(first_dt)", "last_dt": "max(last_dt)"}
 
-def portraits(users: DataFrame, legs: DataFrame, run_day: date) -> DataFrame:
+
+def leg_usage(legs: DataFrame) -> DataFrame:
+    """What each leg adds to its user's profile."""
+    success = named(payments="bigint(is_success)", amount="if(is_success, amount, 0)")
+    return legs.select("user_id", "dt", *named(first_dt="dt", last_dt="dt"), *success)
+
+
+def summed_usage(usage: DataFrame) -> DataFrame:
+    """The usage that shares a user and a date, merged."""
+    sums = named(payments="sum(payments)", amount="sum(amount)")
+    return usage.groupBy("user_id", "dt").agg(*named(**_FIRST_AND_LAST), *sums)
+
+
+def portraits(users: DataFrame, usage: DataFrame, run_day: date) -> DataFrame:
     """Each user's pace of adoption, and successful payments in five windows up to ``run_day``."""
     windows = {
         "day": DayRange.ending(run_day),
@@ -27,8 +42,8 @@ def portraits(users: DataFrame, legs: DataFrame, run_day: date) -> DataFrame:
         "7d": DayRange.ending(run_day, 7),
         "30d": DayRange.ending(run_day, 30),
     }
-    totals = window_totals(windows, "amount", where="is_success")
-    usage = legs.groupBy("user_id").agg(*named(first_dt="min(dt)", last_dt="max(dt)", **totals))
+    totals = window_totals(windows, "amount", "payments")
+    usage = usage.groupBy("user_id").agg(*named(**_FIRST_AND_LAST, **totals))
     pace = named(
         days_to_first="datediff(first_dt, register_dt)",
         days_first_to_last="datediff(last_dt, first_dt)",
@@ -46,8 +61,16 @@ def wallet_user_portrait(
 ) -> DataFrame:
     """Build the payment profile of every customer and agent."""
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    legs = user_legs(layers.transactions(warehouse, DayRange(last=run_day)))
-    profiles = portraits(layers.users(warehouse), legs, run_day)
+    usage = rollups.rolled(
+        warehouse,
+        "summary/wallet_usage",
+        run_day,
+        lambda days: leg_usage(user_legs(layers.transactions(warehouse, days))),
+        summed_usage,
+        layers.PAYMENTS.arrivals(warehouse),
+        rollups.recent_days(LONGEST_MONTH_DAYS),
+    )
+    profiles = portraits(layers.users(warehouse), usage, run_day)
     return warehouse.publish_as_of("summary/wallet_portraits", profiles, run_day)
 
 
@@ -100,6 +123,42 @@ def active_users_approximate(
     return estimates.where(days.has_date())
 
 
+def payer_bitmaps(transactions: DataFrame) -> DataFrame:
+    """The set of originators of each day, per record type and over all types."""
+    with_total = transactions.withColumn("record_type", F.explode(F.array("record_type", F.lit(ALL))))
+    return id_bitmaps(with_total, ["dt", "record_type"], "originator_id")
+
+
+def active_users_exact(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    days: DayRange = UP_TO_RUN_DAY,
+) -> DataFrame:
+    """Count exactly who paid on each day, in its last 7 and 30, and in its week and month so far.
+
+    Each day's payers are stored once, as bitmaps. All counts merge those, so a night's run reads the
+    payments of only the days that have changed.
+    """
+    warehouse = Warehouse(spark, source_dir, warehouse_dir)
+    daily = rollups.daily_summary(
+        warehouse,
+        "summary/payer_bitmaps",
+        lambda created: payer_bitmaps(layers.transactions(warehouse, created)),
+        layers.PAYMENTS.arrivals(warehouse),
+    )
+    last_days = {
+        "day": F.col("dt"),
+        "7d": F.date_add("dt", 6),
+        "30d": F.date_add("dt", 29),
+        "week": F.date_add(period_start("dt", "week"), 6),
+        "month": F.last_day("dt"),
+    }
+    bitmaps = daily.read(days.widen(before=LONGEST_MONTH_DAYS - 1))
+    counts = window_counts(bitmaps, ["record_type"], last_days, days, "active_users")
+    return warehouse.publish("report/active_users", counts, days)
+
+
 def registrations(users: DataFrame, legs: DataFrame, run_day: date) -> DataFrame:
     """Registered users, and how many of them have ever paid, for all combinations of attributes."""
     first_payments = legs.where("is_success").groupBy("user_id").agg(*named(first_dt="min(dt)"))

@@ -10,9 +10,10 @@ from tallyhouse.functions.columns import named
 from tallyhouse.functions.days import DayRange
 from tallyhouse.operators.quality import day_verdicts
 from tallyhouse.plans.warehouse import Warehouse
-from tallyhouse.sources.filesystem import materialise, staged
+from tallyhouse.sources.filesystem import materialise
 from tallyhouse.sources.housekeeping import folder_sizes
-from tallyhouse.sources.table import Table, dated, days_in
+from tallyhouse.sources.manifest import ManifestTable
+from tallyhouse.sources.table import Table, dated, days_in, on_days
 
 STORAGE_FOLDERS = "business_line string, layer string, dt date"
 
@@ -22,17 +23,18 @@ def publish_passing_days(
 ) -> DataFrame:
     """Replace each of ``days`` in ``target`` only if its new rows pass; return the verdicts.
 
-    The rows are staged apart from the target and checked there. A day that is ``empty`` or has
-    ``duplicates`` of ``key`` keeps its older version and blocks no other. The ``published`` days
-    are marked ready last. Each verdict also says what a reader of the target now finds.
+    ``target`` is read through its manifest. The rows are written once, beside the days in use, and
+    checked there. A day that is ``empty`` or has ``duplicates`` of ``key`` keeps its older version
+    and blocks no other. The ``published`` days appear and are marked ready in one last step. Each
+    verdict also says what a reader of the target now finds.
     """
-    with staged(rows.where(days.has_date())) as candidate:
-        verdicts = materialise(day_verdicts(candidate, key, days))
-        passed = days_in(verdicts.where("verdict = 'ok'"))
-        target.overwrite(candidate.where(dated(passed)))
-    target.mark_days_ready(passed)
+    older = ManifestTable.open(target)
+    draft = older.draft(rows.where(days.has_date()))
+    verdicts = materialise(day_verdicts(draft.read(rows.schema), key, days))
+    passed = days_in(verdicts.where("verdict = 'ok'"))
+    published = older.commit(draft, on_days(passed), ready=draft.partitions(on_days(passed)))
 
-    readable = target.read_days(rows.schema, days).groupBy("dt").count()
+    readable = published.read(rows.schema, on_days(days)).groupBy("dt").count()
     return verdicts.join(readable, "dt", "left").select(
         "dt",
         *named(
@@ -40,7 +42,7 @@ def publish_passing_days(
             duplicate_keys="duplicate_keys",
             verdict="if(verdict = 'ok', 'published', verdict)",
             readable_rows="coalesce(count, 0)",
-            ready=dated(target.ready_days()),
+            ready=dated(published.ready_days()),
         ),
     )
 

@@ -10,7 +10,7 @@ from tallyhouse.functions.days import ALL_DAYS, DayRange
 from tallyhouse.operators.cubes import ALL_IDS, distinct_cube
 from tallyhouse.operators.merging import accumulate
 from tallyhouse.operators.ordering import first_per_key
-from tallyhouse.plans import layers
+from tallyhouse.plans import layers, rollups
 from tallyhouse.plans.settings import last_day_of
 from tallyhouse.plans.warehouse import Warehouse
 
@@ -37,7 +37,7 @@ _LIFETIME_MERGE = {
 
 def orders_with_first_finishes(warehouse: Warehouse, name: str, days: DayRange) -> DataFrame:
     """The orders of ``days``, and each passenger's first finished one before them."""
-    return layers.with_history(
+    return rollups.with_history(
         warehouse,
         name,
         days,

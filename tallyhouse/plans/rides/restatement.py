@@ -14,9 +14,8 @@ from tallyhouse.operators.series import so_far
 from tallyhouse.plans import layers
 from tallyhouse.plans.quality.checks import guard_load
 from tallyhouse.plans.warehouse import Warehouse
-from tallyhouse.sources.feeds import Listing, unread_files
 from tallyhouse.sources.filesystem import staged
-from tallyhouse.sources.keyed import KeyedDays
+from tallyhouse.sources.keyed import merge_by_key
 from tallyhouse.sources.table import dated, on_days
 
 # What one order adds to each figure, and the figure's type.
@@ -96,13 +95,17 @@ def ride_nightly_restatement(
     guard_load(warehouse, "ride_order_log", days)
     orders = warehouse.table("clean/order_states")
     history = warehouse.table("audit/city_ride_history", ["load_dt"])
-    feed, progress = warehouse.feed("ride_order_log"), history.note("progress")
-    listing, done = feed.listing(), progress.read()
-    is_intact = done and orders.holds(done["days"])
-    nights = _nights_due(warehouse, days, listing, done) if is_intact else days.and_before()
-
-    with staged(nightly_states(feed.rows().where(nights.has_timestamp("landed_hour")))) as landed:
-        touched = KeyedDays(orders, "id").merge(landed, reigns)
+    changes = layers.arrivals_by(warehouse, "ride_order_log", local_day("landed_hour"))(history)
+    progress = history.note("progress")
+    if (done := progress.read()) and orders.holds(done["days"]):
+        nights = _nights_due(days, changes.since(done["load"]), done["through"])
+    else:
+        nights = days.and_before()
+        changes.require(nights)
+
+    log = warehouse.source("ride_order_log").where(nights.has_timestamp("landed_hour"))
+    with staged(nightly_states(log)) as landed:
+        touched = merge_by_key(orders, "id", landed, reigns)
     with staged(figure_history(orders.read_days(landed.schema, touched))) as restated:
         onwards = nights.and_after()
         others = history.read_days(restated.schema, onwards, "load_dt").where(~dated(touched))
@@ -111,17 +114,15 @@ def ride_nightly_restatement(
         current = last_per_key(restated, CITY_DAY, ["load_dt"])
         warehouse.table("report/city_ride_figures").overwrite(current, on_days(touched))
     through = nights.last and str(nights.last)
-    progress.write({"files": listing, "through": through, "days": orders.partitions()})
+    progress.write({"load": changes.load, "through": through, "days": orders.partitions()})
     return history.read(restated.schema)
 
 
-def _nights_due(warehouse: Warehouse, days: DayRange, listing: Listing, done: dict) -> DayRange:
+def _nights_due(days: DayRange, delivered: set[date], loaded_through: str | None) -> DayRange:
     """``days``, widened back to the first night with rows that no finished load has taken."""
-    unread = unread_files(listing, done["files"])
-    if unread is None or not days.first:
-        return days.and_before()
-    arrivals = layers.arrivals_by(warehouse, "ride_order_log", local_day("landed_hour"))
-    starts = {days.first, *arrivals.days_touched(unread)}
-    if done["through"]:
-        starts.add(date.fromisoformat(done["through"]) + timedelta(1))
+    if not days.first:
+        return days
+    starts = {days.first, *delivered}
+    if loaded_through:
+        starts.add(date.fromisoformat(loaded_through) + timedelta(1))
     return DayRange(min(starts), days.last)

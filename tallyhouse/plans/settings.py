@@ -1,6 +1,6 @@
 """The dates and windows that jobs assume when a run does not name its own."""
 
-from datetime import date
+from datetime import date, datetime, time
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -11,6 +11,9 @@ from tallyhouse.functions.days import DayRange
 RUN_DAY = date(2025, 1, 15)
 """The day for which as-of reports are made. No job reads the wall clock."""
 
+RUN_HOUR = datetime.combine(RUN_DAY, time(22))
+"""The UTC hour with which the run day ends on the local clock."""
+
 REPORTING_DAYS = DayRange(date(2024, 11, 25), RUN_DAY)
 """The days that gap-free reports and completeness checks must cover."""
 

@@ -1,188 +1,318 @@
 """Stored views: raw tables compacted or parsed once, and kept up by their newly delivered files.
 
-A reader always gets what the raw table says now: the stored rows together with those of any files
-that the view has not taken in. Refreshing a view therefore never changes an answer. It only makes
-answers cheap, since a run for some days then opens no raw file at all.
+A reader always gets the stored rows together with those of any files that the view has not taken
+in. Refreshing a view therefore never changes an answer. It makes answers cheap, since a run for some
+days then opens no raw file at all, and it lets the raw files expire.
+
+Every stored row knows its file, and every receipt the places that its file fed. A replaced file
+thus takes back its own rows and no others. Rows and receipts change in one commit.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Collection
+from collections import defaultdict
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
+from typing import Any, ClassVar, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from tallyhouse.functions.columns import as_column
-from tallyhouse.functions.days import ALL_DAYS, DayRange
+from tallyhouse.functions.clock import local_day
+from tallyhouse.functions.columns import Expression, as_column, one_of
+from tallyhouse.functions.days import ALL_DAYS, DayRange, timestamp_literal
 from tallyhouse.operators.changelog import narrow_to_keys
+from tallyhouse.operators.history import validity_intervals
+from tallyhouse.operators.joins import stack
+from tallyhouse.operators.ordering import last_per_key
 from tallyhouse.plans.warehouse import Warehouse
-from tallyhouse.sources.feeds import Feed, unread_files
-from tallyhouse.sources.keyed import KeyedDays
-from tallyhouse.sources.snapshots import Arrivals
-from tallyhouse.sources.table import Table, days_in, whole_table
-
-# A filed log has at most this many slots, whatever values its rows hold.
+from tallyhouse.sources.arrivals import Arrivals, DayChanges, track_days, untracked
+from tallyhouse.sources.feeds import FILE, Delivery, Feed, HistoryExpired, Receipts
+from tallyhouse.sources.filesystem import staged
+from tallyhouse.sources.keyed import key_ranges, overlapping, widened
+from tallyhouse.sources.manifest import ManifestTable
+from tallyhouse.sources.table import Partition, Scope, Table, as_days, days_in, on_days, whole_table
+
+# A filed log has at most this many slots, whatever values its rows hold, and tiers in each slot.
 SLOTS = 4096
+TIERS = 8
+
+
+class Revision(NamedTuple):
+    """The ``rows`` that a delivery makes of the partitions in ``scope``, and what each file fed."""
+
+    rows: DataFrame
+    scope: Scope
+    fed: DataFrame
+    facts: Mapping[str, Any] = {}
 
 
 @dataclass(frozen=True)
 class StoredView(ABC):
-    """The table ``name``, made by ``prepare`` from the rows of a raw table or other ``source``."""
+    """The table ``name``, made from a raw table or other ``source``.
+
+    ``prepare`` turns raw rows into those of the view, each by itself.
+    """
+
+    partition_by: ClassVar[Sequence[str]]
 
     name: str
     source: str | Feed
     prepare: Callable[[DataFrame], DataFrame]
 
     def refresh(self, warehouse: Warehouse) -> int:
-        """Take in the files delivered since the last refresh, and return their number.
+        """Take in the files delivered or replaced since the last refresh; return their number.
 
-        The receipt is written last, so a refresh that stopped is simply run again.
+        A refresh that stopped has changed nothing and is simply run again. A partition that has
+        been lost is restored from the files that fed it, unless one of them has expired.
         """
-        feed, receipt = self._feed(warehouse), self._receipt(warehouse)
-        listing = feed.listing()
-        unread = unread_files(listing, receipt.get("files"))
-        if unread == set():
-            return 0
-        if unread is None:
-            receipt = {}
-            warehouse.table(self.name).note("receipt").write(receipt)
-        files = unread or listing.keys()
-        stored = self._store(warehouse, self.prepare(feed.rows(files)), files, receipt)
-        warehouse.table(self.name).note("receipt").write({**stored, "files": listing})
-        return len(files)
+        stored, delivery = self._unread(warehouse, self.table(warehouse), whole_table)
+        if delivery:
+            with staged(self._per_file(delivery.rows(self.prepare))) as new:
+                rows, scope, fed, facts = self._revise(stored, new, delivery)
+                receipts = _receipts(stored).add(delivery, fed)
+                stored.commit(stored.draft(rows), scope, load=receipts.load, **facts)
+        return len(delivery)
+
+    def table(self, warehouse: Warehouse) -> ManifestTable:
+        """What is stored now."""
+        return warehouse.manifest_table(self.name, self.partition_by)
+
+    def receipts(self, warehouse: Warehouse) -> DataFrame:
+        """The files that the view has taken in, which may thus expire as far as it is concerned."""
+        return _receipts(self.table(warehouse)).read()
 
     @abstractmethod
     def read(self, warehouse: Warehouse) -> DataFrame:
         """All rows of the view."""
 
     @abstractmethod
-    def _store(
-        self, warehouse: Warehouse, rows: DataFrame, files: Collection[str], receipt: dict
-    ) -> dict:
-        """Add ``rows`` to what ``receipt`` covers, and return what the next receipt must say."""
+    def _revise(self, stored: ManifestTable, new: DataFrame, delivery: Delivery) -> Revision:
+        """What ``stored`` becomes with the ``new`` rows of ``delivery``. Nothing is written."""
+
+    def _per_file(self, rows: DataFrame) -> DataFrame:
+        """``rows`` without those that others of the same file make needless."""
+        return rows
+
+    def _feeding(self, partitions: Sequence[Partition]) -> Column:
+        """Whether a receipt is that of a file from which some of ``partitions`` were made."""
+        places = sorted({partition[self.partition_by[0]] for partition in partitions})
+        return F.arrays_overlap("fed", F.lit(places))
 
     def _feed(self, warehouse: Warehouse) -> Feed:
         return self.source if isinstance(self.source, Feed) else warehouse.feed(self.source)
 
-    def _receipt(self, warehouse: Warehouse) -> dict:
-        return warehouse.has_root and warehouse.table(self.name).note("receipt").read() or {}
+    def _raw(self, warehouse: Warehouse) -> DataFrame:
+        return self.prepare(self._feed(warehouse).rows())
+
+    def _no_rows(self, warehouse: Warehouse) -> DataFrame:
+        return self.prepare(self._feed(warehouse).rows([]))
+
+    def _unread(
+        self, warehouse: Warehouse, stored: ManifestTable, scope: Scope
+    ) -> tuple[ManifestTable, Delivery]:
+        """``stored`` without what it has lost in ``scope``, and the files that it needs to read."""
+        feed, receipts = self._feed(warehouse), _receipts(stored)
+        listing, lost = feed.listing(), stored.lost(scope)
+        if not lost:
+            return stored, receipts.unread(feed, listing)
+        if gone := receipts.expired(listing).where(self._feeding(lost)).first():
+            raise HistoryExpired(f"{self.name} has lost {lost[0]}; restore that or {gone.path}")
+        intact = stored.only(lambda partition: partition not in lost)
+        return intact, receipts.unread(feed, listing, self._feeding(lost))
+
+    def _through_store(
+        self, warehouse: Warehouse, like: DataFrame, scope: Scope, wanted: Expression = "true"
+    ) -> DataFrame:
+        """The partitions in ``scope``, in the columns of ``like``, as a refresh would leave them.
+
+        Of those that it would revise, the ``wanted`` rows are returned instead.
+        """
+        stored, delivery = self._unread(warehouse, self.table(warehouse), scope)
+        if not delivery:
+            return stored.read(like.schema, scope)
+        revision = self._revise(stored, self._per_file(delivery.rows(self.prepare)), delivery)
+        settled = stored.read(like.schema, lambda part: scope(part) and not revision.scope(part))
+        return settled.unionByName(revision.rows.where(wanted).select(*like.columns))
 
-    def _unread(self, warehouse: Warehouse, receipt: dict) -> set[str] | None:
-        return unread_files(self._feed(warehouse).listing(), receipt["files"]) if receipt else None
+    def _is_stored(self, warehouse: Warehouse) -> bool:
+        return warehouse.has_root and "load" in self.table(warehouse).facts
 
 
 @dataclass(frozen=True)
-class ReducedView(StoredView):
+class DatedView(StoredView):
+    """A view whose receipts name days, so that summaries of it can follow its changes."""
+
+    partition_by = ("dt", "kind")
+
+    def arrivals(self, warehouse: Warehouse) -> Arrivals:
+        """Tells a summary which days have changed, also by files that have expired since."""
+
+        def track(summary: Table) -> DayChanges:
+            feed, stored = self._feed(warehouse), self.table(warehouse)
+            listing, receipts = feed.listing(), _receipts(stored)
+
+            def days_of(_: Delivery) -> DataFrame:
+                taken = receipts.read().select(FILE, F.explode(F.col("fed").cast("array<date>")))
+                if unread := receipts.unread(feed, listing):
+                    return taken.union(self._revise(stored, unread.rows(self.prepare), unread).fed)
+                return taken
+
+            return track_days(summary, feed, receipts.with_expired(listing), days_of)
+
+        return track if warehouse.is_kept else untracked
+
+
+@dataclass(frozen=True)
+class ReducedView(DatedView):
     """One row per ``key``, stored under its ``dt``.
 
-    ``reduce`` must give the same row however often and in whatever groups it meets a key's rows.
-    ``created`` names the raw time column behind ``dt``, if there is one.
+    ``reduce`` makes one row for each value of the given columns. It must give the same row however
+    often and in whatever groups it meets a key's rows. ``created`` names the raw time column behind
+    ``dt``, if there is one.
+
+    Where several files hold a key, what each of them says is kept apart from the ``current`` rows.
+    If one is replaced, the key is reduced again from the others, even after they have expired.
     """
 
     key: str
-    reduce: Callable[[DataFrame], DataFrame]
+    reduce: Callable[[DataFrame, Sequence[str]], DataFrame]
     created: str | None = None
 
     def read(self, warehouse: Warehouse, days: DayRange = ALL_DAYS) -> DataFrame:
         """The rows of ``days``."""
-        stored = self._through_store(warehouse, days)
-        rows = self._from_source(warehouse, days) if stored is None else stored
-        return rows.where(days.has_date())
+        read = self._current if self._is_stored(warehouse) else self._from_source
+        return read(warehouse, days).where(days.has_date())
 
     def days(self, warehouse: Warehouse) -> DataFrame:
         """At least the ``dt`` of every row, found without reducing the raw table."""
-        stored = self._through_store(warehouse, ALL_DAYS)
-        rows = self.prepare(self._feed(warehouse).rows()) if stored is None else stored
-        return rows.select("dt")
+        read = self._current if self._is_stored(warehouse) else self._raw
+        return read(warehouse).select("dt")
 
     def active_on(self, warehouse: Warehouse, days: DayRange, milestone: str) -> DataFrame:
         """The rows that were created, or reached ``milestone``, on ``days``."""
-        stored = self._through_store(warehouse, ALL_DAYS)
-        rows = self._from_source(warehouse, days, milestone) if stored is None else stored
+        if self._is_stored(warehouse):
+            rows = self._current(warehouse)
+        else:
+            rows = self._from_source(warehouse, days, milestone)
         return rows.where(_any_falls_on(days, rows, self.created, milestone))
 
-    def arrivals(self, warehouse: Warehouse) -> Arrivals:
-        """Tells snapshots of this view how far back delivered files have changed it."""
-        feed = self._feed(warehouse)
-
-        def days_touched(files: Collection[str]) -> set[date]:
-            receipt = self._receipt(warehouse)
-            if self._unread(warehouse, receipt) is None:
-                keys = self.prepare(feed.rows(files)).select(self.key)
-                return days_in(self.prepare(feed.rows()).join(keys, self.key, "semi"))
-            reach = receipt["reach"]
-            days = {date.fromisoformat(reach[file]) for file in files if file in reach}
-            if rest := [file for file in files if file not in reach]:
-                days |= self._keyed(warehouse).days_touched(self.prepare(feed.rows(rest)))
-            return days
-
-        return Arrivals(feed, days_touched)
-
-    def _receipt(self, warehouse: Warehouse) -> dict:
-        """No receipt holds once a day is missing, as after a crash in the middle of its swap."""
-        receipt = super()._receipt(warehouse)
-        return receipt if receipt and warehouse.table(self.name).holds(receipt["days"]) else {}
-
-    def _keyed(self, warehouse: Warehouse) -> KeyedDays:
-        return KeyedDays(warehouse.table(self.name), self.key)
-
-    def _through_store(self, warehouse: Warehouse, days: DayRange) -> DataFrame | None:
-        unread = self._unread(warehouse, self._receipt(warehouse))
-        if unread is None:
-            return None
-        new = self.prepare(self._feed(warehouse).rows(unread))
-        if not unread:
-            return warehouse.table(self.name).read_days(new.schema, days)
-        return self._keyed(warehouse).read_merged(new, self.reduce, days)
+    def _current(self, warehouse: Warehouse, days: DayRange = ALL_DAYS) -> DataFrame:
+        scope = _of_kind("current", days)
+        return self._through_store(warehouse, self._no_rows(warehouse), scope, "kind = 'current'")
 
     def _from_source(self, warehouse: Warehouse, days: DayRange, *milestones: str) -> DataFrame:
-        rows = self.prepare(self._feed(warehouse).rows())
+        rows = self._raw(warehouse)
         if days.first and self.created:
             wanted = _any_falls_on(days, rows, self.created, *milestones)
             rows = narrow_to_keys(rows, self.key, wanted)
-        return self.reduce(rows)
-
-    def _store(
-        self, warehouse: Warehouse, rows: DataFrame, files: Collection[str], receipt: dict
-    ) -> dict:
-        keyed = self._keyed(warehouse)
-        if receipt:
-            touched = keyed.merge(rows, self.reduce)
+        return self.reduce(rows, [self.key])
+
+    def _per_file(self, rows: DataFrame) -> DataFrame:
+        return self.reduce(rows, [self.key, FILE])
+
+    def _revise(self, stored: ManifestTable, new: DataFrame, delivery: Delivery) -> Revision:
+        schema, key, noted = _as_kind(new, "").schema, self.key, stored.facts.get("key_ranges", {})
+        revoked = delivery.revoked(stored.read(schema, on_days(as_days(delivery.revokes))))
+        changed = stack(new, revoked).select(FILE, key, "dt")
+        ranges = key_ranges(changed, key)
+        near = stored.read(schema, on_days(as_days(overlapping(noted, ranges))))
+        # A file also changes the day that it takes a key away from.
+        days_of_keys = stack(changed, near).select(key, "dt").distinct()
+        fed = changed.select(FILE, key).distinct().join(days_of_keys, key).select(FILE, "dt")
+        scope = on_days(as_days(ranges) | days_in(near.join(changed, key, "semi")))
+
+        old = stored.read(schema, scope)
+        earlier = delivery.unrevoked(old.join(changed, key, "semi").dropna(subset=FILE))
+        is_shared = F.expr(f"count(*) OVER (PARTITION BY {key}) > 1")
+        parts = stack(earlier, new).withColumn("kind", F.when(is_shared, "part").otherwise("current"))
+        joined = self.reduce(parts.where("kind = 'part'").drop(FILE, "kind"), [key])
+        rows = stack(old.join(changed, key, "anti"), parts, _as_kind(joined, "current"))
+        return Revision(rows, scope, fed, {"key_ranges": widened(noted, ranges)})
+
+
+@dataclass(frozen=True)
+class HistoryView(DatedView):
+    """The :func:`validity_intervals` of each ``key``, and the changes that they come from.
+
+    An interval is stored under the month in which it ends, so a run for recent days reads little
+    more than the open ones. A load revises only its own keys, from the month of its earliest change.
+    Changes that alter nothing are kept too: a late one before them turns them into a way back.
+    """
+
+    key: str
+    tracked: Sequence[str]
+    order: Sequence[Expression]
+
+    def read(self, warehouse: Warehouse, days: DayRange = ALL_DAYS) -> DataFrame:
+        """The intervals that touch ``days``."""
+        if self._is_stored(warehouse):
+            scope = _of_kind("interval", days.period_starts("month").and_after())
+            like = self._intervals(self._no_rows(warehouse))
+            intervals = self._through_store(warehouse, like, scope, "kind = 'interval'")
         else:
-            keyed.admit(keyed.ranges_of(rows))
-            keyed.table.overwrite(self.reduce(rows), whole_table)
-            touched = {date.min}
-        earliest = min(touched, default=date.max).isoformat()
-        reach = receipt.get("reach", {}) | dict.fromkeys(files, earliest)
-        return {"reach": reach, "days": keyed.table.partitions()}
+            intervals = self._intervals(self._raw(warehouse))
+        lasts = F.isnull("valid_to") | days.and_after().has_timestamp("valid_to")
+        return intervals.where(days.and_before().has_timestamp("valid_from") & lasts)
+
+    def as_of(self, warehouse: Warehouse, instant: datetime) -> DataFrame:
+        """The interval of each key that holds the UTC ``instant``."""
+        around, at = DayRange.ending(instant.date()).widen(1, 1), timestamp_literal(instant)
+        holds = (F.col("valid_from") <= at) & (F.isnull("valid_to") | (at < F.col("valid_to")))
+        return self.read(warehouse, around).where(holds)
+
+    def _intervals(self, changes: DataFrame) -> DataFrame:
+        return validity_intervals(changes, self.key, self.tracked, self.order)
+
+    def _per_file(self, rows: DataFrame) -> DataFrame:
+        return last_per_key(rows, [self.key, "valid_from", FILE], self.order)
+
+    def _feeding(self, partitions: Sequence[Partition]) -> Column:
+        """An interval may have been opened by a change of any earlier month."""
+        return F.size("fed") > 0
+
+    def _revise(self, stored: ManifestTable, new: DataFrame, delivery: Delivery) -> Revision:
+        def month_of(time: str) -> Column:
+            return F.coalesce(F.trunc(local_day(time), "month"), F.lit(date.max))
+
+        fed = new.select(FILE, local_day("valid_from").alias("dt"))
+        since = min(days_in(fed) | as_days(delivery.revokes), default=date.max).replace(day=1)
+        months = DayRange(first=since)
+        old_changes = stored.read(new.schema, _of_kind("change", months))
+        old_intervals = stored.read(self._intervals(new).schema, _of_kind("interval", months))
+
+        changes = stack(delivery.unrevoked(old_changes), new)
+        keys = stack(delivery.revoked(old_changes), new).select(self.key)
+        in_force = old_intervals.where(local_day("valid_from") < since).drop("valid_to")
+        revised = self._intervals(stack(changes, in_force).join(keys, self.key, "semi"))
+        intervals = stack(old_intervals.join(keys, self.key, "anti"), revised)
+        rows = stack(
+            _as_kind(changes, "change").withColumn("dt", month_of("valid_from")),
+            _as_kind(intervals, "interval").withColumn("dt", month_of("valid_to")),
+        )
+        return Revision(rows, on_days(months), fed)
 
 
 @dataclass(frozen=True)
 class FiledLog(StoredView):
     """Parsed messages, filed by what they are about instead of by when they were logged.
 
-    ``subject`` is a SQL expression of whole numbers, such as a day or a block of order ids. Each
-    refresh adds a folder to the slots that it has rows for, and rewrites nothing.
+    ``subject`` is a SQL expression of whole numbers, such as a day or a block of order ids. A slot
+    has at most ``TIERS`` partitions, however many refreshes have added to it.
     """
 
+    partition_by = ("slot", "tier")
+
     subject: str
 
     def read(self, warehouse: Warehouse, about: DataFrame | None = None) -> DataFrame:
         """At least the messages whose subject occurs in ``about``, whenever they were logged."""
-        feed, receipt = self._feed(warehouse), self._receipt(warehouse)
-        unread = self._unread(warehouse, receipt)
-        new = self.prepare(feed.rows(unread))
-        if unread is None:
-            return new
-        table = self._table(warehouse)
-        loaded = table.partitions(lambda partition: int(partition["load"]) <= receipt["load"])
-        if about is not None:
-            slots = {str(slot) for (slot,) in about.select(self._slot()).distinct().collect()}
-            loaded = [partition for partition in loaded if partition["slot"] in slots]
-        stored = table.read(new.schema, loaded)
-        return stored.unionByName(new) if unread else stored
+        if not self._is_stored(warehouse):
+            return self._raw(warehouse)
+        slots = range(SLOTS) if about is None else self._slots_of(about)
+        like = self._no_rows(warehouse)
+        return self._through_store(warehouse, like, lambda part: int(part["slot"]) in slots)
 
     def read_days(self, warehouse: Warehouse, days: DayRange) -> DataFrame:
         """The messages of ``days``, in a log that is filed by ``dt``."""
@@ -190,18 +320,50 @@ class FiledLog(StoredView):
         return self.read(warehouse, about).where(days.has_date())
 
     def _slot(self) -> Column:
-        return F.coalesce(F.pmod(as_column(self.subject), SLOTS), F.lit(0))
-
-    def _table(self, warehouse: Warehouse) -> Table:
-        return warehouse.table(self.name, ("slot", "load"))
-
-    def _store(
-        self, warehouse: Warehouse, rows: DataFrame, files: Collection[str], receipt: dict
-    ) -> dict:
-        load = receipt.get("load", 0) + 1
-        filed = rows.withColumns({"slot": self._slot(), "load": F.lit(load)})
-        self._table(warehouse).overwrite(filed, lambda partition: int(partition["load"]) >= load)
-        return {"load": load}
+        return F.coalesce(F.pmod(as_column(self.subject), SLOTS), F.lit(0)).alias("slot")
+
+    def _slots_of(self, rows: DataFrame) -> set[int]:
+        return {slot for (slot,) in rows.select(self._slot()).distinct().collect()}
+
+    def _revise(self, stored: ManifestTable, new: DataFrame, delivery: Delivery) -> Revision:
+        filled = defaultdict(set)
+        for partition in stored.partitions():
+            filled[int(partition["slot"])].add(int(partition["tier"]))
+        targets = {slot: next_tier(filled[slot]) for slot in self._slots_of(new)}
+        targets |= dict.fromkeys(map(int, delivery.revokes), TIERS - 1)
+
+        def is_merged(partition: Partition) -> bool:
+            return int(partition["tier"]) <= targets.get(int(partition["slot"]), -1)
+
+        def if_target(tier: int) -> Column:
+            return F.when(one_of("slot", [slot for slot in targets if targets[slot] == tier]), tier)
+
+        filed = new.select("*", self._slot())
+        rows = stack(delivery.unrevoked(stored.read(filed.schema, is_merged)), filed)
+        tier = F.coalesce(*map(if_target, range(TIERS)))
+        return Revision(rows.withColumn("tier", tier), is_merged, filed.select(FILE, "slot"))
+
+
+def next_tier(filled: Collection[int]) -> int:
+    """The tier that takes a slot's next load, together with the rows of all tiers up to it.
+
+    The first load is usually the bulk, and goes to the top. Later ones fill the tiers below like the
+    digits of a binary counter, so a row is rewritten only each time the loads beside it double.
+    """
+    free = [tier for tier in range(TIERS) if tier not in filled]
+    return free[0] if filled and free else TIERS - 1
+
+
+def _receipts(stored: ManifestTable) -> Receipts:
+    return Receipts(stored.table, stored.facts.get("load", 0))
+
+
+def _as_kind(rows: DataFrame, kind: str) -> DataFrame:
+    return rows.withColumn("kind", F.lit(kind))
+
+
+def _of_kind(kind: str, days: DayRange) -> Scope:
+    return on_days(days, within=lambda partition: partition["kind"] == kind)
 
 
 def _any_falls_on(days: DayRange, rows: DataFrame, *times: str) -> Column:

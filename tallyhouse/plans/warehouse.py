@@ -15,9 +15,10 @@ from tallyhouse.functions.days import ALL_DAYS, DayRange, first_day_of, periods_
 from tallyhouse.operators.quality import key_statistics
 from tallyhouse.plans.schemas import SOURCE_TABLES
 from tallyhouse.sources.feeds import Feed
-from tallyhouse.sources.filesystem import FileSystem, ScratchFolder, staged
+from tallyhouse.sources.filesystem import FileSystem, ScratchFolder
 from tallyhouse.sources.formats import QUOTED_CSV
 from tallyhouse.sources.jdbc import Database
+from tallyhouse.sources.manifest import ManifestTable
 from tallyhouse.sources.snapshots import Snapshots
 from tallyhouse.sources.table import Partition, Scope, Table, on_days
 
@@ -78,6 +79,10 @@ class Warehouse:
         """A derived table, named ``layer/table``."""
         return Table(self.spark, f"{self.root}/{name}", partition_by, **storage)
 
+    def manifest_table(self, name: str, partition_by: Sequence[str] = ("dt",)) -> ManifestTable:
+        """A derived table whose partitions change together, as it stands."""
+        return ManifestTable.open(self.table(name, partition_by))
+
     def snapshots(self, name: str, partition_by: Sequence[str] = ("dt",)) -> Snapshots:
         """A derived table that holds one whole snapshot per day or hour."""
         return Snapshots(self.table(name, partition_by))
@@ -113,23 +118,26 @@ class Warehouse:
         partition_by: Sequence[str] = ("dt",),
         allow_empty: bool = True,
     ) -> DataFrame:
-        """:meth:`publish` with a check that ``key`` is unique, and a ready mark once it has passed.
+        """Replace ``days`` of a :meth:`manifest_table` if ``key`` is unique, and return them.
 
-        The rows are staged and checked first, so a failed check shows readers nothing new.
+        The rows are written once and counted meanwhile; only their keys are read back. All days then
+        appear and are marked ready in one step, so neither a failed check nor a crash shows readers
+        any of them early.
         """
-
-        def check(candidate: DataFrame) -> DataFrame:
-            found = key_statistics(candidate, key).first()
-            if found.duplicate_keys:
-                raise CheckFailed(f"{name} has {found.duplicate_keys} repeated values of {key}")
-            if not (found.total_rows or allow_empty):
-                raise CheckFailed(f"{name} is empty")
-            return candidate
-
-        with staged(rows.where(days.has_date(partition_by[-1]))) as candidate:
-            stored = self.publish(name, check(candidate), days, partition_by)
-        self.mark_ready(name, days, partition_by)
-        return stored
+        table, day = self.manifest_table(name, partition_by), partition_by[-1]
+        draft = table.draft(rows.where(days.has_date(day)), rows_written="count(*)")
+        written = draft.facts["rows_written"]
+        if not (written or allow_empty):
+            raise CheckFailed(f"{name} is empty")
+        found = key_statistics(draft.read(rows.schema), key).collect()[0]
+        if found.total_rows != written:
+            raise CheckFailed(f"{name} holds {found.total_rows} of the {written} rows written")
+        if found.duplicate_keys:
+            raise CheckFailed(f"{name} has {found.duplicate_keys} repeated values of {key}")
+
+        is_daily = days.is_closed and len(partition_by) == 1
+        ready = [{day: str(each)} for each in days] if is_daily else draft.partitions()
+        return table.commit(draft, on_days(days, day), ready).read(rows.schema, on_days(days, day))
 
     def mark_ready(self, name: str, days: DayRange, partition_by: Sequence[str] = ("dt",)) -> None:
         """Tell later jobs that ``days`` of a table are complete."""

@@ -1,24 +1,46 @@
-"""Raw tables that grow by delivered files, and telling which files a consumer has not read.
+"""Raw tables that grow by delivered files, and the receipts for the files that a consumer has read.
 
 A row is new because of when it arrived, not because of any time stamped in it. Consumers therefore
-keep the listing of the files that they have taken in, and no row can come too late for them.
+keep a table of the files that they have taken in, and no row can come too late for them. Listings
+and receipts are DataFrames that meet in a join, so their size is no concern.
 """
 
-from collections.abc import Collection, Mapping
-from dataclasses import dataclass, field
+import json
+from collections.abc import Callable, Collection, Mapping
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tallyhouse.functions.columns import Expression, as_column, named, one_of
 from tallyhouse.sources.filesystem import FileSystem
+from tallyhouse.sources.table import Table, empty_frame
 
-Listing = Mapping[str, str]
-"""Paths of data files, each with a stamp of its size and time of last change."""
+FILE = "source_file"
+"""The column that ties a stored row to the file that it came from, by a hash of the path."""
+
+# A delivery of up to this many files is handled by their names, and a larger one by joins.
+MOST_FILES_BY_NAME = 10_000
+
+_LISTED = [FILE, "path", "stamp"]
+_RECEIPT = f"""
+    {FILE} bigint, path string, stamp struct<bytes: bigint, millis: bigint>, load int,
+    fed array<string>
+"""
+
+
+class HistoryExpired(RuntimeError):
+    """Stored rows would have to be rebuilt from raw files that are gone."""
+
+
+def _own_file() -> Column:
+    return F.xxhash64(F.input_file_name()).alias(FILE)
 
 
 @dataclass(frozen=True)
 class Feed:
-    """A file or folder of files. A delivered file may expire, but must not be renamed."""
+    """A file or folder of files. A delivered file may expire or be replaced, but not be renamed."""
 
     spark: SparkSession
     path: str
@@ -26,10 +48,13 @@ class Feed:
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def listing(self) -> dict[str, str]:
-        """The files as they stand. None is opened."""
-        stamp = F.concat_ws("@", "length", F.unix_millis("modificationTime"))
-        return dict(self.spark.read.load(self.path, "binaryFile").select("path", stamp).collect())
+    def listing(self) -> DataFrame:
+        """The files as they stand now, each with a ``stamp`` of size and time. None is opened."""
+        stamp = "struct(_metadata.file_size AS bytes, {} AS millis)"
+        changed = "unix_millis(_metadata.file_modification_time)"
+        files = self.spark.read.load(self.path, "binaryFile", ignoreMissingFiles="true")
+        listed = files.select(_own_file(), "path", *named(stamp=stamp.format(changed)))
+        return listed.coalesce(self.spark.sparkContext.defaultParallelism)
 
     def rows(self, files: Collection[str] | None = None) -> DataFrame:
         """The rows of ``files``, by default of all."""
@@ -41,11 +66,98 @@ class Feed:
         return reader.load(sorted(files), self.format)
 
 
-def unread_files(listing: Listing, taken: Listing | None) -> set[str] | None:
-    """The files delivered since ``taken``.
+class Delivery:
+    """The ``files`` of a feed that are to be read.
 
-    ``None`` means starting over: nothing was taken yet, or a file has been replaced since.
+    Each lists what any earlier version of it ``fed``. The delivery ``revokes`` their rows there.
     """
-    if taken is None or any(listing.get(path, stamp) != stamp for path, stamp in taken.items()):
-        return None
-    return listing.keys() - taken.keys()
+
+    def __init__(self, feed: Feed, files: DataFrame) -> None:
+        self.feed, self.files, self._paths = feed, files, None
+        first = files.selectExpr("to_json(struct(*))").limit(MOST_FILES_BY_NAME + 1).collect()
+        if len(first) > MOST_FILES_BY_NAME:
+            self._count, self._oldest = files.agg(F.count("*"), F.min("stamp.millis")).first()
+            self.revokes = {place for (place,) in files.select(F.explode("fed")).distinct().collect()}
+            return
+        few = [json.loads(text) for (text,) in first]
+        self._count, self._paths = len(few), {file[FILE]: file["path"] for file in few}
+        self.revokes = {place for file in few for place in file.get("fed", ())}
+        listed = F.from_json(F.lit(json.dumps(few)), f"array<{files.schema.simpleString()}>")
+        self.files = feed.spark.range(0, 1, 1, 1).select(F.inline(listed))
+
+    def __len__(self) -> int:
+        return self._count
+
+    def rows(self, prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The files' rows with their ``FILE``, after ``prepare``, which must work row by row."""
+        if self._paths is not None:
+            return prepare(self.feed.rows(self._paths.values())).select("*", _own_file())
+        oldest = F.timestamp_millis(F.lit(self._oldest))
+        recent = self.feed.rows().where(F.col("_metadata.file_modification_time") >= oldest)
+        return prepare(recent).select("*", _own_file()).join(self.files, FILE, "semi")
+
+    def revoked(self, stored: DataFrame) -> DataFrame:
+        """Those of the ``stored`` rows that came from earlier versions of these files."""
+        if self._paths is None:
+            return stored.join(self.files, FILE, "semi")
+        return stored.where(one_of(FILE, self._paths if self.revokes else ()))
+
+    def unrevoked(self, stored: DataFrame) -> DataFrame:
+        """Those of the ``stored`` rows that came from other files."""
+        if self._paths is None:
+            return stored.join(self.files, FILE, "anti")
+        return stored.where(~one_of(FILE, self._paths if self.revokes else ()))
+
+
+@dataclass(frozen=True)
+class Receipts:
+    """The files that the owner of ``table`` had taken in by its ``load``-th load.
+
+    Each has the number of the load that last took it, and the places that it ``fed``: days, or
+    whatever else its rows are filed by. Two Parquet folders take turns, so the receipts of a load
+    count only once its owner has noted the number.
+    """
+
+    table: Table
+    load: int
+
+    def read(self) -> DataFrame:
+        """One row per file, expired ones included."""
+        schema = StructType.fromDDL(_RECEIPT)
+        if not self.load:
+            return empty_frame(self.table.spark, schema)
+        return self.table.spark.read.schema(schema).parquet(self._folder)
+
+    def unread(self, feed: Feed, listing: DataFrame, again: Expression = "false") -> Delivery:
+        """The listed files that are new or replaced, and those whose receipt matches ``again``."""
+        taken = self.read()
+        due = listing.join(taken.where(~as_column(again)), [FILE, "stamp"], "anti")
+        return Delivery(feed, due.join(taken.select(FILE, "fed"), FILE, "left"))
+
+    def expired(self, listing: DataFrame) -> DataFrame:
+        """The receipts for files that are no longer listed."""
+        return self.read().join(listing, FILE, "anti")
+
+    def with_expired(self, listing: DataFrame) -> DataFrame:
+        """``listing`` as if no file with a receipt had expired."""
+        return listing.unionByName(self.expired(listing).select(*_LISTED))
+
+    def since(self, feed: Feed, load: int) -> Delivery:
+        """The files that were taken in after ``load``."""
+        return Delivery(feed, self.read().where(F.col("load") > load))
+
+    def add(self, delivery: Delivery, fed: DataFrame) -> "Receipts":
+        """Write the receipts of the next load. ``fed`` holds pairs of a ``FILE`` and a place."""
+        added = replace(self, load=self.load + 1)
+        places = fed.toDF(FILE, "place").groupBy(FILE).agg(*named(now="collect_set(string(place))"))
+        ever_fed = "array_union(coalesce(fed, array()), coalesce(now, array()))"
+        new = delivery.files.join(places, FILE, "left").select(
+            *_LISTED, *named(load=F.lit(added.load), fed=ever_fed)
+        )
+        receipts = self.read().join(delivery.files, FILE, "anti").unionByName(new)
+        receipts.hint("rebalance").write.parquet(added._folder, "overwrite")
+        return added
+
+    @property
+    def _folder(self) -> str:
+        return f"{self.table.path}/_receipts/copy-{self.load % 2}"

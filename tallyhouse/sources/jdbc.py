@@ -8,9 +8,10 @@ from dataclasses import dataclass, field
 from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tallyhouse.functions.days import ALL_DAYS, DayRange
+from tallyhouse.operators.joins import stitch
 from tallyhouse.session import runs_in_one_process
 from tallyhouse.sources.filesystem import ScratchFolder
 
@@ -22,6 +23,13 @@ _DERBY_LOG_PROPERTY = "derby.stream.error.file"
 # The databases in which Spark stores text as a type that cannot be compared.
 _TEXT_AS_CLOB = ("jdbc:derby:", "jdbc:db2:")
 _LONGEST_VARCHAR = 32_672
+_KEY_TEXT = "varchar(255)"
+# The databases that can lock a table with one statement. Others decide between writers themselves.
+_LOCKS_TABLES = ("jdbc:derby:", "jdbc:db2:", "jdbc:oracle:", "jdbc:postgresql:")
+
+
+def _sql_type(column: StructField) -> str:
+    return _KEY_TEXT if isinstance(column.dataType, StringType) else column.dataType.simpleString()
 
 
 @dataclass(frozen=True)
@@ -108,20 +116,63 @@ class Database:
             self.create(table, report.limit(0))
         if self.read(table).isEmpty():
             days = ALL_DAYS
-        staging = f"{table}_{uuid.uuid4().hex[:12]}"
-        columns = ", ".join(map(self._quote, report.columns))
-        values = ", ".join(map(self._comparable, report.schema))
-        rows = report.where(days.has_date()).select(*map(self._whole, report.schema))
-        try:
-            self.create(staging, rows)
+        with self._staged(table, report.where(days.has_date())) as staging:
             self.execute(
                 f"DELETE FROM {table} WHERE {self.any_on_days(['dt'], days)}",
-                # A task that is lost after its commit runs again and stages its rows twice.
-                f"INSERT INTO {table} ({columns}) SELECT DISTINCT {values} FROM {staging}",
+                self._copy_once(staging, table, report.schema),
             )
-        finally:
-            if self.has_table(staging):
-                self.execute(f"DROP TABLE {staging}")
+
+    def create_keyed(self, table: str, schema: StructType, keys: Sequence[str]) -> None:
+        """Create a table of figures for :meth:`upsert`, with ``keys`` as its primary key."""
+        columns = ", ".join(f"{self._quote(f.name)} {_sql_type(f)} NOT NULL" for f in schema)
+        self.execute(f"CREATE TABLE {table} ({columns}, PRIMARY KEY ({self._list(keys)}))")
+
+    def upsert(
+        self, table: str, figures: DataFrame, keys: Sequence[str], where: str = _ALL_ROWS
+    ) -> None:
+        """Set some columns of a keyed table of figures, and leave the other feeds' columns alone.
+
+        ``figures`` has one row per key, and is all that its feed has for the rows that match the SQL
+        condition ``where``. Its columns become 0 for the other keys there, and a row that holds only
+        zeros goes. Executors stage the rows that differ from the stored ones, and a single ``MERGE``
+        applies them. A replay finds no difference, and feeds may come in any order.
+        """
+        stored = self.read(table, where=where)
+        own = [name for name in figures.columns if name not in keys]
+        others = [name for name in stored.columns if name not in figures.columns]
+        before = stored.select(*keys, *(F.col(name).alias(f"old_{name}") for name in own))
+        differs = " OR ".join(f"{name} <> old_{name}" for name in own)
+        changes = stitch(keys, figures, before).where(differs).select(*keys, *own)
+
+        same_key = self._list(keys, "t.{0} = s.{0}", " AND ")
+        has_figures = self._list(own, "s.{0} <> 0", " OR ")
+        stays = " OR ".join([has_figures, *(f"t.{self._quote(name)} <> 0" for name in others)])
+        # Derby's MERGE fails on a zero of another type, even if that is only a column's default.
+        zeros = (f"CAST(0 AS {_sql_type(stored.schema[name])})" for name in others)
+        new_row = ", ".join([self._list(changes.columns, "s.{0}"), *zeros])
+        # Without a lock, two feeds could both find a key missing and both insert it.
+        locks = [f"LOCK TABLE {table} IN EXCLUSIVE MODE"] * self.url.startswith(_LOCKS_TABLES)
+        with self._staged(table, changes) as raw, self._temporary(table) as staging:
+            self.create_keyed(staging, changes.schema, keys)
+            self.execute(
+                self._copy_once(raw, staging, changes.schema),
+                *locks,
+                f"MERGE INTO {table} t USING {staging} s ON ({same_key}) "
+                f"WHEN MATCHED AND NOT ({stays}) THEN DELETE "
+                f"WHEN MATCHED THEN UPDATE SET {self._list(own, '{0} = s.{0}')} "
+                f"WHEN NOT MATCHED AND ({has_figures}) "
+                f"THEN INSERT ({self._list([*changes.columns, *others])}) VALUES ({new_row})",
+            )
+
+    def any_within(self, column: str, ranges: Sequence[tuple[int, int]]) -> str:
+        """SQL condition that the number ``column`` lies in one of disjoint, half-open ``ranges``."""
+        lows, highs = (set(ends) for ends in zip(*ranges))
+        joined, name = zip(sorted(lows - highs), sorted(highs - lows)), self._quote(column)
+        return " OR ".join(f"({name} >= {low} AND {name} < {high})" for low, high in joined)
+
+    def has_figures(self, table: str, columns: Sequence[str]) -> bool:
+        """Whether any row has a value other than 0 in one of ``columns``."""
+        return not self.read(table, where=self._list(columns, "{0} <> 0", " OR ")).isEmpty()
 
     def execute(self, *statements: str) -> None:
         """Run SQL statements as one transaction."""
@@ -135,6 +186,30 @@ class Database:
                 connection.rollback()
                 raise
 
+    @contextmanager
+    def _temporary(self, table: str) -> Iterator[str]:
+        """A new name for a table beside ``table``, which is dropped after the block."""
+        name = f"{table}_{uuid.uuid4().hex[:12]}"
+        try:
+            yield name
+        finally:
+            if self.has_table(name):
+                self.execute(f"DROP TABLE {name}")
+
+    @contextmanager
+    def _staged(self, table: str, rows: DataFrame) -> Iterator[str]:
+        with self._temporary(table) as staging:
+            self.create(staging, rows.select(*map(self._whole, rows.schema)))
+            yield staging
+
+    def _copy_once(self, staging: str, table: str, schema: StructType) -> str:
+        """A task that is lost after its commit runs again and stages its rows twice."""
+        columns, values = self._list(schema.names), ", ".join(map(self._comparable, schema))
+        return f"INSERT INTO {table} ({columns}) SELECT DISTINCT {values} FROM {staging}"
+
+    def _list(self, columns: Sequence[str], each: str = "{0}", separator: str = ", ") -> str:
+        return separator.join(each.format(self._quote(column)) for column in columns)
+
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format("jdbc").options(
             url=self.url, fetchsize=_ROWS_PER_REQUEST, preferTimestampNTZ="true", **self.properties

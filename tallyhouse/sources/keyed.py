@@ -1,76 +1,59 @@
-"""Daily tables in which the rows of a key can be found and revised without reading every day."""
+"""Finding the stored rows of some keys without reading every day or hour of a table.
+
+Where keys are issued in time order, few places' ranges overlap those of new rows. Where they are
+not, more places are searched and the answer is the same.
+"""
 
 from collections.abc import Callable
-from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.days import DayRange
-from tallyhouse.sources.filesystem import Note
-from tallyhouse.sources.table import Table, days_in, on_days
+from tallyhouse.sources.table import Table, as_days, days_in, on_days
 
 KeyRanges = dict[str, list]
-"""The lowest and highest key of each day."""
+"""The lowest and highest key in each place."""
 
 
-@dataclass(frozen=True)
-class KeyedDays:
-    """A daily ``table`` with a note of the range of ``key`` on each day.
+def key_ranges(rows: DataFrame, key: str, place: str = "dt") -> KeyRanges:
+    """The ranges of ``key`` in ``rows``, for each value of ``place``."""
+    per_place = rows.groupBy(place).agg(F.min(key), F.max(key)).collect()
+    return {str(place): [low, high] for place, low, high in per_place}
+
+
+def widened(noted: KeyRanges, ranges: KeyRanges) -> KeyRanges:
+    """The ranges that cover both."""
+    ends = {place: [*own, *noted.get(place, [])] for place, own in ranges.items()}
+    return noted | {place: [min(keys), max(keys)] for place, keys in ends.items()}
 
-    Where keys are issued in time order, few days' ranges overlap those of new rows. Where they are
-    not, more days are searched and the answer is the same.
-    """
 
-    table: Table
-    key: str
-
-    def ranges_of(self, rows: DataFrame) -> KeyRanges:
-        """The key ranges of ``rows``."""
-        per_day = rows.groupBy("dt").agg(F.min(self.key), F.max(self.key)).collect()
-        return {day.isoformat(): [low, high] for day, low, high in per_day}
-
-    def admit(self, ranges: KeyRanges) -> None:
-        """Widen the noted ranges. Call this before storing rows, so that it never lags behind."""
-        noted = self._note.read() or {}
-        for day, ends in ranges.items():
-            ends = [*ends, *noted.get(day, [])]
-            noted[day] = [min(ends), max(ends)]
-        self._note.write(noted)
-
-    def days_overlapping(self, ranges: KeyRanges) -> set[date]:
-        """The stored days that may hold a key within ``ranges``."""
-        return {
-            date.fromisoformat(day)
-            for day, (low, high) in (self._note.read() or {}).items()
-            if any(low <= last and first <= high for first, last in ranges.values())
-        }
-
-    def days_touched(self, rows: DataFrame, ranges: KeyRanges | None = None) -> set[date]:
-        """The days of ``rows``, and those on which their keys are stored now."""
-        ranges = self.ranges_of(rows) if ranges is None else ranges
-        near = self.table.read_days(rows.schema, self.days_overlapping(ranges))
-        return {*map(date.fromisoformat, ranges), *days_in(near.join(rows, self.key, "semi"))}
-
-    def merge(self, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> set[date]:
-        """Reduce ``rows`` together with the days that they touch; replace and return those days."""
-        ranges = self.ranges_of(rows)
-        touched = self.days_touched(rows, ranges)
-        self.admit(ranges)
-        merged = reduce(self.table.read_days(rows.schema, touched).unionByName(rows))
-        self.table.overwrite(merged, on_days(touched))
-        return touched
-
-    def read_merged(
-        self, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame], days: DayRange
-    ) -> DataFrame:
-        """``days`` as :meth:`merge` would leave them, without writing anything."""
-        touched = self.days_touched(rows)
-        settled = {day for day in self.table.stored_days() - touched if day in days}
-        merged = reduce(self.table.read_days(rows.schema, touched).unionByName(rows))
-        return self.table.read_days(rows.schema, settled).unionByName(merged.where(days.has_date()))
-
-    @property
-    def _note(self) -> Note:
-        return self.table.note("key_ranges")
+def overlapping(noted: KeyRanges, ranges: KeyRanges) -> set[str]:
+    """The ``noted`` places that may hold a key within ``ranges``."""
+    return {
+        place
+        for place, (low, high) in noted.items()
+        if any(low <= last and first <= high for first, last in ranges.values())
+    }
+
+
+def admit(table: Table, ranges: KeyRanges) -> set[str]:
+    """Widen the ranges noted for ``table``, and return the places that overlapped ``ranges``.
+
+    Call this before storing the rows, so that the note never lags behind.
+    """
+    note = table.note("key_ranges")
+    noted = note.read() or {}
+    note.write(widened(noted, ranges))
+    return overlapping(noted, ranges)
+
+
+def merge_by_key(
+    table: Table, key: str, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame]
+) -> set[date]:
+    """Reduce ``rows`` together with their days and those of their keys; replace and return those."""
+    ranges = key_ranges(rows, key)
+    near = table.read_days(rows.schema, as_days(admit(table, ranges)))
+    touched = as_days(ranges) | days_in(near.join(rows, key, "semi"))
+    table.overwrite(reduce(table.read_days(rows.schema, touched).unionByName(rows)), on_days(touched))
+    return touched

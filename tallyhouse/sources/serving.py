@@ -2,8 +2,10 @@
 
 from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import Expression, as_column, named
@@ -16,33 +18,45 @@ def upsert(
     table: Table,
     updates: DataFrame,
     keys: Sequence[str],
-    other_columns: Mapping[str, Expression] | None = None,
+    unset: Mapping[str, Expression] | None = None,
+    days: DayRange | None = None,
 ) -> DataFrame:
     """Insert new keys into a daily table, and overwrite the given columns of existing ones.
 
-    ``updates`` has one row per key, and ``dt`` is part of the key. ``other_columns`` are the
-    table's remaining columns with the value that a new row starts with; existing rows keep
-    theirs. Only the days that ``updates`` touches are read and rewritten. Returns the table.
+    ``updates`` has one row per key, and ``dt`` is part of the key. ``unset`` names the table's
+    remaining columns with the value that a new row starts with; existing rows keep theirs. Only the
+    days that ``updates`` touches are read and rewritten. Returns the table.
+
+    With ``days``, the updates are all that their feed has for those days. The feed's columns are
+    then unset for the other keys there, and a key with nothing left set goes.
     """
     if "dt" not in keys:
         raise ValueError("the key of a daily table must include dt")
-    others = other_columns or {}
+    unset = {name: as_column(value) for name, value in (unset or {}).items()}
+    others = {name: value for name, value in unset.items() if name not in updates.columns}
     as_new_rows = updates.select("*", *named(**others))
     if not table.exists():
         table.overwrite(as_new_rows)
         return table.read(as_new_rows.schema)
 
     with staged(updates) as fresh:
-        stored = table.read_days(as_new_rows.schema, days_in(fresh))
-        old = stored.withColumn("_present", F.lit(True)).alias("old")
-        new = fresh.withColumn("_present", F.lit(True)).alias("new")
+        touched = days_in(fresh) | {day for day in table.stored_days() if days and day in days}
+        stored = table.read_days(as_new_rows.schema, touched)
+        old = stored.withColumn("_is_old", F.lit(True)).alias("old")
+        new = fresh.withColumn("_is_new", F.lit(True)).alias("new")
         matched = old.join(new, [F.expr(f"old.{key} <=> new.{key}") for key in keys], "full")
-        overwritten = {c: f"if(new._present, new.{c}, old.{c})" for c in updates.columns}
-        kept = {
-            name: F.when(F.col("old._present"), F.col(f"old.{name}")).otherwise(as_column(start))
-            for name, start in others.items()
-        }
-        table.overwrite(matched.select(*named(**overwritten, **kept)))
+        withdrawn = F.isnull("_is_new") & (days.has_date("old.dt") if days else F.lit(False))
+
+        def merged(name: str) -> Column:
+            if name in others:
+                return F.when(F.col("_is_old"), F.col(f"old.{name}")).otherwise(others[name])
+            given = F.expr(f"if(_is_new, new.{name}, old.{name})")
+            return given if name in keys else F.when(withdrawn, unset.get(name)).otherwise(given)
+
+        columns = {name: merged(name) for name in as_new_rows.columns}
+        is_unset = (value.eqNullSafe(unset.get(n)) for n, value in columns.items() if n not in keys)
+        remaining = matched.where(~reduce(and_, is_unset, withdrawn))
+        table.overwrite(remaining.select(*named(**columns)), on_days(touched))
     return table.read(as_new_rows.schema)
 
 

@@ -1,27 +1,19 @@
 """Tables that hold the whole state of an entity once per day or hour."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import date, timedelta
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.days import DayRange
-from tallyhouse.sources.feeds import Feed, Listing, unread_files
+from tallyhouse.sources.arrivals import Arrivals, DayChanges
 from tallyhouse.sources.table import Table
 
 _ONE_DAY = timedelta(1)
 
 
-class Arrivals(NamedTuple):
-    """The raw table behind some snapshots, and the days that given files of it have changed."""
-
-    feed: Feed
-    days_touched: Callable[[Collection[str]], set[date]]
-
-
 @dataclass(frozen=True)
 class Snapshots:
     """Successive snapshots, labelled by the first partition column of ``table``.
@@ -41,20 +33,25 @@ class Snapshots:
         """Label of the newest complete snapshot before ``label``."""
         return next(iter(self.labels_before(label)), None)
 
+    def snapshot(self, label: str) -> Table:
+        """One snapshot, as a table of its own."""
+        folder = self._by_label.folder({self._label_column: label})
+        return replace(self.table, path=folder, partition_by=self.table.partition_by[1:])
+
     def read(self, label: str, schema: StructType) -> DataFrame:
-        """One snapshot. Other snapshots are not even listed."""
-        return self._snapshot(label).read(schema)
+        """The rows of one snapshot. Other snapshots are not even listed."""
+        return self.snapshot(label).read(schema)
 
-    def files_behind(self, label: str) -> Listing | None:
-        """The raw files that a snapshot was made from, if it says."""
-        return self._snapshot(label).note("files").read()
+    def load_behind(self, label: str) -> int | None:
+        """The last load of raw files that a snapshot was made from, if it says."""
+        return self.snapshot(label).note("load").read()
 
-    def write(self, label: str, rows: DataFrame, made_from: Listing | None = None) -> DataFrame:
+    def write(self, label: str, rows: DataFrame, load: int | None = None) -> DataFrame:
         """Store ``rows`` as the snapshot ``label``, mark it ready and return it."""
-        snapshot = self._snapshot(label)
+        snapshot = self.snapshot(label)
         snapshot.replace_whole(rows)
-        if made_from != self.files_behind(label):
-            snapshot.note("files").write(made_from)
+        if load != self.load_behind(label):
+            snapshot.note("load").write(load)
         self._by_label.mark_ready([{self._label_column: label}])
         return self.read(label, rows.schema)
 
@@ -64,44 +61,37 @@ class Snapshots:
         summarise: Callable[[DayRange], DataFrame],
         merge: Callable[[DataFrame, DataFrame], DataFrame],
         arrivals: Arrivals,
+        age: Callable[[DataFrame, date], DataFrame] = lambda rows, _: rows,
     ) -> DataFrame:
         """Store and return the snapshot of ``day``: an earlier one merged with the days since.
 
-        ``summarise`` reduces a range of days to snapshot rows. The earlier snapshot is the newest
-        whose days no later delivery has changed, so late rows count and reruns count nothing twice.
-        The day before the earliest late row gets a new snapshot too, for the next run to start
-        from; a table without any is opened in the same way on the eve of ``day``.
+        ``summarise`` reduces a range of days to snapshot rows, and ``age`` carries stored rows over
+        to a later day. The earlier snapshot is the newest whose days no later delivery has changed,
+        so late rows count and reruns count nothing twice. The day before the earliest late row gets
+        a new snapshot too, for the next run to start from; a table without any is opened in the same
+        way on the eve of ``day``. If raw files of the days since have expired, nothing is written.
         """
-        listing = arrivals.feed.listing()
-        previous, settled = self._starting_point(day, listing, arrivals)
+        changes = arrivals(self.table)
+        previous, settled = self._starting_point(day, changes)
+        changes.require(DayRange(previous and previous + _ONE_DAY, day))
         for target in (settled, day):
             if previous is None:
-                snapshot = self.write(str(target), summarise(DayRange(last=target)), listing)
+                snapshot = self.write(str(target), summarise(DayRange(last=target)), changes.load)
             elif previous < target:
                 delta = summarise(DayRange(previous + _ONE_DAY, target))
-                merged = merge(self.read(str(previous), delta.schema), delta)
-                snapshot = self.write(str(target), merged, listing)
+                merged = merge(age(self.read(str(previous), delta.schema), target), delta)
+                snapshot = self.write(str(target), merged, changes.load)
             previous = target
         return snapshot
 
-    def _starting_point(
-        self, day: date, listing: Listing, arrivals: Arrivals
-    ) -> tuple[date | None, date]:
+    def _starting_point(self, day: date, changes: DayChanges) -> tuple[date | None, date]:
         """The newest snapshot that is still right, and the last day that new files leave alone."""
-        reach: dict[str, date] = {}
         settled = None
         for label in map(date.fromisoformat, self.labels_before(str(day))):
-            unread = unread_files(listing, self.files_behind(str(label)))
-            if unread is None or any(reach.get(file, date.max) <= label for file in unread):
-                continue
-            if unknown := unread - reach.keys():
-                touched = arrivals.days_touched(unknown)
-                reach |= dict.fromkeys(unknown, min(touched, default=date.max))
-            earliest = min((reach[file] for file in unread), default=date.max)
+            earliest = min(changes.since(self.load_behind(str(label)) or 0), default=date.max)
             if earliest > label:
                 return label, max(label, settled or label)
-            if settled is None and earliest > date.min:
-                settled = earliest - _ONE_DAY
+            settled = settled or earliest - _ONE_DAY
         return None, settled or day - _ONE_DAY
 
     @property
@@ -111,7 +101,3 @@ class Snapshots:
     @property
     def _by_label(self) -> Table:
         return replace(self.table, partition_by=[self._label_column])
-
-    def _snapshot(self, label: str) -> Table:
-        folder = self._by_label.folder({self._label_column: label})
-        return replace(self.table, path=folder, partition_by=self.table.partition_by[1:])

@@ -4,11 +4,13 @@ from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import date, datetime
 from functools import cached_property
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.functions.columns import Expression, named
 from tallyhouse.functions.days import ALL_DAYS, DayRange
 from tallyhouse.session import session_settings
 from tallyhouse.sources.filesystem import FileSystem, Note, in_parallel
@@ -55,9 +57,11 @@ class _DayScope:
         return {self.column: "{" + ",".join(names) + "}"}
 
 
-def on_days(days: DayRange | Collection[date], column: str = "dt") -> Scope:
-    """The partitions whose date ``column`` is one of ``days``."""
-    return _DayScope(days, column)
+def on_days(
+    days: DayRange | Collection[date], column: str = "dt", within: Scope = whole_table
+) -> Scope:
+    """The partitions ``within`` a scope whose date ``column`` is one of ``days``."""
+    return _DayScope(days, column, within)
 
 
 def on_hours(first: datetime | None, last: datetime | None) -> Scope:
@@ -75,6 +79,11 @@ def days_in(rows: DataFrame) -> set[date]:
     return {row.dt for row in rows.select("dt").distinct().collect()}
 
 
+def as_days(names: Iterable[str]) -> set[date]:
+    """Days as they are spelled in folder names and notes."""
+    return set(map(date.fromisoformat, names))
+
+
 def dated(days: Collection[date]) -> Column:
     """Filter for the partitions of ``days``."""
     listed = ", ".join(f"DATE '{day}'" for day in sorted(days))
@@ -83,7 +92,8 @@ def dated(days: Collection[date]) -> Column:
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A DataFrame of no rows, built without starting Python workers."""
-    return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
+    nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)
+    return spark.range(0).selectExpr(*nulls).limit(0)
 
 
 @dataclass(frozen=True)
@@ -153,6 +163,16 @@ class Table:
                 {self.folder(old_files[file]) for file in remaining},
             )
 
+    def overwrite_observing(self, rows: DataFrame, **measures: Expression) -> dict[str, Any]:
+        """Replace the partitions that ``rows`` has rows for, and return aggregates of those rows.
+
+        The writing tasks gather them, after the last shuffle, so a retry counts no row twice.
+        """
+        observation = Observation()
+        observed = self._balanced(rows).observe(observation, *named(**measures))
+        self._save(observed, "overwrite", partitionOverwriteMode="dynamic")
+        return observation.get
+
     def replace_whole(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table, which they may be derived from.
 
@@ -231,11 +251,13 @@ class Table:
         levels = path.removesuffix(f"/{READY_MARK}").split("/")[-len(self.partition_by) :]
         return dict(level.split("=", 1) for level in levels)
 
+    def _balanced(self, rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+
     def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
-        options.update(self.options)
-        if not self.partition_by:
-            rows.write.save(self.path, self.format, mode, **options)
-            return
-        with session_settings(rows.sparkSession, _WRITE_SETTINGS):
-            balanced = rows.hint("rebalance", *self.partition_by)
-            balanced.write.save(self.path, self.format, mode, list(self.partition_by), **options)
+        self._save(self._balanced(rows), mode, **options)
+
+    def _save(self, rows: DataFrame, mode: str, **options: str) -> None:
+        partition_by = list(self.partition_by) or None
+        with session_settings(rows.sparkSession, _WRITE_SETTINGS if partition_by else {}):
+            rows.write.save(self.path, self.format, mode, partition_by, **options, **self.options)

@@ -54,12 +54,17 @@ class Sources:
         for table in SOURCE_TABLES:
             self.add(table)
 
-    def add(self, table: str, *rows: dict) -> None:
+    def add(self, table: str, *rows: dict) -> Path:
         """Deliver ``rows`` as one more file of ``table``; columns not given are null."""
         folder = Path(self.dir, f"{table}.parquet")
         folder.mkdir(parents=True, exist_ok=True)
-        delivery = pa.Table.from_pylist(list(rows), _arrow_schema(SOURCE_TABLES[table]))
-        pq.write_table(delivery, folder / f"{uuid.uuid4().hex}.parquet")
+        return self.replace(folder / f"{uuid.uuid4().hex}.parquet", *rows)
+
+    def replace(self, file: Path, *rows: dict) -> Path:
+        """Make ``rows`` the content of a delivered file."""
+        schema = _arrow_schema(SOURCE_TABLES[file.parent.stem])
+        pq.write_table(pa.Table.from_pylist(list(rows), schema), file)
+        return file
 
     def make_unreadable(self, table: str) -> None:
         """Blank the files delivered so far, keeping size and time, so that opening one fails."""
@@ -69,6 +74,12 @@ class Sources:
             os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
 
 
+def restamp(file: Path) -> None:
+    """Give a file a later time of change, as copying it again would."""
+    later = file.stat().st_mtime + 5
+    os.utime(file, (later, later))
+
+
 def _logged(committed: int, pos: int, deleted: bool) -> dict:
     return {
         "__ts_ms": committed * 1000,
@@ -127,6 +138,17 @@ def payment(order_no: str, day: int = 10, **columns) -> dict:
     }
 
 
+def sale(order_no: str, day: int, buyer: int | None, merchant: int = 8, **columns) -> dict:
+    """A version of a successful payment to a merchant."""
+    sides = {"originator_id": buyer, "affiliate_id": merchant, "affiliate_type": "MERCHANT"}
+    return payment(order_no, day, **sides, **columns)
+
+
+def staff(staff_id: int, day: int, job_level: int = 6, leader_id: int = 0) -> dict:
+    """A member of the sales staff in one day's dump."""
+    return {"staff_id": staff_id, "dt": jan(day), "job_level": job_level, "leader_id": leader_id}
+
+
 def upload(user_id: str, received_at: datetime, *events: dict, **common) -> dict:
     """An upload of the passenger app."""
     return {

@@ -1,10 +1,14 @@
-"""Stopping a job at a chosen step."""
+"""Stopping a job at a chosen step, and making stored days unreadable."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import date
 from itertools import count
 from unittest.mock import patch
 
+from tallyhouse.sources.manifest import ManifestTable
+from tests.comparison import data_files
+
 
 class Stop(Exception):
     """Stands for a crash."""
@@ -22,3 +26,17 @@ def stopping(owner: type, method: str, after: int = 0) -> Iterator[None]:
 
     with patch.object(owner, method, limited):
         yield
+
+
+@contextmanager
+def damaged(table: ManifestTable, before: date) -> Iterator[None]:
+    """Inside the block, a job fails if it opens one of the table's days ``before`` the given one."""
+    old = table.partitions(lambda partition: partition["dt"] < str(before))
+    contents = {file: file.read_bytes() for part in old for file in data_files(table.folder(part))}
+    try:
+        for file in contents:
+            file.write_text("damaged for the test")
+        yield
+    finally:
+        for file, content in contents.items():
+            file.write_bytes(content)

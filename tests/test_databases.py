@@ -5,15 +5,18 @@ from decimal import Decimal
 
 import pytest
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import SparkRuntimeException
+from pyspark.errors import SparkRuntimeException, StreamingQueryException
 
 from tallyhouse.functions.days import DayRange
 from tallyhouse.plans.ingestion.databases import import_increments, import_snapshot
+from tallyhouse.plans.live.serving import stream_dashboard_database_upsert
 from tallyhouse.plans.warehouse import SERVING_URL_SETTING, CheckFailed
 from tallyhouse.session import session_settings
+from tallyhouse.sources.filesystem import in_parallel
 from tallyhouse.sources.jdbc import Database
-from tests.builders import jan, utc
+from tests.builders import driver, epoch, jan, order, utc
 from tests.comparison import rows
+from tests.failures import stopping
 
 REPORT = "dt date, name string, n bigint"
 SECOND_DAY = DayRange.ending(jan(2))
@@ -94,3 +97,54 @@ class TestExport:
         with session_settings(spark, {SERVING_URL_SETTING: database.url}):
             warehouse.export("served", frame(REPORT, *self.OLD))
         assert rows(database.read("served")) == self.OLD
+
+
+class TestUpsert:
+    KEY = ["k", "name"]
+    BOTH = [(1, "x", 5, 0), (2, "x", 6, 7), (3, "y", 0, 8)]
+
+    @pytest.fixture
+    def feeds(self, database, frame):
+        database.create_keyed("t", frame("k int, name string, a bigint, b int").schema, self.KEY)
+        return [
+            frame("k int, name string, a bigint", (1, "x", 5), (2, "x", 6), (4, "x", 0)),
+            frame("k int, name string, b int", (2, "x", 7), (3, "y", 8)),
+        ]
+
+    @pytest.mark.parametrize("turns", [(0, 1, 0), (1, 1, 0)])
+    def test_feeds_keep_each_others_columns_in_any_order_and_on_replay(self, database, feeds, turns):
+        for turn in turns:
+            database.upsert("t", feeds[turn], self.KEY)
+        assert rows(database.read("t")) == self.BOTH
+
+    def test_feeds_may_merge_at_once_and_stage_rows_twice(self, database, feeds, monkeypatch):
+        create = Database.create
+        monkeypatch.setattr(Database, "create", lambda db, name, new: create(db, name, new.union(new)))
+        in_parallel(lambda feed: database.upsert("t", feed, self.KEY), feeds)
+        assert rows(database.read("t")) == self.BOTH
+
+    def test_a_key_goes_once_no_feed_counts_it(self, database, feeds):
+        for feed in feeds:
+            database.upsert("t", feed, self.KEY)
+        within = database.any_within("k", [(3, 9), (2, 3)])
+        database.upsert("t", feeds[0].limit(0), self.KEY, within)
+        assert rows(database.read("t")) == [(1, "x", 5, 0), (2, "x", 0, 7), (3, "y", 0, 8)]
+        database.upsert("t", feeds[1].where("k = 3"), self.KEY, within)
+        assert rows(database.read("t")) == [(1, "x", 5, 0), (3, "y", 0, 8)]
+
+    def test_two_streams_fill_the_dashboard_through_a_stop(self, spark, sources, warehouse, database):
+        def dashboard(url=database.url):
+            table = stream_dashboard_database_upsert(spark, sources.dir, warehouse.root, url)
+            return rows(table.where("city_id <> 0 AND serv_type > 0").drop("serv_type"))
+
+        noon, later = epoch(10), epoch(10, 12, 30)
+        sources.add("driver_snapshots", driver(5))
+        sources.add("driver_pings", {"driver_id": 5, "ping_time": noon}, {"driver_id": 5, "ping_time": 0})
+        sources.add("ride_order_log", order(1, arrive_time=later))
+        assert dashboard() == [(noon, 1001, 1, 1, 0, 1, 1), (later, 1001, 0, 0, 1, 0, 0)]
+        sources.add("ride_order_log", order(1, pos=2, city_id=1002, status=6))
+        with stopping(Database, "upsert"), pytest.raises(StreamingQueryException):
+            dashboard()
+        moved = [(noon, 1001, 0, 0, 0, 1, 1), (noon, 1002, 1, 1, 0, 0, 0)]
+        assert dashboard() == moved
+        assert dashboard(url=None) == moved

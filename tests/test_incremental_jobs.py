@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.days import DayRange
 from tallyhouse.plans import layers
 from tallyhouse.plans.definitions import sql_definition
+from tallyhouse.plans.drivers.portrait import driver_portrait
 from tallyhouse.plans.growth.logins import user_last_visit_snapshot
 from tallyhouse.plans.ingestion import landing, user_changes
 from tallyhouse.plans.ingestion.events import client_event_detail_hourly
@@ -22,7 +23,9 @@ from tests.comparison import assert_matches_sql, data_files, rows
 from tests.failures import Stop, stopping
 
 
-@pytest.mark.parametrize("job", [passenger_lifetime_snapshot, user_last_visit_snapshot])
+@pytest.mark.parametrize(
+    "job", [passenger_lifetime_snapshot, user_last_visit_snapshot, driver_portrait]
+)
 def test_rolled_snapshots_equal_one_computation(spark, awkward_dir, warehouse_dir, job):
     for run_day in (date(2024, 12, 17), jan(8), jan(8), None):
         snapshot = job(spark, awkward_dir, warehouse_dir, run_day)

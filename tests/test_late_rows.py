@@ -18,11 +18,11 @@ from tallyhouse.plans.rides.restatement import ride_nightly_restatement
 from tallyhouse.plans.risk.fraud import VERDICTS
 from tallyhouse.plans.schemas import SOURCE_TABLES
 from tallyhouse.plans.warehouse import Warehouse
-from tallyhouse.sources.filesystem import Note
+from tallyhouse.sources.manifest import ManifestTable
 from tallyhouse.sources.table import Table
-from tests.builders import Sources, jan, message, order, payment, utc
+from tests.builders import Sources, app_event, epoch, jan, message, order, payment, upload, utc
 from tests.comparison import assert_matches_sql, data_files, rows
-from tests.failures import Stop, stopping
+from tests.failures import Stop, damaged, stopping
 
 SOME_DAYS = DayRange(jan(8), jan(14))
 # Jobs whose days depend on messages logged on any other day.
@@ -34,7 +34,21 @@ FED_BY_VIEWS = [
 FED_BY_HISTORY = [
     "passenger_cube_daily", "idle_vehicle_report", "savings_ledger_report",
     "referral_attribution_upsert", "user_invitation_report", "geofence_sales_metrics",
+    "agent_daily_trade", "account_balance_report", "bonus_programme_report",
 ]
+# Jobs that roll history forward: their parameter for a night, and that night's part of a whole run.
+_LAST_PERIODS = "cohort_start + (age || ' ' || grain)::INTERVAL = date_trunc(grain, DATE '2025-01-15')"
+ROLLED = {
+    "active_users_exact": ("days", "dt = '2025-01-15'"),
+    "sales_chain_buyer_reach": ("days", "dt = '2025-01-15'"),
+    "first_transaction_repurchase": ("days", "first_dt BETWEEN '2024-12-16' AND '2025-01-15'"),
+    "new_passenger_cohorts": ("days", _LAST_PERIODS),
+    "driver_league_table": ("days", "period_start = date_trunc(grain, DATE '2025-01-15')"),
+    "wallet_period_close": ("days", "period_start = date_trunc(grain, DATE '2025-01-15')"),
+    "dormancy_segments": ("run_day", "true"),
+    "wallet_user_portrait": ("run_day", "true"),
+}
+AS_OF = ["driver_top_contacts", "passenger_lifetime_snapshot", "loan_detail_extract", "users_as_of"]
 
 
 @pytest.fixture(scope="module")
@@ -61,12 +75,44 @@ def test_a_run_for_some_days_opens_no_log_and_equals_the_whole(spark, built, awk
     assert assert_matches_sql(job(spark, *built, days=SOME_DAYS), sql, awkward_dir) > 0
 
 
-@pytest.mark.parametrize("name", ["driver_top_contacts", "passenger_lifetime_snapshot"])
+@pytest.mark.parametrize("name", AS_OF)
 def test_an_as_of_run_opens_no_log(spark, built, awkward_dir, name):
     job = all_jobs()[name]
     assert assert_matches_sql(job(spark, *built), sql_definition(job), awkward_dir) > 0
 
 
+@pytest.mark.parametrize("name", ROLLED)
+def test_a_night_reads_no_earlier_day_and_equals_a_whole_run(
+    spark, built, awkward_dir, warehouse_dir, name
+):
+    job, (parameter, part) = all_jobs()[name], ROLLED[name]
+    shutil.copytree(Path(built[1], "clean"), Path(warehouse_dir, "clean"))
+    folders = built[0], warehouse_dir
+    warehouse = Warehouse(spark, *folders)
+
+    def night(day):
+        when = DayRange.ending(day) if parameter == "days" else day
+        return job(spark, *folders, **{parameter: when})
+
+    night(jan(14))
+    with damaged(layers.ORDERS.table(warehouse), before=jan(14)):
+        with damaged(layers.PAYMENTS.table(warehouse), before=jan(14)):
+            sql = f"FROM ({sql_definition(job)}) WHERE {part}"
+            assert assert_matches_sql(night(jan(15)), sql, awkward_dir) > 0
+
+
+def test_a_late_cancellation_takes_its_order_from_the_promoter(spark, sources, warehouse_dir):
+    def credit_after(*changes):
+        sources.add("ride_order_log", *changes)
+        table = all_jobs()["referral_attribution_upsert"](spark, sources.dir, warehouse_dir)
+        return rows(table, "dt", "bound_users", "orders")
+
+    sources.add("app_uploads", upload("100", utc(9), app_event("bind_referral", 0, code="c")))
+    trips = [order(day, day, arrive_time=epoch(day)) for day in (9, 10)]
+    assert credit_after(*trips) == [(jan(9), 1, 1), (jan(10), 0, 1)]
+    assert credit_after(*(trip | {"status": 6, "__pos": "2"} for trip in trips)) == [(jan(9), 1, 0)]
+
+
 def test_a_reversal_and_a_late_payment_count_before_and_after_a_refresh(spark, sources, warehouse):
     def shares():
         fees = transaction_fee_shares(spark, sources.dir, warehouse.root, DayRange.ending(jan(10)))
@@ -75,33 +121,36 @@ def test_a_reversal_and_a_late_payment_count_before_and_after_a_refresh(spark, s
     sale = {"record_type": "pos", "amount": 100_000}
     sources.add("wallet_records", payment("0", day=2, **sale), payment("a", **sale))
     payment_layer_refresh(spark, sources.dir, warehouse.root)
-    untouched = data_files(f"{warehouse.root}/{layers.PAYMENTS.name}/dt=2025-01-02")
+    other_day = {"dt": "2025-01-02", "kind": "current"}
+    untouched = data_files(layers.PAYMENTS.table(warehouse).folder(other_day))
     assert shares() == {"a"}
     reversal = payment("a", order_status="REVERSED", update_time=utc(13), **sale)
     sources.add("wallet_records", reversal, payment("b", **sale))
     assert shares() == {"b"}
     assert layers.PAYMENTS.refresh(warehouse) == 1
     assert shares() == {"b"}
-    assert data_files(f"{warehouse.root}/{layers.PAYMENTS.name}/dt=2025-01-02") == untouched
+    assert data_files(layers.PAYMENTS.table(warehouse).folder(other_day)) == untouched
 
 
 def test_a_refresh_that_stopped_doubles_no_message(sources, warehouse):
     for expected in (1, 2):
         sources.add("server_log", message("order_risk_tags", utc(10), order_id=1))
-        with stopping(Note, "write", after=2 - expected), pytest.raises(Stop):
+        with stopping(ManifestTable, "commit"), pytest.raises(Stop):
             VERDICTS.refresh(warehouse)
         assert VERDICTS.read(warehouse).count() == expected
         VERDICTS.refresh(warehouse)
         assert VERDICTS.read(warehouse).count() == expected
 
 
-def test_a_day_lost_in_the_middle_of_a_swap_is_restored(sources, warehouse, warehouse_dir):
+def test_a_lost_day_is_restored(sources, warehouse):
     sources.add("ride_order_log", order(1, day=9), order(2))
     layers.ORDERS.refresh(warehouse)
-    shutil.rmtree(Path(warehouse_dir, layers.ORDERS.name, "dt=2025-01-09"))
+    lost = layers.ORDERS.table(warehouse).folder({"dt": "2025-01-09", "kind": "current"})
+    shutil.rmtree(lost.removeprefix("file:"))
     assert rows(layers.ORDERS.read(warehouse), "id") == [(1,), (2,)]
     layers.ORDERS.refresh(warehouse)
-    assert warehouse.table(layers.ORDERS.name).stored_days() == {jan(9), jan(10)}
+    sources.make_unreadable("ride_order_log")
+    assert rows(layers.ORDERS.read(warehouse), "dt") == [(jan(9),), (jan(10),)]
 
 
 def test_a_replaced_file_rebuilds_its_view(spark, sources, tmp_path, warehouse_dir):

@@ -36,6 +36,14 @@ class TestOrdering:
         keyed = [(draw.choice([1, 1, 1, 2, 3]), draw.randrange(90), n) for n in range(200)]
         return frame("k int, t int, id int", *keyed)
 
+    @pytest.mark.parametrize("block", ["t div 7", "(t * 3 + id % 3) div 4", "0"])
+    def test_ranks_equal_a_plain_window_even_where_blocks_part_a_tie(self, events, block):
+        scored = events.selectExpr("nullif(k, 3) AS k", "nullif(t div 3, 5) AS t", "id")
+        league = Window.partitionBy("k").orderBy(F.desc("t"))
+        ranks = F.rank().over(league), F.dense_rank().over(league)
+        plain = scored.select("*", *ranks, F.count("*").over(Window.partitionBy("k")))
+        assert rows(ordering.with_ranks(scored, ["k"], "t", block)) == rows(plain)
+
     @pytest.mark.parametrize("width", [1, 7, 1000])
     def test_next_row_does_not_depend_on_the_blocks(self, events, width):
         whole = F.lead("id").over(Window.partitionBy("k").orderBy("t", "id"))
@@ -256,3 +264,20 @@ class TestAlerts:
         ]
         rises = alerts.band_breaches(series_of_counts, "metric", 600, alerts.Band(low=None))
         assert rows(rises, "direction", "run_length") == [("high", 1), ("high", 1)]
+
+
+class TestNotIn:
+    LISTS = {"empty": [], "plain": [1, 1, 3], "with a null": [1, None], "only a null": [None]}
+    KEPT = {"empty": [None, 1, 2, 2], "plain": [2, 2], "with a null": [], "only a null": []}
+
+    @pytest.mark.parametrize("case", LISTS)
+    def test_one_list(self, spark, frame, case):
+        values, listed = frame("v int", *zip([None, 1, 2, 2])), frame("v int", *zip(self.LISTS[case]))
+        by_sql = spark.sql("FROM {a} SELECT v WHERE v NOT IN (SELECT v FROM {b})", a=values, b=listed)
+        assert rows(joins.not_in(values, listed, "v")) == rows(by_sql) == list(zip(self.KEPT[case]))
+
+    def test_a_list_per_group(self, frame):
+        values = frame("g string, v int", *((g, v) for g in self.LISTS for v in (None, 1, 2, 2)))
+        listed = frame("g string, v int", *((g, v) for g, own in self.LISTS.items() for v in own))
+        kept = [(case, value) for case, own in self.KEPT.items() for value in own]
+        assert rows(joins.not_in(values, listed, "v", per=["g"])) == kept

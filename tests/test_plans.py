@@ -1,23 +1,26 @@
 """The properties of physical plans that large and skewed inputs depend on."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.days import DayRange
-from tallyhouse.operators.joins import enrich
-from tallyhouse.operators.ordering import last_per_key
+from tallyhouse.operators.joins import enrich, not_in
+from tallyhouse.operators.ordering import last_per_key, with_ranks
 from tallyhouse.operators.spatial import points_in_polygons
 from tallyhouse.plans import layers
-from tallyhouse.plans.ingestion import landing
+from tallyhouse.plans.ingestion import landing, user_changes
 from tallyhouse.plans.rides.dispatch import dispatch_details, dispatch_messages
 from tallyhouse.plans.rides.facts import daily_order_states
 from tallyhouse.plans.rides.reports import city_trends
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.session import session_settings
-from tests.builders import jan, order, utc
-from tests.comparison import data_files
+from tallyhouse.sources import bucketed
+from tallyhouse.sources.snapshots import Snapshots
+from tests.builders import city, jan, order, user, utc
+from tests.comparison import data_files, rows
 
 ONE_DAY = DayRange.ending(jan(10))
 
@@ -121,3 +124,42 @@ def test_a_large_day_is_written_by_many_tasks_and_a_small_one_by_one(spark, ware
         warehouse.publish("t", skewed)
     assert len(data_files(f"{warehouse.root}/t/dt=2025-01-01")) > 4
     assert len(data_files(f"{warehouse.root}/t/dt=2025-01-02")) == 1
+
+
+def test_only_the_changes_are_shuffled_into_the_user_snapshot(sources, warehouse, plan, monkeypatch):
+    def load(hour, *changes):
+        delivery = warehouse.feed("user_log").rows([str(sources.add("user_log", *changes))])
+        snapshot = user_changes.load_user_changes(warehouse, delivery, utc(9, hour))
+        return dict(rows(snapshot, "user_id", "kyc_level"))
+
+    sources.add("cities", city(1, country_code="XA"))
+    levels = load(1, *(user(n, day=5, city_id=n % 2, kyc_level=1) for n in range(40)))
+    changes = [user(1, day=6), user(2, day=4, kyc_level=9), user(99, kyc_level=2)]
+    with patch.object(Snapshots, "write", autospec=True, side_effect=Snapshots.write) as write:
+        assert load(2, *changes) == levels | {1: None, 99: 2}
+    merge = plan(write.call_args.args[2])
+    down_to_previous = merge[: merge.index("Bucketed: true")]
+    assert "FullOuter" in down_to_previous and "Exchange" not in down_to_previous
+    assert len(data_files(f"{warehouse.root}/clean/users/utc_hour=2025-01-09T02")) == 8
+
+    monkeypatch.setattr(bucketed, "BUCKET_BYTES", 4_000)
+    assert load(3, *changes) == levels | {1: None, 99: 2}
+    assert len(data_files(f"{warehouse.root}/clean/users/utc_hour=2025-01-09T03")) > 8
+
+
+def test_a_large_list_for_not_in_is_not_broadcast(spark, plan):
+    values = spark.range(1_000).selectExpr("nullif(id, 5) AS v")
+    with session_settings(spark, SCALED_DOWN):
+        excluded = plan(not_in(values, spark.range(2_000).selectExpr("nullif(id, 7) AS v"), "v"))
+    assert "LeftAnti" in excluded and "Broadcast" not in excluded
+
+
+def test_ranking_sorts_no_row_of_a_tie_and_splits_its_join(spark, plan):
+    scores = spark.range(0, 300_000, numPartitions=16).selectExpr(
+        "if(id % 3 = 0, 0, id % 5000) AS score", "xxhash64(id) AS payload"
+    )
+    with session_settings(spark, SCALED_DOWN):
+        ranked = with_ranks(scores, [], "score", "score div 100")
+        last = ranked.selectExpr("max(rank) + count_if(score = 0)", "max(dense_rank)", "max(payload)")
+        assert last.collect()[0][:2] == (300_001, 5_000)
+        assert "skew=true" in plan(last)

@@ -13,9 +13,10 @@ from tallyhouse.plans.catalogue import all_jobs
 from tallyhouse.plans.definitions import sql_definition
 from tallyhouse.plans.drivers.work import rank_in_city
 from tallyhouse.plans.ingestion.refresh import stored_view_refresh
+from tallyhouse.plans.payments.bonuses import bonus_programme_report
 from tallyhouse.plans.payments.cards import card_channel_outcomes, channel_outcomes
 from tallyhouse.plans.payments.facts import payment_layer_refresh
-from tallyhouse.plans.payments.merchants import merchant_target_report
+from tallyhouse.plans.payments.merchants import CHAIN, merchant_target_report
 from tallyhouse.plans.payments.users import active_users_approximate
 from tallyhouse.plans.quality.checks import require_volume, volume_drop_check
 from tallyhouse.plans.rides.overview import global_operations_overview
@@ -23,7 +24,7 @@ from tallyhouse.plans.risk.fraud import unpaid_order_debts
 from tallyhouse.plans.risk.trips import TRACK_POINTS, trip_trajectory_export
 from tallyhouse.plans.warehouse import CheckFailed, Warehouse
 from tests.awkward import Awkward
-from tests.builders import city, epoch, jan, order, payment, user, utc
+from tests.builders import city, epoch, jan, order, payment, sale, staff, user, utc
 from tests.comparison import assert_matches_sql, assert_same_rows, duckdb_over, rows
 
 
@@ -134,36 +135,50 @@ def test_later_jobs_can_consult_the_volume_verdicts(spark, sources, warehouse):
 
 
 def test_merchant_scorecards(spark, sources):
-    def sale(order_no, day, buyer, merchant=8, **columns):
-        sides = {"originator_id": buyer, "affiliate_id": merchant, "affiliate_type": "MERCHANT"}
-        return payment(order_no, day, **sides, **columns)
-
-    def staff(day, leader):
-        return [
-            {"staff_id": 60, "dt": jan(day), "leader_id": leader, "job_level": 6},
-            {"staff_id": leader, "dt": jan(day), "leader_id": 0, "job_level": 1},
-        ]
-
     sources.add(
         "wallet_records",
         sale("a", 3, buyer=1), sale("b", 7, buyer=1), sale("c", 7, buyer=2, amount=2000),
-        sale("d", 7, buyer=3, order_status="FAIL"), sale("e", 7, buyer=1, merchant=9),
+        sale("d", 7, buyer=3, order_status="FAIL"), sale("e", 7, buyer=2),
+        sale("f", 2, buyer=4, merchant=9), sale("g", 3, buyer=4),
     )
-    sources.add("user_log", user(8, city_id=1, bd_id=60), user(9, city_id=1))
+    sources.add("user_log", user(8, city_id=1, bd_id=60), user(9, day=15, user_role="merchant"))
     sources.add("cities", city(1, country_code="XA"))
-    sources.add("staff_snapshots", *staff(5, leader=10), *staff(7, leader=11))
+    for day, leader in ((5, 10), (7, 11)):
+        sources.add("staff_snapshots", staff(60, day, leader_id=leader), staff(leader, day, 1))
     bonus = {"merchant_id": 8, "amount": 40, "used_amount": 30, "create_time": utc(7)}
-    others = [{"merchant_id": 9}, {"used_amount": None}, {"used_amount": 2, "create_time": utc(20)}]
+    others = [{"merchant_id": None}, {"used_amount": None}, {"used_amount": 2, "create_time": utc(4)}]
     sources.add("merchant_bonuses", bonus, *(bonus | other for other in others))
 
-    cards = merchant_target_report(spark, sources.dir).where("merchant_id = 8")
-    figures = ["attempts", "payments", "amount", "new_buyers", "returning_buyers", "bonus_used"]
-    assert rows(cards, "grain", "period_start", "country_code", "level_1_id", *figures) == [
-        ("day", jan(3), "XA", 10, 1, 1, 1000, 1, 0, 0),
-        ("day", jan(7), "XA", 11, 3, 2, 3000, 1, 1, 30),
-        ("month", jan(1), "XA", 11, 4, 3, 4000, 2, 0, 32),
-        ("week", date(2024, 12, 30), "XA", 10, 1, 1, 1000, 1, 0, 0),
-        ("week", jan(6), "XA", 11, 3, 2, 3000, 1, 1, 30),
+    cards = merchant_target_report(spark, sources.dir)
+    figures = ["created", "paid", "gmv", "buyers", "new_buyers", "returning_buyers", "bonus_used"]
+    own = cards.where("merchant_id = 8 AND country_code = 'XA'")
+    assert rows(own, "grain", "period_start", "level_1_id", *figures) == [
+        ("day", jan(3), 10, 2, 2, 2000, 2, 1, 1, 0),
+        ("day", jan(4), 10, 0, 0, 0, 0, 0, 0, 2),
+        ("day", jan(7), 11, 4, 3, 4000, 2, 1, 2, 30),
+        ("month", jan(1), 10, 2, 2, 2000, 2, 1, 1, 2),
+        ("month", jan(1), 11, 4, 3, 4000, 2, 1, 2, 30),
+        ("week", date(2024, 12, 30), 10, 2, 2, 2000, 2, 1, 1, 2),
+        ("week", jan(6), 11, 4, 3, 4000, 2, 1, 2, 30),
+    ]
+    other = cards.where("merchant_id <> 8 AND grain = 'day'")
+    assert rows(other, "period_start", "city_id", "created") == [(jan(2), -999, 1), (jan(15), -999, 0)]
+
+
+def test_a_used_bonus_marks_its_buyers_next_sale_once(spark, sources):
+    sources.add(
+        "wallet_records",
+        sale("before", 6, buyer=1), sale("failed", 7, buyer=1, order_status="FAIL"),
+        sale("marked", 7, buyer=1, merchant=9, amount=5000), sale("next", 7, buyer=1),
+        sale("other", 7, buyer=2, amount=3000), sale("unknown", 7, buyer=None),
+    )
+    bonus = {"user_id": 1, "amount": 40, "used_amount": 30, "create_time": utc(7)}
+    unused = bonus | {"user_id": 2, "used_amount": 0, "merchant_id": 8}
+    drawn = (row | {"bonus_id": n} for n, row in enumerate([bonus, bonus, unused]))
+    sources.add("merchant_bonuses", *drawn)
+    assert rows(bonus_programme_report(spark, sources.dir).drop(*CHAIN)) == [
+        (jan(6), 0, 0, 0, 0, 0, 0, 0, 1, 1, 1000, None),
+        (jan(7), 3, 2, 120, 60, 1, 1, 5000, 3, 2, 5000, 2500.0),
     ]
 
 

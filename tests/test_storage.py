@@ -9,6 +9,7 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.days import ALL_DAYS, DayRange
@@ -18,6 +19,7 @@ from tallyhouse.plans.warehouse import CheckFailed, Warehouse
 from tallyhouse.sources import filesystem, formats
 from tallyhouse.sources.housekeeping import merge_small_files
 from tallyhouse.sources.serving import replace_changed_days, retain_recent, upsert
+from tallyhouse.sources.table import on_days, whole_table
 from tests.builders import jan
 from tests.comparison import data_files, rows
 from tests.failures import Stop, stopping
@@ -45,15 +47,37 @@ class TestPublishing:
         assert rows(stored) == rows(old)
 
     def test_a_failed_check_keeps_the_older_version_and_shows_nothing_new(self, warehouse, frame):
-        table, good = warehouse.table("t"), frame(DAILY, (1, jan(1)))
+        good = frame(DAILY, (1, jan(1)))
         warehouse.publish_checked("t", good, ALL_DAYS, ["k"])
         for day in (jan(1), jan(2)):
             doubled = frame(DAILY, (2, day), (2, day))
             with pytest.raises(CheckFailed, match="1 repeated"):
                 warehouse.publish_checked("t", doubled, DayRange.ending(day), ["k"])
+        table = warehouse.manifest_table("t")
         assert table.ready_days() == {jan(1)}
         assert rows(table.read(good.schema)) == rows(good)
 
+    def test_checked_days_are_written_once_and_appear_together(self, warehouse, frame):
+        old = frame(DAILY, (1, jan(1)), (2, jan(2)), (3, jan(3)))
+        new, days = frame(DAILY, (20, jan(2)), (40, jan(4))), DayRange(jan(2), jan(4))
+        reader = warehouse.publish_checked("t", old, ALL_DAYS, ["k"])
+        with stopping(filesystem.Note, "write"), pytest.raises(Stop):
+            warehouse.publish_checked("t", new, days, ["k"])
+        assert rows(warehouse.manifest_table("t").read(old.schema)) == rows(old)
+        with stopping(DataFrameWriter, "save", after=1), stopping(DataFrameWriter, "parquet"):
+            assert rows(warehouse.publish_checked("t", new, days, ["k"])) == rows(new)
+        table = warehouse.manifest_table("t")
+        assert rows(table.read(old.schema)) == [(1, jan(1)), *rows(new)]
+        assert table.ready_days() == set(DayRange(jan(1), jan(4)))
+        assert rows(reader) == rows(old)
+
+    def test_a_partition_may_have_any_name_and_goes_when_its_day_is_rerun(self, warehouse, frame):
+        names = [None, "a/b", "50%", "it's", "é =*", "{x}"]
+        for kept in (names, names[:3], names[3:]):
+            given = frame(f"{DAILY}, c string", *((n, jan(1), c) for n, c in enumerate(kept)))
+            stored = warehouse.publish_checked("t", given, ALL_DAYS, ["k"], ("c", "dt"))
+            assert rows(stored) == rows(given)
+
     def test_a_whole_table_changes_only_with_its_pointer(self, warehouse, frame):
         table = warehouse.table("t", ())
         for k in (1, 2, 3):
@@ -78,23 +102,28 @@ class TestPublishing:
 
     def test_replacing_a_day_withdraws_its_mark(self, warehouse, frame):
         warehouse.publish_checked("t", frame(DAILY, (1, jan(1)), (2, jan(2))), ALL_DAYS, ["k"])
-        warehouse.table("t").overwrite(frame(DAILY, (3, jan(2))))
-        assert warehouse.table("t").ready_days() == {jan(1)}
+        checked, plain = warehouse.manifest_table("t"), warehouse.table("plain")
+        unchecked = frame(DAILY, (3, jan(2)))
+        assert checked.commit(checked.draft(unchecked), on_days([jan(2)])).ready_days() == {jan(1)}
+        plain.mark_days_ready([jan(1), jan(2)])
+        plain.overwrite(unchecked)
+        assert plain.ready_days() == {jan(1)}
 
     def test_an_empty_table_can_be_refused(self, warehouse, frame):
         with pytest.raises(CheckFailed, match="empty"):
             warehouse.publish_checked("t", frame(DAILY), ALL_DAYS, ["k"], allow_empty=False)
 
     def test_only_passing_days_replace_their_older_version(self, warehouse, frame):
-        target = warehouse.table("t")
-        target.overwrite(frame(DAILY, (0, jan(1)), (0, jan(2)), (0, jan(3))))
+        older = warehouse.manifest_table("t")
+        older.commit(older.draft(frame(DAILY, (0, jan(1)), (0, jan(2)), (0, jan(3)))), whole_table)
         new = frame(DAILY, (1, jan(1)), (2, jan(2)), (2, jan(2)), (4, jan(4)))
-        verdicts = publish_passing_days(target, new, ["k"], DayRange(jan(1), jan(3)))
+        verdicts = publish_passing_days(older.table, new, ["k"], DayRange(jan(1), jan(3)))
         assert rows(verdicts) == [
             (jan(1), 1, 0, "published", 1, True),
             (jan(2), 2, 1, "duplicates", 1, False),
             (jan(3), 0, 0, "empty", 1, False),
         ]
+        target = warehouse.manifest_table("t")
         assert rows(target.read(new.schema)) == [(0, jan(2)), (0, jan(3)), (1, jan(1))]
         assert target.ready_days() == {jan(1)}
 

@@ -81,7 +81,23 @@ def test_a_batch_keeps_no_state_and_opens_no_unrelated_day(sources, warehouse):
     assert run(payment("c", day=10)) == [(1,), (2,)]
 
 
-def test_a_crowded_ledger_day_is_compacted(spark, sources, warehouse_dir, monkeypatch):
+def test_a_batch_opens_and_compacts_only_its_own_hours(spark, sources, warehouse_dir, monkeypatch):
+    def counted_after(name, hour):
+        at = utc(10, hour)
+        sources.add("wallet_records", payment(name, create_time=at, update_time=at))
+        totals = payments.stream_payment_hourly_refresh(spark, sources.dir, warehouse_dir)
+        return rows(totals, "transactions")
+
+    monkeypatch.setattr(ledgers, "SPARE_FILES", 2)
+    counted_after("a", 8)
+    (morning,) = data_files(f"{warehouse_dir}/ledger")
+    morning.write_text("damaged for the test")
+    counted_after("b", 9)
+    assert counted_after("c", 9) == [(1,), (2,)]
+    assert len(data_files(f"{warehouse_dir}/ledger") - {morning}) == 1
+
+
+def test_a_crowded_ledger_hour_is_compacted(spark, sources, warehouse_dir, monkeypatch):
     monkeypatch.setattr(ledgers, "SPARE_FILES", 3)
     for minute in range(3):
         sources.add("wallet_records", payment("a", update_time=utc(10, 12, minute), amount=minute))
