@@ -8,7 +8,6 @@ import sys
 from itertools import chain, groupby
 
 import regex
-import tiktoken
 
 _CLASSES = (r"\p{L}", r"\p{N}")
 
@@ -20,6 +19,9 @@ def every_character() -> str:
 
 def with_tiktoken_classes(pattern: str) -> str:
     """``pattern`` for the ``regex`` module, with just the letters and numbers of tiktoken."""
+    # Only the tokeniser needs this library, so the other operators load without it.
+    import tiktoken
+
     characters, single_bytes = every_character(), {bytes([byte]): byte for byte in range(256)}
     for name in _CLASSES:
         probe = tiktoken.Encoding("", pat_str=name, mergeable_ranks=single_bytes, special_tokens={})

@@ -4,9 +4,10 @@ Close unit vectors stay close on most random lines. On each of many lines the ve
 and a query collides with those inside a window centred on it. Only a pair that collides often
 enough has its cosine computed; that count follows from the recall asked for.
 
-Windows alone would still let every pair collide somewhere. The vectors are therefore dealt several
-times into cells of a few thousand, by their signs on further lines, and counted within a cell. A
-crowded cell is cut into blocks, and each pair of blocks is a piece of work of bounded size.
+Windows alone still let every pair collide somewhere, so counting them takes quadratic time. Given a
+``cell_size``, the vectors are therefore dealt several times into cells, by their signs on further
+lines, and counted within a cell. A crowded cell, or the whole table, is cut into blocks, and each
+pair of blocks is a piece of work of bounded size.
 """
 
 import math
@@ -42,7 +43,12 @@ class SearchPlan(NamedTuple):
 
 
 def plan_search(
-    vectors: int, threshold: float, miss_rate: float, lines: int, cell_size: int, seed: int = 0
+    vectors: int,
+    threshold: float,
+    miss_rate: float,
+    lines: int,
+    cell_size: int | None,
+    seed: int = 0,
 ) -> SearchPlan:
     """The cheapest plan that misses at most ``miss_rate`` of the pairs right at ``threshold``.
 
@@ -54,7 +60,7 @@ def plan_search(
         apart = 1 - same_sign**signs
         return math.ceil(math.log(miss_rate / 2, apart)) if apart else 1
 
-    most_signs = math.ceil(math.log2(max(vectors / cell_size, 1)))
+    most_signs = math.ceil(math.log2(max(vectors / cell_size, 1))) if cell_size else 0
     signs = min((0, most_signs), key=lambda count: deals_for(count) / 2**count)
     collides = math.erf(_WINDOW_DEVIATIONS / math.sqrt(2))
     misses = 1 - collides
@@ -70,6 +76,7 @@ def embedding_classes(
     miss_rate: float = 1e-4,
     lines: int = 48,
     block_size: int = 4096,
+    cell_size: int | None = None,
     seed: int = 0,
 ) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id`` and ``kept``, for the least id of each class.
@@ -79,6 +86,9 @@ def embedding_classes(
     with at most the probability ``miss_rate``, closer ones far less often. Equal vectors are
     searched once. Links are counted and contracted where they are found, and never listed.
 
+    Without ``cell_size``, collisions are counted between all vectors, however many. With it, they
+    are counted inside cells of about that size wherever that is less work for the same recall.
+
     A vector that is null, empty or zero, or holds a null or non-finite value, links with nothing;
     nor do vectors of different lengths. There is one row per id, as
     :func:`~tallyhouse.llm.tables.identified` picks it. Other columns are ignored.
@@ -93,7 +103,7 @@ def embedding_classes(
                 F.min("vec_id").cast("long").alias("node"), F.count("*").alias("copies")
             )
         )
-        plan = plan_search(distinct.count(), threshold, miss_rate, lines, block_size // 2, seed)
+        plan = plan_search(distinct.count(), threshold, miss_rate, lines, cell_size, seed)
         dealt = work.table(distinct.withColumn("cells", _cells(plan)))
 
         def search(tile: pa.Table) -> pa.Table:

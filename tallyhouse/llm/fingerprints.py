@@ -9,6 +9,7 @@ similarity: the sum of the smaller weights over the sum of the larger ones.
 
 import random
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,9 +18,8 @@ from tallyhouse.llm.tables import words_of
 
 _DIGITS = 8  # Hexadecimal digits of one sample in a fingerprint.
 
-# A winning value times the text's total weight is exponentially distributed. It exceeds this in one
-# sample of nine million, so larger values are neither worked out nor told apart.
-_HOPELESS = 16.0
+# The factor by which a draw must lose before it is passed over. It covers all rounding.
+_MARGIN = 1.0001
 
 
 def fingerprints(
@@ -31,9 +31,12 @@ def fingerprints(
     is unlike all others. Rows with equal keys, null ones too, give one row, in which each word has
     its highest count; a repeated row thus changes nothing. Other columns are ignored.
 
-    Words are counted inside their row, and only the winning draws are shuffled.
+    Words are counted inside their row, and only the winning draws are shuffled. A draw that cannot
+    beat that of the text's heaviest word is not worked out, which never changes the winner.
     """
-    draws = _promising_draws(_weighted_terms(docs, keys), samples, seed)
+    generator = random.Random(seed)
+    salts = F.lit([generator.getrandbits(63) for _ in range(samples)])
+    draws = _promising_draws(_weighted_terms(docs, keys, salts), salts)
     draws = draws.groupBy(*_key_names(keys), "sample").agg(F.min("draw").alias("draw"))
     winners = [F.min(F.when(F.col("sample") == n, F.col("draw"))) for n in range(samples)]
     identities = F.transform(
@@ -62,8 +65,11 @@ def _key_names(keys: Sequence[str]) -> list[str]:
     return [f"key_{number}" for number in range(len(keys))]
 
 
-def _weighted_terms(docs: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per text and different word, from the runs in the text's sorted word hashes."""
+def _weighted_terms(docs: DataFrame, keys: Sequence[str], salts: Column) -> DataFrame:
+    """One row per text and different word, from the runs in the text's sorted word hashes.
+
+    ``to_beat`` holds the values that the text's heaviest word draws.
+    """
     names = _key_names(keys)
     words = docs.select(*keys, words_of(F.col("text"))).toDF(*names, "words")
     or_blank = F.when(F.size("words") > 0, F.col("words")).otherwise(F.array(F.lit("")))
@@ -73,43 +79,66 @@ def _weighted_terms(docs: DataFrame, keys: Sequence[str]) -> DataFrame:
         terms, lambda term, at: F.when(term == F.get(terms, at + 1), 0).otherwise(at + 1)
     )
     run_starts = F.slice(F.array_prepend("end", 0), 1, F.size("end"))
-    runs = F.arrays_zip(F.array_distinct(terms).alias("term"), run_starts.alias("start"), "end")
+    weights = F.zip_with("end", run_starts, lambda end, start: (end - start).cast("double"))
+    runs = F.arrays_zip(weights.alias("weight"), F.array_distinct(terms).alias("term"))
+
+    def values_of(run: Column) -> Column:
+        bits = F.transform(salts, lambda salt: _bits(run["term"], salt))
+        return F.transform(bits, lambda own: _draw(own, run["weight"]).value * _MARGIN)
+
     # An inner generator would make the optimiser repeat all of this in a filter for empty lists.
     return (
         words.select(*names, hashed.alias("terms"))
         .withColumn("end", F.array_remove(run_ends, 0))
-        .select(*names, (_HOPELESS / F.size(terms)).alias("ceiling"), runs.alias("runs"))
-        .select(*names, "ceiling", F.inline_outer("runs"))
-        .withColumn("weight", (F.col("end") - F.col("start")).cast("double"))
+        .select(*names, runs.alias("runs"))
+        .withColumn("to_beat", F.transform(F.array(F.array_max("runs")), values_of)[0])
+        .select(*names, "to_beat", F.inline_outer("runs"))
     )
 
 
-def _promising_draws(terms: DataFrame, samples: int, seed: int) -> DataFrame:
-    """Each term's draws that can win, packed as value above identity so that ``min`` picks one.
+class _Draw(NamedTuple):
+    """A term's ``t`` and ``value`` in one sample, and a bound on that which needs no logarithm."""
+
+    t: Column
+    value: Column
+    at_least: Column
+
+
+def _bits(term: Column, salt: Column) -> Column:
+    return F.xxhash64(term.bitwiseXOR(salt))
+
+
+def _draw(bits: Column, weight: Column) -> _Draw:
+    """The draw that 64 random bits give a term.
 
     The sum of two exponential variates is Gamma(2, 1), and the share of one in it is uniform and
     independent of the sum. Using this twice gives c, r and b from three uniform numbers, in such a
     way that the first exponential alone is the value of a word that occurs once.
     """
-    generator = random.Random(seed)
-    salts = F.lit([generator.getrandbits(63) for _ in range(samples)])
-    weight, ceiling = F.col("weight"), F.col("ceiling")
-    bits = F.xxhash64(F.col("term").bitwiseXOR(F.col("salt")))
     first, second, third = _uniform(bits, 32, 32), _uniform(bits, 16, 16), _uniform(bits, 0, 16)
     once = -F.ln(first)
     c = -F.ln(first * second)
     r = -F.ln(once / c * third)
     r_times_b = -F.ln(third)
-    t = F.when(weight == 1, 0).otherwise(F.floor((F.ln(weight) + r_times_b) / r))
-    value = F.when(F.col("t") == 0, once).otherwise(once * F.exp(-r * F.col("t")))
-    # A bound on the value that rules most draws out without a logarithm.
-    at_least = (1 - first) * F.when(weight == 1, 1.0).otherwise(third / weight)
-    value_bits = F.floor(F.least(value / ceiling, F.lit(1.0)) * ((1 << 31) - 1))
-    identity = F.shiftrightunsigned(F.xxhash64(bits, "t"), 32)
+    t = F.floor((F.ln(weight) + r_times_b) / r)
+    return _Draw(
+        t=F.when(weight == 1, 0).otherwise(t),
+        value=F.when(weight == 1, once).otherwise(once * F.exp(-r * t)),
+        at_least=(1 - first) * F.when(weight == 1, 1.0).otherwise(third / weight),
+    )
+
+
+def _promising_draws(terms: DataFrame, salts: Column) -> DataFrame:
+    """Each term's draws that can win, packed as value above identity so that ``min`` picks one."""
+    bits = F.col("bits")
+    t, value, at_least = _draw(bits, F.col("weight"))
+    # The logarithm of a value lies well within -64 and 64, so this fills 31 bits.
+    value_bits = F.floor((F.ln(value) + 64) * (1 << 24))
+    identity = F.shiftrightunsigned(F.xxhash64(bits, t), 32)
     return (
         terms.select("*", F.posexplode(salts).alias("sample", "salt"))
-        .where(at_least < ceiling)
-        .withColumn("t", t)
+        .withColumn("bits", _bits(F.col("term"), F.col("salt")))
+        .where(at_least <= F.get("to_beat", "sample"))
         .withColumn("draw", F.shiftleft(value_bits, 32).bitwiseOR(identity))
     )
 

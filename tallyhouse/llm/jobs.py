@@ -25,8 +25,10 @@ from tallyhouse.llm.vocabulary import rank_file, read_pieces
 from tallyhouse.llm.words import SLICE_BYTES
 
 LOW_QUALITY = "low_quality"
-# Junk is held to a small share, and the languages are evened out without repeating any document.
-MIXTURE = Targets(weights={LOW_QUALITY: 0.05}, flattening=0.5, max_rate=1.0)
+# Junk is held to a small share. A tenth of the rest makes way to even the languages out, and no
+# document is repeated.
+MIXTURE = Targets(ceilings={LOW_QUALITY: 0.05}, budget=0.9, flattening=0.5, max_rate=1.0)
+EMBEDDING_CELL_SIZE = 2048
 SHARDS = 16
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -111,7 +113,8 @@ def language_predictions(
 
 def embedding_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each vector's links at a cosine of 0.9 or more, and its class."""
-    return embedding_classes(read_table(spark, source_dir, "embeddings"))
+    vectors = read_table(spark, source_dir, "embeddings")
+    return embedding_classes(vectors, cell_size=EMBEDDING_CELL_SIZE)
 
 
 def document_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -24,10 +24,52 @@ _KEYWORDS = {"type", "enum", "minimum", "maximum", "minLength", "maxLength", "pa
 _KEYWORDS |= {"properties", "required", "additionalProperties"}
 _ANNOTATIONS = {"title", "description", "default", "examples", "format", "$schema"}
 
+_INSIDE_STRING = r'(?:[^"\\]++|\\.)*+"'
+_TOKEN = rf'"{_INSIDE_STRING}|-?\d[\d.eE+-]*+|[^"\d-]++'
+_NUMBER = r"^(-?)(\d+)\.?(\d*)[eE]?([+-]?\d*)$"
+# Spark reads a number exactly unless it has an exponent or very many digits.
+_MAY_BE_ROUNDED = r"\d[eE]|\d{19}"
+# A number is written with an exponent only if that spares more zeros than this.
+_MOST_ZEROS = 20
+
 
 def canonical_json(text: Column) -> Column:
-    """``text`` with sorted keys and no white space; null if it is malformed or repeats a key."""
-    return F.to_json(F.try_parse_json(text))
+    """``text`` with sorted keys and no white space; null if it is malformed or repeats a key.
+
+    Numbers keep their exact value, whatever their size, and equal ones are spelled alike.
+    """
+
+    def as_string(token: Column) -> Column:
+        """Numbers pass through the parser as strings. A first letter tells the two apart."""
+        number = F.concat(F.lit('"n'), _canonical_number(token), F.lit('"'))
+        string = F.overlay(token, F.lit('"s'), 1, 1)
+        return F.when(token.startswith('"'), string).when(token.rlike(_NUMBER), number).otherwise(token)
+
+    tokens = F.regexp_extract_all(text, F.lit(_TOKEN), 0)
+    in_order = F.to_json(F.try_parse_json(F.array_join(F.transform(tokens, as_string), "")))
+    exact = F.regexp_replace(in_order, f'"n([^"]*+)"|(")s({_INSIDE_STRING})', "$1$2$3")
+    parsed = F.try_parse_json(text)
+    return F.when(text.rlike(_MAY_BE_ROUNDED) & parsed.isNotNull(), exact).otherwise(F.to_json(parsed))
+
+
+def _canonical_number(token: Column) -> Column:
+    """The number without needless zeros. One whose exponent is beyond 32 bits stays as written."""
+    sign, whole, fraction, exponent = (F.regexp_extract(token, _NUMBER, n) for n in range(1, 5))
+    zero, dot = F.lit("0"), F.lit(".")
+    written = F.ltrim(F.concat(whole, fraction), zero)
+    digits = F.rtrim(written, zero)
+    shift = F.when(exponent == "", 0).otherwise(exponent.try_cast("int")).cast("long")
+    # The value is 0.<digits> times ten to this power.
+    power = shift + F.length(written) - F.length(fraction)
+    zeros = power - F.length(digits)
+    leading = F.rtrim(F.overlay(digits, dot, 2, 0), dot)
+    size = (
+        F.when(F.greatest(zeros, -power) > _MOST_ZEROS, F.concat_ws("e", leading, power - 1))
+        .when(zeros >= 0, F.concat(digits, F.repeat(zero, zeros.cast("int"))))
+        .when(power > 0, F.overlay(digits, dot, power.cast("int") + 1, 0))
+        .otherwise(F.concat(zero, dot, F.repeat(zero, -power.cast("int")), digits))
+    )
+    return F.when(digits == "", zero).otherwise(F.coalesce(F.concat(sign, size), token))
 
 
 def violations(value: Column, schema: Schema, exempt: str | None = None, path: str = "$") -> Column:
@@ -70,13 +112,17 @@ def _value_tests(value: Column, schema: Schema) -> dict[str, Column]:
     def is_a(kind: str) -> Column:
         if kind == "integer":
             return F.coalesce(number % 1 == 0, F.lit(False))
-        return text.rlike(f"^(?:{_OPENINGS[kind]})")
+        # A number beyond the range of a double would be written as the string "Infinity".
+        is_double = F.schema_of_variant(value) == "DOUBLE"
+        return F.when(is_double, kind == "number").otherwise(text.rlike(f"^(?:{_OPENINGS[kind]})"))
 
     number = F.when(is_a("number"), value.try_cast("double"))
     string = F.when(is_a("string"), value.try_cast("string"))
     tests = {
         "type": lambda kinds: ~reduce(or_, map(is_a, [kinds] if isinstance(kinds, str) else kinds)),
-        "enum": lambda values: ~text.isin([canonical_json(F.lit(json.dumps(v))) for v in values]),
+        "enum": lambda values: ~canonical_json(text).isin(
+            [canonical_json(F.lit(json.dumps(allowed))) for allowed in values]
+        ),
         "minimum": lambda least: number < least,
         "maximum": lambda most: number > most,
         "minLength": lambda least: F.length(string) < least,

@@ -7,6 +7,7 @@ forward-backward algorithm. The vocabulary itself is never changed.
 """
 
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -21,8 +22,8 @@ from tallyhouse.llm.words import (
     LETTERS,
     Words,
     binary_parts,
-    enumerate_runs,
     folded,
+    offsets_of,
     slices,
     spans_of,
     struct_of,
@@ -30,13 +31,26 @@ from tallyhouse.llm.words import (
 
 UNDETERMINED = "und"
 
-# Longer words are scored in consecutive runs of this many bytes, whose sums cannot underflow.
-LONGEST_RUN = 32
 _PSEUDO_COUNT = 0.01
 # Lattice values, of all languages together, that a task holds at a time.
 _LATTICE_CELLS = 4_000_000
 
-Edges = list[tuple[np.ndarray, np.ndarray, np.ndarray]]
+
+class Lattice(NamedTuple):
+    """Every occurrence of a piece in some words, as an edge from a ``source`` to a ``target`` node.
+
+    Where no piece crosses from one byte to the next, every segmentation is cut. Sums over a word are
+    therefore products of those over the stretches between such places. Each edge lies in one
+    ``stretch``, and each stretch has a first and a last node and belongs to a ``word``.
+    """
+
+    source: np.ndarray
+    target: np.ndarray
+    piece: np.ndarray
+    stretch: np.ndarray
+    firsts: np.ndarray
+    lasts: np.ndarray
+    word: np.ndarray
 
 
 class PieceTrie(NamedTuple):
@@ -44,7 +58,6 @@ class PieceTrie(NamedTuple):
 
     steps: pd.Index
     piece_at: np.ndarray
-    piece_sizes: np.ndarray
 
 
 class LanguageModel(NamedTuple):
@@ -67,7 +80,7 @@ def piece_trie(pieces: list[bytes]) -> PieceTrie:
         ends.append(node)
     piece_at = np.full(len(nodes) + 1, -1, np.int32)
     piece_at[ends] = np.arange(len(pieces))
-    return PieceTrie(pd.Index(list(nodes)), piece_at, np.array([len(piece) for piece in pieces]))
+    return PieceTrie(pd.Index(list(nodes)), piece_at)
 
 
 def fit_languages(
@@ -113,82 +126,83 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 def word_log_likelihoods(words: pa.Array, trie: PieceTrie, probabilities: np.ndarray) -> np.ndarray:
     """For each word and column of ``probabilities``, the log of the sum over all segmentations."""
-    weights = _per_byte_scaled(probabilities, trie)
-    found = [np.empty((0, weights.shape[1]))]
-    for part in _lattice_parts(words, weights.shape[1]):
-        edges, firsts, lasts = _lattice(part, trie)
-        forward = _path_sums(edges, weights, firsts, lasts[-1] + 1)
-        found.append(np.log(forward[lasts]) - np.log(256) * (lasts - firsts)[:, None])
-    return np.concatenate(found)
-
-
-def _runs(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
-    """Text number and bytes of each lower-cased word, led by a blank and cut into short runs."""
+    languages, weights = probabilities.shape[1], np.log(probabilities)
+    found = np.zeros((len(words), languages))
+    for part in slices(words, _LATTICE_CELLS // max(languages, 4)) if len(words) else ():
+        lattice = _lattice(words[part], trie)
+        at_once = max(2 * _LATTICE_CELLS // lattice.lasts[-1], 1)
+        for first in range(0, languages, at_once):
+            sums = _forward(lattice, weights[:, first : first + at_once])[lattice.lasts]
+            for number, per_stretch in enumerate(sums.T, first):
+                found[part, number] = np.bincount(lattice.word, per_stretch)
+    return found
+
+
+def _words(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """Text number and bytes of each whole lower-cased word, led by a blank."""
     words = Words(folded(texts), LETTERS)
-    starts = words.starts - 1
-    words.data[starts] = ord(" ")
-    word, run = enumerate_runs((words.ends - starts + LONGEST_RUN - 1) // LONGEST_RUN)
-    run_starts = starts[word] + run * LONGEST_RUN
-    run_ends = np.minimum(run_starts + LONGEST_RUN, words.ends[word])
-    return words.text_numbers()[word], spans_of(words.data, run_starts, run_ends)
+    words.data[words.starts - 1] = ord(" ")
+    return words.text_numbers(), spans_of(words.data, words.starts - 1, words.ends)
 
 
 def _has_letter(texts: pa.Array) -> np.ndarray:
     return pc.match_substring_regex(texts, r"\pL").fill_null(False).to_numpy(zero_copy_only=False)
 
 
-def _lattice_parts(words: pa.Array, languages: int) -> Iterator[pa.Array]:
-    at_once = max(1, _LATTICE_CELLS // ((LONGEST_RUN + 1) * max(languages, 4)))
-    return (words[start : start + at_once] for start in range(0, len(words), at_once))
+def _lattice(words: pa.Array, trie: PieceTrie) -> Lattice:
+    """Walks the trie from all bytes at once, so the longest piece bounds the number of steps."""
+    offsets, data = binary_parts(words)
+    word_ends, start = np.repeat(offsets[1:], np.diff(offsets)), np.arange(len(data))
+    node, length, reach, edges = np.zeros(len(data), np.int64), 0, start + 1, []
+    while len(start):
+        node = trie.steps.get_indexer(256 * node + data[start + length]) + 1
+        length += 1
+        piece = trie.piece_at[node]
+        found = start[piece >= 0]
+        reach[found] = found + length
+        edges.append((found, found + length, piece[piece >= 0]))
+        going_on = (node > 0) & (start + length < word_ends[start])
+        start, node = start[going_on], node[going_on]
+
+    ends = np.flatnonzero(np.maximum.accumulate(reach) == np.arange(1, len(data) + 1)) + 1
+    sizes, numbers = np.diff(ends, prepend=0), np.arange(len(ends))
+    source, target, piece = map(np.concatenate, zip(*edges))
+    stretch, lasts = np.repeat(numbers, sizes)[source], ends + numbers
+    word = np.searchsorted(offsets, ends) - 1
+    return Lattice(source + stretch, target + stretch, piece, stretch, lasts - sizes, lasts, word)
 
 
-def _lattice(words: pa.Array, trie: PieceTrie) -> tuple[Edges, np.ndarray, np.ndarray]:
-    """Every occurrence of a piece as an edge (from, to, piece), and each word's end points.
+def _forward(lattice: Lattice, weights: np.ndarray) -> np.ndarray:
+    """For each node and column of log ``weights``, the log of the sum over all paths to it.
 
-    Edges come in groups with at most one per word, ordered by where they start in their word.
+    Logarithms keep the sums in range however long a stretch is. All stretches advance together.
     """
-    offsets, data = binary_parts(words)
-    sizes = np.diff(offsets)
-    firsts = offsets[:-1] + np.arange(len(words))
-    edges = []
-    for start in range(sizes.max()):
-        word = np.flatnonzero(sizes > start)
-        node, end = np.zeros(len(word), np.int64), start
-        while len(word):
-            node = trie.steps.get_indexer(256 * node + data[offsets[word] + end]) + 1
-            end += 1
-            piece = np.where(node > 0, trie.piece_at[node], -1)
-            origin = firsts[word[piece >= 0]]
-            edges.append((origin + start, origin + end, piece[piece >= 0]))
-            going_on = (node > 0) & (sizes[word] > end)
-            word, node = word[going_on], node[going_on]
-    return edges, firsts, firsts + sizes
-
-
-def _per_byte_scaled(probabilities: np.ndarray, trie: PieceTrie) -> np.ndarray:
-    """A factor of 256 per byte is the same for all segmentations, and keeps their sums in range."""
-    return probabilities * 256.0 ** np.minimum(trie.piece_sizes, LONGEST_RUN)[:, None]
-
-
-def _path_sums(edges: Edges, weights: np.ndarray, origins: np.ndarray, size: int) -> np.ndarray:
-    sums = np.zeros((size, weights.shape[1]))
-    sums[origins] = 1
-    for source, target, piece in edges:
-        arriving = sums.take(source, axis=0) * weights.take(piece, axis=0)
-        sums[target] = sums.take(target, axis=0) + arriving
+    sums = np.full((max(lattice.firsts[-1], lattice.lasts[-1]) + 1, weights.shape[1]), -np.inf)
+    sums[lattice.firsts] = 0
+    step = np.abs(lattice.source - lattice.firsts[lattice.stretch])
+    order = np.argsort(step.astype(np.min_scalar_type(step.max())), kind="stable")
+    sources, targets, pieces = (edges[order] for edges in lattice[:3])
+    for first, end in pairwise(offsets_of(np.bincount(step))):
+        arriving = sums.take(sources[first:end], axis=0) + weights.take(pieces[first:end], axis=0)
+        sums[targets[first:end]] = np.logaddexp(sums.take(targets[first:end], axis=0), arriving)
     return sums
 
 
+def _backward(lattice: Lattice, weights: np.ndarray) -> np.ndarray:
+    source, target, piece, stretch, firsts, lasts, word = lattice
+    return _forward(Lattice(target, source, piece, stretch, lasts, firsts, word), weights)
+
+
 def _predictions(texts: pa.Array, model: LanguageModel) -> pa.Array:
     if not model.languages:
         return struct_of(
             lang_pred=pa.repeat(UNDETERMINED, len(texts)), lang_score=np.zeros(len(texts))
         )
-    text, runs = _runs(texts)
-    runs = runs.dictionary_encode()
-    per_run = word_log_likelihoods(runs.dictionary, model.trie, model.probabilities)
-    run = runs.indices.to_numpy()
-    sums = [np.bincount(text, column.take(run), len(texts)) for column in per_run.T]
+    text, words = _words(texts)
+    words = words.dictionary_encode()
+    per_word = word_log_likelihoods(words.dictionary, model.trie, model.probabilities)
+    word = words.indices.to_numpy()
+    sums = [np.bincount(text, column.take(word), len(texts)) for column in per_word.T]
     scores = np.column_stack(sums) + model.log_priors
     posterior = 1 / np.exp(scores - scores.max(axis=1, keepdims=True)).sum(axis=1)
     readable = _has_letter(texts)
@@ -204,8 +218,8 @@ def _word_counts(examples: DataFrame) -> DataFrame:
         for batch in batches:
             batch = batch.filter(_has_letter(batch["text"]))
             for part in slices(batch["text"]):
-                text, runs = _runs(batch["text"][part])
-                uses = pa.table({"label": batch["label"][part].take(text), "word": runs})
+                text, words = _words(batch["text"][part])
+                uses = pa.table({"label": batch["label"][part].take(text), "word": words})
                 grouped = uses.group_by(["label", "word"], use_threads=False)
                 yield from grouped.aggregate([([], "count_all")]).to_batches()
 
@@ -218,8 +232,7 @@ def _expected_pieces(counts: DataFrame, model: LanguageModel) -> np.ndarray:
     """How often each language is expected to have used each piece, given its words."""
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights = _per_byte_scaled(model.probabilities, model.trie)
-        expected = np.zeros_like(weights)
+        weights, expected = model.probabilities, np.zeros_like(model.probabilities)
         for batch in batches:
             for number, language in enumerate(model.languages):
                 own = batch.filter(pc.equal(batch["label"], language))
@@ -234,11 +247,9 @@ def _expected_pieces(counts: DataFrame, model: LanguageModel) -> np.ndarray:
 
 
 def _piece_uses(words: pa.RecordBatch, trie: PieceTrie, weights: np.ndarray) -> np.ndarray:
-    edges, firsts, lasts = _lattice(words["word"], trie)
-    reverse = [(target, source, piece) for source, target, piece in reversed(edges)]
-    forward = _path_sums(edges, weights, firsts, lasts[-1] + 1)[:, 0]
-    backward = _path_sums(reverse, weights, lasts, lasts[-1] + 1)[:, 0]
-    scale = np.repeat(words["uses"].to_numpy() / forward[lasts], lasts - firsts + 1)
-    source, target, piece = map(np.concatenate, zip(*edges))
-    share = forward[source] * weights[piece, 0] * backward[target] * scale[source]
-    return np.bincount(piece, share, len(weights))
+    lattice, weights = _lattice(words["word"], trie), np.log(weights)
+    forward, backward = _forward(lattice, weights)[:, 0], _backward(lattice, weights)[:, 0]
+    through = forward[lattice.source] + weights[lattice.piece, 0] + backward[lattice.target]
+    share = np.exp(through - forward[lattice.lasts][lattice.stretch])
+    uses = words["uses"].to_numpy()[lattice.word][lattice.stretch]
+    return np.bincount(lattice.piece, share * uses, len(weights))

@@ -7,13 +7,12 @@ those totals closest to the targets in least squares. Everything on the corpus i
 """
 
 import math
+import warnings
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
-from operator import add
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.tables import (
@@ -27,14 +26,15 @@ from tallyhouse.llm.tables import (
 )
 from tallyhouse.sources.filesystem import materialise
 
-# Words are hashed into this many features. With the domain limit, the classifier stays under 35 MB.
+# Words are hashed into this many features. The classifier has a row for each feature and band of
+# domains in which it occurs. It is broadcast while those rows stay under about 25 MB.
 FEATURES = 1 << 16
-MAX_DOMAINS = 64
+_BAND, _BROADCAST_ROWS = 8, 4 * FEATURES
 
 _PSEUDO_COUNT = 0.1
 _STEPS_PER_TABLE = 8
-# The default size of the mixture, as a share of that at which the scarcest domain runs out.
-_HEADROOM = 0.9
+
+Tokens = Mapping[str, float]
 
 
 @dataclass(frozen=True)
@@ -43,39 +43,74 @@ class Targets:
 
     ``weights`` fixes the token share of some domains. The other domains divide what is left in
     proportion to their natural size to the power ``flattening``. Domains without tokens are left
-    out, and the shares are scaled to add up to 1. No document is drawn more than ``max_rate`` times
-    in expectation. Without ``tokens``, the mixture is nearly as large as that allows, but no larger
-    than the corpus.
+    out, and the shares are scaled to add up to 1. ``ceilings`` gives shares that domains must not
+    exceed but need not reach.
+
+    The mixture has ``tokens`` tokens, or else the share ``budget`` of all that the ceilings admit.
+    No document is drawn more than ``max_rate`` times in expectation. A domain that is too small for
+    its share gives all it can, and the others make up for it, so it never shrinks the mixture.
     """
 
     weights: Mapping[str, float] = field(default_factory=dict)
     flattening: float = 0.5
     max_rate: float = 1.0
     tokens: float | None = None
+    budget: float = 0.9
+    ceilings: Mapping[str, float] = field(default_factory=dict)
+
+    def asked(self, natural: Tokens) -> dict[str, float]:
+        """The tokens of each domain if none ran out, given the tokens that it has."""
+        return self._divide(natural, math.inf)
 
-    def token_totals(self, natural: Mapping[str, float]) -> dict[str, float]:
-        """The tokens wanted of each domain, given the tokens that it has."""
-        if any(weight < 0 for weight in self.weights.values()) or self.max_rate <= 0:
-            raise ValueError("weights must not be negative, and max_rate must be positive")
+    def token_totals(self, natural: Tokens) -> dict[str, float]:
+        """The tokens wanted of each domain, once the scarce ones have handed on their shares."""
+        return self._divide(natural, self.max_rate)
+
+    def _shares(self, natural: Tokens) -> dict[str, float]:
+        if min([*self.weights.values(), *self.ceilings.values(), 0]) < 0 or self.max_rate <= 0:
+            raise ValueError("shares must not be negative, and max_rate must be positive")
         present = {name: size for name, size in natural.items() if size > 0}
         shares = {name: self.weights[name] for name in present if name in self.weights}
         free = {name: size**self.flattening for name, size in present.items() if name not in shares}
-        left = max(1 - sum(shares.values()), 0)
-        shares |= {name: left * size / sum(free.values()) for name, size in free.items()}
-        shares = {name: share / sum(shares.values()) for name, share in shares.items() if share}
-        usable = _HEADROOM * self.max_rate
-        limits = [usable * present[name] / share for name, share in shares.items()]
-        tokens = min([sum(present.values()), *limits]) if self.tokens is None else self.tokens
-        return {name: tokens * shares.get(name, 0.0) for name in natural}
+        left = max(1 - sum(shares.values()), 0) / (sum(free.values()) or 1)
+        shares |= {name: left * size for name, size in free.items()}
+        return {name: share for name, share in shares.items() if share}
+
+    def _admitted(self, sizes: Tokens) -> float:
+        """The largest mixture of these domains that keeps the ceilings and repeats nothing."""
+        whole, room = sum(sizes.values()), 1.0
+        for name in sorted(sizes.keys() & self.ceilings, key=lambda n: self.ceilings[n] / sizes[n]):
+            if sizes[name] * room > self.ceilings[name] * whole:
+                whole, room = whole - sizes[name], room - self.ceilings[name]
+        return whole / room
+
+    def _divide(self, natural: Tokens, max_rate: float) -> dict[str, float]:
+        shares, totals = self._shares(natural), dict.fromkeys(natural, 0.0)
+        admitted = self._admitted({name: natural[name] for name in shares})
+        left = self.budget * admitted if self.tokens is None else self.tokens
+        most = {name: max_rate * natural[name] for name in shares}
+        for name in shares.keys() & self.ceilings:
+            most[name] = min(most[name], natural[name], self.ceilings[name] * left)
+        for name in sorted(shares, key=lambda scarce: most[scarce] / shares[scarce]):
+            totals[name] = min(most[name], left * shares[name] / sum(shares.values()))
+            left -= totals[name]
+            del shares[name]
+        return totals
 
 
 class Mixture(NamedTuple):
-    """Per-document ``rates``, and each domain's tokens: as found, as wanted and as now expected."""
+    """Per-document ``rates``, and each domain's tokens: as found, as wanted and as now expected.
+
+    ``shortfall`` has the domains that stay below their share of the mixture, with the tokens that
+    they lack. The rates have ``converged`` unless the descent ran out of steps.
+    """
 
     rates: DataFrame
     natural: dict[str, float]
     wanted: dict[str, float]
     expected: dict[str, float]
+    shortfall: dict[str, float]
+    converged: bool
 
 
 def fit_mixture(
@@ -84,15 +119,16 @@ def fit_mixture(
     targets: Targets,
     max_examples: int = 50_000,
     tolerance: float = 1e-3,
-    max_steps: int = 48,
+    max_steps: int = 200,
     seed: int = 0,
 ) -> Mixture:
     """Fit rates for ``docs``, after learning from at most ``max_examples`` of ``labels``.
 
-    ``labels`` has ``doc_id`` and ``domain``: a source, a language or any other class. The result
-    has ``doc_id``, ``n_tokens`` (words of the whole text), ``posteriors``, the likeliest ``domain``
-    (ties go to the least name), ``rate``, and ``copies``, a seeded draw whose mean is the rate.
-    Descent stops when every total is within ``tolerance`` of its target, or has stopped moving.
+    ``labels`` has ``doc_id`` and ``domain``: a source, a language or any other class, of which there
+    may be any number. The result has ``doc_id``, ``n_tokens`` (words of the whole text),
+    ``posteriors``, the likeliest ``domain`` (ties go to the least name), ``rate``, and ``copies``, a
+    seeded draw whose mean is the rate. Descent stops when every total is within ``tolerance`` of its
+    target or has stopped moving, and with a warning after ``max_steps``.
 
     Null and empty texts add no tokens; their posteriors are the priors, and they get the rate that
     goes with those. Without any example there is nothing to mix by, and every rate is 1. There is
@@ -104,17 +140,23 @@ def fit_mixture(
     with workspace(docs.sparkSession) as work:
         examples = work.table(labelled_texts(docs, named, max_examples))
         domains, members = _memberships(docs, examples, work)
-        members = work.table(members.withColumn("rate", F.lit(1.0)))
+        members, converged = work.table(members.withColumn("rate", F.lit(1.0))), True
         natural = _expected_tokens(members, domains)
         wanted = targets.token_totals(natural)
         if any(natural.values()):
             start = min(sum(wanted.values()) / sum(natural.values()), targets.max_rate)
             members = members.withColumn("rate", F.lit(float(start)))
-            members = _descend(
+            members, converged = _descend(
                 members, natural, wanted, targets.max_rate, tolerance, max_steps, work
             )
         expected = _expected_tokens(members, domains)
-        return Mixture(materialise(_with_draws(members, domains, seed)), natural, wanted, expected)
+        rates = materialise(_with_draws(members, domains, seed))
+    if not converged:
+        warnings.warn(f"the rates were still moving after {max_steps} steps", stacklevel=2)
+    asked = targets.asked(natural)
+    short = (n for n in asked.keys() - targets.ceilings if expected[n] < (1 - tolerance) * asked[n])
+    shortfall = {name: asked[name] - expected[name] for name in sorted(short)}
+    return Mixture(rates, natural, wanted, expected, shortfall, converged)
 
 
 def draw_mixture(docs: DataFrame, mixture: Mixture) -> DataFrame:
@@ -132,88 +174,120 @@ def _features(texts: DataFrame, key: str) -> DataFrame:
     return words.select(key, feature.alias("feature"))
 
 
+def _listed(values: Sequence, kind: str) -> Column:
+    return F.lit(list(values)).cast(f"array<{kind}>")
+
+
 def _memberships(
     docs: DataFrame, examples: DataFrame, work: Workspace
 ) -> tuple[list[str], DataFrame]:
-    """The domains, and ``doc_id``, ``n_tokens`` and ``shares``, the posteriors in their order."""
-    sizes = dict(examples.groupBy("label").count().orderBy("label").take(MAX_DOMAINS + 1))
-    if len(sizes) > MAX_DOMAINS:
-        raise ValueError(f"the labels name more than {MAX_DOMAINS} domains")
-    counts = work.table(_features(examples, "label").dropna().groupBy("label", "feature").count())
-    words = dict(counts.groupBy("label").sum("count").collect())
-    scores = [f"score_{number}" for number in range(len(sizes))]
-
-    def log_probability(domain: str) -> Column:
-        uses = F.sum(F.when(F.col("label") == domain, F.col("count")).otherwise(0))
-        return F.ln((uses + _PSEUDO_COUNT) / (words.get(domain, 0) + _PSEUDO_COUNT * FEATURES))
-
-    per_feature = (log_probability(name).alias(score) for name, score in zip(sizes, scores))
-    classifier = counts.groupBy("feature").agg(F.count("*").alias("domains"), *per_feature)
-    summed = (
+    """The domains, and ``doc_id``, ``n_tokens`` and ``shares``, the posteriors in their order.
+
+    A word's log probability in a domain is that of an unseen word, plus a lift where it was seen.
+    """
+    sizes = dict(examples.groupBy("label").count().orderBy("label").collect())
+    number = F.array_position(_listed(sizes, "string"), F.col("label")).cast("int") - 1
+    numbered = _features(examples.withColumn("domain", number), "domain")
+    counts = work.table(numbered.where("feature IS NOT NULL").groupBy("domain", "feature").count())
+    words = dict(counts.groupBy("domain").sum("count").collect())
+    unseen = [-math.log(words.get(n, 0) / _PSEUDO_COUNT + FEATURES) for n in range(len(sizes))]
+    priors = _listed(map(math.log, sizes.values()), "double")
+
+    def logit(if_unseen: Column, domain: Column) -> Column:
+        lift = F.coalesce(F.col("lifts")[F.floor(domain / _BAND)][domain % _BAND], F.lit(0.0))
+        # Words are far from independent. Without damping nearly every posterior would be 0 or 1.
+        damping = F.sqrt(F.greatest("n_tokens", F.lit(1)))
+        return (F.col("n_known") * if_unseen + lift) / damping + priors[domain]
+
+    scored = _summed_lifts(docs, counts, min(len(sizes), _BAND), work).withColumn(
+        "logits", F.transform(_listed(unseen, "double"), logit)
+    )
+    return list(sizes), scored.select("doc_id", "n_tokens", _softmax("logits").alias("shares"))
+
+
+def _summed_lifts(docs: DataFrame, counts: DataFrame, width: int, work: Workspace) -> DataFrame:
+    """Each document's ``n_tokens``, how many of them are known, and their ``lifts`` by band."""
+    lift, lanes = F.log1p(F.col("count") / _PSEUDO_COUNT), [f"lane_{n}" for n in range(width or 1)]
+    by_band = counts.groupBy("feature", F.floor(F.col("domain") / _BAND).alias("band")).agg(
+        *(F.sum(F.when(F.col("domain") % _BAND == n, lift)).alias(at) for n, at in enumerate(lanes))
+    )
+    is_first = F.col("band") == F.min("band").over(Window.partitionBy("feature"))
+    classifier = work.table(by_band.withColumn("is_first", is_first))
+    if classifier.count() <= _BROADCAST_ROWS:
+        classifier = F.broadcast(classifier)
+    bands = F.collect_list(F.when(F.col("band").isNotNull(), F.struct("band", "sums")))
+    return (
         _features(docs, "doc_id")
-        .join(F.broadcast(classifier), "feature", "left")
+        .join(classifier, "feature", "left")
+        .groupBy("doc_id", "band")
+        .agg(
+            F.expr("count(if(NOT is_first, NULL, feature)) AS n_tokens"),
+            F.expr("count_if(is_first) AS n_known"),
+            F.array(*map(F.sum, lanes)).alias("sums"),
+        )
         .groupBy("doc_id")
-        .agg(F.count("feature").alias("n_tokens"), *(F.sum(name).alias(name) for name in scores))
-    )
-    # Words are far from independent. Without this damping nearly every posterior would be 0 or 1.
-    damping = F.sqrt(F.greatest("n_tokens", F.lit(1)))
-    logits = [
-        F.coalesce(score, F.lit(0.0)) / damping + math.log(size)
-        for score, size in zip(scores, sizes.values())
-    ]
-    odds = F.transform("logits", lambda logit: F.exp(logit - F.array_max("logits")))
-    return list(sizes), (
-        summed.withColumn("logits", F.array(*logits).cast("array<double>"))
-        .withColumn("odds", odds)
-        .withColumn("all_odds", F.aggregate("odds", F.lit(0.0), lambda total, one: total + one))
-        .withColumn("shares", F.transform("odds", lambda one: one / F.col("all_odds")))
-        .select("doc_id", "n_tokens", "shares")
+        .agg(*(F.sum(n).alias(n) for n in ("n_tokens", "n_known")), F.map_from_entries(bands).alias("lifts"))
     )
 
 
+def _softmax(logits: str) -> Column:
+    """Each aggregate hands its result to the next step, so that it is worked out only once."""
+
+    def below(top: Column) -> Column:
+        return F.aggregate(
+            logits,
+            F.lit(0.0),
+            lambda total, logit: total + F.exp(logit - top),
+            lambda total: F.transform(logits, lambda logit: F.exp(logit - top) / total),
+        )
+
+    return F.aggregate(logits, F.lit(-math.inf), lambda top, logit: F.greatest(top, logit), below)
+
+
 def _expected_tokens(members: DataFrame, domains: Sequence[str]) -> dict[str, float]:
-    drawn = F.col("rate") * F.col("n_tokens")
-    totals = [F.sum(drawn * F.col("shares")[number]) for number in range(len(domains))]
-    found = members.agg(F.count("*"), *totals).first()[1:]
-    return {name: total or 0.0 for name, total in zip(domains, found)}
+    drawn = members.selectExpr("rate * n_tokens AS tokens", "shares")
+    parts = drawn.select("tokens", F.posexplode("shares").alias("domain", "share"))
+    totals = dict(parts.groupBy("domain").agg(F.expr("sum(tokens * share)")).collect())
+    return {name: totals.get(number, 0.0) for number, name in enumerate(domains)}
 
 
 def _descend(
     members: DataFrame,
-    natural: Mapping[str, float],
-    wanted: Mapping[str, float],
+    natural: Tokens,
+    wanted: Tokens,
     max_rate: float,
     tolerance: float,
     max_steps: int,
     work: Workspace,
-) -> DataFrame:
-    """Minimise the squared misses, each divided by its domain's natural size.
+) -> tuple[DataFrame, bool]:
+    """Minimise the squared misses, each divided by its domain's natural size; say if that ended.
 
     With rates measured per token, the curvature of that sum is at most 1, so whole steps along the
     gradient never overshoot. A step is one pass that returns one number per domain.
     """
     stored, before = None, None
+    slack = {name: tolerance * (wanted[name] or natural[name]) for name in natural}
     for step in range(1, max_steps + 1):
         expected = _expected_tokens(members, list(natural))
-        slack = {name: tolerance * (wanted[name] or natural[name]) for name in natural}
         met = all(abs(expected[name] - wanted[name]) <= slack[name] for name in natural)
-        stuck = before and all(abs(expected[n] - before[n]) <= slack[n] / 10 for n in natural)
-        if met or stuck:
-            break
+        moved = sum(abs(expected[name] - before[name]) for name in natural) if before else math.inf
+        if met or moved <= sum(slack.values()) / 10:
+            return members, True
         misses = [(expected[name] - wanted[name]) / (size or 1) for name, size in natural.items()]
-        gradient = reduce(add, (F.col("shares")[n] * miss for n, miss in enumerate(misses)))
-        projected = F.least(F.greatest(F.col("rate") - gradient, F.lit(0.0)), F.lit(max_rate))
+        pulls = F.zip_with("shares", _listed(misses, "double"), lambda share, miss: share * miss)
+        stepped = F.aggregate(pulls, F.col("rate"), lambda rate, pull: rate - pull)
+        projected = F.least(F.greatest(stepped, F.lit(0.0)), F.lit(max_rate))
         members, before = members.withColumn("rate", projected), expected
         if step % _STEPS_PER_TABLE == 0:
             members = work.table(members)
             if stored is not None:
                 work.release(stored)
             stored = members
-    return members
+    return members, False
 
 
 def _with_draws(members: DataFrame, domains: list[str], seed: int) -> DataFrame:
-    names = F.array(*map(F.lit, domains)).cast("array<string>")
+    names = _listed(domains, "string")
     likeliest = F.array_position("shares", F.array_max("shares")).cast("int") - 1
     return members.select(
         "doc_id",

@@ -8,11 +8,13 @@ one window in 2^44.
 
 Windows cross the shuffle in compressed parcels, at a third of the size of one row each. Twins are
 marked where they arise and only the earliest of them travels to the bucket of its name. The rest
-are dealt out evenly, so a passage in a third of all documents makes no bucket larger.
+are dealt out evenly, so a passage in a third of all documents makes no bucket larger. Where there are
+very many buckets, windows reach theirs in several hops, so that parcels stay large.
 """
 
 from collections.abc import Callable, Iterable, Iterator
 from itertools import count, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -37,13 +39,31 @@ from tallyhouse.sources.filesystem import materialise
 # Shorter windows repeat by chance so often that comparing them would rule out little.
 SHORTEST_WINDOW = 5
 
+# The most parcels into which one bucket's worth of windows is split at a time.
+FAN_OUT = 512
+
 _WINDOW = np.dtype(
-    [("name", "u8"), ("doc_id", "i8"), ("start", "i4"), ("repeated", "?"), ("seen_before", "?")]
+    {
+        "names": ["name", "doc_id", "start", "bucket", "repeated", "seen_before"],
+        "formats": ["u8", "i8", "i4", "u4", "?", "?"],
+    }
 )
 _PARCELS = "bucket long, windows long, parcel binary"
 _SPANS = "array<struct<start: int, end: int>>"
 
 
+class _Routes(NamedTuple):
+    """Buckets are numbered with ``hops`` digits in base ``width``. Each hop puts one digit right."""
+
+    width: int
+    hops: int
+
+    @classmethod
+    def to_at_least(cls, buckets: int) -> "_Routes":
+        hops = next(hops for hops in count(1) if FAN_OUT**hops >= buckets)
+        return cls(next(width for width in count(1) if width**hops >= buckets), hops)
+
+
 def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     """Cut from ``text`` every word inside a run of ``window`` words that also starts earlier.
 
@@ -101,20 +121,22 @@ def _levels(
     """Each length with its repeated windows, parcelled by document, until a level has none."""
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(docs.sparkSession.sparkContext.defaultParallelism, text_bytes // SLICE_BYTES)
+    routes = _Routes.to_at_least(buckets)
 
     def keep_repeated(windows: np.ndarray) -> pa.Table:
         windows = _with_twins_marked(windows)
         windows, _ = _in_reading_order(_pick(windows, np.flatnonzero(windows["repeated"])))
         ids = windows["doc_id"].astype(np.uint64)
-        return _parcels(windows, combine(ids, ids), buckets)
+        return _parcels(windows, combine(ids, ids), routes)
 
     shorter, survivors = 0, None
     for length in lengths:
         if survivors is None:
-            candidates = _all_windows(docs, length, buckets)
+            candidates = _all_windows(docs, length, routes)
         else:
-            candidates = _per_bucket(survivors, _doubling(length - shorter, buckets), _PARCELS)
-        repeated = work.table(_per_bucket(candidates, keep_repeated, _PARCELS))
+            candidates = _per_bucket(survivors, _doubling(length - shorter, routes), _PARCELS)
+        repeated = _per_bucket(_delivered(candidates, routes), keep_repeated, _PARCELS)
+        repeated = work.table(_delivered(repeated, routes))
         if survivors is not None:
             work.release(survivors)
         shorter, survivors = length, repeated
@@ -123,7 +145,7 @@ def _levels(
             return
 
 
-def _all_windows(docs: DataFrame, length: int, buckets: int) -> DataFrame:
+def _all_windows(docs: DataFrame, length: int, routes: _Routes) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch["text"]):
@@ -133,12 +155,12 @@ def _all_windows(docs: DataFrame, length: int, buckets: int) -> DataFrame:
                 windows = np.zeros(np.count_nonzero(full), _WINDOW)
                 windows["name"], windows["start"] = name[full], start[full]
                 windows["doc_id"] = batch["doc_id"][part].to_numpy()[text[full]]
-                yield from _parcels_by_name(windows, name[full], buckets).to_batches()
+                yield from _parcels_by_name(windows, name[full], routes).to_batches()
 
     return docs.select("doc_id", "text").mapInArrow(cut, _PARCELS)
 
 
-def _doubling(shift: int, buckets: int) -> Callable[[np.ndarray], pa.Table]:
+def _doubling(shift: int, routes: _Routes) -> Callable[[np.ndarray], pa.Table]:
     """Joins each repeated window with the one ``shift`` words on, if that is repeated too."""
 
     def double(windows: np.ndarray) -> pa.Table:
@@ -149,7 +171,7 @@ def _doubling(shift: int, buckets: int) -> Callable[[np.ndarray], pa.Table]:
         longer = _pick(windows, first)
         longer["name"] = combine(left, right)
         longer["repeated"] = longer["seen_before"] = False
-        return _parcels_by_name(longer, combine(scramble(right), left), buckets)
+        return _parcels_by_name(longer, combine(scramble(right), left), routes)
 
     return double
 
@@ -199,20 +221,43 @@ def _as_bytes(windows: np.ndarray) -> np.ndarray:
     return windows.view(np.uint8).reshape(-1, _WINDOW.itemsize)
 
 
-def _parcels_by_name(windows: np.ndarray, address: np.ndarray, buckets: int) -> pa.Table:
+def _parcels_by_name(windows: np.ndarray, address: np.ndarray, routes: _Routes) -> pa.Table:
     """Send windows to the ``address`` that their twins share, unless their fate is known."""
     windows = _with_twins_marked(windows)
     salt = combine(windows["doc_id"].astype(np.uint64), windows["start"].astype(np.uint64))
-    return _parcels(windows, address + salt * windows["seen_before"], buckets)
+    return _parcels(windows, address + salt * windows["seen_before"], routes)
 
 
-def _parcels(windows: np.ndarray, address: np.ndarray, buckets: int) -> pa.Table:
-    """One row per bucket, which the leading bits of a 64-bit ``address`` choose."""
-    bucket = ((address >> 32) * buckets >> 32).astype(np.min_scalar_type(buckets))
-    windows = _pick(windows, np.argsort(bucket, kind="stable"))
-    used, sizes = np.unique(bucket.astype(np.int64), return_counts=True)
-    packed = [_packed(windows[first:end]) for first, end in pairwise(offsets_of(sizes))]
-    return pa.table({"bucket": used, "windows": sizes, "parcel": pa.array(packed, pa.binary())})
+def _parcels(windows: np.ndarray, address: np.ndarray, routes: _Routes) -> pa.Table:
+    """Set windows off for the buckets that the leading bits of a 64-bit ``address`` choose."""
+    buckets = routes.width**routes.hops
+    windows["bucket"] = (address >> 32) * buckets >> 32
+    return _hop(windows, int(scramble(address).sum()) % buckets, routes.width, routes.hops - 1)
+
+
+def _hop(windows: np.ndarray, here: int, width: int, digit: int) -> pa.Table:
+    """One parcel per value of that ``digit`` of the windows' buckets.
+
+    Its lower digits stay those of the bucket ``here``, so every stop on the way is equally full.
+    """
+    stride = width**digit
+    value = (windows["bucket"] // stride % width).astype(np.uint16)
+    windows, sizes = _pick(windows, np.argsort(value, kind="stable")), np.bincount(value)
+    bounds = offsets_of(sizes := sizes[sizes > 0])
+    stops = windows["bucket"][bounds[:-1]].astype(np.int64) // stride * stride + here % stride
+    packed = [_packed(windows[first:end]) for first, end in pairwise(bounds)]
+    return pa.table({"bucket": stops, "windows": sizes, "parcel": pa.array(packed, pa.binary())})
+
+
+def _delivered(parcels: DataFrame, routes: _Routes) -> DataFrame:
+    """Parcels that have been set off, taken on until they are addressed to their own buckets."""
+
+    def by_digit(digit: int) -> Callable[[pa.Table], pa.Table]:
+        return lambda stop: _hop(_opened(stop), stop["bucket"][0].as_py(), routes.width, digit)
+
+    for digit in reversed(range(routes.hops - 1)):
+        parcels = parcels.groupBy("bucket").applyInArrow(by_digit(digit), _PARCELS)
+    return parcels
 
 
 def _packed(windows: np.ndarray) -> bytes:
@@ -232,16 +277,16 @@ def _unpacked(parcel: bytes, size: int) -> np.ndarray:
     return rows
 
 
+def _opened(parcels: pa.Table) -> np.ndarray:
+    rows = map(_unpacked, parcels["parcel"].to_pylist(), parcels["windows"].to_pylist())
+    return np.concatenate(list(rows)).view(_WINDOW).ravel()
+
+
 def _per_bucket(
     parcels: DataFrame, function: Callable[[np.ndarray], pa.Table], returns: str
 ) -> DataFrame:
     """Bring each bucket's parcels together and apply ``function`` to their windows."""
-
-    def opened(bucket: pa.Table) -> pa.Table:
-        rows = map(_unpacked, bucket["parcel"].to_pylist(), bucket["windows"].to_pylist())
-        return function(np.concatenate(list(rows)).view(_WINDOW).ravel())
-
-    return parcels.groupBy("bucket").applyInArrow(opened, returns)
+    return parcels.groupBy("bucket").applyInArrow(lambda own: function(_opened(own)), returns)
 
 
 def _without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:

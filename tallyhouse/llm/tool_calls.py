@@ -89,7 +89,7 @@ def _distinct_messages(messages: DataFrame) -> DataFrame:
 
 
 def _references(call: Column) -> Column:
-    found = F.regexp_extract_all(canonical_json(call["arguments"]), F.lit(_REFERENCE))
+    found = F.regexp_extract_all(F.to_json(F.try_parse_json(call["arguments"])), F.lit(_REFERENCE))
     return F.coalesce(found, F.array())
 
 
@@ -103,26 +103,34 @@ def _use() -> Column:
 
 
 def _with_ordered_calls(callers: DataFrame) -> DataFrame:
-    """Sort each message's calls by Kahn's algorithm. Any that wait on ``cycles`` go last."""
+    """Sort each message's calls by Kahn's algorithm. Any that wait on ``cycles`` go last.
+
+    Each wave takes the calls that need only those of earlier waves, until one takes none.
+    """
     calls, everyone = F.col("tool_calls"), F.transform("needs", lambda _, number: number)
 
     def needs(call: Column) -> Column:
         places = F.transform(_references(call), lambda id_: F.array_position(calls["id"], id_) - 1)
         return F.array_remove(places.cast("array<int>"), -1)
 
-    def place_ready(done: Column, _: Column) -> Column:
-        def is_ready(number: Column) -> Column:
-            return F.forall(F.col("needs")[number], lambda need: F.array_contains(done, need))
+    def next_wave(waves: Column, wave: Column) -> Column:
+        def taken(own: Column, needed: Column) -> Column:
+            is_ready = F.forall(needed, lambda need: waves[need].isNotNull())
+            return F.coalesce(own, F.when(is_ready, wave))
 
-        return F.concat(done, F.filter(F.array_except(everyone, done), is_ready))
+        goes_on = (wave == 0) | F.array_contains(waves, wave - 1)
+        return F.when(goes_on, F.zip_with(waves, "needs", taken)).otherwise(waves)
 
-    stuck = F.array_except(everyone, "done")
-    cycles = F.transform(stuck, lambda n: _about(calls[n]["id"], "waits on a cycle"))
+    untaken = F.array_repeat(F.lit(None).cast("int"), F.size("needs"))
+    turns = F.transform("waves", lambda wave, n: F.struct(wave.isNull(), wave, n.alias("number")))
+    cycles = F.zip_with(
+        "waves", calls, lambda wave, call: F.when(wave.isNull(), _about(call["id"], "waits on a cycle"))
+    )
     return (
         callers.withColumn("needs", F.transform(calls, needs))
-        .withColumn("done", F.aggregate("needs", F.array().cast("array<int>"), place_ready))
+        .withColumn("waves", F.aggregate(everyone, untaken, next_wave))
         .withColumn("cycles", cycles)
-        .withColumn("tool_calls", F.transform(F.concat("done", stuck), lambda n: calls[n]))
+        .withColumn("tool_calls", F.transform(F.sort_array(turns), lambda turn: calls[turn["number"]]))
     )
 
 
@@ -166,6 +174,16 @@ def _link_problems(calls: DataFrame, owners: DataFrame, results: DataFrame) -> D
     return found.dropna(subset="problem").groupBy(*_MESSAGE).agg(listed)
 
 
+def _json_string(text: Column) -> Column:
+    return F.to_json(text.cast("variant"))
+
+
+def _json_object(**members: Column) -> Column:
+    """An object of the members that are not null. Their JSON texts go in as they are."""
+    pairs = (F.concat(F.lit(f'"{name}":'), members[name]) for name in sorted(members))
+    return F.concat(F.lit("{"), F.concat_ws(",", *pairs), F.lit("}"))
+
+
 def _placed(rows: DataFrame, problems: Column, owner: Column | None = None) -> DataFrame:
     """Serialised messages, each with the ``anchor`` that orders it: its call, or else itself."""
     anchor = F.expr("struct(at, message, -1 AS step, string(NULL) AS name)")
@@ -174,17 +192,18 @@ def _placed(rows: DataFrame, problems: Column, owner: Column | None = None) -> D
 
     def serialised(call: Column) -> Column:
         text = call["arguments"]
-        arguments = F.coalesce(F.try_parse_json(text), text.cast("variant"))
-        return F.struct(
-            arguments.alias("arguments"), call["id"].alias("id"), call["name"].alias("name")
+        arguments = F.coalesce(canonical_json(text), _json_string(text))
+        return _json_object(
+            arguments=arguments, id=_json_string(call["id"]), name=_json_string(call["name"])
         )
 
-    message = F.struct(
-        F.col("text").alias("content"),
-        anchor["name"].alias("name"),
-        "role",
-        "tool_call_id",
-        F.when(F.size("tool_calls") > 0, F.transform("tool_calls", serialised)).alias("tool_calls"),
+    calls = F.concat(F.lit("["), F.array_join(F.transform("tool_calls", serialised), ","), F.lit("]"))
+    message = _json_object(
+        content=_json_string(F.col("text")),
+        name=_json_string(anchor["name"]),
+        role=_json_string(F.col("role")),
+        tool_call_id=_json_string(F.col("tool_call_id")),
+        tool_calls=F.when(F.size("tool_calls") > 0, calls),
     )
     return rows.select(
         "conversation",
@@ -193,6 +212,6 @@ def _placed(rows: DataFrame, problems: Column, owner: Column | None = None) -> D
         "role",
         "at",
         anchor.alias("anchor"),
-        F.to_json(message, {"ignoreNullFields": "true"}).alias("json"),
+        message.alias("json"),
         F.array_sort(F.array_compact(problems.cast("array<string>"))).alias("problems"),
     )

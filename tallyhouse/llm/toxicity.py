@@ -81,22 +81,20 @@ def fit_toxicity(
     known_terms: Iterable[str] = (),
     weights: HitWeights = HitWeights(),
     max_examples: int = 100_000,
-    max_terms: int = 2_000,
-    max_ordinary: int = 100_000,
 ) -> ToxicityModel:
     """Learn a model from at most ``max_examples`` of ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
-    The lexicon holds ``known_terms`` and the ``max_terms`` words most surely tied to toxic
-    documents. Without examples it holds only the former, and the curve is a cautious default.
+    The lexicon holds ``known_terms`` and every word that the examples tie to toxic documents. Without
+    examples it holds only the former, and the curve is a cautious default.
     """
     toxic = labels.select("doc_id", F.col("toxic").cast("boolean").alias("label"))
     with workspace(docs.sparkSession) as work:
         examples = labelled_texts(docs, toxic, max_examples)
         examples = work.table(examples.withColumn("text", F.make_valid_utf8("text")))
         usage = work.table(_word_usage(examples))
-        terms = _learned_terms(usage, max_terms) | {term.lower(): 1.0 for term in known_terms}
+        terms = _learned_terms(usage) | {term.lower(): 1.0 for term in known_terms}
         model = ToxicityModel(terms, weights=weights)
-        model = replace(model, ordinary=_ordinary_lookalikes(usage, model, max_ordinary))
+        model = replace(model, ordinary=_ordinary_lookalikes(usage, model))
         scored = score_toxicity(examples, model).select("evidence", "n_words", "label").toArrow()
     return replace(model, curve=_fit_curve(*(column.to_numpy() for column in scored.columns)))
 
@@ -107,7 +105,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     These are ``evidence``, ``n_words``, the matched ``terms``, ``n_hits``, and of those hits
     ``n_misspelled`` and ``n_mentioned`` (quoted or reported). All take the place of any columns of
     the same name. Rows are scored on their own without a shuffle, so repeated rows and nulls in
-    other columns pass through. Null and empty texts score like any other text without a hit.
+    other columns pass through. Null and empty texts score like any other text without a hit. A word
+    that is equally close to several terms counts as the least of them.
     """
 
     @F.arrow_udf(_SCORES)
@@ -237,7 +236,7 @@ def _usage_in(texts: pa.Array, labels: pa.Array) -> list[pa.RecordBatch]:
     return named.rename_columns(uses.column_names).to_batches()
 
 
-def _learned_terms(usage: DataFrame, max_terms: int) -> dict[str, float]:
+def _learned_terms(usage: DataFrame) -> dict[str, float]:
     """Each word's probability of being abusive rather than spread like all the others.
 
     Forms of one word are rare alone, so words that begin alike also testify together. If that
@@ -258,11 +257,10 @@ def _learned_terms(usage: DataFrame, max_terms: int) -> dict[str, float]:
     log_odds = F.greatest(evidence + math.log(_TERM_PRIOR), by_family)
     weight = 1 / (1 + F.exp(-log_odds))
     suspects = words.where(evidence > 0).join(families, "stem", "left")
-    best = suspects.where(weight >= _LEAST_TERM_WEIGHT).orderBy(log_odds.desc(), "word")
-    return dict(best.limit(max_terms).select("word", weight).collect())
+    return dict(sorted(suspects.where(weight >= _LEAST_TERM_WEIGHT).select("word", weight).collect()))
 
 
-def _ordinary_lookalikes(usage: DataFrame, model: ToxicityModel, most: int) -> frozenset[str]:
+def _ordinary_lookalikes(usage: DataFrame, model: ToxicityModel) -> frozenset[str]:
     """Words close to a term that clean examples use freely, and that are thus no misspellings."""
 
     @F.arrow_udf("boolean")
@@ -273,7 +271,7 @@ def _ordinary_lookalikes(usage: DataFrame, model: ToxicityModel, most: int) -> f
             yield pa.array(close, pa.bool_())
 
     common = usage.where("clean >= 2 AND clean >= toxic").where(is_lookalike("word"))
-    return frozenset(row.word for row in common.orderBy(F.desc("clean"), "word").take(most))
+    return frozenset(row.word for row in common.select("word").collect())
 
 
 def _features(evidence: np.ndarray, n_words: np.ndarray) -> np.ndarray:

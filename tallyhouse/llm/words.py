@@ -23,10 +23,10 @@ _STEP, _FIRST, _SECOND = np.array(
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
-def slices(texts: pa.Array) -> Iterator[slice]:
-    """Consecutive ranges of whole ``texts`` that hold about :data:`SLICE_BYTES` each."""
+def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
+    """Consecutive ranges of whole ``texts`` that hold about ``size`` bytes each."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
-    parts = np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES
+    parts = np.cumsum(sizes, dtype=np.int64) // size
     cuts = [0, *(np.flatnonzero(np.diff(parts)) + 1).tolist(), len(texts)]
     return map(slice, cuts, cuts[1:])
 

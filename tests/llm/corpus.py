@@ -3,8 +3,10 @@
 import random
 from collections.abc import Iterable, Mapping
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.llm.mixing import Mixture
 from tests.builders import make_frame
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -42,3 +44,18 @@ def least_reachable(nodes: Iterable[int], links: Iterable[tuple[int, int]]) -> d
             merged = group[one] | group[other]
             group.update(dict.fromkeys(merged, merged))
     return {node: min(members) for node, members in group.items()}
+
+
+def least_squares_totals(mixture: Mixture, max_rate: float) -> dict[str, float]:
+    """The best totals within the bounds, by exact steps on one document's rate after another."""
+    found = mixture.rates.where("n_tokens > 0").collect()
+    tokens = np.array([[row.n_tokens * share for _, share in row.posteriors] for row in found])
+    natural, wanted = (np.array([*own.values()]) for own in (mixture.natural, mixture.wanted))
+    rates, misses = np.zeros(len(tokens)), -wanted
+    for _ in range(200):
+        for number, own in enumerate(tokens):
+            best = rates[number] - (own / natural) @ misses / ((own / natural) @ own)
+            change = min(max(best, 0), max_rate) - rates[number]
+            rates[number] += change
+            misses = misses + change * own
+    return dict(zip(mixture.wanted, rates @ tokens))

@@ -19,8 +19,8 @@ def at_cosine(vectors: np.ndarray, cosine: np.ndarray | float, seed: int) -> np.
     return units * cosine + aside * np.sqrt(1 - np.square(cosine))
 
 
-@pytest.mark.parametrize("block_size", [4096, 100])
-def test_links_and_classes_equal_those_of_all_pairs(frame, block_size):
+@pytest.mark.parametrize(("block_size", "cell_size"), [(4096, None), (300, None), (100, 50)])
+def test_links_and_classes_equal_those_of_all_pairs(frame, block_size, cell_size):
     generator = np.random.default_rng(0)
     plain = generator.normal(size=(300, 32))
     close = at_cosine(plain[:200], generator.uniform(0.87, 0.95, (200, 1)), 1)
@@ -32,9 +32,8 @@ def test_links_and_classes_equal_those_of_all_pairs(frame, block_size):
     roots = least_reachable(ids, ((ids[a], ids[b]) for a, b in np.argwhere(linked)))
 
     table = frame(VECTORS, *zip(ids, vectors.tolist())).repartition(3)
-    found = by_id(
-        embedding_classes(table, block_size=block_size), "n_links", "component_id", "kept"
-    )
+    classes = embedding_classes(table, block_size=block_size, cell_size=cell_size)
+    found = by_id(classes, "n_links", "component_id", "kept")
     degrees = linked.sum(axis=1) - 1
     assert found == {key: (n, roots[key], roots[key] == key) for key, n in zip(ids, degrees)}
 
@@ -58,6 +57,7 @@ def test_the_share_of_pairs_that_meet_falls_as_the_table_grows():
     plans = [plan_search(10**power, 0.9, 1e-4, 48, 2_048) for power in (3, 5, 7, 9)]
     shares = [plan.deals / 2**plan.signs for plan in plans]
     assert shares == sorted(shares, reverse=True) and shares[-1] < 1e-3
+    assert plan_search(10**9, 0.9, 1e-4, 48, cell_size=None).signs == 0
 
 
 def test_odd_vectors_repeated_rows_clashing_names_and_an_empty_table(frame):

@@ -38,6 +38,13 @@ def test_samples_collide_at_the_generalised_jaccard_similarity(frame):
         assert abs(rate - exact) <= 4 * math.sqrt(exact * (1 - exact) / (trials * samples))
 
 
+def test_passing_over_hopeless_draws_changes_no_sample(spark, monkeypatch):
+    texts = {seed: text_of(prose(seed, 1 + seed * 3, 2 + seed**2)) for seed in range(150)}
+    pruned = rows(fingerprints(documents(spark, texts)))
+    monkeypatch.setattr("tallyhouse.llm.fingerprints._MARGIN", math.inf)
+    assert rows(fingerprints(documents(spark, texts))) == pruned
+
+
 def test_a_very_long_text_counts_to_its_end(spark):
     head, tail, other = (prose(seed, 60_000, 30_000) for seed in range(3))
     prints = fingerprints(documents(spark, {1: text_of(head, tail), 2: text_of(head, other)}))

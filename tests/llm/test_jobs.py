@@ -17,7 +17,7 @@ import corpus_pipeline
 from tallyhouse.llm import jobs, substrings, toxicity
 from tallyhouse.plans.definitions import sql_definition
 from tests.comparison import assert_same_rows, rows
-from tests.llm.corpus import DOCUMENTS, by_id, prose, text_of
+from tests.llm.corpus import DOCUMENTS, by_id, least_squares_totals, prose, text_of
 
 
 @pytest.fixture(scope="module")
@@ -65,12 +65,16 @@ def test_digests_and_sizes_are_those_of_the_texts(spark, sample_dir):
     assert listed == {key: (len(text) + 1, zlib.crc32(text)) for key, text in texts.items()}
 
 
-def test_the_mixture_of_the_sample_meets_its_targets(spark, corpus_dir):
+def test_the_mixture_of_the_sample_comes_as_close_to_its_targets_as_it_can(spark, corpus_dir):
     mixture = jobs.corpus_mixture(
         spark, jobs.read_table(spark, corpus_dir, "documents"), corpus_dir
     )
-    assert mixture.expected == pytest.approx(mixture.wanted, rel=5e-3)
-    assert mixture.wanted[jobs.LOW_QUALITY] == pytest.approx(0.05 * sum(mixture.wanted.values()))
+    whole, junk = sum(mixture.wanted.values()), jobs.LOW_QUALITY
+    assert whole > 0.9 * (sum(mixture.natural.values()) - mixture.natural[junk])
+    assert mixture.wanted[junk] == pytest.approx(0.05 * whole)
+    # A language that is wanted whole also has a part in documents that are mostly junk.
+    assert mixture.converged
+    assert mixture.expected == pytest.approx(least_squares_totals(mixture, 1.0), abs=5e-3 * whole)
 
 
 def test_task_code_loads_where_the_library_is_not_installed(tmp_path):
@@ -101,14 +105,14 @@ class TestPipeline:
         docs = jobs.read_table(spark, corpus_dir, "documents").union(
             frame(DOCUMENTS, *given, *given)
         )
-        clashing = dict.fromkeys(["toxicity", "kept", "n_words", "copy", "others"], F.lit("own"))
+        clashing = dict.fromkeys(["toxicity", "kept", "n_words", "copy", "others", "meta.url"], F.lit("own"))
         docs, texts = docs.withColumns(clashing), {}
         *cleaning, (_, encode) = corpus_pipeline.STAGES
         for name, stage in cleaning:
             stage(spark, docs, corpus_dir).write.parquet(str(tmp_path / name))
             kept = spark.read.parquet(str(tmp_path / name))
             assert kept.dtypes == docs.dtypes
-            assert set(rows(kept, *clashing)) == {("own",) * len(clashing)}
+            assert set(rows(kept, *map("`{}`".format, clashing))) == {("own",) * len(clashing)}
             docs, texts[name] = kept, dict(rows(kept, "doc_id", "text"))
 
         assert planted.keys() - texts["toxicity"].keys() == {-5}

@@ -75,6 +75,30 @@ def test_short_held_out_texts(frame, model):
     assert all(0.5 < score <= 1 for score in by_id(found, "lang_score").values())
 
 
+def plain_forward_sums(word: bytes, pieces: dict[bytes, int], model) -> np.ndarray:
+    sums = [np.zeros(len(model.languages))]
+    for end in range(1, len(word) + 1):
+        last = ((start, pieces.get(word[start:end])) for start in range(max(end - 100, 0), end))
+        ways = [sums[start] + np.log(model.probabilities[n]) for start, n in last if n is not None]
+        sums.append(np.logaddexp.reduce(ways))
+    return sums[-1]
+
+
+def test_long_words_and_unspaced_text_are_summed_whole_and_ties_go_to_the_least_name(frame):
+    pieces = read_pieces(rank_file())
+    numbers = {piece: number for number, piece in enumerate(pieces)}
+    chances = np.random.default_rng(0).uniform(1, 1.05, (len(pieces), 2)) / len(pieces)
+    close = language.LanguageModel(["x", "y"], np.zeros(2), chances, piece_trie(pieces))
+    texts = ["достопримечательности и высокопревосходительство", "这是没有空格的文字" * 60, "a" * 2_000]
+    docs = frame("doc_id long, text string", *enumerate(texts))
+    for key, found in by_id(identify_languages(docs, close), "lang_pred", "lang_score").items():
+        sums = sum(plain_forward_sums(f" {w}".encode(), numbers, close) for w in texts[key].split())
+        posterior = 1 / (1 + math.exp(sums.min() - sums.max()))
+        assert found == (close.languages[sums.argmax()], pytest.approx(posterior, rel=1e-9))
+    tied = close._replace(probabilities=chances[:, [0, 0]])
+    assert set(rows(identify_languages(docs, tied), "lang_pred", "lang_score")) == {("x", 0.5)}
+
+
 def test_odd_rows_clashing_names_and_an_empty_table(frame, model):
     mostly_late = speak("aa", 0, 5_000) + " " + speak("bb", 0, 40_000).replace(" ", "")
     given = [(None, None), (1, ""), (2, "12 ½ — ́ 😀"), (3, mostly_late), (4, "ко"), (4, "ко")]

@@ -8,7 +8,7 @@ import pytest
 from tallyhouse.llm.mixing import Targets, draw_mixture, fit_mixture
 from tests.builders import make_frame
 from tests.comparison import rows
-from tests.llm.corpus import by_id, documents, text_of
+from tests.llm.corpus import by_id, documents, least_squares_totals, text_of
 
 DOMAINS = ["web"] * 600 + ["code"] * 200 + ["math"] * 100
 
@@ -50,12 +50,36 @@ def test_expected_tokens_match_the_targets(corpus):
     assert drawn == {key: row[3] for key, row in found.items() if row[3]}
 
 
-def test_rates_stop_at_their_bounds_when_a_target_is_out_of_reach(corpus):
-    mixture = fit_mixture(*corpus, Targets({"web": 0, "code": 0.2, "math": 0.8}, tokens=10_000))
-    rates = by_id(mixture.rates, "rate")
+def test_a_scarce_domain_gives_all_it_has_and_hands_on_the_rest(corpus):
+    targets = Targets({"web": 0, "code": 0.2, "math": 0.8}, tokens=6_000)
+    mixture = fit_mixture(*corpus, targets)
+    rates, math = by_id(mixture.rates, "rate"), mixture.natural["math"]
     assert all(0 <= rate <= 1 for rate in rates.values())
     assert (rates[0], rates[899]) == pytest.approx((0, 1), abs=1e-3)
-    assert mixture.expected["code"] == pytest.approx(2_000, rel=2e-3)
+    assert mixture.expected["code"] == pytest.approx(6_000 - math, rel=2e-3)
+    assert mixture.expected == pytest.approx(least_squares_totals(mixture, 1.0), abs=3)
+    assert mixture.shortfall == pytest.approx({"math": 4_800 - math}, rel=2e-3)
+    with pytest.warns(UserWarning, match="still moving"):
+        assert not fit_mixture(*corpus, targets, max_steps=1).converged
+
+
+def test_neither_a_rare_language_nor_a_lack_of_junk_shrinks_the_mixture():
+    targets, natural = Targets(ceilings={"junk": 0.05}), {"en": 8_500, "de": 1_000, "junk": 3_000}
+    assert targets.token_totals(natural) == pytest.approx({"en": 7_550, "de": 1_000, "junk": 450})
+    with_rare = targets.token_totals(natural | {"rare": 5})
+    assert with_rare["rare"] == 5 and sum(with_rare.values()) == pytest.approx(9_000, abs=5)
+    clean = targets.token_totals(natural | {"junk": 1})
+    assert clean["junk"] <= 1 and sum(clean.values()) == pytest.approx(0.9 * 9_501)
+
+
+def test_two_hundred_domains_and_a_tie_between_two_of_them(spark, frame):
+    names = [f"d{number:03}-" for number in range(200)]
+    texts = {key: f"{name}a {name}b shared " * 40 for key, name in enumerate(names)}
+    docs = documents(spark, texts | {200: "d170-a d013-a"})
+    mixture = fit_mixture(docs, frame("doc_id long, domain string", *enumerate(names)), Targets())
+    expected = {key: (name, 120) for key, name in enumerate(names)} | {200: ("d013-", 2)}
+    assert by_id(mixture.rates, "domain", "n_tokens") == expected
+    assert mixture.expected == pytest.approx(mixture.wanted, rel=2e-3)
 
 
 def test_unnamed_domains_divide_the_rest_and_absent_ones_are_left_out():
@@ -63,7 +87,7 @@ def test_unnamed_domains_divide_the_rest_and_absent_ones_are_left_out():
     natural = {"junk": 500, "large": 400, "small": 100, "empty": 0}
     expected = {"junk": 10, "large": 60, "small": 30, "empty": 0}
     assert targets.token_totals(natural) == pytest.approx(expected)
-    assert Targets({"a": 1, "b": 1}).token_totals({"a": 100, "b": 900}) == {"a": 90, "b": 90}
+    assert Targets({"a": 1, "b": 1}).token_totals({"a": 100, "b": 900}) == {"a": 100, "b": 800}
 
 
 def test_odd_rows_clashing_names_and_no_examples(frame):

@@ -5,8 +5,10 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.llm.sharding import interleave_shards, write_shards
+from tallyhouse.llm.tables import uniform
 from tests.builders import make_frame
 from tests.comparison import rows
 
@@ -19,6 +21,20 @@ def corpus(spark):
     return make_frame(spark, "doc_id long, source string", enumerate(sources))
 
 
+def test_shards_equal_one_plain_sort_by_fractional_rank(corpus):
+    lots = uniform("doc_id", seed=3), uniform(F.to_json(F.struct("source")), seed=3)
+    ranks, spread = Counter(), []
+    for _, phase, key, source in sorted(corpus.select(*lots, "*").collect()):
+        spread.append(((ranks[source] + phase) / SIZES[source], key))
+        ranks[source] += 1
+    slots, expected = Counter(), []
+    for place, (_, key) in enumerate(sorted(spread)):
+        shard = place * 7 // len(spread)
+        expected.append((shard, slots[shard], key))
+        slots[shard] += 1
+    assert rows(interleave_shards(corpus, 7, seed=3), "shard", "slot", "doc_id") == expected
+
+
 def test_every_shard_and_every_stretch_of_it_holds_the_mixture(corpus):
     placed = rows(interleave_shards(corpus, 7), "shard", "slot", "source", "doc_id")
     assert sorted(row[3] for row in placed) == list(range(sum(SIZES.values())))

@@ -39,8 +39,9 @@ def patchwork(count: int) -> dict:
     return {key: text_of(*(piece() for _ in range(generator.randrange(4)))) for key in ids}
 
 
-@pytest.mark.parametrize("window", [20, 3, 27])
-def test_removal_equals_a_scan(spark, window):
+@pytest.mark.parametrize(("window", "fan_out"), [(20, 512), (3, 512), (27, 512), (10, 2)])
+def test_removal_equals_a_scan(spark, monkeypatch, window, fan_out):
+    monkeypatch.setattr(substrings, "FAN_OUT", fan_out)
     texts = patchwork(60) | {1: None, 2: "", 3: "x " * 50, 4: text_of(prose(9, 40_000) * 2)}
     found = by_id(remove_repeats(documents(spark, texts), window), "n_words", "n_removed", "text")
     kept = {key: (n, cut, (text or "").encode().split()) for key, (n, cut, text) in found.items()}
@@ -79,5 +80,15 @@ def test_doubling_goes_on_until_nothing_repeats(spark):
 def test_a_window_that_every_document_holds_is_spread_over_all_buckets():
     windows = np.zeros(8_000, substrings._WINDOW)
     windows["doc_id"] = np.arange(len(windows))
-    sizes = substrings._parcels_by_name(windows, windows["name"], 16)["windows"].to_pylist()
+    sizes = substrings._parcels_by_name(windows, windows["name"], substrings._Routes(16, 1))["windows"].to_pylist()
     assert len(sizes) == 16 and max(sizes) < 600
+
+
+@pytest.mark.parametrize("buckets", [100, 250_000, 25_000_000])
+def test_a_slice_makes_few_parcels_however_many_buckets_there_are(buckets):
+    windows, routes = np.zeros(50_000, substrings._WINDOW), substrings._Routes.to_at_least(buckets)
+    windows["name"] = np.random.default_rng(0).integers(2**64, size=len(windows), dtype=np.uint64)
+    parcels = substrings._parcels(windows, windows["name"], routes)
+    assert buckets <= routes.width**routes.hops < 1.1 * buckets
+    assert parcels.num_rows <= substrings.FAN_OUT
+    assert sorted(substrings._opened(parcels)["name"]) == sorted(windows["name"])

@@ -1,6 +1,9 @@
 """Linking, ordering and checking tool calls. All chat turns are made up for the test."""
 
 import json
+import random
+from decimal import Decimal
+from graphlib import TopologicalSorter
 
 import pytest
 from pyspark.sql import functions as F
@@ -147,3 +150,43 @@ def test_odd_rows_clashing_names_and_an_empty_table(frame):
     ]
     assert linked[0][3] == "{}" and max(len(row[3]) for row in linked) > 300_000
     assert link_tool_calls(messages.limit(0), TOOLS).collect() == []
+
+
+def test_a_long_tangle_of_calls_is_ordered_as_by_a_plain_topological_sort(frame):
+    draw = random.Random(0)
+    needs = {str(n): {str(draw.randrange(max(n - 4, 0), n)) for _ in range(2 * (n > 0))} for n in range(400)}
+    logged = draw.sample(list(needs), len(needs))
+    sorter, expected = TopologicalSorter(needs), []
+    sorter.prepare()
+    while ready := sorter.get_ready():
+        expected += sorted(ready, key=logged.index)
+        sorter.done(*ready)
+    answers = (result(turn, name) for turn, name in enumerate(logged, 1))
+    messages = frame(MESSAGES, calling(0, *(call(name, *needs[name]) for name in logged)), *answers)
+    linked = rows(link_tool_calls(messages, {"any": {}}), "position", "json", "problems")
+    caller, *results = (json.loads(text) for _, text, problems in linked if not problems)
+    assert [made["id"] for made in caller["tool_calls"]] == expected
+    assert [answer["tool_call_id"] for answer in results] == expected
+
+
+def test_numbers_keep_their_value_and_equal_ones_are_spelled_alike(frame):
+    spellings = {
+        "100": ["100", "100.0", "1e2", "0.001E+5", "10000e-2"],
+        "0": ["0", "-0.0", "0e9"],
+        "-0.015": ["-0.0150", "-15e-3"],
+        "1.25": ["1.25", "125e-2"],
+        "1e400": ["1e400", "1" + "0" * 400],
+        "-1.5e-400": ["-15e-401"],
+        "1234567" * 6: ["1234567" * 6, "1234567" * 6 + ".000"],
+        "0." + "3" * 50: ["0." + "3" * 50],
+    }
+    numbers = [(number, own) for own, written in spellings.items() for number in written]
+    assert all(Decimal(number) == Decimal(own) for number, own in numbers)
+    given = '{"z": "n1e2 \\"s\\\\", "a": [%s, true]}' % ", ".join(number for number, _ in numbers)
+    kept = '{"a":[%s,true],"z":"n1e2 \\"s\\\\"}' % ",".join(own for _, own in numbers)
+    huge = call("b", name="forecast", arguments='{"city": 1e400, "days": 1e400, "unit": 0e0}')
+    (row,) = link_tool_calls(frame(MESSAGES, calling(0, call("a", arguments=given), huge)), TOOLS).collect()
+    assert f'"arguments":{kept},' in row.json
+    assert {problem for problem in row.problems if "$" in problem} == {
+        "b: $.city: type", "b: $.days: maximum", "b: $.days: type"
+    }

@@ -3,7 +3,9 @@
 The insults and the remarks that hold them are made up for the test.
 """
 
+import math
 import random
+from collections import Counter
 from functools import cache
 
 import pytest
@@ -100,3 +102,27 @@ def test_without_both_classes_only_known_terms_are_used(spark, frame, labels):
     model = fit_toxicity(docs, frame("doc_id long, toxic int", *labels), known_terms=["Nitwit"])
     assert model.terms == {"nitwit": 1.0}
     assert score_toxicity(docs, model).first().toxicity < THRESHOLD
+
+
+def plain_evidence(words: list[str]) -> float:
+    """The evidence in a text without quotation marks, from every word's distance to every term."""
+    per_spelling, weights = Counter(), MODEL.weights
+    for place, word in enumerate(words):
+        distances = [(edit_distance(word, term), len(term) // 5) for term in INSULTS]
+        before, after = words[max(place - 6, 0) : place], words[place : place + 7]
+        factor = weights.addressed if "you" in before + after else 1
+        factor = weights.reported if "said" in before else factor
+        if edits := [distance for distance, allowed in distances if distance <= allowed]:
+            per_spelling[word] += factor * weights.per_edit ** min(edits)
+    return sum(math.log2(1 + uses) for uses in per_spelling.values())
+
+
+def test_scores_equal_a_walk_through_every_word_and_its_window(spark):
+    draw, words = random.Random(0), [*INSULTS, "nitw1t", "dundrhed", "said", "you", *prose(0, 12)]
+    texts = {key: draw.choices(words, k=draw.randrange(30)) for key in range(200)}
+    found = score_toxicity(documents(spark, {k: text_of(own) for k, own in texts.items()}), MODEL)
+    for key, scores in by_id(found, "evidence", "toxicity").items():
+        evidence = plain_evidence(texts[key])
+        features = 1, math.log1p(evidence), math.log1p(100 * evidence / (len(texts[key]) + 20))
+        logit = sum(factor * feature for factor, feature in zip(MODEL.curve, features))
+        assert scores == pytest.approx((evidence, 1 / (1 + math.exp(-logit))))
