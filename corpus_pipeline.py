@@ -21,29 +21,44 @@ from tallyhouse.sources.filesystem import materialise
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model learned from the folder's labels rejects."""
+    """Drop the documents that a model learned from the folder's labels rejects.
+
+    Each row is judged by its whole text, repeats too. Null and empty texts stay.
+    """
     scored = score_toxicity(_set_aside(docs), toxicity_model(spark, sf_dir))
     return _restored(scored.where(F.col("toxicity") < THRESHOLD), docs)
 
 
 def keep_one_per_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each class of near duplicates, keep the document with the least id."""
-    return drop_near_duplicates(docs).select(*docs.columns)
+    """Of each class of near duplicates, keep the document with the least id.
+
+    Null and empty texts duplicate nothing. Rows without an id go, and one row stays for each id.
+    """
+    return drop_near_duplicates(docs).select(*_columns_of(docs))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut runs of 20 words that occurred before, and drop documents that lose every word."""
+    """Cut runs of 20 words that occurred before, and drop documents that lose every word.
+
+    The occurrence in the least id stays. Null and empty texts are kept as they are.
+    """
     cut = remove_repeats(_set_aside(docs)).where("n_removed = 0 OR n_removed < n_words")
     return _restored(cut, docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw documents, none of them twice, so that the domains reach their target weights."""
+    """Draw documents, none of them twice, so that the domains reach their target weights.
+
+    A scarce language is kept whole. Null and empty texts are drawn like an average document.
+    """
     return _restored(draw_mixture(_set_aside(docs), corpus_mixture(spark, docs, sf_dir)), docs)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its ``token_ids`` and their number, ``n_tokens``."""
+    """Replace each text by its ``token_ids`` and their number, ``n_tokens``.
+
+    Null and empty texts have none. Columns other than the id, language and source are dropped.
+    """
     encoded = bpe.encode(docs, bpe.load_merges(rank_file()))
     n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
     return encoded.select("doc_id", "lang", "source", n_tokens, "token_ids")
@@ -72,9 +87,13 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _set_aside(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``text``, with the other columns where no result column can replace them."""
-    others = [docs[f"`{name}`"] for name in docs.columns if name != "text"]
+    others = _columns_of(docs.drop("text"))
     return docs.select("doc_id", "text", F.struct(*others).alias("others"))
 
 
 def _restored(rows: DataFrame, docs: DataFrame) -> DataFrame:
-    return rows.select("text", "others.*").select(*(f"`{name}`" for name in docs.columns))
+    return rows.select("text", "others.*").select(*_columns_of(docs))
+
+
+def _columns_of(docs: DataFrame) -> list[str]:
+    return ["`{}`".format(name.replace("`", "``")) for name in docs.columns]
