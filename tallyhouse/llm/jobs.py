@@ -151,7 +151,7 @@ def dataset_manifest(spark: SparkSession, source_dir: str, path: str | None = No
 
 
 def manifest_audit(manifest: Manifest, docs: DataFrame) -> DataFrame:
-    """Each of ``docs`` with the digests on record for it, and whether it still leads to the root."""
+    """Each of ``docs`` with its digests on record, and whether it still leads to the root."""
     return verify(manifest, docs).select(
         "doc_id",
         "leaf",
@@ -164,7 +164,7 @@ def manifest_audit(manifest: Manifest, docs: DataFrame) -> DataFrame:
 
 
 def embedding_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each usable vector's place among 40 clusters, how tight they are, and its centroid's digest."""
+    """Each usable vector's place among 40 clusters, their tightness, and its centroid's digest."""
     vectors = read_table(spark, source_dir, "embeddings")
     centroids, inertias, members = cluster_vectors(vectors, clusters=40, dimensions=64, seed=2)
     cluster = F.col("cluster")
@@ -179,4 +179,5 @@ def embedding_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each page's article as plain text."""
-    return extract_main_text(read_table(spark, source_dir, "pages").select("page_id", "url", "html"))
+    pages = read_table(spark, source_dir, "pages")
+    return extract_main_text(pages.select("page_id", "url", "html"))

@@ -43,13 +43,15 @@ def canonical_json(text: Column) -> Column:
         """Numbers pass through the parser as strings. A first letter tells the two apart."""
         number = F.concat(F.lit('"n'), _canonical_number(token), F.lit('"'))
         string = F.overlay(token, F.lit('"s'), 1, 1)
-        return F.when(token.startswith('"'), string).when(token.rlike(_NUMBER), number).otherwise(token)
+        marked = F.when(token.startswith('"'), string).when(token.rlike(_NUMBER), number)
+        return marked.otherwise(token)
 
     tokens = F.regexp_extract_all(text, F.lit(_TOKEN), 0)
     in_order = F.to_json(F.try_parse_json(F.array_join(F.transform(tokens, as_string), "")))
     exact = F.regexp_replace(in_order, f'"n([^"]*+)"|(")s({_INSIDE_STRING})', "$1$2$3")
     parsed = F.try_parse_json(text)
-    return F.when(text.rlike(_MAY_BE_ROUNDED) & parsed.isNotNull(), exact).otherwise(F.to_json(parsed))
+    needs_care = text.rlike(_MAY_BE_ROUNDED) & parsed.isNotNull()
+    return F.when(needs_care, exact).otherwise(F.to_json(parsed))
 
 
 def _canonical_number(token: Column) -> Column:

@@ -39,8 +39,8 @@ _LATTICE_CELLS = 4_000_000
 class Lattice(NamedTuple):
     """Every occurrence of a piece in some words, as an edge from a ``source`` to a ``target`` node.
 
-    Where no piece crosses from one byte to the next, every segmentation is cut. Sums over a word are
-    therefore products of those over the stretches between such places. Each edge lies in one
+    Where no piece crosses from one byte to the next, every segmentation is cut. Sums over a word
+    are therefore products of those over the stretches between such places. Each edge lies in one
     ``stretch``, and each stretch has a first and a last node and belongs to a ``word``.
     """
 

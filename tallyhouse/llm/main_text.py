@@ -71,7 +71,7 @@ def extract_main_text(
     def main_text(page: Column) -> Column:
         def near(best: Column) -> Column:
             content = F.filter(
-                page["blocks"], lambda block: fused(page["paths"][block["path"]]) >= threshold * best
+                page["blocks"], lambda own: fused(page["paths"][own["path"]]) >= threshold * best
             )
             return F.array_join(content["text"], "\n")
 

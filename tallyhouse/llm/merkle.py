@@ -206,7 +206,8 @@ def _with_proofs(
 
     def descend(parents: DataFrame, level: int) -> DataFrame:
         nodes = branches.where(f"level = {level} AND NOT {_IS_TOP}")
-        return _below(parents, nodes, level + 1, fan_out).unionByName(tops.where(f"level = {level}"))
+        lower_tops = tops.where(f"level = {level}")
+        return _below(parents, nodes, level + 1, fan_out).unionByName(lower_tops)
 
     highest = max(height, 1)
     parents = reduce(descend, range(highest - 1, 0, -1), tops.where(f"level = {highest}"))
@@ -225,7 +226,8 @@ def _below(parents: DataFrame, nodes: DataFrame, level: int, fan_out: int) -> Da
         F.filter("parent.children", lambda c: c["high"] <= F.col("low"))["digest"].alias("before"),
         F.filter("parent.children", lambda c: c["low"] >= F.col("high"))["digest"].alias("after"),
     )
-    extended = F.when(F.col("parent.children").isNotNull(), F.array_prepend("parent.proof", siblings))
+    is_branch = F.col("parent.children").isNotNull()
+    extended = F.when(is_branch, F.array_prepend("parent.proof", siblings))
     return (
         nodes.select("*", _bucket(level, fan_out))
         .join(above.hint("merge"), contains, "left")

@@ -124,11 +124,11 @@ def fit_mixture(
 ) -> Mixture:
     """Fit rates for ``docs``, after learning from at most ``max_examples`` of ``labels``.
 
-    ``labels`` has ``doc_id`` and ``domain``: a source, a language or any other class, of which there
-    may be any number. The result has ``doc_id``, ``n_tokens`` (words of the whole text),
-    ``posteriors``, the likeliest ``domain`` (ties go to the least name), ``rate``, and ``copies``, a
-    seeded draw whose mean is the rate. Descent stops when every total is within ``tolerance`` of its
-    target or has stopped moving, and with a warning after ``max_steps``.
+    ``labels`` has ``doc_id`` and ``domain``: a source, a language or any other class, of which
+    there may be any number. The result has ``doc_id``, ``n_tokens`` (words of the whole text),
+    ``posteriors``, the likeliest ``domain`` (ties go to the least name), ``rate``, and ``copies``,
+    a seeded draw whose mean is the rate. Descent stops when every total is within ``tolerance`` of
+    its target or has stopped moving, and with a warning after ``max_steps``.
 
     Null and empty texts add no tokens; their posteriors are the priors, and they get the rate that
     goes with those. Without any example there is nothing to mix by, and every rate is 1. There is
@@ -226,7 +226,8 @@ def _summed_lifts(docs: DataFrame, counts: DataFrame, width: int, work: Workspac
             F.array(*map(F.sum, lanes)).alias("sums"),
         )
         .groupBy("doc_id")
-        .agg(*(F.sum(n).alias(n) for n in ("n_tokens", "n_known")), F.map_from_entries(bands).alias("lifts"))
+        .agg(F.sum("n_tokens"), F.sum("n_known"), F.map_from_entries(bands))
+        .toDF("doc_id", "n_tokens", "n_known", "lifts")
     )
 
 

@@ -8,8 +8,8 @@ one window in 2^44.
 
 Windows cross the shuffle in compressed parcels, at a third of the size of one row each. Twins are
 marked where they arise and only the earliest of them travels to the bucket of its name. The rest
-are dealt out evenly, so a passage in a third of all documents makes no bucket larger. Where there are
-very many buckets, windows reach theirs in several hops, so that parcels stay large.
+are dealt out evenly, so a passage in a third of all documents makes no bucket larger. Where there
+are very many buckets, windows reach theirs in several hops, so that parcels stay large.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -53,7 +53,7 @@ _SPANS = "array<struct<start: int, end: int>>"
 
 
 class _Routes(NamedTuple):
-    """Buckets are numbered with ``hops`` digits in base ``width``. Each hop puts one digit right."""
+    """Buckets have numbers of ``hops`` digits in base ``width``. Each hop puts one right."""
 
     width: int
     hops: int

@@ -124,13 +124,15 @@ def _with_ordered_calls(callers: DataFrame) -> DataFrame:
     untaken = F.array_repeat(F.lit(None).cast("int"), F.size("needs"))
     turns = F.transform("waves", lambda wave, n: F.struct(wave.isNull(), wave, n.alias("number")))
     cycles = F.zip_with(
-        "waves", calls, lambda wave, call: F.when(wave.isNull(), _about(call["id"], "waits on a cycle"))
+        "waves",
+        calls,
+        lambda wave, call: F.when(wave.isNull(), _about(call["id"], "waits on a cycle")),
     )
     return (
         callers.withColumn("needs", F.transform(calls, needs))
         .withColumn("waves", F.aggregate(everyone, untaken, next_wave))
         .withColumn("cycles", cycles)
-        .withColumn("tool_calls", F.transform(F.sort_array(turns), lambda turn: calls[turn["number"]]))
+        .withColumn("tool_calls", F.transform(F.sort_array(turns)["number"], lambda n: calls[n]))
     )
 
 
@@ -197,7 +199,8 @@ def _placed(rows: DataFrame, problems: Column, owner: Column | None = None) -> D
             arguments=arguments, id=_json_string(call["id"]), name=_json_string(call["name"])
         )
 
-    calls = F.concat(F.lit("["), F.array_join(F.transform("tool_calls", serialised), ","), F.lit("]"))
+    listed = F.array_join(F.transform("tool_calls", serialised), ",")
+    calls = F.concat(F.lit("["), listed, F.lit("]"))
     message = _json_object(
         content=_json_string(F.col("text")),
         name=_json_string(anchor["name"]),

@@ -84,8 +84,8 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn a model from at most ``max_examples`` of ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
-    The lexicon holds ``known_terms`` and every word that the examples tie to toxic documents. Without
-    examples it holds only the former, and the curve is a cautious default.
+    The lexicon holds ``known_terms`` and every word that the examples tie to toxic documents.
+    Without examples it holds only the former, and the curve is a cautious default.
     """
     toxic = labels.select("doc_id", F.col("toxic").cast("boolean").alias("label"))
     with workspace(docs.sparkSession) as work:
@@ -257,7 +257,8 @@ def _learned_terms(usage: DataFrame) -> dict[str, float]:
     log_odds = F.greatest(evidence + math.log(_TERM_PRIOR), by_family)
     weight = 1 / (1 + F.exp(-log_odds))
     suspects = words.where(evidence > 0).join(families, "stem", "left")
-    return dict(sorted(suspects.where(weight >= _LEAST_TERM_WEIGHT).select("word", weight).collect()))
+    terms = suspects.where(weight >= _LEAST_TERM_WEIGHT).select("word", weight)
+    return dict(sorted(terms.collect()))
 
 
 def _ordinary_lookalikes(usage: DataFrame, model: ToxicityModel) -> frozenset[str]:

@@ -105,7 +105,8 @@ class TestPipeline:
         docs = jobs.read_table(spark, corpus_dir, "documents").union(
             frame(DOCUMENTS, *given, *given)
         )
-        clashing = dict.fromkeys(["toxicity", "kept", "n_words", "copy", "others", "meta.url"], F.lit("own"))
+        names = ["toxicity", "kept", "n_words", "copy", "others", "meta.url"]
+        clashing = dict.fromkeys(names, F.lit("own"))
         docs, texts = docs.withColumns(clashing), {}
         *cleaning, (_, encode) = corpus_pipeline.STAGES
         for name, stage in cleaning:

@@ -24,7 +24,7 @@ def leaf_of(row: tuple) -> str:
 
 
 def plain_tree(nodes: list[str], fan_out: int) -> tuple[str, list[list]]:
-    """The top of ``nodes``, and for each of them the siblings before and after it on every level."""
+    """The top of ``nodes``, and for each the siblings before and after it on every level."""
     proofs, places = [[] for _ in nodes], list(range(len(nodes)))
     while len(nodes) > 1:
         for proof, place in zip(proofs, places):
@@ -54,7 +54,8 @@ def plain_manifest(docs: list[tuple], fan_out: int = 3) -> tuple[str, list[tuple
 
 def assert_equals_plain(manifest, docs: list[tuple]) -> None:
     root, expected = plain_manifest(docs, manifest.layout.fan_out)
-    found = [(*row[:3], list(map(tuple, row.proof))) for row in inclusion_proofs(manifest).collect()]
+    proved = inclusion_proofs(manifest).collect()
+    found = [(*row[:3], list(map(tuple, row.proof))) for row in proved]
     assert manifest.root == root
     assert sorted(found, key=repr) == sorted(expected, key=repr)
 

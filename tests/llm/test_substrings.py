@@ -80,7 +80,8 @@ def test_doubling_goes_on_until_nothing_repeats(spark):
 def test_a_window_that_every_document_holds_is_spread_over_all_buckets():
     windows = np.zeros(8_000, substrings._WINDOW)
     windows["doc_id"] = np.arange(len(windows))
-    sizes = substrings._parcels_by_name(windows, windows["name"], substrings._Routes(16, 1))["windows"].to_pylist()
+    parcels = substrings._parcels_by_name(windows, windows["name"], substrings._Routes(16, 1))
+    sizes = parcels["windows"].to_pylist()
     assert len(sizes) == 16 and max(sizes) < 600
 
 

@@ -154,7 +154,8 @@ def test_odd_rows_clashing_names_and_an_empty_table(frame):
 
 def test_a_long_tangle_of_calls_is_ordered_as_by_a_plain_topological_sort(frame):
     draw = random.Random(0)
-    needs = {str(n): {str(draw.randrange(max(n - 4, 0), n)) for _ in range(2 * (n > 0))} for n in range(400)}
+    needs = {f"{n}": {f"{max(n - draw.randint(1, 4), 0)}" for _ in range(2)} for n in range(1, 400)}
+    needs["0"] = set()
     logged = draw.sample(list(needs), len(needs))
     sorter, expected = TopologicalSorter(needs), []
     sorter.prepare()
@@ -185,7 +186,8 @@ def test_numbers_keep_their_value_and_equal_ones_are_spelled_alike(frame):
     given = '{"z": "n1e2 \\"s\\\\", "a": [%s, true]}' % ", ".join(number for number, _ in numbers)
     kept = '{"a":[%s,true],"z":"n1e2 \\"s\\\\"}' % ",".join(own for _, own in numbers)
     huge = call("b", name="forecast", arguments='{"city": 1e400, "days": 1e400, "unit": 0e0}')
-    (row,) = link_tool_calls(frame(MESSAGES, calling(0, call("a", arguments=given), huge)), TOOLS).collect()
+    message = frame(MESSAGES, calling(0, call("a", arguments=given), huge))
+    (row,) = link_tool_calls(message, TOOLS).collect()
     assert f'"arguments":{kept},' in row.json
     assert {problem for problem in row.problems if "$" in problem} == {
         "b: $.city: type", "b: $.days: maximum", "b: $.days: type"
