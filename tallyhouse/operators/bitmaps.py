@@ -38,7 +38,11 @@ def united(bitmaps: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def window_counts(
-    daily: DataFrame, keys: Sequence[str], last_days: Mapping[str, Column], days: DayRange, name: str
+    daily: DataFrame,
+    keys: Sequence[str],
+    last_days: Mapping[str, Column],
+    days: DayRange,
+    name: str,
 ) -> DataFrame:
     """Per key, day of ``days`` and ``window`` that holds any id, the number of distinct ids.
 

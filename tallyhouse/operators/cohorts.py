@@ -23,9 +23,9 @@ def since_first_activity(
 ) -> DataFrame:
     """Place each row in the cohort of its entity's first activity, once per grain.
 
-    ``first_event`` is a struct that orders an entity's rows and holds the ``dt`` of that event. Only
-    rows in the same ``segment`` as the first are kept. Adds ``grain``, ``cohort_start`` and ``age``
-    in periods, up to the grain's horizon.
+    ``first_event`` is a struct that orders an entity's rows and holds the ``dt`` of that event.
+    Only rows in the same ``segment`` as the first are kept. Adds ``grain``, ``cohort_start`` and
+    ``age`` in periods, up to the grain's horizon.
     """
     here = F.struct(*segment)
     origin = F.min(F.struct(first_event, f"{first_event}.dt", here.alias("segment")))

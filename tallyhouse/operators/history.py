@@ -16,10 +16,10 @@ def validity_intervals(
 ) -> DataFrame:
     """One row per ``key`` and longest interval in which its ``tracked`` columns stay the same.
 
-    A change holds from its ``valid_from``, and of those at one instant the last in ``order`` counts.
-    An interval ends before ``valid_to``, which is null for the last. Each has a ``version``, counted
-    from 1, or from that of the key's first change if it has one; a history can thus be continued
-    from any of its intervals.
+    A change holds from its ``valid_from``, and of those at one instant the last in ``order``
+    counts. An interval ends before ``valid_to``, which is null for the last. Each has a
+    ``version``, counted from 1, or from that of the key's first change if it has one; a history can
+    thus be continued from any of its intervals.
 
     Changes are compared within their hour. Only one row per hour meets the rest of its key, so a
     key may have any number of them.
@@ -73,6 +73,7 @@ def distinct_steps(spans: DataFrame, keys: Sequence[str], entity: str) -> DataFr
     does not depend on how long they are.
     """
     turns = F.expr("inline(array((since AS at, 1 AS step), (until AS at, -1 AS step)))")
-    net = spans.select(*keys, entity, turns).groupBy(*keys, entity, "at").agg(F.sum("step").alias("net"))
+    at_once = spans.select(*keys, entity, turns).groupBy(*keys, entity, "at")
+    net = at_once.agg(F.sum("step").alias("net"))
     held = net.withColumn("open", F.sum("net").over(so_far([*keys, entity], "at")))
     return held.groupBy(*keys, "at").agg(*named(step="sum(int(open > 0) - int(open - net > 0))"))

@@ -60,8 +60,8 @@ def not_in(rows: DataFrame, listed: DataFrame, value: str, per: Sequence[str] =
     """The rows whose ``value`` is known not to be ``listed``, as with SQL's ``NOT IN``.
 
     A null may be anything. So a null in the list rules out every row, and a row's own null rules it
-    out unless the list is empty. With ``per``, a row's list is the part that has its values of those
-    columns.
+    out unless the list is empty. With ``per``, a row's list is the part that has its values of
+    those columns.
 
     Spark's own ``NOT IN`` broadcasts the list whatever its size. This is a plain anti join, beside
     one row per list that says whether it has entries and whether any is null.

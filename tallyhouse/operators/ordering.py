@@ -99,7 +99,7 @@ def with_position(
 
 
 def with_ranks(rows: DataFrame, keys: Sequence[str], score: str, block: Expression) -> DataFrame:
-    """Add each row's ``rank`` and ``dense_rank`` by falling ``score``, and its key's ``group_size``.
+    """Add each row's ``rank`` and ``dense_rank`` by falling ``score``, and its ``group_size``.
 
     Null scores come last, and a null key is a key like any other. ``block`` must never be greater
     for a lower score, but may part rows that tie. Each tie is first reduced to one row, in the

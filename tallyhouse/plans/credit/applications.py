@@ -162,7 +162,9 @@ CARD_USERS = ReducedView(
 )
 
 
-def application_details(applications: DataFrame, users: DataFrame, card_users: DataFrame) -> DataFrame:
+def application_details(
+    applications: DataFrame, users: DataFrame, card_users: DataFrame
+) -> DataFrame:
     """Each application in words, with its borrower's name and whether they ever used a card."""
     with_name = enrich(applications, users.select("user_id", "full_name"), ["user_id"])
     return flag_matches(with_name, card_users, ["user_id"], "has_card").select(

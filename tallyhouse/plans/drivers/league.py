@@ -42,7 +42,7 @@ def driver_league_table(
     warehouse_dir: str | None = None,
     days: DayRange = ALL_DAYS,
 ) -> DataFrame:
-    """Rank drivers by their finished trips in the weeks and months of ``days``, with shared places."""
+    """Rank drivers by finished trips in the weeks and months of ``days``, with shared places."""
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
     driver_day = ["driver_id", "city_id", "dt"]
 
@@ -58,4 +58,5 @@ def driver_league_table(
         lambda rows: rows.where(rollups.is_recent()).groupBy(*driver_day).agg(*named(**_sums())),
         layers.ORDERS.arrivals(warehouse),
     )
-    return warehouse.publish_periods("report/driver_league", league_tables(trips), days, WEEK_AND_MONTH)
+    tables = league_tables(trips)
+    return warehouse.publish_periods("report/driver_league", tables, days, WEEK_AND_MONTH)

@@ -34,7 +34,8 @@ def order_days(orders: DataFrame) -> DataFrame:
 def lifetime_work(worked: DataFrame) -> DataFrame:
     """Rows of :func:`order_days`, merged into one per driver."""
     sums = {"trips": "sum(trips)", "cancels": "sum(cancels)", "earnings": money_total("earnings")}
-    return worked.groupBy("driver_id").agg(*named(**sums, trip_days="flatten(collect_list(trip_days))"))
+    trip_days = "flatten(collect_list(trip_days))"
+    return worked.groupBy("driver_id").agg(*named(**sums, trip_days=trip_days))
 
 
 def lifetime_presence(driver_days: DataFrame) -> DataFrame:
@@ -75,7 +76,9 @@ def driver_portrait(
     def fines_of(days: DayRange) -> DataFrame:
         adjustments = layers.messages(warehouse, "driver_adjustment", days, distinct=True)
         fined = adjustments.where(decode("amount_reason", ADJUSTMENT_CLASSES) == "complaint_fines")
-        return fined.select(*DRIVER_DAY, *named(fines="int(amount IS NOT NULL)", fined_amount="amount"))
+        return fined.selectExpr(
+            *DRIVER_DAY, "int(amount IS NOT NULL) AS fines", "amount AS fined_amount"
+        )
 
     if run_day is None:
         inputs = layers.driver_days(warehouse), layers.ORDERS.days(warehouse), fines_of(ALL_DAYS)
@@ -97,7 +100,9 @@ def driver_portrait(
         layers.ORDERS.arrivals(warehouse),
     )
     logged = layers.arrivals_by(warehouse, "server_log", local_day("logged_at"))
-    fines = rollups.rolled(warehouse, "summary/driver_fines", run_day, fines_of, lifetime_fines, logged)
+    fines = rollups.rolled(
+        warehouse, "summary/driver_fines", run_day, fines_of, lifetime_fines, logged
+    )
     with staged(lifetime_work(worked)) as work:
         profiles = portraits(lifetime_presence(presence), work, lifetime_fines(fines))
         return warehouse.publish_as_of("summary/driver_portraits", profiles, run_day)

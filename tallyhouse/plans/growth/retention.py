@@ -59,9 +59,12 @@ def _new_cohorts(warehouse: Warehouse, side: str, people: str, days: DayRange) -
         return trips.select(*MARKET, "dt", "distance", *columns)
 
     arrivals = layers.ORDERS.arrivals(warehouse)
-    trips = rollups.periods_of(warehouse, f"summary/{side}_trips", days, trips_of, daily_trips, arrivals)
+    trips = rollups.periods_of(
+        warehouse, f"summary/{side}_trips", days, trips_of, daily_trips, arrivals
+    )
     cohorts = first_ride_cohorts(daily_trips(trips), people)
-    return warehouse.publish_periods(f"report/new_{side}_cohorts", cohorts, days).drop("period_start")
+    stored = warehouse.publish_periods(f"report/new_{side}_cohorts", cohorts, days)
+    return stored.drop("period_start")
 
 
 def new_passenger_cohorts(

@@ -142,11 +142,11 @@ def with_user_of_the_day(
     user: str = "user_id",
     how: str = "inner",
 ) -> DataFrame:
-    """Add ``columns`` of each row's ``user`` as they stood at the end of its ``dt``, one of ``days``.
+    """Add ``columns`` of each row's ``user`` as they stood at the end of its ``dt`` in ``days``.
 
     Unless the join is a left one, rows whose user was not known by then are left out.
     """
-    known = user_spans(warehouse, days).select(F.col("user_id").alias(user), *columns, "since", "until")
+    known = user_spans(warehouse, days).selectExpr(f"user_id AS {user}", *columns, "since", "until")
     return enrich(rows, known, [user], how, spans("dt")).drop("since", "until")
 
 

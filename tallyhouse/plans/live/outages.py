@@ -26,7 +26,7 @@ def feed_monitor(warehouse: Warehouse, since: datetime = WATCHED_SINCE) -> Outag
 
 
 def signs_of_life(order_changes: DataFrame, wallet_records: DataFrame) -> DataFrame:
-    """The bucket of every row of either stream, under its city or payment type and under ``ALL``."""
+    """The bucket of every row of either stream, under its city or payment type and ``ALL``."""
 
     def heard(rows: DataFrame, feed: str, channel: Expression, second: Expression) -> DataFrame:
         channels = F.explode(F.array(or_default(channel, UNKNOWN), F.lit(ALL)))

@@ -1,6 +1,7 @@
 WITH clock AS (
     SELECT range AS bucket, max(range) OVER () + 600 AS clock_end FROM range(
-        epoch(TIMESTAMP '2024-11-24 23:00:00')::BIGINT, epoch(TIMESTAMP '2025-01-16 01:00:00')::BIGINT,
+        epoch(TIMESTAMP '2024-11-24 23:00:00')::BIGINT,
+        epoch(TIMESTAMP '2025-01-16 01:00:00')::BIGINT,
         600)
 ), heard AS (
     SELECT DISTINCT feed, unnest([own, 'ALL']) AS channel, bucket FROM (

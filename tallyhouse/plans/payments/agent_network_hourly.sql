@@ -22,7 +22,8 @@ WITH states AS MATERIALIZED (
     LEFT JOIN activations a ON a.user_id = h.user_id
     WHERE is_agent OR terminal_id IS NOT NULL
 )
-SELECT hour_start, coalesce(own_provider, 'ALL') AS provider, coalesce(own_state, 'ALL') AS state_name,
+SELECT hour_start,
+       coalesce(own_provider, 'ALL') AS provider, coalesce(own_state, 'ALL') AS state_name,
        count(DISTINCT terminal_id) AS terminals, count(terminal_id) AS owners,
        count(*) FILTER (is_agent) AS agents,
        count(*) FILTER (is_agent AND activated <= hour_start) AS activated_agents,

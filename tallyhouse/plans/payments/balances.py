@@ -175,9 +175,10 @@ def wallet_period_close(
         layers.arrivals_by(warehouse, "account_balances", F.col("dt")),
         summed_holdings,
     )
+    means = monthly_means(holdings)
     metrics = period_metrics(
         so_far("period_logins", partial(login_days, warehouse), layers.upload_arrivals(warehouse)),
-        warehouse.publish_periods("summary/mean_balances", monthly_means(holdings), days, ["month"]),
+        warehouse.publish_periods("summary/mean_balances", means, days, ["month"]),
         so_far("period_card_payments", card_payments, layers.PAYMENTS.arrivals(warehouse)),
         layers.users(warehouse),
     )

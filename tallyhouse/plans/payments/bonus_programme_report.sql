@@ -3,7 +3,8 @@ WITH sales AS MATERIALIZED (
     WHERE affiliate_type = 'MERCHANT' AND affiliate_id IS NOT NULL AND order_status = 'SUCCESS'
 ), marked AS (
     SELECT first(order_no ORDER BY s.create_time, order_no)
-    FROM merchant_bonuses b JOIN sales s ON originator_id = user_id AND s.create_time >= b.create_time
+    FROM merchant_bonuses b
+    JOIN sales s ON originator_id = user_id AND s.create_time >= b.create_time
     WHERE used_amount > 0 GROUP BY bonus_id
 ), events AS (
     SELECT dt, affiliate_id AS merchant_id, originator_id AS person, amount, NULL AS used,

@@ -33,7 +33,8 @@ def with_bonus_marks(sales: DataFrame, spent: DataFrame) -> DataFrame:
     hour = bucket_start(to_epoch("create_time"), HOUR)
     backwards = with_next(timeline, ["buyer_id"], list(map(F.desc, _IN_TIME)), hour, ["order_no"])
     follows_bonus = "next IS NOT NULL AND next.order_no IS NULL"
-    return backwards.dropna(subset="order_no").select(*sales.columns, *named(with_bonus=follows_bonus))
+    marked = backwards.select(*sales.columns, *named(with_bonus=follows_bonus))
+    return marked.dropna(subset="order_no")
 
 
 def programme_figures(placed: DataFrame) -> DataFrame:
@@ -75,8 +76,9 @@ def bonus_programme_report(
         lambda earlier: last_per_key(earlier, ["buyer_id"], _IN_TIME),
         layers.PAYMENTS.arrivals(warehouse),
     )
+    spent = drawn_bonuses(warehouse, days.and_before()).where("used_amount > 0")
     spend = (
-        with_bonus_marks(sales, drawn_bonuses(warehouse, days.and_before()).where("used_amount > 0"))
+        with_bonus_marks(sales, spent)
         .where(days.has_date())
         .groupBy(*MERCHANT_DAY, "buyer_id", "with_bonus")
         .agg(*named(payments="count(*)", gmv="sum(amount)"))

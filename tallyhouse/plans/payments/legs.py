@@ -84,7 +84,8 @@ def leg_outcomes(legs: DataFrame) -> DataFrame:
     """Whether each leg succeeded, and what it says about its user should it be their ``first``."""
     first = f"struct(create_time, order_no, dt, scenario, amount >= {LARGE_FIRST_AMOUNT} AS large)"
     labelled = legs.withColumn("scenario", or_unknown("scenario"))
-    return labelled.select("user_id", "dt", "scenario", *named(first=first, has_success="is_success"))
+    outcome = named(first=first, has_success="is_success")
+    return labelled.select("user_id", "dt", "scenario", *outcome)
 
 
 def daily_outcomes(outcomes: DataFrame) -> DataFrame:

@@ -40,7 +40,8 @@ def merchant_payments(warehouse: Warehouse, days: DayRange) -> DataFrame:
     """The payments to merchants that were created on ``days``, of any status."""
     payments = layers.transactions(warehouse, days)
     to_merchants = payments.where("affiliate_type = 'MERCHANT' AND affiliate_id IS NOT NULL")
-    return to_merchants.withColumnsRenamed({"affiliate_id": "merchant_id", "originator_id": "buyer_id"})
+    parties = {"affiliate_id": "merchant_id", "originator_id": "buyer_id"}
+    return to_merchants.withColumnsRenamed(parties)
 
 
 def drawn_bonuses(warehouse: Warehouse, days: DayRange) -> DataFrame:
@@ -58,7 +59,8 @@ def with_sales_chain(warehouse: Warehouse, rows: DataFrame, days: DayRange) -> D
     managed = layers.with_user_of_the_day(
         warehouse, rows, days, "city_id", "bd_id", user="merchant_id", how="left"
     )
-    led = enrich(managed.withColumn("tree_dt", tree_day(staff, "dt")), leaders, ["tree_dt", "bd_id"])
+    dated = managed.withColumn("tree_dt", tree_day(staff, "dt"))
+    led = enrich(dated, leaders, ["tree_dt", "bd_id"])
     unknown = {"city_id": layers.UNKNOWN_CITY, **dict.fromkeys(LEVELS, 0)}
     return led.drop("tree_dt", "bd_id").fillna(unknown)
 
@@ -109,8 +111,9 @@ def merchant_target_report(
 ) -> DataFrame:
     """Build each merchant's daily, weekly and monthly scorecard, and export them for serving.
 
-    A day counts under the city and sales chain that the merchant had then, and longer periods add up
-    their days. Merchants without trade are listed up to ``run_day``, or the last of ``days`` if later.
+    A day counts under the city and sales chain that the merchant had then, and longer periods add
+    up their days. Merchants without trade are listed up to ``run_day``, or the last of ``days`` if
+    later.
     """
     warehouse, periods = Warehouse(spark, source_dir, warehouse_dir), days.whole_periods()
     history = rollups.with_history(
@@ -181,8 +184,9 @@ def sales_chain_buyer_reach(
 ) -> DataFrame:
     """Keep each sales chain's exact numbers of distinct buyers and merchants current.
 
-    Each day's parties are stored as bitmaps, and built again only if payments, merchants or staff of
-    that day have changed. The report merges the last month of them with one rolled set of the rest.
+    Each day's parties are stored as bitmaps, and built again only if payments, merchants or staff
+    of that day have changed. The report merges the last month of them with one rolled set of the
+    rest.
     """
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
     days, one_set = DayRange(days.first, days.last or RUN_DAY), ["dt", *CHAIN, "kind"]

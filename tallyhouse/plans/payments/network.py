@@ -30,7 +30,7 @@ from tallyhouse.sources.table import HOURLY, on_hours
 
 SEGMENT = ["provider", "state_name"]
 
-# The spans of a user that count towards each figure. ``activated`` is the hour of their first trade.
+# The spans of a user that count towards each figure. ``activated`` is their first trade's hour.
 FIGURES = {
     "terminals": "terminal_id IS NOT NULL",
     "owners": "terminal_id IS NOT NULL",
@@ -60,7 +60,8 @@ def agent_activations(warehouse: Warehouse, run_day: date) -> DataFrame:
         )
         agents = layers.user_spans(warehouse, days, _hour_of).where("user_role = 'agent'")
         hourly = _first_trades(trades, "activated")
-        return _first_trades(enrich(hourly, agents, ["user_id"], "semi", layers.spans("activated")), "dt")
+        as_agents = enrich(hourly, agents, ["user_id"], "semi", layers.spans("activated"))
+        return _first_trades(as_agents, "dt")
 
     daily = rollups.daily_summary(
         warehouse,
@@ -76,7 +77,7 @@ def agent_activations(warehouse: Warehouse, run_day: date) -> DataFrame:
 
 
 def network_by_hour(spans: DataFrame, activations: DataFrame, first: int, last: int) -> DataFrame:
-    """The ``FIGURES`` of each ``SEGMENT`` and its totals, for the epoch hours ``first`` to ``last``.
+    """The ``FIGURES`` per ``SEGMENT`` and in total, for the epoch hours ``first`` to ``last``.
 
     Users are never copied to the hours that they span. Only the changes of each count are summed,
     and the finished counts are carried over the hours in which nothing changed.
@@ -126,7 +127,8 @@ def agent_network_hourly(
     The run replaces the UTC hours from ``first_hour`` through ``last_hour``, which are stored and
     shown on the local clock. Users count as they stood at the end of each hour.
     """
-    warehouse, offset = Warehouse(spark, source_dir, warehouse_dir), timedelta(hours=LOCAL_OFFSET_HOURS)
+    warehouse = Warehouse(spark, source_dir, warehouse_dir)
+    offset = timedelta(hours=LOCAL_OFFSET_HOURS)
     first, last = (at.replace(minute=0, second=0, microsecond=0) for at in (first_hour, last_hour))
     days = DayRange.of_hours(first + offset, last + offset)
     spans = layers.user_spans(warehouse, days, _hour_of)

@@ -7,7 +7,8 @@ WITH sales AS MATERIALIZED (
     JOIN {{merchant_chains}} c ON c.dt = t.dt AND merchant_id = affiliate_id
     WHERE affiliate_type = 'MERCHANT' AND order_status = 'SUCCESS'
 ), days AS (
-    SELECT chain, unnest(generate_series(min(paid_on), DATE '2025-01-15', INTERVAL 1 DAY))::DATE AS dt
+    SELECT chain,
+           unnest(generate_series(min(paid_on), DATE '2025-01-15', INTERVAL 1 DAY))::DATE AS dt
     FROM sales GROUP BY chain
 ), so_far AS (
     SELECT *, bool_or(paid_on = dt) OVER (PARTITION BY chain, dt, buyer) AS pays_today

@@ -125,7 +125,8 @@ def active_users_approximate(
 
 def payer_bitmaps(transactions: DataFrame) -> DataFrame:
     """The set of originators of each day, per record type and over all types."""
-    with_total = transactions.withColumn("record_type", F.explode(F.array("record_type", F.lit(ALL))))
+    own_and_all = F.explode(F.array("record_type", F.lit(ALL)))
+    with_total = transactions.withColumn("record_type", own_and_all)
     return id_bitmaps(with_total, ["dt", "record_type"], "originator_id")
 
 
@@ -137,8 +138,8 @@ def active_users_exact(
 ) -> DataFrame:
     """Count exactly who paid on each day, in its last 7 and 30, and in its week and month so far.
 
-    Each day's payers are stored once, as bitmaps. All counts merge those, so a night's run reads the
-    payments of only the days that have changed.
+    Each day's payers are stored once, as bitmaps. All counts merge those, so a night's run reads
+    the payments of only the days that have changed.
     """
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
     daily = rollups.daily_summary(

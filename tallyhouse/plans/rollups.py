@@ -56,7 +56,8 @@ def rolled(
     """The rows up to ``day``, or in a kept warehouse the fewer that ``condense`` makes of them.
 
     ``condense`` must accept its own result among its input, and keep its types. That result is
-    rolled forward as the snapshots ``name``. With ``blur``, it can merge the rows of different days.
+    rolled forward as the snapshots ``name``. With ``blur``, it can merge the rows of different
+    days.
     """
     if not warehouse.is_kept:
         return rows_of(DayRange(last=day))
@@ -122,7 +123,8 @@ class DailySummary:
     def arrivals(self, _: Table) -> DayChanges:
         """Tells a summary of this one which days have been derived again."""
         rebuilt = self.stored.facts["rebuilt"].items()
-        return DayChanges(self.stored.facts["build"], {date.fromisoformat(d): n for d, n in rebuilt})
+        last_build = {date.fromisoformat(day): build for day, build in rebuilt}
+        return DayChanges(self.stored.facts["build"], last_build)
 
 
 def daily_summary(

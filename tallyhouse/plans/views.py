@@ -1,8 +1,8 @@
 """Stored views: raw tables compacted or parsed once, and kept up by their newly delivered files.
 
 A reader always gets the stored rows together with those of any files that the view has not taken
-in. Refreshing a view therefore never changes an answer. It makes answers cheap, since a run for some
-days then opens no raw file at all, and it lets the raw files expire.
+in. Refreshing a view therefore never changes an answer. It makes answers cheap, since a run for
+some days then opens no raw file at all, and it lets the raw files expire.
 
 Every stored row knows its file, and every receipt the places that its file fed. A replaced file
 thus takes back its own rows and no others. Rows and receipts change in one commit.
@@ -226,7 +226,8 @@ class ReducedView(DatedView):
         old = stored.read(schema, scope)
         earlier = delivery.unrevoked(old.join(changed, key, "semi").dropna(subset=FILE))
         is_shared = F.expr(f"count(*) OVER (PARTITION BY {key}) > 1")
-        parts = stack(earlier, new).withColumn("kind", F.when(is_shared, "part").otherwise("current"))
+        kind = F.when(is_shared, "part").otherwise("current")
+        parts = stack(earlier, new).withColumn("kind", kind)
         joined = self.reduce(parts.where("kind = 'part'").drop(FILE, "kind"), [key])
         rows = stack(old.join(changed, key, "anti"), parts, _as_kind(joined, "current"))
         return Revision(rows, scope, fed, {"key_ranges": widened(noted, ranges)})
@@ -237,8 +238,9 @@ class HistoryView(DatedView):
     """The :func:`validity_intervals` of each ``key``, and the changes that they come from.
 
     An interval is stored under the month in which it ends, so a run for recent days reads little
-    more than the open ones. A load revises only its own keys, from the month of its earliest change.
-    Changes that alter nothing are kept too: a late one before them turns them into a way back.
+    more than the open ones. A load revises only its own keys, from the month of its earliest
+    change. Changes that alter nothing are kept too: a late one before them turns them into a way
+    back.
     """
 
     key: str
@@ -347,8 +349,8 @@ class FiledLog(StoredView):
 def next_tier(filled: Collection[int]) -> int:
     """The tier that takes a slot's next load, together with the rows of all tiers up to it.
 
-    The first load is usually the bulk, and goes to the top. Later ones fill the tiers below like the
-    digits of a binary counter, so a row is rewritten only each time the loads beside it double.
+    The first load is usually the bulk, and goes to the top. Later ones fill the tiers below like
+    the digits of a binary counter, so a row is rewritten only each time the loads beside it double.
     """
     free = [tier for tier in range(TIERS) if tier not in filled]
     return free[0] if filled and free else TIERS - 1

@@ -120,9 +120,9 @@ class Warehouse:
     ) -> DataFrame:
         """Replace ``days`` of a :meth:`manifest_table` if ``key`` is unique, and return them.
 
-        The rows are written once and counted meanwhile; only their keys are read back. All days then
-        appear and are marked ready in one step, so neither a failed check nor a crash shows readers
-        any of them early.
+        The rows are written once and counted meanwhile; only their keys are read back. All days
+        then appear and are marked ready in one step, so neither a failed check nor a crash shows
+        readers any of them early.
         """
         table, day = self.manifest_table(name, partition_by), partition_by[-1]
         draft = table.draft(rows.where(days.has_date(day)), rows_written="count(*)")

@@ -77,7 +77,8 @@ class Delivery:
         first = files.selectExpr("to_json(struct(*))").limit(MOST_FILES_BY_NAME + 1).collect()
         if len(first) > MOST_FILES_BY_NAME:
             self._count, self._oldest = files.agg(F.count("*"), F.min("stamp.millis")).first()
-            self.revokes = {place for (place,) in files.select(F.explode("fed")).distinct().collect()}
+            places = files.select(F.explode("fed")).distinct()
+            self.revokes = {place for (place,) in places.collect()}
             return
         few = [json.loads(text) for (text,) in first]
         self._count, self._paths = len(few), {file[FILE]: file["path"] for file in few}

@@ -132,10 +132,10 @@ class Database:
     ) -> None:
         """Set some columns of a keyed table of figures, and leave the other feeds' columns alone.
 
-        ``figures`` has one row per key, and is all that its feed has for the rows that match the SQL
-        condition ``where``. Its columns become 0 for the other keys there, and a row that holds only
-        zeros goes. Executors stage the rows that differ from the stored ones, and a single ``MERGE``
-        applies them. A replay finds no difference, and feeds may come in any order.
+        ``figures`` has one row per key, and is all that its feed has for the rows that match the
+        SQL condition ``where``. Its columns become 0 for the other keys there, and a row that holds
+        only zeros goes. Executors stage the rows that differ from the stored ones, and a single
+        ``MERGE`` applies them. A replay finds no difference, and feeds may come in any order.
         """
         stored = self.read(table, where=where)
         own = [name for name in figures.columns if name not in keys]
@@ -165,7 +165,7 @@ class Database:
             )
 
     def any_within(self, column: str, ranges: Sequence[tuple[int, int]]) -> str:
-        """SQL condition that the number ``column`` lies in one of disjoint, half-open ``ranges``."""
+        """SQL condition that ``column`` lies in one of the disjoint, half-open ``ranges``."""
         lows, highs = (set(ends) for ends in zip(*ranges))
         joined, name = zip(sorted(lows - highs), sorted(highs - lows)), self._quote(column)
         return " OR ".join(f"({name} >= {low} AND {name} < {high})" for low, high in joined)

@@ -51,9 +51,10 @@ def admit(table: Table, ranges: KeyRanges) -> set[str]:
 def merge_by_key(
     table: Table, key: str, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame]
 ) -> set[date]:
-    """Reduce ``rows`` together with their days and those of their keys; replace and return those."""
+    """Reduce ``rows`` together with their days and their keys'; replace and return those days."""
     ranges = key_ranges(rows, key)
     near = table.read_days(rows.schema, as_days(admit(table, ranges)))
     touched = as_days(ranges) | days_in(near.join(rows, key, "semi"))
-    table.overwrite(reduce(table.read_days(rows.schema, touched).unionByName(rows)), on_days(touched))
+    merged = reduce(table.read_days(rows.schema, touched).unionByName(rows))
+    table.overwrite(merged, on_days(touched))
     return touched

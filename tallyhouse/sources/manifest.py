@@ -81,14 +81,15 @@ class ManifestTable:
         name = f"concat_ws('{_SEPARATOR}', {values})"
         is_taken = one_of(name, [name for name, copy in self.copies.items() if copy == "a"])
         placed = rows.withColumn("copy", F.when(is_taken, "b").otherwise("a"))
-        found = self._folders.overwrite_observing(placed, written=f"collect_set({name})", **measures)
+        measures["written"] = f"collect_set({name})"
+        found = self._folders.overwrite_observing(placed, **measures)
         spare = {n: "b" if self.copies.get(n) == "a" else "a" for n in sorted(found.pop("written"))}
         return ManifestTable(self.table, spare, [], found)
 
     def commit(
         self, draft: "ManifestTable", scope: Scope, ready: Iterable[Partition] = (), **facts: Any
     ) -> "ManifestTable":
-        """Make ``draft`` all there is in ``scope``, mark some of it ``ready`` and note ``facts``."""
+        """Make ``draft`` all there is in ``scope``, mark some ``ready`` and note ``facts``."""
         kept = self.only(lambda partition: not scope(partition))
         state = (
             {**kept.copies, **draft.only(scope).copies},

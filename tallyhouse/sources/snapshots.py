@@ -68,8 +68,9 @@ class Snapshots:
         ``summarise`` reduces a range of days to snapshot rows, and ``age`` carries stored rows over
         to a later day. The earlier snapshot is the newest whose days no later delivery has changed,
         so late rows count and reruns count nothing twice. The day before the earliest late row gets
-        a new snapshot too, for the next run to start from; a table without any is opened in the same
-        way on the eve of ``day``. If raw files of the days since have expired, nothing is written.
+        a new snapshot too, for the next run to start from; a table without any is opened in the
+        same way on the eve of ``day``. If raw files of the days since have expired, nothing is
+        written.
         """
         changes = arrivals(self.table)
         previous, settled = self._starting_point(day, changes)

@@ -42,7 +42,8 @@ def cut_silences(
     silence yet is new, and has been silent all along.
     """
     newcomers = heard.select(*series).distinct().join(silences, list(series), "anti")
-    known = stack(silences, newcomers.withColumns({"since": F.lit(_ALWAYS), "until": F.lit(_NEVER)}))
+    all_time = {"since": F.lit(_ALWAYS), "until": F.lit(_NEVER)}
+    known = stack(silences, newcomers.withColumns(all_time))
     timeline = stack(
         known.withColumn("at", F.col("since")),
         heard.select(*series, *named(at="bucket_start", since=f"bucket_start + {width_secs}")),
@@ -50,15 +51,16 @@ def cut_silences(
     in_order = Window.partitionBy(*series).orderBy("at", "since")
     reach = {"until": F.max("until").over(in_order), "next_at": F.lead("at").over(in_order)}
     pieces = timeline.withColumns(reach).where("at < until")
-    return pieces.selectExpr(*series, "since", "least(until, next_at) AS until").where("since < until")
+    cut = pieces.selectExpr(*series, "since", "least(until, next_at) AS until")
+    return cut.where("since < until")
 
 
 @dataclass(frozen=True)
 class OutageMonitor:
     """Keeps one alert in ``table`` for every run of empty buckets of each of the ``series``.
 
-    The ``expected`` series are watched from the epoch second ``since``, and any other from its first
-    row. An alert has level 2 once it has lasted ``escalate_after`` buckets.
+    The ``expected`` series are watched from the epoch second ``since``, and any other from its
+    first row. An alert has level 2 once it has lasted ``escalate_after`` buckets.
     """
 
     table: Table

@@ -30,7 +30,7 @@ def stopping(owner: type, method: str, after: int = 0) -> Iterator[None]:
 
 @contextmanager
 def damaged(table: ManifestTable, before: date) -> Iterator[None]:
-    """Inside the block, a job fails if it opens one of the table's days ``before`` the given one."""
+    """Inside the block, a job fails if it opens any of the table's days ``before`` this one."""
     old = table.partitions(lambda partition: partition["dt"] < str(before))
     contents = {file: file.read_bytes() for part in old for file in data_files(table.folder(part))}
     try:

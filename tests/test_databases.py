@@ -112,14 +112,14 @@ class TestUpsert:
         ]
 
     @pytest.mark.parametrize("turns", [(0, 1, 0), (1, 1, 0)])
-    def test_feeds_keep_each_others_columns_in_any_order_and_on_replay(self, database, feeds, turns):
+    def test_feeds_keep_each_others_columns_in_any_order_or_replay(self, database, feeds, turns):
         for turn in turns:
             database.upsert("t", feeds[turn], self.KEY)
         assert rows(database.read("t")) == self.BOTH
 
     def test_feeds_may_merge_at_once_and_stage_rows_twice(self, database, feeds, monkeypatch):
         create = Database.create
-        monkeypatch.setattr(Database, "create", lambda db, name, new: create(db, name, new.union(new)))
+        monkeypatch.setattr(Database, "create", lambda db, to, new: create(db, to, new.union(new)))
         in_parallel(lambda feed: database.upsert("t", feed, self.KEY), feeds)
         assert rows(database.read("t")) == self.BOTH
 
@@ -132,14 +132,14 @@ class TestUpsert:
         database.upsert("t", feeds[1].where("k = 3"), self.KEY, within)
         assert rows(database.read("t")) == [(1, "x", 5, 0), (3, "y", 0, 8)]
 
-    def test_two_streams_fill_the_dashboard_through_a_stop(self, spark, sources, warehouse, database):
+    def test_two_streams_fill_one_table_through_a_stop(self, spark, sources, warehouse, database):
         def dashboard(url=database.url):
             table = stream_dashboard_database_upsert(spark, sources.dir, warehouse.root, url)
             return rows(table.where("city_id <> 0 AND serv_type > 0").drop("serv_type"))
 
         noon, later = epoch(10), epoch(10, 12, 30)
         sources.add("driver_snapshots", driver(5))
-        sources.add("driver_pings", {"driver_id": 5, "ping_time": noon}, {"driver_id": 5, "ping_time": 0})
+        sources.add("driver_pings", *({"driver_id": 5, "ping_time": at} for at in (noon, 0)))
         sources.add("ride_order_log", order(1, arrive_time=later))
         assert dashboard() == [(noon, 1001, 1, 1, 0, 1, 1), (later, 1001, 0, 0, 1, 0, 0)]
         sources.add("ride_order_log", order(1, pos=2, city_id=1002, status=6))

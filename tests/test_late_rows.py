@@ -37,14 +37,15 @@ FED_BY_HISTORY = [
     "agent_daily_trade", "account_balance_report", "bonus_programme_report",
 ]
 # Jobs that roll history forward: their parameter for a night, and that night's part of a whole run.
-_LAST_PERIODS = "cohort_start + (age || ' ' || grain)::INTERVAL = date_trunc(grain, DATE '2025-01-15')"
+_LAST_PERIODS = (
+    "cohort_start + (age || ' ' || grain)::INTERVAL = date_trunc(grain, DATE '2025-01-15')"
+)
 ROLLED = {
     "active_users_exact": ("days", "dt = '2025-01-15'"),
     "sales_chain_buyer_reach": ("days", "dt = '2025-01-15'"),
     "first_transaction_repurchase": ("days", "first_dt BETWEEN '2024-12-16' AND '2025-01-15'"),
     "new_passenger_cohorts": ("days", _LAST_PERIODS),
     "driver_league_table": ("days", "period_start = date_trunc(grain, DATE '2025-01-15')"),
-    "wallet_period_close": ("days", "period_start = date_trunc(grain, DATE '2025-01-15')"),
     "dormancy_segments": ("run_day", "true"),
     "wallet_user_portrait": ("run_day", "true"),
 }

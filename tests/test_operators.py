@@ -272,8 +272,9 @@ class TestNotIn:
 
     @pytest.mark.parametrize("case", LISTS)
     def test_one_list(self, spark, frame, case):
-        values, listed = frame("v int", *zip([None, 1, 2, 2])), frame("v int", *zip(self.LISTS[case]))
-        by_sql = spark.sql("FROM {a} SELECT v WHERE v NOT IN (SELECT v FROM {b})", a=values, b=listed)
+        values = frame("v int", *zip([None, 1, 2, 2]))
+        listed = frame("v int", *zip(self.LISTS[case]))
+        by_sql = spark.sql("SELECT v FROM {a} WHERE v NOT IN (TABLE {b})", a=values, b=listed)
         assert rows(joins.not_in(values, listed, "v")) == rows(by_sql) == list(zip(self.KEPT[case]))
 
     def test_a_list_per_group(self, frame):

@@ -126,7 +126,7 @@ def test_a_large_day_is_written_by_many_tasks_and_a_small_one_by_one(spark, ware
     assert len(data_files(f"{warehouse.root}/t/dt=2025-01-02")) == 1
 
 
-def test_only_the_changes_are_shuffled_into_the_user_snapshot(sources, warehouse, plan, monkeypatch):
+def test_only_changes_are_shuffled_into_the_user_snapshot(sources, warehouse, plan, monkeypatch):
     def load(hour, *changes):
         delivery = warehouse.feed("user_log").rows([str(sources.add("user_log", *changes))])
         snapshot = user_changes.load_user_changes(warehouse, delivery, utc(9, hour))
@@ -160,6 +160,8 @@ def test_ranking_sorts_no_row_of_a_tie_and_splits_its_join(spark, plan):
     )
     with session_settings(spark, SCALED_DOWN):
         ranked = with_ranks(scores, [], "score", "score div 100")
-        last = ranked.selectExpr("max(rank) + count_if(score = 0)", "max(dense_rank)", "max(payload)")
+        last = ranked.selectExpr(
+            "max(rank) + count_if(score = 0)", "max(dense_rank)", "max(payload)"
+        )
         assert last.collect()[0][:2] == (300_001, 5_000)
         assert "skew=true" in plan(last)

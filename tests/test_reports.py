@@ -146,7 +146,8 @@ def test_merchant_scorecards(spark, sources):
     for day, leader in ((5, 10), (7, 11)):
         sources.add("staff_snapshots", staff(60, day, leader_id=leader), staff(leader, day, 1))
     bonus = {"merchant_id": 8, "amount": 40, "used_amount": 30, "create_time": utc(7)}
-    others = [{"merchant_id": None}, {"used_amount": None}, {"used_amount": 2, "create_time": utc(4)}]
+    earlier = {"used_amount": 2, "create_time": utc(4)}
+    others = [{"merchant_id": None}, {"used_amount": None}, earlier]
     sources.add("merchant_bonuses", bonus, *(bonus | other for other in others))
 
     cards = merchant_target_report(spark, sources.dir)
@@ -162,7 +163,9 @@ def test_merchant_scorecards(spark, sources):
         ("week", jan(6), 11, 4, 3, 4000, 2, 1, 2, 30),
     ]
     other = cards.where("merchant_id <> 8 AND grain = 'day'")
-    assert rows(other, "period_start", "city_id", "created") == [(jan(2), -999, 1), (jan(15), -999, 0)]
+    assert rows(other, "period_start", "city_id", "created") == [
+        (jan(2), -999, 1), (jan(15), -999, 0)
+    ]
 
 
 def test_a_used_bonus_marks_its_buyers_next_sale_once(spark, sources):

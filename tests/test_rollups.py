@@ -50,14 +50,15 @@ def test_counts_to_date_are_the_sizes_of_plain_sets(visits):
         if ids(key, ever, day)
     ]
     lags = {"next_day": 1, "next_week": 7}
-    assert rows(bitmaps.counts_to_date(daily, ["k"], grains | {"ever": None}, lags, DAYS)) == expected
+    counts = bitmaps.counts_to_date(daily, ["k"], grains | {"ever": None}, lags, DAYS)
+    assert rows(counts) == expected
     whole = bitmaps.united(daily, ["k"]).groupBy("k").agg(F.sum(F.bitmap_count("bitmap")))
     assert dict(rows(whole))["b"] == len(ids("b", ever, DAYS.last))
 
 
 def test_trailing_windows_are_the_sizes_of_plain_sets(visits):
     daily, ids = visits
-    sets = {(day, key): ids(key, day - timedelta(2), day) for day in DAYS for key in ("a", "b", "late")}
+    sets = {(day, k): ids(k, day - timedelta(2), day) for day in DAYS for k in ("a", "b", "late")}
     counts = bitmaps.window_counts(daily, ["k"], {"3d": F.date_add("dt", 2)}, DAYS, "n")
     assert rows(counts) == [(*place, "3d", len(found)) for place, found in sets.items() if found]
 
@@ -66,7 +67,8 @@ def test_chain_reach_follows_late_payments_merchants_and_staff(spark, sources, w
     def reach_on(day, rereading=None):
         layers.PAYMENTS.refresh(warehouse)
         with damaged(layers.PAYMENTS.table(warehouse), before=rereading or jan(1)):
-            report = sales_chain_buyer_reach(spark, sources.dir, warehouse.root, DayRange.ending(jan(day)))
+            night = DayRange.ending(jan(day))
+            report = sales_chain_buyer_reach(spark, sources.dir, warehouse.root, night)
         figures = ["buyers", "buyers_week", "buyers_ever", "retained_7d", "busy_merchants"]
         return rows(report, "city_id", "level_6_id", *figures)
 

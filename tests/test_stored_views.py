@@ -56,7 +56,8 @@ class TestReplacedFiles:
 
     def test_a_row_merged_from_several_files_is_merged_again(self, sources, warehouse):
         def change(day, status):
-            return message("coupon_change", utc(day), coupon_id=1, city_id=1, amount=5, status=status)
+            fields = {"coupon_id": 1, "city_id": 1, "amount": 5, "status": status}
+            return message("coupon_change", utc(day), **fields)
 
         issue = sources.add("server_log", change(1, "ISSUED"))
         use = sources.add("server_log", change(3, "USED"))
@@ -103,12 +104,13 @@ class TestExpiry:
         late.unlink()
         assert orders_by(11) == [(2,)]
 
-    def test_a_snapshot_of_raw_files_goes_on_but_is_never_rebuilt_short(self, spark, sources, warehouse):
+    def test_a_snapshot_of_raw_files_is_never_rebuilt_short(self, spark, sources, warehouse):
         def visit(user_id, day):
             return upload(user_id, utc(day), {"event_name": "login"}, device_id="d")
 
         def users_by(day):
-            return rows(user_device_register(spark, sources.dir, warehouse.root, jan(day)), "user_id")
+            register = user_device_register(spark, sources.dir, warehouse.root, jan(day))
+            return rows(register, "user_id")
 
         expiring, staying = (sources.add("app_uploads", visit(name, 2)) for name in "ab")
         users_by(3)

@@ -37,7 +37,7 @@ def test_intervals_equal_a_walk_through_each_keys_changes(frame):
     assert rows(validity_intervals(table, "k", ["v"], ["n"])) == expected
 
 
-def test_late_changes_split_and_rejoin_intervals_whose_files_have_expired(spark, sources, warehouse):
+def test_late_changes_split_and_rejoin_intervals_of_expired_files(spark, sources, warehouse):
     def history_after(*changes):
         delivery = sources.add("user_log", *changes)
         history = user_validity_history(spark, sources.dir, warehouse.root)
