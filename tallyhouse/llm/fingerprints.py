@@ -7,6 +7,7 @@ is the sample. Two texts agree on a sample with a probability equal to their gen
 similarity: the sum of the smaller weights over the sum of the larger ones.
 """
 
+import math
 import random
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -135,10 +136,12 @@ def _promising_draws(terms: DataFrame, salts: Column) -> DataFrame:
     # The logarithm of a value lies well within -64 and 64, so this fills 31 bits.
     value_bits = F.floor((F.ln(value) + 64) * (1 << 24))
     identity = F.shiftrightunsigned(F.xxhash64(bits, t), 32)
+    # Without the default, the optimiser would count the words again just to test this for null.
+    to_beat = F.coalesce(F.get("to_beat", "sample"), F.lit(math.inf))
     return (
         terms.select("*", F.posexplode(salts).alias("sample", "salt"))
         .withColumn("bits", _bits(F.col("term"), F.col("salt")))
-        .where(at_least <= F.get("to_beat", "sample"))
+        .where(at_least <= to_beat)
         .withColumn("draw", F.shiftleft(value_bits, 32).bitwiseOR(identity))
     )
 
