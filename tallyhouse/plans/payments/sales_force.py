@@ -10,7 +10,7 @@ from tallyhouse.functions.days import ALL_DAYS, DayRange
 from tallyhouse.operators.activity import window_totals
 from tallyhouse.operators.hierarchy import each_member, level_columns, with_chain
 from tallyhouse.operators.joins import enrich
-from tallyhouse.plans import layers
+from tallyhouse.plans import layers, rollups
 from tallyhouse.plans.settings import RUN_DAY
 from tallyhouse.plans.warehouse import Warehouse
 
@@ -44,20 +44,21 @@ def staff_hierarchy_flatten(
     return warehouse.publish("clean/staff_hierarchy", flat, days)
 
 
-def staff_rollup(
-    transactions: DataFrame, users: DataFrame, staff_snapshots: DataFrame, run_day: date
-) -> DataFrame:
-    """Credit agents' cash and terminal business to everyone above them on the day it was done.
-
-    Payments are summed per agent and day before they are joined and copied up the chain.
-    """
-    per_agent = (
+def agent_business(transactions: DataFrame) -> DataFrame:
+    """The successful cash and terminal payments, summed per originator, day and type."""
+    return (
         transactions.where("is_success AND record_type IN ('cash_in', 'cash_out', 'pos')")
         .groupBy(*named(user_id="originator_id"), "dt", "record_type")
         .agg(*named(payments="count(*)", amount="sum(amount)"))
-        .join(users.where("bd_id IS NOT NULL").select("user_id", "bd_id"), "user_id")
-        .withColumn("tree_dt", tree_day(staff_snapshots, "dt"))
     )
+
+
+def staff_rollup(
+    business: DataFrame, users: DataFrame, staff_snapshots: DataFrame, run_day: date
+) -> DataFrame:
+    """Credit :func:`agent_business` to each agent's manager and that one's leaders of the day."""
+    managed = business.join(users.where("bd_id IS NOT NULL").select("user_id", "bd_id"), "user_id")
+    per_agent = managed.withColumn("tree_dt", tree_day(staff_snapshots, "dt"))
     chains = staff_chains(staff_snapshots).select(*named(tree_dt="dt", bd_id="staff_id"), "chain")
     credited = enrich(per_agent, chains, ["tree_dt", "bd_id"], "inner")
 
@@ -71,16 +72,31 @@ def staff_rollup(
     return per_member.groupBy("staff_id", "record_type").agg(*named(**measures))
 
 
+def _business_until(warehouse: Warehouse, run_day: date) -> DataFrame:
+    def business_of(days: DayRange) -> DataFrame:
+        return agent_business(layers.transactions(warehouse, days))
+
+    if not warehouse.is_kept:
+        return business_of(DayRange(last=run_day))
+    arrivals = layers.PAYMENTS.arrivals(warehouse)
+    daily = rollups.daily_summary(warehouse, "summary/agent_business", business_of, arrivals)
+    return daily.read(DayRange(last=run_day))
+
+
 def staff_hierarchy_rollup(
     spark: SparkSession,
     source_dir: str,
     warehouse_dir: str | None = None,
     run_day: date = RUN_DAY,
 ) -> DataFrame:
-    """Total the day's, month's and lifetime agent business under every manager."""
+    """Total the day's, month's and lifetime agent business under every manager.
+
+    Agents who change managers take their past along. A kept warehouse therefore stores each agent's
+    daily sums, and a night's run reads the payments of only the days that have changed.
+    """
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
     rollup = staff_rollup(
-        layers.transactions(warehouse, DayRange(last=run_day)),
+        _business_until(warehouse, run_day),
         layers.users(warehouse),
         warehouse.source("staff_snapshots"),
         run_day,

@@ -160,9 +160,14 @@ def active_users_exact(
     return warehouse.publish("report/active_users", counts, days)
 
 
+def first_successes(legs: DataFrame) -> DataFrame:
+    """The ``dt`` of each user's first successful leg."""
+    return legs.where("is_success").groupBy("user_id", "is_success").agg(*named(dt="min(dt)"))
+
+
 def registrations(users: DataFrame, legs: DataFrame, run_day: date) -> DataFrame:
     """Registered users, and how many of them have ever paid, for all combinations of attributes."""
-    first_payments = legs.where("is_success").groupBy("user_id").agg(*named(first_dt="min(dt)"))
+    first_payments = first_successes(legs).select("user_id", *named(first_dt="dt"))
     registered = (
         users.where(F.col("register_dt") <= run_day)
         .join(first_payments, "user_id", "left")
@@ -191,6 +196,13 @@ def user_registration_report(
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
     users = layers.users(warehouse)
     run_day = run_day or last_day_of(users.select("register_dt"), layers.PAYMENTS.days(warehouse))
-    legs = user_legs(layers.transactions(warehouse, DayRange(last=run_day)))
+    legs = rollups.rolled(
+        warehouse,
+        "summary/first_successes",
+        run_day,
+        lambda days: user_legs(layers.transactions(warehouse, days)),
+        first_successes,
+        layers.PAYMENTS.arrivals(warehouse),
+    )
     report = registrations(users, legs, run_day)
     return warehouse.publish("report/registrations", report, DayRange.ending(run_day))

@@ -20,7 +20,19 @@ from tallyhouse.plans.schemas import SOURCE_TABLES
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.sources.manifest import ManifestTable
 from tallyhouse.sources.table import Table
-from tests.builders import Sources, app_event, epoch, jan, message, order, payment, upload, utc
+from tests.builders import (
+    Sources,
+    app_event,
+    epoch,
+    jan,
+    message,
+    order,
+    payment,
+    staff,
+    upload,
+    user,
+    utc,
+)
 from tests.comparison import assert_matches_sql, data_files, rows
 from tests.failures import Stop, damaged, stopping
 
@@ -48,6 +60,7 @@ ROLLED = {
     "driver_league_table": ("days", "period_start = date_trunc(grain, DATE '2025-01-15')"),
     "dormancy_segments": ("run_day", "true"),
     "wallet_user_portrait": ("run_day", "true"),
+    "staff_hierarchy_rollup": ("run_day", "true"),
 }
 AS_OF = ["driver_top_contacts", "passenger_lifetime_snapshot", "loan_detail_extract", "users_as_of"]
 
@@ -102,6 +115,41 @@ def test_a_night_reads_no_earlier_day_and_equals_a_whole_run(
             assert assert_matches_sql(night(jan(15)), sql, awkward_dir) > 0
 
 
+def test_first_payments_are_rolled_forward_and_follow_a_reversal(spark, sources, warehouse):
+    def payers(day):
+        job = all_jobs()["user_registration_report"]
+        report = job(spark, sources.dir, warehouse.root, jan(day))
+        return set(rows(report, "registered", "paying_users", "first_time_payers"))
+
+    sources.add("user_log", user(100), user(101), user(102))
+    newcomer = payment("c", 11, originator_id=101)
+    sources.add("wallet_records", payment("a", 2), payment("b", 11), newcomer)
+    layers.PAYMENTS.refresh(warehouse)
+    assert payers(10) == {(3, 1, 0)}
+    with damaged(layers.PAYMENTS.table(warehouse), before=jan(10)):
+        assert payers(11) == {(3, 2, 1)}
+    sources.add("wallet_records", payment("a", 2, order_status="REVERSED", update_time=utc(11)))
+    assert payers(11) == {(3, 2, 2)}
+
+
+def test_an_agent_takes_stored_business_to_a_new_manager(spark, sources, warehouse):
+    def credited(day):
+        report = all_jobs()["staff_hierarchy_rollup"](spark, sources.dir, warehouse.root, jan(day))
+        return rows(report, "staff_id", "amount_all")
+
+    sources.add("staff_snapshots", *(staff(member, day) for member in (1, 2) for day in (2, 11)))
+    sources.add("user_log", user(100, bd_id=1))
+    early, late = payment("a", 2, record_type="pos"), payment("b", 11, record_type="pos", amount=5)
+    sources.add("wallet_records", early, late)
+    layers.PAYMENTS.refresh(warehouse)
+    assert credited(10) == [(1, 1000)]
+    sources.add("user_log", user(100, 11, pos=2, bd_id=2))
+    with damaged(layers.PAYMENTS.table(warehouse), before=jan(10)):
+        assert credited(11) == [(2, 1005)]
+    sources.add("wallet_records", early | {"order_status": "REVERSED", "update_time": utc(11)})
+    assert credited(11) == [(2, 5)]
+
+
 def test_a_late_cancellation_takes_its_order_from_the_promoter(spark, sources, warehouse_dir):
     def credit_after(*changes):
         sources.add("ride_order_log", *changes)
