@@ -11,6 +11,7 @@ A page is judged by itself, so nothing is shuffled and a host may hold any share
 import math
 import re
 from dataclasses import dataclass
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -30,8 +31,13 @@ FURNITURE_WORDS = frozenset(
     "pagination popup promo recommended related replies reply share sharing sidebar signup social "
     "sponsor sponsored subscribe toolbar topbar widget".split()
 )
+# The tags and words that mark the article itself, whose header holds the headline.
+STORY_WORDS = frozenset("article entry post story".split())
+STORY_TAGS = frozenset(["article", "main"])
 
 _WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# Names such as ``tag-social`` tell what an element is about or beside, and not what it is.
+_MODIFIER = re.compile(r"(?<![^\s_-])(?:category|has|no|tag|with|without)[-_]\S*")
 # Latin, Arabic, Devanagari and East Asian marks that end a sentence or a clause.
 _PUNCTUATION = ".,;:!?،؟।。、，；：！？"
 
@@ -101,6 +107,7 @@ class _Path:
     down: float = 0.0
     is_furniture: bool = False
     in_article: bool = False
+    in_story: bool = False
     nodes: int = 0
     chars: int = 0
     link_chars: int = 0
@@ -114,7 +121,8 @@ def _measures() -> Column:
 
     @F.arrow_udf(_MEASURES)
     def measures(pages: pa.Array) -> pa.Array:
-        return pa.array([_measure(Outline(page.as_py() or "")) for page in pages], returns)
+        outlines = (Outline(page.as_py() or "", _names_furniture) for page in pages)
+        return pa.array(list(map(_measure, outlines)), returns)
 
     return measures.asNondeterministic()(F.make_valid_utf8("html"))
 
@@ -157,7 +165,8 @@ def _measure(page: Outline) -> dict:
 def _paths(page: Outline) -> tuple[list[_Path], list[int]]:
     """The paths of a page, parents first, and the path of each element.
 
-    A step is a tag with its classes. Regions without a class are told apart by their place.
+    A step is a tag with its classes. Regions without a class are told apart by their place, and
+    those of one class share a path however few blocks each holds.
     """
     blocks, chars = [0] * len(page.elements), [0] * len(page.elements)
     for element, text, link_chars in page.blocks:
@@ -168,8 +177,10 @@ def _paths(page: Outline) -> tuple[list[_Path], list[int]]:
     for number in range(len(page.elements) - 1, 0, -1):
         parent = page.elements[number].parent
         blocks[parent] += blocks[number]
-        chars[parent] += chars[number]
         holds_main[parent] |= holds_main[number]
+        # However long the comments are, they do not make the article's wrapper a minor part.
+        if not _is_furniture(page.elements[number], holds_main[number]):
+            chars[parent] += chars[number]
 
     paths, path_of, known = [_Path(0, "body")], [0], {}
     for number, element in enumerate(page.elements[1:], 1):
@@ -181,20 +192,36 @@ def _paths(page: Outline) -> tuple[list[_Path], list[int]]:
         step = ".".join([element.tag, *element.classes.split()])
         if down == _OTHER_REGION and not element.classes and not is_thin:
             step += f"[{number}]"
-        key = (path_of[element.parent], step, up, down)
+        in_article = above.in_article or element.tag == "article"
+        in_story = above.in_story or _is_story(element)
+        parent = path_of[element.parent]
+        key = (parent, step, element.classes or up, down, in_story)
         if known.setdefault(key, len(paths)) == len(paths):
-            paths.append(_Path(*key, is_furniture, above.in_article or element.tag == "article"))
+            paths.append(_Path(parent, step, up, down, is_furniture, in_article, in_story))
         path_of.append(known[key])
+        paths[known[key]].up = min(paths[known[key]].up, up)
     return paths, path_of
 
 
 def _is_furniture(element: Element, wraps_page: bool) -> bool:
-    """A form, or a class such as ``has-sidebar``, says nothing if it wraps the page's main part."""
-    words = {word.lower() for word in _WORD.findall(element.names)}
-    is_marked = element.tag == "form" or not words.isdisjoint(FURNITURE_WORDS)
+    """A form, or a class like ``sidebar-left``, says nothing if it wraps the page's main part."""
+    is_marked = element.tag == "form" or _names_furniture(element.names)
     return element.tag in FURNITURE_TAGS or (is_marked and not wraps_page)
 
 
+def _names_furniture(names: str) -> bool:
+    return not _words(names).isdisjoint(FURNITURE_WORDS)
+
+
+def _is_story(element: Element) -> bool:
+    return element.tag in STORY_TAGS or not _words(element.names).isdisjoint(STORY_WORDS)
+
+
+@lru_cache(maxsize=1024)
+def _words(names: str) -> frozenset[str]:
+    return frozenset(word.lower() for word in _WORD.findall(_MODIFIER.sub("", names)))
+
+
 def _bond(element: Element, above: _Path, is_thin: bool, has_own_text: bool) -> float:
     if element.tag in TEXT_TAGS or (element.tag in ("td", "th") and is_thin):
         return _SAME_TEXT
@@ -210,7 +237,7 @@ def _opening(page: Outline, path_of: list[_Path]) -> list[int]:
     headings, prose = [], []
     for place, (element, text, link_chars) in enumerate(page.blocks):
         path, tag = path_of[element], page.elements[element].tag
-        if path.is_furniture and not (tag == "h1" and path.in_article):
+        if path.is_furniture and not (tag == "h1" and path.in_story):
             continue
         if tag not in HEADINGS:
             if 2 * link_chars < len(text):

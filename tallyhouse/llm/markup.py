@@ -3,6 +3,7 @@
 import html
 import re
 from collections import Counter
+from collections.abc import Callable
 from typing import NamedTuple
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -67,6 +68,7 @@ class _Open(NamedTuple):
     depth_of_element: int
     is_link: bool
     is_unread: bool
+    is_aside: bool = False
 
 
 class Outline:
@@ -74,9 +76,12 @@ class Outline:
 
     Character references are decoded, and white space inside a block becomes one space. Missing and
     stray end tags are mended, and a page that breaks off keeps the text before the break.
+
+    A block is left out if all of it lies in inline elements whose names pass ``is_aside``, unless
+    it is a heading or preformatted. Within a sentence, such elements are read like any other.
     """
 
-    def __init__(self, page: str) -> None:
+    def __init__(self, page: str, is_aside: Callable[[str], bool] = lambda _: False) -> None:
         self.title = ""
         self.elements = [Element(0, "body", "", "")]
         self.blocks: list[Block] = []
@@ -84,6 +89,7 @@ class Outline:
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._link_chars = 0
+        self._is_aside, self._has_own_text = is_aside, False
 
         position = 0
         for markup in _MARKUP.finditer(page):
@@ -103,17 +109,18 @@ class Outline:
     def _add_text(self, text: str) -> None:
         if text and not self._open[-1].is_unread:
             self._pieces.append(_decoded(text))
+            self._has_own_text |= not (self._open[-1].is_aside or self._pieces[-1].isspace())
             if self._open[-1].is_link:
                 self._link_chars += len(self._pieces[-1].strip())
 
     def _end_block(self) -> None:
-        if text := " ".join("".join(self._pieces).split()):
+        if self._has_own_text and (text := " ".join("".join(self._pieces).split())):
             element = self._open[-1].element
             if self._link_chars >= len(text) and self.elements[element].tag not in _PROSE_TAGS:
                 self.elements.append(Element(element, "a", "", ""))
                 element = len(self.elements) - 1
             self.blocks.append(Block(element, text, min(self._link_chars, len(text))))
-        self._pieces, self._link_chars = [], 0
+        self._pieces, self._link_chars, self._has_own_text = [], 0, False
 
     def _start(self, tag: str, attributes: str) -> None:
         is_block = tag in TEXT_TAGS or tag in LAYOUT_TAGS
@@ -127,14 +134,16 @@ class Outline:
             return
 
         values = {name.lower(): text.strip("\"'") for name, text in _ATTRIBUTE.findall(attributes)}
-        _, element, depth, is_link, is_unread = self._open[-1]
+        _, element, depth, is_link, is_unread, is_aside = self._open[-1]
+        names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
         if is_block:
-            names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
             self.elements.append(Element(element, tag, values.get("class", ""), names))
             element, depth = len(self.elements) - 1, len(self._open)
         is_link = is_link or (tag == "a" and "href" in values)
         is_unread = is_unread or tag in _UNREAD_TAGS or _is_hidden(values)
-        self._open.append(_Open(tag, element, depth, is_link, is_unread))
+        is_exempt = self._open_tags["pre"] or self.elements[element].tag in HEADINGS
+        is_aside = not (is_block or is_exempt) and (is_aside or self._is_aside(names))
+        self._open.append(_Open(tag, element, depth, is_link, is_unread, is_aside))
         self._open_tags[tag] += 1
 
     def _close(self, tag: str) -> None:

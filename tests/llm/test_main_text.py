@@ -31,6 +31,18 @@ LAYOUTS = {
         <p class=cookie-notice>{notice}<div class=post>{headline}<div class=ad_slot>{note}</div>
         <div class=text>{body}</div></div><div id=sidebar>{side}</div>
         <div class=comments>{comments}</div></div><div class=site-footer>{note}</div></form>""",
+    "tagged": """<div class=menu>{menu}</div><div class="site site--with-sidebar">
+        <article class="post tag-social category-ads">{headline}{body}</article>
+        <div class=comments>{comments}</div><div class=sidebar>{side}</div></div>""",
+    "wrapped": """<div class=content-sidebar-wrap><main>{headline}{body}</main>
+        <aside>{side}</aside></div><div id=comments>{comments}{comments}{comments}</div>""",
+    "entry header": """<div class=site-header><h1>Site</h1>{menu}</div><div>
+        <div class=entry-header>{headline}<p>{note}</div><div class=entry-content>{body}</div></div>
+        <div class=comments>{comments}</div>""",
+    "main header": """<header><h1>Site</h1>{menu}</header>
+        <main><header>{headline}</header><div>{body}</div></main><aside>{side}</aside>""",
+    "inline adverts": """<nav>{menu}</nav><article>{headline}<p><span class=promo>{notice}</span>
+        {body}</p><ins class=ad><b>{note}</b></ins> <span class=share>{note}</span></article>""",
     "scrambled": """<div class=q1>{menu}</div><div class=q2><p>{notice}</div><div class=q3>
         <div class=q4>{headline}{body}<div class=q5>{note}</div>{menu}</div>
         <div class=q6>{side}</div></div><div class=q7>{comments}</div><div class=q8>{note}</div>""",
@@ -85,6 +97,21 @@ def test_the_article_and_nothing_else_comes_out(frame, layout):
     assert found == dict(enumerate(articles))
 
 
+def test_names_that_only_resemble_furniture_and_a_short_last_part_cost_no_text(frame):
+    line = "A sentence, with some marks. Another one follows it, too."
+    expected = {
+        f"<div class='post tag-social'><h2>Head</h2><p>{line}</div>": ["Head", line],
+        f"<h1><span class=header>Head</span></h1><p>See <i class=related>this</i>. {line}": [
+            "Head", f"See this. {line}"
+        ],
+        f"<p>{line}<pre><span class=comment># note</span></pre>": [line, "# note"],
+        f"""<div><h1>Head</h1><div class=part>{f"<p>{line}" * 5}</div><div class=ad>Buy.</div>
+            <div class=part><p>The end.</div></div>""": ["Head", *[line] * 5, "The end."],
+    }
+    found = by_id(extract_main_text(frame(PAGES, *enumerate(expected))), "text")
+    assert found == dict(enumerate(map("\n".join, expected.values())))
+
+
 def test_paths_aggregate_their_blocks_and_ratios_decide_without_a_headline(frame):
     page = """<div class=a><p>One, two, and three.<p>Four; five, <a href=x>six</a>.<h2>Seven</div>
               <div class=b><p>just some words<p>more words</div>"""
