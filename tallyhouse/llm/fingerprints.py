@@ -7,10 +7,8 @@ is the sample. Two texts agree on a sample with a probability equal to their gen
 similarity: the sum of the smaller weights over the sum of the larger ones.
 """
 
-import math
 import random
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,7 +35,7 @@ def fingerprints(
     """
     generator = random.Random(seed)
     salts = F.lit([generator.getrandbits(63) for _ in range(samples)])
-    draws = _promising_draws(_weighted_terms(docs, keys, salts), salts)
+    draws = _promising_draws(_weighted_terms(docs, keys), salts)
     draws = draws.groupBy(*_key_names(keys), "sample").agg(F.min("draw").alias("draw"))
     winners = [F.min(F.when(F.col("sample") == n, F.col("draw"))) for n in range(samples)]
     identities = F.transform(
@@ -66,11 +64,8 @@ def _key_names(keys: Sequence[str]) -> list[str]:
     return [f"key_{number}" for number in range(len(keys))]
 
 
-def _weighted_terms(docs: DataFrame, keys: Sequence[str], salts: Column) -> DataFrame:
-    """One row per text and different word, from the runs in the text's sorted word hashes.
-
-    ``to_beat`` holds the values that the text's heaviest word draws.
-    """
+def _weighted_terms(docs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each text's ``runs`` of equal words in its sorted word hashes, and the ``heaviest``."""
     names = _key_names(keys)
     words = docs.select(*keys, words_of(F.col("text"))).toDF(*names, "words")
     or_blank = F.when(F.size("words") > 0, F.col("words")).otherwise(F.array(F.lit("")))
@@ -82,68 +77,64 @@ def _weighted_terms(docs: DataFrame, keys: Sequence[str], salts: Column) -> Data
     run_starts = F.slice(F.array_prepend("end", 0), 1, F.size("end"))
     weights = F.zip_with("end", run_starts, lambda end, start: (end - start).cast("double"))
     runs = F.arrays_zip(weights.alias("weight"), F.array_distinct(terms).alias("term"))
-
-    def values_of(run: Column) -> Column:
-        bits = F.transform(salts, lambda salt: _bits(run["term"], salt))
-        return F.transform(bits, lambda own: _draw(own, run["weight"]).value * _MARGIN)
-
-    # An inner generator would make the optimiser repeat all of this in a filter for empty lists.
     return (
         words.select(*names, hashed.alias("terms"))
         .withColumn("end", F.array_remove(run_ends, 0))
         .select(*names, runs.alias("runs"))
-        .withColumn("to_beat", F.transform(F.array(F.array_max("runs")), values_of)[0])
-        .select(*names, "to_beat", F.inline_outer("runs"))
+        .withColumn("heaviest", F.array_max("runs"))
     )
 
 
-class _Draw(NamedTuple):
-    """A term's ``t`` and ``value`` in one sample, and a bound on that which needs no logarithm."""
-
-    t: Column
-    value: Column
-    at_least: Column
+def _promising_draws(texts: DataFrame, salts: Column) -> DataFrame:
+    """Each term's draws that can win, packed as value above identity so that ``min`` picks one."""
+    samples = texts.select("*", F.posexplode(salts).alias("sample", "salt"))
+    benchmarks = _with_draw(_with_bits(samples.select("*", "heaviest.*"))).select(
+        *samples.columns, (F.exp("log_value") * _MARGIN).alias("to_beat")
+    )
+    # Because the generator names ``to_beat``, that is worked out before its loop and not inside it.
+    # An inner generator would make the optimiser count the words again, to filter out empty lists.
+    to_beat, weight = F.col("to_beat"), F.col("weight")
+    terms = benchmarks.select("*", F.inline_outer(F.when(to_beat > 0, F.col("runs"))))
+
+    first, _, third = _uniforms()
+    at_least = (1 - first) * F.when(weight == 1, 1.0).otherwise(third / weight)
+    # Null-safe, or the optimiser would count the words again just to test ``to_beat`` for null.
+    can_win = ~(at_least > to_beat).eqNullSafe(True)
+    # The logarithm of a value lies well within -64 and 64, so this fills 31 bits.
+    value_bits = F.floor((F.col("log_value") + 64) * (1 << 24))
+    identity = F.shiftrightunsigned(F.xxhash64("bits", "t"), 32)
+    draws = _with_draw(_with_bits(terms).where(can_win))
+    return draws.withColumn("draw", F.shiftleft(value_bits, 32).bitwiseOR(identity))
 
 
-def _bits(term: Column, salt: Column) -> Column:
-    return F.xxhash64(term.bitwiseXOR(salt))
+def _with_bits(terms: DataFrame) -> DataFrame:
+    return terms.withColumn("bits", F.xxhash64(F.col("term").bitwiseXOR(F.col("salt"))))
 
 
-def _draw(bits: Column, weight: Column) -> _Draw:
-    """The draw that 64 random bits give a term.
+def _with_draw(terms: DataFrame) -> DataFrame:
+    """Add the ``t`` and ``log_value`` that 64 random ``bits`` give a term of some ``weight``.
 
     The sum of two exponential variates is Gamma(2, 1), and the share of one in it is uniform and
     independent of the sum. Using this twice gives c, r and b from three uniform numbers, in such a
-    way that the first exponential alone is the value of a word that occurs once.
+    way that the first exponential alone is the value of a word that occurs once. It stays the
+    value, with t = 0, until the weight reaches c over it.
+
+    Logarithms are most of the cost, so each is a column of its own and is taken only if needed.
     """
-    first, second, third = _uniform(bits, 32, 32), _uniform(bits, 16, 16), _uniform(bits, 0, 16)
-    once = -F.ln(first)
-    c = -F.ln(first * second)
-    r = -F.ln(once / c * third)
-    r_times_b = -F.ln(third)
-    t = F.floor((F.ln(weight) + r_times_b) / r)
-    return _Draw(
-        t=F.when(weight == 1, 0).otherwise(t),
-        value=F.when(weight == 1, once).otherwise(once * F.exp(-r * t)),
-        at_least=(1 - first) * F.when(weight == 1, 1.0).otherwise(third / weight),
+    first, second, third = _uniforms()
+    weight, once, c, r, t = map(F.col, ("weight", "once", "c", "r", "t"))
+    return (
+        terms.withColumn("once", -F.ln(first))
+        .withColumn("c", F.when(weight > 1, -F.ln(first * second)))
+        .withColumn("r", F.when(weight * once >= c, -F.ln(once / c * third)).otherwise(0.0))
+        .withColumn("t", F.when(r > 0, F.floor(F.ln(weight / third) / r)).otherwise(0))
+        .withColumn("log_value", F.ln(once) - r * t)
     )
 
 
-def _promising_draws(terms: DataFrame, salts: Column) -> DataFrame:
-    """Each term's draws that can win, packed as value above identity so that ``min`` picks one."""
+def _uniforms() -> tuple[Column, Column, Column]:
     bits = F.col("bits")
-    t, value, at_least = _draw(bits, F.col("weight"))
-    # The logarithm of a value lies well within -64 and 64, so this fills 31 bits.
-    value_bits = F.floor((F.ln(value) + 64) * (1 << 24))
-    identity = F.shiftrightunsigned(F.xxhash64(bits, t), 32)
-    # Without the default, the optimiser would count the words again just to test this for null.
-    to_beat = F.coalesce(F.get("to_beat", "sample"), F.lit(math.inf))
-    return (
-        terms.select("*", F.posexplode(salts).alias("sample", "salt"))
-        .withColumn("bits", _bits(F.col("term"), F.col("salt")))
-        .where(at_least <= to_beat)
-        .withColumn("draw", F.shiftleft(value_bits, 32).bitwiseOR(identity))
-    )
+    return _uniform(bits, 32, 32), _uniform(bits, 16, 16), _uniform(bits, 0, 16)
 
 
 def _uniform(bits: Column, shift: int, width: int) -> Column:
