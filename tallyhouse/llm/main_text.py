@@ -10,6 +10,7 @@ A page is judged by itself, so nothing is shuffled and a host may hold any share
 
 import math
 import re
+from collections import defaultdict
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -22,7 +23,7 @@ from pyspark.sql.types import StructType
 from tallyhouse.llm.markup import HEADINGS, TEXT_TAGS, Element, Outline
 from tallyhouse.llm.tables import with_fields
 
-# The tags, and the words in a class, id or role, by which authors mark what surrounds an article.
+# The tags, and the words in an element's names, by which authors mark what surrounds an article.
 FURNITURE_TAGS = frozenset("aside dialog footer header menu nav search".split())
 FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs byline "
@@ -38,6 +39,15 @@ STORY_TAGS = frozenset(["article", "main"])
 _WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 # Names such as ``tag-social`` tell what an element is about or beside, and not what it is.
 _MODIFIER = re.compile(r"(?<![^\s_-])(?:category|has|no|tag|with|without)[-_]\S*")
+# The headings of reader comments and further reading, in English, German, French and Spanish.
+_APPENDAGE = re.compile(
+    r"""[\W\d]*+(?:
+        (?:no\ |readers?['’]?\ |user\ )?comments? | replies | (?<=\d\ )(?:reply|responses?)
+      | (?:add|leave|post)\ a\ (?:comment|reply) | related\ (?:articles|posts|stories)
+      | (?:leser)?kommentare? | commentaires? | comentarios?
+    )[\W\d]*+""",
+    re.IGNORECASE | re.VERBOSE,
+)
 # Latin, Arabic, Devanagari and East Asian marks that end a sentence or a clause.
 _PUNCTUATION = ".,;:!?،؟।。、，；：！？"
 
@@ -153,6 +163,9 @@ def _measure(page: Outline) -> dict:
 
     for name, own in (("length_ratio", lengths), ("punctuation_ratio", marks)):
         ratios = _smoothed(paths, own)
+        for heading, headed in _headed(page, paths, path_of, ratios).items():
+            if heading not in seeds:
+                ratios[heading] = min(ratios[heading], headed)
         if seeds:
             # A headline often stands outside the region of its text, and goes with that text.
             ratios[seeds[0]] = max(ratios[seed] for seed in seeds)
@@ -172,21 +185,22 @@ def _paths(page: Outline) -> tuple[list[_Path], list[int]]:
     for element, text, link_chars in page.blocks:
         blocks[element] += 1
         chars[element] += len(text) - link_chars
-    has_own_text = list(map(bool, blocks))
+    has_own_text, appendages = list(map(bool, blocks)), _appendages(page)
     holds_main = [element.tag in ("h1", "main") for element in page.elements]
     for number in range(len(page.elements) - 1, 0, -1):
         parent = page.elements[number].parent
         blocks[parent] += blocks[number]
         holds_main[parent] |= holds_main[number]
         # However long the comments are, they do not make the article's wrapper a minor part.
-        if not _is_furniture(page.elements[number], holds_main[number]):
+        if not (number in appendages or _is_furniture(page.elements[number], holds_main[number])):
             chars[parent] += chars[number]
 
     paths, path_of, known = [_Path(0, "body")], [0], {}
     for number, element in enumerate(page.elements[1:], 1):
         above, is_thin = paths[path_of[element.parent]], blocks[number] <= 1
         wraps_page = holds_main[number] and 2 * chars[number] > chars[0]
-        is_furniture = above.is_furniture or _is_furniture(element, wraps_page)
+        is_appended = number in appendages and not holds_main[number]
+        is_furniture = above.is_furniture or is_appended or _is_furniture(element, wraps_page)
         down = 0.0 if is_furniture else _bond(element, above, is_thin, has_own_text[number])
         up = _SAME_TEXT if is_thin and element.tag != "article" else down
         step = ".".join([element.tag, *element.classes.split()])
@@ -203,6 +217,36 @@ def _paths(page: Outline) -> tuple[list[_Path], list[int]]:
     return paths, path_of
 
 
+def _appendages(page: Outline) -> set[int]:
+    """The regions that follow some prose and open with a heading such as "3 comments".
+
+    A chapter may have such a title too. It is told apart by a region of its kind that comes next
+    and has an ordinary heading.
+    """
+    none = len(page.blocks)
+    first, first_prose = [none] * len(page.elements), [none] * len(page.elements)
+    for place, block in reversed(list(enumerate(page.blocks))):
+        first[block.element] = place
+        if page.elements[block.element].tag not in HEADINGS:
+            first_prose[block.element] = place
+    backwards = list(enumerate(page.elements))[:0:-1]
+    for number, element in backwards:
+        first[element.parent] = min(first[element.parent], first[number])
+        first_prose[element.parent] = min(first_prose[element.parent], first_prose[number])
+
+    found, chapters = set(), set()
+    for number, element in backwards:
+        if element.tag in TEXT_TAGS or first[number] == first_prose[number]:
+            continue
+        heading = page.blocks[first[number]]
+        kind = (element.parent, element.tag, element.classes, page.elements[heading.element].tag)
+        if not _APPENDAGE.fullmatch(heading.text) or heading.text in page.title:
+            chapters.add(kind)
+        elif kind not in chapters and first_prose[element.parent] < first[number]:
+            found.add(number)
+    return {number for number in found if page.elements[number].tag not in STORY_TAGS}
+
+
 def _is_furniture(element: Element, wraps_page: bool) -> bool:
     """A form, or a class like ``sidebar-left``, says nothing if it wraps the page's main part."""
     is_marked = element.tag == "form" or _names_furniture(element.names)
@@ -250,6 +294,28 @@ def _opening(page: Outline, path_of: list[_Path]) -> list[int]:
     return [headline, *[element for place, element in prose if place > -negated_place][:1]]
 
 
+def _headed(
+    page: Outline, paths: list[_Path], path_of: list[int], ratios: list[float]
+) -> dict[int, float]:
+    """For each path of headings, the best ratio of the prose beside or after them.
+
+    They are worth no more than that, so the title of a dropped region goes with it. On a page whose
+    best text is in headings, they stand for themselves.
+    """
+    beside: dict[int, float] = defaultdict(float)
+    after, best = {}, 0.0
+    for block in reversed(page.blocks):
+        number = path_of[block.element]
+        if page.elements[block.element].tag in HEADINGS:
+            after[number] = best
+        elif 2 * block.link_chars < len(block.text):
+            best = max(best, ratios[number])
+            beside[paths[number].parent] = max(beside[paths[number].parent], ratios[number])
+    if best < _SAME_ARTICLE * max((ratios[number] for number in after), default=0.0):
+        return {}
+    return {number: max(later, beside[paths[number].parent]) for number, later in after.items()}
+
+
 def _smoothed(paths: list[_Path], values: list[float]) -> list[float]:
     """For each path, the sum of all ``values``, each scaled by the steps on its way there."""
     below = list(values)

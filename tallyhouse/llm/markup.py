@@ -22,6 +22,7 @@ _SKIPPED_TAGS = frozenset(
     "area base body col embed head html img input link meta param source track wbr".split()
 )
 _UNREAD_TAGS = frozenset("audio button canvas label object select svg template video".split())
+_NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
 # The open elements that a start tag ends, since their end tags may be left out.
 _ENDED_BY = {
     "li": {"p", "li"},
@@ -46,7 +47,7 @@ _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 class Element(NamedTuple):
-    """A block-level element, or a link that fills an item. ``names`` are classes, id and role."""
+    """A block-level element, or a link that fills an item. ``names`` tell what it is for."""
 
     parent: int
     tag: str
@@ -135,7 +136,7 @@ class Outline:
 
         values = {name.lower(): text.strip("\"'") for name, text in _ATTRIBUTE.findall(attributes)}
         _, element, depth, is_link, is_unread, is_aside = self._open[-1]
-        names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
+        names = " ".join(values.get(name, "") for name in _NAMING_ATTRIBUTES)
         if is_block:
             self.elements.append(Element(element, tag, values.get("class", ""), names))
             element, depth = len(self.elements) - 1, len(self._open)

@@ -21,7 +21,7 @@ from tests.llm.corpus import by_id, prose, text_of
 
 PAGES = "page_id long, html string"
 
-# The last four layouts have no tag or name that tells what a region is for.
+# The last seven layouts have no tag or name that tells what a region is for.
 LAYOUTS = {
     "semantic": """<header><h1>Site</h1>{menu}</header><div role=dialog><p>{notice}</div><main>
         <article><header>{headline}<p>{note}</header>{body}</article>
@@ -43,6 +43,14 @@ LAYOUTS = {
         <main><header>{headline}</header><div>{body}</div></main><aside>{side}</aside>""",
     "inline adverts": """<nav>{menu}</nav><article>{headline}<p><span class=promo>{notice}</span>
         {body}</p><ins class=ad><b>{note}</b></ins> <span class=share>{note}</span></article>""",
+    "microdata": """<article>{headline}<div itemprop=articleBody>{body}</div>
+        <div itemprop=comment><p>{notice}<p>{note}</div></article>""",
+    "comments inside": """<div>{menu}</div><article>{headline}{body}
+        <section><h2>What you told us</h2>{comments}</section></article>""",
+    "titled comments": """<article>{headline}{body}<section><div><h2>12 Kommentare</h2></div>
+        <ol><li><p>{notice}<li><p>{note}</ol></section>
+        <section><h2>Leave a reply</h2><p>{note}</section></article>""",
+    "links inside": """<article>{headline}{body}<div><h3>Elsewhere</h3>{menu}</div></article>""",
     "scrambled": """<div class=q1>{menu}</div><div class=q2><p>{notice}</div><div class=q3>
         <div class=q4>{headline}{body}<div class=q5>{note}</div>{menu}</div>
         <div class=q6>{side}</div></div><div class=q7>{comments}</div><div class=q8>{note}</div>""",
@@ -112,6 +120,22 @@ def test_names_that_only_resemble_furniture_and_a_short_last_part_cost_no_text(f
     assert found == dict(enumerate(map("\n".join, expected.values())))
 
 
+def test_chapters_titled_like_comments_and_headings_without_prose_are_kept(frame):
+    line = "A sentence, with some marks. Another one follows it, too."
+    titles = ["Names", "Comments", "Loops"]
+    chapters = "".join(f"<section><h2>{title}</h2><p>{line}</section>" for title in titles)
+    expected = {
+        f"<article><h1>Head</h1><p>{line}{chapters}</article>": [
+            "Head", line, "Names", line, "Comments", line, "Loops", line
+        ],
+        f"<article><h1>Head</h1><div><h2>Comment</h2><p>{line}</div>": ["Head", "Comment", line],
+        f"<article><h1>Head</h1><p>{line}<h2>The end</h2></article>": ["Head", line, "The end"],
+        f"<article><h1>Head</h1><h2>Only this</h2></article><footer>{line}": ["Head", "Only this"],
+    }
+    found = by_id(extract_main_text(frame(PAGES, *enumerate(expected))), "text")
+    assert found == dict(enumerate(map("\n".join, expected.values())))
+
+
 def test_paths_aggregate_their_blocks_and_ratios_decide_without_a_headline(frame):
     page = """<div class=a><p>One, two, and three.<p>Four; five, <a href=x>six</a>.<h2>Seven</div>
               <div class=b><p>just some words<p>more words</div>"""
