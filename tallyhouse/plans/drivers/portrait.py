@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.clock import HOUR, local_day
 from tallyhouse.functions.columns import decode, money_total, named
-from tallyhouse.functions.days import ALL_DAYS, DayRange
+from tallyhouse.functions.days import DayRange
 from tallyhouse.operators.activity import streaks
 from tallyhouse.plans import layers, rollups
 from tallyhouse.plans.drivers.money import ADJUSTMENT_CLASSES
@@ -64,6 +64,11 @@ def portraits(presence: DataFrame, work: DataFrame, fines: DataFrame) -> DataFra
     )
 
 
+def _fines(adjustments: DataFrame) -> DataFrame:
+    fined = adjustments.where(decode("amount_reason", ADJUSTMENT_CLASSES) == "complaint_fines")
+    return fined.select(*DRIVER_DAY, *named(fines="int(amount IS NOT NULL)", fined_amount="amount"))
+
+
 def driver_portrait(
     spark: SparkSession,
     source_dir: str,
@@ -74,14 +79,11 @@ def driver_portrait(
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
 
     def fines_of(days: DayRange) -> DataFrame:
-        adjustments = layers.messages(warehouse, "driver_adjustment", days, distinct=True)
-        fined = adjustments.where(decode("amount_reason", ADJUSTMENT_CLASSES) == "complaint_fines")
-        return fined.selectExpr(
-            *DRIVER_DAY, "int(amount IS NOT NULL) AS fines", "amount AS fined_amount"
-        )
+        return _fines(layers.messages(warehouse, "driver_adjustment", days, distinct=True))
 
     if run_day is None:
-        inputs = layers.driver_days(warehouse), layers.ORDERS.days(warehouse), fines_of(ALL_DAYS)
+        fined = _fines(layers.parse_messages(warehouse.source("server_log"), "driver_adjustment"))
+        inputs = warehouse.source("driver_snapshots"), layers.ORDERS.days(warehouse), fined
         run_day = last_day_of(*(rows.select("dt") for rows in inputs))
     presence = rollups.rolled(
         warehouse,

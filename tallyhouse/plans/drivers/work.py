@@ -138,7 +138,7 @@ def driver_shift_leaderboard(
 ) -> DataFrame:
     """Work out each driver's hours on duty, and rank a city's drivers by the day's earnings."""
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    pings = warehouse.source("driver_pings").where(days.has_epoch("ping_time"))
+    pings = warehouse.source("driver_pings", days).where(days.has_epoch("ping_time"))
     shifts = shift_earnings(
         work_hours(pings), layers.driver_days(warehouse, days), layers.ride_orders(warehouse, days)
     )

@@ -141,7 +141,7 @@ def driver_invitation_report(
     """Compare each month's drivers recruited by other drivers with recruits of all channels."""
     warehouse, months = Warehouse(spark, source_dir, warehouse_dir), days.whole_periods()
     report = recruiting_months(
-        warehouse.source("driver_snapshots").where(months.has_date()),
+        warehouse.source("driver_snapshots", months).where(months.has_date()),
         warehouse.source("driver_invitations").where(months.has_epoch("invite_time")),
         layers.ride_orders(warehouse, months),
     )

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.clock import client_second
+from tallyhouse.functions.clock import client_second, local_day
 from tallyhouse.functions.columns import decode, named
 from tallyhouse.functions.days import DayRange
 from tallyhouse.functions.text import id_from_text
@@ -66,8 +66,9 @@ def roll_uploads(
     merge: Callable[[DataFrame, DataFrame], DataFrame],
 ) -> DataFrame:
     """Roll a summary of the app uploads forward to ``run_day``, or else to their last day."""
+    received = warehouse.source("app_uploads").select(local_day("received_at").alias("dt"))
     return warehouse.snapshots(name).roll_to(
-        run_day or last_day_of(layers.uploads(warehouse).select("dt")),
+        run_day or last_day_of(received),
         lambda days: summarise(layers.uploads(warehouse, days)),
         merge,
         layers.upload_arrivals(warehouse),

@@ -42,7 +42,8 @@ def client_event_detail_hourly(
     wanted = days.has_timestamp("received_at", offset_hours=0)
     logged = layers.messages(warehouse, "relayed_upload", days.widen(after=1))
     relayed = relayed_uploads(logged).where(wanted)
-    direct = event_details(warehouse.source("app_uploads").where(wanted), "direct")
+    uploads = warehouse.source("app_uploads", days.widen(after=1))
+    direct = event_details(uploads.where(wanted), "direct")
 
     table = warehouse.table("clean/client_events", HOURLY, format="orc")
     table.overwrite(direct, on_days(days))

@@ -1,12 +1,12 @@
 """The order change log as it arrives: hourly folders of JSON lines, and their full history."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.functions.clock import hour_partition
+from tallyhouse.functions.clock import LOCAL_OFFSET_HOURS, hour_partition
 from tallyhouse.functions.columns import distinct_count, money_total, named, total
 from tallyhouse.functions.days import ALL_DAYS, DayRange, between_hours
 from tallyhouse.operators.changelog import history_growth
@@ -141,7 +141,8 @@ def change_history_hourly(
     hour is a partition filter and loading an hour twice adds nothing.
     """
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    log = warehouse.source("ride_order_log")
+    local = (at and at + timedelta(hours=LOCAL_OFFSET_HOURS) for at in (first_hour, last_hour))
+    log = warehouse.source("ride_order_log", DayRange.of_hours(*local))
     landed = log.where(between_hours(F.col("landed_hour"), first_hour, last_hour))
     warehouse.table(HISTORY, HOURLY).overwrite(landed.select("*", *hour_partition("landed_hour")))
     by_then = between_hours(F.col("landed_hour"), None, last_hour)

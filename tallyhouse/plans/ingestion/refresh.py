@@ -16,6 +16,7 @@ from tallyhouse.plans.rides.dispatch import OFFERS, ROUNDS, SENT_ORDERS
 from tallyhouse.plans.risk.contacts import CALLS
 from tallyhouse.plans.risk.fraud import VERDICTS
 from tallyhouse.plans.risk.trips import TRIP_EVENTS
+from tallyhouse.plans.schemas import DELIVERY_TIMES
 from tallyhouse.plans.warehouse import Warehouse
 
 VIEWS = [
@@ -40,4 +41,22 @@ def stored_view_refresh(
     for view in VIEWS:
         taken = named(view_name=F.lit(view.name), files_taken=F.lit(view.refresh(warehouse)))
         reports.append(view.read(warehouse).select(*taken, *named(row_count="count(*)")))
+    warehouse.take_inventory(*DELIVERY_TIMES)
     return stack(*reports)
+
+
+def raw_file_inventory(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Show which days of each raw log and daily dump are still whole, and so can be run again.
+
+    A file counts on every local day of which it holds rows, and is remembered after it has expired.
+    ``last_load`` numbers the table's stocktakings that found files, so late deliveries stand out.
+    """
+    warehouse, reports = Warehouse(spark, source_dir, warehouse_dir), []
+    for name in DELIVERY_TIMES:
+        inventory = warehouse.inventory(name)
+        inventory.take()
+        reports.append(inventory.by_day().select(F.lit(name).alias("table_name"), "*"))
+    days = stack(*reports).withColumn("is_whole", F.col("expired_files") == 0)
+    return warehouse.publish_whole("audit/raw_days", days)

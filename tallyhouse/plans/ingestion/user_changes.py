@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.clock import epoch_day, hour_partition, local_time
-from tallyhouse.functions.days import epoch_of, timestamp_literal
+from tallyhouse.functions.days import ALL_DAYS, epoch_of, timestamp_literal
 from tallyhouse.operators.changelog import LOG_ORDER, NOT_DELETED, compact_every_way, seed_with_dump
 from tallyhouse.operators.merging import newest_row_wins
 from tallyhouse.plans import layers
@@ -89,9 +89,10 @@ def user_snapshot_hourly(
     if earlier := snapshots.latest_before(utc_hour.strftime(_HOUR_LABEL)):
         changes = receipts.since(feed, snapshots.load_behind(earlier) or 0).rows().drop(FILE)
     else:
+        log = warehouse.source("user_log", ALL_DAYS)
         is_older = F.col("__ts_ms") < epoch_of(utc_hour) * 1000
-        load_user_changes(warehouse, feed.rows().where(is_older), utc_hour - _ONE_HOUR)
-        changes = feed.rows().where(~is_older)
+        load_user_changes(warehouse, log.where(is_older), utc_hour - _ONE_HOUR)
+        changes = log.where(~is_older)
     return load_user_changes(warehouse, changes, utc_hour, receipts and receipts.load).select(
         "user_id", "mobile", "full_name", "user_role", "kyc_level", "state_name",
         "country_code", "local_update_time", *HOURLY,
@@ -107,6 +108,7 @@ def user_validity_history(
     """
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
     layers.USER_HISTORY.refresh(warehouse)
+    warehouse.take_inventory("user_log")
     return layers.USER_HISTORY.read(warehouse)
 
 

@@ -185,8 +185,8 @@ def with_online_time(snapshots: DataFrame) -> DataFrame:
 
 def driver_days(warehouse: Warehouse, days: DayRange = ALL_DAYS) -> DataFrame:
     """One row per driver and day of the daily dump, with the online counters unpacked."""
-    snapshots = with_online_time(warehouse.source("driver_snapshots").where(days.has_date()))
-    once = snapshots.dropDuplicates(["driver_id", "dt"])
+    snapshots = warehouse.source("driver_snapshots", days).where(days.has_date())
+    once = with_online_time(snapshots).dropDuplicates(["driver_id", "dt"])
     return once.withColumn("free_secs", F.expr("online_secs - on_order_secs"))
 
 
@@ -206,13 +206,13 @@ def messages(
     warehouse: Warehouse, name: str, days: DayRange = ALL_DAYS, *, distinct: bool = False
 ) -> DataFrame:
     """The messages called ``name`` that were logged on ``days``."""
-    logged = warehouse.source("server_log").where(days.has_timestamp("logged_at"))
+    logged = warehouse.source("server_log", days).where(days.has_timestamp("logged_at"))
     return parse_messages(logged.distinct() if distinct else logged, name)
 
 
 def uploads(warehouse: Warehouse, days: DayRange = ALL_DAYS) -> DataFrame:
     """The app uploads received on ``days``, with that ``dt``."""
-    received = warehouse.source("app_uploads").where(days.has_timestamp("received_at"))
+    received = warehouse.source("app_uploads", days).where(days.has_timestamp("received_at"))
     return received.withColumn("dt", local_day("received_at"))
 
 

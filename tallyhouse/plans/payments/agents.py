@@ -108,11 +108,13 @@ def manager_intraday_report(
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
     offset = timedelta(hours=LOCAL_OFFSET_HOURS)
     first, last = first_hour and first_hour + offset, last_hour and last_hour + offset
-    days, records = DayRange.of_hours(first, last), warehouse.source("wallet_records")
+    days = DayRange.of_hours(first, last)
+    records = warehouse.source("wallet_records", days)
+    staff = warehouse.source("staff_snapshots", days.and_after())
     if first:
         records = narrow_to_keys(records, "order_no", days.has_timestamp("create_time"))
     spells = successful_spells(records).where(days.has_date())
-    totals = intraday_totals(spells, layers.users(warehouse), warehouse.source("staff_snapshots"))
+    totals = intraday_totals(spells, layers.users(warehouse), staff)
     in_run = between_hours(F.col("hour_start"), first, last)
     report = materialise(totals.where(in_run).select("*", *hour_partition("hour_start")))
 

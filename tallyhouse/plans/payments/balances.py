@@ -35,7 +35,7 @@ PERIOD = ["grain", "period_start"]
 
 def account_days(warehouse: Warehouse, days: DayRange) -> DataFrame:
     """One row per account and day of the daily dump."""
-    return warehouse.source("account_balances").where(days.has_date()).distinct()
+    return warehouse.source("account_balances", days).where(days.has_date()).distinct()
 
 
 def balance_columns(summary: DataFrame) -> DataFrame:

@@ -69,6 +69,7 @@ def payment_layer_refresh(
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
     guard_load(warehouse, "wallet_records", days)
     layers.PAYMENTS.refresh(warehouse)
+    warehouse.take_inventory("wallet_records")
     return layers.transactions(warehouse, days)
 
 

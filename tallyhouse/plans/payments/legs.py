@@ -73,7 +73,7 @@ def first_transaction_snapshot(
 ) -> DataFrame:
     """Store the per-user legs exported on ``days``, and record each new user's first one."""
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    exported = warehouse.source("wallet_records").where(days.has_timestamp("update_time"))
+    exported = warehouse.source("wallet_records", days).where(days.has_timestamp("update_time"))
     load_dt = local_day("update_time").alias("load_dt")
     legs = user_legs(exported).select("user_id", *LEG_DETAILS, load_dt)
     stored = warehouse.publish("clean/user_legs", legs, days, ["load_dt"])

@@ -52,7 +52,7 @@ def drawn_bonuses(warehouse: Warehouse, days: DayRange) -> DataFrame:
 
 def with_sales_chain(warehouse: Warehouse, rows: DataFrame, days: DayRange) -> DataFrame:
     """Add the ``CHAIN`` of each row's merchant on its ``dt``; 0 stands for nobody at a level."""
-    staff = warehouse.source("staff_snapshots")
+    staff = warehouse.source("staff_snapshots", days.and_after())
     leaders = staff_chains(staff.where(days.and_after().has_date())).select(
         *named(tree_dt="dt", bd_id="staff_id"), *level_columns(JOB_LEVELS)
     )

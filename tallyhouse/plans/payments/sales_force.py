@@ -39,7 +39,7 @@ def staff_hierarchy_flatten(
 ) -> DataFrame:
     """Give each salesperson one leader column per job level, so reports can group by any level."""
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    chains = staff_chains(warehouse.source("staff_snapshots").where(days.has_date()))
+    chains = staff_chains(warehouse.source("staff_snapshots", days).where(days.has_date()))
     flat = chains.select("dt", "staff_id", "job_level", *level_columns(JOB_LEVELS))
     return warehouse.publish("clean/staff_hierarchy", flat, days)
 
@@ -98,7 +98,7 @@ def staff_hierarchy_rollup(
     rollup = staff_rollup(
         _business_until(warehouse, run_day),
         layers.users(warehouse),
-        warehouse.source("staff_snapshots"),
+        warehouse.source("staff_snapshots", DayRange(last=run_day)),
         run_day,
     )
     return warehouse.publish_as_of("report/staff_rollup", rollup, run_day)

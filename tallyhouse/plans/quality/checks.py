@@ -21,6 +21,7 @@ from tallyhouse.operators.quality import (
     volume_verdicts,
 )
 from tallyhouse.plans import layers
+from tallyhouse.plans.schemas import DELIVERY_TIMES
 from tallyhouse.plans.settings import REPORTING_DAYS
 from tallyhouse.plans.warehouse import CheckFailed, Warehouse
 from tallyhouse.sources.filesystem import materialise
@@ -33,15 +34,6 @@ DECLARED_KEYS = {
     "loan_instalments": ["order_id", "current_period"],
 }
 
-# The column that tells when each table's rows were delivered.
-DELIVERY_TIMES = {
-    "ride_order_log": "landed_hour",
-    "server_log": "logged_at",
-    "app_uploads": "received_at",
-    "driver_pings": "ping_time",
-    "driver_snapshots": "dt",
-    "wallet_records": "update_time",
-}
 HOURLY_FEEDS = ("ride_order_log", "server_log", "app_uploads", "driver_pings")
 DAILY_IMPORTS = ("driver_snapshots", "wallet_records", "ride_order_log")
 
@@ -65,7 +57,7 @@ SHOP_RULES = {
 
 def delivery_times(warehouse: Warehouse, table: str, days: DayRange) -> DataFrame:
     """The ``local_time`` of every row that ``table`` received on ``days``; one column is read."""
-    rows, column = warehouse.source(table), DELIVERY_TIMES[table]
+    rows, column = warehouse.source(table, days), DELIVERY_TIMES[table]
     match rows.schema[column].dataType.typeName():
         case "date":
             wanted, local = days.has_date(column), F.col(column).cast("timestamp_ntz")

@@ -125,7 +125,7 @@ def dispatch_event_detail(
 ) -> DataFrame:
     """Turn the dispatcher's JSON log into rows of message, order and driver."""
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    messages = dispatch_messages(warehouse.source("server_log"), days=days)
+    messages = dispatch_messages(warehouse.source("server_log", days), days=days)
     return warehouse.publish("clean/dispatch_events", dispatch_details(messages), days)
 
 
@@ -224,7 +224,7 @@ def driver_offer_response(
     """Tell drivers who ignore offers from those whom offers do not reach."""
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
     responses = offer_responses(
-        per_order(dispatch_messages(warehouse.source("server_log"), ["push"], days)),
+        per_order(dispatch_messages(warehouse.source("server_log", days), ["push"], days)),
         offers(layers.uploads(warehouse, days)),
         layers.orders_active_on(warehouse, days, "take_time"),
     )

@@ -85,7 +85,7 @@ def ride_order_fact_daily(
 ) -> DataFrame:
     """Build the daily order fact from the change log, checked and published by country and day."""
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    states = daily_order_states(warehouse.source("ride_order_log"), days)
+    states = daily_order_states(warehouse.source("ride_order_log", days.widen(after=1)), days)
     fact = order_lifecycle(states, warehouse.source("cities"))
     return warehouse.publish_checked(
         "clean/ride_order_fact", fact, days, ["dt", "order_id"], partition_by=("country_code", "dt")

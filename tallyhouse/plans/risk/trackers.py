@@ -71,7 +71,8 @@ def driver_frequent_places(
 ) -> DataFrame:
     """List where to look for a vehicle: its usual spots by night and day, and its latest ones."""
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    places = frequent_places(warehouse.source("driver_pings"), run_day)
+    recent = DayRange.ending(run_day, max(LAST_STRETCH_DAYS, *(n for n, *_ in HABITS.values())))
+    places = frequent_places(warehouse.source("driver_pings", recent), run_day)
     return warehouse.publish_as_of("report/frequent_places", places, run_day)
 
 
@@ -95,5 +96,6 @@ def lost_tracker_report(
 ) -> DataFrame:
     """Report where each tracker was last heard from before it fell silent for a day."""
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    pings = warehouse.source("driver_pings").where(days.widen(before=1).has_epoch("ping_time"))
+    needed = days.widen(before=1)
+    pings = warehouse.source("driver_pings", needed).where(needed.has_epoch("ping_time"))
     return warehouse.publish("report/lost_trackers", silences(pings), days)

@@ -57,7 +57,8 @@ def trip_trajectory_export(
 ) -> DataFrame:
     """Assemble every trip's track, sorted by a row key that loads evenly into a key-value store."""
     warehouse = Warehouse(spark, source_dir, warehouse_dir)
-    tracks = trip_tracks(warehouse.source("driver_pings"), layers.ride_orders(warehouse))
+    pings = warehouse.source("driver_pings", ALL_DAYS)
+    tracks = trip_tracks(pings, layers.ride_orders(warehouse))
     return warehouse.publish_whole("serving/trip_tracks", tracks.sortWithinPartitions("row_key"))
 
 

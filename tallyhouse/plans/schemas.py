@@ -95,6 +95,19 @@ SOURCE_TABLES = {
     "supplier": "s_suppkey bigint, s_name string",
 }
 
+# The tables that grow day by day, and the column that tells when their rows were delivered.
+DELIVERY_TIMES = {
+    "ride_order_log": "landed_hour",
+    "server_log": "logged_at",
+    "app_uploads": "received_at",
+    "driver_pings": "ping_time",
+    "driver_snapshots": "dt",
+    "wallet_records": "update_time",
+    "user_log": "update_time",
+    "account_balances": "dt",
+    "staff_snapshots": "dt",
+}
+
 MESSAGE_FIELDS = {
     "app_install": "device_id string, media_source string",
     "business_document": """

@@ -13,16 +13,18 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.clock import GRAINS
 from tallyhouse.functions.days import ALL_DAYS, DayRange, first_day_of, periods_before
 from tallyhouse.operators.quality import key_statistics
-from tallyhouse.plans.schemas import SOURCE_TABLES
+from tallyhouse.plans.schemas import DELIVERY_TIMES, SOURCE_TABLES
 from tallyhouse.sources.feeds import Feed
 from tallyhouse.sources.filesystem import FileSystem, ScratchFolder
 from tallyhouse.sources.formats import QUOTED_CSV
+from tallyhouse.sources.inventory import Inventory
 from tallyhouse.sources.jdbc import Database
 from tallyhouse.sources.manifest import ManifestTable
 from tallyhouse.sources.snapshots import Snapshots
 from tallyhouse.sources.table import Partition, Scope, Table, on_days
 
 SERVING_URL_SETTING = "spark.tallyhouse.serving.url"
+ALLOW_EXPIRED_SETTING = "spark.tallyhouse.expired.allow"
 
 _BY_PERIOD = ("grain", "dt")
 
@@ -71,10 +73,25 @@ class Warehouse:
         """The files of a raw table."""
         return Feed(self.spark, self.source_path(name), SOURCE_TABLES[name])
 
-    def source(self, name: str) -> DataFrame:
-        """A raw table under its declared schema."""
+    def source(self, name: str, needed: DayRange | None = None) -> DataFrame:
+        """A raw table under its declared schema.
+
+        It is refused if the :meth:`inventory` shows that files of the ``needed`` days have expired,
+        unless ``spark.tallyhouse.expired.allow`` is true.
+        """
+        if needed and self.is_kept and self.spark.conf.get(ALLOW_EXPIRED_SETTING, "") != "true":
+            self.inventory(name).require(needed)
         return self.feed(name).rows()
 
+    def inventory(self, name: str) -> Inventory:
+        """The record of the files of a raw table that grows day by day."""
+        return Inventory(self.table(f"audit/{name}_files"), self.feed(name), DELIVERY_TIMES[name])
+
+    def take_inventory(self, *names: str) -> None:
+        """Note the new files of raw tables, if there will be later runs that could miss them."""
+        for name in names if self.is_kept else ():
+            self.inventory(name).take()
+
     def table(self, name: str, partition_by: Sequence[str] = ("dt",), **storage: Any) -> Table:
         """A derived table, named ``layer/table``."""
         return Table(self.spark, f"{self.root}/{name}", partition_by, **storage)

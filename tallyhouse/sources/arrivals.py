@@ -46,6 +46,11 @@ def _no_days(delivery: Delivery) -> DataFrame:
     return delivery.files.select(FILE, F.lit(None))
 
 
+def registered(consumer: Table) -> Receipts:
+    """The receipts that :func:`register` has left with ``consumer`` so far."""
+    return Receipts(consumer, consumer.note("load").read() or 0)
+
+
 def register(
     consumer: Table,
     feed: Feed,
@@ -53,11 +58,10 @@ def register(
     days_of: Callable[[Delivery], DataFrame] = _no_days,
 ) -> Receipts:
     """Give the new and replaced files receipts, with the days that ``days_of`` finds for each."""
-    latest = consumer.note("load")
-    receipts = Receipts(consumer, latest.read() or 0)
+    receipts = registered(consumer)
     if delivery := receipts.unread(feed, listing):
         receipts = receipts.add(delivery, days_of(delivery))
-        latest.write(receipts.load)
+        consumer.note("load").write(receipts.load)
     return receipts
 
 
