@@ -59,10 +59,9 @@ def test_word_hashes_tell_exactly_the_different_words_apart(texts):
     assert len(set(hashes)) == len(set(spelled)) == len(set(zip(hashes, spelled)))
 
 
-def test_slices_cover_every_text_once(monkeypatch):
-    monkeypatch.setattr(words, "SLICE_BYTES", 10)
+def test_slices_cover_every_text_once():
     texts = pa.array(["abcd", None, "x" * 50, "", "efgh", "ijklmnop"])
-    parts = [texts[part].to_pylist() for part in words.slices(texts)]
+    parts = [texts[part].to_pylist() for part in words.slices(texts, size=10)]
     assert len(parts) > 2 and sum(parts, []) == texts.to_pylist()
 
 
