@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.clock import period_start
 from tallyhouse.functions.columns import named, or_default
 from tallyhouse.functions.days import DayRange
-from tallyhouse.operators.series import days_around, so_far
+from tallyhouse.operators.series import days_earlier, so_far
 
 # Bytes per block: Spark's own size for sets that hold a good part of all ids, and one for the rest.
 DENSE, SPARSE = 4096, 64
 
+_WORD_BYTES = 8
+_LONGEST_PERIOD_DAYS = 31
+
 
 def id_bitmaps(rows: DataFrame, keys: Sequence[str], entity: str, size: int = DENSE) -> DataFrame:
     """The set of the non-null ``entity`` ids of each key, in blocks of ``size`` bytes."""
@@ -59,6 +62,48 @@ def window_counts(
     return per_block.groupBy("dt", *keys, "window").agg(F.sum(name).alias(name))
 
 
+def _words(bitmaps: DataFrame) -> DataFrame:
+    """One row per ``word`` of 64 ids that a block has any of, with those as the number ``bits``."""
+    starts = F.sequence(F.lit(1), F.length("bitmap"), F.lit(_WORD_BYTES))
+    digits = F.hex(F.substring("bitmap", F.col("word"), _WORD_BYTES))
+    return (
+        bitmaps.withColumn("word", F.explode(starts))
+        .withColumn("bits", F.conv(digits, 16, -10).cast("bigint"))
+        .where("bits <> 0")
+        .drop("bitmap")
+    )
+
+
+def _daily_gains(
+    daily: DataFrame, keys: Sequence[str], grains: Mapping[str, str | None], lags: Mapping[str, int]
+) -> DataFrame:
+    """Per key, day and word, how many ids are new to each grain and were seen each lag earlier.
+
+    Spark's union of bitmaps takes 4 KB a row, however small the blocks are. Words are merged as
+    plain numbers instead, and all counts share one window, so the rows are sorted once.
+    """
+    word, bits = ["block", "word", *keys], F.col("bits")
+    in_order = Window.partitionBy(*word).orderBy(F.unix_date("dt"))
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    lately = in_order.rowsBetween(1 - _LONGEST_PERIOD_DAYS, -1)
+    past = named(
+        _ever=or_default(F.bit_or(bits).over(earlier), 0),
+        _lately=F.collect_list(F.struct("dt", bits)).over(lately),
+        **{name: or_default(days_earlier("bits", word, lag), 0) for name, lag in lags.items()},
+    )
+
+    def seen_in(grain: str | None) -> Column:
+        if not grain:
+            return F.col("_ever")
+        within = F.filter("_lately", lambda day: day["dt"] >= period_start("dt", grain))
+        return F.aggregate(within, F.lit(0).cast("bigint"), lambda s, day: s.bitwiseOR(day["bits"]))
+
+    masks = {name: F.bitwise_not(seen_in(grain)) for name, grain in grains.items()}
+    masks |= {name: F.col(name) for name in lags}
+    counts = {name: F.bit_count(bits.bitwiseAND(mask)) for name, mask in masks.items()}
+    return _words(daily).select("*", *past).select(*keys, "dt", *named(**counts))
+
+
 def counts_to_date(
     daily: DataFrame,
     keys: Sequence[str],
@@ -76,19 +121,7 @@ def counts_to_date(
     def period(day: str, grain: str | None) -> Column:
         return period_start(day, grain) if grain else F.lit(0)
 
-    block, union = [*keys, "block"], F.bitmap_or_agg("bitmap")
-    gains = daily.repartition(*block)
-    for name, grain in grains.items():
-        within = [*block, period("dt", grain)]
-        before = or_default(F.lag(name).over(Window.partitionBy(*within).orderBy("dt")), 0)
-        gains = gains.withColumn(name, F.bitmap_count(union.over(so_far(within))))
-        gains = gains.withColumn(name, F.col(name) - before)
-    for name, lag in lags.items():
-        # Of the days that are a multiple of the lag apart, this frame holds just the two.
-        pair = days_around([*block, F.pmod(F.unix_date("dt"), lag)], -lag, 0)
-        sizes = F.sum(F.bitmap_count("bitmap")).over(pair)
-        gains = gains.withColumn(name, sizes - F.bitmap_count(union.over(pair)))
-
+    gains = _daily_gains(daily, keys, grains, lags)
     grains = {**grains, **dict.fromkeys(lags, "day")}
     running = {n: F.sum(n).over(so_far([*keys, period("dt", g)])) for n, g in grains.items()}
     carried = {

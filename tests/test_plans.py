@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.days import DayRange
+from tallyhouse.operators.bitmaps import counts_to_date
 from tallyhouse.operators.joins import enrich, not_in
 from tallyhouse.operators.ordering import last_per_key, with_ranks
 from tallyhouse.operators.spatial import points_in_polygons
@@ -165,3 +166,12 @@ def test_ranking_sorts_no_row_of_a_tie_and_splits_its_join(spark, plan):
         )
         assert last.collect()[0][:2] == (300_001, 5_000)
         assert "skew=true" in plan(last)
+
+
+def test_counts_to_date_sort_the_sets_once_and_do_not_widen_them(plan, frame):
+    daily = frame("k int, dt date, block bigint, bitmap binary", (1, jan(10), 0, b"\x01" * 64))
+    grains = {"day": "day", "week": "week", "month": "month", "ever": None}
+    lags = {f"after_{lag}": lag for lag in (1, 7, 15, 30)}
+    steps = plan(counts_to_date(daily, ["k"], grains, lags, ONE_DAY))
+    assert len(re.findall(r"Sort \[.*\bblock#", steps)) == 1
+    assert not re.search(r"Window \[.*bitmap_or_agg", steps)

@@ -56,6 +56,16 @@ def test_counts_to_date_are_the_sizes_of_plain_sets(visits):
     assert dict(rows(whole))["b"] == len(ids("b", ever, DAYS.last))
 
 
+def test_counts_to_date_reach_every_bit_and_across_the_longest_month(frame):
+    seen = [*((jan(1), who) for who in range(130)), (jan(31), 7), (jan(31), 64), (jan(31), 130)]
+    seen += [(jan(day), 0) for day in range(2, 31)]
+    daily = bitmaps.id_bitmaps(frame("dt date, who bigint", *seen), ["dt"], "who", bitmaps.SPARSE)
+    grains = {"day": "day", "week": "week", "month": "month", "ever": None}
+    lags = {"next_day": 1, "next_month": 30}
+    counts = bitmaps.counts_to_date(daily, [], grains, lags, DayRange.ending(jan(31)))
+    assert rows(counts) == [(jan(31), 3, 4, 131, 131, 0, 2)]
+
+
 def test_trailing_windows_are_the_sizes_of_plain_sets(visits):
     daily, ids = visits
     sets = {(day, k): ids(k, day - timedelta(2), day) for day in DAYS for k in ("a", "b", "late")}
