@@ -15,13 +15,16 @@ from tallyhouse.plans.schemas import SOURCE_TABLES
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.sources.catalog import register
 from tallyhouse.sources.formats import JSON_LINES, MALFORMED_LINE, as_lines, with_malformed_line
-from tallyhouse.sources.housekeeping import merge_small_files
+from tallyhouse.sources.housekeeping import TARGET_FILE_BYTES, merge_small_files
 from tallyhouse.sources.keyed import merge_by_key
 from tallyhouse.sources.table import HOURLY, Table, dated, days_in, on_days
 
 LANDING = "raw/ride_order_changes"
 HISTORY = "raw/ride_order_history"
 
+# Landed files unpack to several times their size, so they are full at a fraction of the usual one.
+_LANDED_FILE_BYTES = TARGET_FILE_BYTES // 8
+
 
 def _hourly_schema(columns: str = SOURCE_TABLES["ride_order_log"]) -> StructType:
     return StructType.fromDDL(f"{columns}, dt date, hr string")
@@ -35,6 +38,7 @@ def land_hours(warehouse: Warehouse, lines: DataFrame, *, late: bool = False) ->
     """Store the collector's lines (``value``) unparsed, in the folders of their ``landed_hour``.
 
     Landing an hour again replaces that hour and no other. A ``late`` delivery is added instead.
+    The files are compressed with gzip, since every line repeats all field names.
     """
     table = as_lines(_landing_table(warehouse))
     placed = lines.select("value", *hour_partition("landed_hour"))
@@ -46,8 +50,8 @@ def land_hours(warehouse: Warehouse, lines: DataFrame, *, late: bool = False) ->
 
 def merge_landed_files(warehouse: Warehouse, days: DayRange | set[date] = ALL_DAYS) -> int:
     """Merge the small files of each hour of the UTC ``days``; returns the hours rewritten."""
-    table = as_lines(_landing_table(warehouse))
-    return merge_small_files(table, _hourly_schema("value string"), on_days(days))
+    table, schema = as_lines(_landing_table(warehouse)), _hourly_schema("value string")
+    return merge_small_files(table, schema, on_days(days), _LANDED_FILE_BYTES)
 
 
 def landed_changes(warehouse: Warehouse, new_days: set[date] | None = None) -> DataFrame:

@@ -1,5 +1,6 @@
 """Jobs that build on what earlier runs stored: any split, replay or stop gives the same result."""
 
+import gzip
 from datetime import date
 
 import pytest
@@ -105,6 +106,22 @@ class TestHourlyTables:
         assert totals == [("03", 1, 1, 0), ("12", 1, 1, 1)]
         assert rows(landed.where("id < 9"), *log.columns) == rows(log)
 
+    def test_landed_lines_are_compressed_and_merge_with_plain_files(self, sources, warehouse):
+        sources.add("ride_order_log", *(order(n) for n in range(200)))
+        log, folder = warehouse.source("ride_order_log"), f"{warehouse.root}/{landing.LANDING}"
+        lines = log.withColumn("value", json_line(log))
+        sent = [line for (line,) in rows(lines, "value")]
+        landing.land_hours(warehouse, lines)
+        (landed,) = data_files(folder)
+        assert landed.stat().st_size < sum(map(len, sent)) / 5
+
+        landed.with_name("part-plain.txt").write_text(f"{sent[0]}\n")
+        assert rows(landing.audit_landing(warehouse, {jan(10)}), "changes") == [(201,)]
+        assert landing.merge_landed_files(warehouse) == 1
+        (merged,) = data_files(folder)
+        stored = gzip.decompress(merged.read_bytes()).decode().splitlines()
+        assert sorted(stored) == sorted([*sent, sent[0]])
+
     def test_history_over_midnight(self, spark, sources, warehouse):
         hours = [utc(9, 22), utc(9, 23), utc(10, 0), utc(10, 1)]
         sources.add("ride_order_log", *(order(n, landed_hour=hour) for n, hour in enumerate(hours)))

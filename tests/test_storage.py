@@ -172,6 +172,14 @@ class TestHousekeeping:
         assert rows(table.read(delivery.schema), "k") == [(1,), (1,), (2,)]
         assert table.ready_days() == {jan(1)}
 
+    def test_files_of_the_wanted_size_are_not_merged(self, warehouse, frame):
+        table, delivery = warehouse.table("t"), frame(DAILY, (1, jan(1)))
+        table.append(delivery)
+        table.append(delivery)
+        size = min(file.stat().st_size for file in data_files(table.path))
+        assert merge_small_files(table, delivery.schema, file_bytes=size) == 0
+        assert merge_small_files(table, delivery.schema, file_bytes=3 * size) == 1
+
     def test_volumes_are_those_of_the_file_system(self, warehouse, frame):
         table = warehouse.table("measured/business_line=ride/layer=raw")
         table.overwrite(frame(DAILY, (1, jan(1)), (2, jan(1))))
