Shuffle fewer windows in substring_dedup

Symptom: substring_dedup (remove_repeats) wrote and read 3,887 MB of shuffle for 0.51 GB of documents, 7.63 times its input.
Evidence: Windows went to their twins and back at 5, 10 and 20 words. The 5-word level only pre-filtered the 10-word one, for 879 MB more, and the last trip back (382 MB) carried names and first occurrences that nothing reads.
Fix: Move only the windows that decide a cut. Doubling starts one level higher, at 10 words, which leaves the same windows to double, and the last level returns only the positions seen before. longest_repeats is unchanged.
Effect: at 0.6 GB of input CPU 636 -> 601 s, shuffle 4.21 -> 2.87 GB, spill 0.00 -> 0.00 GB, read 3.15 -> 2.29 GB, longest task 13 -> 17 s, peak JVM execution memory of a task 136 -> 136 MB; at 6 GB of input CPU 5681 -> 4612 s, shuffle 84.24 -> 54.00 GB, spill 0.00 -> 0.00 GB, read 33.77 -> 23.83 GB, longest task 34 -> 39 s, peak JVM execution memory of a task 134 -> 134 MB; with hot keys, at 0.6 GB of input CPU 352 -> 327 s, shuffle 1.68 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 1.16 -> 0.78 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -78,8 +78,8 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     """
     docs = identified(docs)
     with workspace(docs.sparkSession) as work:
-        *_, (_, repeated) = _levels(docs, _halvings(window), work)
-        spans = materialise(_per_bucket(repeated, _later_spans(window), f"doc_id long, s {_SPANS}"))
+        *_, (_, later) = _levels(docs, _removal_lengths(window), work, last=window)
+        spans = materialise(_per_bucket(later, _later_spans(window), f"doc_id long, s {_SPANS}"))
     # The spans grow with the corpus, so they are never broadcast.
     marked = with_joined(docs, spans.toDF("doc_id", "removed_spans").hint("merge")).withColumn(
         "removed_spans", F.coalesce("removed_spans", F.array().cast(_SPANS))
@@ -107,6 +107,16 @@ def longest_repeats(docs: DataFrame, shortest: int = SHORTEST_WINDOW) -> DataFra
         return materialise(found.groupBy("doc_id").agg(F.max("repeat_words").alias("repeat_words")))
 
 
+def _removal_lengths(window: int) -> list[int]:
+    """The halvings of ``window``, without the shortest where that leaves one to double from.
+
+    The first level moves every window, however long. Starting a level higher therefore costs no
+    more, leaves the same windows to double, and saves them a trip to their twins and back.
+    """
+    lengths = _halvings(window)
+    return lengths[1:] if len(lengths) > 2 else lengths
+
+
 def _halvings(window: int) -> list[int]:
     """The lengths that lead up to ``window``. The halves of an odd one overlap by a word."""
     if window < 1:
@@ -116,18 +126,26 @@ def _halvings(window: int) -> list[int]:
 
 
 def _levels(
-    docs: DataFrame, lengths: Iterable[int], work: Workspace
+    docs: DataFrame, lengths: Iterable[int], work: Workspace, last: int | None = None
 ) -> Iterator[tuple[int, DataFrame]]:
-    """Each length with its repeated windows, parcelled by document, until a level has none."""
+    """Each length with its repeated windows, parcelled by document, until a level has none.
+
+    Nothing is doubled from the length ``last``, so it has only the windows that were seen before,
+    without their names.
+    """
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(docs.sparkSession.sparkContext.defaultParallelism, text_bytes // SLICE_BYTES)
     routes = _Routes.to_at_least(buckets)
 
     def keep_repeated(windows: np.ndarray) -> pa.Table:
         windows = _with_twins_marked(windows)
-        windows, _ = _in_reading_order(_pick(windows, np.flatnonzero(windows["repeated"])))
-        ids = windows["doc_id"].astype(np.uint64)
-        return _parcels(windows, combine(ids, ids), routes)
+        return _parcels_by_document(_pick(windows, np.flatnonzero(windows["repeated"])), routes)
+
+    def keep_later(windows: np.ndarray) -> pa.Table:
+        windows = _with_twins_marked(windows)
+        later = _pick(windows, np.flatnonzero(windows["seen_before"]))
+        later["name"] = 0
+        return _parcels_by_document(later, routes)
 
     shorter, survivors = 0, None
     for length in lengths:
@@ -135,7 +153,8 @@ def _levels(
             candidates = _all_windows(docs, length, routes)
         else:
             candidates = _per_bucket(survivors, _doubling(length - shorter, routes), _PARCELS)
-        repeated = _per_bucket(_delivered(candidates, routes), keep_repeated, _PARCELS)
+        keep = keep_later if length == last else keep_repeated
+        repeated = _per_bucket(_delivered(candidates, routes), keep, _PARCELS)
         repeated = work.table(_delivered(repeated, routes))
         if survivors is not None:
             work.release(survivors)
@@ -177,10 +196,10 @@ def _doubling(shift: int, routes: _Routes) -> Callable[[np.ndarray], pa.Table]:
 
 
 def _later_spans(window: int) -> Callable[[np.ndarray], pa.Table]:
-    """Merges the windows that were seen before into each document's ranges of words."""
+    """Merges windows that were seen before into each document's ranges of words."""
 
     def spans(windows: np.ndarray) -> pa.Table:
-        windows, place = _in_reading_order(_pick(windows, np.flatnonzero(windows["seen_before"])))
+        windows, place = _in_reading_order(windows)
         opens = np.diff(place, prepend=-window - 1) > window
         start, end = windows["start"][opens], windows["start"][np.roll(opens, -1)] + window
         ids, counts = np.unique(windows["doc_id"][opens], return_counts=True)
@@ -228,6 +247,13 @@ def _parcels_by_name(windows: np.ndarray, address: np.ndarray, routes: _Routes)
     return _parcels(windows, address + salt * windows["seen_before"], routes)
 
 
+def _parcels_by_document(windows: np.ndarray, routes: _Routes) -> pa.Table:
+    """Send windows back to meet the others of their document."""
+    windows, _ = _in_reading_order(windows)
+    ids = windows["doc_id"].astype(np.uint64)
+    return _parcels(windows, combine(ids, ids), routes)
+
+
 def _parcels(windows: np.ndarray, address: np.ndarray, routes: _Routes) -> pa.Table:
     """Set windows off for the buckets that the leading bits of a 64-bit ``address`` choose."""
     buckets = routes.width**routes.hops

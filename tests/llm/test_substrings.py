@@ -8,6 +8,7 @@ import pytest
 
 from tallyhouse.llm import substrings
 from tallyhouse.llm.substrings import longest_repeats, remove_repeats
+from tallyhouse.llm.tables import Workspace
 from tests.comparison import rows
 from tests.llm.corpus import by_id, documents, prose, text_of
 
@@ -39,7 +40,9 @@ def patchwork(count: int) -> dict:
     return {key: text_of(*(piece() for _ in range(generator.randrange(4)))) for key in ids}
 
 
-@pytest.mark.parametrize(("window", "fan_out"), [(20, 512), (3, 512), (27, 512), (10, 2)])
+@pytest.mark.parametrize(
+    ("window", "fan_out"), [(20, 512), (3, 512), (27, 512), (10, 2), (37, 512)]
+)
 def test_removal_equals_a_scan(spark, monkeypatch, window, fan_out):
     monkeypatch.setattr(substrings, "FAN_OUT", fan_out)
     texts = patchwork(60) | {1: None, 2: "", 3: "x " * 50, 4: text_of(prose(9, 40_000) * 2)}
@@ -64,6 +67,37 @@ def test_repeated_rows_null_ids_clashing_names_and_an_empty_table(frame):
     assert remove_repeats(docs.limit(0)).collect() == []
 
 
+def test_odd_rows_and_a_repeat_that_ends_at_the_first_level(frame):
+    columns, passage = "doc_id long, text string", prose(1, 20)
+    whole, half = text_of(passage), text_of(passage[:10], prose(2, 10))
+    odd = [(None, whole), (1, None), (2, ""), (3, whole), (3, whole), (4, None), (4, whole)]
+    found = rows(remove_repeats(frame(columns, *odd, (5, half))), "doc_id", "text", "n_removed")
+    assert found == [(1, None, 0), (2, "", 0), (3, whole, 0), (4, "", 20), (5, half, 0)]
+    uncut = remove_repeats(frame(columns, (1, whole), (2, half)))
+    assert rows(uncut, "text", "n_removed") == sorted([(whole, 0), (half, 0)])
+
+
+def test_removal_moves_only_the_windows_that_it_needs(spark, monkeypatch):
+    levels, store = [], Workspace.table
+
+    def noting(work, parcels):
+        stored = store(work, parcels)
+        levels.append(substrings._opened(stored.toArrow()))
+        return stored
+
+    monkeypatch.setattr(Workspace, "table", noting)
+    copied = text_of(prose(1, 30))
+    cut = remove_repeats(documents(spark, {1: copied, 2: copied}))
+    assert by_id(cut, "n_removed") == {1: 0, 2: 30}
+    halves, later = levels
+    assert sorted(halves[["doc_id", "start"]].tolist()) == [
+        (key, start) for key in (1, 2) for start in range(21)
+    ]
+    assert sorted(later[["doc_id", "start", "name"]].tolist()) == [
+        (2, start, 0) for start in range(11)
+    ]
+
+
 def test_doubling_goes_on_until_nothing_repeats(spark):
     texts, expected = patchwork(20) | {1: text_of(prose(7, 100))}, {}
     for length in (5, 10, 20, 40, 80):
